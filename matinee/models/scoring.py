@@ -1,0 +1,131 @@
+"""Scoring users against the whole catalogue without ever forming a row per user and movie.
+
+The movie side of a model is cut into as many shards as it takes for each to stay within the broadcast
+limit. A single shard is broadcast. Several shards meet blocks of users in a shuffle, each task keeps its
+best movies per user, and Spark merges those short lists.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from matinee.functions import arrays
+from matinee.functions.arrays import Batch
+from matinee.functions.numeric import COMPARISON_UNITS
+from matinee.operators.lists import rank_into_lists
+from matinee.operators.ordering import Order
+from matinee.session import broadcast_limit, group_limit, spread
+
+Kernel = Callable[[Iterable[Batch], Any], Iterator[pa.RecordBatch]]
+
+# Most scores that a task holds at once; small enough to stay in the processor's cache.
+SCORES_PER_CHUNK = 2**17
+
+_LIST_SCHEMA = "variant int, user_id bigint, top_n int, movie_ids array<bigint>, scores array<double>"
+
+
+def shards_needed(spark: SparkSession, size_bytes: int) -> int:
+    """The number of shards that keeps each within the broadcast limit."""
+    return max(1, math.ceil(size_bytes / broadcast_limit(spark)))
+
+
+def shard_of(movie_id: str, count: int) -> Column:
+    """The shard that a movie belongs to."""
+    return F.pmod(F.hash(movie_id), F.lit(count))
+
+
+def in_every_shard(rows: DataFrame, count: int) -> DataFrame:
+    """Repeat ``rows`` once for each ``shard``."""
+    return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
+class MovieShards:
+    """The movie side of a model, ready to be put next to user rows.
+
+    Args:
+        table: The movie-side rows, each with its ``shard``.
+        count: The result of :func:`shards_needed` for an upper bound on the table's size.
+        prepare: Turns the rows of one shard into the arrays that kernels work on.
+        user_rows: An upper bound on the rows and array elements that are scored against one shard.
+    """
+
+    def __init__(self, table: DataFrame, count: int, prepare: Callable[[pa.Table], Any], user_rows: int) -> None:
+        spark = table.sparkSession
+        self.count = count
+        self._table = table
+        self._prepare = prepare
+        self._blocks = max(1, math.ceil(user_rows / group_limit(spark)))
+        if count == 1:
+            self._broadcast = spark.sparkContext.broadcast(prepare(table.drop("shard").toArrow()))
+
+    def apply(self, users: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel`` on batches of rows with ``user_id`` and ``shard``, and on that prepared shard."""
+        if self.count == 1:
+            broadcast = self._broadcast
+            return users.drop("shard").mapInArrow(lambda batches: kernel(batches, broadcast.value), schema)
+
+        prepare, empty = self._prepare, to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+        def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+            results = list(kernel(block.to_batches(), prepare(shard))) if block and shard else []
+            return pa.Table.from_batches(results).cast(empty.schema) if results else empty
+
+        users = users.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(self._blocks)).cast("int"))
+        copies = spread(self._table).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._blocks - 1))))
+        users, copies = (spread(side, "shard", "block").groupBy("shard", "block") for side in (users, copies))
+        return users.cogroup(copies).applyInArrow(meet, schema)
+
+    def lists(self, users: DataFrame, kernel: Kernel, order: Order) -> DataFrame:
+        """Apply a kernel that yields :func:`best_lists` and merge the shards' lists by ``order``."""
+        keys = ["variant", "user_id"]
+        lists = self.apply(users, kernel, _LIST_SCHEMA)
+        if self.count == 1:
+            return lists.drop("top_n")
+        entries = F.inline_outer(F.arrays_zip("movie_ids", "scores")).alias("movie_id", "score")
+        return rank_into_lists(lists.select(*keys, "top_n", entries), keys, order)
+
+
+def nth_best(scores: np.ndarray, rank: int) -> np.ndarray:
+    """Per row, the score at ``rank``; minus infinity if the rows are shorter than that."""
+    if rank > scores.shape[1]:
+        return np.full(len(scores), -np.inf)
+    return np.partition(scores, -rank, axis=1)[:, -rank]
+
+
+def contenders(scores: np.ndarray, top_n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that may still make a list; minus infinity never does."""
+    cut = nth_best(scores, max(int(top_n.max()), 1)) - 1 / COMPARISON_UNITS
+    return np.divmod(np.flatnonzero(scores > cut[:, None]), scores.shape[1])
+
+
+def best_lists(
+    variant: int, users: Batch, rows: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray, keys: np.ndarray
+) -> pa.RecordBatch:
+    """Each user's ``top_n`` contenders by falling key; contenders with equal keys keep their order."""
+    order = np.lexsort((-keys, rows))
+    counts = np.bincount(rows, minlength=users.num_rows)
+    top_n = arrays.values(users, "top_n").astype(np.int32)
+    lengths = np.clip(top_n, 0, counts)
+    best = order[arrays.ranges(arrays.bounds(counts)[:-1], lengths)]
+    return pa.record_batch(
+        {
+            "variant": np.full(users.num_rows, variant, dtype=np.int32),
+            "user_id": arrays.values(users, "user_id"),
+            "top_n": top_n,
+            "movie_ids": arrays.list_column(movie_ids[best], lengths),
+            "scores": arrays.list_column(scores[best], lengths),
+        }
+    )
+
+
+def seen_cells(users: Batch, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a users-by-movies matrix that hold a movie from the user's ``seen``."""
+    columns, edges = arrays.known(users, "seen", movie_ids)
+    return arrays.owners(np.diff(edges)), columns

@@ -1,0 +1,81 @@
+"""Near-best item-neighbour lists from a shortlist of movies.
+
+Few movies ever reach the top of a neighbour list. A pilot of users is scored against the whole
+catalogue. One half of it votes for the movies that come close to its own last listed score, and the
+other half tells how far down the votes the shortlist has to go to meet the wanted accuracy. All users
+are then scored against the shortlist only. If no shortlist is accurate enough, or a user exhausts it,
+the whole catalogue is scored instead.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.numeric import comparable, draw
+from matinee.models.base import wanting
+from matinee.models.knn import KnnModel
+from matinee.operators.lists import DEFAULT_LIST_SIZE
+from matinee.operators.ordering import top_per_group
+from matinee.sources.scratch import materialize
+from matinee.validation import require_at_least, require_share
+
+# Pilot lists are this many times longer than the lists asked for, to show the near misses too.
+_PILOT_DEPTH = 5
+
+
+@dataclass(frozen=True)
+class ShortlistSettings:
+    """How close to the exact lists the shortlist has to come.
+
+    Attributes:
+        tolerance: An entry is accurate if it scores at most this much below the exact list's last one.
+        accuracy: The share of accurate entries to reach on the pilot users who did not vote.
+        pilot_users: The number of users who are scored against the whole catalogue.
+    """
+
+    tolerance: float = 0.05
+    accuracy: float = 0.98
+    pilot_users: int = 2000
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        require_at_least(0, tolerance=self.tolerance)
+        require_share(accuracy=self.accuracy)
+        require_at_least(2, pilot_users=self.pilot_users)
+
+
+def recommend_from_shortlist(
+    model: KnnModel,
+    users: DataFrame,
+    top_n: int = DEFAULT_LIST_SIZE,
+    settings: ShortlistSettings = ShortlistSettings(),
+) -> DataFrame:
+    """Lists of full length with exact scores, whose movies are the best within ``settings``."""
+    users = materialize(wanting(users, top_n), "listed-users")
+    movie_ids = choose_shortlist(model, users, top_n, settings)
+    if not movie_ids:
+        return model.recommend(users)
+    quick = model.recommend(users, among=movie_ids).where(F.size("movie_ids") == top_n)
+    quick = materialize(quick, "shortlist-lists")
+    return quick.unionByName(model.recommend(users.join(quick, "user_id", "left_anti")))
+
+
+def choose_shortlist(model: KnnModel, users: DataFrame, top_n: int, settings: ShortlistSettings) -> list[int]:
+    """The shortlisted movie ids, at most as many as the pilot lists hold; none if no shortlist will do."""
+    pilot = users.orderBy(draw(settings.seed, "pilot", "user_id"), "user_id").limit(settings.pilot_users)
+    lists = model.recommend(wanting(pilot, top_n * _PILOT_DEPTH))
+    floor = F.array_min(F.slice("scores", 1, top_n)) - settings.tolerance
+    close = lists.withColumn("floor", floor).select(
+        "variant",
+        "user_id",
+        (draw(settings.seed, "pilot voters", "user_id") < 0.5).alias("is_voter"),
+        F.slice("movie_ids", 1, F.size(F.filter("scores", lambda score: score >= F.col("floor")))).alias("close"),
+    )
+    close = materialize(close, "pilot-lists").withColumn("movie_id", F.explode("close"))
+
+    votes = close.where("is_voter").groupBy("movie_id").agg(F.sum(comparable(1 / F.size("close"))).alias("votes"))
+    checks = close.where("NOT is_voter").drop("close").join(votes, "movie_id", "left").fillna({"votes": 0})
+    easiest = top_per_group(checks, ["variant", "user_id"], [F.desc("votes")], top_n, "place")
+    needed = easiest.agg(F.percentile("votes", 1 - settings.accuracy)).first()[0]
+    return [row.movie_id for row in votes.where(F.col("votes") >= needed).collect()] if needed else []

@@ -60,7 +60,8 @@ def min_max(value: Column, low: Column, high: Column, constant: float) -> Column
 
 def dot(left: str, right: str) -> Column:
     """The dot product of two array columns; null if either is null."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def utc_date(unix_seconds: Column) -> Column:

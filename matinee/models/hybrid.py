@@ -77,7 +77,8 @@ class HybridModel(Recommender):
             "variant", "'user' AS kind", "string(user_id) AS name", "support", "bias", "factors"
         )
         features = self._features.groupBy("key", "feature").count().join(self._fit.shared, "key")
-        return users.union(features.selectExpr("variant", "'feature'", "feature", "count", "bias", "factors"))
+        both = users.union(features.selectExpr("variant", "'feature'", "feature", "count", "bias", "factors"))
+        return both.withColumn("factors", F.col("factors").cast("array<double>"))
 
     def known_users(self) -> DataFrame:
         return self._fit.users.where("variant = 0").select("user_id")

@@ -114,7 +114,8 @@ def _candidates(table: pa.Table, text_ties: bool) -> dict[int, dict[str, np.ndar
     """Per variant, the arrays of one shard's movies in id order."""
     result = {}
     for variant, movies in _by_variant(table.sort_by("movie_id")):
-        ids, biases, factors = movies["movie_id"], arrays.values(movies, "bias"), arrays.matrix(movies, "factors")
+        ids, biases = movies["movie_id"], arrays.values(movies, "bias")
+        factors = arrays.matrix(movies, "factors").astype(np.float64)
         result[variant] = {
             "ids": np.asarray(ids),
             "biases": biases,

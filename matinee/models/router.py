@@ -51,7 +51,7 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.select(columns).distinct().select(
         "request_id",
         "user_id",
-        F.coalesce("top_n", F.lit(DEFAULT_LIST_SIZE)).alias("top_n"),
+        F.coalesce("top_n", F.lit(DEFAULT_LIST_SIZE)).cast("int").alias("top_n"),
         preference_set(F.col("preferred_genres")).alias("preferences"),
     )
 

@@ -145,7 +145,7 @@ def _snapshot(averages: "_Averages", tasks: "_Tasks", run_of: dict[int, int]) ->
     schema = ", ".join([_USER_SCHEMA, *(f"{name} double" for name in tasks.block_type.summary_columns)])
     users = averages.apply(partial(tasks.export, runs=set(run_of.values())), schema)
     shared = averages.table().selectExpr(
-        "run", "key", "vector[0] AS bias", "slice(vector, 2, size(vector)) AS factors"
+        "run", "key", "double(vector[0]) AS bias", "slice(vector, 2, size(vector)) AS factors"
     )
     return concurrently(
         spark,
@@ -175,7 +175,7 @@ class _Averages:
         """``run, key, vector``."""
         if self._stored is not None:
             return self._stored
-        vector = "transform(slice(sums, 2, size(sums)), total -> total / sums[0]) AS vector"
+        vector = "transform(slice(sums, 2, size(sums)), total -> float(total / sums[0])) AS vector"
         return self._sums(senders=1).selectExpr("run", "key", vector)
 
     def apply(self, step: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:

@@ -27,6 +27,11 @@ def load_training_files(spark: SparkSession, train_path: str, movies_path: str)
     return train, catalog
 
 
+def load_catalog(spark: SparkSession, movies_path: str) -> Catalog:
+    """Read a prepared movie file; its ids must be unique."""
+    return _checked_catalog(read_movies(spark, movies_path))
+
+
 def evaluate_files(
     spark: SparkSession,
     model: str,

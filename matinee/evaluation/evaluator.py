@@ -1,7 +1,6 @@
 """All eleven metrics of a model, or of any predictions and lists, in one row."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +19,13 @@ from matinee.models.router import FALLBACK, Router, decide_routes, requests_of
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.session import concurrently
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice, require_columns
 
 METRICS = PREDICTION_METRICS + LIST_METRICS
 
+_VARIANT = ["variant"]
+
 
 def predict_holdout(model: Recommender, train: RatingSet, holdout: DataFrame) -> DataFrame:
     """The model's predictions next to each ``true_rating``; none if there was nothing to train on."""
@@ -41,40 +42,44 @@ class Evaluator:
         self.catalog = catalog
         self.settings = settings
 
-    @cached_property
+    @stored_property
     def genre_space(self) -> GenreSpace:
         """The genre vectors by which lists are compared."""
         return GenreSpace(self.catalog)
 
     def evaluate(self, model: Recommender, holdout: DataFrame) -> DataFrame:
-        """Measure each ``variant`` of a model alone, on the holdout users whom it knows."""
-        holdout = self._of_known_users(model, holdout)
-        return self._evaluate(
-            model, len(model.variants), holdout, lambda: model.recommend(wanting(holdout, self.settings.list_size))
+        """Measure each ``variant`` of a model alone, on the ``list_users`` of the holdout whom it knows."""
+        holdout, _ = concurrently(
+            self.train.spark, lambda: self._of_known_users(model, holdout), lambda: self.genre_space
         )
+        users = wanting(holdout, self.settings.list_size)
+        return self._evaluate(model, holdout, lambda: model.recommend(users), users.selectExpr("count(*) AS list_users"))
 
     def evaluate_routed(self, router: Router, holdout: DataFrame) -> DataFrame:
         """Measure a model as it is served, with fallback and injection, on all holdout users.
 
         ``fallback_users`` counts those whose history is too short for a personal list.
         """
-        holdout = materialize(holdout.where(F.lit(self.train.size > 0)), "holdout")
+        holdout = holdout.where(F.lit(self.train.size > 0))
+        holdout, _ = concurrently(self.train.spark, lambda: materialize(holdout, "holdout"), lambda: self.genre_space)
         requests = requests_of(holdout, self.settings.list_size)
-        routes = decide_routes(requests, self.train.rows, router.settings)
+        counts = decide_routes(requests, self.train.rows, router.settings).agg(
+            F.count("*").alias("list_users"), F.count_if(F.col("route") == FALLBACK).alias("fallback_users")
+        )
         metrics = self._evaluate(
-            router.model, 1, holdout, lambda: router.answer(requests).withColumn("variant", F.lit(0))
+            router.model, holdout, lambda: router.answer(requests).withColumn("variant", F.lit(0)), counts
         )
-        return metrics.withColumn("fallback_users", routes.agg(F.count_if(F.col("route") == FALLBACK)).scalar())
+        return metrics.where("variant = 0")
 
     def evaluate_metric(self, model: Recommender, holdout: DataFrame, metric: str) -> DataFrame:
         """``variant, value`` of one prediction metric as :meth:`evaluate` gives it, without making lists."""
         require_choice("metric", metric, PREDICTION_METRICS)
         predictions = predict_holdout(model, self.train, self._of_known_users(model, holdout))
         if metric in ERROR_METRICS:
-            values = error_metrics(predictions, ["variant"])
+            values = error_metrics(predictions, _VARIANT)
         else:
-            values = ranking_metrics(materialize(predictions, "predictions"), ["variant"], self.settings)
-        values = self._variants(len(model.variants)).join(values, "variant", "left")
+            values = self._rankings(materialize(predictions, "predictions"), _VARIANT)
+        values = self._variants(model).join(values, "variant", "left")
         return values.select("variant", F.coalesce(metric, F.lit(0.0)).alias("value"))
 
     def evaluate_logs(self, predictions: DataFrame, lists: DataFrame, names: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ class Evaluator:
         columns = [*keys, *PAIR, "true_rating", "predicted_rating", "predicted_score"]
         predictions = materialize(predictions.select(columns), "predictions")
         errors = error_metrics(predictions, keys, rmse(F.lit(self.train.mean)).alias("mean_rmse"))
-        rankings = ranking_metrics(predictions, keys, self.settings)
+        rankings = self._rankings(predictions, keys)
         return materialize(errors.join(rankings, list(keys)), "prediction-metrics")
 
     def measure_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,22 +111,27 @@ class Evaluator:
         return materialize(popularity_metrics(stored, keys, self.train).join(genres, list(keys)), "list-metrics")
 
     def _evaluate(
-        self, model: Recommender, variants: int, holdout: DataFrame, make_lists: Callable[[], DataFrame]
+        self, model: Recommender, holdout: DataFrame, make_lists: Callable[[], DataFrame], user_counts: DataFrame
     ) -> DataFrame:
-        of_predictions, of_lists, list_users = concurrently(
+        of_lists, of_predictions, counts = concurrently(
             self.train.spark,
-            lambda: self.measure_predictions(predict_holdout(model, self.train, holdout), ["variant"]),
-            lambda: self.measure_lists(make_lists(), ["variant"]),
-            lambda: holdout.select("user_id").distinct().count(),
+            lambda: self.measure_lists(make_lists(), _VARIANT),
+            lambda: self.measure_predictions(predict_holdout(model, self.train, holdout), _VARIANT),
+            user_counts.first,
         )
-        rows = self._variants(variants).withColumn("list_users", F.lit(list_users).cast("bigint"))
-        return combine_metrics(rows, of_predictions, of_lists)
+        counts = {name: F.lit(count).cast("bigint") for name, count in counts.asDict().items()}
+        return combine_metrics(self._variants(model).withColumns(counts), of_predictions, of_lists)
+
+    def _rankings(self, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The variants of one model predict the same pairs, so they share each user's ideal ranking."""
+        truths = predictions.where("variant = 0") if list(keys) == _VARIANT else None
+        return ranking_metrics(predictions, keys, self.settings, truths)
 
     def _of_known_users(self, model: Recommender, holdout: DataFrame) -> DataFrame:
         return materialize(holdout.join(model.known_users(), "user_id", "left_semi"), "holdout")
 
-    def _variants(self, count: int) -> DataFrame:
-        return self.train.spark.range(0, count, numPartitions=1).selectExpr("int(id) AS variant")
+    def _variants(self, model: Recommender) -> DataFrame:
+        return self.train.spark.range(0, len(model.variants), numPartitions=1).selectExpr("int(id) AS variant")
 
 
 def with_list_metrics(rows: DataFrame, of_lists: DataFrame) -> DataFrame:

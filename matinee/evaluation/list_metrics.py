@@ -11,7 +11,7 @@ from matinee.functions import arrays
 from matinee.functions.numeric import ratio
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import PAIR, RatingSet
-from matinee.session import broadcast_limit, spread
+from matinee.session import broadcast_limit, shuffled, spread
 
 LIST_METRICS = (
     "novelty_at_k",
@@ -71,7 +71,7 @@ class GenreSpace:
         """
         if ratings is None:
             ratings = lists.selectExpr("user_id", "bigint(NULL) AS movie_id").limit(0)
-        history = ratings.select(PAIR).join(self._catalog.ids(), "movie_id", "left_semi")
+        history = self._catalog.restrict(ratings.select(PAIR))
         measure = self._by_joins if self._dense is None else self._in_place
         similarity, distance = (
             F.greatest(F.least(F.coalesce(F.avg(name), F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
@@ -89,7 +89,7 @@ class GenreSpace:
     def _in_place(self, lists: DataFrame, keys: Sequence[str], history: DataFrame) -> DataFrame:
         """A history holds each catalogue movie at most once, so the size check bounds its array too."""
         seen = spread(history, "user_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
-        rows = spread(lists, "user_id").join(seen.hint("shuffle_hash"), "user_id", "left")
+        rows = spread(lists, "user_id").join(shuffled(seen), "user_id", "left")
         rows = rows.selectExpr(*keys, "movie_ids", "coalesce(seen, array()) AS seen")
         dense = self._dense
 
@@ -106,8 +106,7 @@ class GenreSpace:
         owner, weight = [*keys, "user_id"], F.col("weight")
         length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("movie_id")))
         units = self._catalog.genre_features.select("movie_id", "feature", (weight / length).alias("weight"))
-        entries = lists.select(*owner, F.explode("movie_ids").alias("movie_id"))
-        entries = entries.join(self._catalog.ids(), "movie_id", "left_semi")
+        entries = self._catalog.restrict(lists.select(*owner, F.explode("movie_ids").alias("movie_id")))
 
         # Over all ordered pairs, the products of a feature's weights add up to (sum)**2 - sum of squares.
         cosines = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import VALID_RATINGS, is_finite, ratio
 from matinee.operators.lists import DEFAULT_LIST_SIZE
 from matinee.operators.ordering import top_per_group
+from matinee.operators.ratings import PAIR
 from matinee.validation import require_at_least, require_columns
 
 ERROR_METRICS = ("rmse_value", "mae_value")
@@ -55,31 +56,37 @@ def error_metrics(predictions: DataFrame, keys: Sequence[str], *extra: Column) -
 
 
 def ranking_metrics(
-    predictions: DataFrame, keys: Sequence[str], settings: MetricSettings = MetricSettings()
+    predictions: DataFrame,
+    keys: Sequence[str],
+    settings: MetricSettings = MetricSettings(),
+    truths: DataFrame | None = None,
 ) -> DataFrame:
     """``user_count`` and the means over users of precision, recall and NDCG of their K best-scored rows.
 
-    Precision divides by K even for users with fewer rows; a user without relevant rows scores 0.
-    Users are only ever counted or cut to their first K rows, and both happen ahead of the shuffle, so a
+    Precision divides by K even for users with fewer rows; a user without relevant rows scores 0. If all
+    keys predict the same ``truths`` (``user_id, true_rating``), passing them finds each ideal only once.
+
+    A user's rows are only ever counted or cut to the first K, and both happen ahead of the shuffle, so a
     user with very many rows slows down no task.
     """
-    require_columns(predictions.columns, ["user_id", "movie_id", "true_rating", "predicted_score"], "the predictions")
-    user, k, truth = [*keys, "user_id"], settings.list_size, F.col("true_rating")
-    relevant = (truth >= settings.relevance_threshold).cast("int")
-    grade = truth - settings.relevance_threshold + 1
-    gain = (F.pow(2.0, F.greatest(grade, F.lit(0.0))) - 1) / F.log2(F.col("place") + 1)
+    require_columns(predictions.columns, [*PAIR, "true_rating", "predicted_score"], "the predictions")
+    k, truth = settings.list_size, F.col("true_rating")
+    relevant, grade = truth >= settings.relevance_threshold, truth - settings.relevance_threshold + 1
+    gain = F.sum((F.pow(2.0, F.greatest(grade, F.lit(0.0))) - 1) / F.log2(F.col("place") + 1))
 
+    user = [*keys, "user_id"]
     ranked = top_per_group(predictions, user, [F.desc("predicted_score"), "movie_id", truth.desc()], k, "place")
-    ideal = top_per_group(predictions.where(grade > 0), user, [truth.desc()], k, "place")
-    parts = (
-        predictions.select(*user, relevant.alias("relevant"))
-        .unionByName(ranked.select(*user, relevant.alias("hits"), gain.alias("gain")), allowMissingColumns=True)
-        .unionByName(ideal.select(*user, gain.alias("ideal")), allowMissingColumns=True)
-    )
-    users = parts.groupBy(user).agg(*[F.sum(name).alias(name) for name in ("relevant", "hits", "gain", "ideal")])
-    return users.groupBy(*keys).agg(
-        F.count("*").alias("user_count"),
-        (F.avg("hits") / k).alias("precision_at_k"),
-        F.avg(ratio(F.col("hits"), F.col("relevant"))).alias("recall_at_k"),
-        F.avg(F.least(ratio(F.col("gain"), F.col("ideal")), F.lit(1.0))).alias("ndcg_at_k"),
+    achieved = ranked.groupBy(user).agg(F.count_if(relevant).alias("hits"), gain.alias("gain"))
+    truths, owner = (predictions, user) if truths is None else (truths, ["user_id"])
+    ideal = top_per_group(truths.where(grade > 0), owner, [truth.desc()], k, "place")
+    return (
+        achieved.join(ideal.groupBy(owner).agg(gain.alias("ideal")), owner, "left")
+        .join(truths.where(relevant).groupBy(owner).count(), owner, "left")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("user_count"),
+            (F.avg("hits") / k).alias("precision_at_k"),
+            F.avg(ratio(F.col("hits"), F.col("count"))).alias("recall_at_k"),
+            F.avg(F.least(ratio(F.col("gain"), F.col("ideal")), F.lit(1.0))).alias("ndcg_at_k"),
+        )
     )

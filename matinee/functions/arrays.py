@@ -1,6 +1,7 @@
 """Conversions between Arrow batches and numpy arrays for code that runs inside tasks."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ def list_column(elements: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.List
 
 
 def matrix_column(rows: np.ndarray) -> pa.ListArray:
-    """The inverse of :func:`matrix`, in double precision."""
-    return list_column(rows.astype(np.float64).ravel(), np.full(len(rows), rows.shape[1]))
+    """The inverse of :func:`matrix`."""
+    return list_column(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
 
 def bounds(lengths: np.ndarray) -> np.ndarray:
@@ -67,6 +68,17 @@ def chunks(batch: Batch, rows: int) -> Iterator[Batch]:
         yield batch.slice(start, rows)
 
 
+def by_length(batch: Batch, name: str) -> Batch:
+    """The rows in order of the length of an array column, so that rows of like cost share a chunk."""
+    return batch.take(pc.sort_indices(pc.list_value_length(batch.column(name))))
+
+
+def spans(costs: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive slices of items that each cost about ``budget``, or more for a single costly item."""
+    starts = np.flatnonzero(np.diff(bounds(costs)[:-1] // budget, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(costs)])]
+
+
 def keyed_noise(ids: np.ndarray, width: int, seed: int, stream: int) -> np.ndarray:
     """``width`` uniform numbers in [-1, 1) per id; every task derives the same ones for an id."""
     offsets = np.random.default_rng([seed, stream]).integers(2**64, size=width, dtype=np.uint64)

@@ -1,5 +1,6 @@
 """Numeric expressions shared by models and metrics."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -38,6 +39,11 @@ VALID_RATINGS = RatingScale(0.0, 5.0)
 PREDICTED_RATINGS = RatingScale(0.5, 5.0)
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array as a single literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def comparable(score: Column | str) -> Column:
     """The sort key of a score: equal for scores that agree at 9 decimals."""
     return F.rint((F.col(score) if isinstance(score, str) else score) * COMPARISON_UNITS)

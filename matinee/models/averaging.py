@@ -1,0 +1,151 @@
+"""Averaging the parameters that training blocks share, and handing the averages back to them.
+
+Each block reports ``keys`` and ``sums``: per key its weight, followed by its weighted parameters. Reports
+are added up in a tree of bounded fan-in, always in block order, so the result is the same on any cluster
+and after any retry. The averages are broadcast while they are within the broadcast limit, and joined to
+the blocks that need them beyond it.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions import arrays
+from matinee.functions.arrays import Batch
+from matinee.session import broadcast_limit
+from matinee.sources.scratch import materialize
+
+REPORT_SCHEMA = "run int, block int, part int, keys array<bigint>, sums binary"
+
+_AVERAGE_SCHEMA = "run int, key bigint, vector array<float>"
+# The reports of this many blocks are added up in one task.
+_FAN_IN = 64
+
+
+def report(run: int, block: int, keys: np.ndarray, sums: np.ndarray, part: int = 0) -> pa.RecordBatch:
+    """One row of :data:`REPORT_SCHEMA`."""
+    numbers = {"run": run, "block": block, "part": part}
+    columns = {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
+    columns["keys"] = arrays.list_column(keys, np.array([len(keys)]))
+    return pa.record_batch(columns | {"sums": [sums.astype(np.float32).tobytes()]})
+
+
+class Averages:
+    """The shared parameters after one pass over all blocks.
+
+    Args:
+        blocks: One row per run and block, with its report and its ``state``.
+        count: The number of blocks in each run.
+        size_bytes: An upper bound on the size of all runs' shared parameters.
+    """
+
+    def __init__(self, blocks: DataFrame, count: int, size_bytes: int) -> None:
+        self._blocks = blocks
+        self._spark = blocks.sparkSession
+        self._broadcast = self._stored = None
+        limit = broadcast_limit(self._spark)
+
+        reports, parts = blocks.drop("state"), math.ceil(min(count, _FAN_IN) * size_bytes / limit)
+        if parts > 1:
+            reports = reports.mapInArrow(lambda batches: _split(batches, parts), REPORT_SCHEMA)
+        while count > 1 and count * size_bytes > limit:
+            groups = reports.withColumn("parent", F.expr(f"block DIV {_FAN_IN}")).groupBy("run", "parent", "part")
+            reports, count = groups.applyInArrow(_merge, REPORT_SCHEMA), math.ceil(count / _FAN_IN)
+
+        if size_bytes <= limit:
+            collected = reports.toArrow()
+            runs = pc.unique(collected["run"]).to_pylist()
+            self._broadcast = self._spark.sparkContext.broadcast(
+                {run: _average(collected.filter(pc.equal(collected["run"], run))) for run in runs}
+            )
+        else:
+            self._stored = materialize(reports.mapInArrow(_each_average, _AVERAGE_SCHEMA), "averages")
+
+    def table(self) -> DataFrame:
+        """``run, key, vector``, in a form that outlasts :meth:`release`."""
+        if self._stored is not None:
+            return self._stored
+        broadcast, runs = self._broadcast, sorted(self._broadcast.value)
+
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (runs[index] for batch in batches for index in arrays.values(batch, "id")):
+                yield _average_rows(run, *broadcast.value[run])
+
+        numbers = self._spark.range(0, len(runs), numPartitions=max(len(runs), 1))
+        return materialize(numbers.mapInArrow(unpack, _AVERAGE_SCHEMA), "averages")
+
+    def apply(self, step: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Call ``step(run, block, state, averages of its keys)`` for every block of every run."""
+        broadcast, blocks = self._broadcast, self._blocks.drop("sums")
+        if broadcast is None:
+            needed = blocks.select("run", "block", F.explode("keys").alias("key")).join(self._stored, ["run", "key"])
+            in_order = F.flatten(F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"])
+            blocks = blocks.join(needed.groupBy("run", "block").agg(in_order.alias("shared")), ["run", "block"], "left")
+
+        def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                run = row["run"][0].as_py()
+                if broadcast is None:
+                    shared = np.array(row["shared"].flatten())
+                else:
+                    keys, vectors = broadcast.value[run]
+                    shared = vectors[np.searchsorted(keys, arrays.ragged(row, "keys")[0])]
+                yield from step(run, row["block"][0].as_py(), row["state"][0].as_buffer(), shared)
+
+        return blocks.mapInArrow(each_block, schema)
+
+    def release(self) -> None:
+        """Free executor memory; a retry can still rebuild this pass from the last checkpoint."""
+        self._blocks.unpersist()
+        if self._broadcast is not None:
+            self._broadcast.unpersist()
+
+
+def _rows(batches: Iterable[Batch]) -> Iterator[Batch]:
+    return (row for batch in batches for row in arrays.chunks(batch, 1))
+
+
+def _unpack(row: Batch) -> tuple[np.ndarray, np.ndarray]:
+    keys, sums = arrays.ragged(row, "keys")[0], np.frombuffer(row["sums"][0].as_buffer(), np.float32)
+    return keys, sums.reshape(len(keys), len(sums) // len(keys) if len(keys) else 1)
+
+
+def _add(reports: Batch) -> tuple[np.ndarray, np.ndarray]:
+    unpacked = [_unpack(reports.slice(index, 1)) for index in np.argsort(reports["block"], kind="stable")]
+    all_keys = np.unique(arrays.ragged(reports, "keys")[0])
+    totals = np.zeros((len(all_keys), max(sums.shape[1] for _, sums in unpacked)))
+    for keys, sums in unpacked:
+        totals[np.searchsorted(all_keys, keys)] += sums
+    return all_keys, totals.astype(np.float32)
+
+
+def _average(reports: Batch) -> tuple[np.ndarray, np.ndarray]:
+    keys, totals = _add(reports)
+    return keys, totals[:, 1:] / totals[:, :1]
+
+
+def _split(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        keys, sums = _unpack(row)
+        part_of = (np.abs(arrays.keyed_noise(keys, 1, seed=0, stream=0))[:, 0] * parts).astype(int)
+        for part in np.unique(part_of):
+            yield report(row["run"][0].as_py(), row["block"][0].as_py(), keys[part_of == part], sums[part_of == part], part)
+
+
+def _merge(reports: pa.Table) -> pa.Table:
+    run, parent, part = (reports[name][0].as_py() for name in ("run", "parent", "part"))
+    return pa.Table.from_batches([report(run, parent, *_add(reports), part)])
+
+
+def _each_average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_average_rows(row["run"][0].as_py(), *_average(row)) for row in _rows(batches))
+
+
+def _average_rows(run: int, keys: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    runs = np.full(len(keys), run, dtype=np.int32)
+    return pa.record_batch({"run": runs, "key": keys, "vector": arrays.matrix_column(vectors)})

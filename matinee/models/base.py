@@ -27,7 +27,10 @@ class Recommender(ABC):
 
     @abstractmethod
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``variant``, ``predicted_rating`` and the ``predicted_score`` that ranks a user's movies."""
+        """Add ``variant``, ``predicted_rating`` and the ``predicted_score`` that ranks a user's movies.
+
+        A pair that the model cannot judge is skipped by all variants alike.
+        """
 
     @abstractmethod
     def recommend(self, users: DataFrame) -> DataFrame:

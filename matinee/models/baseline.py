@@ -5,10 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.ratings import RatingSet
+from matinee.operators.ratings import RatingSet, with_history_size
+from matinee.session import broadcast_if_small, group_limit, spread
 from matinee.sources.scratch import materialize
 from matinee.validation import DataCheckError, require_positive
 
+_SHARE = ["user_id", "part"]
+
 
 def fit_biases(
     ratings: RatingSet, regularization: float = 0.02, tolerance: float = 0.001, max_iterations: int = 200
@@ -17,29 +20,43 @@ def fit_biases(
 
     Users and movies take turns at their best bias given the other side, until no movie is further than
     ``tolerance`` from it. Momentum on the movie side shortens the slow tail that sparse data has.
+    The ratings are partitioned once, long histories into several parts; after that only biases move.
     """
     require_positive(regularization=regularization, tolerance=tolerance)
+    best_bias = F.avg(F.col("rating") - ratings.mean - F.col("bias")) / (1 + regularization)
+    parts = F.ceil(F.col("history_size") / group_limit(ratings.spark))
 
-    def best_biases(side: str, others: DataFrame, other: str) -> DataFrame:
-        bias = F.avg(F.col("rating") - ratings.mean - F.col("bias")) / (1 + regularization)
-        rows = ratings.rows.join(others.select(other, "bias"), other)
-        return rows.groupBy(side).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
+    def best_user_biases(rows: DataFrame, movies: DataFrame) -> DataFrame:
+        biases = broadcast_if_small(movies.select("movie_id", "bias"), ratings.movie_count)
+        return rows.join(biases, "movie_id").groupBy("user_id").agg(
+            F.count("*").alias("history_size"), best_bias.alias("bias")
+        )
 
-    root_curvature = math.sqrt(1 - (1 + regularization) ** -2)
+    rows = with_history_size(ratings.rows, ratings.rows).withColumn("part", F.pmod(F.xxhash64("movie_id"), parts))
+    rows = spread(rows.drop("history_size"), *_SHARE).sortWithinPartitions(_SHARE).persist()
     movies = ratings.movies.selectExpr("movie_id", "rating_count", "0D AS bias", "0D AS previous")
-    for iteration in range(max_iterations):
-        users = best_biases("user_id", movies, "movie_id")
-        best = best_biases("movie_id", users, "user_id").selectExpr("movie_id", "bias AS best")
-        movies = materialize(movies.join(best, "movie_id"), "movie-biases")
-        if movies.where(F.abs(F.col("best") - F.col("bias")) >= tolerance).isEmpty():
-            break
-        momentum = min(iteration / (iteration + 3), (1 - root_curvature) / (1 + root_curvature))
-        bias = F.col("best") + momentum * (F.col("best") - F.col("previous"))
-        movies = movies.select("movie_id", "rating_count", bias.alias("bias"), F.col("best").alias("previous"))
-    else:
-        raise DataCheckError(f"the biases did not converge in {max_iterations} iterations")
-
-    shared = ["rating_count", F.lit(ratings.mean).alias("global_mean"), "bias"]
-    return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), *shared).union(
-        movies.select(F.lit("movie"), "movie_id", *shared)
+    try:
+        for iteration in range(max_iterations):
+            users = best_user_biases(rows, movies).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            best = rows.join(users, _SHARE).groupBy("movie_id").agg(best_bias.alias("best"))
+            movies = materialize(best.join(movies, "movie_id"), "movie-biases")
+            if movies.where(F.abs(F.col("best") - F.col("bias")) >= tolerance).isEmpty():
+                break
+            bias = F.col("best") + _momentum(iteration, regularization) * (F.col("best") - F.col("previous"))
+            movies = movies.select("movie_id", "rating_count", bias.alias("bias"), F.col("best").alias("previous"))
+        else:
+            raise DataCheckError(f"the biases did not converge in {max_iterations} iterations")
+    finally:
+        rows.unpersist()
+
+    users = best_user_biases(ratings.rows, movies)
+    both = users.selectExpr("'user' AS kind", "user_id AS id", "history_size AS rating_count", "bias").union(
+        movies.selectExpr("'movie'", "movie_id", "rating_count", "bias")
     )
+    return both.select("kind", "id", "rating_count", F.lit(ratings.mean).alias("global_mean"), "bias")
+
+
+def _momentum(iteration: int, regularization: float) -> float:
+    """Nesterov's schedule, capped at the best value for the least curvature that regularisation allows."""
+    root = math.sqrt(1 - (1 + regularization) ** -2)
+    return min(iteration / (iteration + 3), (1 - root) / (1 + root))

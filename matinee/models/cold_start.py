@@ -1,9 +1,12 @@
 """Fallback lists for users about whom a model knows too little.
 
-No request is ever compared with the whole catalogue. Movies are sorted once into *lanes* within which
-the order is the same for every request. A request that wants n movies and excludes s can only be served
-from the first n + s positions of a lane, so it looks those up by an equi-join, drops what it excludes,
-and ranks the few candidates that remain.
+No request is ever compared with the whole catalogue. Movies are sorted once into *lanes* within which the
+order is the same for every request. A list of n movies that excludes s can only come from the first n + s
+positions of a lane, so it looks those up by an equi-join, drops what it excludes, and ranks the few
+candidates that remain.
+
+Requests that differ only in length are one *case* and are computed once. New users who have rated the
+same few movies, or none, share their cases, and so do the many requests of one busy user.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +19,8 @@ from matinee.operators.catalog import Catalog
 from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import number_rows, top_per_group
 from matinee.operators.ratings import PAIR, RatingSet, with_history_size
-from matinee.session import spread
-from matinee.sources.scratch import materialize
+from matinee.session import broadcast_if_small, concurrently, shuffled, spread
+from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice
 
 BLENDED = "blended"
@@ -56,41 +59,59 @@ class ColdStartRanker:
         self.ratings = ratings
         self.catalog = catalog
         self.scores = blended_scores(ratings.movies, catalog, settings)
-        self._ranked: DataFrame | None = None
 
-    def prepared_for(self, strategy: str) -> "ColdStartRanker":
-        """Compute now what all later requests of a strategy share, instead of with the first of them."""
-        require_choice("strategy", strategy, STRATEGIES)
-        if strategy == BLENDED and self._ranked is None:
-            self._ranked = number_rows(self.scores, _blended_order("combined_score"), "overall")
-        return self
+    @stored_property
+    def ranking(self) -> DataFrame:
+        """The scored movies with their ``overall`` position in the blended order without preferences."""
+        return number_rows(self.scores, _blended_order("combined_score"), "overall")
 
     def recommend(self, requests: DataFrame, strategy: str) -> DataFrame:
         """``request_id, movie_ids, scores`` for every request that has a candidate.
 
-        Requests have a unique ``request_id`` of any type, ``user_id`` and ``top_n``. Lists leave out the
-        movies that the user has rated and those in the optional array ``offered``. The optional
-        ``preferences`` are a sorted set of lower-case genres.
+        Requests have a ``request_id`` of any type, ``user_id`` and ``top_n``. Lists leave out the movies
+        that the user has rated and those in the optional array ``offered``. The optional ``preferences`` are
+        a sorted set of lower-case genres.
         """
-        self.prepared_for(strategy)
-        if "offered" not in requests.columns:
-            requests = requests.withColumn("offered", F.array().cast("array<bigint>"))
-        excluded = F.col("history_size") + F.size("offered")
-        depth = F.least(excluded + F.col("top_n"), F.lit(self.catalog.size))
-        requests = with_history_size(requests.where("top_n > 0"), self.ratings.rows)
-        requests = materialize(requests.withColumns({"excluded": excluded, "depth": depth}), "fallback-requests")
-        return self._blend(requests) if strategy == BLENDED else self._cover_genres(requests)
+        require_choice("strategy", strategy, STRATEGIES)
+        boosted = strategy == BLENDED and "preferences" in requests.columns
+        requests = materialize(self._with_case(requests.where("top_n > 0"), boosted), "fallback-requests")
+        depth = F.least(F.col("case.excluded") + F.col("top_n"), F.lit(max(self.catalog.size, 1)))
+        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"))
+        cases = materialize(cases.withColumns({"case_id": F.monotonically_increasing_id(), "depth": depth}), "cases")
+
+        rank = self._cover_genres if strategy == COVERAGE else self._blend_with_boost if boosted else self._blend
+        lists = rank(cases.select("*", "case.*").drop("case")).join(cases.select("case_id", "case"), "case_id")
+        return requests.join(lists, "case").selectExpr(
+            "request_id", "slice(movie_ids, 1, top_n) AS movie_ids", "slice(scores, 1, top_n) AS scores"
+        )
 
     def for_new_user(self, strategy: str, top_n: int) -> DataFrame:
         """The one list that every user without ratings and preferences gets."""
-        request = self.ratings.spark.range(1).selectExpr("id AS request_id", "bigint(NULL) AS user_id")
+        request = self.ratings.spark.sql("SELECT 0 AS request_id, bigint(NULL) AS user_id")
         return self.recommend(request.withColumn("top_n", F.lit(top_n)), strategy).drop("request_id")
 
-    def _cover_genres(self, requests: DataFrame) -> DataFrame:
+    def _with_case(self, requests: DataFrame, boosted: bool) -> DataFrame:
+        """``request_id, top_n`` and the ``case``: all else that decides the request's list.
+
+        A history of up to two movies is spelt out among the ``offered`` ones in place of its user.
+        """
+        histories = self.ratings.of_users(requests).groupBy("user_id")
+        histories = histories.agg(F.count("*").alias("rated"), F.array(F.min("movie_id"), F.max("movie_id")).alias("ends"))
+        offered = F.col("offered") if "offered" in requests.columns else F.array().cast("array<bigint>")
+        offered = F.when(F.col("rated") <= 2, F.array_union(offered, "ends")).otherwise(offered)
+        case = F.struct(
+            F.expr("if(rated > 2, user_id, NULL)").alias("user_id"),
+            offered.alias("offered"),
+            (F.expr("if(rated > 2, rated, 0)") + F.size(offered)).alias("excluded"),
+            *["preferences"] * boosted,
+        )
+        return requests.join(histories, "user_id", "left").select("request_id", "top_n", case.alias("case"))
+
+    def _cover_genres(self, cases: DataFrame) -> DataFrame:
         """The greedy pass over the popularity order, in closed form.
 
-        Skipped movies add no genre, so a movie is picked exactly if it is the first candidate of one of
-        its genres, or has no genre.
+        Skipped movies add no genre, so a movie is picked exactly if it is the first candidate of one of its
+        genres, or has no genre.
         """
         order = [F.desc("score"), comparable("bayesian_score").desc(), "movie_id"]
         genres = F.when(F.size("genres") > 0, F.col("genres")).otherwise(F.lit([_WITHOUT_GENRE]))
@@ -100,46 +121,61 @@ class ColdStartRanker:
             F.col("rating_count").cast("double").alias("score"),
             "bayesian_score",
         )
-        lanes = top_per_group(lanes, ["lane"], order, requests.agg(F.max("depth")).first()[0] or 1, "position")
+        (depth,), (size, name_bytes) = concurrently(
+            self.ratings.spark,
+            cases.selectExpr("coalesce(max(depth), 1)").first,
+            lanes.selectExpr("count(*)", "coalesce(max(octet_length(lane)), 0)").first,
+        )
+        lanes = broadcast_if_small(top_per_group(lanes, ["lane"], order, depth, "position"), size, 6 + name_bytes // 8)
 
         lane = F.col("lane")
         # The most popular candidate is always picked, so a list of one needs no other lane.
         may_be_picked = (F.col("top_n") > 1) & ((lane == _WITHOUT_GENRE) | F.expr("position <= excluded + 1"))
-        candidates = self._look_up(requests, lanes, ["position"], (lane == _ALL_MOVIES) | may_be_picked)
-        leads = F.row_number().over(Window.partitionBy("request_id", "lane").orderBy("position")) == 1
+        entries = _positions(cases).join(lanes, "position").where((lane == _ALL_MOVIES) | may_be_picked)
+        leads = F.row_number().over(Window.partitionBy("case_id", "lane").orderBy("position")) == 1
         candidates = (
-            candidates.withColumn("picked", leads | (lane == _WITHOUT_GENRE))
-            .groupBy("request_id", "top_n", "movie_id", "score", "bayesian_score")
+            self._not_excluded(entries, cases)
+            .withColumn("picked", leads | (lane == _WITHOUT_GENRE))
+            .where(F.col("picked") | (lane == _ALL_MOVIES))
+            .groupBy("case_id", "top_n", "movie_id", "score", "bayesian_score")
             .agg(F.max("picked").alias("picked"))
         )
-        return rank_into_lists(candidates, ["request_id"], [F.desc("picked"), *order])
-
-    def _blend(self, requests: DataFrame) -> DataFrame:
-        score = F.col("combined_score")
-        if "preferences" in requests.columns:
-            ranked, tastes = self._ranked, self._tastes(requests)
-            requests = requests.join(tastes.select("preferences", "taste"), "preferences")
-            lanes = _overlap_lanes(tastes, ranked).join(ranked.drop("genres"), "overall")
-            candidates = self._look_up(requests, lanes, ["taste", "position"])
-            request, overlap = Window.partitionBy("request_id"), F.col("overlap")
-            boost = min_max(overlap, F.min(overlap).over(request), F.max(overlap).over(request), constant=1.0)
-            boosted = (1 - PREFERENCE_WEIGHT) * score + PREFERENCE_WEIGHT * boost
-            score = F.when(F.col("has_preferences"), boosted).otherwise(score)
-        else:
-            candidates = self._look_up(requests, self._ranked.withColumnRenamed("overall", "position"), ["position"])
-        return rank_into_lists(candidates.withColumn("score", score), ["request_id"], _blended_order("score"))
-
-    def _tastes(self, requests: DataFrame) -> DataFrame:
+        return rank_into_lists(candidates, ["case_id"], [F.desc("picked"), *order])
+
+    def _blend(self, cases: DataFrame) -> DataFrame:
+        """Without preferences the overall order is the only lane."""
+        lane = self.ranking.selectExpr("overall AS position", "movie_id", "combined_score AS score")
+        entries = _positions(cases).join(broadcast_if_small(lane, self.catalog.size, 3), "position")
+        return rank_into_lists(self._not_excluded(entries, cases), ["case_id"], ["position"])
+
+    def _blend_with_boost(self, cases: DataFrame) -> DataFrame:
+        """Movies with equal overlap get the same boost, so each overlap is a lane.
+
+        Every overlap that has any candidate has one within the depth, so the lowest and highest overlap
+        among the entries found are those of all candidates.
+        """
+        tastes, ranking = concurrently(self.ratings.spark, lambda: self._tastes(cases), lambda: self.ranking)
+        lanes = _overlap_lanes(tastes, ranking).join(ranking.drop("genres"), "overall")
+        cases = cases.join(tastes.select("preferences", "taste"), "preferences")
+        cases = cases.withColumn("has_preferences", F.size("preferences") > 0)
+        candidates = self._not_excluded(_positions(cases).join(shuffled(lanes), ["taste", "position"]), cases)
+
+        case, overlap, base = Window.partitionBy("case_id"), F.col("overlap"), F.col("combined_score")
+        boost = min_max(overlap, F.min(overlap).over(case), F.max(overlap).over(case), constant=1.0)
+        score = F.when(F.col("has_preferences"), (1 - PREFERENCE_WEIGHT) * base + PREFERENCE_WEIGHT * boost)
+        return rank_into_lists(candidates.withColumn("score", score.otherwise(base)), ["case_id"], _blended_order("score"))
+
+    def _tastes(self, cases: DataFrame) -> DataFrame:
         """The distinct ``preferences``, each with its ``taste``: those of its genres that some movie has.
 
-        Requests with the same taste share their lanes, whatever unknown names they also state. The first
+        Cases with the same taste share their lanes, whatever unknown names they also state. The first
         ``depth`` movies without a preferred genre lie within the first ``reach`` of the overall order.
         """
         sizes = self.scores.select(F.explode(lower_set(F.col("genres"))).alias("genre")).groupBy("genre").count()
         known = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("genre"))))
-        reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(self.catalog.size))
+        reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(max(self.catalog.size, 1)))
         tastes = (
-            requests.groupBy("preferences")
+            cases.groupBy("preferences")
             .agg(F.max("depth").alias("depth"))
             .withColumn("genre", F.explode_outer("preferences"))
             .join(sizes, "genre", "left")
@@ -148,35 +184,31 @@ class ColdStartRanker:
         )
         return materialize(tastes, "tastes")
 
-    def _look_up(
-        self, requests: DataFrame, lanes: DataFrame, on: list[str], needed: Column | None = None
-    ) -> DataFrame:
-        """The lane entries within each request's depth that it does not exclude, partitioned by request."""
-        if "preferences" in requests.columns:
-            requests = requests.withColumn("has_preferences", F.size("preferences") > 0)
-        positions = F.explode(F.sequence(F.lit(1), F.greatest("depth", F.lit(1))))
-        found = spread(requests, "request_id").withColumn("position", positions).join(lanes, on)
-        if needed is not None:
-            found = found.where(needed)
-        found = found.where(~F.array_contains("offered", F.col("movie_id")))
-        return spread(found.join(self.ratings.of_users(requests), PAIR, "left_anti"), "request_id")
+    def _not_excluded(self, entries: DataFrame, cases: DataFrame) -> DataFrame:
+        """The lane entries that are neither offered nor rated, partitioned by case."""
+        entries = entries.where(~F.array_contains("offered", F.col("movie_id")))
+        return spread(entries.join(self.ratings.of_users(cases), PAIR, "left_anti"), "case_id")
+
+
+def _positions(cases: DataFrame) -> DataFrame:
+    return spread(cases, "case_id").withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
 
 
 def _blended_order(score: str) -> list[Column | str]:
     return [comparable(score).desc(), comparable("bayesian_score").desc(), F.desc("rating_count"), "movie_id"]
 
 
-def _overlap_lanes(tastes: DataFrame, ranked: DataFrame) -> DataFrame:
+def _overlap_lanes(tastes: DataFrame, ranking: DataFrame) -> DataFrame:
     """One lane per ``taste`` and ``overlap``, the number of the taste's genres that a movie has."""
-    tastes = spread(tastes, "taste").groupBy("taste").agg(F.max("depth").alias("limit"), F.max("reach").alias("reach"))
-    members = ranked.select("overall", F.explode(lower_set(F.col("genres"))).alias("genre"))
+    tastes = spread(tastes, "taste").groupBy("taste").agg(F.max("depth").alias("length"), F.max("reach").alias("reach"))
+    members = ranking.select("overall", F.explode(lower_set(F.col("genres"))).alias("genre"))
     matches = tastes.withColumn("genre", F.explode(F.split("taste", r"\|"))).join(members, "genre")
-    leading = tastes.withColumn("overall", F.explode(F.sequence(F.lit(1), F.greatest("reach", F.lit(1)))))
+    leading = tastes.withColumn("overall", F.explode(F.sequence(F.lit(1), "reach")))
     return (
         matches.unionByName(leading, allowMissingColumns=True)
-        .groupBy("taste", "limit", "overall")
+        .groupBy("taste", "length", "overall")
         .agg(F.count("genre").alias("overlap"))
         .withColumn("position", F.row_number().over(Window.partitionBy("taste", "overlap").orderBy("overall")))
-        .where("position <= limit")
-        .drop("limit")
+        .where("position <= length")
+        .drop("length")
     )

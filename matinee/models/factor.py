@@ -15,9 +15,12 @@ from matinee.models.cold_start import COVERAGE
 from matinee.models.latent import LatentSpace
 from matinee.models.training import UserBlock, fit_blocks, in_blocks
 from matinee.operators.ratings import RatingSet
+from matinee.session import broadcast_if_small
 from matinee.validation import require_at_least, require_positive
 
 _INITIAL_SPREAD = 0.1
+# Parameters gathered at once; small enough to stay in the processor's cache.
+_WORKING_SET = 2**16
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ class FactorModel(Recommender):
         self.ratings = ratings
         self.variants = tuple(variants)
         blocks = _FactorBlock.count_for(ratings.size)
-        rows = ratings.rows.join(ratings.movies, "movie_id").select(
+        rows = ratings.rows.join(broadcast_if_small(ratings.movies, ratings.movie_count), "movie_id").select(
             "user_id", "movie_id", "rating_count", (F.col("rating") - ratings.mean).alias("centered")
         )
         fit = fit_blocks(_FactorBlock, in_blocks(rows, blocks), blocks, ratings.movie_count, self.variants)
@@ -88,7 +91,7 @@ class FactorModel(Recommender):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and tell ``known_user`` and ``known_movie``; an unknown id adds nothing."""
         rating = self._space.scale.clip(F.col("score"))
-        scored = self._space.score(self.per_variant(pairs), "left")
+        scored = self._space.score(pairs)
         return scored.withColumns({"predicted_rating": rating, "predicted_score": rating}).drop("score")
 
     def recommend(self, users: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -105,10 +108,10 @@ class _FactorBlock(UserBlock):
     def __init__(self, rows: pa.Table, settings: FactorSettings) -> None:
         rows = rows.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
         self.user_ids, self.lengths = np.unique(rows["user_id"], return_counts=True)
-        self.keys, first, self.movies, self.weights = np.unique(
+        self.keys, first, movies, self.weights = np.unique(
             rows["movie_id"], return_index=True, return_inverse=True, return_counts=True
         )
-        self.by_movie = np.argsort(self.movies, kind="stable")
+        self.movies, self.by_movie = movies.astype(np.int32), np.argsort(movies, kind="stable").astype(np.int32)
         self.ratings = arrays.values(rows, "centered").astype(np.float32)
         self.movie_totals = arrays.values(rows, "rating_count")[first]
         self.users = _initial(self.user_ids, settings, stream=0)
@@ -116,10 +119,15 @@ class _FactorBlock(UserBlock):
 
     def train(self, settings: FactorSettings, epochs: range) -> None:
         raters = arrays.owners(self.lengths)[self.by_movie]
-        for _ in epochs:
-            _descend(self.users, self.lengths, self.lengths, self.shared[self.movies], self.ratings, settings)
-            ratings = self.ratings[self.by_movie]
-            _descend(self.shared, self.weights, self.movie_totals, self.users[raters], ratings, settings)
+        sides = [
+            (self.users, self.lengths, self.lengths, self.shared, self.movies, self.ratings),
+            (self.shared, self.weights, self.movie_totals, self.users, raters, self.ratings[self.by_movie]),
+        ]
+        for own, lengths, totals, others, partners, ratings in sides * len(epochs):
+            edges = arrays.bounds(lengths)
+            for span in arrays.spans(lengths, _WORKING_SET // settings.width):
+                rated = slice(edges[span.start], edges[span.stop])
+                _descend(own[span], lengths[span], totals[span], others[partners[rated]], ratings[rated], settings)
 
 
 def _initial(ids: np.ndarray, settings: FactorSettings, stream: int) -> np.ndarray:

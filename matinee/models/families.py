@@ -1,6 +1,6 @@
 """The three model families by name, with the settings that tuning tries for each."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import Any
@@ -20,11 +20,16 @@ from matinee.validation import require_choice
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its settings class, how to fit it, and the values to try for each setting."""
+    """A kind of model: its class, its settings class, and the values to try for each setting."""
 
+    model: type[Recommender]
     settings: type
-    fit: Callable[[RatingSet, Catalog, Sequence[Any]], Recommender]
     grid: Mapping[str, Sequence[Any]]
+    needs_catalog: bool = False
+
+    def fit(self, ratings: RatingSet, catalog: Catalog, variants: Sequence[Any]) -> Recommender:
+        """Fit one model with all the given settings."""
+        return self.model(ratings, catalog, variants) if self.needs_catalog else self.model(ratings, variants)
 
     def trials(self) -> list[Any]:
         """Every combination of the grid's values, the last setting changing fastest."""
@@ -33,13 +38,13 @@ class Family:
 
 FAMILIES = {
     "knn": Family(
+        KnnModel,
         KnnSettings,
-        lambda ratings, _, variants: KnnModel(ratings, variants),
         {"neighbors": (60, 120, 200), "min_neighbors": (1, 5), "similarity": ("msd", "cosine", "pearson")},
     ),
     "factor": Family(
+        FactorModel,
         FactorSettings,
-        lambda ratings, _, variants: FactorModel(ratings, variants),
         {
             "factors": (20, 50),
             "epochs": (10, 20),
@@ -48,14 +53,15 @@ FAMILIES = {
         },
     ),
     "hybrid": Family(
-        HybridSettings,
         HybridModel,
+        HybridSettings,
         {
             "components": (16, 32, 48, 64),
             "epochs": (15, 30, 45),
             "learning_rate": (0.001, 0.005, 0.01),
             "loss": ("warp", "bpr", "logistic"),
         },
+        needs_catalog=True,
     ),
 }
 

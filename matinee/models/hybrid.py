@@ -85,8 +85,8 @@ class HybridModel(Recommender):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Score and rate the pairs of a known user and a catalogue movie; other pairs are skipped."""
-        scored = self._space.score(self.per_variant(pairs), "inner").withColumnRenamed("score", "predicted_score")
-        rated = calibrate(scored, self._lines, ["variant"], self._scale)
+        scored = self._space.score(pairs).where("known_user AND known_movie")
+        rated = calibrate(scored.withColumnRenamed("score", "predicted_score"), self._lines, ["variant"], self._scale)
         return rated.select("variant", *pairs.columns, "predicted_score", "predicted_rating")
 
     def recommend(self, users: DataFrame) -> DataFrame:

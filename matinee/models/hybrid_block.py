@@ -59,6 +59,39 @@ class _Terms(NamedTuple):
     def scores(self, affinity: np.ndarray) -> np.ndarray:
         return np.bincount(self.pairs, affinity.take(self.cells) * self.values, self.pair_count)
 
+    def gradients(self, pull: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Per user and feature, the sum of the pairs' gradients and the sum of their squares."""
+        forces = pull.take(self.pairs) * self.values
+        sums = [np.bincount(self.cells, summand, shape[0] * shape[1]) for summand in (forces, forces * forces)]
+        return np.array(sums, dtype=np.float32).reshape(2, *shape)
+
+
+class _Unrated:
+    """Draws uniformly from the pool movies that a user has not rated, without ever rejecting a draw."""
+
+    def __init__(self, owners: np.ndarray, movies: np.ndarray, pool_size: int) -> None:
+        in_pool = movies < pool_size
+        rated = np.bincount(owners[in_pool], minlength=owners[-1] + 1)
+        self.counts = pool_size - rated
+        self._stride = pool_size + 1
+        self._starts = arrays.bounds(rated)
+        # Per user in rising order: the number of unrated movies that precede each rated one.
+        self._gaps = np.sort(owners[in_pool] * self._stride + movies[in_pool]) - arrays.ranges(0, rated)
+
+    def draw(self, owners: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        ranks = (random.random(len(owners)) * self.counts[owners]).astype(np.int64)
+        return ranks + np.searchsorted(self._gaps, owners * self._stride + ranks, "right") - self._starts[owners]
+
+
+class _Batch(NamedTuple):
+    """A run of users with all their examples; ``owners`` numbers each example's user within the run."""
+
+    users: slice
+    examples: slice
+    owners: np.ndarray
+    positives: _Terms
+    unrated: _Unrated
+
 
 class HybridBlock(UserBlock):
     """A block's examples, and the sparse features of its movies with those of its pool first."""
@@ -84,7 +117,7 @@ class HybridBlock(UserBlock):
 
         self.keys, self.features = np.unique(features["key"], return_inverse=True)
         self.feature_counts = np.bincount(pc.index_in(features["movie_id"], movie_ids), minlength=len(movie_ids))
-        self.feature_starts = arrays.bounds(self.feature_counts)
+        self.feature_ends = self.feature_counts.cumsum()
         muted = arrays.values(features, "feature") == settings.muted_feature
         self.values = np.where(muted, 0, arrays.values(features, "weight"))
 
@@ -98,80 +131,66 @@ class HybridBlock(UserBlock):
         for epoch in epochs:
             random = np.random.default_rng([settings.seed, self.number, epoch])
             for index in random.permutation(len(batches)):
-                self._step(*batches[index], settings, random)
+                self._step(batches[index], settings, random)
 
     def summarize(self) -> dict[str, np.ndarray]:
         scores = np.empty(len(self.ratings))
-        for users, examples, owners, positives in self._batches():
-            own = self.users[users].astype(np.float64)
-            scores[examples] = positives.scores(self._affinity(own)) + own[owners, 0]
+        for batch in self._batches():
+            own = self.users[batch.users].astype(np.float64)
+            scores[batch.examples] = batch.positives.scores(self._affinity(own)) + own[batch.owners, 0]
         summands = scores, self.ratings, scores * scores, scores * self.ratings
         totals = (np.bincount(arrays.owners(self.lengths), summand).astype(np.float64) for summand in summands)
         return dict(zip(self.summary_columns, totals))
 
-    def _batches(self) -> list[tuple[slice, slice, np.ndarray, _Terms]]:
-        """Runs of users, each with its examples, their users within the run, and their features."""
+    def _batches(self) -> list[_Batch]:
         size = max(1, min(_BATCH_USERS, _BATCH_CELLS // max(len(self.keys), 1)))
         edges, batches = arrays.bounds(self.lengths), []
         for start in range(0, len(self.lengths), size):
-            owners = arrays.owners(self.lengths[start : start + size])
+            users = slice(start, start + size)
+            owners = arrays.owners(self.lengths[users])
             examples = slice(edges[start], edges[start] + len(owners))
-            batches.append((slice(start, start + size), examples, owners, self._terms(owners, self.movies[examples])))
+            movies = self.movies[examples]
+            unrated = _Unrated(owners, movies, self.pool_size)
+            batches.append(_Batch(users, examples, owners, self._terms(owners, movies), unrated))
         return batches
 
     def _terms(self, owners: np.ndarray, movies: np.ndarray) -> _Terms:
-        counts = self.feature_counts[movies]
-        entries, pairs = arrays.ranges(self.feature_starts[movies], counts), arrays.owners(counts)
-        cells = (owners * len(self.keys))[pairs] + self.features[entries]
-        return _Terms(len(movies), pairs, cells, self.values[entries])
+        counts = self.feature_counts.take(movies)
+        pairs = arrays.owners(counts)
+        entries = (self.feature_ends.take(movies) - counts.cumsum()).take(pairs) + np.arange(len(pairs))
+        cells = (owners * len(self.keys)).take(pairs) + self.features.take(entries)
+        return _Terms(len(movies), pairs, cells, self.values.take(entries))
 
     def _affinity(self, users: np.ndarray) -> np.ndarray:
         """What one unit of each feature adds to each user's score."""
         return users[:, 1:] @ self.shared[:, 1:].T + self.shared[:, 0]
 
-    def _step(
-        self,
-        users: slice,
-        examples: slice,
-        owners: np.ndarray,
-        positives: _Terms,
-        settings: HybridSettings,
-        random: np.random.Generator,
-    ) -> None:
-        own, squares, weights = self.users[users], self.user_squares[users], self.ratings[examples]
+    def _step(self, batch: _Batch, settings: HybridSettings, random: np.random.Generator) -> None:
+        own, squares, weights = self.users[batch.users], self.user_squares[batch.users], self.ratings[batch.examples]
         affinity = self._affinity(own)
-        scores = positives.scores(affinity)
+        scores = batch.positives.scores(affinity)
         if settings.loss == "logistic":
-            pull = weights * _sigmoid(-scores - own[owners, 0])
-            pulls = [(positives, pull)]
-            _adagrad(own[:, 0], squares[:, 0], np.bincount(owners, pull), np.bincount(owners, pull**2), settings)
+            pull = weights * _sigmoid(-scores - own[batch.owners, 0])
+            force, energy = batch.positives.gradients(pull, affinity.shape)
         else:
-            negatives, pull = self._contrast(affinity, scores, owners, self.movies[examples], settings.loss, random)
-            pulls = [(positives, weights * pull), (negatives, -weights * pull)]
-
-        cells = np.concatenate([terms.cells for terms, _ in pulls])
-        forces = np.concatenate([pull[terms.pairs] * terms.values for terms, pull in pulls])
-        force, energy = (
-            np.bincount(cells, summand, affinity.size).astype(np.float32).reshape(affinity.shape)
-            for summand in (forces, forces**2)
-        )
-        inputs, vectors = own.copy(), self.shared[:, 1:]
+            negatives, pull = self._contrast(batch, affinity, scores, settings.loss, random)
+            up, down = (terms.gradients(weights * pull, affinity.shape) for terms in (batch.positives, negatives))
+            force, energy = up[0] - down[0], up[1] + down[1]
+            # A user's bias cancels out of a difference of scores.
+            pull = np.zeros_like(pull)
+
+        inputs, own_force, own_energy = own.copy(), force @ self.shared, energy @ self.shared**2
         inputs[:, 0] = 1
-        _adagrad(own[:, 1:], squares[:, 1:], force @ vectors, energy @ vectors**2, settings)
+        own_force[:, 0], own_energy[:, 0] = np.bincount(batch.owners, pull), np.bincount(batch.owners, pull**2)
+        _adagrad(own, squares, own_force, own_energy, settings)
         _adagrad(self.shared, self.shared_squares, force.T @ inputs, energy.T @ inputs**2, settings)
 
     def _contrast(
-        self,
-        affinity: np.ndarray,
-        scores: np.ndarray,
-        owners: np.ndarray,
-        movies: np.ndarray,
-        loss: str,
-        random: np.random.Generator,
+        self, batch: _Batch, affinity: np.ndarray, scores: np.ndarray, loss: str, random: np.random.Generator
     ) -> tuple[_Terms, np.ndarray]:
         """For each example an unrated movie, and how hard the loss pulls the two apart."""
-        unrated = _Unrated(owners, movies, self.pool_size)
-        negatives, pull = movies.copy(), np.zeros(len(owners))
+        owners, unrated = batch.owners, batch.unrated
+        negatives, pull = self.movies[batch.examples].astype(np.int64), np.zeros(len(owners))
         searching = np.flatnonzero(unrated.counts[owners] > 0)
         if loss == "bpr":
             negatives[searching] = unrated.draw(owners[searching], random)
@@ -190,23 +209,6 @@ class HybridBlock(UserBlock):
         return self._terms(owners, negatives), pull
 
 
-class _Unrated:
-    """Draws uniformly from the pool movies that a user has not rated, without ever rejecting a draw."""
-
-    def __init__(self, owners: np.ndarray, movies: np.ndarray, pool_size: int) -> None:
-        in_pool = movies < pool_size
-        rated = np.bincount(owners[in_pool], minlength=owners[-1] + 1)
-        self.counts = pool_size - rated
-        self._stride = pool_size + 1
-        self._starts = arrays.bounds(rated)
-        # Per user in rising order: the number of unrated movies that precede each rated one.
-        self._gaps = np.sort(owners[in_pool] * self._stride + movies[in_pool]) - arrays.ranges(0, rated)
-
-    def draw(self, owners: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        ranks = (random.random(len(owners)) * self.counts[owners]).astype(np.int64)
-        return ranks + np.searchsorted(self._gaps, owners * self._stride + ranks, "right") - self._starts[owners]
-
-
 def _initial(ids: np.ndarray, settings: HybridSettings, stream: int) -> np.ndarray:
     parameters = arrays.keyed_noise(ids, settings.width, settings.seed, stream) / (2 * settings.components)
     parameters[:, 0] = 0

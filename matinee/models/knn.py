@@ -19,12 +19,16 @@ from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.operators.similarity import MEASURES, item_similarity
-from matinee.session import spread
+from matinee.session import broadcast_if_small, shuffled, spread
 from matinee.validation import require_at_least, require_choice
 
 # Sorted ids of the rows, sorted ids of the columns, and one matrix per similarity measure.
 Weights = tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]
+# The matrix rows of a user's rated movies, and for each its rating and a 1.
+History = tuple[np.ndarray, np.ndarray]
 
+# How far two computations of the same estimate can lie apart.
+_ROUNDING_NOISE = 1e-14
 _ESTIMATE_SCHEMA = "user_id bigint, movie_id bigint, estimates array<double>, counts array<double>"
 
 
@@ -76,14 +80,15 @@ class KnnModel(Recommender):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and count its ``neighbors_used``; unknown ids get the overall mean."""
-        asked = spread(pairs.select(PAIR).join(self.ratings.movies, "movie_id", "left_semi"), "user_id")
+        rated = broadcast_if_small(self.ratings.movies, self.ratings.movie_count)
+        asked = spread(pairs.select(PAIR).join(rated, "movie_id", "left_semi"), "user_id")
         targets = asked.groupBy("user_id", scoring.shard_of("movie_id", self._shards.count).alias("shard"))
         users = self._histories(pairs).join(targets.agg(F.collect_set("movie_id").alias("targets")), "user_id")
         estimates = self._shards.apply(users, self._estimator.estimate_targets, _ESTIMATE_SCHEMA)
 
         estimate = F.coalesce(F.get("estimates", "variant"), F.lit(self.ratings.mean))
         rating = self._estimator.scale.clip(estimate)
-        return self.per_variant(pairs.join(estimates, PAIR, "left")).select(
+        return self.per_variant(pairs.join(shuffled(estimates), PAIR, "left")).select(
             "variant",
             *pairs.columns,
             rating.alias("predicted_rating"),
@@ -133,20 +138,18 @@ class _Estimator:
 
     def estimate_targets(self, batches: Iterable[Batch], weights: Weights) -> Iterator[pa.RecordBatch]:
         sources, candidates, matrices = weights
-        for batch in batches:
-            targets, lengths = arrays.ragged(batch, "targets")
-            columns, edges = np.searchsorted(candidates, targets), arrays.bounds(lengths)
-            estimates, counts = np.empty((2, len(self.variants), len(targets)))
-            for user, (rows, ratings) in enumerate(_known_histories(batch, sources)):
-                own = slice(edges[user], edges[user + 1])
-                near = {measure: matrix[rows[:, None], columns[own]] for measure, matrix in matrices.items()}
-                self._estimate(near, ratings, estimates[:, own], counts[:, own])
+        for users in (users for batch in batches for users in arrays.chunks(arrays.by_length(batch, "seen"), 256)):
+            targets, lengths = arrays.ragged(users, "targets")
+            columns = np.split(np.searchsorted(candidates, targets), arrays.bounds(lengths)[1:-1])
+            estimates, counts = np.empty((2, len(targets), len(self.variants)))
+            for variants, values, used in self._estimate(_known_histories(users, sources), matrices, columns):
+                estimates[:, variants], counts[:, variants] = values[:, None], used[:, None]
             yield pa.record_batch(
                 {
-                    "user_id": np.repeat(arrays.values(batch, "user_id"), lengths),
+                    "user_id": np.repeat(arrays.values(users, "user_id"), lengths),
                     "movie_id": targets.astype(np.int64),
-                    "estimates": arrays.matrix_column(estimates.T),
-                    "counts": arrays.matrix_column(counts.T),
+                    "estimates": arrays.matrix_column(estimates),
+                    "counts": arrays.matrix_column(counts),
                 }
             )
 
@@ -158,57 +161,85 @@ class _Estimator:
             kept = np.isin(candidates, among)
             candidates = candidates[kept]
             matrices = {measure: np.ascontiguousarray(matrix[:, kept]) for measure, matrix in matrices.items()}
-        if len(candidates) == 0:
-            return
-        for batch in batches:
-            for users in arrays.chunks(batch, scoring.SCORES_PER_CHUNK // len(candidates)):
-                estimates = np.empty((len(self.variants), users.num_rows, len(candidates)))
-                for user, (rows, ratings) in enumerate(_known_histories(users, sources)):
-                    near = {measure: matrix[rows] for measure, matrix in matrices.items()}
-                    self._estimate(near, ratings, estimates[:, user])
-                np.clip(estimates, self.scale.low, self.scale.high, out=estimates)
-                seen_by, seen = scoring.seen_cells(users, candidates)
-                estimates[:, seen_by, seen] = -np.inf
-
-                for variant, scores in enumerate(estimates):
-                    rows, columns = scoring.contenders(scores, arrays.values(users, "top_n"))
+        for batch in batches if len(candidates) else ():
+            for users in arrays.chunks(arrays.by_length(batch, "seen"), scoring.SCORES_PER_CHUNK // len(candidates)):
+                seen = scoring.seen_cells(users, candidates)
+                for variants, estimates, _ in self._estimate(_known_histories(users, sources), matrices):
+                    scores = estimates.reshape(users.num_rows, -1)
+                    scores[seen] = -np.inf
+                    rows, columns = _contenders(scores, scoring.longest_list(users))
                     best = scores[rows, columns]
                     keys = np.rint(best * COMPARISON_UNITS)
-                    yield scoring.best_lists(variant, users, rows, candidates[columns], best, keys)
+                    yield from scoring.best_lists(variants, users, rows, candidates[columns], best, keys)
 
     def _estimate(
-        self, near: dict[str, np.ndarray], ratings: np.ndarray, out: np.ndarray, counts: np.ndarray | None = None
-    ) -> None:
-        """Fill ``out`` (variants by targets) from one user's ratings and their similarities to the targets."""
-        summands = np.stack([ratings, np.ones_like(ratings)])
-        counting = counts is not None or any(variant.min_neighbors > 1 for variant in self.variants)
-        done = {}
+        self, histories: list[History], matrices: dict[str, np.ndarray], targets: list[np.ndarray] | None = None
+    ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+        """The users' clipped estimates and neighbour counts end to end, for their targets or all candidates.
+
+        Limits beyond the longest history make no difference, so such variants are computed once.
+        """
+        longest = max(len(ratings) for _, ratings in histories)
+        alike: dict[str, dict[tuple[int, int], list[int]]] = {measure: {} for measure in matrices}
         for index, variant in enumerate(self.variants):
-            key = variant.similarity, min(variant.neighbors, len(ratings))
-            if key not in done:
-                weights = _strongest(near[variant.similarity], variant.neighbors)
-                weighted, total = summands @ weights
-                used = (weights > 0).sum(axis=0, dtype=np.int32) if counting else total > 0
-                done[key] = weighted / np.maximum(total, np.finfo(float).tiny), used
-            means, used = done[key]
-            out[index] = np.where(used >= variant.min_neighbors, means, self.mean)
-            if counts is not None:
-                counts[index] = used
-
-
-def _known_histories(users: Batch, sources: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per user, the matrix rows and the ratings of the rated movies that the shard knows."""
+            limits = min(variant.neighbors, longest), min(variant.min_neighbors, longest + 1)
+            alike[variant.similarity].setdefault(limits, []).append(index)
+
+        for measure, matrix in matrices.items():
+            sizes = sorted({size for size, _ in alike[measure]})
+            counting = targets is not None or any(1 < least <= longest for _, least in alike[measure])
+            widths = [matrix.shape[1]] * len(histories) if targets is None else [len(own) for own in targets]
+            sums = np.empty((len(sizes), 2 + counting, sum(widths)))
+            for user, (start, stop) in enumerate(pairwise(arrays.bounds(widths).tolist())):
+                rows, ratings = histories[user]
+                near = matrix[rows] if targets is None else matrix[rows[:, None], targets[user]]
+                _add_up_neighbors(near, ratings, sizes, sums[:, :, start:stop])
+            for (size, least), variants in alike[measure].items():
+                weighted, total, *counted = sums[sizes.index(size)]
+                used = counted[0] if counting else (total > 0).view(np.uint8)
+                with np.errstate(invalid="ignore"):
+                    estimates = np.where(used >= least, weighted / total, self.mean)
+                yield variants, np.clip(estimates, self.scale.low, self.scale.high, out=estimates), used
+
+
+def _known_histories(users: Batch, sources: np.ndarray) -> list[History]:
+    """Each user's history, without the movies that have no similarity to any candidate of the shard."""
     rows, edges = arrays.known(users, "seen", sources)
     ratings = arrays.ragged(users, "ratings")[0]
     if len(rows) < len(ratings):
         ratings = ratings[np.isin(arrays.ragged(users, "seen")[0], sources)]
-    return ((rows[start:stop], ratings[start:stop]) for start, stop in pairwise(edges.tolist()))
+    ratings = np.column_stack([ratings, np.ones(len(ratings))])
+    return [(rows[start:stop], ratings[start:stop]) for start, stop in pairwise(edges.tolist())]
+
 
+def _add_up_neighbors(near: np.ndarray, ratings: np.ndarray, sizes: list[int], out: np.ndarray) -> None:
+    """Per neighbourhood size and target: the weighted ratings, the weights and, if there is room, their count.
 
-def _strongest(near: np.ndarray, count: int) -> np.ndarray:
-    """Zero all but the ``count`` highest similarities of each column; ties go to the earlier row."""
+    ``near`` has a row per rated movie and a column per target. Equal similarities go to the earlier row.
+    """
     rated = len(near)
-    if rated <= count:
-        return near
-    keys = np.rint(near * COMPARISON_UNITS) * rated - np.arange(rated)[:, None]
-    return near * (keys >= scoring.nth_best(np.ascontiguousarray(keys.T), count))
+    step = max(1, scoring.SCORES_PER_CHUNK // 4 // rated) if rated > sizes[0] else near.shape[1]
+    for start in range(0, near.shape[1], step):
+        strip, results = near[:, start : start + step], out[:, :, start : start + step]
+        if rated > sizes[0]:
+            keys = np.rint(strip * COMPARISON_UNITS) * rated - np.arange(float(rated))[:, None]
+            ranked = keys.T.copy()
+            ranked.sort()
+        for size, result in zip(sizes, results):
+            weights = strip * (keys >= ranked[:, -size]) if rated > size else strip
+            result[:2] = ratings.T @ weights
+            if len(result) > 2:
+                result[2] = (weights > 0).sum(axis=0, dtype=np.int32)
+
+
+def _contenders(scores: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that may make a list of ``rank`` movies.
+
+    Short histories tie on thousands of movies. Ties go to the first columns, so a later column has to be
+    strictly better than a list made from those.
+    """
+    floor = scoring.list_floor(scores, rank) - 1 / COMPARISON_UNITS
+    first = scores[:, : 8 * rank]
+    mask = scores > np.maximum(floor, scoring.nth_best(first, rank) + _ROUNDING_NOISE)[:, None]
+    mask[:, : 8 * rank] = first > floor[:, None]
+    return scoring.cells(mask)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
-from matinee.functions.numeric import COMPARISON_UNITS, RatingScale, dot
+from matinee.functions.numeric import NEGLIGIBLE, RatingScale, dot
 from matinee.models import scoring
-from matinee.session import broadcast_limit, spread
+from matinee.session import broadcast_if_small, spread
+from matinee.sources.scratch import stored_property
 
 UNBOUNDED = RatingScale(float("-inf"), float("inf"))
 
@@ -47,22 +48,24 @@ class LatentSpace:
     scale: RatingScale = UNBOUNDED
     text_ties: bool = False
 
-    def score(self, pairs: DataFrame, how: str) -> DataFrame:
-        """Add the unclipped ``score``, ``known_user`` and ``known_movie`` to ``variant, user_id, movie_id``.
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``variant``, the unclipped ``score``, ``known_user`` and ``known_movie`` to user and movie pairs.
 
-        ``how`` is 'inner' to skip unknown ids, or 'left' to give them zero bias and zero factors.
+        An unknown id has zero bias and zero factors.
         """
         users, movies = (
             table.selectExpr("variant", f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
             for side, table in (("user", self.users), ("movie", self.movies))
         )
-        if self._movie_bytes() <= broadcast_limit(pairs.sparkSession):
-            movies = F.broadcast(movies)
+        movies = broadcast_if_small(movies, self.movie_count * len(self.widths), max(self.widths))
+        variants = F.expr(f"if(variant IS NULL, sequence(0, {len(self.widths) - 1}), array(variant))")
         terms = [F.col("user_bias"), F.col("movie_bias"), dot("user_factors", "movie_factors")]
         return (
-            pairs.join(users, ["variant", "user_id"], how)
-            .join(movies, ["variant", "movie_id"], how)
+            pairs.join(users, "user_id", "left")
+            .withColumn("variant", F.explode(variants))
+            .join(movies, ["variant", "movie_id"], "left")
             .select(
+                "variant",
                 *pairs.columns,
                 sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.offset)).alias("score"),
                 F.col("user_bias").isNotNull().alias("known_user"),
@@ -83,26 +86,23 @@ class LatentSpace:
             .agg(F.collect_list("movie_id").alias("seen"))
         )
         asked = scoring.in_every_shard(users, count).join(seen, ["user_id", "shard"], "left")
-        rows = spread(self.users, "user_id").join(asked.hint("shuffle_hash"), "user_id")
-        rows = rows.selectExpr(
+        rows = self.users.join(asked, "user_id").selectExpr(
             "variant", "user_id", "shard", "top_n", "bias", "factors", "coalesce(seen, array()) AS seen"
         )
         kernel = partial(_rank_candidates, offset=self.offset, scale=self.scale, tolerance=tolerance)
         tie = F.col("movie_id").cast("string" if self.text_ties else "bigint")
-        return self._shards.lists(rows, kernel, [F.desc("score"), tie])
+        return self._shards.lists(spread(rows, "user_id"), kernel, [F.desc("score"), tie])
 
-    @cached_property
+    @stored_property
     def _shards(self) -> scoring.MovieShards:
-        count = scoring.shards_needed(self.movies.sparkSession, self._movie_bytes())
+        size_bytes = 8 * self.movie_count * sum(width + 4 for width in self.widths)
+        count = scoring.shards_needed(self.movies.sparkSession, size_bytes)
         table = self.movies.select(
             "variant", "movie_id", "bias", "factors", scoring.shard_of("movie_id", count).alias("shard")
         )
         prepare = partial(_candidates, text_ties=self.text_ties)
         return scoring.MovieShards(table, count, prepare, self.seen_count * len(self.widths))
 
-    def _movie_bytes(self) -> int:
-        return 8 * self.movie_count * sum(width + 4 for width in self.widths)
-
 
 def _by_variant(rows: Batch) -> Iterator[tuple[int, Batch]]:
     rows = rows.sort_by("variant")
@@ -111,17 +111,16 @@ def _by_variant(rows: Batch) -> Iterator[tuple[int, Batch]]:
 
 
 def _candidates(table: pa.Table, text_ties: bool) -> dict[int, dict[str, np.ndarray]]:
-    """Per variant, the arrays of one shard's movies in id order."""
+    """Per variant, the arrays of one shard's movies in id order; a vector is the bias and the factors."""
     result = {}
     for variant, movies in _by_variant(table.sort_by("movie_id")):
-        ids, biases = movies["movie_id"], arrays.values(movies, "bias")
-        factors = arrays.matrix(movies, "factors").astype(np.float64)
+        ids = movies["movie_id"]
+        vectors = np.column_stack([arrays.values(movies, "bias"), arrays.matrix(movies, "factors")])
         result[variant] = {
             "ids": np.asarray(ids),
-            "biases": biases,
-            "factors": factors,
-            "norms": np.linalg.norm(factors, axis=1),
-            "probes": np.argsort(-biases, kind="stable")[:_PROBE_MOVIES],
+            "vectors": vectors,
+            "norms": np.linalg.norm(vectors[:, 1:], axis=1),
+            "probes": np.argsort(-vectors[:, 0], kind="stable")[:_PROBE_MOVIES],
             "tie_order": np.asarray(pc.sort_indices(ids.cast(pa.string()) if text_ties else ids), dtype=np.int64),
         }
     return result
@@ -130,40 +129,41 @@ def _candidates(table: pa.Table, text_ties: bool) -> dict[int, dict[str, np.ndar
 def _rank_candidates(
     batches: Iterable[Batch], shard: dict, offset: float, scale: RatingScale, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    for variant, rows in (group for batch in batches for group in _by_variant(batch)):
-        movies = shard[variant]
-        for users in arrays.chunks(rows, 4 * scoring.SCORES_PER_CHUNK // len(movies["ids"])):
-            yield _rank_chunk(variant, users, movies, offset, scale, tolerance)
-
+    """Screen the movies in single precision, then score the few contenders exactly.
 
-def _rank_chunk(
-    variant: int, users: Batch, movies: dict, offset: float, scale: RatingScale, tolerance: float
-) -> pa.RecordBatch:
-    top_n, base = arrays.values(users, "top_n"), offset + arrays.values(users, "bias")
-    factors = arrays.matrix(users, "factors").astype(np.float64)
+    The exact scores are summed pair by pair, so movies with equal vectors tie in every task.
+    """
+    for variant, group in (group for batch in batches for group in _by_variant(batch)):
+        movies = shard[variant] | {"coarse": shard[variant]["vectors"].astype(np.float32)}
+        for users in arrays.chunks(arrays.by_length(group, "seen"), 4 * scoring.SCORES_PER_CHUNK // len(movies["ids"])):
+            base = offset + arrays.values(users, "bias")
+            vectors = np.column_stack([np.ones(users.num_rows), arrays.matrix(users, "factors")])
+            rows, best = _screen(users, vectors, movies, scale.low - base, scale.high - base, tolerance)
+            scores = np.clip((vectors[rows] * movies["vectors"][best]).sum(axis=1) + base[rows], scale.low, scale.high)
+            yield from scoring.best_lists([variant], users, rows, movies["ids"][best], scores, scores)
+
+
+def _screen(
+    users: Batch, vectors: np.ndarray, movies: dict, low: np.ndarray, high: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The users and movies, in tie order, that may make a list. Products outside ``low``..``high`` tie."""
+    rank, coarse = scoring.longest_list(users), vectors.astype(np.float32)
     seen_by, seen = scoring.seen_cells(users, movies["ids"])
-
-    def scores_of(chosen: np.ndarray) -> np.ndarray:
-        scores = factors @ movies["factors"][chosen].T
-        scores += movies["biases"][chosen]
-        scores += base[:, None]
-        np.clip(scores, scale.low, scale.high, out=scores)
-        column = np.full(len(movies["ids"]), -1)
-        column[chosen] = np.arange(len(chosen))
-        scores[seen_by[column[seen] >= 0], column[seen][column[seen] >= 0]] = -np.inf
-        return scores
-
-    to_beat = scoring.nth_best(scores_of(movies["probes"]), max(int(top_n.max()), 1))
-    # At the bottom of the scale all lower scores tie, so nothing can be ruled out.
-    to_beat = np.where(to_beat > scale.low, to_beat + tolerance - 1 / COMPARISON_UNITS, -np.inf)
-    ceilings = movies["biases"] + movies["norms"] * np.linalg.norm(factors, axis=1).max()
-    in_reach = ceilings >= (to_beat - base).min()
+    biases, reach = movies["vectors"][:, 0], movies["norms"] * np.linalg.norm(vectors[:, 1:], axis=1).max()
+    rounding = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps * (np.abs(biases) + reach).max() + NEGLIGIBLE
+
+    def products(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The products with the chosen movies, and per user a value that a listed movie must exceed."""
+        scores = coarse @ movies["coarse"][chosen].T
+        columns = np.full(len(biases), -1)
+        columns[chosen] = np.arange(len(chosen))
+        scores[seen_by[columns[seen] >= 0], columns[seen][columns[seen] >= 0]] = -np.inf
+        floor = np.minimum(scoring.list_floor(scores, rank), high) - rounding
+        return scores, np.where(floor > low, floor, -np.inf)
+
+    in_reach = biases + reach >= products(movies["probes"])[1].min() + tolerance
     in_reach[movies["probes"]] = True
     chosen = movies["tie_order"][in_reach[movies["tie_order"]]]
-
-    rows, columns = scoring.contenders(scores_of(chosen), top_n)
-    best = chosen[columns]
-    # A matrix product may round equal columns differently; summing pair by pair makes equal movies tie.
-    scores = (factors[rows] * movies["factors"][best]).sum(axis=1) + movies["biases"][best] + base[rows]
-    scores = np.clip(scores, scale.low, scale.high)
-    return scoring.best_lists(variant, users, rows, movies["ids"][best], scores, scores)
+    scores, floor = products(chosen)
+    rows, columns = scoring.cells(scores > floor.astype(np.float32)[:, None])
+    return rows, chosen[columns]

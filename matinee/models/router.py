@@ -12,6 +12,7 @@ from matinee.models.base import Recommender, wanting
 from matinee.models.cold_start import BLENDED, ColdStartRanker, favourite_genres
 from matinee.operators.lists import DEFAULT_LIST_SIZE
 from matinee.operators.ratings import with_history_size
+from matinee.session import shuffled
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least, require_columns, require_share
 
@@ -22,6 +23,8 @@ PERSONALIZED = "personalized_model"
 INJECTED = "personalized_model_with_cold_start_injection"
 FALLBACK = "cold_start_fallback"
 
+_FALLBACK_REQUEST = ["request_id", "user_id", "preferences", "movie_ids AS offered"]
+
 
 @dataclass(frozen=True)
 class RoutingSettings:
@@ -88,7 +91,7 @@ def injections(
     Returns the ``keys``, ``list_rank, replaced_movie_id, movie_id, score``; no row without a candidate.
     """
     heavy = with_history_size(lists, ranker.ratings.rows).where(F.col("history_size") >= settings.heavy_history)
-    heavy = materialize(heavy.select(F.struct(*keys).alias("request_id"), "user_id", "movie_ids"), "heavy-lists")
+    heavy = materialize(heavy.withColumn("request_id", F.struct(*keys)), "heavy-lists")
     picks = ranker.recommend(_injection_requests(heavy, ranker, strategy), strategy)
     picks = picks.selectExpr("request_id", "movie_ids[0] AS movie_id", "scores[0] AS score")
     return heavy.join(picks, "request_id").selectExpr(
@@ -115,7 +118,7 @@ def _injection_requests(lists: DataFrame, ranker: ColdStartRanker, strategy: str
         )
         inferred = F.when(F.size("preferences") == 0, F.col("favourites"))
         lists = lists.join(favourites, "user_id", "left").withColumn("preferences", F.coalesce(inferred, "preferences"))
-    return lists.selectExpr("request_id", "user_id", "1 AS top_n", "preferences", "movie_ids AS offered")
+    return lists.selectExpr(*_FALLBACK_REQUEST, "1 AS top_n")
 
 
 @dataclass(frozen=True)
@@ -134,9 +137,7 @@ class Router:
         """
         strategy = self.model.fallback_strategy
         routed = self._with_model_lists(requests)
-        cold = routed.where(F.col("route") == FALLBACK).selectExpr(
-            "request_id", "user_id", "top_n", "preferences", "movie_ids AS offered"
-        )
+        cold = routed.where(F.col("route") == FALLBACK).selectExpr(*_FALLBACK_REQUEST, "top_n")
         asked = cold.unionByName(_injection_requests(routed.where("inject"), self.ranker, strategy))
         extra = self.ranker.recommend(asked, strategy).toDF("request_id", "extra_movie_ids", "extra_scores")
 
@@ -163,7 +164,7 @@ class Router:
 
         unknown = personalized & F.col("movie_ids").isNull()
         lucky = draw(settings.seed, "injection", "request_id") < settings.injection_probability
-        routed = decided.join(lists, "user_id", "left").select(
+        routed = decided.join(shuffled(lists), "user_id", "left").select(
             "request_id",
             "user_id",
             "top_n",

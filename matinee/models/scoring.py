@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
-from matinee.functions.numeric import COMPARISON_UNITS
 from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import Order
 from matinee.session import broadcast_limit, group_limit, spread
@@ -28,6 +27,7 @@ Kernel = Callable[[Iterable[Batch], Any], Iterator[pa.RecordBatch]]
 # Most scores that a task holds at once; small enough to stay in the processor's cache.
 SCORES_PER_CHUNK = 2**17
 
+_GROUPS_PER_RANK = 24
 _LIST_SCHEMA = "variant int, user_id bigint, top_n int, movie_ids array<bigint>, scores array<double>"
 
 
@@ -99,30 +99,40 @@ def nth_best(scores: np.ndarray, rank: int) -> np.ndarray:
     return np.partition(scores, -rank, axis=1)[:, -rank]
 
 
-def contenders(scores: np.ndarray, top_n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the scores that may still make a list; minus infinity never does."""
-    cut = nth_best(scores, max(int(top_n.max()), 1)) - 1 / COMPARISON_UNITS
-    return np.divmod(np.flatnonzero(scores > cut[:, None]), scores.shape[1])
+def list_floor(scores: np.ndarray, rank: int) -> np.ndarray:
+    """Per row, a close lower bound on the score at ``rank``, from the maxima of groups of columns."""
+    groups = _GROUPS_PER_RANK * rank
+    width = scores.shape[1] // groups * groups
+    return nth_best(scores[:, :width].reshape(len(scores), -1, groups).max(axis=1) if width else scores, rank)
+
+
+def longest_list(users: Batch) -> int:
+    """The largest ``top_n`` among the users, and at least 1."""
+    return max(int(arrays.values(users, "top_n").max()), 1)
+
+
+def cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a sparse mask is set; faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def best_lists(
-    variant: int, users: Batch, rows: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray, keys: np.ndarray
-) -> pa.RecordBatch:
-    """Each user's ``top_n`` contenders by falling key; contenders with equal keys keep their order."""
+    variants: Iterable[int], users: Batch, rows: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray, keys: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For variants that score alike, each user's ``top_n`` contenders by falling key; ties keep their order."""
     order = np.lexsort((-keys, rows))
     counts = np.bincount(rows, minlength=users.num_rows)
     top_n = arrays.values(users, "top_n").astype(np.int32)
     lengths = np.clip(top_n, 0, counts)
     best = order[arrays.ranges(arrays.bounds(counts)[:-1], lengths)]
-    return pa.record_batch(
-        {
-            "variant": np.full(users.num_rows, variant, dtype=np.int32),
-            "user_id": arrays.values(users, "user_id"),
-            "top_n": top_n,
-            "movie_ids": arrays.list_column(movie_ids[best], lengths),
-            "scores": arrays.list_column(scores[best], lengths),
-        }
-    )
+    lists = {
+        "user_id": arrays.values(users, "user_id"),
+        "top_n": top_n,
+        "movie_ids": arrays.list_column(movie_ids[best], lengths),
+        "scores": arrays.list_column(scores[best], lengths),
+    }
+    for variant in variants:
+        yield pa.record_batch({"variant": np.full(users.num_rows, variant, dtype=np.int32)} | lists)
 
 
 def seen_cells(users: Batch, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,39 +4,36 @@ Users are hashed into blocks. A block keeps its ratings and its users' parameter
 the whole fit, so ratings are shuffled once. Only the parameters that blocks share, those of movies or
 of features, move: after each pass their weighted average replaces every block's copy.
 
-The averages are broadcast while their size is within the broadcast limit, and joined back to the blocks
-beyond it. The number of blocks depends only on the data and sums run in block order, so a fit gives the
-same result on any cluster and after any retry.
+The number of blocks depends only on the data, so a fit gives the same result on any cluster.
 """
 
 import math
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
-from matinee.session import broadcast_limit, concurrently
+from matinee.functions.numeric import array_literal
+from matinee.models.averaging import REPORT_SCHEMA, Averages, report
+from matinee.session import concurrently, parallelism
 from matinee.sources.scratch import checkpoint, materialize
 
 # Blocks come in multiples of this, so that small inputs are also trained in parallel.
 _BLOCK_MULTIPLE = 8
-# Sums of this many blocks are added up in one task.
-_FAN_IN = 64
 # A lost executor costs at most this many passes.
-_CHECKPOINT_PASSES = 8
+_CHECKPOINT_PASSES = 10
+_PARTITIONS_PER_CORE = 16
 
-_STATE_SCHEMA = "run int, block int, state binary, keys array<bigint>, sums array<array<double>>"
-_SUM_SCHEMA = "run int, block int, key bigint, sums array<double>"
-_USER_SCHEMA = "run int, user_id bigint, support bigint, bias double, factors array<float>"
+_STATE_SCHEMA = f"{REPORT_SCHEMA}, state binary"
+_USER_SCHEMA = "variant int, user_id bigint, support bigint, bias double, factors array<float>"
 
 
 class UserBlock(ABC):
@@ -106,22 +103,30 @@ def fit_blocks(
     Settings need ``epochs`` and the ``width`` of a parameter row. ``key_count`` bounds the number of shared
     parameters. Variants that differ only in their epochs are snapshots of one run.
     """
+    spark = rows.sparkSession
     runs, snapshots = _plan_runs(variants, block_type.epochs_per_pass)
     tasks = _Tasks(block_type, runs)
-    size_bytes = 8 * key_count * sum(run.width + 2 for run in runs)
-    by_block = rows.repartitionById(blocks, "block").groupBy("block")
+    size_bytes = 4 * key_count * sum(run.width + 3 for run in runs)
+    partitions = min(blocks, _PARTITIONS_PER_CORE * parallelism(spark))
+    by_block = rows.repartitionById(partitions, "block").groupBy("block")
     state = by_block.applyInArrow(lambda block: tasks.start(block), _STATE_SCHEMA)
 
     results, previous = [], None
-    for index in range(max(snapshots) + 1):
-        state = state.persist() if index % _CHECKPOINT_PASSES else checkpoint(state)
-        averages = _Averages(state, blocks, size_bytes)
+    try:
+        for index in range(max(snapshots) + 1):
+            if previous is not None:
+                state = previous.apply(partial(tasks.resume, index=index), _STATE_SCHEMA)
+            state = state.persist() if index % _CHECKPOINT_PASSES else checkpoint(state)
+            averages = Averages(state, blocks, size_bytes)
+            if previous is not None:
+                previous.release()
+            if index in snapshots:
+                results.append(_snapshot(spark, averages, tasks, snapshots[index]))
+            previous = averages
+    finally:
+        state.unpersist()
         if previous is not None:
             previous.release()
-        if index in snapshots:
-            results.append(_snapshot(averages, tasks, snapshots[index]))
-        state, previous = averages.apply(partial(tasks.resume, index=index + 1), _STATE_SCHEMA), averages
-    previous.release()
     return Parameters(*(reduce(DataFrame.union, tables) for tables in zip(*results)))
 
 
@@ -137,95 +142,16 @@ def _plan_runs(variants: Sequence[Any], epochs_per_pass: int) -> tuple[list, dic
     return list(runs.values()), snapshots
 
 
-def _snapshot(averages: "_Averages", tasks: "_Tasks", run_of: dict[int, int]) -> list[DataFrame]:
+def _snapshot(spark: SparkSession, averages: Averages, tasks: "_Tasks", run_of: dict[int, int]) -> tuple:
     """Store the user and the shared parameters of the variants that are complete."""
-    spark = averages.state.sparkSession
-    names = spark.createDataFrame(pa.table({"variant": list(run_of), "run": list(run_of.values())}))
-    names = F.broadcast(names.selectExpr("int(variant)", "int(run)"))
     schema = ", ".join([_USER_SCHEMA, *(f"{name} double" for name in tasks.block_type.summary_columns)])
-    users = averages.apply(partial(tasks.export, runs=set(run_of.values())), schema)
-    shared = averages.table().selectExpr(
-        "run", "key", "double(vector[0]) AS bias", "slice(vector, 2, size(vector)) AS factors"
+    exported = averages.apply(partial(tasks.export, run_of=run_of), schema)
+    users, shared = concurrently(spark, lambda: materialize(exported, "user-parameters"), averages.table)
+    variants_of = [[variant for variant in run_of if run_of[variant] == run] for run in range(len(tasks.runs))]
+    shared = shared.withColumn("variant", F.explode(array_literal(variants_of, "array<int>")[F.col("run")]))
+    return users, shared.selectExpr(
+        "variant", "key", "double(vector[0]) AS bias", "slice(vector, 2, size(vector)) AS factors"
     )
-    return concurrently(
-        spark,
-        lambda: materialize(users.join(names, "run").drop("run"), "user-parameters"),
-        lambda: materialize(shared.join(names, "run").drop("run"), "shared-parameters"),
-    )
-
-
-class _Averages:
-    """The averaged shared parameters after a pass, and the way to hand them back to the blocks."""
-
-    def __init__(self, state: DataFrame, blocks: int, size_bytes: int) -> None:
-        self.state = state
-        self._blocks = blocks
-        limit = broadcast_limit(state.sparkSession)
-        self._parts = max(1, math.ceil(min(blocks, _FAN_IN) * size_bytes / limit))
-        self._broadcast = self._stored = None
-        if size_bytes <= limit:
-            sums = self._sums(senders=max(1, limit // max(size_bytes, 1))).toArrow()
-            runs = pc.unique(sums["run"]).to_pylist()
-            totals = {run: _add_by_key(sums.filter(pc.field("run") == run)) for run in runs}
-            self._broadcast = state.sparkSession.sparkContext.broadcast(totals)
-        else:
-            self._stored = materialize(self.table(), "averages")
-
-    def table(self) -> DataFrame:
-        """``run, key, vector``."""
-        if self._stored is not None:
-            return self._stored
-        vector = "transform(slice(sums, 2, size(sums)), total -> float(total / sums[0])) AS vector"
-        return self._sums(senders=1).selectExpr("run", "key", vector)
-
-    def apply(self, step: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Call ``step(run, block, state, shared)`` for every block of every run."""
-        broadcast, rows = self._broadcast, self.state.drop("sums")
-        if broadcast is None:
-            needed = rows.select("run", "block", F.explode("keys").alias("key")).join(self._stored, ["run", "key"])
-            in_order = F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"]
-            rows = rows.join(needed.groupBy("run", "block").agg(in_order.alias("vectors")), ["run", "block"])
-
-        def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in arrays.chunks(batch, 1)):
-                run, keys = row["run"][0].as_py(), arrays.ragged(row, "keys")[0]
-                if broadcast is None:
-                    shared = np.asarray(row["vectors"].flatten().flatten()).reshape(len(keys), -1)
-                else:
-                    all_keys, sums = broadcast.value[run]
-                    sums = sums[np.searchsorted(all_keys, keys)]
-                    shared = sums[:, 1:] / sums[:, :1]
-                yield from step(run, row["block"][0].as_py(), row["state"][0].as_buffer(), shared)
-
-        return rows.mapInArrow(each_block, schema)
-
-    def release(self) -> None:
-        """Free executor memory; a retry can still rebuild this pass from the last checkpoint."""
-        self.state.unpersist()
-        if self._broadcast is not None:
-            self._broadcast.unpersist()
-
-    def _sums(self, senders: int) -> DataFrame:
-        """The blocks' weighted parameters, added up in a tree until at most ``senders`` remain per key."""
-        sums = self.state.selectExpr("run", "block", "inline(arrays_zip(keys, sums)) AS (key, sums)")
-        remaining = self._blocks
-        while remaining > senders:
-            sums = sums.selectExpr("*", f"block DIV {_FAN_IN} AS parent", f"pmod(hash(key), {self._parts}) AS part")
-            sums = sums.groupBy("run", "parent", "part").applyInArrow(_add_blocks, _SUM_SCHEMA)
-            remaining = math.ceil(remaining / _FAN_IN)
-        return sums
-
-
-def _add_by_key(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    sums = sums.sort_by([("key", "ascending"), ("block", "ascending")])
-    keys, starts = np.unique(arrays.values(sums, "key"), return_index=True)
-    return keys, np.add.reduceat(arrays.matrix(sums, "sums"), starts)
-
-
-def _add_blocks(sums: pa.Table) -> pa.Table:
-    keys, totals = _add_by_key(sums)
-    run, parent = (np.full(len(keys), sums[name][0].as_py(), dtype=np.int32) for name in ("run", "parent"))
-    return pa.table({"run": run, "block": parent, "key": keys, "sums": arrays.matrix_column(totals)})
 
 
 @dataclass(frozen=True)
@@ -244,36 +170,28 @@ class _Tasks:
         if index * self.block_type.epochs_per_pass < self.runs[run].epochs:
             yield self._train(run, number, self._restore(state, shared), index)
 
-    def export(self, run: int, _: int, state: pa.Buffer, shared: np.ndarray, runs: set[int]) -> Iterator:
-        if run in runs:
+    def export(self, run: int, _: int, state: pa.Buffer, shared: np.ndarray, run_of: dict[int, int]) -> Iterator:
+        for variant in (variant for variant in run_of if run_of[variant] == run):
             block = self._restore(state, shared)
-            count, width = block.users.shape
             columns = {
-                "run": np.full(count, run, dtype=np.int32),
+                "variant": np.full(len(block.users), variant, dtype=np.int32),
                 "user_id": block.user_ids,
                 "support": block.lengths,
                 "bias": block.users[:, 0].astype(np.float64),
-                "factors": arrays.list_column(block.users[:, 1:].ravel(), np.full(count, width - 1)),
+                "factors": arrays.matrix_column(block.users[:, 1:]),
             }
             yield pa.record_batch(columns | block.summarize())
 
     def _train(self, run: int, number: int, block: UserBlock, index: int) -> pa.RecordBatch:
         settings, step = self.runs[run], block.epochs_per_pass
         block.train(settings, range(index * step, min((index + 1) * step, settings.epochs)))
-        weights = block.weights.astype(np.float64)[:, None]
-        sums = arrays.matrix_column(np.hstack([weights, weights * block.shared]))
-        length = np.array([len(block.keys)])
-        return pa.record_batch(
-            {
-                "run": pa.array([run], pa.int32()),
-                "block": pa.array([number], pa.int32()),
-                "state": [pickle.dumps(vars(block) | {"shared": None}, pickle.HIGHEST_PROTOCOL)],
-                "keys": arrays.list_column(block.keys, length),
-                "sums": arrays.list_column(sums, length),
-            }
-        )
+        weights = block.weights.astype(np.float32)[:, None]
+        row = report(run, number, block.keys, np.hstack([weights, weights * block.shared]))
+        state = pickle.dumps(vars(block) | {"shared": None}, pickle.HIGHEST_PROTOCOL)
+        return row.append_column("state", pa.array([state]))
 
     def _restore(self, state: pa.Buffer, shared: np.ndarray) -> UserBlock:
         block = object.__new__(self.block_type)
-        vars(block).update(pickle.loads(state), shared=shared.astype(np.float32))
+        vars(block).update(pickle.loads(state))
+        block.shared = shared.reshape(len(block.keys), block.users.shape[1])
         return block

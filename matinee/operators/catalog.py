@@ -1,7 +1,5 @@
 """The movie catalogue that models, fallback lists and metrics draw on."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from matinee.functions.text import genre_set
 from matinee.operators.features import genre_features, item_features
 from matinee.operators.ordering import number_rows
 from matinee.operators.ratings import PAIR
-from matinee.session import concurrently
-from matinee.sources.scratch import materialize
+from matinee.session import broadcast_if_small, concurrently
+from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import DataCheckError, require_columns
 
 
@@ -27,17 +25,17 @@ class Catalog:
         self.movies = movies.withColumn("movie_id", F.col("movie_id").cast("bigint"))
         self._tfidf = tfidf
 
-    @cached_property
+    @stored_property
     def size(self) -> int:
         """The number of movies."""
         return self.movies.count()
 
-    @cached_property
+    @stored_property
     def features(self) -> DataFrame:
         """The genre and year features of the hybrid model."""
         return materialize(item_features(self.movies, self._tfidf), "item-features")
 
-    @cached_property
+    @stored_property
     def genre_features(self) -> DataFrame:
         """The genre features by which metrics compare movies."""
         return materialize(genre_features(self.movies, self._tfidf), "genre-features")
@@ -46,6 +44,10 @@ class Catalog:
         """The ``movie_id`` of every movie."""
         return self.movies.select("movie_id")
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``movie_id`` is in the catalogue."""
+        return rows.join(broadcast_if_small(self.ids(), self.size), "movie_id", "left_semi")
+
     def titles(self) -> DataFrame:
         """``movie_id, title``; the title is null if the table has none."""
         title = F.col("title") if "title" in self.movies.columns else F.lit(None).cast("string")
@@ -59,7 +61,7 @@ class Catalog:
 
 def ratings_in_catalog(ratings: DataFrame, catalog: Catalog) -> DataFrame:
     """Store the ratings of catalogue movies; fail if there is none."""
-    known = materialize(ratings.join(catalog.ids(), "movie_id", "left_semi"), "catalog-ratings")
+    known = materialize(catalog.restrict(ratings), "catalog-ratings")
     if known.isEmpty():
         raise DataCheckError("no rating refers to a movie of the catalogue")
     return known

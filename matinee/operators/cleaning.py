@@ -13,6 +13,7 @@ from matinee.functions.numeric import SECONDS_PER_DAY, VALID_RATINGS, utc_date
 from matinee.functions.parsing import is_missing, parse_id, parse_number, parse_unix_seconds
 from matinee.functions.text import NO_GENRES, bare_title, release_year
 from matinee.operators.ratings import PAIR, RATING_COLUMNS, newest_rating
+from matinee.sources.scratch import materialize
 from matinee.validation import require_columns, require_positive
 
 MOVIE_COLUMNS = ["movie_id", "title", "genres"]
@@ -122,7 +123,7 @@ def clean_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
 def rejected_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
     """Every raw rating row that cleaning removes, unchanged, with the ``reason``."""
     require_columns(raw.columns, ["line_no"], "the raw rating table")
-    judged = _judge_ratings(raw)
+    judged = materialize(_judge_ratings(raw), "judged-ratings")
     valid = judged.where(F.col("verdict") == KEPT)
     listed = _listed(movies).withColumnRenamed("movie_id", "id")
     valid = valid.join(listed, F.col("parsed.movie_id") == F.col("id"), "left")

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import is_finite, min_max
+from matinee.functions.numeric import array_literal, is_finite, min_max
 from matinee.functions.text import genre_pieces, genre_terms, release_year
 from matinee.sources.csv import quoted
 
@@ -68,7 +68,7 @@ def item_features(movies: DataFrame, tfidf: bool = False) -> DataFrame:
 
 
 def with_feature_columns(movies: DataFrame, features: DataFrame) -> DataFrame:
-    """Add one column per feature to ``movies``: 0/1 for indicators, a weight or 0 for the others.
+    """The movies in id order with one column per feature: 0/1 for indicators, a weight or 0 for the others.
 
     Column names ignore case in Spark and most databases. Among features that differ only in case the
     most frequent keeps its name and the others get the suffixes ``|2``, ``|3`` and so on, which no
@@ -79,29 +79,33 @@ def with_feature_columns(movies: DataFrame, features: DataFrame) -> DataFrame:
         raise TooManyFeaturesError(f"more than {MAX_FEATURE_COLUMNS} features; use the long form")
 
     spellings: Counter[str] = Counter()
-    columns = {}
+    names = {}
     for kind, feature, _ in sorted(vocabulary, key=lambda row: (-row["count"], row.feature, row.kind)):
         spellings[feature.casefold()] += 1
         spelling = spellings[feature.casefold()]
-        weight = F.coalesce(F.col("_weights")[f"{kind}:{feature}"], F.lit(0.0))
-        name = feature if spelling == 1 else f"{feature}|{spelling}"
-        columns[kind, feature] = (weight.cast("int") if kind == "onehot" else weight).alias(name)
-
-    entries = F.collect_list(F.struct(F.concat_ws(":", "kind", "feature"), "weight"))
-    weights = features.groupBy("movie_id").agg(F.map_from_entries(entries).alias("_weights"))
-    return movies.join(weights, "movie_id", "left").select(
-        *movies.columns, *[columns[key] for key in sorted(columns)]
+        names[f"{kind}:{feature}"] = feature if spelling == 1 else f"{feature}|{spelling}"
+    keys = sorted(names)
+
+    number = F.array_position(array_literal(keys, "string"), F.concat_ws(":", "kind", "feature"))
+    weights = F.map_from_entries(F.collect_list(F.struct(number, "weight"))).alias("_weights")
+    cells = [
+        f"CAST(coalesce(_weights[{number}], 0) AS {'int' if key.startswith('onehot') else 'double'})"
+        for number, key in enumerate(keys, start=1)
+    ]
+    return (
+        movies.join(features.groupBy("movie_id").agg(weights), "movie_id", "left")
+        .orderBy("movie_id")
+        .selectExpr(*map(quoted, movies.columns), *cells)
+        .toDF(*movies.columns, *(names[key] for key in keys))
     )
 
 
 def _genre_columns(movies: DataFrame) -> DataFrame:
     names = [name for name in movies.columns if name.startswith(ONEHOT_PREFIX)]
-    cells = F.map_from_arrays(
-        F.lit(names).cast("array<string>"), F.array([_number(name) for name in names]).cast("array<double>")
-    )
-    long = movies.select("movie_id", F.explode(cells).alias("name", "value"))
+    texts = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in names)})").cast("array<string>")
+    long = movies.select("movie_id", F.explode(F.map_from_arrays(array_literal(names, "string"), texts)).alias("name", "text"))
     kind = F.when(F.col("name").startswith(TFIDF_PREFIX), "tfidf").otherwise("onehot")
-    return _features(long, kind, F.col("name"), F.col("value"))
+    return _features(long, kind, F.col("name"), _number("text"))
 
 
 def _number(name: str) -> Column:

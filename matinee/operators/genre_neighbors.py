@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import comparable
 from matinee.functions.text import genre_pieces
 from matinee.operators.ordering import top_per_group
-from matinee.session import spread
+from matinee.session import shuffled, spread
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least
 
@@ -57,7 +57,7 @@ def _match_by_subset(profiles: DataFrame, others: DataFrame, depth: int) -> Data
     index = top_per_group(indexed, ["subset", "other_size"], ["other_movie_id"], depth, "place")
     return (
         _with_subsets(profiles.where(F.col("size") <= MAX_INDEXED_GENRES))
-        .join(index, "subset")
+        .join(shuffled(index), "subset")
         .groupBy("profile", "size", "other_movie_id", "other_size")
         .agg(F.max(F.bit_count("mask")).alias("shared"))
     )

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.numeric import array_literal
 from matinee.session import parallelism
 from matinee.sources.scratch import materialize
 
@@ -42,5 +43,5 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[part]
+    first = array_literal(list(firsts), "bigint")[part]
     return ranged.withColumn(name, first + F.col(name) % 2**_ROW_BITS)

@@ -2,8 +2,8 @@
 
 All measures follow from a few sums per movie pair, which together are products of the rating matrix
 with itself. They are computed as a blocked matrix product: movies are hashed into tiles, and a task
-adds up one pair of tiles over one block of users. A history is shuffled as one slice per tile, never as
-a row per pair of its movies, and the raters of a blockbuster are spread over all user blocks.
+adds up one pair of tiles over one block of users. A rating is shuffled once per tile that it meets, no
+row is ever made per pair of a user's movies, and the raters of a blockbuster are spread over all blocks.
 """
 
 import math
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.numeric import COMPARISON_UNITS, NEGLIGIBLE, ratio
-from matinee.operators.ratings import RatingSet
-from matinee.session import group_limit, parallelism, spread
+from matinee.operators.ratings import PAIR, RatingSet
+from matinee.session import broadcast_if_small, group_limit, parallelism
 from matinee.validation import require_choice
 
 # Each sum runs over the co-raters and adds x**p * y**q, with x and y their ratings of the two movies.
 _POWERS = {"n": (0, 0), "x": (1, 0), "y": (0, 1), "xx": (2, 0), "yy": (0, 2), "xy": (1, 1)}
 
-_MIN_TILES = 6
+_MIN_TILES = 5
 _MAX_TILE_MOVIES = 2048
 # Most numbers that a task expands or multiplies at once.
 _WORKING_SET = 2**20
@@ -62,11 +62,11 @@ def item_similarity(ratings: RatingSet, measures: Sequence[str], min_co_raters:
     rows = ratings.rows
     if min_co_raters > 1:
         supported = ratings.movies.where(F.col("rating_count") >= min_co_raters)
-        rows = rows.join(supported, "movie_id", "left_semi")
+        rows = rows.join(broadcast_if_small(supported, ratings.movie_count), "movie_id", "left_semi")
 
     tiles = max(_MIN_TILES, math.ceil(ratings.movie_count / _MAX_TILE_MOVIES))
     rows_per_tile_pair = 2 * ratings.size / tiles + ratings.largest_count
-    blocks = max(1, math.ceil(rows_per_tile_pair / group_limit(ratings.spark)))
+    blocks = max(1, math.ceil(rows_per_tile_pair / (2 * group_limit(ratings.spark))))
     sums = list(_POWERS) if "pearson" in measures else ["n", "xx", "yy", "xy"]
     return (
         _pair_sums(rows, sums, tiles, blocks)
@@ -81,32 +81,25 @@ def item_similarity(ratings: RatingSet, measures: Sequence[str], min_co_raters:
 
 
 def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) -> DataFrame:
-    slices = (
-        spread(rows, "user_id")
-        .groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("movie_id"), F.lit(tiles)))
+    if tiles == _MIN_TILES:
+        rows = rows.withColumn("partners", F.sequence(F.lit(0), F.lit(tiles - 1)))
+    else:
+        # Among many tiles it pays to send a rating only to those in which its user has rated something.
+        rows = rows.join(rows.groupBy("user_id").agg(F.collect_set("tile").alias("partners")), "user_id")
+
+    tile_pair = "greatest(tile, partner) * (greatest(tile, partner) + 1) DIV 2 + least(tile, partner)"
+    cells = rows.withColumn("partner", F.explode("partners")).selectExpr(
+        *PAIR,
+        "rating",
+        "tinyint(sign(tile - partner)) AS side",
+        f"({tile_pair}) * {blocks} + pmod(xxhash64(user_id), {blocks}) AS cell",
     )
-    left, right = (
-        slices.selectExpr(
-            "user_id", f"tile AS {side}_tile", f"rated.movie_id AS {side}", f"rated.rating AS {side}_ratings"
-        )
-        for side in ("left", "right")
-    )
-    tile_pair = F.expr("right_tile * (right_tile + 1) DIV 2 + left_tile")
-    cells = (
-        left.join(right.hint("merge"), "user_id")
-        .where("left_tile <= right_tile")
-        .withColumn("cell", tile_pair * blocks + F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-        .drop("user_id", "left_tile", "right_tile")
-    )
-    tasks = parallelism(rows.sparkSession)
     schema = "left bigint, right bigint, " + ", ".join(f"{name} double" for name in sums)
-    partial = (
-        cells.withColumn("task", (F.col("cell") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("cell", "task")
-        .applyInArrow(lambda cell: _multiply_tiles(cell, sums), schema)
-    )
+    if tiles * tiles * blocks < 2**31:
+        # Dealing the cells out in turn loads the tasks evenly even when there are few of them.
+        cells = cells.withColumn("cell", F.col("cell").cast("int")).repartitionById(parallelism(rows.sparkSession), "cell")
+    partial = cells.groupBy("cell").applyInArrow(lambda cell: _multiply_tiles(cell, sums), schema)
     if blocks == 1:
         return partial
     return partial.groupBy("left", "right").agg(*[F.sum(name).alias(name) for name in sums])
@@ -115,10 +108,10 @@ def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) ->
 class _Tile:
     """The ratings that a block of users gave to the movies of one tile, as a sparse matrix."""
 
-    def __init__(self, cell: pa.Table, side: str) -> None:
-        movie_ids, self.lengths = arrays.ragged(cell, side)
-        self.ids, self.columns = np.unique(movie_ids, return_inverse=True)
-        self.ratings = arrays.ragged(cell, f"{side}_ratings")[0]
+    def __init__(self, cell: pa.Table, users: np.ndarray, chosen: np.ndarray) -> None:
+        self.ids, self.columns = np.unique(arrays.values(cell, "movie_id")[chosen], return_inverse=True)
+        self.ratings = arrays.values(cell, "rating")[chosen]
+        self.lengths = np.bincount(users[chosen], minlength=users[-1] + 1)
         self.starts = arrays.bounds(self.lengths)
 
     def entries(self, users: np.ndarray) -> np.ndarray:
@@ -133,7 +126,10 @@ class _Tile:
 
 def _multiply_tiles(cell: pa.Table, sums: Sequence[str]) -> pa.Table:
     """Add up one pair of tiles: short histories by sparse updates, long ones by dense products."""
-    left, right = _Tile(cell, "left"), _Tile(cell, "right")
+    cell = cell.take(np.argsort(cell["user_id"]))
+    user_ids, side = arrays.values(cell, "user_id"), arrays.values(cell, "side")
+    users = arrays.bounds(user_ids[1:] != user_ids[:-1])
+    left, right = _Tile(cell, users, side <= 0), _Tile(cell, users, side >= 0)
     size = len(left.ids) * len(right.ids)
     totals = {name: np.zeros(size) for name in sums}
     updates = left.lengths * right.lengths
@@ -152,13 +148,11 @@ def _multiply_tiles(cell: pa.Table, sums: Sequence[str]) -> pa.Table:
             p, q = _POWERS[name]
             totals[name] += (left.dense(users, p).T @ right.dense(users, q)).ravel()
 
-    co_rated = totals["n"].reshape(len(left.ids), -1) > 0
-    same_tile = np.array_equal(left.ids, right.ids)
-    found = np.flatnonzero(np.triu(co_rated, 1) if same_tile else co_rated)
+    co_rated = totals["n"].reshape(len(left.ids), len(right.ids)) > 0
+    found = np.flatnonzero(co_rated if side.any() else np.triu(co_rated, 1))
     pairs = {"left": left.ids[found // len(right.ids)], "right": right.ids[found % len(right.ids)]}
     return pa.table(pairs | {name: totals[name][found] for name in sums})
 
 
 def _batches(users: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
-    cuts = np.flatnonzero(np.diff(np.cumsum(costs) // _WORKING_SET)) + 1
-    return np.split(users, cuts) if len(users) else []
+    return [users[span] for span in arrays.spans(costs, _WORKING_SET)]

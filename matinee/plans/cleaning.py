@@ -3,8 +3,10 @@
 import logging
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matinee.operators import cleaning
 from matinee.operators.features import TooManyFeaturesError, genre_features, with_feature_columns
@@ -63,6 +65,13 @@ class CleaningReport:
     duplicate_ratio: float
 
 
+class SavedTable(NamedTuple):
+    """The path of saved CSV files, and the schema with which they read back equal."""
+
+    path: str
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class CleanedFiles:
     """Where a cleaning run saved its tables, and its report."""
@@ -126,33 +135,37 @@ class Delivery:
             if settings.strict and getattr(report, name) > limit:
                 raise RatioTooHighError(name, getattr(report, name), limit)
 
-        movies_path, ratings_path = concurrently(
+        movies, ratings = concurrently(
             self._spark,
-            lambda: save_movies(with_genre_columns(self.movies, output_dir, settings.tfidf), output_dir),
+            lambda: save_wide_movies(self.movies, output_dir, settings.tfidf),
             lambda: save_ratings(self.featured_ratings(settings), output_dir),
         )
-        return CleanedFiles(movies_path, ratings_path, report)
+        return CleanedFiles(movies.path, ratings.path, report)
 
     def featured_ratings(self, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
         """The cleaned ratings with their calendar, centring and time-decay columns."""
         return cleaning.with_rating_features(self.ratings, settings.half_life_days if settings.time_decay else None)
 
 
-def with_genre_columns(movies: DataFrame, output_dir: str, tfidf: bool) -> DataFrame:
-    """Add a column per genre feature; features too many for that are saved in long form instead."""
+def save_movies(movies: DataFrame, output_dir: str) -> SavedTable:
+    """Save cleaned movies in id order."""
+    return _save(movies.orderBy("movie_id"), f"{output_dir}/{MOVIES_OUTPUT}")
+
+
+def save_wide_movies(movies: DataFrame, output_dir: str, tfidf: bool) -> SavedTable:
+    """Save cleaned movies with a column per genre feature; too many features go to a long table instead."""
     features = materialize(genre_features(movies, tfidf), "genre-features")
     try:
-        return with_feature_columns(movies, features)
+        return _save(with_feature_columns(movies, features), f"{output_dir}/{MOVIES_OUTPUT}")
     except TooManyFeaturesError as error:
         _log.warning("%s: %s", error, write_csv(features, f"{output_dir}/{FEATURES_OUTPUT}"))
-        return movies
+        return save_movies(movies, output_dir)
 
 
-def save_movies(movies: DataFrame, output_dir: str) -> str:
-    """Save cleaned movies in id order and return their path."""
-    return write_csv(movies.orderBy("movie_id"), f"{output_dir}/{MOVIES_OUTPUT}")
+def save_ratings(ratings: DataFrame, output_dir: str) -> SavedTable:
+    """Save cleaned ratings in order of user and time."""
+    return _save(ratings.orderBy("user_id", "rated_at", "movie_id"), f"{output_dir}/{RATINGS_OUTPUT}")
 
 
-def save_ratings(ratings: DataFrame, output_dir: str) -> str:
-    """Save cleaned ratings in order of user and time and return their path."""
-    return write_csv(ratings.orderBy("user_id", "rated_at", "movie_id"), f"{output_dir}/{RATINGS_OUTPUT}")
+def _save(rows: DataFrame, folder: str) -> SavedTable:
+    return SavedTable(write_csv(rows, folder), rows.schema)

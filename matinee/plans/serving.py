@@ -66,6 +66,15 @@ def answer_requests(router: Router, request_log: DataFrame) -> DataFrame:
     )
 
 
+def traffic_by_source(answers: DataFrame) -> DataFrame:
+    """``request_count, user_count, entry_count`` per ``source`` of a router's answers."""
+    return answers.groupBy("source").agg(
+        F.count("*").alias("request_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.sum(F.size("movie_ids")).alias("entry_count"),
+    )
+
+
 def new_user_list(ranker: ColdStartRanker, strategy: str, top_n: int = DEFAULT_LIST_SIZE) -> DataFrame:
     """``strategy, list_rank, score`` and the catalogue columns of each movie that a brand-new user sees."""
     entries = list_entries(ranker.for_new_user(strategy, top_n).withColumn("strategy", F.lit(strategy)), "strategy")

@@ -14,7 +14,7 @@ from matinee.plans.cleaning import (
     RatioTooHighError,
     save_movies,
     save_ratings,
-    with_genre_columns,
+    save_wide_movies,
 )
 from matinee.plans.merging import RatingTable, merge_movies, merge_ratings, movie_table
 from matinee.queries.inputs import Inputs
@@ -59,23 +59,19 @@ def clean_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned movies with release year and bare title, read back from their saved CSV files."""
     inputs = Inputs(spark, data_dir)
-    movies = inputs.delivered_movies()
-    return read_csv(spark, save_movies(movies, inputs.output_dir()), movies.schema)
+    return read_csv(spark, *save_movies(inputs.delivered_movies(), inputs.output_dir()))
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ratings with their features, read back from their saved CSV files."""
     inputs = Inputs(spark, data_dir)
-    ratings = inputs.delivery().featured_ratings()
-    return read_csv(spark, save_ratings(ratings, inputs.output_dir()), ratings.schema, multiline=False)
+    return read_csv(spark, *save_ratings(inputs.delivery().featured_ratings(), inputs.output_dir()), multiline=False)
 
 
 def movies_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned movies with a 0/1 column and a TF-IDF column per genre, saved as one wide table."""
     inputs = Inputs(spark, data_dir)
-    output_dir = inputs.output_dir()
-    wide = with_genre_columns(inputs.delivered_movies(), output_dir, tfidf=True)
-    return read_csv(spark, save_movies(wide, output_dir), wide.schema)
+    return read_csv(spark, *save_wide_movies(inputs.delivered_movies(), inputs.output_dir(), tfidf=True))
 
 
 def rejected_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Features of the delivered movies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.operators import features
+from matinee.operators.catalog import Catalog
 from matinee.operators.genre_neighbors import nearest_by_genre
 from matinee.queries.inputs import Inputs
 
@@ -22,6 +24,12 @@ def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.item_features(Inputs(spark, data_dir).delivered_movies(), tfidf=True)
 
 
+def genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct trimmed genres of each cleaned movie, as the fallback lists see them."""
+    movies = Catalog(Inputs(spark, data_dir).delivered_movies()).genre_sets()
+    return movies.select("movie_id", F.explode("genres").alias("genre"))
+
+
 def genre_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every cleaned movie, the ten others with the most similar genres."""
     return nearest_by_genre(Inputs(spark, data_dir).delivered_movies())

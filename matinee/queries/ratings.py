@@ -51,6 +51,20 @@ def split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.audit_split(train, holdout)
 
 
+def known_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current holdout ratings of users with a training rating: what an unrouted model is measured on."""
+    inputs = Inputs(spark, data_dir)
+    known = inputs.table("ratings").where(ratings.is_valid_rating()).select("user_id").distinct()
+    return inputs.holdout().drop("superseded_rows").join(known, "user_id", "left_semi")
+
+
+def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the rated movies seen and those left to recommend; few left means a short list."""
+    train = Inputs(spark, data_dir).train()
+    seen = F.count("*")
+    return train.rows.groupBy("user_id").agg(seen.alias("seen_movies"), (train.movie_count - seen).alias("unseen_movies"))
+
+
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ratings of catalogue movies as a sparse matrix with gapless indices."""
     inputs = Inputs(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.models.families import fit_router
 from matinee.models.router import RoutingSettings
 from matinee.plans.export import TITLES_OUTPUT, export_lists, wide_titles
-from matinee.plans.serving import answer_requests, load_training_files
+from matinee.plans.serving import answer_requests, load_training_files, traffic_by_source
 from matinee.queries.inputs import SERVED_LIST, Inputs
 from matinee.session import concurrently
 from matinee.sources.csv import read_csv, read_template, write_csv
@@ -26,6 +26,12 @@ def infer_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _infer(Inputs(spark, data_dir), "hybrid").drop("base_movie_id")
 
 
+def recommendation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, users and listed movies that each source answers when the item-neighbour model serves."""
+    inputs = Inputs(spark, data_dir)
+    return traffic_by_source(fit_router("knn", inputs.train(), inputs.catalog()).answer(inputs.requests()))
+
+
 def submission_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ten item-neighbour movies for every template user, without injection."""
     routing = RoutingSettings(injection_probability=0)

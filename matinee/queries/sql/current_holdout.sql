@@ -1,4 +1,4 @@
-SELECT user_id, movie_id, rating
+SELECT user_id, movie_id, rating, rated_at
 FROM holdout_ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 0 AND 5
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1

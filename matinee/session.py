@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 256 * 2**20
 GROUP_ROWS_KEY = "spark.matinee.groupRows"
 DEFAULT_GROUP_ROWS = 1_000_000
 
+# What a row of a broadcast join costs on top of its values.
+_HASH_ENTRY_BYTES = 64
+
 
 def build_session(app_name: str = "matinee") -> SparkSession:
     """Return the running session untouched, or start one with skew handling switched on."""
@@ -32,6 +35,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(table: DataFrame, rows: int, numbers_per_row: int = 2) -> DataFrame:
+    """Mark a counted table to be broadcast in its next join if it fits, and to be shuffled otherwise."""
+    fits = rows * (8 * numbers_per_row + _HASH_ENTRY_BYTES) <= broadcast_limit(table.sparkSession)
+    return table.hint("broadcast") if fits else shuffled(table)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Rule out a broadcast in the table's next join.
+
+    Spark's size estimates do not see how much an ``explode`` or a Python task multiplies its input.
+    """
+    return table.hint("merge")
+
+
 def group_limit(spark: SparkSession) -> int:
     """Number of rows beyond which a group is split over several tasks."""
     return int(spark.conf.get(GROUP_ROWS_KEY, str(DEFAULT_GROUP_ROWS)))

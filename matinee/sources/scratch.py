@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,20 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class stored_property(cached_property):
+    """A cached property that concurrent steps compute only once, and whose tables outlast any scope."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            token = _scope.set(None)
+            try:
+                return super().__get__(instance, owner)
+            finally:
+                _scope.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` on shared storage and keep their partitions as they are."""
     _run_folder(rows.sparkSession)

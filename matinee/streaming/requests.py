@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.models.cold_start import BLENDED, ColdStartRanker
 from matinee.models.router import FALLBACK, RoutingSettings, decide_routes, distinct_requests
+from matinee.sources.scratch import materialize
 from matinee.sources.versions import KeyedTable
 from matinee.streaming.base import StreamJob
 
@@ -19,7 +20,7 @@ class FallbackAnswerStream(StreamJob):
     ) -> None:
         super().__init__(spark, state_dir)
         schema = "request_id bigint, user_id bigint, movie_ids array<bigint>"
-        self._ranker = ranker.prepared_for(BLENDED)
+        self._ranker = ranker
         self._settings = settings
         self._answers = KeyedTable(spark, f"{state_dir}/answers", schema, ["request_id"])
 
@@ -27,7 +28,7 @@ class FallbackAnswerStream(StreamJob):
         answered = self._answers.read(before=number, matching=batch)
         fresh = distinct_requests(batch.join(answered, "request_id", "left_anti"))
         cold = decide_routes(fresh, self._ranker.ratings.rows, self._settings).where(F.col("route") == FALLBACK)
-        cold = cold.select(fresh.columns)
+        cold = materialize(cold, "cold-requests")
         answers = cold.join(self._ranker.recommend(cold, BLENDED), "request_id", "left")
         self._answers.upsert(answers.withColumn("movie_ids", F.coalesce("movie_ids", F.array())), number)
 

@@ -77,7 +77,7 @@ def test_lists_equal_brute_force_and_equal_movies_tie(spark, odd_dir, fit, world
 
 
 def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, train, catalog, fit, world):
-    with configured(spark, {BROADCAST_BYTES_KEY: 3000}):
+    with configured(spark, {BROADCAST_BYTES_KEY: 2000}):
         model = HybridModel(train, catalog)
         lists = lists_by(model.recommend(wanting(model.known_users(), 1000)))
     assert Fit(model.parameters().drop("variant"), world).rows == fit.rows

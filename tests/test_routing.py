@@ -133,13 +133,12 @@ def test_the_saved_export_keeps_the_template_order(inputs, train, catalog, odd_d
     assert export.empty_cells == dict.fromkeys(wide_names(3), users.count(COMPLETIST))
 
 
-def test_served_lists_read_back_with_their_titles(spark, odd_dir, world):
-    expected = {}
-    for user, model, _, movie in sorted(rows_of(odd_dir, "served_lists")):
-        titles = expected.setdefault((model, user), [])
-        titles += [] if movie is None else [world.titles.get(movie, f"movieId={movie} (title unavailable)")]
-    rows = serving.submission_titles(spark, odd_dir).collect()
-    assert {row[:2]: list(row[2:]) for row in rows} == {key: (titles + [None] * 10)[:10] for key, titles in expected.items()}
+def test_traffic_is_counted_per_source(spark, odd_dir, world, requests):
+    traffic = {row.source: row for row in serving.recommendation_sources(spark, odd_dir).collect()}
+    cold = [(user, top_n) for user, top_n, _ in requests.values() if top_n > 0 and len(world.seen(user)) < 2]
+    entries = sum(len(world.coverage_list(*request)) for request in cold)
+    assert traffic[f"cold_start_fallback:{COVERAGE}"][1:] == (len(cold), len(dict(cold)), entries)
+    assert sum(row.request_count for row in traffic.values()) == len(requests)
 
 
 def test_a_rated_movie_stops_the_export(spark, train, world):

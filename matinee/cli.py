@@ -209,7 +209,8 @@ def routing_study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take a cohort of users out of training and compare plain with routed recommendation."""
     settings = {"metrics": _settings(MetricSettings, options), "routing": _settings(RoutingSettings, options)}
     ratings = current_ratings(read_ratings(spark, options.ratings))
-    _print_table(studies.study_routing(ratings, serving.load_catalog(spark, options.movies), options.output_dir, **settings))
+    catalog = serving.load_catalog(spark, options.movies)
+    _print_table(studies.study_routing(ratings, catalog, options.output_dir, **settings))
 
 
 @_command([*_STREAM, "movies"], ["interval"])

@@ -53,7 +53,8 @@ class Evaluator:
             self.train.spark, lambda: self._of_known_users(model, holdout), lambda: self.genre_space
         )
         users = wanting(holdout, self.settings.list_size)
-        return self._evaluate(model, holdout, lambda: model.recommend(users), users.selectExpr("count(*) AS list_users"))
+        counts = users.selectExpr("count(*) AS list_users")
+        return self._evaluate(model, holdout, lambda: model.recommend(users), counts)
 
     def evaluate_routed(self, router: Router, holdout: DataFrame) -> DataFrame:
         """Measure a model as it is served, with fallback and injection, on all holdout users.

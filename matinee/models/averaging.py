@@ -131,10 +131,10 @@ def _average(reports: Batch) -> tuple[np.ndarray, np.ndarray]:
 
 def _split(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        keys, sums = _unpack(row)
+        run, block, (keys, sums) = row["run"][0].as_py(), row["block"][0].as_py(), _unpack(row)
         part_of = (np.abs(arrays.keyed_noise(keys, 1, seed=0, stream=0))[:, 0] * parts).astype(int)
         for part in np.unique(part_of):
-            yield report(row["run"][0].as_py(), row["block"][0].as_py(), keys[part_of == part], sums[part_of == part], part)
+            yield report(run, block, keys[part_of == part], sums[part_of == part], part)
 
 
 def _merge(reports: pa.Table) -> pa.Table:

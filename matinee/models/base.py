@@ -29,7 +29,7 @@ class Recommender(ABC):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``variant``, ``predicted_rating`` and the ``predicted_score`` that ranks a user's movies.
 
-        A pair that the model cannot judge is skipped by all variants alike.
+        A pair that the model cannot score is skipped by all variants alike.
         """
 
     @abstractmethod

@@ -18,7 +18,7 @@ from matinee.models.popularity import BlendSettings, blended_scores
 from matinee.operators.catalog import Catalog
 from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import number_rows, top_per_group
-from matinee.operators.ratings import PAIR, RatingSet, with_history_size
+from matinee.operators.ratings import PAIR, RatingSet
 from matinee.session import broadcast_if_small, concurrently, shuffled, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice
@@ -95,8 +95,8 @@ class ColdStartRanker:
 
         A history of up to two movies is spelt out among the ``offered`` ones in place of its user.
         """
-        histories = self.ratings.of_users(requests).groupBy("user_id")
-        histories = histories.agg(F.count("*").alias("rated"), F.array(F.min("movie_id"), F.max("movie_id")).alias("ends"))
+        ends = F.array(F.min("movie_id"), F.max("movie_id")).alias("ends")
+        histories = self.ratings.of_users(requests).groupBy("user_id").agg(F.count("*").alias("rated"), ends)
         offered = F.col("offered") if "offered" in requests.columns else F.array().cast("array<bigint>")
         offered = F.when(F.col("rated") <= 2, F.array_union(offered, "ends")).otherwise(offered)
         case = F.struct(
@@ -162,8 +162,9 @@ class ColdStartRanker:
 
         case, overlap, base = Window.partitionBy("case_id"), F.col("overlap"), F.col("combined_score")
         boost = min_max(overlap, F.min(overlap).over(case), F.max(overlap).over(case), constant=1.0)
-        score = F.when(F.col("has_preferences"), (1 - PREFERENCE_WEIGHT) * base + PREFERENCE_WEIGHT * boost)
-        return rank_into_lists(candidates.withColumn("score", score.otherwise(base)), ["case_id"], _blended_order("score"))
+        boosted = (1 - PREFERENCE_WEIGHT) * base + PREFERENCE_WEIGHT * boost
+        scored = candidates.withColumn("score", F.when(F.col("has_preferences"), boosted).otherwise(base))
+        return rank_into_lists(scored, ["case_id"], _blended_order("score"))
 
     def _tastes(self, cases: DataFrame) -> DataFrame:
         """The distinct ``preferences``, each with its ``taste``: those of its genres that some movie has.

@@ -67,7 +67,9 @@ class KnnModel(Recommender):
         self._estimator = _Estimator(self.variants, ratings.mean, scale)
 
         measures = sorted({variant.similarity for variant in self.variants})
-        count = scoring.shards_needed(ratings.spark, 8 * len(measures) * ratings.movie_count**2)
+        # Per cell of the matrix: one double for each measure, or half a row of the pair table if that is more.
+        cell_bytes = max(8 * len(measures), 4 * (2 + len(measures)))
+        count = scoring.shards_needed(ratings.spark, cell_bytes * ratings.movie_count**2)
         pairs = item_similarity(ratings, measures).drop("co_raters")
         # A movie's similarity to itself also marks it as a candidate of its shard.
         selves = ratings.movies.select("movie_id", "movie_id", *[F.lit(1.0)] * len(measures))

@@ -103,7 +103,8 @@ def with_feature_columns(movies: DataFrame, features: DataFrame) -> DataFrame:
 def _genre_columns(movies: DataFrame) -> DataFrame:
     names = [name for name in movies.columns if name.startswith(ONEHOT_PREFIX)]
     texts = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in names)})").cast("array<string>")
-    long = movies.select("movie_id", F.explode(F.map_from_arrays(array_literal(names, "string"), texts)).alias("name", "text"))
+    cells = F.map_from_arrays(array_literal(names, "string"), texts)
+    long = movies.select("movie_id", F.explode(cells).alias("name", "text"))
     kind = F.when(F.col("name").startswith(TFIDF_PREFIX), "tfidf").otherwise("onehot")
     return _features(long, kind, F.col("name"), _number("text"))
 

@@ -98,7 +98,8 @@ def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) ->
     schema = "left bigint, right bigint, " + ", ".join(f"{name} double" for name in sums)
     if tiles * tiles * blocks < 2**31:
         # Dealing the cells out in turn loads the tasks evenly even when there are few of them.
-        cells = cells.withColumn("cell", F.col("cell").cast("int")).repartitionById(parallelism(rows.sparkSession), "cell")
+        cells = cells.withColumn("cell", F.col("cell").cast("int"))
+        cells = cells.repartitionById(parallelism(rows.sparkSession), "cell")
     partial = cells.groupBy("cell").applyInArrow(lambda cell: _multiply_tiles(cell, sums), schema)
     if blocks == 1:
         return partial

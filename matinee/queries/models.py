@@ -103,7 +103,7 @@ def hybrid_fit_warp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature-hybrid score and calibrated rating of the holdout pairs that the model can judge."""
+    """The feature-hybrid score and calibrated rating of the holdout pairs that the model knows."""
     inputs = Inputs(spark, data_dir)
     train = inputs.train()
     return predict_holdout(HybridModel(train, inputs.catalog()), train, inputs.holdout()).drop("variant")

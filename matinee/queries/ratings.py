@@ -61,8 +61,8 @@ def known_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the rated movies seen and those left to recommend; few left means a short list."""
     train = Inputs(spark, data_dir).train()
-    seen = F.count("*")
-    return train.rows.groupBy("user_id").agg(seen.alias("seen_movies"), (train.movie_count - seen).alias("unseen_movies"))
+    users = train.rows.groupBy("user_id").agg(F.count("*").alias("seen_movies"))
+    return users.withColumn("unseen_movies", train.movie_count - F.col("seen_movies"))
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,20 +14,23 @@ DEFAULT_BROADCAST_BYTES = 256 * 2**20
 GROUP_ROWS_KEY = "spark.matinee.groupRows"
 DEFAULT_GROUP_ROWS = 1_000_000
 
+# None of these changes a result.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many small plans, and iterations and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # What a row of a broadcast join costs on top of its values.
 _HASH_ENTRY_BYTES = 64
 
 
 def build_session(app_name: str = "matinee") -> SparkSession:
-    """Return the running session untouched, or start one with skew handling switched on."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """Return the running session untouched, or start one with the :data:`RECOMMENDED_SETTINGS`."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -16,7 +16,11 @@ class FallbackAnswerStream(StreamJob):
     source_table = "list_requests"
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, ranker: ColdStartRanker, settings: RoutingSettings = RoutingSettings()
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        ranker: ColdStartRanker,
+        settings: RoutingSettings = RoutingSettings(),
     ) -> None:
         super().__init__(spark, state_dir)
         schema = "request_id bigint, user_id bigint, movie_ids array<bigint>"

@@ -90,7 +90,8 @@ class World:
         return clip(sum(weight * rating for weight, rating in near) / sum(weight for weight, _ in near)), len(near)
 
     def knn_list(self, user, top_n=10, settings=KnnSettings()):
-        return self.best(user, self.by_movie, lambda movie: self.knn_estimate(user, movie, settings)[0], top_n, decimals=9)
+        estimates = {movie: self.knn_estimate(user, movie, settings)[0] for movie in self.by_movie}
+        return self.best(user, estimates, estimates.get, top_n, decimals=9)
 
     def knn_predictions(self, holdout, settings=KnnSettings()):
         estimates = {pair: self.knn_estimate(*pair, settings)[0] for pair in holdout}
@@ -130,8 +131,8 @@ class World:
 
     def coverage_list(self, user, top_n=10, preferences=frozenset(), offered=()):
         scores = self.fallback_scores()
-        candidates = scores.keys() - set(offered)
-        popular = self.best(user, candidates, lambda m: scores[m][0], len(scores), lambda m: (-round(scores[m][1], 9), m))
+        counts = {movie: scores[movie][0] for movie in scores.keys() - set(offered)}
+        popular = self.best(user, counts, counts.get, len(counts), lambda movie: (-round(scores[movie][1], 9), movie))
         picks, others, covered = [], [], set()
         for movie, count in popular:
             if self.genres[movie] - covered or not self.genres[movie]:
@@ -156,7 +157,8 @@ class World:
         entries = [movie for movies in lists.values() for movie in movies]
         similarities, distances = [], []
         for user, movies in lists.items():
-            listed, history = ([movie for movie in group if movie in self.pieces] for group in (movies, self.seen(user)))
+            listed = [movie for movie in movies if movie in self.pieces]
+            history = self.seen(user).keys() & self.pieces.keys()
             if len(listed) > 1:
                 similarities.append(mean(self.cosine(a, b) for a, b in combinations(listed, 2)))
             if listed and history:

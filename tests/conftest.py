@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from matinee.queries.inputs import Inputs
+from matinee.session import RECOMMENDED_SETTINGS
 from tests import odd_tables
 from tests.brute_force import World
 
@@ -18,7 +19,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.buffer.pageSize", "2m")
+        .config(map=RECOMMENDED_SETTINGS)
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

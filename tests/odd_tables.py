@@ -16,7 +16,13 @@ COLUMNS = {
     "movies_raw": {"line_no": _ID, "movie_id": _TEXT, "title": _TEXT, "genres": _TEXT},
     "ratings_raw": {"line_no": _ID} | dict.fromkeys(_RATINGS, _TEXT),
     "target_users": {"line_no": _ID, "user_id": _ID},
-    "list_requests": {"request_id": _ID, "user_id": _ID, "top_n": _INT, "preferred_genres": _TEXT, "requested_at": _TIME},
+    "list_requests": {
+        "request_id": _ID,
+        "user_id": _ID,
+        "top_n": _INT,
+        "preferred_genres": _TEXT,
+        "requested_at": _TIME,
+    },
     "prediction_log": {
         "user_id": _ID,
         "movie_id": _ID,
@@ -36,7 +42,7 @@ COMPLETIST, ONLY_WITHDRAWN, ONLY_INVALID, STRANGER = 2**40, 501, 502, 503
 _ODD_MOVIES = [
     ("No Year", "(no genres listed)"),
     ("Twice (1990) (1995)", "saga|SAGA|Saga"),
-    ("　Spaced (2001)\xa0\t", " Chase |Farce\xa0"),
+    ("\u3000Spaced (2001)\xa0\t", " Chase |Farce\xa0"),
     ('Comma, "Quote" \\ (1984)', "Saga||Saga|"),
     ("Line\nBreak\r\nAgain (2010)", "|"),
     ("(1977)", "(no genres listed)|Quest"),
@@ -101,10 +107,12 @@ def _delivery(rng, movies, ratings):
         form = rng.choice(odd_forms) if rng.random() < 0.08 else "{}"
         return None if form is None or value is None else form.format(value)
 
-    offered = movies[:40] + movies[-30:] + [(2000 + number, f"New {number} (2024)", "Caper|Saga") for number in range(14)]
+    offered = movies[:40] + movies[-30:]
+    offered += [(2000 + number, f"New {number} (2024)", "Caper|Saga") for number in range(14)]
     raw_movies = [(spell(movie_id, _ODD_IDS), title, genres) for movie_id, title, genres in offered]
     raw_movies += [(f"{movie_id}.5", f"Recut: {title}", None) for movie_id, title, _ in movies[35:45]]
-    raw_movies += [("3000", "None", "Saga"), ("3000", " ", "n/a"), ("x", None, "Saga"), (str(2**63 - 1), "Last", "Saga")]
+    raw_movies += [("3000", "None", "Saga"), ("3000", " ", "n/a")]
+    raw_movies += [("x", None, "Saga"), (str(2**63 - 1), "Last", "Saga")]
     raw_ratings = [
         (spell(user, _ODD_IDS), spell(movie, _ODD_IDS), spell(stars, _ODD_STARS), spell(at, _ODD_TIMES))
         for user, movie, stars, at in rng.choices(ratings, k=500)
@@ -112,7 +120,8 @@ def _delivery(rng, movies, ratings):
     raw_ratings += [(str(700 + number % 5), str(2000 + number), "4.5", "1600000000") for number in range(14)]
     numbered = {"movies_raw": raw_movies, "ratings_raw": raw_ratings}
     return {
-        name: rng.sample([(3 * line, *row) for line, row in enumerate(rows)], len(rows)) for name, rows in numbered.items()
+        name: rng.sample([(3 * line, *row) for line, row in enumerate(rows)], len(rows))
+        for name, rows in numbered.items()
     }
 
 

@@ -30,7 +30,8 @@ def test_the_report_accounts_for_every_row(delivery):
 def test_the_saved_files_are_ordered_and_hold_the_features(delivery, tmp_path):
     saved = delivery.save(str(tmp_path / "new"), CleaningSettings(tfidf=True, half_life_days=7))
     lantern, harbour = csv_records(saved.movies_path)
-    assert (lantern["genres"], lantern["genre_(no genres listed)"], lantern["genre_Saga"]) == ("(no genres listed)", "1", "0")
+    assert lantern["genres"] == "(no genres listed)"
+    assert (lantern["genre_(no genres listed)"], lantern["genre_Saga"]) == ("1", "0")
     assert (harbour["title_clean"], harbour["release_year"], harbour["genre_Saga"]) == ("Harbour, The", "2011", "1")
     assert float(harbour["genre_tfidf_saga"]) == pytest.approx(0.5**0.5)
 
@@ -59,8 +60,9 @@ def test_too_many_features_are_saved_in_long_form(spark, delivery, tmp_path, mon
     [(0.1, 0.1, "orphan_ratio 0.2 is above the limit 0.1"), (0.2, 0.15, "duplicate_ratio 0.2 is above the limit 0.15")],
 )
 def test_a_failing_strict_run_saves_nothing(delivery, tmp_path, orphans, duplicates, message):
+    settings = CleaningSettings(strict=True, max_orphan_ratio=orphans, max_duplicate_ratio=duplicates)
     with pytest.raises(RatioTooHighError, match=message):
-        delivery.save(str(tmp_path), CleaningSettings(strict=True, max_orphan_ratio=orphans, max_duplicate_ratio=duplicates))
+        delivery.save(str(tmp_path), settings)
     assert list(tmp_path.iterdir()) == []
 
 

@@ -14,8 +14,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(command, **options):
-    arguments = [f"--{name.replace('_', '-')}" + ("" if value is True else f"={value}") for name, value in options.items()]
-    return main([command, *arguments])
+    flags = {f"--{name.replace('_', '-')}": value for name, value in options.items()}
+    return main([command, *(flag if value is True else f"{flag}={value}" for flag, value in flags.items())])
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +25,10 @@ def folder(spark, odd_dir, tmp_path_factory):
     common = {ours: theirs for theirs, ours in HEADER_ALIASES.items()}
     for name in ("movies_raw", "ratings_raw", "target_users"):
         table = pq.read_table(f"{odd_dir}/{name}.parquet").sort_by("line_no").drop_columns("line_no")
-        pyarrow.csv.write_csv(table.rename_columns([common.get(name, name) for name in table.column_names]), folder / name)
-    assert run("clean", movies=folder / "movies_raw", ratings=folder / "ratings_raw", output_dir=folder, tfidf=True) == 0
+        header = [common.get(column, column) for column in table.column_names]
+        pyarrow.csv.write_csv(table.rename_columns(header), folder / name)
+    raw = {"movies": folder / "movies_raw", "ratings": folder / "ratings_raw"}
+    assert run("clean", **raw, output_dir=folder, tfidf=True) == 0
     assert run("split", ratings=folder / "ratings_cleaned", output_dir=folder) == 0
     return folder
 
@@ -66,7 +68,8 @@ def test_recommend_falls_back_for_a_stranger(fitted_on, capsys):
 def test_export_fills_the_template(spark, folder, fitted_on, inputs):
     assert run("export", **fitted_on, model="knn", template=folder / "target_users", output_dir=folder) == 0
     saved = csv_records(current_path(spark, str(folder / "recommendation_titles")))
-    assert [int(record["user_id"]) for record in saved] == [user for _, user in sorted(inputs.table("target_users").collect())]
+    template = sorted(inputs.table("target_users").collect())
+    assert [int(record["user_id"]) for record in saved] == [row.user_id for row in template]
 
 
 def test_tune_saves_the_best_result(folder, fitted_on, tmp_path, capsys):

@@ -78,11 +78,16 @@ def test_routing_deltas_equal_brute_force(spark, odd_dir, world):
 def test_the_routing_study_trains_without_the_cold_cohort(spark, odd_dir):
     split = cold_cohort_split(spark, odd_dir).collect()
     train, known, cold = (
-        {row[:2]: row.rating for row in split if row.split == name} for name in ("train", "validation_known", "validation_cold")
+        {row[:2]: row.rating for row in split if row.split == name}
+        for name in ("train", "validation_known", "validation_cold")
     )
     world = World(train, known | cold, rows_of(odd_dir, "movies"))
     rows = {row[:2]: row for row in queries.routing_comparison(spark, odd_dir).collect()}
-    modes = {"normal_known_only": (known, None), "routed_known_only": (known, ()), "routed_known_plus_cold": (known | cold, ())}
+    modes = {
+        "normal_known_only": (known, None),
+        "routed_known_only": (known, ()),
+        "routed_known_plus_cold": (known | cold, ()),
+    }
     assert len(rows) == 6
     for mode, (holdout, injected) in modes.items():
         assert rows["knn", mode].validation_rows == rows["factor", mode].validation_rows == len(holdout)
@@ -115,13 +120,14 @@ def test_influence_is_the_change_in_error_without_the_feature(spark, inputs, odd
 def test_influence_on_a_ranking_metric_has_the_opposite_sign(inputs, train, monkeypatch):
     monkeypatch.setattr(influence, "FITS_AT_ONCE", 2)
     catalog = Catalog(train.movies.selectExpr("movie_id", "if(pmod(movie_id, 7) > 3, 'Saga', 'Farce') AS genres"))
-    table = influence.feature_influence(Evaluator(train, catalog), inputs.holdout(), "ndcg_at_k", HybridSettings(epochs=5))
+    evaluator = Evaluator(train, catalog)
+    table = influence.feature_influence(evaluator, inputs.holdout(), "ndcg_at_k", HybridSettings(epochs=5))
     rows = {row.feature_name: row for row in table.collect()}
     assert len(rows) == 3
     assert all(row.influence_score == row.baseline_metric_value - row.ablated_metric_value for row in rows.values())
     assert (rows["release_year"].movie_count, rows["release_year"].influence_direction) == (0, "neutral")
     with pytest.raises(ValueError, match="unknown metric"):
-        influence.feature_influence(Evaluator(train, catalog), inputs.holdout(), "novelty_at_k")
+        influence.feature_influence(evaluator, inputs.holdout(), "novelty_at_k")
 
 
 class OneMovieModel(Recommender):
@@ -146,7 +152,8 @@ class OneMovieModel(Recommender):
 def test_a_model_of_ones_own_can_be_routed_and_measured(inputs, train, catalog, world):
     router = Router(OneMovieModel(train), ColdStartRanker(train, catalog), RoutingSettings(injection_probability=0))
     row = Evaluator(train, catalog).evaluate_routed(router, inputs.holdout()).first()
-    lists = {user: [901] if len(world.seen(user)) > 1 else movies_of(world.blended_list(user)) for user, _ in world.holdout}
+    users = {user for user, _ in world.holdout}
+    lists = {user: [901] if len(world.seen(user)) > 1 else movies_of(world.blended_list(user)) for user in users}
     predictions = [(*pair, rating, 4, 0) for pair, rating in world.holdout.items()]
     assert metrics_of(row) == pytest.approx(prediction_metrics(predictions) | world.list_metrics(lists))
 

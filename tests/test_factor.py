@@ -44,7 +44,8 @@ def test_predictions_follow_the_parameters_also_for_unknown_ids(spark, odd_dir,
     rows = queries.factor_predict(spark, odd_dir).collect()
     assert {(row.user_id, row.movie_id): row.true_rating for row in rows} == world.holdout
     assert [row.predicted_rating for row in rows] == pytest.approx([clip(fit.estimate(*row[:2])) for row in rows])
-    assert [row[3:5] for row in rows] == [(row.user_id in world.by_user, row.movie_id in world.by_movie) for row in rows]
+    assert all(row.known_user == (row.user_id in world.by_user) for row in rows)
+    assert all(row.known_movie == (row.movie_id in world.by_movie) for row in rows)
 
 
 def test_lists_equal_brute_force(spark, odd_dir, fit, world):
@@ -96,7 +97,8 @@ def test_the_model_beats_the_mean_on_the_supplied_tables(spark, supplied):
     assert all(len(near[user]) == 10 and near[user][-1][1] >= entries[-1][1] - 0.001 for user, entries in exact.items())
     by_length = sorted(world.by_user, key=lambda user: len(world.seen(user)))
     for user in by_length[:5] + by_length[-15:]:
-        assert_same_lists({0: exact[user]}, {0: world.best(user, world.by_movie, lambda m: clip(fit.estimate(user, m)))})
+        scores = {movie: clip(fit.estimate(user, movie)) for movie in world.by_movie}
+        assert_same_lists({user: exact[user]}, {user: world.best(user, scores, scores.get)})
 
 
 def test_every_baseline_bias_is_at_its_best_given_the_others(spark, odd_dir, world):

@@ -19,7 +19,8 @@ def test_the_wide_table_holds_exactly_the_long_features(spark, inputs, odd_dir):
 
 
 def test_feature_columns_that_are_no_numbers_count_as_zero(spark):
-    movies = frame(spark, "movie_id bigint, genre_Saga string, release_year string", [(1, "1", "2000.0"), (2, "?", None)])
+    rows = [(1, "1", "2000.0"), (2, "?", None)]
+    movies = frame(spark, "movie_id bigint, genre_Saga string, release_year string", rows)
     assert sorted(item_features(movies).collect()) == [(1, "onehot", "genre_Saga", 1), (1, "year", "release_year", 1)]
 
 

@@ -30,8 +30,9 @@ def test_ids_are_cut_toward_zero_and_keep_all_64_bits(spark, ansi):
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    broken = ["9223372036854775808", "1e19", "1e999999999", "7d", "7f", "0x7", "7,0", "１２", "7\xa0", ".", "e1", " ", "7 7"]
-    expected |= dict.fromkeys(broken)
+    too_large = ["9223372036854775808", "1e19", "1e999999999"]
+    broken = ["7d", "7f", "0x7", "7,0", "１２", "7\xa0", ".", "e1", " ", "7 7"]
+    expected |= dict.fromkeys(too_large + broken)
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parsing.parse_id, expected) == expected
 
@@ -49,19 +50,21 @@ def test_missing_markers_match_exactly(spark):
 def test_only_a_final_year_leaves_the_title(spark):
     expected = {
         "Heat(1995)": (1995, "Heat"),
-        "　Twice (1990) (1995)\xa0\n": (1995, "Twice (1990)"),
+        "\u3000Twice (1990) (1995)\xa0\n": (1995, "Twice (1990)"),
         "(0042)": (42, ""),
         "Late (1999) [restored]": (None, "Late (1999) [restored]"),
         "Wide (１９９９)": (None, "Wide (１９９９)"),
     }
-    assert evaluate(spark, lambda title: F.struct(text.release_year(title), text.bare_title(title)), expected) == expected
+    parts = evaluate(spark, lambda title: F.struct(text.release_year(title), text.bare_title(title)), expected)
+    assert parts == expected
 
 
 def test_the_three_readings_of_genres_differ(spark):
     messy, blank = "Saga| saga\xa0||Saga|(no genres listed)", "(no genres listed)"
     assert evaluate(spark, text.genre_pieces, [messy, blank]) == {messy: ["Saga", " saga\xa0", blank], blank: [blank]}
     assert evaluate(spark, text.genre_terms, [messy, blank]) == {messy: ["saga"] * 3, blank: []}
-    assert evaluate(spark, text.genre_set, [messy, blank, None]) == {messy: ["Saga", "saga", blank], blank: [], None: []}
+    assert evaluate(spark, text.genre_set, [messy, blank]) == {messy: ["Saga", "saga", blank], blank: []}
+    assert evaluate(spark, text.genre_set, [None]) == {None: []}
 
 
 def test_case_order_and_repeats_of_preferences_do_not_matter(spark):

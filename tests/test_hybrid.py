@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ class Fit:
         years = {movie: re.search(r"\(([0-9]{4})\)\s*\Z", title) for movie, title in world.titles.items()}
         years = {movie: int(found[1]) if found else 0 for movie, found in years.items()}
         low, high = min(years.values()), max(years.values())
-        self.features = {movie: {f"genre_{piece}": 1.0 for piece in sorted(pieces)} for movie, pieces in world.pieces.items()}
+        self.features = {movie: {f"genre_{piece}": 1.0 for piece in sorted(world.pieces[movie])} for movie in years}
         for movie, year in years.items():
             self.features[movie] |= {"release_year": (year - low) / (high - low)} if year > low else {}
         zero = 0 * self._vector(*next(iter(self.rows)))
@@ -65,14 +66,16 @@ def test_users_with_examples_and_all_features_get_parameters(fit, examples):
 
 def test_ratings_lie_on_the_least_squares_line_of_the_training_scores(spark, odd_dir, fit, world, examples):
     rows = queries.hybrid_predict(spark, odd_dir).collect()
-    assert {row[:2] for row in rows} == {(user, movie) for user, movie in world.holdout if user in fit.users and movie in fit.movies}
+    known = [(user, movie) for user, movie in world.holdout if user in fit.users and movie in fit.movies]
+    assert sorted(row[:2] for row in rows) == sorted(known)
     assert [row.predicted_score for row in rows] == pytest.approx([fit.score(*row[:2]) for row in rows])
     line = np.poly1d(np.polyfit([fit.score(*pair) for pair in examples], list(examples.values()), 1))
-    assert [row.predicted_rating for row in rows] == pytest.approx([clip(line(row.predicted_score)) for row in rows], abs=1e-9)
+    on_the_line = [clip(line(row.predicted_score)) for row in rows]
+    assert [row.predicted_rating for row in rows] == pytest.approx(on_the_line, abs=1e-9)
 
 
 def test_lists_equal_brute_force_and_equal_movies_tie(spark, odd_dir, fit, world):
-    expected = {user: world.best(user, fit.movies, lambda movie: fit.score(user, movie), tie=str) for user in fit.users}
+    expected = {user: world.best(user, fit.movies, partial(fit.score, user), tie=str) for user in fit.users}
     assert_same_lists(lists_by(queries.hybrid_top_n(spark, odd_dir)), expected)
 
 
@@ -81,7 +84,7 @@ def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, trai
         model = HybridModel(train, catalog)
         lists = lists_by(model.recommend(wanting(model.known_users(), 1000)))
     assert Fit(model.parameters().drop("variant"), world).rows == fit.rows
-    expected = {user: world.best(user, fit.movies, lambda movie: fit.score(user, movie), 1000, str) for user in fit.users}
+    expected = {user: world.best(user, fit.movies, partial(fit.score, user), 1000, str) for user in fit.users}
     assert_same_lists(lists, expected)
 
 
@@ -125,7 +128,9 @@ def test_calibrated_ratings_are_no_worse_than_the_mean(spark, supplied):
     assert error <= 1.03 * rmse(world.mean - row.true_rating for row in rows)
 
 
-@pytest.mark.parametrize(("movie", "message"), [((123456, "A (1990)", "Saga"), "no rating"), ((901, "A", "|"), "no genre")])
+@pytest.mark.parametrize(
+    ("movie", "message"), [((123456, "A (1990)", "Saga"), "no rating"), ((901, "A", "|"), "no genre")]
+)
 def test_a_fit_needs_examples_and_features(spark, train, movie, message):
     with pytest.raises(DataCheckError, match=message):
         HybridModel(train, Catalog(frame(spark, "movies", [movie])))

@@ -31,7 +31,8 @@ def test_similarities_are_exact_however_they_are_summed(spark, train, world, mon
     monkeypatch.setattr(similarity, "_WORKING_SET", 64)
     with configured(spark, {GROUP_ROWS_KEY: group_rows}):
         pairs = similarity.item_similarity(train, list(similarity.MEASURES)).collect()
-    co_raters = {(a, b): len(world.by_movie[a].keys() & world.by_movie[b]) for a, b in combinations(sorted(world.by_movie), 2)}
+    raters = world.by_movie
+    co_raters = {(a, b): len(raters[a].keys() & raters[b].keys()) for a, b in combinations(sorted(raters), 2)}
     assert sorted(row[:3] for row in pairs) == [(*pair, count) for pair, count in co_raters.items() if count]
     for measure in similarity.MEASURES:
         assert [row[measure] for row in pairs] == pytest.approx([world.similarity(*row[:2], measure) for row in pairs])

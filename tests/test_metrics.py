@@ -13,7 +13,9 @@ from matinee.operators.ratings import RatingSet
 from matinee.session import BROADCAST_BYTES_KEY
 from tests.helpers import assert_same_table, configured, frame
 
-PREDICTIONS = "model string, user_id bigint, movie_id bigint, true_rating double, predicted_rating double, predicted_score double"
+PREDICTIONS = (
+    "model string, user_id bigint, movie_id bigint, true_rating double, predicted_rating double, predicted_score double"
+)
 
 
 def test_errors_are_means_over_rows(spark):
@@ -41,13 +43,15 @@ def test_calibration_clips_and_is_flat_for_constant_scores(spark):
 
 
 def test_list_metrics_of_a_catalogue_with_feature_columns(spark):
-    movies = frame(spark, "movie_id int, genre_Saga int, `genre_(no genres listed)` int", [(1, 1, 0), (2, 1, 1), (3, 0, 1)])
+    indicators = [(1, 1, 0), (2, 1, 1), (3, 0, 1)]
+    movies = frame(spark, "movie_id int, genre_Saga int, `genre_(no genres listed)` int", indicators)
     ratings = frame(spark, "user_id int, movie_id int, rating double", [(7, 1, 4), (8, 1, 4), (8, 2, 4), (8, 9, 4)])
     lists = frame(spark, "model string, user_id bigint, movie_ids array<bigint>", [("m", 7, [2, 3]), ("m", 9, [1])])
     measured = Evaluator(RatingSet.of(ratings), Catalog(movies)).measure_lists(lists, ["model"])
     cosine = 0.5**0.5
     distance = (1 - cosine + 1) / 2
-    assert measured.select(*LIST_METRICS).first() == pytest.approx((5 / 3, 1 - cosine, 2 / 3, cosine, distance, distance))
+    expected = 5 / 3, 1 - cosine, 2 / 3, cosine, distance, distance
+    assert measured.select(*LIST_METRICS).first() == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("tfidf", [False, True])

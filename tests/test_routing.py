@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from matinee.models.base import wanting
 from matinee.models.cold_start import BLENDED, COVERAGE, ColdStartRanker
 from matinee.models.families import fit_router
 from matinee.models.popularity import BlendSettings
@@ -40,11 +41,11 @@ def router(family, train, catalog):
 
 
 @pytest.fixture(scope="module")
-def expect(spark, router, world):
+def expect(router, world):
     """The source and list that a request must get, given whether it was chosen for an injection."""
     strategy = router.model.fallback_strategy
     fallback = world.blended_list if strategy == BLENDED else world.coverage_list
-    personal = lists_by(router.model.recommend(frame(spark, "user_id bigint, top_n int", [(u, 999) for u in world.by_user])))
+    personal = lists_by(router.model.recommend(wanting(router.model.known_users(), 999)))
 
     def answer(user, top_n, preferences, chosen):
         if top_n < 1:
@@ -64,7 +65,7 @@ def test_fallback_lists_equal_a_plain_loop(spark, train, catalog, world, request
     asked = [(key, *request[:2], sorted(request[2]), popular[: key % 7 : 2]) for key, request in requests.items()]
     schema = "request_id bigint, user_id bigint, top_n int, preferences array<string>, offered array<bigint>"
     loop = world.blended_list if strategy == BLENDED else world.coverage_list
-    expected = {key: loop(user, top_n, set(wishes), offered) for key, user, top_n, wishes, offered in asked if top_n > 0}
+    expected = {key: loop(user, n, set(wishes), offered) for key, user, n, wishes, offered in asked if n > 0}
     lists = ColdStartRanker(train, catalog).recommend(frame(spark, schema, asked), strategy)
     assert_same_lists(lists_by(lists, "request_id"), expected)
 
@@ -79,7 +80,8 @@ def test_equal_ratings_give_every_movie_the_full_score(train, catalog):
 def test_every_request_takes_its_route(inputs, router, requests, expect, probability):
     answers = replace(router, settings=RoutingSettings(injection_probability=probability)).answer(inputs.requests())
     expected = {key: expect(*request, probability) for key, request in requests.items()}
-    assert dict(answers.select("request_id", "source").collect()) == {key: source for key, (source, _) in expected.items()}
+    sources = dict(answers.select("request_id", "source").collect())
+    assert sources == {key: source for key, (source, _) in expected.items()}
     assert_same_lists(lists_by(answers, "request_id"), {key: entries for key, (_, entries) in expected.items()})
 
 

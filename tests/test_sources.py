@@ -11,7 +11,8 @@ from matinee.sources.versions import KeyedTable, finished_versions
 from tests.helpers import csv_records, frame
 
 # Awkward texts, made up for the test.
-TEXTS = ["a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "end\r", "\n", "  both  ", "\t", "\\", '\\"', "#x", "🎬", "NA"]
+TEXTS = ["a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "end\r", "\n", "  both  ", "\t"]
+TEXTS += ["\\", '\\"', "#x", "🎬", "NA"]
 
 
 def test_text_reads_back_equal(spark, tmp_path):
@@ -23,7 +24,7 @@ def test_text_reads_back_equal(spark, tmp_path):
 
 
 def test_columns_are_found_by_name_and_by_alias(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("﻿rating,note,movieId,userId\r\n4.5,hi,7,1\r\n", encoding="utf-8")
+    (tmp_path / "ratings.csv").write_text("\ufeffrating,note,movieId,userId\r\n4.5,hi,7,1\r\n", encoding="utf-8")
     ratings = csv.read_ratings(spark, str(tmp_path / "ratings.csv"))
     assert ratings.first().asDict() == {"user_id": 1, "movie_id": 7, "rating": 4.5, "rated_at": 0}
 
@@ -45,7 +46,8 @@ def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
 
 def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
     for name, users in {"b.csv": range(500, 3, -1), "a.csv": [9, 1], "c.csv": [2]}.items():
-        (tmp_path / name).write_text("userId,recommendation1,recommendation2\n" + "".join(f"{user},,\n" for user in users))
+        lines = ["userId,recommendation1,recommendation2", *(f"{user},," for user in users)]
+        (tmp_path / name).write_text("\n".join(lines))
     numbered = csv.read_template(spark, str(tmp_path)).select("line_no", "user_id")
     assert sorted(numbered.collect()) == list(enumerate([9, 1, *range(500, 3, -1), 2], start=1))
 

@@ -51,7 +51,8 @@ def test_a_cap_leaves_all_other_histories_whole(spark, supplied):
 def test_the_cold_cohort_leaves_training_entirely(spark, supplied):
     world = World.read(supplied("sf0.01"))
     by_user = sizes(queries.cold_cohort_split(spark, supplied("sf0.01")))
-    cold, known = ([labels for labels in by_user.values() if labels[name]] for name in ("validation_cold", "validation_known"))
+    cold = [labels for labels in by_user.values() if labels["validation_cold"]]
+    known = [labels for labels in by_user.values() if labels["validation_known"]]
     assert {user: labels.total() for user, labels in by_user.items()} == {
         user: len(seen) for user, seen in world.by_user.items() if len(seen) >= 2
     }

@@ -62,10 +62,12 @@ def test_best_results_are_read_back_from_their_files(spark, odd_dir, knn_trials)
     rows = {row.model_name: row for row in queries.grid_search_best_results(spark, odd_dir).collect()}
     assert rows.keys() == {"knn", "factor", "hybrid"}
     assert rows["knn"].trial_ndcg == pytest.approx([trial["ndcg_at_k"] for trial in knn_trials[:3]])
-    assert KnnSettings(**json.loads(rows["knn"].best_parameters)) == KnnSettings(*KNN_GRID[rows["knn"].best_trial_index - 1])
+    best = KnnSettings(*KNN_GRID[rows["knn"].best_trial_index - 1])
+    assert json.loads(rows["knn"].best_parameters) == vars(best)
     for row in rows.values():
         rounded = [round(value, 9) for value in row.trial_ndcg]
-        assert (row.metric_name, row.trials_run, row.best_trial_index) == ("ndcg_at_k", 3, rounded.index(max(rounded)) + 1)
+        assert (row.metric_name, row.trials_run) == ("ndcg_at_k", 3)
+        assert row.best_trial_index == rounded.index(max(rounded)) + 1
         assert row.ndcg_at_k == row.trial_ndcg[row.best_trial_index - 1]
 
 
@@ -79,7 +81,8 @@ def test_a_search_in_two_sittings_equals_one_without_a_stop(spark, odd_dir, knn_
 def test_only_finished_trials_of_the_same_inputs_are_reused(spark, inputs, train, catalog, tmp_path):
     def search(list_size=10):
         evaluator = Evaluator(train, catalog, MetricSettings(list_size))
-        return GridSearch(evaluator, inputs.holdout(), str(tmp_path), SearchSettings(["knn"], max_trials=2, trials_at_once=1))
+        settings = SearchSettings(["knn"], max_trials=2, trials_at_once=1)
+        return GridSearch(evaluator, inputs.holdout(), str(tmp_path), settings)
 
     assert search().run_trials("knn") == [1, 2]
     max(tmp_path.glob("knn/trials-*/*/_SUCCESS")).unlink()

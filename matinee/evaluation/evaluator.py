@@ -15,7 +15,7 @@ from matinee.evaluation.prediction_metrics import (
     rmse,
 )
 from matinee.models.base import Recommender, wanting
-from matinee.models.router import FALLBACK, Router, decide_routes, requests_of
+from matinee.models.router import Router, requests_of
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.session import concurrently
@@ -49,33 +49,31 @@ class Evaluator:
 
     def evaluate(self, model: Recommender, holdout: DataFrame) -> DataFrame:
         """Measure each ``variant`` of a model alone, on the ``list_users`` of the holdout whom it knows."""
-        holdout, _ = concurrently(
-            self.train.spark, lambda: self._of_known_users(model, holdout), lambda: self.genre_space
-        )
+        holdout = self._stored(self._of_known_users(model, holdout))
         users = wanting(holdout, self.settings.list_size)
-        counts = users.selectExpr("count(*) AS list_users")
-        return self._evaluate(model, holdout, lambda: model.recommend(users), counts)
+        return self._evaluate(model, holdout, lambda: model.recommend(users), "count(*) AS list_users")
 
     def evaluate_routed(self, router: Router, holdout: DataFrame) -> DataFrame:
         """Measure a model as it is served, with fallback and injection, on all holdout users.
 
         ``fallback_users`` counts those whose history is too short for a personal list.
         """
-        holdout = holdout.where(F.lit(self.train.size > 0))
-        holdout, _ = concurrently(self.train.spark, lambda: materialize(holdout, "holdout"), lambda: self.genre_space)
+        holdout = self._stored(holdout.where(F.lit(self.train.size > 0)))
         requests = requests_of(holdout, self.settings.list_size)
-        counts = decide_routes(requests, self.train.rows, router.settings).agg(
-            F.count("*").alias("list_users"), F.count_if(F.col("route") == FALLBACK).alias("fallback_users")
-        )
         metrics = self._evaluate(
-            router.model, holdout, lambda: router.answer(requests).withColumn("variant", F.lit(0)), counts
+            router.model,
+            holdout,
+            lambda: router.answer(requests).withColumn("variant", F.lit(0)),
+            "count(*) AS list_users",
+            f"count_if(history_size < {router.settings.min_history}) AS fallback_users",
         )
         return metrics.where("variant = 0")
 
     def evaluate_metric(self, model: Recommender, holdout: DataFrame, metric: str) -> DataFrame:
         """``variant, value`` of one prediction metric as :meth:`evaluate` gives it, without making lists."""
         require_choice("metric", metric, PREDICTION_METRICS)
-        predictions = predict_holdout(model, self.train, self._of_known_users(model, holdout))
+        holdout = materialize(self._of_known_users(model, holdout), "holdout")
+        predictions = predict_holdout(model, self.train, holdout)
         if metric in ERROR_METRICS:
             values = error_metrics(predictions, _VARIANT)
         else:
@@ -103,22 +101,30 @@ class Evaluator:
 
     def measure_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the list metrics per key."""
-        stored, space = concurrently(
-            self.train.spark,
-            lambda: materialize(lists.select(*keys, "user_id", "movie_ids"), "lists"),
-            lambda: self.genre_space,
-        )
-        genres = space.metrics(stored, keys, self.train.rows)
-        return materialize(popularity_metrics(stored, keys, self.train).join(genres, list(keys)), "list-metrics")
+        return self._measure_stored_lists(self._stored(lists.select(*keys, "user_id", "movie_ids")), keys)
+
+    def _measure_stored_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+        genres = self.genre_space.metrics(lists, keys, self.train.rows)
+        return materialize(popularity_metrics(lists, keys, self.train).join(genres, list(keys)), "list-metrics")
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Store rows, and meanwhile get the genre vectors ready."""
+        return concurrently(self.train.spark, lambda: materialize(rows, "measured"), lambda: self.genre_space)[0]
 
     def _evaluate(
-        self, model: Recommender, holdout: DataFrame, make_lists: Callable[[], DataFrame], user_counts: DataFrame
+        self, model: Recommender, holdout: DataFrame, make_lists: Callable[[], DataFrame], *list_counts: str
     ) -> DataFrame:
-        of_lists, of_predictions, counts = concurrently(
+        """Measure predictions and lists side by side; ``list_counts`` are SQL aggregates over the lists."""
+
+        def measure_lists() -> list:
+            lists = self._stored(make_lists().drop("scores", "base_movie_ids"))
+            counts = lists.where("variant = 0").selectExpr(*list_counts)
+            return concurrently(self.train.spark, lambda: self._measure_stored_lists(lists, _VARIANT), counts.first)
+
+        (of_lists, counts), of_predictions = concurrently(
             self.train.spark,
-            lambda: self.measure_lists(make_lists(), _VARIANT),
+            measure_lists,
             lambda: self.measure_predictions(predict_holdout(model, self.train, holdout), _VARIANT),
-            user_counts.first,
         )
         counts = {name: F.lit(count).cast("bigint") for name, count in counts.asDict().items()}
         return combine_metrics(self._variants(model).withColumns(counts), of_predictions, of_lists)
@@ -129,7 +135,7 @@ class Evaluator:
         return ranking_metrics(predictions, keys, self.settings, truths)
 
     def _of_known_users(self, model: Recommender, holdout: DataFrame) -> DataFrame:
-        return materialize(holdout.join(model.known_users(), "user_id", "left_semi"), "holdout")
+        return holdout.join(model.known_users(), "user_id", "left_semi")
 
     def _variants(self, model: Recommender) -> DataFrame:
         return self.train.spark.range(0, len(model.variants), numPartitions=1).selectExpr("int(id) AS variant")

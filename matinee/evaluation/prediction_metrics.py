@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import VALID_RATINGS, is_finite, ratio
+from matinee.functions.numeric import VALID_RATINGS, is_finite, ratio, steady_mean
 from matinee.operators.lists import DEFAULT_LIST_SIZE
 from matinee.operators.ordering import top_per_group
 from matinee.operators.ratings import PAIR
@@ -41,7 +41,7 @@ def usable_predictions(log: DataFrame) -> DataFrame:
 def rmse(prediction: Column) -> Column:
     """The aggregate root mean squared difference between ``prediction`` and the true rating."""
     error = prediction - F.col("true_rating")
-    return F.sqrt(F.avg(error * error))
+    return F.sqrt(steady_mean(error * error))
 
 
 def error_metrics(predictions: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -50,7 +50,7 @@ def error_metrics(predictions: DataFrame, keys: Sequence[str], *extra: Column) -
     return predictions.groupBy(*keys).agg(
         F.count("*").alias("scored_rows"),
         rmse(prediction).alias("rmse_value"),
-        F.avg(F.abs(prediction - F.col("true_rating"))).alias("mae_value"),
+        steady_mean(F.abs(prediction - F.col("true_rating"))).alias("mae_value"),
         *extra,
     )
 
@@ -86,7 +86,7 @@ def ranking_metrics(
         .agg(
             F.count("*").alias("user_count"),
             (F.avg("hits") / k).alias("precision_at_k"),
-            F.avg(ratio(F.col("hits"), F.col("count"))).alias("recall_at_k"),
-            F.avg(F.least(ratio(F.col("gain"), F.col("ideal")), F.lit(1.0))).alias("ndcg_at_k"),
+            steady_mean(ratio(F.col("hits"), F.col("count"))).alias("recall_at_k"),
+            steady_mean(F.least(ratio(F.col("gain"), F.col("ideal")), F.lit(1.0))).alias("ndcg_at_k"),
         )
     )

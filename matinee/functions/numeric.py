@@ -59,6 +59,21 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def steady_sum(value: Column) -> Column:
+    """An aggregate sum whose last digits do not move with the order of the rows.
+
+    The leading bits of the values add up exactly, and the rounding errors of the small remainders stay far
+    below the last digit of the total.
+    """
+    leading = F.rint(value * 2**12) / 2**12
+    return F.sum(leading) + F.sum(value - leading)
+
+
+def steady_mean(value: Column) -> Column:
+    """The mean by :func:`steady_sum`; null without values."""
+    return F.try_divide(steady_sum(value), F.count(value))
+
+
 def min_max(value: Column, low: Column, high: Column, constant: float) -> Column:
     """Scale a value from ``low``..``high`` to 0..1; ``constant`` when the two bounds coincide."""
     return F.when(high - low > NEGLIGIBLE, (value - low) / (high - low)).otherwise(constant)

@@ -7,7 +7,9 @@ the blocks that need them beyond it.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
-from matinee.session import broadcast_limit
+from matinee.session import broadcast_limit, shuffled
 from matinee.sources.scratch import materialize
 
+Step = Callable[[int, int, pa.Buffer, np.ndarray], Iterable[pa.RecordBatch]]
+
 REPORT_SCHEMA = "run int, block int, part int, keys array<bigint>, sums binary"
 
+_BLOCK = ["run", "block"]
 _AVERAGE_SCHEMA = "run int, key bigint, vector array<float>"
 # The reports of this many blocks are added up in one task.
 _FAN_IN = 64
@@ -35,75 +40,103 @@ def report(run: int, block: int, keys: np.ndarray, sums: np.ndarray, part: int =
     return pa.record_batch(columns | {"sums": [sums.astype(np.float32).tobytes()]})
 
 
-class Averages:
-    """The shared parameters after one pass over all blocks.
+class Averages(ABC):
+    """The shared parameters after one pass over ``blocks``: a row per run and block, with its report and state."""
 
-    Args:
-        blocks: One row per run and block, with its report and its ``state``.
-        count: The number of blocks in each run.
-        size_bytes: An upper bound on the size of all runs' shared parameters.
-    """
+    # How many passes may build on each other's cached blocks before their lineage is cut.
+    passes_per_checkpoint: ClassVar[int]
 
-    def __init__(self, blocks: DataFrame, count: int, size_bytes: int) -> None:
+    def __init__(self, blocks: DataFrame) -> None:
         self._blocks = blocks
-        self._spark = blocks.sparkSession
-        self._broadcast = self._stored = None
-        limit = broadcast_limit(self._spark)
-
-        reports, parts = blocks.drop("state"), math.ceil(min(count, _FAN_IN) * size_bytes / limit)
-        if parts > 1:
-            reports = reports.mapInArrow(lambda batches: _split(batches, parts), REPORT_SCHEMA)
-        while count > 1 and count * size_bytes > limit:
-            groups = reports.withColumn("parent", F.expr(f"block DIV {_FAN_IN}")).groupBy("run", "parent", "part")
-            reports, count = groups.applyInArrow(_merge, REPORT_SCHEMA), math.ceil(count / _FAN_IN)
-
-        if size_bytes <= limit:
-            collected = reports.toArrow()
-            runs = pc.unique(collected["run"]).to_pylist()
-            self._broadcast = self._spark.sparkContext.broadcast(
-                {run: _average(collected.filter(pc.equal(collected["run"], run))) for run in runs}
-            )
-        else:
-            self._stored = materialize(reports.mapInArrow(_each_average, _AVERAGE_SCHEMA), "averages")
+
+    @abstractmethod
+    def table(self) -> DataFrame:
+        """Store and return ``run, key, vector``."""
+
+    @abstractmethod
+    def apply(self, step: Step, schema: str) -> DataFrame:
+        """Call ``step(run, block, state, averages of its keys)`` for every block of every run."""
+
+    def release(self) -> None:
+        """Free executor memory; a retry can still rebuild this pass from the last checkpoint."""
+        self._blocks.unpersist()
+
+
+def average_blocks(blocks: DataFrame, count: int, size_bytes: int) -> Averages:
+    """Average the reports of ``count`` blocks per run; ``size_bytes`` bounds all runs' shared parameters."""
+    limit = broadcast_limit(blocks.sparkSession)
+    reports, parts = blocks.drop("state"), math.ceil(min(count, _FAN_IN) * size_bytes / limit)
+    if parts > 1:
+        reports = reports.mapInArrow(lambda batches: _split(batches, parts), REPORT_SCHEMA)
+    while count > 1 and count * size_bytes > limit:
+        groups = reports.withColumn("parent", F.expr(f"block DIV {_FAN_IN}")).groupBy("run", "parent", "part")
+        reports, count = groups.applyInArrow(_merge, REPORT_SCHEMA), math.ceil(count / _FAN_IN)
+    return BroadcastAverages(blocks, reports) if size_bytes <= limit else JoinedAverages(blocks, reports)
+
+
+class BroadcastAverages(Averages):
+    """Averages within the broadcast limit; the blocks stay where they are."""
+
+    passes_per_checkpoint = 10
+
+    def __init__(self, blocks: DataFrame, reports: DataFrame) -> None:
+        super().__init__(blocks)
+        collected = reports.toArrow()
+        self._runs = pc.unique(collected["run"]).to_pylist()
+        self._broadcast = blocks.sparkSession.sparkContext.broadcast(
+            {run: _average(collected.filter(pc.equal(collected["run"], run))) for run in self._runs}
+        )
 
     def table(self) -> DataFrame:
-        """``run, key, vector``, in a form that outlasts :meth:`release`."""
-        if self._stored is not None:
-            return self._stored
-        broadcast, runs = self._broadcast, sorted(self._broadcast.value)
+        broadcast, runs = self._broadcast, self._runs
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in (runs[index] for batch in batches for index in arrays.values(batch, "id")):
                 yield _average_rows(run, *broadcast.value[run])
 
-        numbers = self._spark.range(0, len(runs), numPartitions=max(len(runs), 1))
+        numbers = self._blocks.sparkSession.range(0, len(runs), numPartitions=max(len(runs), 1))
         return materialize(numbers.mapInArrow(unpack, _AVERAGE_SCHEMA), "averages")
 
-    def apply(self, step: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Call ``step(run, block, state, averages of its keys)`` for every block of every run."""
-        broadcast, blocks = self._broadcast, self._blocks.drop("sums")
-        if broadcast is None:
-            needed = blocks.select("run", "block", F.explode("keys").alias("key")).join(self._stored, ["run", "key"])
-            in_order = F.flatten(F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"])
-            blocks = blocks.join(needed.groupBy("run", "block").agg(in_order.alias("shared")), ["run", "block"], "left")
-
-        def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                run = row["run"][0].as_py()
-                if broadcast is None:
-                    shared = np.array(row["shared"].flatten())
-                else:
-                    keys, vectors = broadcast.value[run]
-                    shared = vectors[np.searchsorted(keys, arrays.ragged(row, "keys")[0])]
-                yield from step(run, row["block"][0].as_py(), row["state"][0].as_buffer(), shared)
-
-        return blocks.mapInArrow(each_block, schema)
+    def apply(self, step: Step, schema: str) -> DataFrame:
+        broadcast = self._broadcast
+
+        def look_up(row: Batch) -> np.ndarray:
+            keys, vectors = broadcast.value[row["run"][0].as_py()]
+            return vectors[np.searchsorted(keys, arrays.ragged(row, "keys")[0])]
+
+        return _map_blocks(self._blocks.drop("sums"), step, look_up, schema)
 
     def release(self) -> None:
-        """Free executor memory; a retry can still rebuild this pass from the last checkpoint."""
-        self._blocks.unpersist()
-        if self._broadcast is not None:
-            self._broadcast.unpersist()
+        super().release()
+        self._broadcast.unpersist()
+
+
+class JoinedAverages(Averages):
+    """Averages beyond the broadcast limit; each block is joined with those of its own keys."""
+
+    passes_per_checkpoint = 1
+
+    def __init__(self, blocks: DataFrame, reports: DataFrame) -> None:
+        super().__init__(blocks)
+        self._table = materialize(reports.mapInArrow(_each_average, _AVERAGE_SCHEMA), "averages")
+        needed = blocks.select(*_BLOCK, F.explode("keys").alias("key")).join(shuffled(self._table), ["run", "key"])
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"])
+        self._per_block = materialize(needed.groupBy(_BLOCK).agg(in_order.alias("shared")), "block-averages")
+
+    def table(self) -> DataFrame:
+        return self._table
+
+    def apply(self, step: Step, schema: str) -> DataFrame:
+        blocks = self._blocks.select(*_BLOCK, "state").join(shuffled(self._per_block), _BLOCK, "left")
+        return _map_blocks(blocks, step, lambda row: np.array(row["shared"].flatten()), schema)
+
+
+def _map_blocks(blocks: DataFrame, step: Step, shared_of: Callable[[Batch], np.ndarray], schema: str) -> DataFrame:
+    def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield from step(row["run"][0].as_py(), row["block"][0].as_py(), row["state"][0].as_buffer(), shared_of(row))
+
+    return blocks.mapInArrow(each_block, schema)
 
 
 def _rows(batches: Iterable[Batch]) -> Iterator[Batch]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import PREDICTED_RATINGS, RatingScale
+from matinee.functions.numeric import PREDICTED_RATINGS, RatingScale, steady_sum
 from matinee.models.base import Recommender
 from matinee.models.calibration import calibrate, line_columns
 from matinee.models.cold_start import BLENDED
@@ -129,6 +129,8 @@ def _block_rows(examples: DataFrame, movies: DataFrame, features: DataFrame, blo
 
 def _calibration_lines(users: DataFrame) -> DataFrame:
     """The line through all training examples, from the sums that training saved with each user."""
-    score, rating, square, product = (F.sum(name) / F.sum("support") for name in HybridBlock.summary_columns)
+    score, rating, square, product = (
+        steady_sum(F.col(name)) / F.sum("support") for name in HybridBlock.summary_columns
+    )
     line = line_columns(score, rating, square - score * score, product - score * rating)
     return users.groupBy("variant").agg(*line)

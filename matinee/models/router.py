@@ -76,7 +76,8 @@ def decide_routes(requests: DataFrame, ratings: DataFrame, settings: RoutingSett
         .otherwise(FALLBACK)
     )
     may_inject = (route == PERSONALIZED) & (size >= settings.heavy_history)
-    return with_history_size(requests, ratings).withColumns({"route": route, "may_inject": may_inject})
+    asking = ratings.join(requests.select("user_id"), "user_id", "left_semi")
+    return with_history_size(requests, asking).withColumns({"route": route, "may_inject": may_inject})
 
 
 def injections(
@@ -132,8 +133,8 @@ class Router:
     def answer(self, requests: DataFrame) -> DataFrame:
         """One list for each of the distinct requests that has a user.
 
-        Returns ``request_id, user_id, source, is_fallback, movie_ids, scores``, and ``base_movie_ids``
-        with the list as it was before an injection. A user whom the model does not know falls back.
+        Returns ``request_id, user_id, history_size, source, is_fallback, movie_ids, scores``, and in
+        ``base_movie_ids`` the list as it was before an injection. A user whom the model does not know falls back.
         """
         strategy = self.model.fallback_strategy
         routed = self._with_model_lists(requests)
@@ -146,6 +147,7 @@ class Router:
         return routed.join(extra, "request_id", "left").select(
             "request_id",
             "user_id",
+            "history_size",
             source.alias("source"),
             is_fallback.alias("is_fallback"),
             _ending_in_extra("movie_ids").alias("movie_ids"),
@@ -167,6 +169,7 @@ class Router:
         routed = decided.join(shuffled(lists), "user_id", "left").select(
             "request_id",
             "user_id",
+            "history_size",
             "top_n",
             "preferences",
             F.when(unknown, FALLBACK).otherwise(F.col("route")).alias("route"),

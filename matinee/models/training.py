@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.numeric import array_literal
-from matinee.models.averaging import REPORT_SCHEMA, Averages, report
+from matinee.models.averaging import REPORT_SCHEMA, Averages, average_blocks, report
 from matinee.session import concurrently, parallelism
 from matinee.sources.scratch import checkpoint, materialize
 
 # Blocks come in multiples of this, so that small inputs are also trained in parallel.
 _BLOCK_MULTIPLE = 8
-# A lost executor costs at most this many passes.
-_CHECKPOINT_PASSES = 10
 _PARTITIONS_PER_CORE = 16
 
 _STATE_SCHEMA = f"{REPORT_SCHEMA}, state binary"
@@ -116,8 +114,8 @@ def fit_blocks(
         for index in range(max(snapshots) + 1):
             if previous is not None:
                 state = previous.apply(partial(tasks.resume, index=index), _STATE_SCHEMA)
-            state = state.persist() if index % _CHECKPOINT_PASSES else checkpoint(state)
-            averages = Averages(state, blocks, size_bytes)
+            state = state.persist() if previous and index % previous.passes_per_checkpoint else checkpoint(state)
+            averages = average_blocks(state, blocks, size_bytes)
             if previous is not None:
                 previous.release()
             if index in snapshots:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import VALID_RATINGS
+from matinee.functions.numeric import VALID_RATINGS, steady_sum
 from matinee.sources.scratch import materialize
 from matinee.validation import require_columns
 
@@ -66,7 +66,7 @@ class RatingSet:
         rows = materialize(rows, "ratings")
         movies = materialize(movie_totals(rows), "movie-totals")
         size, movie_count, largest, total = movies.agg(
-            F.sum("rating_count"), F.count("*"), F.max("rating_count"), F.sum("rating_sum")
+            F.sum("rating_count"), F.count("*"), F.max("rating_count"), steady_sum(F.col("rating_sum"))
         ).first()
         return cls(rows, movies, size or 0, movie_count, largest or 0, total / size if size else 0.0)
 
@@ -94,7 +94,7 @@ def with_history_size(users: DataFrame, ratings: DataFrame) -> DataFrame:
 def movie_totals(ratings: DataFrame) -> DataFrame:
     """``movie_id, rating_count, rating_sum`` of every rated movie."""
     return ratings.groupBy("movie_id").agg(
-        F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")
+        F.count("*").alias("rating_count"), steady_sum(F.col("rating")).alias("rating_sum")
     )
 
 

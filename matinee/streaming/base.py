@@ -50,6 +50,10 @@ class StreamJob(ABC):
         """The streaming part of the job, ahead of its sink."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What is kept of a batch for :meth:`apply_batch`."""
+        return batch
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Save what one batch changes; calling this again with the same batch changes nothing."""
@@ -61,4 +65,4 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         """Store the batch first: that commits Spark's own state even if the batch's version is finished."""
         with scratch_scope(self.spark):
-            self.apply_batch(materialize(batch, "batch", self.spark), number)
+            self.apply_batch(materialize(self.condense(batch), "batch", self.spark), number)

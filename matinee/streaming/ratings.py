@@ -10,43 +10,61 @@ from pyspark.sql import functions as F
 from matinee.models.popularity import BlendSettings, Prior
 from matinee.models.router import RoutingSettings
 from matinee.operators.cleaning import clean_ratings
-from matinee.operators.ratings import current_ratings
+from matinee.operators.ratings import PAIR, current_ratings
 from matinee.plans.merging import RatingTable
+from matinee.sources.tables import SCHEMAS
 from matinee.sources.versions import KeyedTable
 from matinee.streaming.base import StreamJob
 
 
 class CleanRatingStream(StreamJob):
-    """Cleans raw ratings as they arrive and keeps the latest valid one per user and movie."""
+    """Cleans raw ratings as they arrive and keeps the latest valid one per user and movie.
+
+    The batch cleaning rules run unchanged as a streaming aggregate, so a batch touches only its own pairs.
+    """
 
     source_table = "ratings_raw"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, state_dir: str, movies: DataFrame) -> None:
         super().__init__(spark, state_dir)
         self._movies = movies
-        self._ratings = RatingTable(spark, f"{state_dir}/ratings")
+        self._ratings = KeyedTable(spark, f"{state_dir}/ratings", SCHEMAS["ratings"], PAIR)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean_ratings(stream, self._movies)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self._ratings.merge(clean_ratings(batch, self._movies), number)
+        self._ratings.upsert(batch, number)
 
     def result(self) -> DataFrame:
         return self._ratings.read()
 
 
-class MovieScoreStream(StreamJob):
-    """Keeps every movie's count, mean and Bayesian score current; a batch moves the prior of them all."""
+class _RatingChangeStream(StreamJob):
+    """A job that derives its table from what each batch changes in the stored current ratings."""
 
     source_table = "ratings"
 
+    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+        super().__init__(spark, state_dir)
+        self._ratings = RatingTable(spark, f"{state_dir}/ratings")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return current_ratings(batch)
+
+
+class MovieScoreStream(_RatingChangeStream):
+    """Keeps every movie's count, mean and Bayesian score current; a batch moves the prior of them all."""
+
     def __init__(self, spark: SparkSession, state_dir: str, settings: BlendSettings = BlendSettings()) -> None:
         super().__init__(spark, state_dir)
         schema = "movie_id bigint, rating_count bigint, rating_sum double, rating_mean double, bayesian_score double"
         self._settings = settings
-        self._ratings = RatingTable(spark, f"{state_dir}/ratings")
         self._scores = KeyedTable(spark, f"{state_dir}/movie_scores", schema, ["movie_id"])
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        changes = self._ratings.merge(current_ratings(batch), number)
+        changes = self._ratings.merge(batch, number)
         totals = (
             self._scores.read(before=number)
             .select("movie_id", "rating_count", "rating_sum")
@@ -60,20 +78,17 @@ class MovieScoreStream(StreamJob):
         return self._scores.read().drop("rating_sum")
 
 
-class UserHistoryStream(StreamJob):
+class UserHistoryStream(_RatingChangeStream):
     """Keeps each user's history size, mean rating, latest rating time and routing tier current."""
 
-    source_table = "ratings"
-
     def __init__(self, spark: SparkSession, state_dir: str, settings: RoutingSettings = RoutingSettings()) -> None:
         super().__init__(spark, state_dir)
         schema = "user_id bigint, history_size bigint, rating_sum double, last_rated_at bigint"
         self._settings = settings
-        self._ratings = RatingTable(spark, f"{state_dir}/ratings")
         self._users = KeyedTable(spark, f"{state_dir}/users", schema, ["user_id"])
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        changes = self._ratings.merge(current_ratings(batch), number)
+        changes = self._ratings.merge(batch, number)
         users = (
             self._users.read(before=number, matching=changes)
             .union(changes.select("user_id", _count_change(), _sum_change(), "rated_at"))

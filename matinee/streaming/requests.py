@@ -28,9 +28,11 @@ class FallbackAnswerStream(StreamJob):
         self._settings = settings
         self._answers = KeyedTable(spark, f"{state_dir}/answers", schema, ["request_id"])
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return distinct_requests(batch)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        answered = self._answers.read(before=number, matching=batch)
-        fresh = distinct_requests(batch.join(answered, "request_id", "left_anti"))
+        fresh = batch.join(self._answers.read(before=number, matching=batch), "request_id", "left_anti")
         cold = decide_routes(fresh, self._ranker.ratings.rows, self._settings).where(F.col("route") == FALLBACK)
         cold = materialize(cold, "cold-requests")
         answers = cold.join(self._ranker.recommend(cold, BLENDED), "request_id", "left")

@@ -1,5 +1,7 @@
 """The matrix-factorisation model and its bias-only baseline."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -101,6 +103,18 @@ def test_the_model_beats_the_mean_on_the_supplied_tables(spark, supplied):
         assert_same_lists({user: exact[user]}, {user: world.best(user, scores, scores.get)})
 
 
+def test_the_chain_from_raw_files_fits_on_its_train_rows_alone(spark, odd_dir, inputs):
+    predictions = queries.raw_to_factor_predictions(spark, odd_dir)
+    rows, cleaned = predictions.collect(), inputs.delivery().ratings.collect()
+    sizes = Counter(row.user_id for row in cleaned)
+    assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in cleaned if sizes[row.user_id] >= 2)
+    held_out = Counter(row.user_id for row in rows if row.split == "validation")
+    assert held_out == Counter({user: 3 * size // 10 for user, size in sizes.items()})
+
+    fit = Fit(FactorModel(RatingSet.of(predictions.where("split = 'train'"))).parameters())
+    assert [row.predicted_rating for row in rows] == pytest.approx([clip(fit.estimate(*row[:2])) for row in rows])
+
+
 def test_every_baseline_bias_is_at_its_best_given_the_others(spark, odd_dir, world):
     bias = {(row.kind, row.id): row.bias for row in queries.bias_baseline(spark, odd_dir).collect()}
     assert len(bias) == len(world.by_user) + len(world.by_movie)

@@ -68,6 +68,13 @@ def chunks(batch: Batch, rows: int) -> Iterator[Batch]:
         yield batch.slice(start, rows)
 
 
+def groups(batch: Batch, name: str) -> Iterator[tuple[int, Batch]]:
+    """Each value of an integer column with its rows, which keep their order."""
+    batch = batch.sort_by(name)
+    for value, start, count in zip(*np.unique(batch[name], return_index=True, return_counts=True)):
+        yield int(value), batch.slice(start, count)
+
+
 def by_length(batch: Batch, name: str) -> Batch:
     """The rows in order of the length of an array column, so that rows of like cost share a chunk."""
     return batch.take(pc.sort_indices(pc.list_value_length(batch.column(name))))

@@ -30,6 +30,7 @@ _BLOCK = ["run", "block"]
 _AVERAGE_SCHEMA = "run int, key bigint, vector array<float>"
 # The reports of this many blocks are added up in one task.
 _FAN_IN = 64
+_NUMBERS_PER_TASK = 100_000
 
 
 def report(run: int, block: int, keys: np.ndarray, sums: np.ndarray, part: int = 0) -> pa.RecordBatch:
@@ -94,7 +95,8 @@ class BroadcastAverages(Averages):
             for run in (runs[index] for batch in batches for index in arrays.values(batch, "id")):
                 yield _average_rows(run, *broadcast.value[run])
 
-        numbers = self._blocks.sparkSession.range(0, len(runs), numPartitions=max(len(runs), 1))
+        tasks = 1 + sum(vectors.size for _, vectors in broadcast.value.values()) // _NUMBERS_PER_TASK
+        numbers = self._blocks.sparkSession.range(0, len(runs), numPartitions=min(tasks, max(len(runs), 1)))
         return materialize(numbers.mapInArrow(unpack, _AVERAGE_SCHEMA), "averages")
 
     def apply(self, step: Step, schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import NEGLIGIBLE, PREDICTED_RATINGS, RatingScale
+from matinee.sources.scratch import materialize
 
 
 def line_columns(mean_score: Column, mean_rating: Column, variance: Column, covariance: Column) -> list[Column]:
@@ -15,10 +16,10 @@ def line_columns(mean_score: Column, mean_rating: Column, variance: Column, cova
 
 
 def fit_lines(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the ``slope, intercept`` of ``true_rating`` on ``predicted_score``."""
+    """Store per key the ``slope, intercept`` of ``true_rating`` on ``predicted_score``."""
     score, rating = F.col("predicted_score"), F.col("true_rating")
     line = line_columns(F.avg(score), F.avg(rating), F.var_pop(score), F.covar_pop(score, rating))
-    return scored.groupBy(*keys).agg(*line)
+    return materialize(scored.groupBy(*keys).agg(*line), "calibration")
 
 
 def calibrate(

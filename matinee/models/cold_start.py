@@ -58,13 +58,23 @@ class ColdStartRanker:
     def __init__(self, ratings: RatingSet, catalog: Catalog, settings: BlendSettings = BlendSettings()) -> None:
         self.ratings = ratings
         self.catalog = catalog
-        self.scores = blended_scores(ratings.movies, catalog, settings)
+        self.settings = settings
+
+    @stored_property
+    def scores(self) -> DataFrame:
+        """Every catalogue movie with its :func:`blended_scores`."""
+        return blended_scores(self.ratings.movies, self.catalog, self.settings)
 
     @stored_property
     def ranking(self) -> DataFrame:
         """The scored movies with their ``overall`` position in the blended order without preferences."""
         return number_rows(self.scores, _blended_order("combined_score"), "overall")
 
+    def movies_for(self, strategy: str) -> DataFrame:
+        """The scored movies that a strategy draws on; the first call computes them."""
+        require_choice("strategy", strategy, STRATEGIES)
+        return self.ranking if strategy == BLENDED else self.scores
+
     def recommend(self, requests: DataFrame, strategy: str) -> DataFrame:
         """``request_id, movie_ids, scores`` for every request that has a candidate.
 
@@ -74,11 +84,9 @@ class ColdStartRanker:
         """
         require_choice("strategy", strategy, STRATEGIES)
         boosted = strategy == BLENDED and "preferences" in requests.columns
-        requests = materialize(self._with_case(requests.where("top_n > 0"), boosted), "fallback-requests")
-        depth = F.least(F.col("case.excluded") + F.col("top_n"), F.lit(max(self.catalog.size, 1)))
-        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"))
-        cases = materialize(cases.withColumns({"case_id": F.monotonically_increasing_id(), "depth": depth}), "cases")
-
+        (requests, cases), _ = concurrently(
+            self.ratings.spark, lambda: self._into_cases(requests, boosted), lambda: self.movies_for(strategy)
+        )
         rank = self._cover_genres if strategy == COVERAGE else self._blend_with_boost if boosted else self._blend
         lists = rank(cases.select("*", "case.*").drop("case")).join(cases.select("case_id", "case"), "case_id")
         return requests.join(lists, "case").selectExpr(
@@ -90,8 +98,8 @@ class ColdStartRanker:
         request = self.ratings.spark.sql("SELECT 0 AS request_id, bigint(NULL) AS user_id")
         return self.recommend(request.withColumn("top_n", F.lit(top_n)), strategy).drop("request_id")
 
-    def _with_case(self, requests: DataFrame, boosted: bool) -> DataFrame:
-        """``request_id, top_n`` and the ``case``: all else that decides the request's list.
+    def _into_cases(self, requests: DataFrame, boosted: bool) -> tuple[DataFrame, DataFrame]:
+        """Store the requests with their ``case``, all but the length that decides a list, and the distinct cases.
 
         A history of up to two movies is spelt out among the ``offered`` ones in place of its user.
         """
@@ -105,7 +113,12 @@ class ColdStartRanker:
             (F.expr("if(rated > 2, rated, 0)") + F.size(offered)).alias("excluded"),
             *["preferences"] * boosted,
         )
-        return requests.join(histories, "user_id", "left").select("request_id", "top_n", case.alias("case"))
+        requests = requests.where("top_n > 0").join(histories, "user_id", "left")
+        requests = materialize(requests.select("request_id", "top_n", case.alias("case")), "fallback-requests")
+
+        depth = F.least(F.col("case.excluded") + F.max("top_n"), F.lit(max(self.catalog.size, 1)))
+        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"), depth.alias("depth"))
+        return requests, materialize(cases.withColumn("case_id", F.monotonically_increasing_id()), "fallback-cases")
 
     def _cover_genres(self, cases: DataFrame) -> DataFrame:
         """The greedy pass over the popularity order, in closed form.
@@ -154,11 +167,14 @@ class ColdStartRanker:
         Every overlap that has any candidate has one within the depth, so the lowest and highest overlap
         among the entries found are those of all candidates.
         """
-        tastes, ranking = concurrently(self.ratings.spark, lambda: self._tastes(cases), lambda: self.ranking)
-        lanes = _overlap_lanes(tastes, ranking).join(ranking.drop("genres"), "overall")
+        members = self.ranking.select("overall", F.explode(_genre_keys("genres")).alias("genre"))
+        tastes, count = concurrently(self.ratings.spark, lambda: self._tastes(cases, members), members.count)
+        lanes = _overlap_lanes(tastes, broadcast_if_small(members, count))
         cases = cases.join(tastes.select("preferences", "taste"), "preferences")
         cases = cases.withColumn("has_preferences", F.size("preferences") > 0)
-        candidates = self._not_excluded(_positions(cases).join(shuffled(lanes), ["taste", "position"]), cases)
+        entries = _positions(cases).join(shuffled(lanes), ["taste", "position"])
+        movies = broadcast_if_small(self.ranking.drop("genres"), self.catalog.size, 6)
+        candidates = self._not_excluded(entries.join(movies, "overall"), cases)
 
         case, overlap, base = Window.partitionBy("case_id"), F.col("overlap"), F.col("combined_score")
         boost = min_max(overlap, F.min(overlap).over(case), F.max(overlap).over(case), constant=1.0)
@@ -166,22 +182,21 @@ class ColdStartRanker:
         scored = candidates.withColumn("score", F.when(F.col("has_preferences"), boosted).otherwise(base))
         return rank_into_lists(scored, ["case_id"], _blended_order("score"))
 
-    def _tastes(self, cases: DataFrame) -> DataFrame:
-        """The distinct ``preferences``, each with its ``taste``: those of its genres that some movie has.
+    def _tastes(self, cases: DataFrame, members: DataFrame) -> DataFrame:
+        """The distinct ``preferences``, each with those of its ``genres`` that some movie has, keyed by ``taste``.
 
         Cases with the same taste share their lanes, whatever unknown names they also state. The first
         ``depth`` movies without a preferred genre lie within the first ``reach`` of the overall order.
         """
-        sizes = self.scores.select(F.explode(lower_set(F.col("genres"))).alias("genre")).groupBy("genre").count()
         known = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("genre"))))
         reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(max(self.catalog.size, 1)))
         tastes = (
             cases.groupBy("preferences")
             .agg(F.max("depth").alias("depth"))
-            .withColumn("genre", F.explode_outer("preferences"))
-            .join(sizes, "genre", "left")
+            .withColumn("genre", F.explode_outer(_genre_keys("preferences")))
+            .join(members.groupBy("genre").count(), "genre", "left")
             .groupBy("preferences", "depth")
-            .agg(F.array_join(known, "|").alias("taste"), reach.alias("reach"))
+            .agg(known.alias("genres"), F.xxhash64(known).alias("taste"), reach.alias("reach"))
         )
         return materialize(tastes, "tastes")
 
@@ -195,15 +210,20 @@ def _positions(cases: DataFrame) -> DataFrame:
     return spread(cases, "case_id").withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
 
 
+def _genre_keys(names: str) -> Column:
+    """An array of genre names as keys of fixed size that ignore case."""
+    return F.transform(lower_set(F.col(names)), lambda name: F.xxhash64(name))
+
+
 def _blended_order(score: str) -> list[Column | str]:
     return [comparable(score).desc(), comparable("bayesian_score").desc(), F.desc("rating_count"), "movie_id"]
 
 
-def _overlap_lanes(tastes: DataFrame, ranking: DataFrame) -> DataFrame:
+def _overlap_lanes(tastes: DataFrame, members: DataFrame) -> DataFrame:
     """One lane per ``taste`` and ``overlap``, the number of the taste's genres that a movie has."""
-    tastes = spread(tastes, "taste").groupBy("taste").agg(F.max("depth").alias("length"), F.max("reach").alias("reach"))
-    members = ranking.select("overall", F.explode(lower_set(F.col("genres"))).alias("genre"))
-    matches = tastes.withColumn("genre", F.explode(F.split("taste", r"\|"))).join(members, "genre")
+    tastes = spread(tastes, "taste").groupBy("taste", "genres")
+    tastes = tastes.agg(F.max("depth").alias("length"), F.max("reach").alias("reach"))
+    matches = tastes.withColumn("genre", F.explode("genres")).join(members, "genre")
     leading = tastes.withColumn("overall", F.explode(F.sequence(F.lit(1), "reach")))
     return (
         matches.unionByName(leading, allowMissingColumns=True)

@@ -77,7 +77,9 @@ def fit_router(
     name: str, ratings: RatingSet, catalog: Catalog, routing: RoutingSettings = RoutingSettings()
 ) -> Router:
     """Fit the named family and the cold-start ranker side by side, and join them in a router."""
-    model, ranker = concurrently(
-        ratings.spark, lambda: fit_model(name, ratings, catalog), lambda: ColdStartRanker(ratings, catalog)
+    require_choice("model", name, FAMILIES)
+    ranker, strategy = ColdStartRanker(ratings, catalog), FAMILIES[name].model.fallback_strategy
+    model, _ = concurrently(
+        ratings.spark, lambda: fit_model(name, ratings, catalog), lambda: ranker.movies_for(strategy)
     )
     return Router(model, ranker, routing)

@@ -20,7 +20,7 @@ from matinee.models.training import fit_blocks, in_blocks
 from matinee.operators.catalog import Catalog, ratings_in_catalog
 from matinee.operators.ratings import RatingSet
 from matinee.session import concurrently, spread
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import DataCheckError
 
 # A block draws negative examples from about this many movies at most. Larger catalogues are dealt out
@@ -41,8 +41,8 @@ class HybridModel(Recommender):
         scale: RatingScale = PREDICTED_RATINGS,
     ) -> None:
         self.variants = tuple(variants)
-        self._scale = scale
-        examples, movie_count, feature_count = concurrently(
+        self._ratings, self._catalog, self._scale = ratings, catalog, scale
+        self._examples, movie_count, feature_count = concurrently(
             ratings.spark,
             lambda: ratings_in_catalog(ratings.rows, catalog),
             lambda: catalog.size,
@@ -54,23 +54,30 @@ class HybridModel(Recommender):
 
         pools = math.ceil(movie_count / POOL_MOVIES)
         blocks = HybridBlock.count_for(ratings.size, at_least=pools)
-        rows = _block_rows(in_blocks(examples, blocks), catalog.ids(), self._features, blocks, pools)
+        rows = _block_rows(in_blocks(self._examples, blocks), catalog.ids(), self._features, blocks, pools)
         self._fit = fit_blocks(HybridBlock, rows, blocks, feature_count, self.variants)
-        movies, self._lines = concurrently(
-            ratings.spark,
-            lambda: materialize(self._movie_vectors(catalog), "movie-vectors"),
-            lambda: materialize(_calibration_lines(self._fit.users), "calibration"),
-        )
-        self._space = LatentSpace(
+
+    @stored_property
+    def _space(self) -> LatentSpace:
+        return LatentSpace(
             users=self._fit.users,
-            movies=movies,
-            seen=examples,
-            seen_count=ratings.size,
-            movie_count=movie_count,
+            movies=materialize(self._movie_vectors(), "movie-vectors"),
+            seen=self._examples,
+            seen_count=self._ratings.size,
+            movie_count=self._catalog.size,
             widths=[variant.width for variant in self.variants],
             text_ties=True,
         )
 
+    @stored_property
+    def calibration(self) -> DataFrame:
+        """``variant, slope, intercept`` of the line through all training examples, from sums saved per user."""
+        score, rating, square, product = (
+            steady_sum(F.col(name)) / F.sum("support") for name in HybridBlock.summary_columns
+        )
+        line = line_columns(score, rating, square - score * score, product - score * rating)
+        return materialize(self._fit.users.groupBy("variant").agg(*line), "calibration")
+
     def parameters(self) -> DataFrame:
         """``variant, kind, name, support, bias, factors`` of every 'user' and 'feature'."""
         users = self._fit.users.selectExpr(
@@ -85,15 +92,16 @@ class HybridModel(Recommender):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Score and rate the pairs of a known user and a catalogue movie; other pairs are skipped."""
-        scored = self._space.score(pairs).where("known_user AND known_movie")
-        rated = calibrate(scored.withColumnRenamed("score", "predicted_score"), self._lines, ["variant"], self._scale)
+        space, lines = concurrently(pairs.sparkSession, lambda: self._space, lambda: self.calibration)
+        scored = space.score(pairs).where("known_user AND known_movie")
+        rated = calibrate(scored.withColumnRenamed("score", "predicted_score"), lines, ["variant"], self._scale)
         return rated.select("variant", *pairs.columns, "predicted_score", "predicted_rating")
 
     def recommend(self, users: DataFrame) -> DataFrame:
         """The best unseen movies by raw score; ties go by the movie id as text."""
         return self._space.recommend(users)
 
-    def _movie_vectors(self, catalog: Catalog) -> DataFrame:
+    def _movie_vectors(self) -> DataFrame:
         """Each movie's sum of feature vectors, in feature order so that equal movies get equal sums."""
         terms = F.sort_array(F.collect_list(F.struct("key", "weight", "bias", "factors"))).alias("terms")
         described = spread(self._features, "movie_id").join(self._fit.shared, "key")
@@ -104,7 +112,7 @@ class HybridModel(Recommender):
             "terms", zeros, lambda total, term: F.zip_with(total, term.factors, lambda x, y: x + term.weight * y)
         )
         return (
-            self.per_variant(catalog.ids())
+            self.per_variant(self._catalog.ids())
             .join(described.groupBy("variant", "movie_id").agg(terms), ["variant", "movie_id"], "left")
             .select(
                 "variant",
@@ -125,12 +133,3 @@ def _block_rows(examples: DataFrame, movies: DataFrame, features: DataFrame, blo
         needed = needed.unionByName(examples.select("movie_id", "block")).distinct()
     described = needed.withColumn("in_pool", F.col("block") % pools == pool).join(features, "movie_id", "left")
     return examples.unionByName(described, allowMissingColumns=True)
-
-
-def _calibration_lines(users: DataFrame) -> DataFrame:
-    """The line through all training examples, from the sums that training saved with each user."""
-    score, rating, square, product = (
-        steady_sum(F.col(name)) / F.sum("support") for name in HybridBlock.summary_columns
-    )
-    line = line_columns(score, rating, square - score * score, product - score * rating)
-    return users.groupBy("variant").agg(*line)

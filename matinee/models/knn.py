@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
 from matinee.functions.numeric import COMPARISON_UNITS, PREDICTED_RATINGS, RatingScale, comparable
-from matinee.models import scoring
+from matinee.models import selection
 from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
+from matinee.models.shards import MovieShards, in_every_shard, shard_of, shards_needed
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.operators.similarity import MEASURES, item_similarity
-from matinee.session import broadcast_if_small, shuffled, spread
+from matinee.session import broadcast_if_small, shuffled
 from matinee.validation import require_at_least, require_choice
 
 # Sorted ids of the rows, sorted ids of the columns, and one matrix per similarity measure.
@@ -69,13 +70,13 @@ class KnnModel(Recommender):
         measures = sorted({variant.similarity for variant in self.variants})
         # Per cell of the matrix: one double for each measure, or half a row of the pair table if that is more.
         cell_bytes = max(8 * len(measures), 4 * (2 + len(measures)))
-        count = scoring.shards_needed(ratings.spark, cell_bytes * ratings.movie_count**2)
+        count = shards_needed(ratings.spark, cell_bytes * ratings.movie_count**2)
         pairs = item_similarity(ratings, measures).drop("co_raters")
         # A movie's similarity to itself also marks it as a candidate of its shard.
         selves = ratings.movies.select("movie_id", "movie_id", *[F.lit(1.0)] * len(measures))
-        shards = F.array(scoring.shard_of("movie_a", count), scoring.shard_of("movie_b", count))
+        shards = F.array(shard_of("movie_a", count), shard_of("movie_b", count))
         table = pairs.union(selves).withColumn("shard", F.explode(F.array_distinct(shards)))
-        self._shards = scoring.MovieShards(table, count, partial(_weights, measures=measures), ratings.size)
+        self._shards = MovieShards(table, count, partial(_weights, measures=measures), ratings.size)
 
     def known_users(self) -> DataFrame:
         return self.ratings.rows.select("user_id").distinct()
@@ -83,8 +84,8 @@ class KnnModel(Recommender):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and count its ``neighbors_used``; unknown ids get the overall mean."""
         rated = broadcast_if_small(self.ratings.movies, self.ratings.movie_count)
-        asked = spread(pairs.select(PAIR).join(rated, "movie_id", "left_semi"), "user_id")
-        targets = asked.groupBy("user_id", scoring.shard_of("movie_id", self._shards.count).alias("shard"))
+        asked = pairs.select(PAIR).join(rated, "movie_id", "left_semi")
+        targets = asked.groupBy("user_id", shard_of("movie_id", self._shards.count).alias("shard"))
         users = self._histories(pairs).join(targets.agg(F.collect_set("movie_id").alias("targets")), "user_id")
         estimates = self._shards.apply(users, self._estimator.estimate_targets, _ESTIMATE_SCHEMA)
 
@@ -100,14 +101,14 @@ class KnnModel(Recommender):
 
     def recommend(self, users: DataFrame, among: Sequence[int] | None = None) -> DataFrame:
         """The best unseen movies by clipped estimate, optionally only ``among`` a short list of ids."""
-        rows = scoring.in_every_shard(self._histories(users).join(users, "user_id"), self._shards.count)
+        rows = in_every_shard(self._histories(users).join(users, "user_id"), self._shards.count)
         kernel = partial(self._estimator.rank_candidates, among=among)
-        return self._shards.lists(rows, kernel, [comparable("score").desc(), "movie_id"])
+        return self._shards.lists(rows, kernel, f"-rint(entry.score * {COMPARISON_UNITS}), entry.movie_id")
 
     def _histories(self, users: DataFrame) -> DataFrame:
         """Each user's ratings in movie order; never more than one column of the similarity matrix."""
         return (
-            spread(self.ratings.of_users(users), "user_id")
+            self.ratings.of_users(users)
             .groupBy("user_id")
             .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("rated"))
             .selectExpr("user_id", "rated.movie_id AS seen", "rated.rating AS ratings")
@@ -163,16 +164,18 @@ class _Estimator:
             kept = np.isin(candidates, among)
             candidates = candidates[kept]
             matrices = {measure: np.ascontiguousarray(matrix[:, kept]) for measure, matrix in matrices.items()}
-        for batch in batches if len(candidates) else ():
-            for users in arrays.chunks(arrays.by_length(batch, "seen"), scoring.SCORES_PER_CHUNK // len(candidates)):
-                seen = scoring.seen_cells(users, candidates)
+        if len(candidates) == 0:
+            return
+        for batch in batches:
+            for users in arrays.chunks(arrays.by_length(batch, "seen"), selection.SCORES_PER_CHUNK // len(candidates)):
+                seen = selection.seen_cells(users, candidates)
                 for variants, estimates, _ in self._estimate(_known_histories(users, sources), matrices):
                     scores = estimates.reshape(users.num_rows, -1)
                     scores[seen] = -np.inf
-                    rows, columns = _contenders(scores, scoring.longest_list(users))
+                    rows, columns = _contenders(scores, selection.longest_list(users))
                     best = scores[rows, columns]
                     keys = np.rint(best * COMPARISON_UNITS)
-                    yield from scoring.best_lists(variants, users, rows, candidates[columns], best, keys)
+                    yield from selection.best_lists(variants, users, rows, candidates[columns], best, keys)
 
     def _estimate(
         self, histories: list[History], matrices: dict[str, np.ndarray], targets: list[np.ndarray] | None = None
@@ -220,7 +223,7 @@ def _add_up_neighbors(near: np.ndarray, ratings: np.ndarray, sizes: list[int], o
     ``near`` has a row per rated movie and a column per target. Equal similarities go to the earlier row.
     """
     rated = len(near)
-    step = max(1, scoring.SCORES_PER_CHUNK // 4 // rated) if rated > sizes[0] else near.shape[1]
+    step = max(1, selection.SCORES_PER_CHUNK // 4 // rated) if rated > sizes[0] else near.shape[1]
     for start in range(0, near.shape[1], step):
         strip, results = near[:, start : start + step], out[:, :, start : start + step]
         if rated > sizes[0]:
@@ -240,8 +243,8 @@ def _contenders(scores: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     Short histories tie on thousands of movies. Ties go to the first columns, so a later column has to be
     strictly better than a list made from those.
     """
-    floor = scoring.list_floor(scores, rank) - 1 / COMPARISON_UNITS
+    floor = selection.list_floor(scores, rank) - 1 / COMPARISON_UNITS
     first = scores[:, : 8 * rank]
-    mask = scores > np.maximum(floor, scoring.nth_best(first, rank) + _ROUNDING_NOISE)[:, None]
+    mask = scores > np.maximum(floor, selection.nth_best(first, rank) + _ROUNDING_NOISE)[:, None]
     mask[:, : 8 * rank] = first > floor[:, None]
-    return scoring.cells(mask)
+    return selection.cells(mask)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
 from matinee.functions.numeric import NEGLIGIBLE, RatingScale, dot
-from matinee.models import scoring
-from matinee.session import broadcast_if_small, spread
+from matinee.models import selection
+from matinee.models.shards import MovieShards, in_every_shard, shard_of, shards_needed
+from matinee.session import broadcast_if_small
 from matinee.sources.scratch import stored_property
 
 UNBOUNDED = RatingScale(float("-inf"), float("inf"))
@@ -82,43 +83,38 @@ class LatentSpace:
         count = self._shards.count
         seen = (
             self.seen.join(users, "user_id", "left_semi")
-            .groupBy("user_id", scoring.shard_of("movie_id", count).alias("shard"))
+            .groupBy("user_id", shard_of("movie_id", count).alias("shard"))
             .agg(F.collect_list("movie_id").alias("seen"))
         )
-        asked = scoring.in_every_shard(users, count).join(seen, ["user_id", "shard"], "left")
+        asked = in_every_shard(users, count).join(seen, ["user_id", "shard"], "left")
         rows = self.users.join(asked, "user_id").selectExpr(
             "variant", "user_id", "shard", "top_n", "bias", "factors", "coalesce(seen, array()) AS seen"
         )
         kernel = partial(_rank_candidates, offset=self.offset, scale=self.scale, tolerance=tolerance)
-        tie = F.col("movie_id").cast("string" if self.text_ties else "bigint")
-        return self._shards.lists(spread(rows, "user_id"), kernel, [F.desc("score"), tie])
+        tie = "string(entry.movie_id)" if self.text_ties else "entry.movie_id"
+        return self._shards.lists(rows, kernel, f"-entry.score, {tie}")
 
     @stored_property
-    def _shards(self) -> scoring.MovieShards:
-        size_bytes = 8 * self.movie_count * sum(width + 4 for width in self.widths)
-        count = scoring.shards_needed(self.movies.sparkSession, size_bytes)
+    def _shards(self) -> MovieShards:
+        size_bytes = 12 * self.movie_count * sum(width + 2 for width in self.widths)
+        count = shards_needed(self.movies.sparkSession, size_bytes)
         table = self.movies.select(
-            "variant", "movie_id", "bias", "factors", scoring.shard_of("movie_id", count).alias("shard")
+            "variant", "movie_id", "bias", "factors", shard_of("movie_id", count).alias("shard")
         )
         prepare = partial(_candidates, text_ties=self.text_ties)
-        return scoring.MovieShards(table, count, prepare, self.seen_count * len(self.widths))
-
-
-def _by_variant(rows: Batch) -> Iterator[tuple[int, Batch]]:
-    rows = rows.sort_by("variant")
-    for variant, start, count in zip(*np.unique(rows["variant"], return_index=True, return_counts=True)):
-        yield int(variant), rows.slice(start, count)
+        return MovieShards(table, count, prepare, self.seen_count * len(self.widths))
 
 
 def _candidates(table: pa.Table, text_ties: bool) -> dict[int, dict[str, np.ndarray]]:
     """Per variant, the arrays of one shard's movies in id order; a vector is the bias and the factors."""
     result = {}
-    for variant, movies in _by_variant(table.sort_by("movie_id")):
+    for variant, movies in arrays.groups(table.sort_by("movie_id"), "variant"):
         ids = movies["movie_id"]
         vectors = np.column_stack([arrays.values(movies, "bias"), arrays.matrix(movies, "factors")])
         result[variant] = {
             "ids": np.asarray(ids),
             "vectors": vectors,
+            "coarse": vectors.astype(np.float32),
             "norms": np.linalg.norm(vectors[:, 1:], axis=1),
             "probes": np.argsort(-vectors[:, 0], kind="stable")[:_PROBE_MOVIES],
             "tie_order": np.asarray(pc.sort_indices(ids.cast(pa.string()) if text_ties else ids), dtype=np.int64),
@@ -133,22 +129,26 @@ def _rank_candidates(
 
     The exact scores are summed pair by pair, so movies with equal vectors tie in every task.
     """
-    for variant, group in (group for batch in batches for group in _by_variant(batch)):
-        movies = shard[variant] | {"coarse": shard[variant]["vectors"].astype(np.float32)}
-        for users in arrays.chunks(arrays.by_length(group, "seen"), 4 * scoring.SCORES_PER_CHUNK // len(movies["ids"])):
+    for variant, group in (group for batch in batches for group in arrays.groups(batch, "variant")):
+        movies = shard[variant]
+        chunk_users = 4 * selection.SCORES_PER_CHUNK // len(movies["ids"])
+        for users in arrays.chunks(arrays.by_length(group, "seen"), chunk_users):
             base = offset + arrays.values(users, "bias")
             vectors = np.column_stack([np.ones(users.num_rows), arrays.matrix(users, "factors")])
             rows, best = _screen(users, vectors, movies, scale.low - base, scale.high - base, tolerance)
-            scores = np.clip((vectors[rows] * movies["vectors"][best]).sum(axis=1) + base[rows], scale.low, scale.high)
-            yield from scoring.best_lists([variant], users, rows, movies["ids"][best], scores, scores)
+            scores = base[rows]
+            for part in arrays.spans(np.full(len(rows), vectors.shape[1]), selection.SCORES_PER_CHUNK):
+                scores[part] += (vectors[rows[part]] * movies["vectors"][best[part]]).sum(axis=1)
+            scores = np.clip(scores, scale.low, scale.high)
+            yield from selection.best_lists([variant], users, rows, movies["ids"][best], scores, scores)
 
 
 def _screen(
     users: Batch, vectors: np.ndarray, movies: dict, low: np.ndarray, high: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The users and movies, in tie order, that may make a list. Products outside ``low``..``high`` tie."""
-    rank, coarse = scoring.longest_list(users), vectors.astype(np.float32)
-    seen_by, seen = scoring.seen_cells(users, movies["ids"])
+    rank, coarse = selection.longest_list(users), vectors.astype(np.float32)
+    seen_by, seen = selection.seen_cells(users, movies["ids"])
     biases, reach = movies["vectors"][:, 0], movies["norms"] * np.linalg.norm(vectors[:, 1:], axis=1).max()
     rounding = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps * (np.abs(biases) + reach).max() + NEGLIGIBLE
 
@@ -158,12 +158,12 @@ def _screen(
         columns = np.full(len(biases), -1)
         columns[chosen] = np.arange(len(chosen))
         scores[seen_by[columns[seen] >= 0], columns[seen][columns[seen] >= 0]] = -np.inf
-        floor = np.minimum(scoring.list_floor(scores, rank), high) - rounding
+        floor = np.minimum(selection.list_floor(scores, rank), high) - rounding
         return scores, np.where(floor > low, floor, -np.inf)
 
     in_reach = biases + reach >= products(movies["probes"])[1].min() + tolerance
     in_reach[movies["probes"]] = True
     chosen = movies["tie_order"][in_reach[movies["tie_order"]]]
     scores, floor = products(chosen)
-    rows, columns = scoring.cells(scores > floor.astype(np.float32)[:, None])
+    rows, columns = selection.cells(scores > floor.astype(np.float32)[:, None])
     return rows, chosen[columns]

@@ -11,7 +11,7 @@ from matinee.functions.text import lower_set, preference_set
 from matinee.models.base import Recommender, wanting
 from matinee.models.cold_start import BLENDED, ColdStartRanker, favourite_genres
 from matinee.operators.lists import DEFAULT_LIST_SIZE
-from matinee.operators.ratings import with_history_size
+from matinee.operators.ratings import of_users, with_history_size
 from matinee.session import shuffled
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least, require_columns, require_share
@@ -76,8 +76,8 @@ def decide_routes(requests: DataFrame, ratings: DataFrame, settings: RoutingSett
         .otherwise(FALLBACK)
     )
     may_inject = (route == PERSONALIZED) & (size >= settings.heavy_history)
-    asking = ratings.join(requests.select("user_id"), "user_id", "left_semi")
-    return with_history_size(requests, asking).withColumns({"route": route, "may_inject": may_inject})
+    sized = with_history_size(requests, of_users(ratings, requests))
+    return sized.withColumns({"route": route, "may_inject": may_inject})
 
 
 def injections(

@@ -21,16 +21,13 @@ UNKNOWN_MOVIE_FORMAT = f"movieId=%d {UNKNOWN_TITLE}"
 
 
 def rank_into_lists(candidates: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """One list per key from the first ``top_n`` of its candidates ``movie_id, score, top_n``.
-
-    Rows without a movie must sort last; they only make sure that their key gets a list.
-    """
+    """One list per key from the first ``top_n`` of its candidates ``movie_id, score, top_n``."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    entry = F.when(F.expr("place <= top_n AND movie_id IS NOT NULL"), F.struct("place", "movie_id", "score"))
     return (
         candidates.withColumn("place", place)
+        .where("place <= top_n")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("entries"))
         .selectExpr(*keys, "entries.movie_id AS movie_ids", "entries.score AS scores")
     )
 

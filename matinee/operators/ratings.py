@@ -82,7 +82,12 @@ class RatingSet:
 
     def of_users(self, users: DataFrame) -> DataFrame:
         """The ratings of the given users."""
-        return self.rows.join(users.select("user_id"), "user_id", "left_semi")
+        return of_users(self.rows, users)
+
+
+def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` occurs in ``users``, however often."""
+    return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def with_history_size(users: DataFrame, ratings: DataFrame) -> DataFrame:

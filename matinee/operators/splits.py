@@ -6,7 +6,7 @@ or task retries.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import draw
@@ -125,16 +125,24 @@ def _with_quota(users: DataFrame, settings: SplitSettings) -> DataFrame:
 
 
 def _label(ratings: DataFrame, users: DataFrame, seed: int) -> DataFrame:
-    """Give each user's ``quota`` rows with the lowest draws that user's ``label``, and the rest 'train'.
+    """Give each user's ``quota`` rows with the lowest draws that user's ``label``, and the rest 'train'."""
+    users, limit = materialize(users, "split-quotas"), group_limit(ratings.sparkSession)
+    drawn = ratings.join(users, "user_id").withColumn("draw", draw(seed, "holdout rows", *PAIR))
+    if users.where(F.col("size") > limit).isEmpty():
+        placed = drawn.withColumn("place", _place_within("user_id"))
+    else:
+        placed = _place_in_ranges(drawn, limit)
+    split = F.when(F.col("place") <= F.col("quota"), F.col("label")).otherwise(TRAIN)
+    return placed.select(*ratings.columns, split.alias("split"))
 
-    A history too long for one task is cut into ranges of the draw, which are numbered separately.
-    """
-    limit = group_limit(ratings.sparkSession)
-    drawn = (
-        ratings.join(materialize(users, "split-quotas"), "user_id")
-        .withColumn("draw", draw(seed, "holdout rows", *PAIR))
-        .withColumn("range", F.floor(F.col("draw") * F.ceil(F.col("size") / limit)))
-    )
+
+def _place_within(*keys: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "movie_id"))
+
+
+def _place_in_ranges(drawn: DataFrame, limit: int) -> DataFrame:
+    """Number a history too long for one task in ranges of the draw, and add the sizes of earlier ranges."""
+    drawn = drawn.withColumn("range", F.floor(F.col("draw") * F.ceil(F.col("size") / limit)))
     earlier = Window.partitionBy("user_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         drawn.where(F.col("size") > limit)
@@ -142,8 +150,8 @@ def _label(ratings: DataFrame, users: DataFrame, seed: int) -> DataFrame:
         .count()
         .select("user_id", "range", F.sum("count").over(earlier).alias("offset"))
     )
-    within = F.row_number().over(Window.partitionBy("user_id", "range").orderBy("draw", "movie_id"))
-    held_out = F.coalesce("offset", F.lit(0)) + within <= F.col("quota")
-    return drawn.join(offsets, ["user_id", "range"], "left").select(
-        *ratings.columns, F.when(held_out, F.col("label")).otherwise(TRAIN).alias("split")
+    return (
+        drawn.repartition("user_id", "range")
+        .join(offsets, ["user_id", "range"], "left")
+        .withColumn("place", F.coalesce("offset", F.lit(0)) + _place_within("user_id", "range"))
     )

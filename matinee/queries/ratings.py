@@ -54,8 +54,8 @@ def split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current holdout ratings of users with a training rating: what an unrouted model is measured on."""
     inputs = Inputs(spark, data_dir)
-    known = inputs.table("ratings").where(ratings.is_valid_rating()).select("user_id").distinct()
-    return inputs.holdout().drop("superseded_rows").join(known, "user_id", "left_semi")
+    train = inputs.table("ratings").where(ratings.is_valid_rating())
+    return ratings.of_users(inputs.holdout().drop("superseded_rows"), train)
 
 
 def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ class UserHistoryStream(_RatingChangeStream):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         changes = self._ratings.merge(batch, number)
         users = (
-            self._users.read(before=number, matching=changes)
+            self._users.read(before=number, matching=changes.select("user_id").distinct())
             .union(changes.select("user_id", _count_change(), _sum_change(), "rated_at"))
             .groupBy("user_id")
             .agg(

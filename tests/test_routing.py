@@ -153,7 +153,7 @@ def test_an_unknown_strategy_and_a_table_without_genres_are_refused(spark, train
     with pytest.raises(ValueError, match="unknown strategy"):
         ColdStartRanker(train, catalog).for_new_user("random", 10)
     with pytest.raises(ValueError, match="genres"):
-        ColdStartRanker(train, Catalog(catalog.ids()))
+        ColdStartRanker(train, Catalog(catalog.ids())).movies_for(COVERAGE)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 """Fixtures: one Spark session, a small set of tables full of odd rows, and the supplied tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,6 +49,23 @@ def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
 
 
+@pytest.fixture(scope="session")
+def prepare(spark, odd_dir):
+    """Run analyses on the odd tables and return a function that looks up their results.
+
+    Each runs once for all tests. On small tables they mostly wait for Spark's scheduler, so several run at once.
+    """
+    result_of = cache(lambda analysis: analysis(spark, odd_dir))
+
+    def run(*analyses):
+        with ThreadPoolExecutor(4) as pool:
+            for analysis in analyses:
+                pool.submit(result_of, analysis)
+        return result_of
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def world(odd_dir):
     return World.read(odd_dir)

@@ -20,6 +20,25 @@ from tests.brute_force import World, mean, prediction_metrics, rows_of
 from tests.helpers import lists_by, movies_of, rmse
 
 
+@pytest.fixture(scope="module")
+def result_of(prepare):
+    return prepare(
+        queries.feature_influence,
+        queries.model_comparison,
+        queries.routing_comparison,
+        queries.evaluate_hybrid,
+        queries.evaluate_factor,
+        queries.evaluate_knn,
+        queries.routing_delta,
+        queries.evaluate_knn_unrouted,
+        models.hybrid_predict,
+        models.hybrid_top_n,
+        models.factor_predict,
+        models.factor_top_n,
+        cold_cohort_split,
+    )
+
+
 def knn_metrics(world, holdout, injected=None):
     """The metrics of the neighbour model alone or, given the users who get an injection, routed."""
 
@@ -42,23 +61,23 @@ def metrics_of(row):
     return {name: row[name] for name in METRICS}
 
 
-def test_the_unrouted_evaluation_equals_brute_force(spark, odd_dir, world):
-    row, known = queries.evaluate_knn_unrouted(spark, odd_dir).first(), of_known_users(world)
+def test_the_unrouted_evaluation_equals_brute_force(result_of, world):
+    row, known = result_of(queries.evaluate_knn_unrouted).first(), of_known_users(world)
     assert (row.scored_rows, row.list_users) == (len(known), len({user for user, _ in known}))
     assert metrics_of(row) == pytest.approx(knn_metrics(world, known))
 
 
-def test_the_routed_evaluation_equals_brute_force(spark, inputs, odd_dir, world):
-    row, users = queries.evaluate_knn(spark, odd_dir).first(), {user for user, _ in world.holdout}
+def test_the_routed_evaluation_equals_brute_force(result_of, inputs, world):
+    row, users = result_of(queries.evaluate_knn).first(), {user for user, _ in world.holdout}
     lucky = {row.user_id for row in inputs.holdout().where(draw(42, "injection", "user_id") < 0.3).collect()}
     assert row[:3] == (len(world.holdout), len(users), sum(len(world.seen(user)) < 2 for user in users))
     assert metrics_of(row) == pytest.approx(knn_metrics(world, world.holdout, lucky))
 
 
 @pytest.mark.parametrize("family", ["factor", "hybrid"])
-def test_latent_models_are_measured_on_their_own_predictions(spark, odd_dir, world, family):
-    row = getattr(queries, f"evaluate_{family}")(spark, odd_dir).first()
-    rows = getattr(models, f"{family}_predict")(spark, odd_dir).collect()
+def test_latent_models_are_measured_on_their_own_predictions(result_of, world, family):
+    row = result_of(getattr(queries, f"evaluate_{family}")).first()
+    rows = result_of(getattr(models, f"{family}_predict")).collect()
     score = "predicted_score" if family == "hybrid" else "predicted_rating"
     expected = prediction_metrics([(*row[:3], row.predicted_rating, row[score]) for row in rows])
     assert {name: row[name] for name in expected} == pytest.approx(expected)
@@ -66,8 +85,8 @@ def test_latent_models_are_measured_on_their_own_predictions(spark, odd_dir, wor
     assert row.mean_rmse == pytest.approx(rmse(world.mean - row.true_rating for row in rows))
 
 
-def test_routing_deltas_equal_brute_force(spark, odd_dir, world):
-    rows, known = queries.routing_delta(spark, odd_dir).collect(), of_known_users(world)
+def test_routing_deltas_equal_brute_force(result_of, world):
+    rows, known = result_of(queries.routing_delta).collect(), of_known_users(world)
     columns = {name: {row.metric_name: row[name] for row in rows} for name in rows[0].asDict()}
     assert columns["normal_value"] == pytest.approx(knn_metrics(world, known))
     assert columns["routed_value"] == pytest.approx(knn_metrics(world, known, world.by_user))
@@ -75,14 +94,14 @@ def test_routing_deltas_equal_brute_force(spark, odd_dir, world):
     assert [columns["delta"][name] for name in PREDICTION_METRICS] == [0] * 5
 
 
-def test_the_routing_study_trains_without_the_cold_cohort(spark, odd_dir):
-    split = cold_cohort_split(spark, odd_dir).collect()
+def test_the_routing_study_trains_without_the_cold_cohort(result_of, odd_dir):
+    split = result_of(cold_cohort_split).collect()
     train, known, cold = (
         {row[:2]: row.rating for row in split if row.split == name}
         for name in ("train", "validation_known", "validation_cold")
     )
     world = World(train, known | cold, rows_of(odd_dir, "movies"))
-    rows = {row[:2]: row for row in queries.routing_comparison(spark, odd_dir).collect()}
+    rows = {row[:2]: row for row in result_of(queries.routing_comparison).collect()}
     modes = {
         "normal_known_only": (known, None),
         "routed_known_only": (known, ()),
@@ -94,18 +113,18 @@ def test_the_routing_study_trains_without_the_cold_cohort(spark, odd_dir):
         assert metrics_of(rows["knn", mode]) == pytest.approx(knn_metrics(world, holdout, injected))
 
 
-def test_the_model_comparison_measures_each_model_on_its_own_lists(spark, odd_dir, world):
-    rows = {row.model_name: row for row in queries.model_comparison(spark, odd_dir).collect()}
+def test_the_model_comparison_measures_each_model_on_its_own_lists(result_of, world):
+    rows = {row.model_name: row for row in result_of(queries.model_comparison).collect()}
     assert metrics_of(rows["knn"]) == pytest.approx(knn_metrics(world, of_known_users(world)))
     assert mean(row.aggregate_score for row in rows.values()) == pytest.approx(0.5)
     for name, query in {"factor": models.factor_top_n, "hybrid": models.hybrid_top_n}.items():
-        lists = lists_by(query(spark, odd_dir))
+        lists = lists_by(result_of(query))
         expected = world.list_metrics({user: movies_of(lists[user]) for user, _ in world.holdout if user in lists})
         assert {metric: rows[name][metric] for metric in expected} == pytest.approx(expected)
 
 
-def test_influence_is_the_change_in_error_without_the_feature(spark, inputs, odd_dir, train, catalog, world):
-    rows = sorted(queries.feature_influence(spark, odd_dir).collect(), key=lambda row: row.influence_rank)
+def test_influence_is_the_change_in_error_without_the_feature(result_of, inputs, train, catalog, world):
+    rows = sorted(result_of(queries.feature_influence).collect(), key=lambda row: row.influence_rank)
     names = {f"genre_{piece}" for pieces in world.pieces.values() for piece in pieces} | {"release_year"}
     assert {row.feature_name for row in rows} == names
     assert rows == sorted(rows, key=lambda row: (-row.influence_score, row.feature_name))

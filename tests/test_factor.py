@@ -30,8 +30,13 @@ class Fit:
 
 
 @pytest.fixture(scope="module")
-def fit(spark, odd_dir):
-    return Fit(queries.factor_fit(spark, odd_dir))
+def result_of(prepare):
+    return prepare(queries.raw_to_factor_predictions, queries.bias_baseline, queries.factor_fit)
+
+
+@pytest.fixture(scope="module")
+def fit(result_of):
+    return Fit(result_of(queries.factor_fit))
 
 
 def test_every_user_and_movie_gets_parameters(fit, world):
@@ -42,18 +47,18 @@ def test_every_user_and_movie_gets_parameters(fit, world):
     assert fit.mean == pytest.approx(world.mean)
 
 
-def test_predictions_follow_the_parameters_also_for_unknown_ids(spark, odd_dir, fit, world):
-    rows = queries.factor_predict(spark, odd_dir).collect()
+def test_predictions_follow_the_parameters_also_for_unknown_ids(result_of, fit, world):
+    rows = result_of(queries.factor_predict).collect()
     assert {(row.user_id, row.movie_id): row.true_rating for row in rows} == world.holdout
     assert [row.predicted_rating for row in rows] == pytest.approx([clip(fit.estimate(*row[:2])) for row in rows])
     assert all(row.known_user == (row.user_id in world.by_user) for row in rows)
     assert all(row.known_movie == (row.movie_id in world.by_movie) for row in rows)
 
 
-def test_lists_equal_brute_force(spark, odd_dir, fit, world):
+def test_lists_equal_brute_force(result_of, fit, world):
     expected = {user: world.best(user, world.by_movie, lambda m: clip(fit.estimate(user, m))) for user in world.by_user}
     assert expected.pop(COMPLETIST) == []
-    assert_same_lists(lists_by(queries.factor_top_n(spark, odd_dir)), expected)
+    assert_same_lists(lists_by(result_of(queries.factor_top_n)), expected)
 
 
 def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, train, fit, world):
@@ -103,8 +108,8 @@ def test_the_model_beats_the_mean_on_the_supplied_tables(spark, supplied):
         assert_same_lists({user: exact[user]}, {user: world.best(user, scores, scores.get)})
 
 
-def test_the_chain_from_raw_files_fits_on_its_train_rows_alone(spark, odd_dir, inputs):
-    predictions = queries.raw_to_factor_predictions(spark, odd_dir)
+def test_the_chain_from_raw_files_fits_on_its_train_rows_alone(result_of, inputs):
+    predictions = result_of(queries.raw_to_factor_predictions)
     rows, cleaned = predictions.collect(), inputs.delivery().ratings.collect()
     sizes = Counter(row.user_id for row in cleaned)
     assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in cleaned if sizes[row.user_id] >= 2)
@@ -115,8 +120,8 @@ def test_the_chain_from_raw_files_fits_on_its_train_rows_alone(spark, odd_dir, i
     assert [row.predicted_rating for row in rows] == pytest.approx([clip(fit.estimate(*row[:2])) for row in rows])
 
 
-def test_every_baseline_bias_is_at_its_best_given_the_others(spark, odd_dir, world):
-    bias = {(row.kind, row.id): row.bias for row in queries.bias_baseline(spark, odd_dir).collect()}
+def test_every_baseline_bias_is_at_its_best_given_the_others(result_of, world):
+    bias = {(row.kind, row.id): row.bias for row in result_of(queries.bias_baseline).collect()}
     assert len(bias) == len(world.by_user) + len(world.by_movie)
     for kind, other, groups in (("user", "movie", world.by_user), ("movie", "user", world.by_movie)):
         for key, ratings in groups.items():

@@ -47,8 +47,13 @@ class Fit:
 
 
 @pytest.fixture(scope="module")
-def fit(spark, odd_dir, world):
-    return Fit(queries.hybrid_fit(spark, odd_dir), world)
+def result_of(prepare):
+    return prepare(queries.hybrid_fit, queries.hybrid_predict, queries.hybrid_top_n)
+
+
+@pytest.fixture(scope="module")
+def fit(result_of, world):
+    return Fit(result_of(queries.hybrid_fit), world)
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +69,8 @@ def test_users_with_examples_and_all_features_get_parameters(fit, examples):
     assert mean(fit.score(*pair) > 0 for pair in examples) >= 0.9
 
 
-def test_ratings_lie_on_the_least_squares_line_of_the_training_scores(spark, odd_dir, fit, world, examples):
-    rows = queries.hybrid_predict(spark, odd_dir).collect()
+def test_ratings_lie_on_the_least_squares_line_of_the_training_scores(result_of, fit, world, examples):
+    rows = result_of(queries.hybrid_predict).collect()
     known = [(user, movie) for user, movie in world.holdout if user in fit.users and movie in fit.movies]
     assert sorted(row[:2] for row in rows) == sorted(known)
     assert [row.predicted_score for row in rows] == pytest.approx([fit.score(*row[:2]) for row in rows])
@@ -74,9 +79,9 @@ def test_ratings_lie_on_the_least_squares_line_of_the_training_scores(spark, odd
     assert [row.predicted_rating for row in rows] == pytest.approx(on_the_line, abs=1e-9)
 
 
-def test_lists_equal_brute_force_and_equal_movies_tie(spark, odd_dir, fit, world):
+def test_lists_equal_brute_force_and_equal_movies_tie(result_of, fit, world):
     expected = {user: world.best(user, fit.movies, partial(fit.score, user), tie=str) for user in fit.users}
-    assert_same_lists(lists_by(queries.hybrid_top_n(spark, odd_dir)), expected)
+    assert_same_lists(lists_by(result_of(queries.hybrid_top_n)), expected)
 
 
 def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, train, catalog, fit, world):

@@ -20,6 +20,19 @@ from tests.helpers import assert_same_lists, csv_records, frame, lists_by, movie
 from tests.odd_tables import COMPLETIST, ONLY_WITHDRAWN
 
 
+@pytest.fixture(scope="module")
+def result_of(prepare):
+    return prepare(
+        serving.infer_hybrid,
+        serving.submission_hybrid,
+        serving.infer_factor,
+        serving.submission_factor,
+        serving.infer_knn,
+        serving.submission_knn,
+        serving.recommendation_sources,
+    )
+
+
 @pytest.fixture(scope="module")
 def requests(odd_dir):
     """``{request: (user, top_n, preferences)}`` of the requests that have a user."""
@@ -96,9 +109,9 @@ def test_only_the_hybrid_does_not_know_a_user_of_withdrawn_movies(family, expect
     assert (expect(ONLY_WITHDRAWN, 10, set(), False)[0] == PERSONALIZED) == (family != "hybrid")
 
 
-def test_the_inference_job_titles_the_routed_lists(spark, odd_dir, world, family, requests, expect):
+def test_the_inference_job_titles_the_routed_lists(result_of, world, family, requests, expect):
     answers = {}
-    for row in sorted(getattr(serving, f"infer_{family}")(spark, odd_dir).collect()):
+    for row in sorted(result_of(getattr(serving, f"infer_{family}")).collect()):
         answers.setdefault(row.request_id, []).append(row)
     for key, request in requests.items():
         rows = answers.pop(key, [])
@@ -111,8 +124,8 @@ def test_the_inference_job_titles_the_routed_lists(spark, odd_dir, world, family
     assert not answers
 
 
-def test_the_export_has_a_padded_list_for_every_template_row(spark, odd_dir, family, expect):
-    rows = getattr(serving, f"submission_{family}")(spark, odd_dir).collect()
+def test_the_export_has_a_padded_list_for_every_template_row(result_of, odd_dir, family, expect):
+    rows = result_of(getattr(serving, f"submission_{family}")).collect()
     assert sorted(row[:2] for row in rows) == rows_of(odd_dir, "target_users")
     assert len({row[1:] for row in rows}) == len({row.user_id for row in rows})
     for row in rows:
@@ -135,8 +148,8 @@ def test_the_saved_export_keeps_the_template_order(inputs, train, catalog, odd_d
     assert export.empty_cells == dict.fromkeys(wide_names(3), users.count(COMPLETIST))
 
 
-def test_traffic_is_counted_per_source(spark, odd_dir, world, requests):
-    traffic = {row.source: row for row in serving.recommendation_sources(spark, odd_dir).collect()}
+def test_traffic_is_counted_per_source(result_of, world, requests):
+    traffic = {row.source: row for row in result_of(serving.recommendation_sources).collect()}
     cold = [(user, top_n) for user, top_n, _ in requests.values() if top_n > 0 and len(world.seen(user)) < 2]
     entries = sum(len(world.coverage_list(*request)) for request in cold)
     assert traffic[f"cold_start_fallback:{COVERAGE}"][1:] == (len(cold), len(dict(cold)), entries)

@@ -12,7 +12,7 @@ from tests.helpers import csv_records, frame
 
 # Awkward texts, made up for the test.
 TEXTS = ["a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "end\r", "\n", "  both  ", "\t"]
-TEXTS += ["\\", '\\"', "#x", "🎬", "NA"]
+TEXTS += ["\\", '\\"', "#x", "🎬", "NA", "a\x00b", "\x00", "\ufeffx", "a\u2028b\x85", ' "a" ', '","']
 
 
 def test_text_reads_back_equal(spark, tmp_path):

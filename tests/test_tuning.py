@@ -18,6 +18,18 @@ from tests.helpers import assert_same_lists, csv_records, lists_by, movies_of, r
 KNN_GRID = list(product((60, 120, 200), (1, 5), ("msd", "cosine", "pearson")))
 
 
+@pytest.fixture(scope="module")
+def result_of(prepare):
+    return prepare(
+        queries.grid_search_hybrid,
+        queries.grid_search_best_results,
+        queries.grid_search_factor,
+        queries.grid_search_resume,
+        queries.grid_search_knn,
+        queries.tuned_knn_lists,
+    )
+
+
 @pytest.fixture(scope="module")
 def knn_trials(world):
     """The metrics of every neighbour setting by brute force."""
@@ -33,33 +45,33 @@ def lowest_error(trials):
     return min(range(len(trials)), key=lambda index: round(trials[index]["rmse_value"], 9))
 
 
-def test_every_neighbour_trial_equals_brute_force(spark, odd_dir, knn_trials):
-    rows = sorted(queries.grid_search_knn(spark, odd_dir).collect())
+def test_every_neighbour_trial_equals_brute_force(result_of, knn_trials):
+    rows = sorted(result_of(queries.grid_search_knn).collect())
     assert [row[:4] for row in rows] == [(index, *values) for index, values in enumerate(KNN_GRID, start=1)]
     for row, expected in zip(rows, knn_trials):
         assert {name: row[name] for name in METRICS} == pytest.approx(expected)
     assert [row.trial_index - 1 for row in rows if row.is_best] == [lowest_error(knn_trials)]
 
 
-def test_the_first_factor_trial_is_the_standard_model(spark, odd_dir):
-    rows = sorted(queries.grid_search_factor(spark, odd_dir).collect())
+def test_the_first_factor_trial_is_the_standard_model(result_of):
+    rows = sorted(result_of(queries.grid_search_factor).collect())
     assert [row[1:5] for row in rows] == list(product((20, 50), (10, 20), (0.002, 0.005), (0.02, 0.05)))
-    standard = factor_predict(spark, odd_dir).where("known_user").collect()
+    standard = result_of(factor_predict).where("known_user").collect()
     assert rows[0].rmse_value == pytest.approx(rmse(row.predicted_rating - row.true_rating for row in standard))
     assert len({row.rmse_value for row in rows}) == 16
     assert [row.rmse_value < row.mean_rmse for row in rows if row.is_best] == [True]
 
 
-def test_the_hybrid_grid_covers_all_losses(spark, odd_dir):
-    rows = sorted(queries.grid_search_hybrid(spark, odd_dir).collect())
+def test_the_hybrid_grid_covers_all_losses(result_of):
+    rows = sorted(result_of(queries.grid_search_hybrid).collect())
     grid = product((16, 32, 48, 64), (15, 30, 45), (0.001, 0.005, 0.01), ("warp", "bpr", "logistic"))
     assert [row[1:5] for row in rows] == list(grid)
     assert len({row.rmse_value for row in rows}) == 108
     assert [row.trial_index - 1 for row in rows if row.is_best] == [lowest_error(rows)]
 
 
-def test_best_results_are_read_back_from_their_files(spark, odd_dir, knn_trials):
-    rows = {row.model_name: row for row in queries.grid_search_best_results(spark, odd_dir).collect()}
+def test_best_results_are_read_back_from_their_files(result_of, knn_trials):
+    rows = {row.model_name: row for row in result_of(queries.grid_search_best_results).collect()}
     assert rows.keys() == {"knn", "factor", "hybrid"}
     assert rows["knn"].trial_ndcg == pytest.approx([trial["ndcg_at_k"] for trial in knn_trials[:3]])
     best = KnnSettings(*KNN_GRID[rows["knn"].best_trial_index - 1])
@@ -71,8 +83,8 @@ def test_best_results_are_read_back_from_their_files(spark, odd_dir, knn_trials)
         assert row.ndcg_at_k == row.trial_ndcg[row.best_trial_index - 1]
 
 
-def test_a_search_in_two_sittings_equals_one_without_a_stop(spark, odd_dir, knn_trials):
-    rows = sorted(queries.grid_search_resume(spark, odd_dir).collect())
+def test_a_search_in_two_sittings_equals_one_without_a_stop(result_of, knn_trials):
+    rows = sorted(result_of(queries.grid_search_resume).collect())
     assert [row[:2] for row in rows] == list(enumerate([1] * 3 + [2] * 15, start=1))
     assert [row.rmse_value for row in rows] == pytest.approx([trial["rmse_value"] for trial in knn_trials])
     assert [row.trial_index - 1 for row in rows if row.is_best] == [lowest_error(knn_trials)]
@@ -100,11 +112,11 @@ def test_only_finished_trials_of_the_same_inputs_are_reused(spark, inputs, train
     assert search(list_size=3).run_trials("knn", budget=1) == [1]
 
 
-def test_tuned_lists_come_from_the_best_setting_on_all_ratings(spark, odd_dir, knn_trials):
+def test_tuned_lists_come_from_the_best_setting_on_all_ratings(result_of, odd_dir, knn_trials):
     world = World(latest(rows_of(odd_dir, "ratings") + rows_of(odd_dir, "holdout_ratings")), {}, [])
     best = lowest_error(knn_trials)
     users = {user for _, user in rows_of(odd_dir, "target_users") if len(world.seen(user)) >= 2}
-    lists = queries.tuned_knn_lists(spark, odd_dir).where(f"trial_index = {best + 1}")
+    lists = result_of(queries.tuned_knn_lists).where(f"trial_index = {best + 1}")
     assert_same_lists(lists_by(lists), {user: world.knn_list(user, 10, KnnSettings(*KNN_GRID[best])) for user in users})
 
 

@@ -13,11 +13,13 @@ from matinee.functions.numeric import NEGLIGIBLE, PREDICTED_RATINGS, RatingScale
 from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
 from matinee.models.latent import LatentSpace
-from matinee.models.training import UserBlock, fit_blocks, in_blocks
+from matinee.models.layout import BlockLayout
+from matinee.models.training import UserBlock, fit_blocks
 from matinee.operators.ratings import RatingSet
 from matinee.session import broadcast_if_small
 from matinee.validation import require_at_least, require_positive
 
+_RATINGS_PER_BLOCK = 250_000
 _INITIAL_SPREAD = 0.1
 # Parameters gathered at once; small enough to stay in the processor's cache.
 _WORKING_SET = 2**16
@@ -60,11 +62,11 @@ class FactorModel(Recommender):
     ) -> None:
         self.ratings = ratings
         self.variants = tuple(variants)
-        blocks = _FactorBlock.count_for(ratings.size)
+        layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
         rows = ratings.rows.join(broadcast_if_small(ratings.movies, ratings.movie_count), "movie_id").select(
             "user_id", "movie_id", "rating_count", (F.col("rating") - ratings.mean).alias("centered")
         )
-        fit = fit_blocks(_FactorBlock, in_blocks(rows, blocks), blocks, ratings.movie_count, self.variants)
+        fit = fit_blocks(_FactorBlock, layout.assign(rows), layout, ratings.movie_count, self.variants)
         self._space = LatentSpace(
             users=fit.users,
             movies=fit.shared.withColumnRenamed("key", "movie_id"),
@@ -103,11 +105,11 @@ class _FactorBlock(UserBlock):
     """An epoch moves every user and then every movie down the gradient of the regularised squared error."""
 
     epochs_per_pass = 1
-    ratings_per_block = 250_000
 
     def __init__(self, rows: pa.Table, settings: FactorSettings) -> None:
         rows = rows.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        self.user_ids, self.lengths = np.unique(rows["user_id"], return_counts=True)
+        self.user_ids, starts, self.lengths = np.unique(rows["user_id"], return_index=True, return_counts=True)
+        self.user_totals = np.maximum(self.lengths, np.asarray(rows["history_size"].fill_null(0))[starts])
         self.keys, first, movies, self.weights = np.unique(
             rows["movie_id"], return_index=True, return_inverse=True, return_counts=True
         )
@@ -120,7 +122,7 @@ class _FactorBlock(UserBlock):
     def train(self, settings: FactorSettings, epochs: range) -> None:
         raters = arrays.owners(self.lengths)[self.by_movie]
         sides = [
-            (self.users, self.lengths, self.lengths, self.shared, self.movies, self.ratings),
+            (self.users, self.lengths, self.user_totals, self.shared, self.movies, self.ratings),
             (self.shared, self.weights, self.movie_totals, self.users, raters, self.ratings[self.by_movie]),
         ]
         for own, lengths, totals, others, partners, ratings in sides * len(epochs):

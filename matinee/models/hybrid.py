@@ -4,7 +4,6 @@ Movies have no parameters of their own, so one that nobody has rated yet is scor
 Every rating counts as a positive example, however low, and its value is the example's weight.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,16 +15,15 @@ from matinee.models.calibration import calibrate, line_columns
 from matinee.models.cold_start import BLENDED
 from matinee.models.hybrid_block import HybridBlock, HybridSettings
 from matinee.models.latent import LatentSpace
-from matinee.models.training import fit_blocks, in_blocks
+from matinee.models.layout import BlockLayout
+from matinee.models.training import fit_blocks
 from matinee.operators.catalog import Catalog, ratings_in_catalog
 from matinee.operators.ratings import RatingSet
 from matinee.session import concurrently, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import DataCheckError
 
-# A block draws negative examples from about this many movies at most. Larger catalogues are dealt out
-# over the blocks at random, so that every movie is in some block's pool.
-POOL_MOVIES = 50_000
+_RATINGS_PER_BLOCK = 100_000
 
 
 class HybridModel(Recommender):
@@ -52,10 +50,9 @@ class HybridModel(Recommender):
             raise DataCheckError("the movies have no genre or year feature")
         self._features = catalog.features.select("movie_id", "feature", F.xxhash64("feature").alias("key"), "weight")
 
-        pools = math.ceil(movie_count / POOL_MOVIES)
-        blocks = HybridBlock.count_for(ratings.size, at_least=pools)
-        rows = _block_rows(in_blocks(self._examples, blocks), catalog.ids(), self._features, blocks, pools)
-        self._fit = fit_blocks(HybridBlock, rows, blocks, feature_count, self.variants)
+        layout = BlockLayout.of(ratings.size, movie_count, _RATINGS_PER_BLOCK)
+        rows = _block_rows(layout.assign(self._examples), catalog.ids(), self._features, layout)
+        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants)
 
     @stored_property
     def _space(self) -> LatentSpace:
@@ -123,13 +120,16 @@ class HybridModel(Recommender):
         )
 
 
-def _block_rows(examples: DataFrame, movies: DataFrame, features: DataFrame, blocks: int, pools: int) -> DataFrame:
-    """Each block's examples, and the features of the movies in its pool or among those examples."""
-    pool = F.pmod(F.xxhash64("movie_id"), F.lit(pools)).cast("int")
-    needed = spread(movies, "movie_id").withColumn(
-        "block", F.explode(F.sequence(pool, F.lit(blocks - 1), F.lit(pools)))
-    )
-    if pools > 1:
-        needed = needed.unionByName(examples.select("movie_id", "block")).distinct()
-    described = needed.withColumn("in_pool", F.col("block") % pools == pool).join(features, "movie_id", "left")
-    return examples.unionByName(described, allowMissingColumns=True)
+def _block_rows(examples: DataFrame, movies: DataFrame, features: DataFrame, layout: BlockLayout) -> DataFrame:
+    """Each block's examples, and the features of their movies and of those in its pool.
+
+    The pool, from which a block draws negative examples, is its part of the catalogue.
+    """
+    part = layout.movie_part()
+    blocks_of_part = F.sequence(part, F.lit(layout.blocks - 1), F.lit(layout.parts))
+    described = spread(movies.join(features, "movie_id", "left"))
+    rows = described.withColumns({"block": F.explode(blocks_of_part), "in_pool": F.lit(True)})
+    if layout.parts > 1:
+        others = examples.where(F.col("block") % layout.parts != part).select("movie_id", "block").distinct()
+        rows = rows.unionByName(others.join(described, "movie_id").withColumn("in_pool", F.lit(False)))
+    return examples.unionByName(rows, allowMissingColumns=True)

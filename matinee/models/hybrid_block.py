@@ -97,7 +97,6 @@ class HybridBlock(UserBlock):
     """A block's examples, and the sparse features of its movies with those of its pool first."""
 
     epochs_per_pass = 5
-    ratings_per_block = 100_000
     summary_columns = ("score_sum", "rating_sum", "square_sum", "product_sum")
 
     def __init__(self, rows: pa.Table, settings: HybridSettings) -> None:

@@ -2,12 +2,10 @@
 
 Users are hashed into blocks. A block keeps its ratings and its users' parameters in one cached row for
 the whole fit, so ratings are shuffled once. Only the parameters that blocks share, those of movies or
-of features, move: after each pass their weighted average replaces every block's copy.
-
-The number of blocks depends only on the data, so a fit gives the same result on any cluster.
+of features, move: after each pass their weighted average replaces every block's copy. So do the
+parameters of a user whose history is too long for one block.
 """
 
-import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -23,15 +21,14 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.numeric import array_literal
 from matinee.models.averaging import REPORT_SCHEMA, Averages, average_blocks, report
+from matinee.models.layout import BlockLayout, user_key
 from matinee.session import concurrently, parallelism
 from matinee.sources.scratch import checkpoint, materialize
 
-# Blocks come in multiples of this, so that small inputs are also trained in parallel.
-_BLOCK_MULTIPLE = 8
 _PARTITIONS_PER_CORE = 16
 
 _STATE_SCHEMA = f"{REPORT_SCHEMA}, state binary"
-_USER_SCHEMA = "variant int, user_id bigint, support bigint, bias double, factors array<float>"
+_USER_SCHEMA = "variant int, user_id bigint, is_split boolean, support bigint, bias double, factors array<float>"
 
 
 class UserBlock(ABC):
@@ -44,10 +41,11 @@ class UserBlock(ABC):
         keys: The ids of the shared parameters that the block needs, ascending.
         weights: The block's say in the average of each shared parameter.
         shared: The block's copy of those parameters.
+        split_users: The positions of the users who also have ratings in other blocks; set by the fit.
+        split_keys: The keys under which those users' parameters are averaged; set by the fit.
     """
 
     epochs_per_pass: ClassVar[int]
-    ratings_per_block: ClassVar[int]
     summary_columns: ClassVar[Sequence[str]] = ()
 
     user_ids: np.ndarray
@@ -56,6 +54,8 @@ class UserBlock(ABC):
     keys: np.ndarray
     weights: np.ndarray
     shared: np.ndarray
+    split_users: np.ndarray
+    split_keys: np.ndarray
 
     @abstractmethod
     def __init__(self, rows: pa.Table, settings: Any) -> None:
@@ -69,11 +69,6 @@ class UserBlock(ABC):
         """The ``summary_columns`` that are saved with each user's final parameters."""
         return {}
 
-    @classmethod
-    def count_for(cls, ratings: int, at_least: int = 1) -> int:
-        """The number of blocks for this many ratings."""
-        return _BLOCK_MULTIPLE * math.ceil(max(ratings / cls.ratings_per_block, at_least) / _BLOCK_MULTIPLE)
-
 
 @dataclass(frozen=True)
 class Parameters:
@@ -88,15 +83,10 @@ class Parameters:
     shared: DataFrame
 
 
-def in_blocks(ratings: DataFrame, blocks: int) -> DataFrame:
-    """Add each user's ``block``."""
-    return ratings.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int"))
-
-
 def fit_blocks(
-    block_type: type[UserBlock], rows: DataFrame, blocks: int, key_count: int, variants: Sequence[Any]
+    block_type: type[UserBlock], rows: DataFrame, layout: BlockLayout, key_count: int, variants: Sequence[Any]
 ) -> Parameters:
-    """Fit every variant on ``rows``, which carry their ``block``.
+    """Fit every variant on ``rows``, which ``layout`` has assigned to blocks.
 
     Settings need ``epochs`` and the ``width`` of a parameter row. ``key_count`` bounds the number of shared
     parameters. Variants that differ only in their epochs are snapshots of one run.
@@ -104,8 +94,8 @@ def fit_blocks(
     spark = rows.sparkSession
     runs, snapshots = _plan_runs(variants, block_type.epochs_per_pass)
     tasks = _Tasks(block_type, runs)
-    size_bytes = 4 * key_count * sum(run.width + 3 for run in runs)
-    partitions = min(blocks, _PARTITIONS_PER_CORE * parallelism(spark))
+    size_bytes = 4 * (key_count + layout.max_split_users) * sum(run.width + 3 for run in runs)
+    partitions = min(layout.blocks, _PARTITIONS_PER_CORE * parallelism(spark))
     by_block = rows.repartitionById(partitions, "block").groupBy("block")
     state = by_block.applyInArrow(lambda block: tasks.start(block), _STATE_SCHEMA)
 
@@ -115,7 +105,7 @@ def fit_blocks(
             if previous is not None:
                 state = previous.apply(partial(tasks.resume, index=index), _STATE_SCHEMA)
             state = state.persist() if previous and index % previous.passes_per_checkpoint else checkpoint(state)
-            averages = average_blocks(state, blocks, size_bytes)
+            averages = average_blocks(state, layout.blocks, size_bytes)
             if previous is not None:
                 previous.release()
             if index in snapshots:
@@ -125,7 +115,19 @@ def fit_blocks(
         state.unpersist()
         if previous is not None:
             previous.release()
-    return Parameters(*(reduce(DataFrame.union, tables) for tables in zip(*results)))
+    fit = Parameters(*(reduce(DataFrame.union, tables) for tables in zip(*results)))
+    return _rejoin_split_users(fit, block_type) if layout.max_split_users else fit
+
+
+def _rejoin_split_users(fit: Parameters, block_type: type[UserBlock]) -> Parameters:
+    """Make one row of the equal copies of each split user, and take them out of the shared parameters."""
+    split = fit.users.where("is_split")
+    rejoined = split.groupBy("variant", "user_id", "is_split").agg(
+        *[F.first(name).alias(name) for name in ("bias", "factors")],
+        *[F.sum(name).alias(name) for name in ("support", *block_type.summary_columns)],
+    )
+    shared = fit.shared.join(split.select(user_key()), F.col("key") == F.col("user_key"), "left_anti")
+    return Parameters(fit.users.where("NOT is_split").unionByName(rejoined), shared)
 
 
 def _plan_runs(variants: Sequence[Any], epochs_per_pass: int) -> tuple[list, dict[int, dict[int, int]]]:
@@ -160,9 +162,15 @@ class _Tasks:
     runs: Sequence[Any]
 
     def start(self, rows: pa.Table) -> pa.Table:
-        number = rows["block"][0].as_py()
-        blocks = (self.block_type(rows, settings) for settings in self.runs)
-        return pa.Table.from_batches([self._train(run, number, block, 0) for run, block in enumerate(blocks)])
+        split = rows.filter(rows["user_key"].is_valid())
+        split_ids, first = np.unique(split["user_id"], return_index=True)
+        started = []
+        for run, settings in enumerate(self.runs):
+            block = self.block_type(rows, settings)
+            block.split_users = np.searchsorted(block.user_ids, split_ids)
+            block.split_keys = arrays.values(split, "user_key")[first]
+            started.append(self._train(run, rows["block"][0].as_py(), block, 0))
+        return pa.Table.from_batches(started)
 
     def resume(self, run: int, number: int, state: pa.Buffer, shared: np.ndarray, index: int) -> Iterator:
         if index * self.block_type.epochs_per_pass < self.runs[run].epochs:
@@ -174,6 +182,7 @@ class _Tasks:
             columns = {
                 "variant": np.full(len(block.users), variant, dtype=np.int32),
                 "user_id": block.user_ids,
+                "is_split": np.isin(np.arange(len(block.users)), block.split_users),
                 "support": block.lengths,
                 "bias": block.users[:, 0].astype(np.float64),
                 "factors": arrays.matrix_column(block.users[:, 1:]),
@@ -183,13 +192,16 @@ class _Tasks:
     def _train(self, run: int, number: int, block: UserBlock, index: int) -> pa.RecordBatch:
         settings, step = self.runs[run], block.epochs_per_pass
         block.train(settings, range(index * step, min((index + 1) * step, settings.epochs)))
-        weights = block.weights.astype(np.float32)[:, None]
-        row = report(run, number, block.keys, np.hstack([weights, weights * block.shared]))
+        weights = np.concatenate([block.weights, block.lengths[block.split_users]]).astype(np.float32)[:, None]
+        vectors = np.concatenate([block.shared, block.users[block.split_users]])
+        keys = np.concatenate([block.keys, block.split_keys])
+        row = report(run, number, keys, np.hstack([weights, weights * vectors]))
         state = pickle.dumps(vars(block) | {"shared": None}, pickle.HIGHEST_PROTOCOL)
         return row.append_column("state", pa.array([state]))
 
     def _restore(self, state: pa.Buffer, shared: np.ndarray) -> UserBlock:
         block = object.__new__(self.block_type)
         vars(block).update(pickle.loads(state))
-        block.shared = shared.reshape(len(block.keys), block.users.shape[1])
+        vectors = shared.reshape(-1, block.users.shape[1])
+        block.shared, block.users[block.split_users] = np.split(vectors, [len(block.keys)])
         return block

@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from matinee.models import hybrid
+from matinee.models import layout
 from matinee.models.base import wanting
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
@@ -93,9 +93,9 @@ def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, trai
     assert_same_lists(lists, expected)
 
 
-@pytest.mark.parametrize("pool_movies", [1000, 15])
-def test_ranking_losses_find_each_users_genre_among_unrated_movies(spark, monkeypatch, pool_movies):
-    monkeypatch.setattr(hybrid, "POOL_MOVIES", pool_movies)
+@pytest.mark.parametrize("movies_per_part", [1000, 15, 9], ids=["one pool", "four pools", "split histories"])
+def test_ranking_losses_find_each_users_genre_among_unrated_movies(spark, monkeypatch, movies_per_part):
+    monkeypatch.setattr(layout, "MOVIES_PER_PART", movies_per_part)
     movies = spark.range(60).selectExpr("id AS movie_id", "concat('G', id % 3) AS genres")
     ratings = spark.range(900).selectExpr("id % 90 AS user_id", "id DIV 90 * 3 + id % 3 AS movie_id", "4D AS rating")
     variants = [HybridSettings(8, 20, 0.05, loss) for loss in ("bpr", "warp")]

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.models import averaging
+from matinee.models import averaging, layout
+from matinee.models.base import wanting
 from matinee.models.factor import FactorModel, FactorSettings
 from matinee.operators.ratings import current_ratings
 from matinee.operators.similarity import item_similarity
 from matinee.queries import metrics
 from matinee.session import BROADCAST_BYTES_KEY, broadcast_if_small
 from tests.helpers import configured
+from tests.odd_tables import COMPLETIST
 
 
 @pytest.fixture
@@ -65,6 +67,25 @@ def test_losing_all_cached_blocks_does_not_change_a_fit(spark, train, monkeypatc
     assert fit() == undisturbed
 
 
+def test_a_long_history_is_split_over_blocks_and_fits_like_a_whole_one(train, monkeypatch):
+    """The fits are close but not equal: within an epoch, movies see their own block's copy of a split user."""
+
+    def fit():
+        model = FactorModel(train, [FactorSettings(epochs=3)])
+        assert model.recommend(wanting(model.known_users())).where(f"user_id = {COMPLETIST}").first().movie_ids == []
+        return sorted(model.parameters().collect())
+
+    whole = fit()
+    monkeypatch.setattr(layout, "MOVIES_PER_PART", 20)
+    blocks = layout.BlockLayout.of(train.size, train.movie_count, 1000).assign(train.rows)
+    assert blocks.where(f"user_id = {COMPLETIST}").select("block").distinct().count() == 5
+
+    split = fit()
+    assert [row[:4] for row in split] == [row[:4] for row in whole]
+    biases = [row.bias for row in whole]
+    assert [row.bias for row in split] == pytest.approx(biases, abs=0.01 * max(map(abs, biases)))
+
+
 def test_a_tree_of_sums_gives_the_same_fit_as_one_sum(spark, train, monkeypatch):
     def biases():
         parameters = FactorModel(train, [FactorSettings(epochs=2)]).parameters()

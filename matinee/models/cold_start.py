@@ -83,11 +83,13 @@ class ColdStartRanker:
         a sorted set of lower-case genres.
         """
         require_choice("strategy", strategy, STRATEGIES)
-        boosted = strategy == BLENDED and "preferences" in requests.columns
+        if strategy == COVERAGE:
+            requests, rank = requests.drop("preferences"), self._cover_genres
+        else:
+            rank = self._blend_with_boost if "preferences" in requests.columns else self._blend
         (requests, cases), _ = concurrently(
-            self.ratings.spark, lambda: self._into_cases(requests, boosted), lambda: self.movies_for(strategy)
+            self.ratings.spark, lambda: self._into_cases(requests), lambda: self.movies_for(strategy)
         )
-        rank = self._cover_genres if strategy == COVERAGE else self._blend_with_boost if boosted else self._blend
         lists = rank(cases.select("*", "case.*").drop("case")).join(cases.select("case_id", "case"), "case_id")
         return requests.join(lists, "case").selectExpr(
             "request_id", "slice(movie_ids, 1, top_n) AS movie_ids", "slice(scores, 1, top_n) AS scores"
@@ -98,7 +100,7 @@ class ColdStartRanker:
         request = self.ratings.spark.sql("SELECT 0 AS request_id, bigint(NULL) AS user_id")
         return self.recommend(request.withColumn("top_n", F.lit(top_n)), strategy).drop("request_id")
 
-    def _into_cases(self, requests: DataFrame, boosted: bool) -> tuple[DataFrame, DataFrame]:
+    def _into_cases(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the requests with their ``case``, all but the length that decides a list, and the distinct cases.
 
         A history of up to two movies is spelt out among the ``offered`` ones in place of its user.
@@ -111,7 +113,7 @@ class ColdStartRanker:
             F.expr("if(rated > 2, user_id, NULL)").alias("user_id"),
             offered.alias("offered"),
             (F.expr("if(rated > 2, rated, 0)") + F.size(offered)).alias("excluded"),
-            *["preferences"] * boosted,
+            *{"preferences"}.intersection(requests.columns),
         )
         requests = requests.where("top_n > 0").join(histories, "user_id", "left")
         requests = materialize(requests.select("request_id", "top_n", case.alias("case")), "fallback-requests")

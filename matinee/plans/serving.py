@@ -45,8 +45,9 @@ def evaluate_files(
     require_choice("model", model, FAMILIES)
     validation = current_ratings(read_ratings(spark, validation_path))
     train, catalog = load_training_files(spark, train_path, movies_path)
-    router = fit_router(model, train, catalog, routing)
-    return Evaluator(train, catalog, metrics).evaluate_routed(router, validation).drop("variant")
+    evaluator = Evaluator(train, catalog, metrics)
+    router, _ = concurrently(spark, lambda: fit_router(model, train, catalog, routing), lambda: evaluator.genre_space)
+    return evaluator.evaluate_routed(router, validation).drop("variant")
 
 
 def answer_requests(router: Router, request_log: DataFrame) -> DataFrame:

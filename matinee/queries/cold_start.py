@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.models.cold_start import BLENDED, COVERAGE, STRATEGIES, ColdStartRanker, favourite_genres
-from matinee.models.popularity import Prior, genre_scores
+from matinee.models.popularity import Prior, blended_scores, genre_scores
 from matinee.models.router import decide_routes, injections, requests_of
 from matinee.operators.catalog import Catalog
 from matinee.operators.lists import list_entries
@@ -43,7 +43,8 @@ def genre_bayesian_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue movie's Bayesian score, the trend of its genres, and their blend."""
-    return Inputs(spark, data_dir).ranker().scores.drop("genres")
+    inputs = Inputs(spark, data_dir)
+    return blended_scores(_movie_totals(inputs), inputs.catalog()).drop("genres")
 
 
 def cold_start_blended(spark: SparkSession, data_dir: str) -> DataFrame:

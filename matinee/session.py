@@ -38,8 +38,13 @@ def build_session(app_name: str = "matinee") -> SparkSession:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Most bytes of movie-side data that one task may hold; larger data is sharded or joined."""
-    return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+    """Most bytes of movie-side data that one task may hold; larger data is sharded or joined.
+
+    What is broadcast has to be collected first, so this stays well within Spark's cap on results, if any.
+    """
+    wanted = int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+    result_cap = spark._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    return min(wanted, result_cap // 2) if result_cap else wanted
 
 
 def broadcast_if_small(table: DataFrame, rows: int, numbers_per_row: int = 2) -> DataFrame:

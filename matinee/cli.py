@@ -210,7 +210,8 @@ def routing_study(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {"metrics": _settings(MetricSettings, options), "routing": _settings(RoutingSettings, options)}
     ratings = current_ratings(read_ratings(spark, options.ratings))
     catalog = serving.load_catalog(spark, options.movies)
-    _print_table(studies.study_routing(ratings, catalog, options.output_dir, **settings))
+    table = studies.study_routing(ratings, catalog, options.output_dir, **settings)
+    _print_table(table.orderBy("model_name", "evaluation_mode"))
 
 
 @_command([*_STREAM, "movies"], ["interval"])

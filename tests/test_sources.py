@@ -72,6 +72,19 @@ def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path):
     assert "full" in {version.kind for version in finished_versions(spark, str(tmp_path))}
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_after=2)
+    expected = dict.fromkeys(range(100), 0)
+    table.replace(frame(spark, table.schema, expected.items()), 0)
+    for number in range(1, 4):
+        table.upsert(frame(spark, table.schema, [(0, number), (-number, number)]), number)
+        assert dict(table.read(before=number).collect()) == expected
+        expected |= {0: number, -number: number}
+    assert dict(table.read().collect()) == expected
+    kinds = [version.kind for version in finished_versions(spark, str(tmp_path))]
+    assert kinds == ["full", "delta", "delta", "digest", "delta", "digest"]
+
+
 def test_a_finished_version_is_never_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     table.upsert(frame(spark, table.schema, [(1, 1)]), 0)

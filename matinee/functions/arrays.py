@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 Batch = pa.RecordBatch | pa.Table
 
+# The odd number closest to 2**64 divided by the golden ratio.
+GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+
 
 def values(batch: Batch, name: str) -> np.ndarray:
     """A column without nulls."""
@@ -89,8 +92,12 @@ def spans(costs: np.ndarray, budget: int) -> list[slice]:
 def keyed_noise(ids: np.ndarray, width: int, seed: int, stream: int) -> np.ndarray:
     """``width`` uniform numbers in [-1, 1) per id; every task derives the same ones for an id."""
     offsets = np.random.default_rng([seed, stream]).integers(2**64, size=width, dtype=np.uint64)
-    # The increment, shifts and multipliers of the SplitMix64 generator.
-    bits = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + offsets
+    return (mixed(ids.astype(np.uint64)[:, None] * GOLDEN_GAMMA + offsets) >> np.uint64(11)) / 2.0**52 - 1
+
+
+def mixed(bits: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers one to one, so that every input bit affects every output bit."""
+    # The shifts and multipliers of the SplitMix64 generator.
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) / 2.0**52 - 1
+    return bits ^ (bits >> np.uint64(31))

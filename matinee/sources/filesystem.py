@@ -13,6 +13,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def require_paths(spark: SparkSession, *paths: str) -> None:
     """Fail if an input is absent, so that a job stops before it has done any work."""
     absent = [path for path in paths if not matching_paths(spark, path)]

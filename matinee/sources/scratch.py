@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.filesystem import create_run_folder, temporary_folder
 
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -34,6 +36,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Run the steps of one job so that only its results stay on disk.
+
+    Each step's shuffle files go when the step ends, and the scratch tables when the block ends. The
+    block gets a function that works like :func:`materialize` for the results that must outlast it.
+    """
+    folder = scratch_path(spark, purpose)
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        with scratch_scope(spark):
+            yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", spark)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_KEY, previous)
+
+
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, in their session or ``reader``.
 
@@ -41,9 +60,7 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     decides whether to broadcast it.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(spark, purpose), spark)
 
 
 class stored_property(cached_property):
@@ -66,6 +83,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _lock:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import shuffled
+
 # The salts of a key are recorded as the bits of one long.
 _SALTS = 64
 
@@ -21,7 +23,20 @@ def with_group_stats(
     groups = salted.groupBy(*keys).agg(_used_salts(), *stats)
     if having is not None:
         groups = groups.where(having)
-    return salted.join(_per_used_salt(groups), [*keys, "_salt"]).drop("_salt")
+    return salted.join(shuffled(_per_used_salt(groups)), [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key.
+
+    The rows are salted by the columns ``spread_by``, and each row of ``lookup`` is copied to the salts that
+    its key uses. ``how`` is an inner join or one of the left joins.
+    """
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    copies = _per_used_salt(lookup.join(salted.groupBy(*keys).agg(_used_salts()), list(keys)))
+    return salted.join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salt(columns: Sequence[str]) -> Column:

@@ -8,12 +8,11 @@ best-scoring bin (Garg et al., "Mixture Proportion Estimation and PU Learning",
 
 No document is left out of training. Spark sums the corpus up in the cells of a fixed grid over the
 features, within which the model is linear, and the risk is taken over the cells' counts and means. The
-driver sees at most 4 ** 9 cells for the corpus and as many for the trusted documents.
+driver sees at most 4 ** 9 cells, whatever the size of the corpus.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ KEEP_FROM_SCORE = 0.3
 _N_WEIGHTS = 1 + INTERVALS * len(KNOTS)
 _STEPS = 600
 _LEARNING_RATE = 0.15
+_LEAST_PENALTY, _PENALTY_PER_EXAMPLE = 1e-3, 0.2
 
 
 @dataclass(frozen=True)
@@ -69,74 +69,66 @@ def fit_quality_model(measured: DataFrame, trusted: DataFrame) -> QualityModel:
     null, repeated or not in the corpus do no harm. With no trusted document there is nothing to learn, and
     every text scores 0.5.
     """
-    known_good = measured.where("doc_id IS NOT NULL").join(trusted.select("doc_id"), "doc_id", "left_semi")
-    positives, corpus = _cells(known_good), _cells(measured)
-    if not positives.documents:
+    cells = _cells(measured, trusted)
+    if not cells.num_rows or not values(cells, "trusted").any():
         return QualityModel((0.0,) * _N_WEIGHTS, 0.5)
-    prior = _estimate_prior(positives, corpus)
+    return fit_to_cells(matrix(cells, "mean").round(9), values(cells, "trusted"), values(cells, "documents"))
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        loss_on_bad = corpus.loss_as_bad(weights) - prior * positives.loss_as_bad(weights)
-        slope_on_bad = corpus.slope(weights, 0) - prior * positives.slope(weights, 0)
-        return prior * positives.slope(weights, 1) + (slope_on_bad if loss_on_bad >= 0 else 0)
 
-    return QualityModel(tuple(_minimise(gradient, _penalty(positives)).tolist()), prior)
+def fit_to_cells(features: np.ndarray, n_trusted: np.ndarray, n_documents: np.ndarray) -> QualityModel:
+    """Estimate the prior and minimise the non-negative risk, given each cell's mean features and counts."""
+    basis = _basis(features)
+    good, corpus = n_trusted / n_trusted.sum(), n_documents / n_documents.sum()
+    penalty = _LEAST_PENALTY + _PENALTY_PER_EXAMPLE / n_trusted.sum()
 
+    def slope(weights: np.ndarray, as_good: np.ndarray, as_bad: np.ndarray | float) -> np.ndarray:
+        chance = _sigmoid(basis @ weights)
+        return (as_good * (chance - 1) + as_bad * chance) @ basis
 
-class _Cells(NamedTuple):
-    """A set of documents as the mean basis vector and the share of each cell."""
+    ranking = basis @ _minimise(lambda weights: slope(weights, good, corpus), penalty)
+    prior = _estimate_prior(ranking, n_trusted, n_documents)
+    bad = corpus - prior * good
 
-    basis: np.ndarray
-    shares: np.ndarray
-    documents: int
+    def risk_slope(weights: np.ndarray) -> np.ndarray:
+        loss_on_bad = bad @ np.logaddexp(0, basis @ weights)
+        return slope(weights, prior * good, bad if loss_on_bad >= 0 else 0)
 
-    def loss_as_bad(self, weights: np.ndarray) -> float:
-        return self.shares @ np.logaddexp(0, self.basis @ weights)
+    return QualityModel(tuple(_minimise(risk_slope, penalty).tolist()), prior)
 
-    def slope(self, weights: np.ndarray, label: int) -> np.ndarray:
-        """The gradient of the mean logistic loss if all these documents had ``label``."""
-        return (self.shares * (_sigmoid(self.basis @ weights) - label)) @ self.basis
 
-    def share_from(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-        """The share of documents whose logit reaches each threshold."""
-        logits = self.basis @ weights
-        order = np.argsort(logits)
-        return 1 - np.append(0, np.cumsum(self.shares[order]))[np.searchsorted(logits[order], thresholds)]
-
-
-def _cells(measured: DataFrame) -> _Cells:
+def _cells(measured: DataFrame, trusted: DataFrame) -> pa.Table:
+    marks = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("trusted", F.lit(1))
+    has_id = F.col("doc_id").isNotNull()
+    marked = measured.where(has_id).join(marks, "doc_id", "left")
+    marked = marked.unionByName(measured.where(~has_id), allowMissingColumns=True)
     features = [F.col("features")[index] for index in range(len(KNOTS))]
     cell = sum(F.least(F.floor(place), F.lit(INTERVALS - 1)) * INTERVALS**index for index, place in enumerate(features))
-    table = (
-        measured.select("features")
-        .distinct()
+    return (
+        marked.groupBy("features")
+        .agg(F.max("trusted").alias("trusted"))
         .groupBy(cell.alias("cell"))
-        .agg(F.count("*").alias("documents"), F.array(*map(F.avg, features)).alias("mean"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.count("trusted").alias("trusted"),
+            F.array(*map(F.avg, features)).alias("mean"),
+        )
         .toArrow()
         .sort_by("cell")
     )
-    if not table.num_rows:
-        return _Cells(np.empty((0, _N_WEIGHTS)), np.empty(0), 0)
-    counts = values(table, "documents")
-    return _Cells(_basis(matrix(table, "mean").round(9)), counts / counts.sum(), int(counts.sum()))
 
 
-def _estimate_prior(positives: _Cells, corpus: _Cells) -> float:
-    """Where only good text scores, the corpus has ``prior`` times the share that the trusted documents have.
+def _estimate_prior(ranking: np.ndarray, n_trusted: np.ndarray, n_documents: np.ndarray) -> float:
+    """In top cells with good text only, the corpus has ``prior`` times the share that trusted documents have.
 
     The estimate is lowered by its sampling error: too high a prior forces bad text to pass as good, while
     too low a one only lowers all scores a little.
     """
-    weights = _minimise(lambda w: positives.slope(w, 1) + corpus.slope(w, 0), _penalty(positives))
-    thresholds = positives.basis @ weights
-    of_positives, of_corpus = positives.share_from(weights, thresholds), corpus.share_from(weights, thresholds)
-    error = positives.documents**-0.5 + corpus.documents**-0.5
-    best = np.argmin((of_corpus + error) / of_positives)
-    return float(np.clip((of_corpus[best] - error / 4) / of_positives[best], 0.01, 0.99))
-
-
-def _penalty(positives: _Cells) -> float:
-    return 1e-3 + 0.25 / positives.documents
+    best_first = np.argsort(-ranking)
+    of_trusted, of_corpus = (np.cumsum(counts[best_first]) / counts.sum() for counts in (n_trusted, n_documents))
+    of_trusted, of_corpus = of_trusted[of_trusted > 0], of_corpus[of_trusted > 0]
+    error = n_trusted.sum() ** -0.5 + n_documents.sum() ** -0.5
+    best = np.argmin((of_corpus + 2 * error) / of_trusted)
+    return float(np.clip((of_corpus[best] - error / 4) / of_trusted[best], 0.01, 0.99))
 
 
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], penalty: float) -> np.ndarray:

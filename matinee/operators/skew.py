@@ -1,52 +1,84 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The large side gets a *salt*, a hash of columns that vary within a key, and the join runs on key and salt.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import shuffled
+from matinee.session import fits_broadcast, shuffled
 
-# The salts of a key are recorded as the bits of one long.
-_SALTS = 64
+SALT = "_salt"
 
+# The salts that a key uses are recorded as the bits of one positive long.
+_SALTS = 63
 
-def with_group_stats(
-    rows: DataFrame, keys: Sequence[str], stats: Sequence[Column], spread_by: Sequence[str], having: Column | None = None
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    size: int,
+    numbers_per_row: int = 2,
+    how: str = "inner",
 ) -> DataFrame:
-    """Add aggregates of each row's group, like a window over ``keys`` that never gathers a group in one task.
+    """Join a table or a stream with a much smaller ``lookup`` of ``size`` rows, reading each only once.
 
-    Groups are pre-aggregated, and their rows are salted by the columns ``spread_by``. A group's aggregates
-    are copied only to the salts that it uses. Groups with a null key or that fail ``having`` are left out.
+    The lookup is broadcast if it fits, and otherwise copied to every salt. ``how`` is an inner join or one
+    of the left joins.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    groups = salted.groupBy(*keys).agg(_used_salts(), *stats)
-    if having is not None:
-        groups = groups.where(having)
-    return salted.join(shuffled(_per_used_salt(groups)), [*keys, "_salt"]).drop("_salt")
+    if fits_broadcast(lookup.sparkSession, size, numbers_per_row):
+        return rows.join(F.broadcast(lookup), key, how)
+    copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return _join_on_salt(salted(rows, spread_by), copies, [key], how)
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key.
+    """Join with a ``lookup`` of any size that has few rows per key; ``rows`` is read twice.
 
-    The rows are salted by the columns ``spread_by``, and each row of ``lookup`` is copied to the salts that
-    its key uses. ``how`` is an inner join or one of the left joins.
+    Each row of the lookup is copied only to the salts that its key uses.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = _per_used_salt(lookup.join(salted.groupBy(*keys).agg(_used_salts()), list(keys)))
-    return salted.join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
+    rows = salted(rows, spread_by)
+    copies = per_used_salt(lookup.join(rows.groupBy(*keys).agg(used_salts()), list(keys)))
+    return _join_on_salt(rows, copies, keys, how)
+
+
+def with_group_stats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    stats: Sequence[Column],
+    spread_by: Sequence[str],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window over ``keys`` that never gathers a group in one task.
+
+    Groups with a null key or that fail ``having`` are left out. ``rows`` is read twice.
+    """
+    rows = salted(rows, spread_by)
+    groups = rows.groupBy(*keys).agg(used_salts(), *stats)
+    return _join_on_salt(rows, per_used_salt(groups if having is None else groups.where(having)), keys, "inner")
+
+
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add the column :data:`SALT`."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
 
 
-def _salt(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int")
+def used_salts() -> Column:
+    """The aggregate that records which salts a group of :func:`salted` rows uses."""
+    return F.bit_or(F.expr(f"shiftleft(1L, {SALT})")).alias("_salts")
 
 
-def _used_salts() -> Column:
-    return F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+def per_used_salt(groups: DataFrame) -> DataFrame:
+    """Repeat each group once for each of its :func:`used_salts`."""
+    possible = F.expr(f"if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), sequence(0, {_SALTS - 1}))")
+    return groups.withColumn(SALT, F.explode(possible)).where(F.getbit("_salts", SALT) == 1).drop("_salts")
 
 
-def _per_used_salt(groups: DataFrame) -> DataFrame:
-    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    return groups.withColumn("_salt", F.explode(used)).drop("_salts")
+def _join_on_salt(rows: DataFrame, copies: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return rows.join(shuffled(copies), [*keys, SALT], how).drop(SALT)

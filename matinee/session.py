@@ -1,5 +1,6 @@
 """The Spark session, and the settings that the library reads from it."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -30,6 +31,8 @@ RECOMMENDED_SETTINGS = {
 # What a row of a broadcast join costs on top of its values.
 _HASH_ENTRY_BYTES = 64
 
+_FILE_BYTES = 32 * 2**20
+
 
 def build_session(app_name: str = "matinee") -> SparkSession:
     """Return the running session untouched, or start one with the :data:`RECOMMENDED_SETTINGS`."""
@@ -49,8 +52,23 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def broadcast_if_small(table: DataFrame, rows: int, numbers_per_row: int = 2) -> DataFrame:
     """Mark a counted table to be broadcast in its next join if it fits, and to be shuffled otherwise."""
-    fits = rows * (8 * numbers_per_row + _HASH_ENTRY_BYTES) <= broadcast_limit(table.sparkSession)
-    return table.hint("broadcast") if fits else shuffled(table)
+    return table.hint("broadcast") if fits_broadcast(table.sparkSession, rows, numbers_per_row) else shuffled(table)
+
+
+def fits_broadcast(spark: SparkSession, rows: int, numbers_per_row: int = 2) -> bool:
+    """Whether so many rows, each the size of so many 8-byte numbers, are within the broadcast limit."""
+    return rows * (8 * numbers_per_row + _HASH_ENTRY_BYTES) <= broadcast_limit(spark)
+
+
+def file_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that has just been read."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def files_for(table: DataFrame) -> int:
+    """How many files to write for a result no larger than a stored table: enough for all cores, yet no tiny ones."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(file_bytes(table) / _FILE_BYTES / cores))
 
 
 def shuffled(table: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ prefix before it, and has one token more than that prefix. A single pass thus yi
 character, and questions about truncation and budgets become look-ups.
 """
 
-import re
 from array import array
+from collections.abc import Iterator
 from operator import sub
 from pathlib import Path
 
@@ -17,15 +17,15 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.arrays import bounds
 from matinee.llm.documents import texts
-from matinee.llm.tasks import Memo, map_rows, per_worker
+from matinee.llm.span_cache import SpanCache
+from matinee.llm.tasks import Memo, as_bytes, per_worker, small_batches
+from matinee.llm.words import span_hashes
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
 
-# No token reaches across the ends of these segments, so each is solved on its own and remembered.
-_SEGMENT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-
 _SELF_TEST = "  Unbelievably, the ﬁrst   2024 naïve\ttokenisations\n\n\U00013000 <s> agreed "
 
 
@@ -43,14 +43,20 @@ def prefix_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
     PrefixCounter(model).check_model()
     counter = per_worker(documents.sparkSession, model, PrefixCounter)
 
-    def count(rows):
-        steps_of = counter().steps
-        for doc_id, text in rows:
-            steps = steps_of(text.decode(errors="replace"))
-            yield doc_id, len(text), int(steps.sum()), steps.tobytes()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            stored = as_bytes(batch["text"])
+            steps = counter().steps(stored)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_bytes": list(map(len, stored)),
+                    "n_tokens": [int(of_text.sum()) for of_text in steps],
+                    "steps": [of_text.tobytes() for of_text in steps],
+                }
+            )
 
-    stored = texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return map_rows(stored, count, "doc_id long, n_bytes long, n_tokens long, steps binary")
+    return texts(documents).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, steps binary")
 
 
 def tokens_in_prefix(steps: Column, n_chars: Column) -> Column:
@@ -95,22 +101,36 @@ class PrefixCounter:
         self._line_tokens = len(library.encode("\n"))
         self._advance = Memo(self._tokens_ending, capacity=150_000)
         self._may_follow = Memo(self._encodes_to_itself, capacity=340_000)
-        self._segment_steps = Memo(self._solve, capacity=500_000)
+        self._segment_steps = SpanCache(np.int8)
 
     def check_model(self) -> None:
         """Fail unless the model is of the kind for which the programme is exact."""
         crosses_segments = any("\n" in token or " " in token.lstrip(" ") for token in self._ids)
         expected = [len(self._library.encode(_SELF_TEST[: end + 1])) for end in range(len(_SELF_TEST))]
-        if crosses_segments or self.steps(_SELF_TEST).cumsum().tolist() != expected:
+        if crosses_segments or self.steps([_SELF_TEST.encode()])[0].cumsum().tolist() != expected:
             raise ValueError("prefix counts need a BPE model with byte fallback, word splitting and no normalisation")
 
-    def steps(self, text: str) -> np.ndarray:
-        """For each code point, the count of the prefix that it ends less the count of the prefix before."""
-        segments = _SEGMENT.findall(" " + text.replace(_SPACE_MARK, " "))
-        steps = np.frombuffer(bytearray().join(map(self._segment_steps.__getitem__, segments)), np.int8)
-        # The space that the model puts before a text counts towards the first character.
-        steps[1:2] += steps[0]
-        return steps[1:]
+    def steps(self, stored: list[bytes]) -> list[np.ndarray]:
+        """Per UTF-8 text and code point, the count of the prefix that it ends less that of the prefix before.
+
+        No token holds a line break or a space after another character. The segments between such places are
+        therefore solved on their own, and each distinct one once.
+        """
+        spaced = [b" " + text.replace(_SPACE_MARK.encode(), b" ") + b"\n" for text in stored]
+        joined = b"".join([*spaced, bytes(8)])
+        data = np.frombuffer(joined, np.uint8)
+        is_space, is_break = data == ord(" "), data == ord("\n")
+        edges = np.flatnonzero(np.append(True, is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]))
+
+        def solve_new(new: np.ndarray) -> list[bytes]:
+            spans = zip(edges[new].tolist(), edges[new + 1].tolist())
+            return [self._solve(joined[start:end].decode(errors="replace")) for start, end in spans]
+
+        steps, lengths = self._segment_steps.runs(span_hashes(data, edges[:-1], np.diff(edges)), solve_new)
+        firsts = bounds(lengths)[np.searchsorted(edges, bounds(list(map(len, spaced)))[:-1])]
+        # The space that the model puts before a text counts towards its first character.
+        steps[firsts + 1] += steps[firsts]
+        return [of_text[1:-1] for of_text in np.split(steps, firsts[1:])]
 
     def _solve(self, segment: str) -> bytes:
         advance, may_follow = self._advance, self._may_follow

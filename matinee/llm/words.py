@@ -24,16 +24,8 @@ class Words:
         self.counts = np.diff(np.searchsorted(self.starts, text_bounds))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, read eight bytes at a time."""
-        if not len(self.starts):
-            return np.empty(0, np.uint64)
-        cells = (self.lengths + _CELL_BYTES - 1) // _CELL_BYTES
-        skipped = ranges(0, cells) * _CELL_BYTES
-        remaining = (np.repeat(self.lengths, cells) - skipped).astype(np.uint64)
-        at_every_byte = np.ndarray(len(self.data) - _CELL_BYTES + 1, "<u8", self.data, strides=1)
-        foreign_bits = 8 * (_CELL_BYTES - np.minimum(remaining, _CELL_BYTES))
-        content = at_every_byte[np.repeat(self.starts, cells) + skipped] << foreign_bits
-        return np.add.reduceat(mixed(mixed(content) + remaining * GOLDEN_GAMMA), bounds(cells)[:-1])
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.lengths)
 
     def gram_hashes(self, width: int, per_text: np.ndarray) -> np.ndarray:
         """Hashes of the first ``per_text`` sequences of ``width`` words of each text, end to end.
@@ -52,3 +44,16 @@ class Words:
     def full_grams(self, width: int) -> np.ndarray:
         """How many sequences of ``width`` words each text has."""
         return np.maximum(self.counts - width + 1, 0)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span, read eight bytes at a time; ``data`` must go on for eight more."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    cells = (lengths + _CELL_BYTES - 1) // _CELL_BYTES
+    skipped = ranges(0, cells) * _CELL_BYTES
+    remaining = (np.repeat(lengths, cells) - skipped).astype(np.uint64)
+    at_every_byte = np.ndarray(len(data) - _CELL_BYTES + 1, "<u8", data, strides=1)
+    foreign_bits = 8 * (_CELL_BYTES - np.minimum(remaining, _CELL_BYTES))
+    content = at_every_byte[np.repeat(starts, cells) + skipped] << foreign_bits
+    return np.add.reduceat(mixed(mixed(content) + remaining * GOLDEN_GAMMA), bounds(cells)[:-1])

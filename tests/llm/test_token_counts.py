@@ -23,15 +23,20 @@ def count(text):
     return len(LIBRARY.encode(text or ""))
 
 
+def assert_exact_prefixes(text):
+    _, steps, _ = COUNTER.steps([b"before ", text.encode(), b""])
+    assert steps.cumsum().tolist() == [count(text[: end + 1]) for end in range(len(text))]
+
+
 @pytest.mark.parametrize("text", ODD_TEXTS[1:], ids=range(1, len(ODD_TEXTS)))
 def test_every_prefix_counts_as_if_encoded_alone(text):
-    assert COUNTER.steps(text).cumsum().tolist() == [count(text[: end + 1]) for end in range(len(text))]
+    assert_exact_prefixes(text)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.text(" ▁\n\raeinrst.=é😀", max_size=40) | st.text(max_size=20))
 def test_prefixes_of_any_text_are_exact(text):
-    assert COUNTER.steps(text).cumsum().tolist() == [count(text[: end + 1]) for end in range(len(text))]
+    assert_exact_prefixes(text)
 
 
 def test_every_odd_row_is_counted_whole(spark):

@@ -24,7 +24,7 @@ from matinee.llm.lempel_ziv import Reference, anchored_blocks
 from matinee.llm.tasks import as_bytes, map_rows, small_batches
 from matinee.llm.words import Words
 from matinee.operators.skew import with_group_stats
-from matinee.session import spread
+from matinee.session import files_for, spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive
 
@@ -35,7 +35,9 @@ _BLOCK_SCHEMA = "anchor long, part long, is_split boolean, key_id long, key_hash
 _FACTOR_SCHEMA = "key_id long, key_hash long, start long, length long, source_id long, source_start long, text binary"
 
 
-def duplicate_spans(documents: DataFrame, window: int = WINDOW_WORDS, blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
+def duplicate_spans(
+    documents: DataFrame, window: int = WINDOW_WORDS, blocks_per_task: int = BLOCKS_PER_TASK
+) -> DataFrame:
     """The factors that cover every window of words that also starts elsewhere, the same document included.
 
     One row per factor: the document's key columns, ``start`` (from 0) and ``length`` in words, and the
@@ -46,13 +48,15 @@ def duplicate_spans(documents: DataFrame, window: int = WINDOW_WORDS, blocks_per
     keyed = texts(documents, *key_columns()).select(*KEY, F.col("text").cast("binary"))
     with workspace(documents.sparkSession, "duplicate-spans") as keep:
         index = materialize(_block_index(keyed, window), "block-index")
-        wanted = materialize(_blocks_with_shared_anchors(index, blocks_per_task), "shared-blocks")
-        parsed = materialize(_parse(map_rows(keyed.join(wanted, KEY), _cut_out, _BLOCK_SCHEMA), window), "factors")
+        files = files_for(index)
+        wanted = materialize(_blocks_with_shared_anchors(index, blocks_per_task).coalesce(files), "shared-blocks")
+        blocks = map_rows(keyed.join(wanted, KEY), _cut_out, _BLOCK_SCHEMA)
+        parsed = materialize(_parse(blocks, window, files), "factors")
         is_factor = F.col("text").isNull()
         passed_on = parsed.where(~is_factor).select(
             F.xxhash64("text").alias("anchor"), F.lit(0).alias("part"), F.lit(False), *KEY, "start", "text"
         )
-        return keep(parsed.where(is_factor).union(_parse(passed_on, window)).drop("text"))
+        return keep(parsed.where(is_factor).union(_parse(passed_on, window, files)).drop("text"))
 
 
 def remove_duplicate_spans(
@@ -107,7 +111,7 @@ def _cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield anchor, part, parts > 1, key_id, key_hash, start, b" ".join(words[start : start + length])
 
 
-def _parse(blocks: DataFrame, window: int) -> DataFrame:
+def _parse(blocks: DataFrame, window: int, tasks: int) -> DataFrame:
     """The factors of the blocks, and for split anchors also rows with the ``text`` of each distinct window."""
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -122,7 +126,7 @@ def _parse(blocks: DataFrame, window: int) -> DataFrame:
                     yield ids[block], hashes[block], starts[block] + offset, window, None, None, text
 
     ordered = spread(blocks, "anchor", "part").sortWithinPartitions("anchor", "part", *KEY, "start")
-    return map_rows(ordered, parse, _FACTOR_SCHEMA)
+    return map_rows(ordered.coalesce(tasks), parse, _FACTOR_SCHEMA)
 
 
 def _with_removal(documents: DataFrame, window: int, blocks_per_task: int) -> DataFrame:

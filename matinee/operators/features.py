@@ -13,13 +13,6 @@ ONEHOT_PREFIX = "genre_"
 TFIDF_PREFIX = "genre_tfidf_"
 YEAR_FEATURE = "release_year"
 
-# Beyond this many features a table with one column each is no longer practical.
-MAX_FEATURE_COLUMNS = 4096
-
-
-class TooManyFeaturesError(ValueError):
-    """The features do not fit into a wide table and have to stay in long form."""
-
 
 def genre_onehot(movies: DataFrame) -> DataFrame:
     """An indicator of weight 1 for each genre of each movie, exactly as written."""
@@ -72,12 +65,9 @@ def with_feature_columns(movies: DataFrame, features: DataFrame) -> DataFrame:
 
     Column names ignore case in Spark and most databases. Among features that differ only in case the
     most frequent keeps its name and the others get the suffixes ``|2``, ``|3`` and so on, which no
-    genre can contain.
+    genre can contain. Only the names, which make up the schema, are collected.
     """
-    vocabulary = features.groupBy("kind", "feature").count().limit(MAX_FEATURE_COLUMNS + 1).collect()
-    if len(vocabulary) > MAX_FEATURE_COLUMNS:
-        raise TooManyFeaturesError(f"more than {MAX_FEATURE_COLUMNS} features; use the long form")
-
+    vocabulary = features.groupBy("kind", "feature").count().collect()
     spellings: Counter[str] = Counter()
     names = {}
     for kind, feature, _ in sorted(vocabulary, key=lambda row: (-row["count"], row.feature, row.kind)):

@@ -1,6 +1,5 @@
 """The cleaning job: from a delivery of raw CSV files to saved movie and rating tables and a report."""
 
-import logging
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matinee.operators import cleaning
-from matinee.operators.features import TooManyFeaturesError, genre_features, with_feature_columns
+from matinee.operators.features import genre_features, with_feature_columns
 from matinee.session import concurrently
 from matinee.sources.csv import read_raw_movies, read_raw_ratings, with_line_numbers, write_csv
 from matinee.sources.filesystem import require_paths
@@ -18,9 +17,6 @@ from matinee.validation import DataCheckError, require_positive, require_share
 
 MOVIES_OUTPUT = "movies_cleaned"
 RATINGS_OUTPUT = "ratings_cleaned"
-FEATURES_OUTPUT = "movie_features"
-
-_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,6 +27,8 @@ class CleaningSettings:
         tfidf: Add a TF-IDF column per genre to the movies.
         time_decay: Add a weight to each rating that halves every ``half_life_days``.
         strict: Save nothing if the share of orphans or of duplicates is above its limit.
+        movies_name: The name under which the movies are saved in the output folder.
+        ratings_name: That of the ratings.
     """
 
     tfidf: bool = False
@@ -39,8 +37,12 @@ class CleaningSettings:
     strict: bool = False
     max_orphan_ratio: float = 0.05
     max_duplicate_ratio: float = 0.20
+    movies_name: str = MOVIES_OUTPUT
+    ratings_name: str = RATINGS_OUTPUT
 
     def __post_init__(self) -> None:
+        if not self.movies_name or not self.ratings_name or self.movies_name == self.ratings_name:
+            raise ValueError("movies_name and ratings_name must be two different names")
         require_positive(half_life_days=self.half_life_days)
         require_share(max_orphan_ratio=self.max_orphan_ratio, max_duplicate_ratio=self.max_duplicate_ratio)
 
@@ -100,10 +102,10 @@ class Delivery:
         self.ratings = cleaning.kept_ratings(self._sifted_ratings)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, movies_path: str, ratings_path: str, multiline: bool = True) -> "Delivery":
-        """Read two CSV inputs. Without ``multiline``, Spark can split one huge rating file over tasks."""
+    def from_files(cls, spark: SparkSession, movies_path: str, ratings_path: str) -> "Delivery":
+        """Read two CSV inputs."""
         require_paths(spark, movies_path, ratings_path)
-        movies, ratings = read_raw_movies(spark, movies_path), read_raw_ratings(spark, ratings_path, multiline)
+        movies, ratings = read_raw_movies(spark, movies_path), read_raw_ratings(spark, ratings_path)
         return cls(with_line_numbers(movies), ratings)
 
     @cached_property
@@ -137,8 +139,8 @@ class Delivery:
 
         movies, ratings = concurrently(
             self._spark,
-            lambda: save_wide_movies(self.movies, output_dir, settings.tfidf),
-            lambda: save_ratings(self.featured_ratings(settings), output_dir),
+            lambda: save_wide_movies(self.movies, output_dir, settings.tfidf, settings.movies_name),
+            lambda: save_ratings(self.featured_ratings(settings), output_dir, settings.ratings_name),
         )
         return CleanedFiles(movies.path, ratings.path, report)
 
@@ -152,19 +154,15 @@ def save_movies(movies: DataFrame, output_dir: str) -> SavedTable:
     return _save(movies.orderBy("movie_id"), f"{output_dir}/{MOVIES_OUTPUT}")
 
 
-def save_wide_movies(movies: DataFrame, output_dir: str, tfidf: bool) -> SavedTable:
-    """Save cleaned movies with a column per genre feature; too many features go to a long table instead."""
+def save_wide_movies(movies: DataFrame, output_dir: str, tfidf: bool, name: str = MOVIES_OUTPUT) -> SavedTable:
+    """Save cleaned movies in id order with a column per genre feature, however many there are."""
     features = materialize(genre_features(movies, tfidf), "genre-features")
-    try:
-        return _save(with_feature_columns(movies, features), f"{output_dir}/{MOVIES_OUTPUT}")
-    except TooManyFeaturesError as error:
-        _log.warning("%s: %s", error, write_csv(features, f"{output_dir}/{FEATURES_OUTPUT}"))
-        return save_movies(movies, output_dir)
+    return _save(with_feature_columns(movies, features), f"{output_dir}/{name}")
 
 
-def save_ratings(ratings: DataFrame, output_dir: str) -> SavedTable:
+def save_ratings(ratings: DataFrame, output_dir: str, name: str = RATINGS_OUTPUT) -> SavedTable:
     """Save cleaned ratings in order of user and time."""
-    return _save(ratings.orderBy("user_id", "rated_at", "movie_id"), f"{output_dir}/{RATINGS_OUTPUT}")
+    return _save(ratings.orderBy("user_id", "rated_at", "movie_id"), f"{output_dir}/{name}")
 
 
 def _save(rows: DataFrame, folder: str) -> SavedTable:

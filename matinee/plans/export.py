@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.models.router import Router, requests_of
@@ -12,7 +12,7 @@ from matinee.operators.catalog import Catalog
 from matinee.operators.lists import DEFAULT_LIST_SIZE, title_lists, wide_columns, wide_names
 from matinee.operators.ratings import PAIR
 from matinee.session import concurrently
-from matinee.sources.csv import write_csv
+from matinee.sources.csv import HEADER_ALIASES, read_header, write_csv
 from matinee.sources.scratch import materialize
 from matinee.validation import DataCheckError, require_at_least, require_columns
 
@@ -28,21 +28,38 @@ class Export:
 
     Attributes:
         rows: ``line_no, user_id, is_fallback, source`` and the recommendation columns per template row.
+        lists: The router's answer for each distinct user.
         paths: The saved files by output name.
         lists_per_source: How many template rows each source answered.
         empty_cells: Per recommendation column, how many lists ran out of candidates before it.
     """
 
     rows: DataFrame
+    lists: DataFrame
     paths: dict[str, str]
     lists_per_source: dict[str, int]
     empty_cells: dict[str, int]
 
 
+def template_header(spark: SparkSession, path: str, top_n: int = DEFAULT_LIST_SIZE) -> list[str]:
+    """A template's own names for its user column and, if it has that many others, for ``top_n`` movies."""
+    names = [name for name in read_header(spark, path) if name != "line_no"]
+    slots = [name for name in names if HEADER_ALIASES.get(name, name) != "user_id"]
+    return [name for name in names if name not in slots] + (slots if len(slots) == top_n else wide_names(top_n))
+
+
 def export_lists(
-    router: Router, template: DataFrame, output_dir: str, top_n: int = DEFAULT_LIST_SIZE, titles: bool = True
+    router: Router,
+    template: DataFrame,
+    output_dir: str,
+    top_n: int = DEFAULT_LIST_SIZE,
+    titles: bool = True,
+    header: Sequence[str] | None = None,
 ) -> Export:
-    """Route a list to each row ``line_no, user_id`` of a template, check the lists, and save them in order."""
+    """Route a list to each row ``line_no, user_id`` of a template, check the lists, and save them in order.
+
+    ``header`` names the saved columns, as :func:`template_header` does.
+    """
     require_at_least(1, top_n=top_n)
     require_columns(template.columns, ["line_no", "user_id"], "the template")
     spark, names = template.sparkSession, wide_names(top_n)
@@ -63,11 +80,11 @@ def export_lists(
     outputs = {IDS_OUTPUT: rows}
     if titles:
         outputs[TITLES_OUTPUT] = template.join(wide_titles(lists, ["user_id"], router.ranker.catalog, top_n), "user_id")
-    saves = [lambda name=name: _save(outputs[name], f"{output_dir}/{name}", names) for name in outputs]
+    saves = [lambda name=name: _save(outputs[name], f"{output_dir}/{name}", names, header) for name in outputs]
     paths = dict(zip(outputs, concurrently(spark, *saves)))
     empty_cells = {name: expected - sum(source[name] for source in sources) for name in names}
     _log.info("lists per source: %s; empty cells: %s", lists_per_source, empty_cells)
-    return Export(rows, paths, lists_per_source, empty_cells)
+    return Export(rows, lists, paths, lists_per_source, empty_cells)
 
 
 def wide_titles(lists: DataFrame, keys: Sequence[str], catalog: Catalog, top_n: int = DEFAULT_LIST_SIZE) -> DataFrame:
@@ -83,8 +100,8 @@ def check_unseen(lists: DataFrame, ratings: DataFrame) -> None:
         raise DataCheckError(f"user {offender.user_id} has already rated the listed movie {offender.movie_id}")
 
 
-def _save(rows: DataFrame, folder: str, names: Sequence[str]) -> str:
+def _save(rows: DataFrame, folder: str, names: Sequence[str], header: Sequence[str] | None) -> str:
     ordered = rows.orderBy("line_no").drop("line_no", "is_fallback", "source")
     if ordered.columns != ["user_id", *names]:
         raise DataCheckError(f"unexpected export columns: {ordered.columns}")
-    return write_csv(ordered, folder)
+    return write_csv(ordered.toDF(*header or ordered.columns), folder)

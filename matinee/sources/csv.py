@@ -1,8 +1,9 @@
 """CSV files with a header, read with declared types and written so that they read back equal.
 
-A path may name one file, a folder of files, or a versioned output of this library.
+A path may name one file, a folder of files or a glob pattern.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from matinee.operators.ordering import number_rows
+from matinee.session import file_bytes
 from matinee.sources.filesystem import require_paths
+from matinee.sources.outputs import require_finished, save_output
 from matinee.sources.tables import SCHEMAS
-from matinee.sources.versions import current_path, publish
 from matinee.validation import require_columns
 
 # Header names that are common in public rating data sets, and the names they go by here.
@@ -29,10 +31,28 @@ _DIALECT = {
 # With a null marker made of Unicode noncharacters, an empty field reads as null and "" as empty text.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
+# Spark does not split less than this over tasks.
+_SPLIT_BYTES = 4 * 2**20
+
+# The parser reserves room for a fixed number of fields per line.
+_HEADER_FIELDS = 2**20
+_SPARE_FIELDS = 20_480
+
+_CLOSED_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|$)'
+
+_log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, folder: str) -> str:
-    """Save ``rows`` as the next version of the output ``folder`` and return the path of its files."""
-    return publish(rows.sparkSession, rows.write.format("csv").options(**_DIALECT), folder)
+    """Save ``rows`` as the CSV files of ``folder``, in place of those of an earlier run, and return it."""
+    return save_output(rows.sparkSession, rows.write.format("csv").options(**_DIALECT), folder)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names as the files write them."""
+    require_paths(spark, path)
+    require_finished(spark, path)
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True, maxColumns=_HEADER_FIELDS).columns
 
 
 def read_csv(
@@ -41,37 +61,38 @@ def read_csv(
     schema: str | StructType,
     *,
     optional: Collection[str] = (),
-    multiline: bool = True,
+    multiline: bool | None = None,
     strict: bool = True,
     keep_others: bool = False,
 ) -> DataFrame:
-    """Read the columns of ``schema``, wherever the header puts them.
+    """Read the columns of ``schema``, wherever the header puts them. All files must have the same header.
 
     Args:
         optional: Columns that the files may lack; any other missing column is an error.
-        multiline: Allow line breaks inside quotes. Spark then cannot split a file, so very large
-            inputs should come as many files.
+        multiline: Whether there may be line breaks inside quotes, which keep Spark from splitting a file
+            over tasks. By default a distributed scan finds out.
         strict: Fail on a malformed line instead of reading its absent fields as null.
         keep_others: Also return the undeclared columns, as text.
     """
-    require_paths(spark, path)
-    path = current_path(spark, path)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.dataType for field in declared}
     options = {**_DIALECT, "nullValue": _UNUSED_NULL_MARKER}
 
-    header = spark.read.options(**options).csv(path, multiLine=True).columns
+    header = read_header(spark, path)
     names = [HEADER_ALIASES.get(name, name) for name in header]
     require_columns(names, types.keys() - set(optional), path)
 
     fields = [StructField(written, types.get(name, StringType())) for written, name in zip(header, names)]
+    lines = spark.read.text(path)
     rows = spark.read.options(**options).csv(
         path,
         schema=StructType(fields),
-        multiLine=multiline,
+        multiLine=_may_span_lines(lines, path) if multiline is None else multiline,
         mode="FAILFAST" if strict else "PERMISSIVE",
-        # Every file's header is checked, unless Spark may have renamed columns that differ only in case.
-        enforceSchema=len({name.lower().rstrip("0123456789") for name in header}) < len(header),
+        maxColumns=len(header) + _SPARE_FIELDS,
+        # Every file's header is compared with the first. A lone file needs no check, which would trip over
+        # the empty or repeated names that Spark has replaced.
+        enforceSchema=len(lines.inputFiles()) == 1,
     )
     kept = [name for name in types if name in names]
     kept += [name for name in names if keep_others and name not in types]
@@ -96,11 +117,9 @@ def read_raw_movies(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["movies_raw"], optional=["line_no"], strict=False)
 
 
-def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
     """A delivered rating file with every field as text."""
-    return read_csv(
-        spark, path, SCHEMAS["ratings_raw"], optional=["line_no"], multiline=multiline, strict=False
-    )
+    return read_csv(spark, path, SCHEMAS["ratings_raw"], optional=["line_no"], strict=False)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -123,3 +142,15 @@ def read_template(spark: SparkSession, path: str) -> DataFrame:
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Calls for a recommendation list."""
     return read_csv(spark, path, SCHEMAS["list_requests"], optional=["requested_at"])
+
+
+def _may_span_lines(lines: DataFrame, path: str) -> bool:
+    """False if every quoted field ends on its own line. An input too small to split is not worth the scan."""
+    if file_bytes(lines) <= _SPLIT_BYTES:
+        return True
+    line = F.col("value")
+    is_open = line.contains('"') & F.regexp_replace(line, _CLOSED_QUOTED_FIELD, ",").rlike('(^|,)"')
+    if lines.where(is_open).isEmpty():
+        return False
+    _log.info("%s has line breaks inside quotes, so each of its files is read by one task", path)
+    return True

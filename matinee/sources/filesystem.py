@@ -1,6 +1,6 @@
 """The few file-system calls that DataFrames do not offer, on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -26,6 +26,20 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"input not found: {', '.join(absent)}")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    filesystem, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
+def move_files(spark: SparkSession, names: Sequence[str], source: str, target: str) -> None:
+    """Move the named files, in order, to another folder; a file that is already there is never overwritten."""
+    for name in names:
+        (filesystem, old), (_, new) = _resolve(spark, f"{source}/{name}"), _resolve(spark, f"{target}/{name}")
+        if filesystem.exists(new) or not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
 def create_run_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     filesystem, path = _create_new(spark, folder)

@@ -18,6 +18,7 @@ _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_job: ContextVar[str | None] = ContextVar("scratch_job", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -36,6 +37,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """A :func:`scratch_scope` that also frees stored properties, for a block that makes every object it uses."""
+    with scratch_scope(spark):
+        token = _job.set(_scope.get())
+        try:
+            yield
+        finally:
+            _job.reset(token)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Run the steps of one job so that only its results stay on disk.
@@ -64,13 +76,13 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
 
 
 class stored_property(cached_property):
-    """A cached property that concurrent steps compute only once, and whose tables outlast any scope."""
+    """A cached property that concurrent steps compute only once, and whose tables last as long as the job."""
 
     def __get__(self, instance: Any, owner: type | None = None) -> Any:
         if instance is None:
             return self
         with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            token = _scope.set(None)
+            token = _scope.set(_job.get())
             try:
                 return super().__get__(instance, owner)
             finally:

@@ -2,9 +2,7 @@
 
 import pytest
 
-from matinee.operators import features
 from matinee.plans.cleaning import CleaningSettings, Delivery, RatioTooHighError
-from matinee.sources.csv import read_csv
 from tests.helpers import csv_records, frame
 
 
@@ -49,10 +47,21 @@ def test_optional_features_can_be_left_out(delivery, tmp_path):
     assert "genre_tfidf_saga" not in csv_records(saved.movies_path)[0]
 
 
-def test_too_many_features_are_saved_in_long_form(spark, delivery, tmp_path, monkeypatch):
-    monkeypatch.setattr(features, "MAX_FEATURE_COLUMNS", 2)
-    assert "genre_Saga" not in csv_records(delivery.save(str(tmp_path)).movies_path)[0]
-    assert read_csv(spark, str(tmp_path / "movie_features"), "movie_id bigint, feature string").count() == 3
+def test_thousands_of_features_each_keep_their_column(spark, tmp_path):
+    genres = [f"G{number}" for number in range(2500)]
+    movies = frame(spark, "movies_raw", [(1, "1", "Most", "|".join(genres[1:])), (2, "2", "One", genres[0])])
+    saved = Delivery(movies, frame(spark, "ratings_raw", [])).save(str(tmp_path), CleaningSettings(tfidf=True))
+    most, one = csv_records(saved.movies_path)
+    assert len(most) == 5 + 5000
+    assert [name for name in list(one)[5:] if float(one[name])] == ["genre_G0", "genre_tfidf_g0"]
+    assert [name for name in list(most)[5:] if not float(most[name])] == ["genre_G0", "genre_tfidf_g0"]
+
+
+def test_the_caller_names_the_outputs_and_a_rerun_replaces_their_rows(spark, delivery, tmp_path):
+    for _ in range(2):
+        delivery.save(str(tmp_path), CleaningSettings(movies_name="films.csv", ratings_name="stars"))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["films.csv", "stars"]
+    assert spark.read.csv(str(tmp_path / "stars"), header=True).count() == 3
 
 
 @pytest.mark.parametrize(

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.sources import csv
-from matinee.sources.scratch import materialize, scratch_path, scratch_scope
+from matinee.operators.catalog import Catalog
+from matinee.sources import csv, versions
+from matinee.sources.scratch import job_scope, materialize, scratch_path, scratch_scope, workspace
 from matinee.sources.versions import KeyedTable, finished_versions
-from tests.helpers import csv_records, frame
+from tests.helpers import configured, csv_records, frame
 
 # Awkward texts, made up for the test.
 TEXTS = ["a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "end\r", "\n", "  both  ", "\t"]
@@ -37,13 +38,32 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
         csv.read_raw_ratings(spark, str(tmp_path / "short.csv"))
 
 
-def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("user_id,movie_id,rating\n1,2,3\n")
-    (tmp_path / "b.csv").write_text("movie_id,user_id,rating\n1,2,3\n")
+@pytest.mark.parametrize("more", ["", ",note1,note2"])
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path, more):
+    (tmp_path / "a.csv").write_text(f"user_id,movie_id,rating{more}\n1,2,3{more}\n")
+    (tmp_path / "b.csv").write_text(f"movie_id,user_id,rating{more}\n1,2,3{more}\n")
     with pytest.raises(Exception, match="header does not conform"):
         csv.read_ratings(spark, str(tmp_path)).collect()
 
 
+def test_a_lone_file_may_have_empty_and_clashing_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",user_id,movie_id,rating,Note,note\n0,1,2,3,a,b\n")
+    assert csv.read_ratings(spark, str(tmp_path)).collect() == [(1, 2, 3, 0)]
+
+
+@pytest.mark.parametrize(("genres", "is_split"), [('"A, ""B"""', True), ('"A\nB"', False)])
+def test_a_large_file_is_split_unless_quotes_span_lines(spark, tmp_path, monkeypatch, genres, is_split):
+    monkeypatch.setattr(csv, "_SPLIT_BYTES", 1000)
+    lines = ["movieId,title,genres", *(f'{number},12" Single,{genres}' for number in range(300))]
+    (tmp_path / "movies.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        movies = csv.read_raw_movies(spark, str(tmp_path / "movies.csv"))
+        rows = movies.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(row.movie_id) for row in rows) == list(range(300))
+    assert {row[1:3] for row in rows} == {('12" Single', genres[1:-1].replace('""', '"'))}
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
 def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
     for name, users in {"b.csv": range(500, 3, -1), "a.csv": [9, 1], "c.csv": [2]}.items():
         lines = ["userId,recommendation1,recommendation2", *(f"{user},," for user in users)]
@@ -59,6 +79,33 @@ def test_a_rerun_replaces_an_output_and_a_failed_run_does_not(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         csv.write_csv(spark.range(9).where(F.assert_true(F.col("id") < 5, "stopped").isNull()), output)
     assert csv.read_csv(spark, output, "id bigint").collect() == [(0,)]
+    assert spark.read.csv(output, header=True).collect() == [("0",)]
+    (set_aside,) = Path(output, "_matinee").iterdir()
+    assert len(csv_records(str(set_aside))) == 3
+
+
+def test_a_folder_with_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("id\n7\n")
+    with pytest.raises(FileExistsError):
+        csv.write_csv(spark.range(3), str(tmp_path))
+    assert list(tmp_path.iterdir()) == [tmp_path / "part-0.csv"]
+
+
+def test_a_half_replaced_output_is_refused(spark, tmp_path):
+    csv.write_csv(spark.range(3), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        csv.read_csv(spark, str(tmp_path), "id bigint")
+
+
+def test_a_writer_lists_the_versions_only_once(spark, tmp_path, monkeypatch):
+    listings = []
+    monkeypatch.setattr(versions, "finished_versions", lambda *where: listings.append(where) or [])
+    table = KeyedTable(spark, str(tmp_path), "key int", ["key"])
+    for number in range(3):
+        table.upsert(frame(spark, table.schema, [(number,)]), number)
+    assert table.read(before=3).count() == 3
+    assert len(listings) == 1
 
 
 def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path):
@@ -103,3 +150,19 @@ def test_a_scope_frees_only_its_own_tables(spark):
         assert Path(inner.removeprefix("file:")).exists()
     assert not Path(inner.removeprefix("file:")).exists()
     assert outer.count() == 3
+
+
+def test_a_workspace_keeps_only_its_results(spark):
+    with workspace(spark, "job") as keep:
+        step = materialize(spark.range(3), "step")
+        result = keep(step.where("id > 0"))
+    assert not Path(step.inputFiles()[0].removeprefix("file:")).exists()
+    assert result.count() == 2
+
+
+def test_a_job_frees_even_the_stored_properties(spark):
+    with job_scope(spark):
+        with scratch_scope(spark):
+            features = Catalog(frame(spark, "movies", [(1, "A", "Saga")])).genre_features
+        assert features.count() == 1
+    assert not Path(features.inputFiles()[0].removeprefix("file:")).exists()

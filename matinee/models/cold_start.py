@@ -9,6 +9,8 @@ Requests that differ only in length are one *case* and are computed once. New us
 same few movies, or none, share their cases, and so do the many requests of one busy user.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from matinee.operators.catalog import Catalog
 from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import number_rows, top_per_group
 from matinee.operators.ratings import PAIR, RatingSet
+from matinee.operators.skew import SALT, lookup_join, per_used_salt, salted, used_salts
 from matinee.session import broadcast_if_small, concurrently, shuffled, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice
@@ -39,7 +42,7 @@ _WITHOUT_GENRE = "|none"
 def favourite_genres(ratings: DataFrame, catalog: Catalog, limit: int = FAVOURITE_GENRES) -> DataFrame:
     """``user_id, genre_rank, genre, movie_count`` of the genres that each user has rated most often."""
     counts = (
-        ratings.join(catalog.genre_sets(), "movie_id")
+        catalog.attach(ratings, catalog.genre_sets(), ["user_id"], "inner")
         .select("user_id", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movie_count"))
@@ -48,6 +51,20 @@ def favourite_genres(ratings: DataFrame, catalog: Catalog, limit: int = FAVOURIT
     return ranked.select("user_id", "genre_rank", "genre", "movie_count")
 
 
+class _Shelves(NamedTuple):
+    """The movies with one set of genres form a shelf. Preferences are compared with shelves, not with movies.
+
+    Attributes:
+        table: ``genre_keys`` and ``shelf``, which numbers the shelves in the order of their best movies.
+        count: The number of shelves.
+        memberships: The number of genres of all shelves together.
+    """
+
+    table: DataFrame
+    count: int
+    memberships: int
+
+
 class ColdStartRanker:
     """Ranks the catalogue without a personal model, by one of two strategies.
 
@@ -70,6 +87,12 @@ class ColdStartRanker:
         """The scored movies with their ``overall`` position in the blended order without preferences."""
         return number_rows(self.scores, _blended_order("combined_score"), "overall")
 
+    @stored_property
+    def _shelves(self) -> _Shelves:
+        table = self.ranking.groupBy(_genre_keys("genres").alias("genre_keys")).agg(F.min("overall").alias("best"))
+        table = number_rows(table, ["best"], "shelf").drop("best")
+        return _Shelves(table, *table.selectExpr("count(*)", "coalesce(sum(size(genre_keys)), 0)").first())
+
     def movies_for(self, strategy: str) -> DataFrame:
         """The scored movies that a strategy draws on; the first call computes them."""
         require_choice("strategy", strategy, STRATEGIES)
@@ -90,8 +113,9 @@ class ColdStartRanker:
         (requests, cases), _ = concurrently(
             self.ratings.spark, lambda: self._into_cases(requests), lambda: self.movies_for(strategy)
         )
-        lists = rank(cases.select("*", "case.*").drop("case")).join(cases.select("case_id", "case"), "case_id")
-        return requests.join(lists, "case").selectExpr(
+        lists = rank(cases.select("case_id", "top_n", "depth", "case.*"))
+        lists = per_used_salt(lists.join(cases.drop("top_n", "depth"), "case_id"))
+        return requests.join(shuffled(lists), ["case", SALT]).selectExpr(
             "request_id", "slice(movie_ids, 1, top_n) AS movie_ids", "slice(scores, 1, top_n) AS scores"
         )
 
@@ -103,7 +127,8 @@ class ColdStartRanker:
     def _into_cases(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the requests with their ``case``, all but the length that decides a list, and the distinct cases.
 
-        A history of up to two movies is spelt out among the ``offered`` ones in place of its user.
+        A history of up to two movies is spelt out among the ``offered`` ones in place of its user. Most
+        requests share a few cases, so they are salted.
         """
         ends = F.array(F.min("movie_id"), F.max("movie_id")).alias("ends")
         histories = self.ratings.of_users(requests).groupBy("user_id").agg(F.count("*").alias("rated"), ends)
@@ -116,10 +141,11 @@ class ColdStartRanker:
             *{"preferences"}.intersection(requests.columns),
         )
         requests = requests.where("top_n > 0").join(histories, "user_id", "left")
-        requests = materialize(requests.select("request_id", "top_n", case.alias("case")), "fallback-requests")
+        requests = salted(requests.select("request_id", "top_n", case.alias("case")), ["request_id"])
+        requests = materialize(requests, "fallback-requests")
 
         depth = F.least(F.col("case.excluded") + F.max("top_n"), F.lit(max(self.catalog.size, 1)))
-        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"), depth.alias("depth"))
+        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"), depth.alias("depth"), used_salts())
         return requests, materialize(cases.withColumn("case_id", F.monotonically_increasing_id()), "fallback-cases")
 
     def _cover_genres(self, cases: DataFrame) -> DataFrame:
@@ -169,9 +195,10 @@ class ColdStartRanker:
         Every overlap that has any candidate has one within the depth, so the lowest and highest overlap
         among the entries found are those of all candidates.
         """
-        members = self.ranking.select("overall", F.explode(_genre_keys("genres")).alias("genre"))
-        tastes, count = concurrently(self.ratings.spark, lambda: self._tastes(cases, members), members.count)
-        lanes = _overlap_lanes(tastes, broadcast_if_small(members, count))
+        members = self._shelves.table.select("shelf", F.explode("genre_keys").alias("genre"))
+        tastes = self._tastes(cases, members)
+        depth = tastes.agg(F.max("depth")).first()[0] or 1
+        lanes = self._movie_lanes(_shelf_lanes(tastes, members, self._shelves.memberships), depth)
         cases = cases.join(tastes.select("preferences", "taste"), "preferences")
         cases = cases.withColumn("has_preferences", F.size("preferences") > 0)
         entries = _positions(cases).join(shuffled(lanes), ["taste", "position"])
@@ -184,14 +211,28 @@ class ColdStartRanker:
         scored = candidates.withColumn("score", F.when(F.col("has_preferences"), boosted).otherwise(base))
         return rank_into_lists(scored, ["case_id"], _blended_order("score"))
 
+    def _movie_lanes(self, shelf_lanes: DataFrame, depth: int) -> DataFrame:
+        """Every shelf ahead in a lane has a better movie, so a later shelf need offer ever fewer of its own."""
+        movies = self.ranking.select("overall", _genre_keys("genres").alias("genre_keys"))
+        stock = (
+            top_per_group(movies, ["genre_keys"], ["overall"], depth, "place")
+            .groupBy("genre_keys")
+            .agg(F.sort_array(F.collect_list("overall")).alias("stock"))
+            .join(self._shelves.table, "genre_keys")
+            .select("shelf", "stock")
+        )
+        offers = lookup_join(shelf_lanes, stock, "shelf", ["taste"], self.catalog.size)
+        offers = offers.selectExpr("taste", "length", "overlap", "explode(slice(stock, 1, length - position + 1))")
+        return _lanes(offers.toDF("taste", "length", "overlap", "overall"), "overall").drop("length")
+
     def _tastes(self, cases: DataFrame, members: DataFrame) -> DataFrame:
         """The distinct ``preferences``, each with those of its ``genres`` that some movie has, keyed by ``taste``.
 
         Cases with the same taste share their lanes, whatever unknown names they also state. The first
-        ``depth`` movies without a preferred genre lie within the first ``reach`` of the overall order.
+        ``depth`` shelves without a preferred genre lie within the first ``reach`` of all shelves.
         """
         known = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("genre"))))
-        reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(max(self.catalog.size, 1)))
+        reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(max(self._shelves.count, 1)))
         tastes = (
             cases.groupBy("preferences")
             .agg(F.max("depth").alias("depth"))
@@ -221,17 +262,16 @@ def _blended_order(score: str) -> list[Column | str]:
     return [comparable(score).desc(), comparable("bayesian_score").desc(), F.desc("rating_count"), "movie_id"]
 
 
-def _overlap_lanes(tastes: DataFrame, members: DataFrame) -> DataFrame:
-    """One lane per ``taste`` and ``overlap``, the number of the taste's genres that a movie has."""
+def _shelf_lanes(tastes: DataFrame, members: DataFrame, member_count: int) -> DataFrame:
+    """One lane of shelves per ``taste`` and ``overlap``, the number of the taste's genres that a shelf has."""
     tastes = spread(tastes, "taste").groupBy("taste", "genres")
-    tastes = tastes.agg(F.max("depth").alias("length"), F.max("reach").alias("reach"))
-    matches = tastes.withColumn("genre", F.explode("genres")).join(members, "genre")
-    leading = tastes.withColumn("overall", F.explode(F.sequence(F.lit(1), "reach")))
-    return (
-        matches.unionByName(leading, allowMissingColumns=True)
-        .groupBy("taste", "length", "overall")
-        .agg(F.count("genre").alias("overlap"))
-        .withColumn("position", F.row_number().over(Window.partitionBy("taste", "overlap").orderBy("overall")))
-        .where("position <= length")
-        .drop("length")
-    )
+    tastes = tastes.agg(F.max("depth").cast("int").alias("length"), F.max("reach").alias("reach"))
+    matches = lookup_join(tastes.withColumn("genre", F.explode("genres")), members, "genre", ["taste"], member_count)
+    leading = tastes.withColumn("shelf", F.explode(F.sequence(F.lit(1), "reach")))
+    overlaps = matches.unionByName(leading, allowMissingColumns=True).groupBy("taste", "length", "shelf")
+    return _lanes(overlaps.agg(F.count("genre").alias("overlap")), "shelf")
+
+
+def _lanes(rows: DataFrame, order: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("taste", "overlap").orderBy(order))
+    return rows.withColumn("position", position).where("position <= length")

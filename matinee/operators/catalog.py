@@ -1,5 +1,7 @@
 """The movie catalogue that models, fallback lists and metrics draw on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from matinee.functions.text import genre_set
 from matinee.operators.features import genre_features, item_features
 from matinee.operators.ordering import number_rows
 from matinee.operators.ratings import PAIR
-from matinee.session import broadcast_if_small, concurrently
+from matinee.operators.skew import lookup_join
+from matinee.session import concurrently
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import DataCheckError, require_columns
 
@@ -26,9 +29,18 @@ class Catalog:
         self._tfidf = tfidf
 
     @stored_property
+    def _extent(self) -> tuple[int, int]:
+        """The number of movies, and a bound on the mean size of a title and a genre array in 8-byte words."""
+        texts = [F.col(name) for name in ("title", "genres") if name in self.movies.columns]
+        text = F.concat_ws("|", *texts)
+        words = F.octet_length(text) / 8 + 2 * F.size(F.split(text, r"\|")) + 4
+        size, mean_words = self.movies.agg(F.count("*"), F.ceil(F.avg(words))).first()
+        return size, mean_words or 0
+
+    @property
     def size(self) -> int:
         """The number of movies."""
-        return self.movies.count()
+        return self._extent[0]
 
     @stored_property
     def features(self) -> DataFrame:
@@ -45,8 +57,12 @@ class Catalog:
         return self.movies.select("movie_id")
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``movie_id`` is in the catalogue."""
-        return rows.join(broadcast_if_small(self.ids(), self.size), "movie_id", "left_semi")
+        """The rows, of ``user_id, movie_id`` and more, whose movie is in the catalogue."""
+        return lookup_join(rows, self.ids(), "movie_id", ["user_id"], self.size, 1, "left_semi")
+
+    def attach(self, rows: DataFrame, details: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join the movies' :meth:`titles` or :meth:`genre_sets` to rows in which a movie may be very frequent."""
+        return lookup_join(rows, details, "movie_id", spread_by, *self._extent, how)
 
     def titles(self) -> DataFrame:
         """``movie_id, title``; the title is null if the table has none."""
@@ -59,12 +75,10 @@ class Catalog:
         return self.movies.select("movie_id", genre_set(F.col("genres")).alias("genres"))
 
 
-def ratings_in_catalog(ratings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Store the ratings of catalogue movies; fail if there is none."""
-    known = materialize(catalog.restrict(ratings), "catalog-ratings")
-    if known.isEmpty():
+def require_rated_movie(rated: DataFrame, catalog: Catalog) -> None:
+    """Fail unless the catalogue has a ``movie_id`` of these rows."""
+    if rated.select("movie_id").distinct().join(catalog.ids(), "movie_id", "left_semi").isEmpty():
         raise DataCheckError("no rating refers to a movie of the catalogue")
-    return known
 
 
 def interaction_matrix(ratings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -72,7 +86,8 @@ def interaction_matrix(ratings: DataFrame, catalog: Catalog) -> DataFrame:
 
     Indices follow the ids in text order, and every catalogue movie has one, rated or not.
     """
-    known = ratings_in_catalog(ratings, catalog)
+    known = materialize(catalog.restrict(ratings), "catalog-ratings")
+    require_rated_movie(known.limit(1), catalog)
 
     def indices(ids: DataFrame, name: str) -> DataFrame:
         return number_rows(ids, [F.col(f"{name}_id").cast("string")], f"{name}_index", start=0)
@@ -83,7 +98,7 @@ def interaction_matrix(ratings: DataFrame, catalog: Catalog) -> DataFrame:
         lambda: indices(catalog.ids(), "movie"),
     )
     return (
-        known.join(movies, "movie_id")
+        lookup_join(known, movies, "movie_id", ["user_id"], catalog.size)
         .join(users, "user_id")
         .select(*PAIR, "user_index", "movie_index", F.col("rating").alias("weight"))
     )

@@ -13,6 +13,7 @@ from matinee.functions.numeric import SECONDS_PER_DAY, VALID_RATINGS, utc_date
 from matinee.functions.parsing import is_missing, parse_id, parse_number, parse_unix_seconds
 from matinee.functions.text import NO_GENRES, bare_title, release_year
 from matinee.operators.ratings import PAIR, RATING_COLUMNS, newest_rating
+from matinee.operators.skew import lookup_join
 from matinee.sources.scratch import materialize
 from matinee.validation import require_columns, require_positive
 
@@ -105,7 +106,7 @@ def sift_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
     )
     pairs = judged.groupBy(*PAIR, "verdict").agg(newest_rating().alias("newest"), F.count("*").alias("rows"))
     verdict = F.when(valid & F.col("listed").isNull(), ORPHAN).otherwise(F.col("verdict"))
-    return pairs.join(_listed(movies), "movie_id", "left").select(
+    return _with_listed(pairs, "movie_id", movies, spread_by="user_id").select(
         verdict.alias("verdict"), "rows", *PAIR, "newest.rating", "newest.rated_at"
     )
 
@@ -124,9 +125,8 @@ def rejected_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
     """Every raw rating row that cleaning removes, unchanged, with the ``reason``."""
     require_columns(raw.columns, ["line_no"], "the raw rating table")
     judged = materialize(_judge_ratings(raw), "judged-ratings")
-    valid = judged.where(F.col("verdict") == KEPT)
-    listed = _listed(movies).withColumnRenamed("movie_id", "id")
-    valid = valid.join(listed, F.col("parsed.movie_id") == F.col("id"), "left")
+    valid = judged.where(F.col("verdict") == KEPT).withColumn("id", F.col("parsed.movie_id"))
+    valid = _with_listed(valid, "id", movies, spread_by="line_no")
 
     precedence = F.struct("parsed.rated_at", "parsed.rating", F.bitwise_not("line_no"))
     winners = (
@@ -198,8 +198,10 @@ def _judge_ratings(raw: DataFrame) -> DataFrame:
     return raw.withColumn("parsed", parsed).withColumn("verdict", verdict)
 
 
-def _listed(movies: DataFrame) -> DataFrame:
-    return movies.select("movie_id", F.lit(True).alias("listed"))
+def _with_listed(ratings: DataFrame, key: str, movies: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``listed``: true if ``movies`` has the movie in the column ``key``, else null."""
+    listed = movies.select(F.col("movie_id").alias(key), F.lit(True).alias("listed"))
+    return lookup_join(ratings, listed, key, [spread_by], movies.count(), how="left")
 
 
 def _reason(if_valid: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import comparable
 from matinee.functions.text import genre_pieces
 from matinee.operators.ordering import top_per_group
+from matinee.operators.skew import lookup_join
 from matinee.session import shuffled, spread
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least
@@ -34,8 +35,13 @@ def nearest_by_genre(movies: DataFrame, limit: int = 10) -> DataFrame:
 
     profiles = spread(leaders.where("place = 1").select("profile", "size"), "profile")
     others = leaders.selectExpr("profile", "size AS other_size", "movie_id AS other_movie_id")
-    matches = _match_by_subset(profiles, others, depth).unionByName(_match_by_genre(profiles, others))
-    matches = matches.withColumn("similarity", F.col("shared") / F.sqrt(F.col("size") * F.col("other_size")))
+    count, memberships, widest, name_words = profiles.selectExpr(
+        "count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)", "coalesce(max(octet_length(profile)), 0) DIV 8"
+    ).first()
+    matches = _match_by_subset(profiles, others, depth)
+    if widest > MAX_INDEXED_GENRES:
+        matches = matches.unionByName(_match_by_genre(profiles, others, depth, memberships, 2 + depth + name_words))
+    matches = matches.withColumn("similarity", _cosine())
 
     order = [comparable("similarity").desc(), "other_movie_id"]
     nearest = (
@@ -45,7 +51,7 @@ def nearest_by_genre(movies: DataFrame, limit: int = 10) -> DataFrame:
     )
     neighbors = F.slice(F.filter("nearest", lambda near: near.other_movie_id != F.col("movie_id")), 1, limit)
     return (
-        members.join(nearest, "profile")
+        lookup_join(members, nearest, "profile", ["movie_id"], count, 5 * depth + name_words)
         .select("movie_id", F.posexplode(neighbors).alias("index", "near"))
         .selectExpr("movie_id", "index + 1 AS list_rank", "near.other_movie_id", "near.similarity")
     )
@@ -63,18 +69,24 @@ def _match_by_subset(profiles: DataFrame, others: DataFrame, depth: int) -> Data
     )
 
 
-def _match_by_genre(profiles: DataFrame, others: DataFrame) -> DataFrame:
-    """The matches in which either side is too wide for the index."""
+def _match_by_genre(profiles: DataFrame, others: DataFrame, depth: int, memberships: int, words: int) -> DataFrame:
+    """The matches in which either side is too wide for the index.
+
+    Profiles are compared, and only the nearest ones are expanded into their movies.
+    """
     mine = profiles.withColumn("genre", F.explode(_genres()))
-    theirs = others.withColumn("genre", F.explode(_genres())).drop("profile")
+    theirs = others.groupBy("profile", "other_size").agg(F.sort_array(F.collect_list("other_movie_id")).alias("ids"))
+    theirs = theirs.withColumn("genre", F.explode(_genres())).drop("profile")
     wide = F.col("size") > MAX_INDEXED_GENRES
-    return (
-        mine.where(wide)
-        .join(theirs, "genre")
-        .union(mine.where(~wide).join(theirs.where(F.col("other_size") > MAX_INDEXED_GENRES), "genre"))
-        .groupBy("profile", "size", "other_movie_id", "other_size")
-        .agg(F.count("*").alias("shared"))
-    )
+    sides = [(mine.where(wide), theirs), (mine.where(~wide), theirs.where(F.col("other_size") > MAX_INDEXED_GENRES))]
+    from_wide, to_wide = (lookup_join(*side, "genre", ["profile"], memberships, words) for side in sides)
+    shared = from_wide.union(to_wide).groupBy("profile", "size", "ids", "other_size").agg(F.count("*").alias("shared"))
+    nearest = top_per_group(shared, ["profile"], [comparable(_cosine()).desc(), F.col("ids")[0]], depth, "place")
+    return nearest.withColumn("other_movie_id", F.explode("ids")).drop("ids", "place")
+
+
+def _cosine() -> Column:
+    return F.col("shared") / F.sqrt(F.col("size") * F.col("other_size"))
 
 
 def _with_subsets(rows: DataFrame) -> DataFrame:

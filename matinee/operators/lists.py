@@ -58,13 +58,15 @@ def wide_columns(array: str, size: int = DEFAULT_LIST_SIZE) -> list[Column]:
     return [F.get(array, index).alias(name) for index, name in enumerate(wide_names(size))]
 
 
-def title_lists(lists: DataFrame, keys: Sequence[str], catalog: Catalog) -> DataFrame:
-    """The keys of each list and the array of its ``titles``."""
+def title_lists(
+    lists: DataFrame, keys: Sequence[str], catalog: Catalog, unknown: str = UNKNOWN_MOVIE_FORMAT
+) -> DataFrame:
+    """The keys of each list and the array of its ``titles``; ``unknown`` formats an id that has no title."""
     entries = lists.select(*keys, F.posexplode_outer("movie_ids").alias("index", "movie_id"))
-    title = F.coalesce("title", F.format_string(UNKNOWN_MOVIE_FORMAT, "movie_id")).alias("title")
+    title = F.coalesce("title", F.format_string(unknown, "movie_id")).alias("title")
     titled = F.collect_list(F.when(F.col("index").isNotNull(), F.struct("index", title)))
     return (
-        entries.join(catalog.titles(), "movie_id", "left")
+        catalog.attach(entries, catalog.titles(), keys)
         .groupBy(*keys)
         .agg(F.sort_array(titled)["title"].alias("titles"))
     )
@@ -81,7 +83,7 @@ def audit_lists(lists: DataFrame, keys: Sequence[str], ratings: DataFrame, catal
         F.explode_outer(F.array_distinct("movie_ids")).alias("movie_id"),
     )
     return (
-        entries.join(catalog.ids().withColumn("listed", F.lit(True)), "movie_id", "left")
+        catalog.attach(entries, catalog.ids().withColumn("listed", F.lit(True)), keys)
         .join(ratings.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
         .groupBy(*keys, "list_length")
         .agg(

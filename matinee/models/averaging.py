@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
-from matinee.session import broadcast_limit, shuffled
+from matinee.session import broadcast_limit, shuffled, spread
 from matinee.sources.scratch import materialize
 
-Step = Callable[[int, int, pa.Buffer, np.ndarray], Iterable[pa.RecordBatch]]
+# A run, a block, its state, and the averages of its keys.
+BlockRow = tuple[int, int, pa.Buffer, np.ndarray | None]
+Step = Callable[[Iterator[BlockRow]], Iterator[pa.RecordBatch]]
+
+# The row that holds a block's ratings has this run number. It precedes the rows of the runs and reports nothing.
+RATINGS_ROW = -1
 
 REPORT_SCHEMA = "run int, block int, part int, keys array<bigint>, sums binary"
 
@@ -56,7 +61,7 @@ class Averages(ABC):
 
     @abstractmethod
     def apply(self, step: Step, schema: str) -> DataFrame:
-        """Call ``step(run, block, state, averages of its keys)`` for every block of every run."""
+        """Call ``step`` on each task's rows, which come block by block in the order of their runs."""
 
     def release(self) -> None:
         """Free executor memory; a retry can still rebuild this pass from the last checkpoint."""
@@ -66,7 +71,8 @@ class Averages(ABC):
 def average_blocks(blocks: DataFrame, count: int, size_bytes: int) -> Averages:
     """Average the reports of ``count`` blocks per run; ``size_bytes`` bounds all runs' shared parameters."""
     limit = broadcast_limit(blocks.sparkSession)
-    reports, parts = blocks.drop("state"), math.ceil(min(count, _FAN_IN) * size_bytes / limit)
+    reports = blocks.where(F.col("run") != RATINGS_ROW).drop("state")
+    parts = math.ceil(min(count, _FAN_IN) * size_bytes / limit)
     if parts > 1:
         reports = reports.mapInArrow(lambda batches: _split(batches, parts), REPORT_SCHEMA)
     while count > 1 and count * size_bytes > limit:
@@ -130,15 +136,16 @@ class JoinedAverages(Averages):
 
     def apply(self, step: Step, schema: str) -> DataFrame:
         blocks = self._blocks.select(*_BLOCK, "state").join(shuffled(self._per_block), _BLOCK, "left")
+        blocks = spread(blocks, "block").sortWithinPartitions("block", "run")
         return _map_blocks(blocks, step, lambda row: np.array(row["shared"].flatten()), schema)
 
 
 def _map_blocks(blocks: DataFrame, step: Step, shared_of: Callable[[Batch], np.ndarray], schema: str) -> DataFrame:
-    def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            yield from step(row["run"][0].as_py(), row["block"][0].as_py(), row["state"][0].as_buffer(), shared_of(row))
+    def unpacked(row: Batch) -> BlockRow:
+        run, block = row["run"][0].as_py(), row["block"][0].as_py()
+        return run, block, row["state"][0].as_buffer(), None if run == RATINGS_ROW else shared_of(row)
 
-    return blocks.mapInArrow(each_block, schema)
+    return blocks.mapInArrow(lambda batches: step(map(unpacked, _rows(batches))), schema)
 
 
 def _rows(batches: Iterable[Batch]) -> Iterator[Batch]:

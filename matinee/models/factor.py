@@ -16,7 +16,7 @@ from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
 from matinee.models.training import UserBlock, fit_blocks
 from matinee.operators.ratings import RatingSet
-from matinee.session import broadcast_if_small
+from matinee.operators.skew import lookup_join
 from matinee.validation import require_at_least, require_positive
 
 _RATINGS_PER_BLOCK = 250_000
@@ -63,7 +63,7 @@ class FactorModel(Recommender):
         self.ratings = ratings
         self.variants = tuple(variants)
         layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
-        rows = ratings.rows.join(broadcast_if_small(ratings.movies, ratings.movie_count), "movie_id").select(
+        rows = lookup_join(ratings.rows, ratings.movies, "movie_id", ["user_id"], ratings.movie_count).select(
             "user_id", "movie_id", "rating_count", (F.col("rating") - ratings.mean).alias("centered")
         )
         fit = fit_blocks(_FactorBlock, layout.assign(rows), layout, ratings.movie_count, self.variants)
@@ -106,7 +106,7 @@ class _FactorBlock(UserBlock):
 
     epochs_per_pass = 1
 
-    def __init__(self, rows: pa.Table, settings: FactorSettings) -> None:
+    def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
         self.user_ids, starts, self.lengths = np.unique(rows["user_id"], return_index=True, return_counts=True)
         self.user_totals = np.maximum(self.lengths, np.asarray(rows["history_size"].fill_null(0))[starts])
@@ -116,6 +116,8 @@ class _FactorBlock(UserBlock):
         self.movies, self.by_movie = movies.astype(np.int32), np.argsort(movies, kind="stable").astype(np.int32)
         self.ratings = arrays.values(rows, "centered").astype(np.float32)
         self.movie_totals = arrays.values(rows, "rating_count")[first]
+
+    def start(self, settings: FactorSettings) -> None:
         self.users = _initial(self.user_ids, settings, stream=0)
         self.shared = _initial(self.keys, settings, stream=1)
 

@@ -13,13 +13,14 @@ from matinee.functions.numeric import PREDICTED_RATINGS, RatingScale, steady_sum
 from matinee.models.base import Recommender
 from matinee.models.calibration import calibrate, line_columns
 from matinee.models.cold_start import BLENDED
-from matinee.models.hybrid_block import HybridBlock, HybridSettings
+from matinee.models.hybrid_block import HybridBlock, HybridSettings, Profiles
 from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
 from matinee.models.training import fit_blocks
-from matinee.operators.catalog import Catalog, ratings_in_catalog
+from matinee.operators.catalog import Catalog, require_rated_movie
 from matinee.operators.ratings import RatingSet
-from matinee.session import concurrently, spread
+from matinee.operators.skew import lookup_join, salted_join
+from matinee.session import concurrently, fits_broadcast, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import DataCheckError
 
@@ -40,26 +41,32 @@ class HybridModel(Recommender):
     ) -> None:
         self.variants = tuple(variants)
         self._ratings, self._catalog, self._scale = ratings, catalog, scale
-        self._examples, movie_count, feature_count = concurrently(
-            ratings.spark,
-            lambda: ratings_in_catalog(ratings.rows, catalog),
-            lambda: catalog.size,
-            lambda: catalog.features.select("feature").distinct().count(),
-        )
+        self._features = catalog.features.select("movie_id", "feature", F.xxhash64("feature").alias("key"), "weight")
+        movies = materialize(_with_profiles(catalog.ids(), self._features), "movie-profiles")
+        profiles = movies.groupBy("profile", "terms").agg(F.count("*").alias("movies"))
+        profiles = profiles.select("profile", "movies", F.inline_outer("terms"))
+        extent = profiles.selectExpr("count(*)", "count(DISTINCT key)", "max(octet_length(feature)) DIV 8")
+        (profile_rows, feature_count, name_words), _ = concurrently(ratings.spark, extent.first, lambda: catalog.size)
         if feature_count == 0:
             raise DataCheckError("the movies have no genre or year feature")
-        self._features = catalog.features.select("movie_id", "feature", F.xxhash64("feature").alias("key"), "weight")
-
-        layout = BlockLayout.of(ratings.size, movie_count, _RATINGS_PER_BLOCK)
-        rows = _block_rows(layout.assign(self._examples), catalog.ids(), self._features, layout)
-        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants)
+        require_rated_movie(ratings.movies, catalog)
+
+        layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
+        examples = lookup_join(ratings.rows, movies.drop("terms"), "movie_id", ["user_id"], catalog.size)
+        rows, common = _with_split_histories(layout.assign(examples), layout), None
+        if fits_broadcast(ratings.spark, profile_rows, name_words):
+            common = ratings.spark.sparkContext.broadcast(tuple(Profiles.of(profiles.toArrow())))
+        else:
+            every_block = F.explode(F.sequence(F.lit(0), F.lit(layout.blocks - 1)))
+            rows = rows.unionByName(spread(profiles).withColumn("block", every_block), allowMissingColumns=True)
+        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants, common)
 
     @stored_property
     def _space(self) -> LatentSpace:
         return LatentSpace(
             users=self._fit.users,
             movies=materialize(self._movie_vectors(), "movie-vectors"),
-            seen=self._examples,
+            seen=self._ratings.rows,
             seen_count=self._ratings.size,
             movie_count=self._catalog.size,
             widths=[variant.width for variant in self.variants],
@@ -120,16 +127,18 @@ class HybridModel(Recommender):
         )
 
 
-def _block_rows(examples: DataFrame, movies: DataFrame, features: DataFrame, layout: BlockLayout) -> DataFrame:
-    """Each block's examples, and the features of their movies and of those in its pool.
+def _with_profiles(movies: DataFrame, features: DataFrame) -> DataFrame:
+    """Each movie with its features as sorted ``terms``, and their hash, the ``profile``."""
+    terms = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "feature", "weight")))
+    described = movies.unionByName(features, allowMissingColumns=True).groupBy("movie_id")
+    return described.agg(F.sort_array(terms).alias("terms")).withColumn("profile", F.xxhash64("terms"))
+
 
-    The pool, from which a block draws negative examples, is its part of the catalogue.
-    """
-    part = layout.movie_part()
-    blocks_of_part = F.sequence(part, F.lit(layout.blocks - 1), F.lit(layout.parts))
-    described = spread(movies.join(features, "movie_id", "left"))
-    rows = described.withColumns({"block": F.explode(blocks_of_part), "in_pool": F.lit(True)})
-    if layout.parts > 1:
-        others = examples.where(F.col("block") % layout.parts != part).select("movie_id", "block").distinct()
-        rows = rows.unionByName(others.join(described, "movie_id").withColumn("in_pool", F.lit(False)))
-    return examples.unionByName(rows, allowMissingColumns=True)
+def _with_split_histories(examples: DataFrame, layout: BlockLayout) -> DataFrame:
+    """Tell each block of a split history what its user has rated anywhere, so that none draws it as unrated."""
+    if not layout.max_split_users:
+        return examples
+    split = materialize(examples.where("user_key IS NOT NULL").select("user_id", "profile", "block"), "split-histories")
+    rated = split.groupBy("user_id", "profile").agg(F.count("*").alias("movies"))
+    copies = salted_join(rated, split.select("user_id", "block").distinct(), ["user_id"], ["profile"])
+    return examples.unionByName(copies, allowMissingColumns=True)

@@ -3,6 +3,9 @@
 'logistic' raises the score of every example. 'bpr' (Rendle et al., 2009) raises it above the score of
 a random movie that the user has not rated. 'warp' (Weston et al., 2011) draws such movies until one comes
 within the margin, and pulls harder the sooner that happens.
+
+A movie matters only by its features, so blocks know the catalogue as its distinct feature *profiles* and
+the number of movies of each. Negative examples are drawn from all of it, whatever its size.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 from matinee.functions import arrays
 from matinee.models.training import UserBlock
@@ -19,7 +23,6 @@ from matinee.validation import require_at_least, require_choice, require_positiv
 LOSSES = ("warp", "bpr", "logistic")
 
 _WARP_MARGIN = 1.0
-_WARP_DRAWS = 10
 _BATCH_USERS = 512
 # Most cells of a users-by-features matrix that one mini-batch may have.
 _BATCH_CELLS = 2**21
@@ -27,7 +30,13 @@ _BATCH_CELLS = 2**21
 
 @dataclass(frozen=True)
 class HybridSettings:
-    """Settings of the feature-hybrid model; ``muted_feature`` names a feature that counts as 0 everywhere."""
+    """Settings of the feature-hybrid model.
+
+    Attributes:
+        muted_feature: The name of a feature that counts as 0 everywhere.
+        warp_draws: How many movies 'warp' draws for an example in an epoch. If none comes within the margin,
+            the example ranks high enough and is left alone until the next epoch.
+    """
 
     components: int = 30
     epochs: int = 32
@@ -35,9 +44,10 @@ class HybridSettings:
     loss: str = "logistic"
     seed: int = 42
     muted_feature: str | None = None
+    warp_draws: int = 10
 
     def __post_init__(self) -> None:
-        require_at_least(1, components=self.components, epochs=self.epochs)
+        require_at_least(1, components=self.components, epochs=self.epochs, warp_draws=self.warp_draws)
         require_at_least(0, seed=self.seed)
         require_positive(learning_rate=self.learning_rate)
         require_choice("loss", self.loss, LOSSES)
@@ -48,6 +58,31 @@ class HybridSettings:
         return self.components + 1
 
 
+class Profiles(NamedTuple):
+    """The catalogue's distinct feature vectors, in the order of their ``ids``, as a sparse matrix."""
+
+    ids: np.ndarray
+    movie_edges: np.ndarray
+    feature_counts: np.ndarray
+    feature_ends: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+    keys: np.ndarray
+    names: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Profiles":
+        """From one row per profile and feature; a profile without features has one with a null ``key``."""
+        rows = rows.sort_by([("profile", "ascending"), ("key", "ascending")])
+        ids, first_rows = np.unique(rows["profile"], return_index=True)
+        cells = rows.filter(pc.field("key").is_valid())
+        keys, first_cells, features = np.unique(cells["key"], return_index=True, return_inverse=True)
+        counts = np.bincount(np.searchsorted(ids, arrays.values(cells, "profile")), minlength=len(ids))
+        movie_edges = arrays.bounds(arrays.values(rows, "movies")[first_rows])
+        names = np.asarray(cells["feature"].take(first_cells))
+        return cls(ids, movie_edges, counts, counts.cumsum(), features, arrays.values(cells, "weight"), keys, names)
+
+
 class _Terms(NamedTuple):
     """The non-zero features of some user and movie pairs, as cells of a users-by-features matrix."""
 
@@ -66,21 +101,30 @@ class _Terms(NamedTuple):
         return np.array(sums, dtype=np.float32).reshape(2, *shape)
 
 
-class _Unrated:
-    """Draws uniformly from the pool movies that a user has not rated, without ever rejecting a draw."""
+class UnratedMovies:
+    """Draws uniformly from the catalogue movies that a user has not rated, without ever rejecting a draw.
 
-    def __init__(self, owners: np.ndarray, movies: np.ndarray, pool_size: int) -> None:
-        in_pool = movies < pool_size
-        rated = np.bincount(owners[in_pool], minlength=owners[-1] + 1)
-        self.counts = pool_size - rated
-        self._stride = pool_size + 1
-        self._starts = arrays.bounds(rated)
-        # Per user in rising order: the number of unrated movies that precede each rated one.
-        self._gaps = np.sort(owners[in_pool] * self._stride + movies[in_pool]) - arrays.ranges(0, rated)
+    Movies are numbered profile by profile, and a user's rated ones are taken to be the first of theirs.
+
+    Args:
+        owners: With ``profiles`` and ``rated``: how many movies of a profile a user has rated, sorted by both.
+        edges: The number of each profile's first movie, followed by the number of all movies.
+    """
+
+    def __init__(self, owners: np.ndarray, profiles: np.ndarray, rated: np.ndarray, edges: np.ndarray) -> None:
+        self._edges, self._rated_before = edges, arrays.bounds(rated)
+        self._stride = self._edges[-1] + 1
+        by_owner = self._rated_before[arrays.bounds(np.bincount(owners))]
+        self._rated_by_earlier, self.counts = by_owner[:-1], self._edges[-1] - np.diff(by_owner)
+        # Per user in rising order: the number of unrated movies that precede each rated profile.
+        preceding = self._edges[profiles] - self._rated_before[:-1] + self._rated_by_earlier[owners]
+        self._gaps = owners * self._stride + preceding
 
     def draw(self, owners: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The profile of one movie for each of the given users."""
         ranks = (random.random(len(owners)) * self.counts[owners]).astype(np.int64)
-        return ranks + np.searchsorted(self._gaps, owners * self._stride + ranks, "right") - self._starts[owners]
+        skipped = self._rated_before[np.searchsorted(self._gaps, owners * self._stride + ranks, "right")]
+        return np.searchsorted(self._edges, ranks + skipped - self._rated_by_earlier[owners], "right") - 1
 
 
 class _Batch(NamedTuple):
@@ -90,51 +134,53 @@ class _Batch(NamedTuple):
     examples: slice
     owners: np.ndarray
     positives: _Terms
-    unrated: _Unrated
+    unrated: UnratedMovies
 
 
 class HybridBlock(UserBlock):
-    """A block's examples, and the sparse features of its movies with those of its pool first."""
+    """A block's examples.
+
+    Input rows are examples (``user_id, movie_id, rating, profile``) and, for a split history, its ``movies``
+    per ``user_id, profile`` in all blocks. The profiles (``profile, movies, key, feature, weight``) come by
+    broadcast, or else as further rows.
+    """
 
     epochs_per_pass = 5
     summary_columns = ("score_sum", "rating_sum", "square_sum", "product_sum")
+    run_state = ("users", "user_squares", "shared_squares")
 
-    def __init__(self, rows: pa.Table, settings: HybridSettings) -> None:
-        is_example = pc.field("user_id").is_valid()
+    def __init__(self, rows: pa.Table) -> None:
+        is_example, has_user = pc.field("rating").is_valid(), pc.field("user_id").is_valid()
         examples = rows.filter(is_example).sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        described = rows.filter(~is_example).sort_by(
-            [("in_pool", "descending"), ("movie_id", "ascending"), ("key", "ascending")]
-        )
-        movie_ids = pc.unique(described["movie_id"])
-        features = described.filter(pc.field("key").is_valid())
-
         self.number = rows["block"][0].as_py()
         self.user_ids, self.lengths = np.unique(examples["user_id"], return_counts=True)
-        self.movies = np.asarray(pc.index_in(examples["movie_id"], movie_ids))
-        self.ratings = arrays.values(examples, "rating")
-        self.pool_size = pc.count_distinct(described.filter(pc.field("in_pool"))["movie_id"]).as_py()
-
-        self.keys, self.features = np.unique(features["key"], return_inverse=True)
-        self.feature_counts = np.bincount(pc.index_in(features["movie_id"], movie_ids), minlength=len(movie_ids))
-        self.feature_ends = self.feature_counts.cumsum()
-        muted = arrays.values(features, "feature") == settings.muted_feature
-        self.values = np.where(muted, 0, arrays.values(features, "weight"))
+        self.example_profiles, self.ratings = arrays.values(examples, "profile"), arrays.values(examples, "rating")
+        self.split_histories = rows.filter(has_user & ~is_example)
+        self.own_profiles = rows.filter(~has_user)
 
+    def prepare(self, common: Broadcast | None) -> None:
+        self.catalog = Profiles.of(self.own_profiles) if common is None else Profiles(*common.value)
+        self.keys = self.catalog.keys
         self.weights = np.full(len(self.keys), len(self.ratings) + 1)
+        self.profiles = np.searchsorted(self.catalog.ids, self.example_profiles)
+        self.batches = self._batches()
+
+    def start(self, settings: HybridSettings) -> None:
         self.users, self.shared = _initial(self.user_ids, settings, 0), _initial(self.keys, settings, 1)
-        self.shared[self.features[muted]] = 0
         self.user_squares, self.shared_squares = np.ones_like(self.users), np.ones_like(self.shared)
 
     def train(self, settings: HybridSettings, epochs: range) -> None:
-        batches = self._batches()
+        muted = self.catalog.names == settings.muted_feature
+        self.shared[muted] = 0
         for epoch in epochs:
             random = np.random.default_rng([settings.seed, self.number, epoch])
-            for index in random.permutation(len(batches)):
-                self._step(batches[index], settings, random)
+            for index in random.permutation(len(self.batches)):
+                self._step(self.batches[index], settings, random)
+                self.shared[muted] = 0
 
     def summarize(self) -> dict[str, np.ndarray]:
         scores = np.empty(len(self.ratings))
-        for batch in self._batches():
+        for batch in self.batches:
             own = self.users[batch.users].astype(np.float64)
             scores[batch.examples] = batch.positives.scores(self._affinity(own)) + own[batch.owners, 0]
         summands = scores, self.ratings, scores * scores, scores * self.ratings
@@ -143,22 +189,38 @@ class HybridBlock(UserBlock):
 
     def _batches(self) -> list[_Batch]:
         size = max(1, min(_BATCH_USERS, _BATCH_CELLS // max(len(self.keys), 1)))
+        raters, rated_profiles, rated = self._rated_per_profile()
         edges, batches = arrays.bounds(self.lengths), []
         for start in range(0, len(self.lengths), size):
             users = slice(start, start + size)
             owners = arrays.owners(self.lengths[users])
             examples = slice(edges[start], edges[start] + len(owners))
-            movies = self.movies[examples]
-            unrated = _Unrated(owners, movies, self.pool_size)
-            batches.append(_Batch(users, examples, owners, self._terms(owners, movies), unrated))
+            own = slice(*np.searchsorted(raters, [users.start, users.stop]))
+            unrated = UnratedMovies(raters[own] - start, rated_profiles[own], rated[own], self.catalog.movie_edges)
+            batches.append(_Batch(users, examples, owners, self._terms(owners, self.profiles[examples]), unrated))
         return batches
 
-    def _terms(self, owners: np.ndarray, movies: np.ndarray) -> _Terms:
-        counts = self.feature_counts.take(movies)
+    def _rated_per_profile(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """User, profile and the number of its movies in the user's whole history."""
+        stride, split = len(self.catalog.ids), self.split_histories
+        owners = arrays.owners(self.lengths)
+        whole = ~np.isin(owners, self.split_users)
+        cells, counts = np.unique((owners * stride + self.profiles)[whole], return_counts=True)
+        if split.num_rows:
+            split_owners = np.searchsorted(self.user_ids, arrays.values(split, "user_id"))
+            split_profiles = np.searchsorted(self.catalog.ids, arrays.values(split, "profile"))
+            cells = np.concatenate([cells, split_owners * stride + split_profiles])
+            counts = np.concatenate([counts, arrays.values(split, "movies")])
+        order = np.argsort(cells)
+        return *np.divmod(cells[order], stride), counts[order]
+
+    def _terms(self, owners: np.ndarray, profiles: np.ndarray) -> _Terms:
+        catalog = self.catalog
+        counts = catalog.feature_counts.take(profiles)
         pairs = arrays.owners(counts)
-        entries = (self.feature_ends.take(movies) - counts.cumsum()).take(pairs) + np.arange(len(pairs))
-        cells = (owners * len(self.keys)).take(pairs) + self.features.take(entries)
-        return _Terms(len(movies), pairs, cells, self.values.take(entries))
+        entries = (catalog.feature_ends.take(profiles) - counts.cumsum()).take(pairs) + np.arange(len(pairs))
+        cells = (owners * len(self.keys)).take(pairs) + catalog.features.take(entries)
+        return _Terms(len(profiles), pairs, cells, catalog.values.take(entries))
 
     def _affinity(self, users: np.ndarray) -> np.ndarray:
         """What one unit of each feature adds to each user's score."""
@@ -172,7 +234,7 @@ class HybridBlock(UserBlock):
             pull = weights * _sigmoid(-scores - own[batch.owners, 0])
             force, energy = batch.positives.gradients(pull, affinity.shape)
         else:
-            negatives, pull = self._contrast(batch, affinity, scores, settings.loss, random)
+            negatives, pull = self._contrast(batch, affinity, scores, settings, random)
             up, down = (terms.gradients(weights * pull, affinity.shape) for terms in (batch.positives, negatives))
             force, energy = up[0] - down[0], up[1] + down[1]
             # A user's bias cancels out of a difference of scores.
@@ -185,25 +247,30 @@ class HybridBlock(UserBlock):
         _adagrad(self.shared, self.shared_squares, force.T @ inputs, energy.T @ inputs**2, settings)
 
     def _contrast(
-        self, batch: _Batch, affinity: np.ndarray, scores: np.ndarray, loss: str, random: np.random.Generator
+        self,
+        batch: _Batch,
+        affinity: np.ndarray,
+        scores: np.ndarray,
+        settings: HybridSettings,
+        random: np.random.Generator,
     ) -> tuple[_Terms, np.ndarray]:
         """For each example an unrated movie, and how hard the loss pulls the two apart."""
         owners, unrated = batch.owners, batch.unrated
-        negatives, pull = self.movies[batch.examples].astype(np.int64), np.zeros(len(owners))
+        negatives, pull = self.profiles[batch.examples].copy(), np.zeros(len(owners))
         searching = np.flatnonzero(unrated.counts[owners] > 0)
-        if loss == "bpr":
+        if settings.loss == "bpr":
             negatives[searching] = unrated.draw(owners[searching], random)
             terms = self._terms(owners, negatives)
             pull[searching] = _sigmoid(terms.scores(affinity) - scores)[searching]
             return terms, pull
 
-        for attempt in range(1, _WARP_DRAWS + 1):
+        for attempt in range(1, settings.warp_draws + 1):
             if len(searching) == 0:
                 break
             drawn = unrated.draw(owners[searching], random)
             violates = self._terms(owners[searching], drawn).scores(affinity) > scores[searching] - _WARP_MARGIN
             negatives[searching[violates]] = drawn[violates]
-            pull[searching[violates]] = np.log1p((self.pool_size - 1) // attempt)
+            pull[searching[violates]] = np.log1p((self.catalog.movie_edges[-1] - 1) // attempt)
             searching = searching[~violates]
         return self._terms(owners, negatives), pull
 

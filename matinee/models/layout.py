@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from matinee.session import broadcast_if_small
 
-# Larger catalogues are hashed into parts of about this many movies.
-MOVIES_PER_PART = 50_000
+# About the most ratings of one user that a block holds.
+LONGEST_HISTORY = 50_000
 
 # Blocks come in multiples of this, so that small inputs are also trained in parallel.
 _BLOCK_MULTIPLE = 8
@@ -17,29 +17,20 @@ _BLOCK_MULTIPLE = 8
 
 @dataclass(frozen=True)
 class BlockLayout:
-    """Users are hashed into ``blocks``, and block b stands for part ``b % parts`` of the catalogue.
-
-    A history longer than a part is split: each rating goes to a block of its movie's part. No block
-    therefore holds more than about :data:`MOVIES_PER_PART` ratings of one user.
+    """Users are hashed into ``blocks``. A history beyond :data:`LONGEST_HISTORY` is dealt out over several.
 
     Attributes:
         max_split_users: An upper bound on the number of histories that are split.
     """
 
     blocks: int
-    parts: int
     max_split_users: int
 
     @classmethod
     def of(cls, ratings: int, movies: int, ratings_per_block: int) -> "BlockLayout":
         """The layout for this many ratings and movies."""
-        parts = max(1, math.ceil(movies / MOVIES_PER_PART))
-        blocks = _BLOCK_MULTIPLE * math.ceil(max(ratings / ratings_per_block, parts) / _BLOCK_MULTIPLE)
-        return cls(blocks, parts, ratings // MOVIES_PER_PART if parts > 1 else 0)
-
-    def movie_part(self) -> Column:
-        """The part that ``movie_id`` belongs to."""
-        return F.pmod(F.xxhash64("movie_id"), F.lit(self.parts)).cast("int")
+        blocks = _BLOCK_MULTIPLE * max(1, math.ceil(ratings / ratings_per_block / _BLOCK_MULTIPLE))
+        return cls(blocks, ratings // LONGEST_HISTORY if movies > LONGEST_HISTORY else 0)
 
     def assign(self, ratings: DataFrame) -> DataFrame:
         """Add each rating's ``block``, and ``user_key`` and ``history_size`` if its user's history is split."""
@@ -49,9 +40,9 @@ class BlockLayout:
             return ratings.withColumns({"user_key": nothing, "history_size": nothing, "block": home})
 
         sizes = ratings.groupBy("user_id").agg(user_key(), F.count("*").alias("history_size"))
-        long = broadcast_if_small(sizes.where(F.col("history_size") > MOVIES_PER_PART), self.max_split_users, 3)
-        of_part = self.movie_part() + self.parts * F.pmod(user, F.lit(self.blocks // self.parts)).cast("int")
-        block = F.when(F.col("user_key").isNull(), home).otherwise(of_part)
+        long = broadcast_if_small(sizes.where(F.col("history_size") > LONGEST_HISTORY), self.max_split_users, 3)
+        piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("history_size") / LONGEST_HISTORY))
+        block = ((home + F.coalesce(piece, F.lit(0))) % self.blocks).cast("int")
         return ratings.join(long, "user_id", "left").withColumn("block", block)
 
 

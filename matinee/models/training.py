@@ -1,11 +1,12 @@
 """Data-parallel training by iterative parameter averaging (McDonald, Hall and Mann, 2010).
 
-Users are hashed into blocks. A block keeps its ratings and its users' parameters in one cached row for
-the whole fit, so ratings are shuffled once. Only the parameters that blocks share, those of movies or
-of features, move: after each pass their weighted average replaces every block's copy. So do the
-parameters of a user whose history is too long for one block.
+Users are hashed into blocks. For the whole fit a block keeps its ratings in one cached row, and its users'
+parameters in one more row per run, so ratings are shuffled and stored once. Only the parameters that
+blocks share, those of movies or of features, move: after each pass their weighted average replaces every
+block's copy. So do the parameters of a user whose history is too long for one block.
 """
 
+import copy
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.numeric import array_literal
-from matinee.models.averaging import REPORT_SCHEMA, Averages, average_blocks, report
+from matinee.models.averaging import RATINGS_ROW, REPORT_SCHEMA, Averages, BlockRow, average_blocks, report
 from matinee.models.layout import BlockLayout, user_key
 from matinee.session import concurrently, parallelism
 from matinee.sources.scratch import checkpoint, materialize
@@ -47,6 +48,8 @@ class UserBlock(ABC):
 
     epochs_per_pass: ClassVar[int]
     summary_columns: ClassVar[Sequence[str]] = ()
+    # The attributes that a run carries from pass to pass; all others are the same for every run.
+    run_state: ClassVar[Sequence[str]] = ("users",)
 
     user_ids: np.ndarray
     lengths: np.ndarray
@@ -58,8 +61,15 @@ class UserBlock(ABC):
     split_keys: np.ndarray
 
     @abstractmethod
-    def __init__(self, rows: pa.Table, settings: Any) -> None:
-        """Set up the block from all input rows with its number."""
+    def __init__(self, rows: pa.Table) -> None:
+        """Take in all input rows with the block's number."""
+
+    def prepare(self, common: Any) -> None:
+        """Derive what all runs use in a pass but is not worth storing, given what the fit gives to all blocks."""
+
+    @abstractmethod
+    def start(self, settings: Any) -> None:
+        """Set the initial parameters of a run."""
 
     @abstractmethod
     def train(self, settings: Any, epochs: range) -> None:
@@ -84,16 +94,22 @@ class Parameters:
 
 
 def fit_blocks(
-    block_type: type[UserBlock], rows: DataFrame, layout: BlockLayout, key_count: int, variants: Sequence[Any]
+    block_type: type[UserBlock],
+    rows: DataFrame,
+    layout: BlockLayout,
+    key_count: int,
+    variants: Sequence[Any],
+    common: Any = None,
 ) -> Parameters:
     """Fit every variant on ``rows``, which ``layout`` has assigned to blocks.
 
     Settings need ``epochs`` and the ``width`` of a parameter row. ``key_count`` bounds the number of shared
-    parameters. Variants that differ only in their epochs are snapshots of one run.
+    parameters. Variants that differ only in their epochs are snapshots of one run. ``common``, such as a
+    broadcast, goes to :meth:`UserBlock.prepare`.
     """
     spark = rows.sparkSession
     runs, snapshots = _plan_runs(variants, block_type.epochs_per_pass)
-    tasks = _Tasks(block_type, runs)
+    tasks = _Tasks(block_type, runs, common)
     size_bytes = 4 * (key_count + layout.max_split_users) * sum(run.width + 3 for run in runs)
     partitions = min(layout.blocks, _PARTITIONS_PER_CORE * parallelism(spark))
     by_block = rows.repartitionById(partitions, "block").groupBy("block")
@@ -160,34 +176,45 @@ class _Tasks:
 
     block_type: type[UserBlock]
     runs: Sequence[Any]
+    common: Any
 
     def start(self, rows: pa.Table) -> pa.Table:
+        number, ratings = rows["block"][0].as_py(), self.block_type(rows)
         split = rows.filter(rows["user_key"].is_valid())
         split_ids, first = np.unique(split["user_id"], return_index=True)
-        started = []
+        ratings.split_users = np.searchsorted(ratings.user_ids, split_ids)
+        ratings.split_keys = arrays.values(split, "user_key")[first]
+        started = [_ratings_row(number, pickle.dumps(vars(ratings), pickle.HIGHEST_PROTOCOL))]
+        ratings.prepare(self.common)
         for run, settings in enumerate(self.runs):
-            block = self.block_type(rows, settings)
-            block.split_users = np.searchsorted(block.user_ids, split_ids)
-            block.split_keys = arrays.values(split, "user_key")[first]
-            started.append(self._train(run, rows["block"][0].as_py(), block, 0))
+            block = copy.copy(ratings)
+            block.start(settings)
+            started.append(self._train(run, number, block, 0))
         return pa.Table.from_batches(started)
 
-    def resume(self, run: int, number: int, state: pa.Buffer, shared: np.ndarray, index: int) -> Iterator:
-        if index * self.block_type.epochs_per_pass < self.runs[run].epochs:
-            yield self._train(run, number, self._restore(state, shared), index)
-
-    def export(self, run: int, _: int, state: pa.Buffer, shared: np.ndarray, run_of: dict[int, int]) -> Iterator:
-        for variant in (variant for variant in run_of if run_of[variant] == run):
-            block = self._restore(state, shared)
-            columns = {
-                "variant": np.full(len(block.users), variant, dtype=np.int32),
-                "user_id": block.user_ids,
-                "is_split": np.isin(np.arange(len(block.users)), block.split_users),
-                "support": block.lengths,
-                "bias": block.users[:, 0].astype(np.float64),
-                "factors": arrays.matrix_column(block.users[:, 1:]),
-            }
-            yield pa.record_batch(columns | block.summarize())
+    def resume(self, rows: Iterator[BlockRow], index: int) -> Iterator[pa.RecordBatch]:
+        for run, number, state, shared in rows:
+            if run == RATINGS_ROW:
+                ratings = self._load(state)
+                yield _ratings_row(number, state.to_pybytes())
+            elif index * self.block_type.epochs_per_pass < self.runs[run].epochs:
+                yield self._train(run, number, _with_parameters(ratings, state, shared), index)
+
+    def export(self, rows: Iterator[BlockRow], run_of: dict[int, int]) -> Iterator[pa.RecordBatch]:
+        for run, _, state, shared in rows:
+            if run == RATINGS_ROW:
+                ratings = self._load(state)
+            for variant in (variant for variant in run_of if run_of[variant] == run):
+                block = _with_parameters(ratings, state, shared)
+                columns = {
+                    "variant": np.full(len(block.users), variant, dtype=np.int32),
+                    "user_id": block.user_ids,
+                    "is_split": np.isin(np.arange(len(block.users)), block.split_users),
+                    "support": block.lengths,
+                    "bias": block.users[:, 0].astype(np.float64),
+                    "factors": arrays.matrix_column(block.users[:, 1:]),
+                }
+                yield pa.record_batch(columns | block.summarize())
 
     def _train(self, run: int, number: int, block: UserBlock, index: int) -> pa.RecordBatch:
         settings, step = self.runs[run], block.epochs_per_pass
@@ -196,12 +223,23 @@ class _Tasks:
         vectors = np.concatenate([block.shared, block.users[block.split_users]])
         keys = np.concatenate([block.keys, block.split_keys])
         row = report(run, number, keys, np.hstack([weights, weights * vectors]))
-        state = pickle.dumps(vars(block) | {"shared": None}, pickle.HIGHEST_PROTOCOL)
+        state = pickle.dumps({name: getattr(block, name) for name in block.run_state}, pickle.HIGHEST_PROTOCOL)
         return row.append_column("state", pa.array([state]))
 
-    def _restore(self, state: pa.Buffer, shared: np.ndarray) -> UserBlock:
-        block = object.__new__(self.block_type)
-        vars(block).update(pickle.loads(state))
-        vectors = shared.reshape(-1, block.users.shape[1])
-        block.shared, block.users[block.split_users] = np.split(vectors, [len(block.keys)])
-        return block
+    def _load(self, state: pa.Buffer) -> UserBlock:
+        ratings = object.__new__(self.block_type)
+        vars(ratings).update(pickle.loads(state))
+        ratings.prepare(self.common)
+        return ratings
+
+
+def _ratings_row(number: int, state: bytes) -> pa.RecordBatch:
+    return report(RATINGS_ROW, number, np.empty(0, np.int64), np.empty(0)).append_column("state", pa.array([state]))
+
+
+def _with_parameters(ratings: UserBlock, state: pa.Buffer, shared: np.ndarray) -> UserBlock:
+    block = copy.copy(ratings)
+    vars(block).update(pickle.loads(state))
+    vectors = shared.reshape(-1, block.users.shape[1])
+    block.shared, block.users[block.split_users] = np.split(vectors, [len(block.keys)])
+    return block

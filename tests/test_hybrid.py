@@ -7,13 +7,16 @@ from functools import partial
 import numpy as np
 import pytest
 
+from matinee.evaluation.evaluator import Evaluator
 from matinee.models import layout
 from matinee.models.base import wanting
+from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
-from matinee.models.hybrid_block import HybridSettings
+from matinee.models.hybrid_block import HybridSettings, UnratedMovies
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import RatingSet
 from matinee.queries import models as queries
+from matinee.queries.inputs import Inputs
 from matinee.session import BROADCAST_BYTES_KEY
 from matinee.validation import DataCheckError
 from tests.brute_force import World, clip, mean
@@ -93,9 +96,28 @@ def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_model(spark, trai
     assert_same_lists(lists, expected)
 
 
-@pytest.mark.parametrize("movies_per_part", [1000, 15, 9], ids=["one pool", "four pools", "split histories"])
-def test_ranking_losses_find_each_users_genre_among_unrated_movies(spark, monkeypatch, movies_per_part):
-    monkeypatch.setattr(layout, "MOVIES_PER_PART", movies_per_part)
+def test_the_catalogues_size_chooses_the_plan_and_not_the_negatives(spark, train, catalog):
+    def parameters():
+        variants = [HybridSettings(4, 5, 0.05, loss) for loss in ("bpr", "warp")]
+        return sorted(HybridModel(train, catalog, variants).parameters().collect())
+
+    by_broadcast = parameters()
+    with configured(spark, {BROADCAST_BYTES_KEY: 2000}):
+        assert parameters() == by_broadcast
+
+
+def test_every_unrated_movie_and_no_other_is_drawn_equally_often():
+    sizes, rated = np.array([1, 3, 1, 2, 1]), np.array([[1, 0, 0, 2, 0], [0, 2, 1, 0, 1], [1, 3, 1, 2, 1]])
+    unrated = UnratedMovies(*np.nonzero(rated), rated[rated > 0], np.append(0, sizes.cumsum()))
+    assert unrated.counts.tolist() == [5, 4, 0]
+    for user in (0, 1):
+        drawn = np.bincount(unrated.draw(np.full(20_000, user), np.random.default_rng(0)), minlength=len(sizes))
+        assert drawn == pytest.approx(20_000 * (sizes - rated[user]) / unrated.counts[user], rel=0.05)
+
+
+@pytest.mark.parametrize("longest_history", [1000, 4], ids=["whole histories", "split histories"])
+def test_ranking_losses_find_each_users_genre_among_unrated_movies(spark, monkeypatch, longest_history):
+    monkeypatch.setattr(layout, "LONGEST_HISTORY", longest_history)
     movies = spark.range(60).selectExpr("id AS movie_id", "concat('G', id % 3) AS genres")
     ratings = spark.range(900).selectExpr("id % 90 AS user_id", "id DIV 90 * 3 + id % 3 AS movie_id", "4D AS rating")
     variants = [HybridSettings(8, 20, 0.05, loss) for loss in ("bpr", "warp")]
@@ -133,6 +155,14 @@ def test_calibrated_ratings_are_no_worse_than_the_mean(spark, supplied):
     assert error <= 1.03 * rmse(world.mean - row.true_rating for row in rows)
 
 
+def test_a_setting_of_the_tuning_grid_beats_the_mean(spark, supplied):
+    inputs = Inputs(spark, supplied("sf0.001"))
+    train, catalog = inputs.train(), inputs.catalog()
+    trials = [trial for trial in FAMILIES["hybrid"].trials() if trial.components == 16]
+    measured = Evaluator(train, catalog).evaluate(HybridModel(train, catalog, trials), inputs.holdout()).collect()
+    assert min(row.rmse_value for row in measured) < measured[0].mean_rmse
+
+
 @pytest.mark.parametrize(
     ("movie", "message"), [((123456, "A (1990)", "Saga"), "no rating"), ((901, "A", "|"), "no genre")]
 )

@@ -1,18 +1,36 @@
 """The properties of plans and fits that matter on a cluster."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.models import averaging, layout
 from matinee.models.base import wanting
+from matinee.models.cold_start import COVERAGE, ColdStartRanker, favourite_genres
 from matinee.models.factor import FactorModel, FactorSettings
+from matinee.operators.cleaning import clean_ratings
+from matinee.operators.lists import audit_lists, title_lists
 from matinee.operators.ratings import current_ratings
 from matinee.operators.similarity import item_similarity
+from matinee.operators.skew import salted_join, with_group_stats
 from matinee.queries import metrics
+from matinee.queries.inputs import SERVED_LIST
 from matinee.session import BROADCAST_BYTES_KEY, broadcast_if_small
+from matinee.streaming.ratings import CleanRatingStream
 from tests.helpers import configured
 from tests.odd_tables import COMPLETIST
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+MOVIE_JOINS = {
+    "cleaning": lambda inputs, train, catalog: clean_ratings(inputs.table("ratings_raw"), catalog.movies),
+    "genres": lambda inputs, train, catalog: favourite_genres(train.rows, catalog),
+    "titles": lambda inputs, train, catalog: title_lists(inputs.served_lists(), SERVED_LIST, catalog),
+    "audit": lambda inputs, train, catalog: audit_lists(inputs.served_lists(), SERVED_LIST, train.rows, catalog),
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -54,6 +72,46 @@ def test_a_table_beyond_the_limit_is_not_broadcast(spark, train, plan_of):
         assert "Broadcast" not in plan()
 
 
+@pytest.mark.parametrize("name", MOVIE_JOINS)
+def test_a_join_on_a_movie_is_a_checked_broadcast_or_salted(spark, inputs, train, catalog, plan_of, name):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        small = MOVIE_JOINS[name](inputs, train, catalog)
+        assert "BroadcastHashJoin [movie_id" in plan_of(small)
+        with configured(spark, {BROADCAST_BYTES_KEY: 100}):
+            large = MOVIE_JOINS[name](inputs, train, catalog)
+        plan = plan_of(large)
+    assert re.search(r"SortMergeJoin \[movie_id#\d+L, _salt", plan) and "Broadcast" not in plan
+    assert sorted(large.collect()) == sorted(small.collect())
+
+
+def test_a_stream_is_salted_too(spark, inputs, catalog, tmp_path, capsys):
+    with configured(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_BYTES_KEY: 100}):
+        job = CleanRatingStream(spark, str(tmp_path), catalog.movies)
+        query = job.start(inputs.as_stream("ratings_raw", batches=1))
+        query.awaitTermination()
+    query.explain()
+    assert re.search(r"SortMergeJoin \[movie_id#\d+L, _salt", capsys.readouterr().out)
+    assert job.result().count() == clean_ratings(inputs.table("ratings_raw"), catalog.movies).count()
+
+
+def test_requests_with_one_fallback_list_are_salted(inputs, train, catalog, plan_of):
+    lists = ColdStartRanker(train, catalog).recommend(inputs.requests(), COVERAGE)
+    assert re.search(r"SortMergeJoin \[case#\d+, _salt", plan_of(lists))
+
+
+def test_a_hot_group_is_spread_over_the_tasks(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, -1, id) AS key")
+    sizes = [F.count("*").alias("size")]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for joined in (
+            with_group_stats(rows, ["key"], sizes, ["id"]),
+            salted_join(rows, rows.groupBy("key").agg(*sizes), ["key"], ["id"]),
+        ):
+            result = joined.select("size", F.spark_partition_id().alias("task")).collect()
+            assert Counter(row.size for row in result) == {2000: 2000, 1: 1000}
+            assert max(Counter(row.task for row in result).values()) < 800
+
+
 def test_losing_all_cached_blocks_does_not_change_a_fit(spark, train, monkeypatch):
     def fit():
         return sorted(FactorModel(train, [FactorSettings(epochs=4)]).parameters().collect())
@@ -76,7 +134,7 @@ def test_a_long_history_is_split_over_blocks_and_fits_like_a_whole_one(train, mo
         return sorted(model.parameters().collect())
 
     whole = fit()
-    monkeypatch.setattr(layout, "MOVIES_PER_PART", 20)
+    monkeypatch.setattr(layout, "LONGEST_HISTORY", 20)
     blocks = layout.BlockLayout.of(train.size, train.movie_count, 1000).assign(train.rows)
     assert blocks.where(f"user_id = {COMPLETIST}").select("block").distinct().count() == 5
 

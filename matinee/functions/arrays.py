@@ -55,6 +55,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - edges[:-1], lengths) + np.arange(edges[-1])
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The sorted distinct numbers; much faster than ``np.unique`` when most are different."""
+    ordered = np.sort(numbers)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def known(batch: Batch, name: str, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An array column of ids as positions in ``sorted_ids``, other ids dropped, and each row's bounds."""
     ids, lengths = ragged(batch, name)

@@ -1,36 +1,24 @@
 """The item-neighbour model: a user's rating of a movie is estimated from their ratings of similar ones."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions import arrays
-from matinee.functions.arrays import Batch
-from matinee.functions.numeric import COMPARISON_UNITS, PREDICTED_RATINGS, RatingScale, comparable
-from matinee.models import selection
+from matinee.functions.numeric import COMPARISON_UNITS, PREDICTED_RATINGS, RatingScale, array_literal, comparable
 from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
-from matinee.models.shards import MovieShards, in_every_shard, shard_of, shards_needed
+from matinee.models.neighbor_scoring import ESTIMATE_SCHEMA, NeighborScorer
+from matinee.models.neighbor_weights import shard_weights
+from matinee.models.shards import MovieShards, shard_of, shards_needed
 from matinee.operators.ratings import PAIR, RatingSet
-from matinee.operators.similarity import MEASURES, item_similarity
-from matinee.session import broadcast_if_small, shuffled
-from matinee.validation import require_at_least, require_choice
-
-# Sorted ids of the rows, sorted ids of the columns, and one matrix per similarity measure.
-Weights = tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]
-# The matrix rows of a user's rated movies, and for each its rating and a 1.
-History = tuple[np.ndarray, np.ndarray]
-
-# How far two computations of the same estimate can lie apart.
-_ROUNDING_NOISE = 1e-14
-_ESTIMATE_SCHEMA = "user_id bigint, movie_id bigint, estimates array<double>, counts array<double>"
+from matinee.operators.similarity import MEASURES, MOVIE_PAIR, item_similarity
+from matinee.operators.skew import lookup_join
+from matinee.session import broadcast_limit, shuffled
+from matinee.sources.scratch import materialize
+from matinee.validation import require_at_least, require_choice, require_share
 
 
 @dataclass(frozen=True)
@@ -52,8 +40,22 @@ class KnnSettings:
         require_choice("similarity", self.similarity, MEASURES)
 
 
+def measures_of(variants: Sequence[KnnSettings]) -> list[str]:
+    """The similarity measures that the settings use."""
+    return sorted({variant.similarity for variant in variants})
+
+
 class KnnModel(Recommender):
-    """Similarity-weighted means of a user's own ratings. Its candidates are all rated movies."""
+    """Similarity-weighted means of a user's own ratings. Its candidates are all rated movies.
+
+    The candidates are cut into shards by the number of co-rated pairs, and a rating goes only to the shards
+    in which its movie has a neighbour.
+
+    Args:
+        pairs: A stored result of :func:`item_similarity` for these ratings, to use instead of computing it.
+        candidate_share: Make near-best lists. For each user only about this share of the movies is scored:
+            the closest neighbours of that user's own movies. Scores stay exact.
+    """
 
     fallback_strategy = COVERAGE
 
@@ -62,35 +64,49 @@ class KnnModel(Recommender):
         ratings: RatingSet,
         variants: Sequence[KnnSettings] = (KnnSettings(),),
         scale: RatingScale = PREDICTED_RATINGS,
+        pairs: DataFrame | None = None,
+        candidate_share: float | None = None,
     ) -> None:
+        require_share(candidate_share=candidate_share or 0)
         self.ratings = ratings
         self.variants = tuple(variants)
-        self._estimator = _Estimator(self.variants, ratings.mean, scale)
+        self._scorer = NeighborScorer(self.variants, ratings.mean, scale, candidate_share)
+
+        spark, measures = ratings.spark, measures_of(self.variants)
+        values = [*measures, "co_raters"] if candidate_share else measures
+        pair_bytes = 8 * (len(MOVIE_PAIR) + len(values))
+        surely_fits = shards_needed(spark, pair_bytes * ratings.movie_count**2) == 1
+        if pairs is None:
+            pairs = item_similarity(ratings, measures)
+            pairs = pairs if surely_fits else materialize(pairs, "movie-pairs")
+        pairs = pairs.where(F.greatest(F.lit(0.0), *measures) > 0).select(*MOVIE_PAIR, *values)
+        count = 1 if surely_fits else shards_needed(spark, pair_bytes * (2 * pairs.count() + ratings.movie_count))
 
-        measures = sorted({variant.similarity for variant in self.variants})
-        # Per cell of the matrix: one double for each measure, or half a row of the pair table if that is more.
-        cell_bytes = max(8 * len(measures), 4 * (2 + len(measures)))
-        count = shards_needed(ratings.spark, cell_bytes * ratings.movie_count**2)
-        pairs = item_similarity(ratings, measures).drop("co_raters")
         # A movie's similarity to itself also marks it as a candidate of its shard.
-        selves = ratings.movies.select("movie_id", "movie_id", *[F.lit(1.0)] * len(measures))
+        own = [F.col("rating_count") if name == "co_raters" else F.lit(1.0) for name in values]
         shards = F.array(shard_of("movie_a", count), shard_of("movie_b", count))
-        table = pairs.union(selves).withColumn("shard", F.explode(F.array_distinct(shards)))
-        self._shards = MovieShards(table, count, partial(_weights, measures=measures), ratings.size)
+        table = pairs.union(ratings.movies.select("movie_id", "movie_id", *own))
+        table = table.withColumn("shard", F.explode(F.array_distinct(shards)))
+        limits = {"most_bytes": broadcast_limit(spark), "candidate_share": candidate_share}
+        self._shards = MovieShards(table, count, partial(shard_weights, measures=measures, **limits), ratings.size)
+        if count > 1:
+            reach = table.select(F.explode(F.array(MOVIE_PAIR)).alias("movie_id"), "shard").distinct()
+            self._reach = materialize(reach, "movie-reach")
 
     def known_users(self) -> DataFrame:
         return self.ratings.rows.select("user_id").distinct()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and count its ``neighbors_used``; unknown ids get the overall mean."""
-        rated = broadcast_if_small(self.ratings.movies, self.ratings.movie_count)
-        asked = pairs.select(PAIR).join(rated, "movie_id", "left_semi")
+        rated = self.ratings.movies.select("movie_id")
+        asked = lookup_join(pairs.select(PAIR), rated, "movie_id", ["user_id"], self.ratings.movie_count, 1, "left_semi")
         targets = asked.groupBy("user_id", shard_of("movie_id", self._shards.count).alias("shard"))
-        users = self._histories(pairs).join(targets.agg(F.collect_set("movie_id").alias("targets")), "user_id")
-        estimates = self._shards.apply(users, self._estimator.estimate_targets, _ESTIMATE_SCHEMA)
+        targets = targets.agg(F.collect_set("movie_id").alias("targets"))
+        users = self._histories(pairs).join(targets, ["user_id", "shard"])
+        estimates = self._shards.apply(users, self._scorer.estimate_targets, ESTIMATE_SCHEMA)
 
         estimate = F.coalesce(F.get("estimates", "variant"), F.lit(self.ratings.mean))
-        rating = self._estimator.scale.clip(estimate)
+        rating = self._scorer.scale.clip(estimate)
         return self.per_variant(pairs.join(shuffled(estimates), PAIR, "left")).select(
             "variant",
             *pairs.columns,
@@ -99,152 +115,40 @@ class KnnModel(Recommender):
             F.coalesce(F.get("counts", "variant").cast("int"), F.lit(0)).alias("neighbors_used"),
         )
 
-    def recommend(self, users: DataFrame, among: Sequence[int] | None = None) -> DataFrame:
-        """The best unseen movies by clipped estimate, optionally only ``among`` a short list of ids."""
-        rows = in_every_shard(self._histories(users).join(users, "user_id"), self._shards.count)
-        kernel = partial(self._estimator.rank_candidates, among=among)
-        return self._shards.lists(rows, kernel, f"-rint(entry.score * {COMPARISON_UNITS}), entry.movie_id")
+    def recommend(self, users: DataFrame) -> DataFrame:
+        """The best unseen movies by clipped estimate."""
+        rows = self._histories(users).join(users.select("user_id", "top_n"), "user_id")
+        if self._shards.count > 1:
+            rows = materialize(rows, "shard-histories")
+            rows = rows.unionByName(self._without_neighbors(rows))
+        order = f"-rint(entry.score * {COMPARISON_UNITS}), entry.movie_id"
+        return self._shards.lists(rows, self._scorer.rank_candidates, order)
 
     def _histories(self, users: DataFrame) -> DataFrame:
-        """Each user's ratings in movie order; never more than one column of the similarity matrix."""
+        """Per user and shard the ratings that matter there, in movie order; never more than the shard has pairs."""
+        rows = self.ratings.of_users(users)
+        if self._shards.count == 1:
+            rows = rows.withColumn("shard", shard_of("movie_id", 1))
+        else:
+            rows = lookup_join(rows, self._reach, "movie_id", ["user_id"], self._reach.count())
         return (
-            self.ratings.of_users(users)
-            .groupBy("user_id")
+            rows.groupBy("user_id", "shard")
             .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("rated"))
-            .selectExpr("user_id", "rated.movie_id AS seen", "rated.rating AS ratings")
+            .selectExpr("user_id", "shard", "rated.movie_id AS seen", "rated.rating AS ratings")
         )
 
+    def _without_neighbors(self, histories: DataFrame) -> DataFrame:
+        """Empty histories for the few shards beyond a user's reach that can have a place in the list.
 
-def _weights(table: pa.Table, measures: Sequence[str]) -> Weights:
-    """The positive similarities from any rated movie (rows) to one shard's candidates (columns)."""
-    a, b = table["movie_a"], table["movie_b"]
-    sources = np.union1d(pc.unique(a), pc.unique(b))
-    candidates = np.sort(a.filter(pc.equal(a, b)))
-    rows_a, rows_b = (np.asarray(pc.index_in(ids, pa.array(sources))) for ids in (a, b))
-    # Movies of other shards share a spare last column.
-    columns = np.where(np.isin(sources, candidates), np.searchsorted(candidates, sources), -1)
-    matrices = {}
-    for measure in measures:
-        matrix = np.zeros((len(sources), len(candidates) + 1))
-        matrix[rows_a, columns[rows_b]] = matrix[rows_b, columns[rows_a]] = arrays.values(table, measure)
-        matrices[measure] = np.maximum(matrix[:, :-1], 0)
-    return sources, candidates, matrices
-
-
-@dataclass(frozen=True)
-class _Estimator:
-    """The part of the model that runs inside tasks."""
-
-    variants: Sequence[KnnSettings]
-    mean: float
-    scale: RatingScale
-
-    def estimate_targets(self, batches: Iterable[Batch], weights: Weights) -> Iterator[pa.RecordBatch]:
-        sources, candidates, matrices = weights
-        for users in (users for batch in batches for users in arrays.chunks(arrays.by_length(batch, "seen"), 256)):
-            targets, lengths = arrays.ragged(users, "targets")
-            columns = np.split(np.searchsorted(candidates, targets), arrays.bounds(lengths)[1:-1])
-            estimates, counts = np.empty((2, len(targets), len(self.variants)))
-            for variants, values, used in self._estimate(_known_histories(users, sources), matrices, columns):
-                estimates[:, variants], counts[:, variants] = values[:, None], used[:, None]
-            yield pa.record_batch(
-                {
-                    "user_id": np.repeat(arrays.values(users, "user_id"), lengths),
-                    "movie_id": targets.astype(np.int64),
-                    "estimates": arrays.matrix_column(estimates),
-                    "counts": arrays.matrix_column(counts),
-                }
-            )
-
-    def rank_candidates(
-        self, batches: Iterable[Batch], weights: Weights, among: Sequence[int] | None
-    ) -> Iterator[pa.RecordBatch]:
-        sources, candidates, matrices = weights
-        if among is not None:
-            kept = np.isin(candidates, among)
-            candidates = candidates[kept]
-            matrices = {measure: np.ascontiguousarray(matrix[:, kept]) for measure, matrix in matrices.items()}
-        if len(candidates) == 0:
-            return
-        for batch in batches:
-            for users in arrays.chunks(arrays.by_length(batch, "seen"), selection.SCORES_PER_CHUNK // len(candidates)):
-                seen = selection.seen_cells(users, candidates)
-                for variants, estimates, _ in self._estimate(_known_histories(users, sources), matrices):
-                    scores = estimates.reshape(users.num_rows, -1)
-                    scores[seen] = -np.inf
-                    rows, columns = _contenders(scores, selection.longest_list(users))
-                    best = scores[rows, columns]
-                    keys = np.rint(best * COMPARISON_UNITS)
-                    yield from selection.best_lists(variants, users, rows, candidates[columns], best, keys)
-
-    def _estimate(
-        self, histories: list[History], matrices: dict[str, np.ndarray], targets: list[np.ndarray] | None = None
-    ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-        """The users' clipped estimates and neighbour counts end to end, for their targets or all candidates.
-
-        Limits beyond the longest history make no difference, so such variants are computed once.
+        All their movies score the mean and rank by id, so only the ``top_n`` shards with the lowest ids can.
         """
-        longest = max(len(ratings) for _, ratings in histories)
-        alike: dict[str, dict[tuple[int, int], list[int]]] = {measure: {} for measure in matrices}
-        for index, variant in enumerate(self.variants):
-            limits = min(variant.neighbors, longest), min(variant.min_neighbors, longest + 1)
-            alike[variant.similarity].setdefault(limits, []).append(index)
-
-        for measure, matrix in matrices.items():
-            sizes = sorted({size for size, _ in alike[measure]})
-            counting = targets is not None or any(1 < least <= longest for _, least in alike[measure])
-            widths = [matrix.shape[1]] * len(histories) if targets is None else [len(own) for own in targets]
-            sums = np.empty((len(sizes), 2 + counting, sum(widths)))
-            for user, (start, stop) in enumerate(pairwise(arrays.bounds(widths).tolist())):
-                rows, ratings = histories[user]
-                near = matrix[rows] if targets is None else matrix[rows[:, None], targets[user]]
-                _add_up_neighbors(near, ratings, sizes, sums[:, :, start:stop])
-            for (size, least), variants in alike[measure].items():
-                weighted, total, *counted = sums[sizes.index(size)]
-                used = counted[0] if counting else (total > 0).view(np.uint8)
-                with np.errstate(invalid="ignore"):
-                    estimates = np.where(used >= least, weighted / total, self.mean)
-                yield variants, np.clip(estimates, self.scale.low, self.scale.high, out=estimates), used
-
-
-def _known_histories(users: Batch, sources: np.ndarray) -> list[History]:
-    """Each user's history, without the movies that have no similarity to any candidate of the shard."""
-    rows, edges = arrays.known(users, "seen", sources)
-    ratings = arrays.ragged(users, "ratings")[0]
-    if len(rows) < len(ratings):
-        ratings = ratings[np.isin(arrays.ragged(users, "seen")[0], sources)]
-    ratings = np.column_stack([ratings, np.ones(len(ratings))])
-    return [(rows[start:stop], ratings[start:stop]) for start, stop in pairwise(edges.tolist())]
-
-
-def _add_up_neighbors(near: np.ndarray, ratings: np.ndarray, sizes: list[int], out: np.ndarray) -> None:
-    """Per neighbourhood size and target: the weighted ratings, the weights and, if there is room, their count.
-
-    ``near`` has a row per rated movie and a column per target. Equal similarities go to the earlier row.
-    """
-    rated = len(near)
-    step = max(1, selection.SCORES_PER_CHUNK // 4 // rated) if rated > sizes[0] else near.shape[1]
-    for start in range(0, near.shape[1], step):
-        strip, results = near[:, start : start + step], out[:, :, start : start + step]
-        if rated > sizes[0]:
-            keys = np.rint(strip * COMPARISON_UNITS) * rated - np.arange(float(rated))[:, None]
-            ranked = keys.T.copy()
-            ranked.sort()
-        for size, result in zip(sizes, results):
-            weights = strip * (keys >= ranked[:, -size]) if rated > size else strip
-            result[:2] = ratings.T @ weights
-            if len(result) > 2:
-                result[2] = (weights > 0).sum(axis=0, dtype=np.int32)
-
-
-def _contenders(scores: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that may make a list of ``rank`` movies.
-
-    Short histories tie on thousands of movies. Ties go to the first columns, so a later column has to be
-    strictly better than a list made from those.
-    """
-    floor = selection.list_floor(scores, rank) - 1 / COMPARISON_UNITS
-    first = scores[:, : 8 * rank]
-    mask = scores > np.maximum(floor, selection.nth_best(first, rank) + _ROUNDING_NOISE)[:, None]
-    mask[:, : 8 * rank] = first > floor[:, None]
-    return selection.cells(mask)
+        lowest = self.ratings.movies.groupBy(shard_of("movie_id", self._shards.count)).agg(F.min("movie_id")).collect()
+        in_order = array_literal([shard for shard, _ in sorted(lowest, key=lambda row: row[1])], "int")
+        wanted = F.least(F.greatest("top_n", F.lit(0)), F.lit(self._shards.count))
+        spare = F.slice(F.array_except(F.slice(in_order, 1, F.size("reached") + wanted), "reached"), 1, wanted)
+        return (
+            histories.groupBy("user_id", "top_n")
+            .agg(F.collect_list("shard").alias("reached"))
+            .select("user_id", "top_n", F.explode(spare).alias("shard"))
+            .withColumns({"seen": F.array().cast("array<bigint>"), "ratings": F.array().cast("array<double>")})
+        )

@@ -7,7 +7,7 @@ row is ever made per pair of a user's movies, and the raters of a blockbuster ar
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.numeric import COMPARISON_UNITS, NEGLIGIBLE, ratio
-from matinee.operators.ratings import PAIR, RatingSet
-from matinee.session import broadcast_if_small, group_limit, parallelism
+from matinee.operators.ratings import PAIR, RatingSet, of_users
+from matinee.operators.skew import lookup_join, salted_join
+from matinee.session import group_limit, parallelism
+from matinee.sources.scratch import materialize
 from matinee.validation import require_choice
 
+MOVIE_PAIR = ["movie_a", "movie_b"]
+
 # Each sum runs over the co-raters and adds x**p * y**q, with x and y their ratings of the two movies.
 _POWERS = {"n": (0, 0), "x": (1, 0), "y": (0, 1), "xx": (2, 0), "yy": (0, 2), "xy": (1, 1)}
+_PRODUCTS = ["n", "xx", "yy", "xy"]
 
 _MIN_TILES = 5
 _MAX_TILE_MOVIES = 2048
@@ -29,10 +34,21 @@ _MAX_TILE_MOVIES = 2048
 _WORKING_SET = 2**20
 # Roughly how many cells a dense matrix product fills in the time of one sparse update.
 _DENSE_SPEEDUP = 200
+# Roughly how many cells of a matrix are cleared and scanned in the time of sorting one sparse update.
+_SORT_COST = 8
+
+
+def msd_similarity(co_raters: Column, squared_difference: Column) -> Column:
+    """``1 / (1 + mean squared difference)``, from the sum of the squared rating differences."""
+    return co_raters / (co_raters + F.greatest(squared_difference, F.lit(0.0)))
 
 
 def _msd() -> Column:
-    return F.expr("n / (n + greatest(xx + yy - 2 * xy, 0))")
+    return msd_similarity(F.col("n"), _squared_difference())
+
+
+def _squared_difference() -> Column:
+    return F.expr("xx + yy - 2 * xy")
 
 
 def _cosine() -> Column:
@@ -62,24 +78,47 @@ def item_similarity(ratings: RatingSet, measures: Sequence[str], min_co_raters:
     rows = ratings.rows
     if min_co_raters > 1:
         supported = ratings.movies.where(F.col("rating_count") >= min_co_raters)
-        rows = rows.join(broadcast_if_small(supported, ratings.movie_count), "movie_id", "left_semi")
+        rows = lookup_join(rows, supported, "movie_id", ["user_id"], ratings.movie_count, how="left_semi")
+    sums = _sums_per_pair(rows, ratings, list(_POWERS) if "pearson" in measures else _PRODUCTS)
+    values = [MEASURES[measure]().alias(measure) for measure in measures]
+    return sums.where(F.col("n") >= min_co_raters).select(*MOVIE_PAIR, "co_raters", *values)
 
-    tiles = max(_MIN_TILES, math.ceil(ratings.movie_count / _MAX_TILE_MOVIES))
-    rows_per_tile_pair = 2 * ratings.size / tiles + ratings.largest_count
-    blocks = max(1, math.ceil(rows_per_tile_pair / (2 * group_limit(ratings.spark))))
-    sums = list(_POWERS) if "pearson" in measures else ["n", "xx", "yy", "xy"]
+
+def squared_differences(ratings: RatingSet) -> DataFrame:
+    """``movie_a < movie_b``, their ``co_raters`` and the sum ``squared_difference`` of those users' ratings."""
+    sums = _sums_per_pair(ratings.rows, ratings, _PRODUCTS)
+    return sums.select(*MOVIE_PAIR, "co_raters", _squared_difference().alias("squared_difference"))
+
+
+def changed_differences(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how much ``changes``, ratings with their ``previous_rating`` if any, move the :func:`squared_differences`.
+
+    Each change meets only its own user's ``merged`` ratings, which include the changes.
+    """
+    marks = changes.select(*PAIR, "previous_rating", F.lit(True).alias("changed"))
+    others = of_users(merged, changes).join(marks, PAIR, "left").selectExpr(
+        "user_id", "movie_id AS other", "rating AS now", "if(changed, previous_rating, rating) AS before", "changed"
+    )
+    new, old = F.expr("pow(rating - now, 2)"), F.expr("pow(previous_rating - before, 2)")
     return (
-        _pair_sums(rows, sums, tiles, blocks)
-        .where(F.col("n") >= min_co_raters)
-        .select(
-            F.least("left", "right").alias("movie_a"),
-            F.greatest("left", "right").alias("movie_b"),
-            F.col("n").cast("bigint").alias("co_raters"),
-            *[MEASURES[measure]().alias(measure) for measure in measures],
+        salted_join(materialize(others, "touched-histories"), changes, ["user_id"], ["other"])
+        .where("changed IS NULL OR movie_id < other")
+        .groupBy(F.least("movie_id", "other").alias("movie_a"), F.greatest("movie_id", "other").alias("movie_b"))
+        .agg(
+            F.count_if(old.isNull()).alias("co_raters"),
+            F.sum(new - F.coalesce(old, F.lit(0.0))).alias("squared_difference"),
         )
     )
 
 
+def _sums_per_pair(rows: DataFrame, ratings: RatingSet, sums: Sequence[str]) -> DataFrame:
+    tiles = max(_MIN_TILES, math.ceil(ratings.movie_count / _MAX_TILE_MOVIES))
+    rows_per_tile_pair = 2 * ratings.size / tiles + ratings.largest_count
+    blocks = max(1, math.ceil(rows_per_tile_pair / (2 * group_limit(ratings.spark))))
+    pair = {"movie_a": F.least("left", "right"), "movie_b": F.greatest("left", "right")}
+    return _pair_sums(rows, sums, tiles, blocks).withColumns(pair | {"co_raters": F.col("n").cast("bigint")})
+
+
 def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) -> DataFrame:
     rows = rows.withColumn("tile", F.pmod(F.xxhash64("movie_id"), F.lit(tiles)))
     if tiles == _MIN_TILES:
@@ -126,33 +165,46 @@ class _Tile:
 
 
 def _multiply_tiles(cell: pa.Table, sums: Sequence[str]) -> pa.Table:
-    """Add up one pair of tiles: short histories by sparse updates, long ones by dense products."""
+    """Add up one pair of tiles: short histories by sparse updates, long ones by dense products.
+
+    Tiles with few co-ratings are added up by sorting those, without a matrix of all their pairs.
+    """
     cell = cell.take(np.argsort(cell["user_id"]))
     user_ids, side = arrays.values(cell, "user_id"), arrays.values(cell, "side")
     users = arrays.bounds(user_ids[1:] != user_ids[:-1])
     left, right = _Tile(cell, users, side <= 0), _Tile(cell, users, side >= 0)
-    size = len(left.ids) * len(right.ids)
-    totals = {name: np.zeros(size) for name in sums}
-    updates = left.lengths * right.lengths
-    is_long = updates * _DENSE_SPEEDUP > size
+    size, updates = len(left.ids) * len(right.ids), left.lengths * right.lengths
 
-    for users in _batches(np.flatnonzero(~is_long), updates[~is_long]):
+    def products(users: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
         partners = np.repeat(users, left.lengths[users])
         a, b = np.repeat(left.entries(users), right.lengths[partners]), right.entries(partners)
-        target, x, y = left.columns[a] * len(right.ids) + right.columns[b], left.ratings[a], right.ratings[b]
-        for name in sums:
-            p, q = _POWERS[name]
-            totals[name] += np.bincount(target, x**p * y**q, size)
+        x, y = left.ratings[a], right.ratings[b]
+        return left.columns[a] * len(right.ids) + right.columns[b], (x**p * y**q for p, q in map(_POWERS.get, sums))
+
+    def as_table(cells: np.ndarray, totals: Iterable[np.ndarray]) -> pa.Table:
+        a, b = np.divmod(cells, len(right.ids))
+        table = pa.table({"left": left.ids[a], "right": right.ids[b]} | dict(zip(sums, totals)))
+        return table if side.any() else table.filter(a < b)
+
+    if 0 < updates.sum() <= min(_WORKING_SET, size // _SORT_COST):
+        targets, summands = products(np.arange(len(updates)))
+        cells, places = np.unique(targets, return_inverse=True)
+        return as_table(cells, (np.bincount(places, summand) for summand in summands))
+
+    totals = {name: np.zeros(size) for name in sums}
+    is_long = updates * _DENSE_SPEEDUP > size
+    for users in _batches(np.flatnonzero(~is_long), updates[~is_long]):
+        targets, summands = products(users)
+        for name, summand in zip(sums, summands):
+            totals[name] += np.bincount(targets, summand, size)
 
     for users in _batches(np.flatnonzero(is_long), np.full(is_long.sum(), len(left.ids) + len(right.ids))):
         for name in sums:
             p, q = _POWERS[name]
             totals[name] += (left.dense(users, p).T @ right.dense(users, q)).ravel()
 
-    co_rated = totals["n"].reshape(len(left.ids), len(right.ids)) > 0
-    found = np.flatnonzero(co_rated if side.any() else np.triu(co_rated, 1))
-    pairs = {"left": left.ids[found // len(right.ids)], "right": right.ids[found % len(right.ids)]}
-    return pa.table(pairs | {name: totals[name][found] for name in sums})
+    cells = np.flatnonzero(totals["n"])
+    return as_table(cells, (total[cells] for total in totals.values()))
 
 
 def _batches(users: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:

@@ -2,31 +2,43 @@
 
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from matinee.functions.numeric import PREDICTED_RATINGS
+from matinee.models import neighbor_weights
 from matinee.models.base import wanting
 from matinee.models.knn import KnnModel, KnnSettings
-from matinee.models.shortlist import ShortlistSettings, choose_shortlist, recommend_from_shortlist
+from matinee.models.neighbor_scoring import NeighborScorer
 from matinee.operators import similarity
 from matinee.operators.ratings import RatingSet
 from matinee.queries.inputs import Inputs
-from matinee.queries.models import knn_top_n_approx
+from matinee.queries.models import NEAR_BEST_SHARE, knn_top_n_approx
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
+from tests.brute_force import World
 from tests.helpers import assert_same_lists, configured, frame, lists_by, movies_of
 from tests.odd_tables import COMPLETIST, STRANGER
 
 VARIANTS = [KnnSettings(), KnnSettings(3, 1, "cosine"), KnnSettings(5, 2, "pearson"), KnnSettings(5, 5, "msd")]
 
 
-@pytest.fixture(scope="module", params=["broadcast", "sharded"])
+@pytest.fixture(scope="module", params=["broadcast dense", "broadcast sparse", "sharded dense", "sharded sparse"])
 def model(request, spark, train):
-    limits = {BROADCAST_BYTES_KEY: 40_000, GROUP_ROWS_KEY: 250} if request.param == "sharded" else {}
-    with configured(spark, limits):
-        return KnnModel(train, VARIANTS)
-
-
-@pytest.mark.parametrize(("group_rows", "dense_speedup"), [(10**6, 0), (10**6, 10**6), (50, 10)])
-def test_similarities_are_exact_however_they_are_summed(spark, train, world, monkeypatch, group_rows, dense_speedup):
+    limits = {BROADCAST_BYTES_KEY: 40_000, GROUP_ROWS_KEY: 250} if "sharded" in request.param else {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbor_weights, "DENSE_SPEEDUP", 0 if "sparse" in request.param else 10**6)
+        with configured(spark, limits):
+            fitted = KnnModel(train, VARIANTS)
+        yield fitted
+
+
+@pytest.mark.parametrize(
+    ("group_rows", "dense_speedup", "tile_movies"), [(10**6, 0, 2048), (10**6, 10**6, 2048), (50, 10, 2048), (50, 10, 9)]
+)
+def test_similarities_are_exact_however_they_are_summed(
+    spark, train, world, monkeypatch, group_rows, dense_speedup, tile_movies
+):
+    monkeypatch.setattr(similarity, "_MAX_TILE_MOVIES", tile_movies)
     monkeypatch.setattr(similarity, "_DENSE_SPEEDUP", dense_speedup)
     monkeypatch.setattr(similarity, "_WORKING_SET", 64)
     with configured(spark, {GROUP_ROWS_KEY: group_rows}):
@@ -64,24 +76,46 @@ def test_lists_equal_brute_force(spark, model, world):
     assert_same_lists(lists_by(lists.selectExpr("*", "(variant, user_id) AS key"), "key"), expected)
 
 
+def test_a_rating_goes_only_to_the_shards_of_its_neighbours(spark):
+    ratings = {(user, (7 * user + step) % 600): 1.0 + (user + step) % 5 for user in range(300) for step in range(2)}
+    train = RatingSet.of(frame(spark, "ratings", [(*pair, stars) for pair, stars in ratings.items()]))
+    with configured(spark, {BROADCAST_BYTES_KEY: 1500}):
+        model = KnnModel(train)
+    users, world = wanting(model.known_users(), 3), World(ratings, {}, [])
+    assert model._histories(users).count() < 300 * model._shards.count / 3
+    assert_same_lists(lists_by(model.recommend(users)), {user: world.knn_list(user, 3) for user in world.by_user})
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_shortlist_lists_are_near_the_exact_ones(spark, supplied, scale):
+def test_near_best_lists_are_near_the_exact_ones(spark, supplied, scale):
     model = KnnModel(Inputs(spark, supplied(scale)).train())
     users = wanting(model.known_users())
     exact, near = lists_by(model.recommend(users)), lists_by(knn_top_n_approx(spark, supplied(scale)))
     accurate = [score >= exact[user][-1][1] - 0.05 for user, entries in near.items() for _, score in entries]
     assert len(accurate) == 10 * len(exact)
     assert sum(accurate) >= 0.9 * len(accurate)
-    if scale == "sf0.01":
-        assert 0 < len(choose_shortlist(model, users, 10, ShortlistSettings())) < model.ratings.movie_count / 2
 
 
-def test_a_user_who_exhausts_the_shortlist_gets_the_exact_list(train, world):
-    model = KnnModel(train)
-    lists = lists_by(recommend_from_shortlist(model, model.known_users(), settings=ShortlistSettings(accuracy=0.3)))
+def test_near_best_lists_score_a_small_part_of_the_catalogue(spark, supplied):
+    train, world = Inputs(spark, supplied("sf0.001")).train(), World.read(supplied("sf0.001"))
+    selves = train.movies.selectExpr("movie_id", "movie_id", "rating_count", "1D")
+    pairs = similarity.item_similarity(train, ["msd"]).union(selves).toArrow()
+    weights = neighbor_weights.Weights(*neighbor_weights.shard_weights(pairs, ["msd"], 2**30, NEAR_BEST_SHARE))
+    histories = [{"seen": list(rated), "ratings": list(rated.values()), "top_n": 10} for rated in world.by_user.values()]
+    users = pa.Table.from_pylist(histories)
+    scorer = NeighborScorer([KnnSettings()], train.mean, PREDICTED_RATINGS, NEAR_BEST_SHARE)
+    scored = sum(len(set(columns)) for columns in scorer.suggested_columns(users, weights, "msd"))
+    assert scored < 0.2 * users.num_rows * train.movie_count
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_KEY: 40_000}], ids=["broadcast", "sharded"])
+def test_near_best_lists_are_full_and_exactly_scored(spark, train, world, limits):
+    with configured(spark, limits):
+        model = KnnModel(train, candidate_share=0.02)
+    lists = lists_by(model.recommend(wanting(model.known_users())))
     assert lists.keys() == world.by_user.keys()
     for user, entries in lists.items():
-        assert len(set(movies_of(entries)) - world.seen(user).keys()) == len(world.knn_list(user))
+        assert len(set(movies_of(entries)) - world.seen(user).keys()) == len(entries) == len(world.knn_list(user))
         assert [score for _, score in entries] == pytest.approx([world.knn_estimate(user, m)[0] for m, _ in entries])
 
 

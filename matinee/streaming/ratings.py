@@ -1,7 +1,7 @@
 """Streams of ratings: the current ratings, and the movie and user figures that follow from them.
 
-A new rating may replace an earlier one. The stored ratings tell which rows a batch really changes and
-what they replaced, and the figures move by exactly that difference instead of being recomputed.
+A new rating may replace an earlier one. Spark's state store tells which pairs a batch really changes and
+what it replaced, and the figures move by exactly that difference instead of being recomputed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from matinee.models.popularity import BlendSettings, Prior
 from matinee.models.router import RoutingSettings
 from matinee.operators.cleaning import clean_ratings
-from matinee.operators.ratings import PAIR, current_ratings
-from matinee.plans.merging import RatingTable
+from matinee.operators.ratings import PAIR, is_valid_rating
 from matinee.sources.tables import SCHEMAS
 from matinee.sources.versions import KeyedTable
 from matinee.streaming.base import StreamJob
@@ -42,16 +41,26 @@ class CleanRatingStream(StreamJob):
 
 
 class _RatingChangeStream(StreamJob):
-    """A job that derives its table from what each batch changes in the stored current ratings."""
+    """A job whose batches are the changes to the current ratings, each with its ``previous_rating`` if any.
 
-    source_table = "ratings"
+    The state of a pair is its distinct submissions, each with the time of the batch that brought it. A batch
+    touches only the state of its own pairs, and Spark repeats a batch under its original time.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        super().__init__(spark, state_dir)
-        self._ratings = RatingTable(spark, f"{state_dir}/ratings")
+    source_table = "ratings"
+    output_mode = "update"
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return current_ratings(batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        earlier = F.filter("submissions", lambda one: one["batch_time"] != F.current_timestamp())
+        return (
+            stream.where(is_valid_rating())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(PAIR)
+            .agg(F.collect_set(F.struct("rated_at", "rating", "batch_time")).alias("submissions"))
+            .select(*PAIR, F.array_max("submissions").alias("newest"), F.array_max(earlier).alias("previous"))
+            .where("previous IS NULL OR newest.rated_at != previous.rated_at OR newest.rating != previous.rating")
+            .select(*PAIR, "newest.rating", "newest.rated_at", F.col("previous.rating").alias("previous_rating"))
+        )
 
 
 class MovieScoreStream(_RatingChangeStream):
@@ -63,12 +72,15 @@ class MovieScoreStream(_RatingChangeStream):
         self._settings = settings
         self._scores = KeyedTable(spark, f"{state_dir}/movie_scores", schema, ["movie_id"])
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        changes = F.sum(_count_change()).alias("rating_count"), F.sum(_sum_change()).alias("rating_sum")
+        return batch.groupBy("movie_id").agg(*changes)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        changes = self._ratings.merge(batch, number)
         totals = (
             self._scores.read(before=number)
             .select("movie_id", "rating_count", "rating_sum")
-            .union(changes.select("movie_id", _count_change(), _sum_change()))
+            .union(batch)
             .groupBy("movie_id")
             .agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
         )
@@ -88,10 +100,9 @@ class UserHistoryStream(_RatingChangeStream):
         self._users = KeyedTable(spark, f"{state_dir}/users", schema, ["user_id"])
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        changes = self._ratings.merge(batch, number)
         users = (
-            self._users.read(before=number, matching=changes.select("user_id").distinct())
-            .union(changes.select("user_id", _count_change(), _sum_change(), "rated_at"))
+            self._users.read(before=number, matching=batch.select("user_id").distinct())
+            .union(batch.select("user_id", _count_change(), _sum_change(), "rated_at"))
             .groupBy("user_id")
             .agg(
                 F.sum("history_size").alias("history_size"),

@@ -1,17 +1,23 @@
 """A stream of list requests, answered for the users whom no personal model can serve."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.models.cold_start import BLENDED, ColdStartRanker
-from matinee.models.router import FALLBACK, RoutingSettings, decide_routes, distinct_requests
+from matinee.models.router import RoutingSettings, distinct_requests
 from matinee.sources.scratch import materialize
 from matinee.sources.versions import KeyedTable
 from matinee.streaming.base import StreamJob
 
 
 class FallbackAnswerStream(StreamJob):
-    """Appends a blended fallback list for each request of a new or barely active user, once per request."""
+    """Appends a blended fallback list for each request of a new or barely active user, once per request.
+
+    Spark's state store drops the requests that have come before. The ratings are read once, at the start,
+    for the ids of the active users and the few ratings of the others.
+    """
 
     source_table = "list_requests"
 
@@ -24,17 +30,18 @@ class FallbackAnswerStream(StreamJob):
     ) -> None:
         super().__init__(spark, state_dir)
         schema = "request_id bigint, user_id bigint, movie_ids array<bigint>"
-        self._ranker = ranker
-        self._settings = settings
         self._answers = KeyedTable(spark, f"{state_dir}/answers", schema, ["request_id"])
+        ratings = ranker.ratings.rows
+        active = ratings.groupBy("user_id").count().where(F.col("count") >= settings.min_history)
+        self._active_users = materialize(active.select("user_id"), "active-users")
+        short_histories = materialize(ratings.join(self._active_users, "user_id", "left_anti"), "short-histories")
+        self._ranker = ColdStartRanker(replace(ranker.ratings, rows=short_histories), ranker.catalog, ranker.settings)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return distinct_requests(batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return distinct_requests(stream.where("user_id IS NOT NULL")).where("top_n > 0")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        fresh = batch.join(self._answers.read(before=number, matching=batch), "request_id", "left_anti")
-        cold = decide_routes(fresh, self._ranker.ratings.rows, self._settings).where(F.col("route") == FALLBACK)
-        cold = materialize(cold, "cold-requests")
+        cold = materialize(batch.join(self._active_users, "user_id", "left_anti"), "cold-requests")
         answers = cold.join(self._ranker.recommend(cold, BLENDED), "request_id", "left")
         self._answers.upsert(answers.withColumn("movie_ids", F.coalesce("movie_ids", F.array())), number)
 

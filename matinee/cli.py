@@ -15,13 +15,14 @@ from matinee.evaluation.prediction_metrics import PREDICTION_METRICS, MetricSett
 from matinee.evaluation.tuning import GridSearch, SearchSettings, read_best_results
 from matinee.models.cold_start import ColdStartRanker
 from matinee.models.families import FAMILIES, fit_router
-from matinee.models.router import RoutingSettings
+from matinee.models.router import Router, RoutingSettings
 from matinee.operators.lists import DEFAULT_LIST_SIZE
 from matinee.operators.ratings import current_ratings
 from matinee.operators.splits import SplitSettings
 from matinee.plans import merging, serving, studies
 from matinee.plans.cleaning import CleaningSettings, Delivery
-from matinee.plans.export import export_lists
+from matinee.plans.export import export_lists, template_header
+from matinee.plans.neighbor_store import NeighborStore
 from matinee.plans.splitting import split_and_save
 from matinee.session import build_session
 from matinee.sources.csv import read_ratings, read_requests, read_template, write_csv
@@ -53,7 +54,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": {"action": "store_true", "help": "save nothing if a ratio is above its limit"},
     "max-orphan-ratio": {"type": float},
     "max-duplicate-ratio": {"type": float},
-    "single-line": {"action": "store_true", "help": "no rating field spans lines, so one file can be split"},
+    "movies-name": {"help": "name of the saved movies within the output folder"},
+    "ratings-name": {"help": "name of the saved ratings within the output folder"},
     "validation-fraction": {"type": float},
     "min-ratings": {"type": int, "help": "leave out users with fewer ratings"},
     "max-validation-users": {"type": int},
@@ -68,7 +70,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "metric": {"choices": METRICS, "help": "what to choose the best trial by"},
     "influence-on": {"choices": PREDICTION_METRICS, "default": "rmse_value"},
     "max-trials": {"type": int, "help": "try only the first settings of each model"},
+    "trials-at-once": {"type": int, "help": "how many trials are measured, and so saved, together"},
 }
+_CLEANING = ["tfidf", "time-decay", "half-life-days", "strict", "max-orphan-ratio", "max-duplicate-ratio"]
+_ASKING = ["user-id", "preferred-genres", "requests", "output-dir"]
 _ROUTING = ["min-history", "heavy-history", "injection-probability", "seed"]
 _MEASURING = ["top-n", "relevance-threshold"]
 _STUDY = ["train", "validation", "movies", "output-dir"]
@@ -85,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("matinee").setLevel(logging.INFO)
     try:
         options.command(build_session(), options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -112,28 +117,35 @@ def _command(required: Sequence[str], optional: Sequence[str] = ()) -> Callable[
     return register
 
 
-@_command(
-    ["movies", "ratings", "output-dir"],
-    ["tfidf", "time-decay", "half-life-days", "strict", "max-orphan-ratio", "max-duplicate-ratio", "single-line"],
-)
+@_command(["movies", "ratings", "output-dir"], [*_CLEANING, "movies-name", "ratings-name"])
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean raw movie and rating files, add features, and report what was removed."""
     settings = _settings(CleaningSettings, options)
-    delivery = Delivery.from_files(spark, options.movies, options.ratings, multiline=not options.single_line)
+    delivery = Delivery.from_files(spark, options.movies, options.ratings)
     saved = delivery.save(options.output_dir, settings)
     _print_values({"movies": saved.movies_path, "ratings": saved.ratings_path} | asdict(saved.report))
 
 
-@_command(["movies", "ratings", "store"], ["single-line"])
+@_command(["movies", "ratings", "store"])
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a raw delivery and merge it into the stored catalogue and current ratings."""
-    delivery = Delivery.from_files(spark, options.movies, options.ratings, multiline=not options.single_line)
+    delivery = Delivery.from_files(spark, options.movies, options.ratings)
     movies = merging.merge_movies(merging.movie_table(spark, f"{options.store}/movies"), delivery.movies)
     _print_table(movies.groupBy("action", "conflict").count())
     ratings = merging.merge_ratings(merging.RatingTable(spark, f"{options.store}/ratings"), delivery.ratings)
     _print_table(ratings.groupBy("action").count())
 
 
+@_command(["movies", "ratings", "store"], ["train"])
+def update_neighbors(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a raw delivery to a saved item-neighbour model; with --train, fit and save that model first."""
+    delivery, store = Delivery.from_files(spark, options.movies, options.ratings), NeighborStore(spark, options.store)
+    if options.train is not None:
+        store.fit(current_ratings(read_ratings(spark, options.train)))
+    store.update(delivery.ratings)
+    _print_values({"ratings": store.ratings().count(), "movie_pairs": store.similarities().count()})
+
+
 @_command(["ratings", "output-dir"], ["validation-fraction", "min-ratings", "max-validation-users", "seed"])
 def split(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split each user's ratings into train and validation files."""
@@ -143,34 +155,24 @@ def split(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_values({"train": saved.train_path, "validation": saved.validation_path})
 
 
-@_command(["train", "validation", "movies"], ["model", *_MEASURING, *_ROUTING])
+@_command(["train", "validation", "movies"], ["model", *_MEASURING, *_ROUTING, *_ASKING])
 def evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Report the eleven metrics of a model together with its fallback."""
+    """Report the eleven metrics of a model with its fallback, and answer any requests from the same fit."""
     settings = _settings(MetricSettings, options), _settings(RoutingSettings, options)
+    requests = None if options.user_id is None and options.requests is None else _requests(spark, options)
     paths = options.train, options.validation, options.movies
-    _print_values(serving.evaluate_files(spark, options.model, *paths, *settings).first().asDict())
+    router, metrics = serving.evaluate_files(spark, options.model, *paths, *settings)
+    _print_values(metrics.asDict())
+    if requests is not None:
+        _answer(router, requests, options)
 
 
-@_command(["train", "movies"], ["model", "user-id", "top-n", "preferred-genres", "requests", "output-dir", *_ROUTING])
+@_command(["train", "movies"], ["model", "top-n", *_ROUTING, *_ASKING])
 def recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     """List movies for one user, or for every request of a file."""
-    routing = _settings(RoutingSettings, options)
-    if (options.user_id is None) == (options.requests is None):
-        raise ValueError("give either --user-id or --requests")
-    if options.requests is None:
-        request = {"user_id": options.user_id, "top_n": options.list_size, "preferred_genres": options.preferred_genres}
-        requests = spark.createDataFrame(pa.Table.from_pylist([request | {"request_id": options.user_id}]))
-    elif options.output_dir is None:
-        raise ValueError("--requests needs --output-dir")
-    else:
-        requests = read_requests(spark, options.requests)
-
+    routing, requests = _settings(RoutingSettings, options), _requests(spark, options)
     router = fit_router(options.model, *serving.load_training_files(spark, options.train, options.movies), routing)
-    answers = serving.answer_requests(router, requests)
-    if options.output_dir is None:
-        _print_table(answers.select("list_rank", "movie_id", "score", "title", "source").orderBy("list_rank"))
-    else:
-        _print_values({"answers": write_csv(answers, f"{options.output_dir}/answers")})
+    _answer(router, requests, options)
 
 
 @_command(["train", "movies", "template", "output-dir"], ["model", "top-n", *_ROUTING])
@@ -178,7 +180,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save a list for every template user, once with ids and once with titles."""
     routing, template = _settings(RoutingSettings, options), read_template(spark, options.template)
     router = fit_router(options.model, *serving.load_training_files(spark, options.train, options.movies), routing)
-    _print_values(export_lists(router, template, options.output_dir, options.list_size).paths)
+    header = template_header(spark, options.template, options.list_size)
+    _print_values(export_lists(router, template, options.output_dir, options.list_size, header=header).paths)
 
 
 @_command(_STUDY, ["models", "metric", "max-trials", *_MEASURING])
@@ -250,6 +253,25 @@ def _settings(kind: type, options: argparse.Namespace) -> Any:
     return kind(**{name: value for name, value in given.items() if value is not None})
 
 
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if (options.user_id is None) == (options.requests is None):
+        raise ValueError("give either --user-id or --requests")
+    if options.requests is None:
+        request = {"user_id": options.user_id, "top_n": options.list_size, "preferred_genres": options.preferred_genres}
+        return spark.createDataFrame(pa.Table.from_pylist([request | {"request_id": options.user_id}]))
+    if options.output_dir is None:
+        raise ValueError("--requests needs --output-dir")
+    return read_requests(spark, options.requests)
+
+
+def _answer(router: Router, requests: DataFrame, options: argparse.Namespace) -> None:
+    answers = serving.answer_requests(router, requests)
+    if options.output_dir is None:
+        _print_table(answers.select("list_rank", "movie_id", "score", "title", "source").orderBy("list_rank"))
+    else:
+        _print_values({"answers": write_csv(answers, f"{options.output_dir}/answers")})
+
+
 def _study_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[Evaluator, DataFrame]:
     settings = _settings(MetricSettings, options)
     holdout = current_ratings(read_ratings(spark, options.validation))

@@ -10,26 +10,47 @@ from matinee.models.cold_start import ColdStartRanker
 from matinee.models.factor import FactorModel, FactorSettings
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
-from matinee.models.knn import KnnModel, KnnSettings
+from matinee.models.knn import KnnModel, KnnSettings, measures_of
 from matinee.models.router import Router, RoutingSettings
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import RatingSet
+from matinee.operators.similarity import item_similarity
 from matinee.session import concurrently
+from matinee.sources.scratch import materialize
 from matinee.validation import require_choice
 
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its class, its settings class, and the values to try for each setting."""
+    """A kind of model: its class, its settings class, and the values to try for each setting.
+
+    Attributes:
+        trials_at_once: How many trials a search measures in one pass over the data.
+        shared_settings: Trials that differ only in these settings share most of their work.
+    """
 
     model: type[Recommender]
     settings: type
     grid: Mapping[str, Sequence[Any]]
+    trials_at_once: int
+    shared_settings: Sequence[str] = ("epochs",)
     needs_catalog: bool = False
 
-    def fit(self, ratings: RatingSet, catalog: Catalog, variants: Sequence[Any]) -> Recommender:
+    def fit(self, ratings: RatingSet, catalog: Catalog, variants: Sequence[Any], **groundwork: Any) -> Recommender:
         """Fit one model with all the given settings."""
-        return self.model(ratings, catalog, variants) if self.needs_catalog else self.model(ratings, variants)
+        inputs = (ratings, catalog) if self.needs_catalog else (ratings,)
+        return self.model(*inputs, variants, **groundwork)
+
+    def groundwork(self, ratings: RatingSet, variants: Sequence[Any]) -> dict[str, Any]:
+        """Store what separate fits of these settings have in common, as arguments for :meth:`fit`."""
+        if self.model is not KnnModel:
+            return {}
+        return {"pairs": materialize(item_similarity(ratings, measures_of(variants)), "movie-pairs")}
+
+    def work_order(self, trial: Any) -> list[int]:
+        """A sort key that brings together the trials of the grid that share their work."""
+        own = (name for name in self.grid if name not in self.shared_settings)
+        return [self.grid[name].index(getattr(trial, name)) for name in own]
 
     def trials(self) -> list[Any]:
         """Every combination of the grid's values, the last setting changing fastest."""
@@ -41,6 +62,8 @@ FAMILIES = {
         KnnModel,
         KnnSettings,
         {"neighbors": (60, 120, 200), "min_neighbors": (1, 5), "similarity": ("msd", "cosine", "pearson")},
+        trials_at_once=6,
+        shared_settings=("neighbors", "min_neighbors"),
     ),
     "factor": Family(
         FactorModel,
@@ -51,6 +74,7 @@ FAMILIES = {
             "learning_rate": (0.002, 0.005),
             "regularization": (0.02, 0.05),
         },
+        trials_at_once=4,
     ),
     "hybrid": Family(
         HybridModel,
@@ -61,6 +85,7 @@ FAMILIES = {
             "learning_rate": (0.001, 0.005, 0.01),
             "loss": ("warp", "bpr", "logistic"),
         },
+        trials_at_once=27,
         needs_catalog=True,
     ),
 }

@@ -1,6 +1,6 @@
 """The evaluation and inference jobs, which both fit a model and its fallback from prepared CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.evaluation.evaluator import Evaluator
@@ -10,12 +10,12 @@ from matinee.models.cold_start import ColdStartRanker
 from matinee.models.families import FAMILIES, fit_router
 from matinee.models.router import Router, RoutingSettings, distinct_requests
 from matinee.operators.catalog import Catalog
-from matinee.operators.lists import DEFAULT_LIST_SIZE, UNKNOWN_TITLE, list_entries
+from matinee.operators.lists import DEFAULT_LIST_SIZE, UNKNOWN_TITLE, list_entries, title_lists
 from matinee.operators.ratings import RatingSet, current_ratings
 from matinee.session import concurrently
 from matinee.sources.csv import read_movies, read_ratings
 from matinee.sources.filesystem import require_paths
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, scratch_scope
 from matinee.validation import DataCheckError, require_choice
 
 
@@ -40,21 +40,26 @@ def evaluate_files(
     movies_path: str,
     metrics: MetricSettings = MetricSettings(),
     routing: RoutingSettings = RoutingSettings(),
-) -> DataFrame:
-    """Fit the named model and the fallback, route a list to every validation user, and measure both."""
+) -> tuple[Router, Row]:
+    """Fit the named model and the fallback, route a list to every validation user, and measure both.
+
+    Returns the metrics, and before them the router, which can go on to answer requests from the same fit.
+    """
     require_choice("model", model, FAMILIES)
     validation = current_ratings(read_ratings(spark, validation_path))
     train, catalog = load_training_files(spark, train_path, movies_path)
     evaluator = Evaluator(train, catalog, metrics)
     router, _ = concurrently(spark, lambda: fit_router(model, train, catalog, routing), lambda: evaluator.genre_space)
-    return evaluator.evaluate_routed(router, validation).drop("variant")
+    with scratch_scope(spark):
+        return router, evaluator.evaluate_routed(router, validation).drop("variant").first()
 
 
 def answer_requests(router: Router, request_log: DataFrame) -> DataFrame:
     """One row per request and listed movie, with its title and the movie that an injection replaced."""
     lists = router.answer(distinct_requests(request_log))
     entries = list_entries(lists, "request_id", "user_id", "source", "is_fallback", "base_movie_ids")
-    return entries.join(router.ranker.catalog.titles(), "movie_id", "left").select(
+    catalog = router.ranker.catalog
+    return catalog.attach(entries, catalog.titles(), ["request_id"]).select(
         "request_id",
         "list_rank",
         "user_id",
@@ -67,6 +72,15 @@ def answer_requests(router: Router, request_log: DataFrame) -> DataFrame:
     )
 
 
+def titled_lists(router: Router, request_log: DataFrame) -> DataFrame:
+    """One row per request that has a user: its list before and after any injection, with scores and titles."""
+    lists = materialize(router.answer(distinct_requests(request_log)), "answers")
+    titles = title_lists(lists, ["request_id"], router.ranker.catalog, UNKNOWN_TITLE)
+    return lists.join(titles, "request_id").select(
+        "request_id", "user_id", "is_fallback", "source", "base_movie_ids", "movie_ids", "scores", "titles"
+    )
+
+
 def traffic_by_source(answers: DataFrame) -> DataFrame:
     """``request_count, user_count, entry_count`` per ``source`` of a router's answers."""
     return answers.groupBy("source").agg(

@@ -1,6 +1,8 @@
 """Evaluating, comparing and tuning the library's own models on the holdout ratings."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.evaluation.comparison import compare_routing, compare_strategies, routing_deltas
 from matinee.evaluation.evaluator import METRICS, Evaluator
@@ -9,9 +11,10 @@ from matinee.models.families import fit_router
 from matinee.models.knn import KnnModel
 from matinee.models.router import RoutingSettings
 from matinee.operators.ratings import current_ratings
-from matinee.plans.serving import evaluate_files
+from matinee.plans.serving import evaluate_files, titled_lists
 from matinee.plans.studies import study_features, study_models, study_routing, tune_and_recommend
 from matinee.queries.inputs import Inputs
+from matinee.sources.scratch import job_scope
 
 
 def evaluate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,17 @@ def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluate(Inputs(spark, data_dir), "hybrid", "mean_rmse")
 
 
+def evaluate_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's titled list, beside the eleven metrics of the one item-neighbour fit that answered it."""
+    inputs = Inputs(spark, data_dir)
+    router, metrics = evaluate_files(spark, "knn", *inputs.as_csv("ratings", "holdout_ratings", "movies"))
+    return (
+        titled_lists(router, inputs.table("list_requests"))
+        .withColumn("scored_rows", F.lit(metrics.scored_rows).cast("bigint"))
+        .withColumns({name: F.lit(metrics[name]) for name in METRICS})
+    )
+
+
 def evaluate_knn_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven metrics of the item-neighbour model alone, on the holdout users whom it knows."""
     inputs = Inputs(spark, data_dir)
@@ -119,8 +133,10 @@ def tuned_knn_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluate(inputs: Inputs, model: str, detail: str) -> DataFrame:
-    metrics = evaluate_files(inputs.spark, model, *inputs.as_csv("ratings", "holdout_ratings", "movies"))
-    return metrics.select("scored_rows", "list_users", detail, *METRICS)
+    with job_scope(inputs.spark):
+        _, metrics = evaluate_files(inputs.spark, model, *inputs.as_csv("ratings", "holdout_ratings", "movies"))
+    names = ["scored_rows", "list_users", detail, *METRICS]
+    return inputs.spark.createDataFrame(pa.table({name: [metrics[name]] for name in names}))
 
 
 def _search(inputs: Inputs, model: str) -> DataFrame:

@@ -9,15 +9,18 @@ from matinee.models.factor import FactorModel
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.knn import KnnModel
-from matinee.models.shortlist import recommend_from_shortlist
 from matinee.operators.lists import list_entries
-from matinee.operators.ratings import PAIR, RatingSet
-from matinee.operators.similarity import item_similarity
+from matinee.operators.ratings import PAIR, RatingSet, current_ratings
+from matinee.operators.similarity import MOVIE_PAIR, item_similarity
 from matinee.plans.cleaning import Delivery
+from matinee.plans.neighbor_store import NeighborStore
 from matinee.plans.splitting import split_and_save
 from matinee.queries.inputs import Inputs
+from matinee.session import concurrently
 from matinee.sources.csv import read_ratings
 
+NEAR_BEST_SHARE = 0.15
+
 
 def item_similarity_msd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of every co-rated movie pair by mean squared rating difference."""
@@ -52,9 +55,19 @@ def knn_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_top_n_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best item-neighbour lists, from a shortlist of movies that a pilot of users calibrates."""
-    model = KnnModel(Inputs(spark, data_dir).train())
-    return list_entries(recommend_from_shortlist(model, model.known_users()), "user_id")
+    """Near-best item-neighbour lists, from the closest neighbours of each user's own movies."""
+    return _everyones_list(KnnModel(Inputs(spark, data_dir).train(), candidate_share=NEAR_BEST_SHARE))
+
+
+def update_neighbor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the item-neighbour model, apply the cleaned delivery to it, and show each pair after and before."""
+    inputs = Inputs(spark, data_dir)
+    folder, stored = inputs.output_dir(), current_ratings(inputs.table("ratings"))
+    delivery, _ = concurrently(spark, inputs.delivery, lambda: NeighborStore(spark, folder).fit(stored))
+    store = NeighborStore(spark, folder)
+    before = store.similarities().toDF(*MOVIE_PAIR, "previous_co_raters", "previous_similarity")
+    store.update(delivery.ratings)
+    return store.similarities().join(before, MOVIE_PAIR, "left").fillna({"previous_co_raters": 0})
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

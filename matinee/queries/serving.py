@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models.families import fit_router
 from matinee.models.router import RoutingSettings
-from matinee.plans.export import TITLES_OUTPUT, export_lists, wide_titles
+from matinee.operators.lists import list_entries
+from matinee.plans.cleaning import CleaningSettings, Delivery
+from matinee.plans.export import TITLES_OUTPUT, export_lists, template_header, wide_titles
 from matinee.plans.serving import answer_requests, load_training_files, traffic_by_source
 from matinee.queries.inputs import SERVED_LIST, Inputs
 from matinee.session import concurrently
@@ -55,6 +57,27 @@ def submission_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, write_csv(titles, f"{inputs.output_dir()}/{TITLES_OUTPUT}"), titles.schema)
 
 
+def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw files, fit the feature-hybrid model on the saved tables, and fill a template headed ``userId``.
+
+    Returns one row per template row and listed movie.
+    """
+    inputs = Inputs(spark, data_dir)
+    output_dir = inputs.output_dir()
+    delivery = Delivery.from_files(spark, *inputs.as_csv("movies_raw", "ratings_raw"))
+    cleaned = delivery.save(output_dir, CleaningSettings(tfidf=True))
+    train, catalog = load_training_files(spark, cleaned.ratings_path, cleaned.movies_path)
+
+    path = write_csv(inputs.table("target_users").withColumnRenamed("user_id", "userId"), inputs.output_dir())
+    template, header = read_template(spark, path), template_header(spark, path)
+    lists = export_lists(fit_router("hybrid", train, catalog), template, output_dir, header=header).lists
+    described = ["user_id", "history_size", "is_fallback", "source"]
+    entries = list_entries(template.join(lists, "user_id"), "line_no", *described)
+    return catalog.attach(entries, catalog.titles(), ["line_no"]).select(
+        "line_no", "list_rank", *described, "movie_id", "score", "title"
+    )
+
+
 def _infer(inputs: Inputs, model: str) -> DataFrame:
     train, catalog = load_training_files(inputs.spark, *inputs.as_csv("ratings", "movies"))
     return answer_requests(fit_router(model, train, catalog), inputs.table("list_requests"))

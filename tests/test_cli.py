@@ -7,7 +7,6 @@ import pytest
 from matinee.cli import main
 from matinee.evaluation.evaluator import METRICS
 from matinee.sources.csv import HEADER_ALIASES
-from matinee.sources.versions import current_path
 from tests.helpers import csv_records
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -38,8 +37,8 @@ def fitted_on(folder):
     return {"train": folder / "train", "movies": folder / "movies_cleaned"}
 
 
-def test_cleaning_files_equals_cleaning_tables(spark, folder, inputs):
-    saved = csv_records(current_path(spark, str(folder / "movies_cleaned")))
+def test_cleaning_files_equals_cleaning_tables(folder, inputs):
+    saved = csv_records(str(folder / "movies_cleaned"))
     expected = sorted(inputs.delivered_movies().select("movie_id", "title").collect())
     assert [(int(record["movie_id"]), record["title"]) for record in saved] == expected
 
@@ -53,10 +52,13 @@ def test_a_strict_failure_is_an_error_message_and_an_exit_code(folder, tmp_path,
     assert list(tmp_path.iterdir()) == []
 
 
-def test_evaluate_prints_every_metric_from_the_saved_feature_columns(folder, fitted_on, capsys):
-    assert run("evaluate", **fitted_on, validation=folder / "validation", model="hybrid", top_n=3, min_history=3) == 0
-    printed = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+def test_evaluate_prints_every_metric_and_a_list_from_the_saved_feature_columns(folder, fitted_on, capsys):
+    options = {"model": "hybrid", "top_n": 3, "min_history": 3, "user_id": 424242}
+    assert run("evaluate", **fitted_on, validation=folder / "validation", **options) == 0
+    metrics, _, table = capsys.readouterr().out.partition("+-")
+    printed = dict(line.split(": ") for line in metrics.splitlines())
     assert all(float(printed[name]) > 0 for name in METRICS)
+    assert table.count("cold_start_fallback:blended") == 3
 
 
 def test_recommend_falls_back_for_a_stranger(fitted_on, capsys):
@@ -65,18 +67,18 @@ def test_recommend_falls_back_for_a_stranger(fitted_on, capsys):
     assert run("recommend", **fitted_on) == 1
 
 
-def test_export_fills_the_template(spark, folder, fitted_on, inputs):
+def test_export_fills_the_template_under_its_own_header(folder, fitted_on, inputs):
     assert run("export", **fitted_on, model="knn", template=folder / "target_users", output_dir=folder) == 0
-    saved = csv_records(current_path(spark, str(folder / "recommendation_titles")))
+    saved = csv_records(str(folder / "recommendation_titles"))
     template = sorted(inputs.table("target_users").collect())
-    assert [int(record["user_id"]) for record in saved] == [row.user_id for row in template]
+    assert [int(record["userId"]) for record in saved] == [row.user_id for row in template]
 
 
 def test_tune_saves_the_best_result(folder, fitted_on, tmp_path, capsys):
     options = {"models": "knn", "metric": "novelty_at_k", "max_trials": 2, "output_dir": tmp_path}
     assert run("tune", **fitted_on, validation=folder / "validation", **options) == 0
     assert '"neighbors":60' in capsys.readouterr().out
-    assert len(list(tmp_path.glob("knn/best_result/*/*.json"))) == 1
+    assert len(list(tmp_path.glob("knn/best_result/*.json"))) == 1
 
 
 def test_merge_starts_a_store(folder, tmp_path, capsys):

@@ -2,7 +2,6 @@
 
 import json
 from itertools import product
-from pathlib import Path
 
 import pytest
 
@@ -90,6 +89,24 @@ def test_a_search_in_two_sittings_equals_one_without_a_stop(result_of, knn_trial
     assert [row.trial_index - 1 for row in rows if row.is_best] == [lowest_error(knn_trials)]
 
 
+def test_a_search_that_fails_part_way_keeps_what_it_has_finished(inputs, train, catalog, tmp_path, monkeypatch):
+    evaluator, measured = Evaluator(train, catalog), []
+
+    def evaluate_or_fail(model, holdout):
+        if len(measured) == 2:
+            raise RuntimeError("power cut")
+        measured.append(model.variants)
+        return Evaluator.evaluate(evaluator, model, holdout)
+
+    monkeypatch.setattr(evaluator, "evaluate", evaluate_or_fail)
+    with pytest.raises(RuntimeError, match="power cut"):
+        GridSearch(evaluator, inputs.holdout(), str(tmp_path)).run_trials("knn")
+    monkeypatch.undo()
+    unsaved = [index for index, values in enumerate(KNN_GRID, 1) if KnnSettings(*values) not in sum(measured, ())]
+    assert GridSearch(evaluator, inputs.holdout(), str(tmp_path)).run_trials("knn") == unsaved
+    assert len(unsaved) == 6
+
+
 def test_only_finished_trials_of_the_same_inputs_are_reused(spark, inputs, train, catalog, tmp_path):
     def search(list_size=10):
         evaluator = Evaluator(train, catalog, MetricSettings(list_size))
@@ -103,7 +120,7 @@ def test_only_finished_trials_of_the_same_inputs_are_reused(spark, inputs, train
 
     assert sorted(search().run()["knn"].select("trial_index", "finished_in_run").collect()) == [(1, 1), (2, 2)]
     assert [row.model_name for row in read_best_results(spark, str(tmp_path)).collect()] == ["knn"]
-    saved = csv_records(str(next(Path(tmp_path, "knn", "all_trials").iterdir())))
+    saved = csv_records(f"{tmp_path}/knn/all_trials")
     assert [record["similarity"] for record in saved] == ["msd", "cosine"]
 
     files = sorted(tmp_path.rglob("*"))

@@ -16,16 +16,17 @@ from matinee.sources.scratch import materialize
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int) -> DataFrame:
     """For edges in two long columns: each ``node`` with its ``root``, the smallest node that it can reach.
 
     Roots themselves are not listed. Large-star and small-star steps (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014) alternate until every component is a star, which takes a logarithmic
-    number of passes. In between each task contracts the edges that it holds, which saves most passes.
+    number of passes. In between up to ``tasks`` tasks each contract the edges that they hold, which saves
+    most passes.
     """
-    stars = materialize(_contracted(_downhill(edges, *map(F.col, edges.columns))), "edges")
+    stars = materialize(_contracted(_downhill(edges, *map(F.col, edges.columns)), tasks), "edges")
     while not _are_stars(stars):
-        stars = materialize(_contracted(_small_star(_large_star(stars))), "edges")
+        stars = materialize(_contracted(_small_star(_large_star(stars)), tasks), "edges")
     return stars
 
 
@@ -48,10 +49,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select("node", F.lit(1).alias("as_leaf")).union(edges.select("root", F.lit(0)))
-    return ends.groupBy("node").agg(F.expr("max(as_leaf) = 1 AND count(*) > 1").alias("inner")).where("`inner`").isEmpty()
+    is_inner = F.expr("max(as_leaf) = 1 AND count(*) > 1").alias("is_inner")
+    return ends.groupBy("node").agg(is_inner).where("is_inner").isEmpty()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, tasks: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(some)
@@ -65,4 +67,4 @@ def _contracted(edges: DataFrame) -> DataFrame:
             is_leaf = nodes[root] != nodes
             yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[root[is_leaf]]})
 
-    return edges.distinct().mapInArrow(contract, "node long, root long")
+    return edges.distinct().coalesce(tasks).mapInArrow(contract, "node long, root long")

@@ -12,7 +12,8 @@ skipped only if it cannot link or is connected already, and the components are t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import list_column
+from matinee.functions.numeric import draw
 from matinee.llm.components import connected_components
 from matinee.llm.documents import KEY, keep_listed, key_columns, texts
 from matinee.llm.shingles import ShingleOrder, overlap, shingle_sets
 from matinee.llm.tasks import as_bytes, map_rows, small_batches
 from matinee.operators.skew import salted_join, with_group_stats
-from matinee.session import broadcast_if_small, parallelism, spread
+from matinee.session import broadcast_if_small, files_for, parallelism, spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive, require_share
 
@@ -38,6 +40,8 @@ _PIVOT_GROWTH = 32
 _SHINGLES_PER_TILE = 4_000_000
 _TILES_PER_TASK = 4
 
+_POSTING = ["token", "group", "size", "n_nodes", "rest", "reach"]
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -74,20 +78,23 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
     corpus = texts(documents, *key_columns()).withColumn("text", F.col("text").cast("binary"))
     with workspace(documents.sparkSession, "near-duplicates") as keep:
         sets = materialize(_prefixes(corpus, settings).withColumn("serial", F.monotonically_increasing_id()), "sets")
-        rows = with_group_stats(sets.drop("prefix"), ["set_hash"], [F.min("serial").alias("node")], ["serial"])
-        rows = materialize(rows.withColumn("node", F.expr("if(size = 0, serial, node)")), "nodes")
+        files = files_for(sets)
+        join = _GroupJoin(corpus, settings, files)
 
+        rows = with_group_stats(sets.drop("prefix"), ["set_hash"], [F.min("serial").alias("node")], ["serial"])
+        rows = join.store(rows.withColumn("node", F.expr("if(size = 0, serial, node)")), "nodes")
         stats = [F.min("node").alias("group"), F.count("*").alias("n_nodes")]
         nodes = with_group_stats(rows.where("serial = node AND size > 0"), ["prefix_hash"], stats, ["node"])
-        nodes = materialize(nodes.select("node", "group", "n_nodes", *KEY, F.col("node").alias("component")), "groups")
-        postings = materialize(_shared_postings(sets, nodes), "postings")
-        linked = _connect(corpus, nodes, postings, settings).where("component != node").select("node", "component")
+        nodes = join.store(nodes.select("node", "group", "n_nodes", *KEY, F.col("node").alias("component")), "groups")
+        linked = join.connect(nodes, join.store(_shared_postings(sets, nodes), "postings"))
 
-        placed = salted_join(rows, linked, ["node"], ["serial"], "left")
-        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "components")
+        moved = linked.where("component != node").select("node", "component")
+        placed = salted_join(rows, moved, ["node"], ["serial"], "left")
+        placed = join.store(placed.withColumn("component", F.coalesce("component", "node")), "components")
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "serial")).alias("first")
+        classes = with_group_stats(placed, ["component"], [first, F.count("*").alias("component_size")], ["serial"])
         return keep(
-            with_group_stats(placed, ["component"], [first, F.count("*").alias("component_size")], ["serial"]).select(
+            classes.coalesce(files).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.col("first.doc_id").alias("component_id"),
@@ -128,134 +135,162 @@ def _prefixes(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``token, group, size, rest`` for the prefix tokens of several nodes; ``rest`` shingles lie from there on."""
+    """``token, group, size, n_nodes`` for the prefix tokens of several nodes, with two bounds on an overlap.
+
+    ``rest`` counts the set's shingles from the token on. ``reach`` is its size less the prefix tokens that
+    it shares with nobody. Tokens of exactly the same groups give the same pairs and are merged into one.
+    """
     groups = nodes.where("node = group").select("group", "n_nodes")
     postings = (
         sets.select(F.col("serial").alias("group"), "size", "prefix", "n_cold")
         .join(groups, "group")
-        .select("group", "size", "n_nodes", "n_cold", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("suffix", F.col("size") - F.size("prefix"))
+        .select("group", "size", "n_nodes", "suffix", "n_cold", F.posexplode("prefix").alias("position", "token"))
         # A hot token is taken to be shared, so its postings need not meet.
         .withColumn("apart", F.when(F.col("position") >= F.col("n_cold"), F.col("group")))
-        .select("token", "apart", "group", "size", "n_nodes", F.expr("size - position").alias("rest"))
+        .select("token", "apart", "group", "size", "n_nodes", "suffix", F.expr("size - position").alias("rest"))
     )
-    sharing = postings.withColumn("sharing", F.sum("n_nodes").over(Window.partitionBy("token", "apart")))
-    return sharing.where("sharing > 1 OR apart IS NOT NULL").select("token", "group", "size", "rest")
-
-
-def _connect(corpus: DataFrame, nodes: DataFrame, postings: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The nodes with their final components."""
-    for step in count():
-        unsettled = materialize(_unsettled(postings, nodes, settings), "unsettled")
-        if step == 0:
-            pivots = unsettled.where("group = head").withColumns({"node": F.col("group"), "component": F.col("group")})
-            exhausted = F.col("total") <= 2
-        else:
-            pivots = _sampled_outsiders(unsettled, nodes, _PIVOT_GROWTH**step)
-            exhausted = F.col("outsiders") <= _PIVOT_GROWTH**step
-        if unsettled.isEmpty():
-            break
-        pairs = materialize(_candidate_pairs(unsettled, pivots, nodes, settings), "pairs")
-        if not pairs.isEmpty():
-            roots = connected_components(_verified(pairs, corpus, nodes, settings)).toDF("component", "root")
-            merged = salted_join(nodes, roots, ["component"], ["node"], "left")
-            nodes = materialize(merged.withColumn("component", F.coalesce("root", "component")).drop("root"), "groups")
-        postings = unsettled.where(~exhausted).select(*postings.columns)
-        if postings.isEmpty():
-            break
-    return nodes
-
-
-def _unsettled(postings: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The postings of the tokens whose nodes lie in several components.
-
-    With each come its group's ``main`` component, which holds ``n_main`` of its ``n_nodes``, and its token's
-    ``major`` component, ``total`` nodes, ``outsiders`` and ``head``, the group likeliest to link with others.
-    """
-    groups = (
-        nodes.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"),
-            F.max("count").alias("n_main"),
-            F.sum("count").alias("n_nodes"),
-        )
+    is_hot, own = F.col("apart").isNotNull(), F.xxhash64("group")
+    return (
+        postings.repartition("token", "apart")
+        .withColumn("holders", F.bit_xor(own).over(Window.partitionBy("token", "apart")))
+        .where(is_hot | (F.col("holders") != own) | (F.col("n_nodes") > 1))
+        .repartition("group")
+        .groupBy("group", "size", "n_nodes", "suffix", F.expr("if(apart IS NULL, holders, token)").alias("token"))
+        .agg(F.max("rest").alias("rest"), F.count("*").alias("merged"))
+        .withColumn("reach", F.col("suffix") + F.sum("merged").over(Window.partitionBy("group")))
+        .select(_POSTING)
     )
-    placed = materialize(postings.join(groups, "group"), "placed")
-    tokens = (
-        placed.groupBy("token", "main")
-        .agg(
-            F.sum("n_main").alias("inside"),
-            F.sum("n_nodes").alias("total"),
-            F.min("size").alias("smallest"),
-            F.min(F.struct(F.col("size") - F.col("rest"), "size", "group")).alias("head"),
+
+
+@dataclass(frozen=True)
+class _GroupJoin:
+    """The passes that filter pairs of groups, expand them into pairs of nodes and verify those."""
+
+    corpus: DataFrame
+    settings: JaccardSettings
+    files: int
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return materialize(rows.coalesce(self.files), purpose)
+
+    def connect(self, nodes: DataFrame, postings: DataFrame) -> DataFrame:
+        """The nodes with their final components."""
+        postings = postings.withColumns({"main": F.col("group"), "n_main": F.lit(1)})
+        wanted = 1
+        while not (unsettled := self.store(self._unsettled(postings), "unsettled")).isEmpty():
+            if wanted == 1:
+                pivots = unsettled.where("group = head").selectExpr("*", "group AS node", "group AS component")
+                exhausted = F.col("total") <= 2
+            else:
+                pivots, exhausted = _sampled_outsiders(unsettled, nodes, wanted), F.col("outsiders") <= wanted
+            nodes = self._merge_linked(nodes, self.store(self._candidate_pairs(unsettled, pivots, nodes), "pairs"))
+            if (left := unsettled.where(~exhausted).select(_POSTING)).isEmpty():
+                break
+            postings = self.store(left.join(_main_components(nodes), "group"), "postings")
+            wanted *= _PIVOT_GROWTH
+        return nodes
+
+    def _unsettled(self, postings: DataFrame) -> DataFrame:
+        """The postings that can still link, of the tokens whose nodes lie in several components.
+
+        With each come its token's ``total`` nodes, its ``major`` component, the ``outsiders`` of that, and its
+        ``head``: the group with the fewest rarer shingles, which is the likeliest to link with the others.
+        """
+        earliness = F.col("size") - F.col("rest") + _lot("group")
+        tokens = (
+            postings.groupBy("token", "main")
+            .agg(
+                F.sum("n_main").alias("inside"),
+                F.sum("n_nodes").alias("total"),
+                F.min("size").alias("smallest"),
+                F.min(earliness).alias("earliest"),
+                F.min_by("group", earliness).alias("head"),
+            )
+            .groupBy("token")
+            .agg(
+                F.max_by("main", F.col("inside") + _lot("main")).alias("major"),
+                F.sum("total").alias("total"),
+                (F.sum("total") - F.max("inside")).alias("outsiders"),
+                F.min("smallest").alias("smallest"),
+                F.min_by("head", "earliest").alias("head"),
+            )
+            .where("outsiders > 0")
         )
-        .groupBy("token")
-        .agg(
-            F.max(F.struct("inside", "main"))["main"].alias("major"),
-            F.sum("total").alias("total"),
-            (F.sum("total") - F.max("inside")).alias("outsiders"),
-            F.min("smallest").alias("smallest"),
-            F.min("head")["group"].alias("head"),
+        has_chance = self.settings.links(F.col("rest"), F.col("size"), F.col("smallest"))
+        return salted_join(postings, tokens, ["token"], ["group"]).where(has_chance)
+
+    def _candidate_pairs(self, unsettled: DataFrame, pivots: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Filter the groups that share a token with a pivot, then expand them into their nodes."""
+        described = ("node", "component", "size", "rest", "reach")
+        probes = pivots.select("token", *(F.col(name).alias(f"pivot_{name}") for name in described))
+        # From their first common token on, two sets share no more than either has left. And the set whose
+        # prefix ends first shares no token of that prefix unless it is in the other's prefix too.
+        most_common = F.least("rest", "pivot_rest", F.greatest("reach", "pivot_reach"))
+        group_pairs = (
+            salted_join(unsettled, probes, ["token"], ["group"])
+            .where(self.settings.links(most_common, F.col("size"), F.col("pivot_size")))
+            .where("main != pivot_component OR n_main < n_nodes")
+            .select("group", "pivot_node", "pivot_component", F.expr("size + pivot_size").alias("shingles"))
+            .distinct()
         )
-        .where("outsiders > 0")
-    )
-    has_chance = settings.links(F.col("rest"), F.col("size"), F.col("smallest"))
-    return salted_join(placed, tokens, ["token"], ["group"]).where(has_chance)
+        expanded = salted_join(nodes.select("group", "node", "component"), group_pairs, ["group"], ["node"])
+        return expanded.where("component != pivot_component").drop("group")
+
+    def _merge_linked(self, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+        n_pairs, shingles = pairs.agg(F.count("*"), F.sum("shingles")).first()
+        if not n_pairs:
+            return nodes
+        roots = connected_components(self._verified(pairs, nodes, n_pairs, shingles), self.files)
+        merged = salted_join(nodes, roots.toDF("component", "root"), ["component"], ["node"], "left")
+        return self.store(merged.withColumn("component", F.coalesce("root", "component")).drop("root"), "groups")
+
+    def _verified(self, pairs: DataFrame, nodes: DataFrame, n_pairs: int, shingles: int) -> DataFrame:
+        """The components of the pairs that link. Pairs are dealt into tiles, and a text goes to a tile once."""
+        tiles = max(shingles // _SHINGLES_PER_TILE, _TILES_PER_TASK * parallelism(pairs.sparkSession))
+        tiled = pairs.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles))).drop("shingles")
+        needed = (
+            tiled.select("tile", F.explode(F.array("node", "pivot_node")).alias("node"))
+            .groupBy("node")
+            .agg(F.collect_set("tile").alias("tiles"))
+            .join(nodes.select("node", *KEY), "node")
+        )
+        tiled_texts = self.corpus.join(broadcast_if_small(needed, 2 * n_pairs, numbers_per_row=8), KEY).select(
+            F.explode("tiles").alias("tile"), "node", "text"
+        )
+        together = tiled.withColumn("text", F.lit(b"")).unionByName(tiled_texts, allowMissingColumns=True)
+        texts_first = spread(together, "tile").sortWithinPartitions("tile", F.asc_nulls_first("pivot_node"))
+        columns = ["tile", "pivot_node", "node", "text", "pivot_component", "component"]
+        return map_rows(texts_first.select(columns), partial(_verify_tiles, self.settings), "one long, other long")
+
+
+def _verify_tiles(settings: JaccardSettings, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+    for _, of_tile in groupby(rows, itemgetter(0)):
+        sets, edges = {}, set()
+        for _, pivot, node, text, *components in of_tile:
+            if pivot is None:
+                if node not in sets:
+                    (sets[node],) = shingle_sets([text], settings.width)
+            elif (edge := tuple(components)) not in edges:
+                if settings.links(overlap(sets[pivot], sets[node]), len(sets[pivot]), len(sets[node])):
+                    edges.add(edge)
+        yield from edges
+
+
+def _main_components(nodes: DataFrame) -> DataFrame:
+    """Per group the ``main`` component, which holds ``n_main`` of its nodes and no fewer than any other."""
+    main = F.max_by("component", F.col("count") + _lot("component")).alias("main")
+    return nodes.groupBy("group", "component").count().groupBy("group").agg(main, F.max("count").alias("n_main"))
 
 
 def _sampled_outsiders(unsettled: DataFrame, nodes: DataFrame, wanted: int) -> DataFrame:
     """About ``wanted`` pivots per token. A node draws one lot for all its tokens, so their pairs coincide."""
-    lot = F.shiftrightunsigned(F.xxhash64("node"), 32) / 2**32
     mixed = unsettled.where("main != major OR n_main < n_nodes")
     return salted_join(nodes.select("group", "node", "component"), mixed, ["group"], ["node"]).where(
-        (F.col("component") != F.col("major")) & (lot * F.col("outsiders") < wanted)
+        (F.col("component") != F.col("major")) & (_lot("node") * F.col("outsiders") < wanted)
     )
 
 
-def _candidate_pairs(unsettled: DataFrame, pivots: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Filter the groups that share a token with a pivot, then expand them into their nodes."""
-    probes = pivots.select("token", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "component", "size", "rest")))
-    # At the first token that two sets share, they have no more in common than either has left.
-    may_link = settings.links(F.least("rest", "pivot_rest"), F.col("size"), F.col("pivot_size"))
-    group_pairs = (
-        salted_join(unsettled, probes, ["token"], ["group"])
-        .where(may_link & F.expr("main != pivot_component OR n_main < n_nodes"))
-        .select("group", "pivot_node", "pivot_component", F.expr("size + pivot_size").alias("shingles"))
-        .distinct()
-    )
-    expanded = salted_join(nodes.select("group", "node", "component"), group_pairs, ["group"], ["node"])
-    return expanded.where("component != pivot_component").drop("group")
-
-
-def _verified(pairs: DataFrame, corpus: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The components of the pairs that link. Pairs are dealt into tiles, and a text goes to a tile only once."""
-    n_pairs, shingles = pairs.agg(F.count("*"), F.sum("shingles")).first()
-    tiles = max(shingles // _SHINGLES_PER_TILE, _TILES_PER_TASK * parallelism(pairs.sparkSession))
-    tiled = pairs.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles))).drop("shingles")
-    needed = (
-        tiled.select("tile", F.explode(F.array("node", "pivot_node")).alias("node"))
-        .groupBy("node")
-        .agg(F.collect_set("tile").alias("tiles"))
-        .join(nodes.select("node", *KEY), "node")
-    )
-    tiled_texts = corpus.join(broadcast_if_small(needed, 2 * n_pairs, numbers_per_row=8), KEY).select(
-        F.explode("tiles").alias("tile"), "node", "text"
-    )
-
-    def verify(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        for _, of_tile in groupby(rows, itemgetter(0)):
-            sets, edges = {}, set()
-            for _, pivot, node, text, *components in of_tile:
-                if pivot is None:
-                    if node not in sets:
-                        (sets[node],) = shingle_sets([text], settings.width)
-                elif (edge := tuple(components)) not in edges:
-                    if settings.links(overlap(sets[pivot], sets[node]), len(sets[pivot]), len(sets[node])):
-                        edges.add(edge)
-            yield from edges
-
-    together = tiled.withColumn("text", F.lit(b"")).unionByName(tiled_texts, allowMissingColumns=True)
-    texts_first = spread(together, "tile").sortWithinPartitions("tile", F.asc_nulls_first("pivot_node"))
-    columns = ["tile", "pivot_node", "node", "text", "pivot_component", "component"]
-    return map_rows(texts_first.select(*columns), verify, "one long, other long")
+def _lot(name: str) -> Column:
+    """A fixed number from 0 to below 1 per value of a column, to sample by and to break ties."""
+    return draw(0, "jaccard join", name)

@@ -39,13 +39,13 @@ def edited(text, seed, edits):
 @pytest.fixture
 def verified_pairs(monkeypatch):
     """The number of pairs that each pass verifies."""
-    counts, verified = [], jaccard_join._verified
+    counts, verified = [], jaccard_join._GroupJoin._verified
 
-    def counting(pairs, *arguments):
+    def counting(join, pairs, *arguments):
         counts.append(pairs.count())
-        return verified(pairs, *arguments)
+        return verified(join, pairs, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join._GroupJoin, "_verified", counting)
     return counts
 
 

@@ -5,16 +5,19 @@ corpus at once, and each piece finds its slot in the plan by its rank among the
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.arrays import bounds, owners, ranges
 from matinee.llm.bin_plan import Bins, plan_bins
 from matinee.llm.documents import texts
-from matinee.llm.tasks import map_rows, per_worker
-from matinee.llm.token_ids import ID_BYTES, packed
+from matinee.llm.tasks import as_bytes, per_worker, small_batches
 from matinee.llm.word_encoder import text_encoder
 from matinee.sources.scratch import materialize
 from matinee.validation import require_columns, require_positive
@@ -38,16 +41,24 @@ def token_pieces(
     require_positive(capacity=capacity)
     encoder = per_worker(documents.sparkSession, Path(tokenizer_path).read_text("utf-8"), text_encoder)
 
-    def cut(rows):
-        encode, end = encoder(), packed([end_id])
-        for doc_id, text in rows:
-            ids = encode(text) + end
-            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield doc_id, piece, start, len(part) // ID_BYTES, part
-
-    stored = texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return map_rows(stored, cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids, counts = encoder()(as_bytes(batch["text"]))
+            ids, counts = np.insert(ids, counts.cumsum(), end_id), counts + 1
+            n_pieces = -(-counts // capacity)
+            owner, piece = owners(n_pieces), ranges(0, n_pieces)
+            length = np.minimum(counts[owner] - piece * capacity, capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owner),
+                    "piece": piece.astype(np.int32),
+                    "start": piece * capacity,
+                    "length": length,
+                    "token_ids": [ids[start:end].tobytes() for start, end in pairwise(bounds(length).tolist())],
+                }
+            )
+
+    return texts(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -97,7 +108,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _ranked_by_length(stored: DataFrame) -> DataFrame:
     up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
-    parts = stored.groupBy("length", "part").count().select("length", "part", (up_to_part - F.col("count")).alias("base"))
+    base = (up_to_part - F.col("count")).alias("base")
+    parts = stored.groupBy("length", "part").count().select("length", "part", base)
     place = F.row_number().over(Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece"))
     return stored.join(parts, ["length", "part"]).withColumn("rank", F.col("base") + place - 1)
 

@@ -1,14 +1,19 @@
-"""Encoding by a ``tokenizers`` file, a distinct word at a time where the tokenizer allows it."""
+"""Encoding by a ``tokenizers`` file, each distinct pre-token only once where the tokenizer allows it."""
 
 import json
 import re
 from collections.abc import Callable
 
-import regex
+import numpy as np
 from tokenizers import Tokenizer
 
-from matinee.llm.tasks import Memo
-from matinee.llm.token_ids import packed
+from matinee.functions.arrays import bounds, ranges
+from matinee.llm.span_cache import SpanCache
+from matinee.llm.token_ids import ID_TYPE, packed
+from matinee.llm.words import Words, span_hashes
+
+# From UTF-8 texts to their ids end to end, and the number of ids of each text.
+Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 # The text preparation of word-level BPE vocabularies in the style of CLIP. It drops all white space and
 # treats each word alike wherever it stands.
@@ -23,38 +28,93 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+_SPACE, _LETTER, _DIGIT, _MARK, _UNUSUAL = range(5)
+
+# In UTF-8 this byte leads the characters from À to ÿ.
+_LATIN_LEAD = 0xC3
+
+# Byte-level vocabularies spell the bytes without a visible Latin-1 character as U+0100 onwards.
+_BYTE_ALPHABET = {byte: 0x100 + index for index, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to the packed ids that the library gives it without special tokens."""
-    tokenizer = Tokenizer.from_str(definition)
+def text_encoder(definition: str) -> Encoder:
+    """An encoder that gives the ids of the library without special tokens, truncation or padding."""
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if _treats_words_alone(settings):
+        return _WordEncoder(tokenizer, [token["content"] for token in settings["added_tokens"]])
+
+    def by_library(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.frombuffer(_encode_whole(tokenizer, text), ID_TYPE) for text in texts]
+        return np.concatenate(encoded), np.array(list(map(len, encoded)))
+
+    return by_library
+
+
+class _WordEncoder:
+    """Lower-cases and splits the words of ASCII and Western European letters itself, with array operations.
 
-    def by_library(text: str) -> bytes:
-        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    Most of the library's time goes into tracking offsets, so such pre-tokens go straight to its merge step.
+    A word with any other character, an apostrophe or an added token goes through all its steps.
+    """
 
-    settings = json.loads(definition)
-    if not _treats_words_alone(settings):
-        return lambda text: by_library(text.decode(errors="replace"))
+    def __init__(self, tokenizer: Tokenizer, added_tokens: list[str]) -> None:
+        self._tokenizer, self._cache = tokenizer, SpanCache(ID_TYPE)
+        self._added = [re.compile(re.escape(token.encode())) for token in added_tokens]
+        self._kinds = bytes(_ascii_kind(chr(byte)) for byte in range(256))
+        latin = [bytes([_LATIN_LEAD, byte]).decode(errors="ignore") * (byte >= 0x80) for byte in range(256)]
+        self._ends_letter = np.array([char.isalpha() for char in latin])
+        self._ends_capital = np.array([char.isupper() for char in latin])
 
-    # Most of the library's time goes into tracking offsets. Printable Latin-1 needs no more normalisation
-    # than lower case, so such words go straight to its merge step.
-    added = [re.escape(token["content"]) for token in settings["added_tokens"]]
-    needs_library = re.compile("|".join([r"[^\x21-\x7e\xa1-\xff]", *added])).search
-    split, merge, alphabet = regex.compile(_WORD_PATTERN).findall, tokenizer.model.tokenize, _byte_alphabet()
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts)
+        data, kinds = self._prepared(words)
+        edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)) + 1
+        is_piece = kinds[edges[:-1]] != _SPACE
+        starts, ends = edges[:-1][is_piece], edges[1:][is_piece]
+        stored, merge = data.tobytes(), self._tokenizer.model.tokenize
 
-    def encode_piece(piece: str) -> bytes:
-        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(alphabet)
-        return packed([token.id for token in merge(spelled)])
+        def encode(start: int, end: int, kind: int) -> bytes:
+            if kind == _UNUSUAL:
+                return _encode_whole(self._tokenizer, stored[start:end])
+            piece = stored[start:end].decode("latin-1")
+            return packed([token.id for token in merge(piece if piece.isascii() else piece.translate(_BYTE_ALPHABET))])
 
-    piece_ids = Memo(encode_piece, capacity=80_000).__getitem__
+        def encode_new(new: np.ndarray) -> list[bytes]:
+            return list(map(encode, starts[new].tolist(), ends[new].tolist(), kinds[starts[new]].tolist()))
 
-    def encode_word(stored: bytes) -> bytes:
-        word = stored.decode(errors="replace")
-        return by_library(word) if needs_library(word) else b"".join(map(piece_ids, split(word.lower())))
+        ids, lengths = self._cache.runs(span_hashes(data, starts, ends - starts), encode_new)
+        return ids, np.diff(bounds(lengths)[np.searchsorted(starts, words.text_starts)], append=len(ids))
 
-    word_ids = Memo(encode_word).__getitem__
-    return lambda text: b"".join(map(word_ids, text.split()))
+    def _prepared(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes in lower case and the kind of each; an unusual word stays as it is and is of that kind."""
+        stored = words.data.tobytes()
+        data = np.frombuffer(bytearray(stored.lower()), np.uint8)
+        kinds = np.frombuffer(bytearray(stored.translate(self._kinds)), np.uint8)
+        seconds = np.flatnonzero(data == _LATIN_LEAD) + 1
+        seconds = seconds[self._ends_letter[data[seconds]]]
+        kinds[seconds - 1] = kinds[seconds] = _LETTER
+        data[seconds[self._ends_capital[data[seconds]]]] += ord("a") - ord("A")
+
+        added = np.array([found.start() for token in self._added for found in token.finditer(stored)], np.int64)
+        unusual = np.zeros(len(words.starts), bool)
+        unusual[np.searchsorted(words.starts, np.append(np.flatnonzero(kinds == _UNUSUAL), added), "right") - 1] = True
+        inside = ranges(words.starts[unusual], words.lengths[unusual])
+        data[inside], kinds[inside] = words.data[inside], _UNUSUAL
+        return data, kinds
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _ascii_kind(char: str) -> int:
+    if char in " \t\n\v\f\r":
+        return _SPACE
+    if not "!" <= char <= "~" or char == "'":
+        return _UNUSUAL
+    return _LETTER if char.isalpha() else _DIGIT if char.isdigit() else _MARK
 
 
 def _treats_words_alone(settings: dict) -> bool:
@@ -64,9 +124,3 @@ def _treats_words_alone(settings: dict) -> bool:
         and not settings["model"].get("dropout")
         and not any(token["normalized"] or re.search(r"\s", token["content"]) for token in settings["added_tokens"])
     )
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies spell the bytes without a visible Latin-1 character as U+0100 onwards."""
-    invisible = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    return {byte: 0x100 + index for index, byte in enumerate(invisible)}

@@ -5,13 +5,15 @@ from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from matinee.llm import queries
+from matinee.functions.arrays import mixed
+from matinee.llm import queries, span_cache
 from matinee.llm.bin_plan import Bins, best_fit_decreasing, plan_bins, reduce_by_dominance
 from matinee.llm.packing import assemble_sequences, pack, token_pieces
 from matinee.llm.tasks import tokenizer_file
@@ -53,8 +55,22 @@ def assert_gapless(rows, capacity):
 def test_encoding_equals_the_library(name):
     definition = Path(tokenizer_file(name)).read_text("utf-8")
     library, encode = Tokenizer.from_str(definition), text_encoder(definition)
-    for text in [*ODD_TEXTS[1:], *(f"{char} A{char}b{char}{char}'S 1{char}" for char in map(chr, range(0x400)))]:
-        assert unpacked(encode(text.encode())) == library.encode(text, add_special_tokens=False).ids
+    texts = [*ODD_TEXTS[1:], "<|ENDOFTEXT|> J\u030c"]
+    texts += [f"{char} A{char}b{char}{char} {char}'S 12{char}.," for char in map(chr, range(0x400))]
+    for batch in (texts, texts[::-1], [""]):
+        ids, counts = encode([text.encode() for text in batch])
+        expected = [library.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
+
+
+def test_a_crowded_cache_still_gives_every_piece_its_own_run(monkeypatch):
+    monkeypatch.setattr(span_cache, "_SLOT_BITS", 3)
+    monkeypatch.setattr(span_cache, "_POOL_BYTES", 64)
+    cache, rng = span_cache.SpanCache(np.uint8), np.random.default_rng(0)
+    for size in rng.integers(0, 40, 50):
+        keys = rng.integers(1, 30, size).astype(np.uint64)
+        runs, lengths = cache.runs(mixed(keys), lambda new: [bytes([key] * (key % 7)) for key in keys[new].tolist()])
+        assert (runs.tolist(), lengths.tolist()) == (np.repeat(keys, lengths).tolist(), (keys % 7).tolist())
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -118,6 +134,7 @@ def test_the_report_wastes_hardly_a_sequence(spark, supplied):
     stored = pq.read_table(f"{supplied('sf0.001')}/documents.parquet").to_pylist()
     expected = (piece for row in stored for piece in pieces_of(row["doc_id"], row["text"]))
     result = queries.packed_pieces(spark, supplied("sf0.001")).collect()
-    assert bag(row[:5] for row in result) == bag((*place, len(ids), zlib.crc32(packed(ids))) for *place, ids in expected)
+    checked = ((*place, len(ids), zlib.crc32(packed(ids))) for *place, ids in expected)
+    assert bag(row[:5] for row in result) == bag(checked)
     assert_gapless(result, 2048)
     assert len({row.sequence_id for row in result}) <= sum(row.length for row in result) / 2048 + 2

@@ -36,7 +36,8 @@ def host_paths(pages: DataFrame, least_share: float = 0.2, least_votes: int = 2)
             if best := Page(html.decode(errors="replace")).best_container():
                 yield host, best.path()
 
-    ballots = map_rows(_hosted(pages).where("host != ''").select("host", "html"), vote, "host string, path string", "html")
+    voters = _hosted(pages).where("host != ''").select("host", "html")
+    ballots = map_rows(voters, vote, "host string, path string", by="html")
     votes = materialize(ballots.groupBy("host", "path").count(), "votes")
     winners = with_group_stats(votes, ["host"], [F.sum("count").alias("total")], ["path"]).where(
         F.col("count") >= F.greatest(F.col("total") * least_share, F.lit(least_votes))
@@ -66,7 +67,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         for page_id, url, html, winners in rows:
             yield page_id, url, main_text(html.decode(errors="replace"), winners or [])
 
-    return map_rows(guided.select("page_id", "url", "html", "paths"), extract, "page_id long, url string, text string", "html")
+    guided = guided.select("page_id", "url", "html", "paths")
+    return map_rows(guided, extract, "page_id long, url string, text string", by="html")
 
 
 def main_text(html: str, winners: list[str]) -> str:

@@ -15,7 +15,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBER = re.compile(r"\d+")
+# A long number in a class or id identifies a page. A short one, as in "col-8", belongs to the template.
+_NUMBER = re.compile(r"\d{3,}")
 
 # Kinds of HTML elements.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,11 +47,21 @@ _QUALIFIERS = frozenset("category has is no tag with without".split())
 # How a container's kind multiplies its score, and how much of the score reaches the container around it.
 _BONUS = {"article": 2.5, "main": 1.2}
 _HINT_BONUS, _NAMED_DECAY, _PLAIN_DECAY, _NOISE_PENALTY = 1.2, 0.5, 0.7, 0.02
+# How many more times the text counts that shares its container with a headline.
+_HEADLINE_BONUS = 2
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``step`` is the element's part of a path: its tag and classes, with numbers generalised."""
+    """An element of a page.
+
+    Attributes:
+        step: Its part of a path: its tag and classes, with numbers generalised.
+        is_furniture: By its tag or role it is no part of an article, or it is hidden.
+        is_noise: Its classes or id suggest as much.
+        weight: The length of its text outside links, less for text in containers further down.
+        own_weight: The part of ``weight`` that lies in no container further down.
+    """
 
     tag: str
     parent: "Element | None"
@@ -58,8 +69,11 @@ class Element:
     classes: str = ""
     is_furniture: bool = False
     is_noise: bool = False
+    is_header: bool = False
+    has_headline: bool = False
     bonus: float = 1.0
     weight: float = 0.0
+    own_weight: float = 0.0
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -95,7 +109,7 @@ class Page:
         self._link_chars = 0
         self._open_blocks = self._open.copy()
         self._muted_from: int | None = None
-        self._read(html.removeprefix("﻿"))
+        self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._score()
 
     def best_container(self) -> Element | None:
@@ -114,15 +128,17 @@ class Page:
         return max((one for one in depth if depth[one] == len(steps)), key=lambda one: one.score, default=None)
 
     def text_of(self, container: Element) -> str:
-        """The blocks of a container, and of siblings with the same classes, without the boilerplate inside."""
+        """The blocks of a container, and of siblings with the same classes, without the boilerplate inside.
+
+        Of an article's own header the headings stay.
+        """
         inside = {container}
         for element in self._elements:
-            continues = element.parent is container.parent and container.classes and element.classes == container.classes
-            if continues or element.parent in inside and not element.is_boilerplate():
+            parent = element.parent
+            continues = parent is container.parent and container.classes and element.classes == container.classes
+            is_title = element.tag in _HEADINGS and container.parent and parent.is_header and parent.parent in inside
+            if continues or is_title or parent in inside and not element.is_boilerplate():
                 inside.add(element)
-            elif element.tag in _HEADINGS and element.parent.tag == "header" and container.parent:
-                if element.parent.parent in inside:
-                    inside.add(element)
         return "\n\n".join(text for element, text in self._blocks if element in inside)
 
     def _read(self, html: str) -> None:
@@ -134,12 +150,17 @@ class Page:
             position = token.end()
             tag = (token["tag"] or "").lower()
             if tag == "br":
-                self._end_block() if after_break else self._add_text(" ")
+                self._add_text(" ")
+                if after_break:
+                    self._end_block()
                 after_break = True
             elif tag in _TRACKED:
                 if tag in _BLOCKS:
                     self._end_block()
-                self._end_tag(tag) if token["end"] else self._start_tag(tag, token["attributes"])
+                if token["end"]:
+                    self._end_tag(tag)
+                else:
+                    self._start_tag(tag, token["attributes"])
         self._add_text(html[position:])
         self._end_block()
 
@@ -157,7 +178,8 @@ class Page:
                 self._blocks.append((owner, text))
                 owner.chars += len(text)
                 owner.link_chars += min(self._link_chars, len(text))
-                owner.weight += max(len(text) - self._link_chars, 0)
+                owner.own_weight += max(len(text) - self._link_chars, 0)
+                owner.weight = owner.own_weight
             self._fragments, self._link_chars = [], 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -167,8 +189,17 @@ class Page:
             self._end_tag(innermost)
         if tag == "hr" or tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /")):
             return
-        element = Element(tag, self._open[-1], tag, is_furniture=tag in _FURNITURE or tag in _CONTROLS)
-        element.is_noise, element.bonus, element.links = tag == "form", _BONUS.get(tag, 1.0), int(tag == "a")
+        element = Element(
+            tag,
+            self._open[-1],
+            step=tag,
+            is_furniture=tag in _FURNITURE or tag in _CONTROLS,
+            is_noise=tag == "form",
+            is_header=tag == "header",
+            has_headline=tag == "h1",
+            bonus=_BONUS.get(tag, 1.0),
+            links=int(tag == "a"),
+        )
         if attributes:
             _describe(element, attributes)
         if tag in _BLOCKS:
@@ -194,9 +225,13 @@ class Page:
         for element in reversed(self._elements[1:]):
             parent = element.parent
             if not element.is_boilerplate():
-                is_named = element.step != element.tag or element.bonus > 1
-                decay = (_NAMED_DECAY if is_named else _PLAIN_DECAY) if element.is_container() else 1
-                parent.weight += decay * element.weight
+                if element.is_container():
+                    is_named = element.step != element.tag or element.bonus > 1
+                    parent.weight += (_NAMED_DECAY if is_named else _PLAIN_DECAY) * element.weight
+                else:
+                    parent.weight += element.weight
+                    parent.own_weight += element.own_weight
+                    parent.has_headline |= element.has_headline
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
@@ -205,7 +240,8 @@ class Page:
         for element in self._elements:
             trust[element] = trust[element.parent] * (0 if element.is_furniture else _NOISE_PENALTY**element.is_noise)
             if element.is_container() and not element.is_boilerplate():
-                element.score = element.weight * element.bonus * trust[element]
+                weight = element.weight + _HEADLINE_BONUS * element.has_headline * element.own_weight
+                element.score = weight * element.bonus * trust[element]
 
 
 def _describe(element: Element, attributes: str) -> None:
@@ -221,5 +257,6 @@ def _describe(element: Element, attributes: str) -> None:
     element.classes = " ".join(classes)
     element.step = ".".join([element.tag, *sorted({_NUMBER.sub("#", name.lower()) for name in classes or identifiers})])
     element.is_furniture |= bool(is_hidden) or role in _FURNITURE_ROLES
-    element.is_noise |= not words.isdisjoint(_NOISE_WORDS)
+    element.is_header |= words & _NOISE_WORDS == {"header"}
+    element.is_noise |= bool(words & _NOISE_WORDS) and not (element.is_header and element.tag in _HEADINGS)
     element.bonus = max(element.bonus, _BONUS.get(role, 1.0), _HINT_BONUS if words & _CONTENT_WORDS else 1.0)

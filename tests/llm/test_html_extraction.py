@@ -17,6 +17,7 @@ from tests.llm.corpus import bag, prose
 
 PAGES = "page_id bigint, url string, html string"
 FILLER = "Words that are no part of the article at all. " * 20
+SOUP = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <svg> </svg> <header> <h1> <br> x".split()
 
 CLUTTERED = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</style></head>
 <body class="with-sidebar"><form><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
@@ -32,7 +33,7 @@ CLUTTERED = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</styl
 
 def templated(number, article_words, reply_words):
     article, reply = " ".join(prose(number, article_words).split()), prose(-number, reply_words)
-    return f'<div class="a{number} box"><p>{article}</p></div><div class="b"><p>{reply}</p></div>', article
+    return f'<div class="a{1000 + number} box"><p>{article}</p></div><div class="b"><p>{reply}</p></div>', article
 
 
 @pytest.mark.parametrize(
@@ -45,17 +46,19 @@ def templated(number, article_words, reply_words):
         (f"<nav>{FILLER}</nav><footer><div>{FILLER}</div></footer>", ""),
         ("<table><tr><td><a href=a>Menu</a><td><h2>Head</h2>Body<tr><td>c</table>", "Head|Body"),
         ("<div class=text>First part</div><div class=x>no</div><div class=text>Second</div>", "First part|Second"),
+        ("<div><h1>Title</h1><p>A short story</div><div><p>A reply that is much longer</div>", "Title|A short story"),
+        ("<main><div class=post-header><h1>Title</h1>By me</div><h2 class=sub-header>Part</h2>Text", "Title|Part|Text"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>word</p>" * 20_000 + '<a b="' * 20_000, "|".join(["word"] * 20_000)),
     ],
-    ids=["cluttered", "bare", "cut off", "unbalanced", "no article", "table", "in parts", "deep", "long"],
+    ids="cluttered bare cut unbalanced empty table parts headline headers deep long".split(),
 )
 def test_a_page_on_its_own(page, expected):
     assert main_text(page, []) == expected.replace("|", "\n\n")
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <svg> </svg> <header> <h1> <br> x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_only_its_text(tokens):
     assert re.fullmatch(r"(x+( x+)*(\n\nx+( x+)*)*)?", main_text("".join(tokens), []))
 
@@ -67,7 +70,8 @@ def test_a_hosts_consensus_corrects_a_misleading_page(spark, limits):
     rows = [(n, f"https://Example.org/{n}", *page) for n, page in enumerate(usual)]
     rows += [(20, "http://user@www.example.org:80/?a", *misleading), (21, "//example.org", *blank)]
     rows += [(22, "https://example.org/other", "<article>Another template</article>", "Another template")]
-    rows += [(None, None, "<p>No host", "No host")] * 2 + [(23, "no url", None, ""), (24, "https://example.org", "", "")]
+    rows += [(None, None, "<p>No host", "No host")] * 2
+    rows += [(23, "no url", None, ""), (24, "https://example.org", "", "")]
     pages = frame(spark, PAGES, [row[:3] for row in rows]).withColumns({c: F.lit(c) for c in ("host", "paths", "text")})
     with configured(spark, limits):
         paths = host_paths(pages)

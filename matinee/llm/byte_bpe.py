@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How many pre-tokens the end of a chunk can distort: cut short, "'re" splits into two.
 _UNSURE = 2
 
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 _UNASSIGNED = 0xFFFF
 
 Scan = tuple[int, list[str]]

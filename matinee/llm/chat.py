@@ -7,6 +7,7 @@ Everything here is built from DataFrame functions.
 """
 
 import re
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ TURN_MARKS = {
     "assistant": ("[ANSWER]", "</s>"),
 }
 _ROLE_OPEN, _ROLE_TEXT, _ROLE_CLOSE = "[ROLE]", "[TEXT]", "[/ROLE]"
-CONTROL_STRINGS = (*(mark for marks in TURN_MARKS.values() for mark in marks), _ROLE_OPEN, _ROLE_TEXT, _ROLE_CLOSE, "<s>")
+CONTROL_STRINGS = (*chain(*TURN_MARKS.values()), _ROLE_OPEN, _ROLE_TEXT, _ROLE_CLOSE, "<s>")
 
 # The symbol for escape: the character after it is plain text.
 ESCAPE = "␛"
@@ -56,11 +57,11 @@ def format_conversations(events: DataFrame, turns_per_part: int | None = None) -
     """
     messages = final_messages(events, turns_per_part)
     opening, closing = _marks(F.col("role"))
-    marked = messages.select(
-        "conv_id", "part", "turn", "role", opening.alias("opening"), escaped(F.col("text")).alias("body"), closing.alias("closing")
-    ).withColumn("rendered", F.concat("opening", "body", "closing"))
+    marked = messages.withColumns({"opening": opening, "body": escaped(F.col("text")), "closing": closing})
+    marked = marked.withColumn("rendered", F.concat("opening", "body", "closing"))
 
-    end = F.sum(F.octet_length("rendered")).over(Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn")))
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"))
+    end = F.sum(F.octet_length("rendered")).over(in_order)
     body_bytes = F.octet_length("body").cast("long")
     span = F.struct((F.col("end") - F.octet_length("closing") - body_bytes).alias("start"), body_bytes.alias("length"))
     return (

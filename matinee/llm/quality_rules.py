@@ -7,7 +7,7 @@ here is built from DataFrame functions.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     throughout and has too few words. A text of n words costs n log n, and nothing is shuffled.
     """
     text = F.col("text")
-    measurements = _bind(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0), lambda words: _measure(text, words))
+    measurements = _bind(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0), partial(_measure, text))
     # A generator runs once per row. A projection would be copied into every filter that a caller adds.
     measured = texts(documents).select("doc_id", F.inline(F.array(measurements)))
     bits = [F.when(F.expr(fails), rule_bit(rule)).otherwise(0) for rule, fails in RULES.items()]
@@ -135,9 +135,9 @@ def _repeat_words(words: Column) -> Column:
     """Windows are compared by 64-bit hashes, and only with those of the same text."""
 
     def covered(windows: Column) -> Column:
-        by_hash = F.sort_array(F.transform(windows, lambda value, start: F.struct(value.alias("hash"), start.alias("start"))))
+        placed = F.transform(windows, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, _bind(_bind(by_hash, _repeated_starts), _words_covered)).otherwise(0)
+        return F.when(repeats, _bind(_bind(F.sort_array(placed), _repeated_starts), _words_covered)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
@@ -153,8 +153,8 @@ def _repeated_starts(by_hash: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    own_words = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
-    return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
+    gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:

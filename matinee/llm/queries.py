@@ -67,7 +67,8 @@ windows AS (
     SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 judged AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged)
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM (SELECT doc_id FROM texts) LEFT JOIN marked USING (doc_id) GROUP BY doc_id

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee.functions.arrays import bounds, matrix, matrix_column, values
+from matinee.functions.arrays import bounds, distinct, matrix, matrix_column, values
 from matinee.llm.tasks import as_bytes, small_batches
 from matinee.llm.words import Words
 
@@ -24,11 +24,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """
     words = Words([text.lower() for text in texts])
     counts = np.maximum(words.full_grams(width), words.counts > 0)
-    sets = []
-    for hashes in np.split(words.gram_hashes(width, counts).view(np.int64), bounds(counts)[1:-1]):
-        hashes.sort()
-        sets.append(np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]))
-    return sets
+    return list(map(distinct, np.split(words.gram_hashes(width, counts).view(np.int64), bounds(counts)[1:-1])))
 
 
 def overlap(left: np.ndarray, right: np.ndarray) -> int:

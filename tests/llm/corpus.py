@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = ["row", "key_id", "key_hash", "kept", "n_words", "features", "size", "spans", "piece", "count", "_salt", "a.b"]
+CLASHING = "row key_id key_hash kept n_words features size spans piece count _salt a.b".split()
 
 ODD_TEXTS = [
     None,

@@ -64,15 +64,18 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, capsys):
         for conv_id in range(150)
         for turn in range(rng.randrange(1, 6))
     ]
-    rows += [(-1, 0, "assistant", None), *[(-1, 1, "assistant", "twice")] * 2, (-1, 1, "user", "tie"), (-1, None, "user", "")]
-    rows += [(-2, 0, "assistant", prose("long", 30_000)), *((-3, turn, "assistant", f"é{turn}") for turn in range(3000))]
+    rows += [(-1, 0, "assistant", None), *[(-1, 1, "assistant", "twice")] * 2, (-1, 1, "user", "tie")]
+    rows += [(-1, None, "user", ""), (-2, 0, "assistant", prose("long", 30_000))]
+    rows += [(-3, turn, "assistant", f"é{turn}") for turn in range(3000)]
 
     expected = []
     for conv_id in {row[0] for row in rows}:
         turns = [(role or "", text or "") for owner, _, role, text in rows if owner == conv_id]
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), sha256(loss)))
-    digests = queries.conversation_digests(chat.events_from_turns(frame(spark, TURNS, rows[::-1]).withColumn("seq", F.lit(0))))
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        expected.append((conv_id, len(turns), sha256(lines), len(loss), sha256(loss)))
+    table = frame(spark, TURNS, rows[::-1]).withColumn("seq", F.lit(0))
+    digests = queries.conversation_digests(chat.events_from_turns(table))
     digests.explain()
     assert re.findall("Python|Arrow|Exchange", capsys.readouterr().out) == ["Exchange"]
     assert bag(digests.drop("formatted_chars")) == bag(expected)

@@ -7,7 +7,7 @@ import pytest
 
 from matinee.llm import components, jaccard_join
 from matinee.llm.jaccard_join import JaccardSettings, near_duplicates
-from tests.helpers import configured
+from tests.helpers import configured, frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
 
 
@@ -78,7 +78,8 @@ def test_tokens_that_one_pivot_cannot_settle_lose_no_link(spark, monkeypatch, ve
 def test_a_large_class_costs_a_pair_per_member(spark, verified_pairs):
     base = prose("base", 300)
     rows = list(enumerate([base] * 500 + [edited(base, seed, 1 + seed % 3) for seed in range(1000)]))
-    assert bag(near_duplicates(documents(spark, rows)).select("component_id", "kept")) == {(0, True): 1, (0, False): 1499}
+    result = near_duplicates(documents(spark, rows))
+    assert bag(result.select("component_id", "kept")) == {(0, True): 1, (0, False): 1499}
     assert sum(verified_pairs) < 2000
 
 
@@ -88,7 +89,7 @@ def test_components_of_long_paths_span_many_tasks(spark, monkeypatch):
     paths = nodes[:30], nodes[30:]
     edges = [(a, b) for path in paths for a, b in zip(path, path[1:])] + [(500, 500)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+        found = components.connected_components(frame(spark, "a long, b long", edges), tasks=4).collect()
     assert sorted(found) == sorted((node, min(path)) for path in paths for node in path if node != min(path))
 
 

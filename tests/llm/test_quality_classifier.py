@@ -21,7 +21,8 @@ def scores(spark, supplied):
 
 
 def test_held_out_documents_are_told_apart(scores, supplied):
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{supplied('sf0.01')}/labels.parquet").to_pylist()}
+    stored = pq.read_table(f"{supplied('sf0.01')}/labels.parquet").to_pydict()
+    labels = dict(zip(stored["doc_id"], stored["quality"]))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     for label, least in ((1, 0.97), (0, 0.85)):

@@ -48,7 +48,8 @@ def test_each_rule_sets_its_own_bit(spark):
 
 
 def test_policies_and_ablations_need_only_the_bits(spark):
-    ledger = frame(spark, "failures bigint, n_words bigint", [(0, 50), (1, 3), (1, 4), (3, 6), (2, 90), (4, 70), (5, 8)])
+    rows = [(0, 50), (1, 3), (1, 4), (3, 6), (2, 90), (4, 70), (5, 8)]
+    ledger = frame(spark, "failures bigint, n_words bigint", rows)
     assert [row.kept for row in apply_policy(ledger, BASE_POLICY).collect()].count(True) == 2
     assert sorted(ablations(ledger, [BASE_POLICY, Policy("v9", ("many_symbols",))]).collect()) == [
         ("v1", "repeated_passages", 2, 2, 1, 90),

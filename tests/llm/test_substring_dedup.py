@@ -83,7 +83,8 @@ def test_each_factor_points_at_another_occurrence_of_its_words(spark):
 
 def test_stripping_keeps_columns_and_the_layout_of_what_stays(spark):
     passage = prose("passage", 40)
-    rows = [(1, f"Title\n\n{passage}\nThe  end\n"), (2, passage), (3, f"Intro: {passage}\n"), (4, None), (5, " as\tis ")]
+    rows = [(1, f"Title\n\n{passage}\nThe  end\n"), (2, passage), (3, f"Intro: {passage}\n")]
+    rows += [(4, None), (5, " as\tis ")]
     stripped = strip_duplicate_spans(documents(spark, rows).withColumn("n_chars", F.lit(-1)))
     expected = [(1, "Title\n\nThe  end\n", 16), (3, "Intro:", 6), (4, None, -1), (5, " as\tis ", -1)]
     assert bag(stripped) == bag((doc_id, text, *CLASHING, size) for doc_id, text, size in expected)
@@ -98,4 +99,5 @@ def test_equal_words_and_only_those_hash_alike():
 
 def test_the_report_equals_its_statement(spark, supplied):
     folder = supplied("sf0.001")
-    assert_same_table(queries.repeated_passages(spark, folder).toArrow(), run_sql(queries.REPEATED_PASSAGES_SQL, folder))
+    expected = run_sql(queries.REPEATED_PASSAGES_SQL, folder)
+    assert_same_table(queries.repeated_passages(spark, folder).toArrow(), expected)

@@ -98,8 +98,8 @@ class KnnModel(Recommender):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and count its ``neighbors_used``; unknown ids get the overall mean."""
-        rated = self.ratings.movies.select("movie_id")
-        asked = lookup_join(pairs.select(PAIR), rated, "movie_id", ["user_id"], self.ratings.movie_count, 1, "left_semi")
+        rated, count = self.ratings.movies.select("movie_id"), self.ratings.movie_count
+        asked = lookup_join(pairs.select(PAIR), rated, "movie_id", ["user_id"], count, how="left_semi")
         targets = asked.groupBy("user_id", shard_of("movie_id", self._shards.count).alias("shard"))
         targets = targets.agg(F.collect_set("movie_id").alias("targets"))
         users = self._histories(pairs).join(targets, ["user_id", "shard"])

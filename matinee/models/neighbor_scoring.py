@@ -114,7 +114,8 @@ class NeighborScorer:
                 if self.candidate_share:
                     columns = self.suggested_columns(users, weights, measure)
                     cells = (np.arange(users.num_rows)[:, None] * width + columns).ravel()
-                    barred = (_is_seen(cells, users, weights) | (np.diff(cells, prepend=-1) == 0)).reshape(columns.shape)
+                    is_repeat = np.diff(cells, prepend=-1) == 0
+                    barred = (_is_seen(cells, users, weights) | is_repeat).reshape(columns.shape)
                     near = partial(_gathered, weights, measure, columns)
                 else:
                     columns = np.broadcast_to(np.arange(width), (users.num_rows, width))
@@ -144,7 +145,9 @@ class NeighborScorer:
         columns.sort()
         return columns
 
-    def _estimates(self, measure: str, longest: int, sums_of: Sums) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    def _estimates(
+        self, measure: str, longest: int, sums_of: Sums
+    ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
         """Clipped estimates and neighbour counts for the variants of a measure.
 
         Limits beyond the longest history make no difference, so such variants are computed once.

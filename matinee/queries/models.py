@@ -11,7 +11,7 @@ from matinee.models.hybrid_block import HybridSettings
 from matinee.models.knn import KnnModel
 from matinee.operators.lists import list_entries
 from matinee.operators.ratings import PAIR, RatingSet, current_ratings
-from matinee.operators.similarity import MOVIE_PAIR, item_similarity
+from matinee.operators.similarity import MOVIE_PAIR, estimated_similarity, item_similarity
 from matinee.plans.cleaning import Delivery
 from matinee.plans.neighbor_store import NeighborStore
 from matinee.plans.splitting import split_and_save
@@ -38,8 +38,8 @@ def item_similarity_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_similarity_supported(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the pairs with at least 20 co-raters, found without any pair work for rarely rated movies."""
-    return _similarity(Inputs(spark, data_dir), "msd", min_co_raters=20)
+    """Only the pairs with at least 20 co-raters; those with very many are estimated from a share of the users."""
+    return estimated_similarity(Inputs(spark, data_dir).train(), ["msd"], 20).withColumnRenamed("msd", "similarity")
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,8 @@ def raw_to_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(split.rows).select(*PAIR, "rating", "split", "predicted_rating")
 
 
-def _similarity(inputs: Inputs, measure: str, min_co_raters: int = 1) -> DataFrame:
-    return item_similarity(inputs.train(), [measure], min_co_raters).withColumnRenamed(measure, "similarity")
+def _similarity(inputs: Inputs, measure: str) -> DataFrame:
+    return item_similarity(inputs.train(), [measure]).withColumnRenamed(measure, "similarity")
 
 
 def _everyones_list(model: Recommender) -> DataFrame:

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from matinee.functions.numeric import RatingScale
+from matinee.models import selection
 from matinee.models.base import wanting
 from matinee.models.factor import FactorModel, FactorSettings
 from matinee.operators.ratings import RatingSet
 from matinee.queries import models as queries
+from matinee.queries.inputs import Inputs
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
 from tests.brute_force import World, clip, mean
 from tests.helpers import assert_same_lists, configured, frame, lists_by, rmse
@@ -108,6 +110,14 @@ def test_the_model_beats_the_mean_on_the_supplied_tables(spark, supplied):
         assert_same_lists({user: exact[user]}, {user: world.best(user, scores, scores.get)})
 
 
+def test_near_best_lists_screen_only_a_part_of_the_catalogue(spark, supplied, monkeypatch):
+    model = FactorModel(Inputs(spark, supplied("sf0.01")).train())
+    screened, cells = spark.sparkContext.accumulator(0), selection.cells
+    monkeypatch.setattr(selection, "cells", lambda mask: screened.add(mask.size) or cells(mask))
+    users = len(model.recommend(wanting(model.known_users()), tolerance=0.001).collect())
+    assert 0 < screened.value < users * model.ratings.movie_count / 4
+
+
 def test_the_chain_from_raw_files_fits_on_its_train_rows_alone(result_of, inputs):
     predictions = result_of(queries.raw_to_factor_predictions)
     rows, cleaned = predictions.collect(), inputs.delivery().ratings.collect()

@@ -33,7 +33,8 @@ def model(request, spark, train):
 
 
 @pytest.mark.parametrize(
-    ("group_rows", "dense_speedup", "tile_movies"), [(10**6, 0, 2048), (10**6, 10**6, 2048), (50, 10, 2048), (50, 10, 9)]
+    ("group_rows", "dense_speedup", "tile_movies"),
+    [(10**6, 0, 2048), (10**6, 10**6, 2048), (50, 10, 2048), (50, 10, 9)],
 )
 def test_similarities_are_exact_however_they_are_summed(
     spark, train, world, monkeypatch, group_rows, dense_speedup, tile_movies
@@ -50,6 +51,27 @@ def test_similarities_are_exact_however_they_are_summed(
         assert [row[measure] for row in pairs] == pytest.approx([world.similarity(*row[:2], measure) for row in pairs])
 
 
+def test_well_supported_pairs_are_estimated_from_a_small_share_of_the_co_ratings(spark, monkeypatch):
+    """Everyone rates movies 0 to 17. Movies 18 and 19 are popular but have few raters in common; 20 is rare."""
+    rows = spark.range(21 * 9000).selectExpr("id DIV 21 AS user_id", "id % 21 AS movie_id", "hash(id) & 3 AS rating")
+    who = "CASE movie_id WHEN 18 THEN user_id < 4520 WHEN 19 THEN user_id > 4490 WHEN 20 THEN user_id < 25 END"
+    ratings = RatingSet.of(rows.where(f"coalesce({who}, true)"))
+    exact = {row[:2]: row for row in similarity.item_similarity(ratings, ["msd"]).collect()}
+    summed, multiply = spark.sparkContext.accumulator(0), similarity._multiply_tiles
+
+    def counting(cell, sums):
+        pairs = multiply(cell, sums)
+        summed.add(sum(pairs["n"].to_pylist()))
+        return pairs
+
+    monkeypatch.setattr(similarity, "_multiply_tiles", counting)
+    estimates = similarity.estimated_similarity(ratings, ["msd"], 20).collect()
+    assert sorted(row[:2] for row in estimates) == sorted(exact)
+    assert all(row.co_raters == pytest.approx(exact[row[:2]].co_raters, rel=0.25) for row in estimates)
+    assert all(row.msd == pytest.approx(exact[row[:2]].msd, abs=0.05) for row in estimates)
+    assert summed.value < sum(row.co_raters for row in exact.values()) / 2
+
+
 def test_constant_ratings_have_no_correlation_even_if_inexact_in_binary(spark):
     rows = [(user, 1, 3.3) for user in range(7)] + [(user, 2, user / 3) for user in range(7)]
     ratings = RatingSet.of(frame(spark, "user_id bigint, movie_id bigint, rating double", rows))
@@ -101,7 +123,7 @@ def test_near_best_lists_score_a_small_part_of_the_catalogue(spark, supplied):
     selves = train.movies.selectExpr("movie_id", "movie_id", "rating_count", "1D")
     pairs = similarity.item_similarity(train, ["msd"]).union(selves).toArrow()
     weights = neighbor_weights.Weights(*neighbor_weights.shard_weights(pairs, ["msd"], 2**30, NEAR_BEST_SHARE))
-    histories = [{"seen": list(rated), "ratings": list(rated.values()), "top_n": 10} for rated in world.by_user.values()]
+    histories = [{"seen": list(own), "ratings": list(own.values()), "top_n": 10} for own in world.by_user.values()]
     users = pa.Table.from_pylist(histories)
     scorer = NeighborScorer([KnnSettings()], train.mean, PREDICTED_RATINGS, NEAR_BEST_SHARE)
     scored = sum(len(set(columns)) for columns in scorer.suggested_columns(users, weights, "msd"))

@@ -10,7 +10,7 @@ import pytest
 
 from matinee.evaluation.evaluator import METRICS
 from matinee.queries import cold_start, evaluation, metrics, models, ratings, serving, streams
-from tests.brute_force import World, latest, mean, preferences_of, prediction_metrics, rows_of
+from tests.brute_force import World, latest, mean, prediction_metrics, preferences_of, rows_of
 from tests.helpers import assert_same_lists, lists_by, movies_of
 
 
@@ -130,8 +130,9 @@ def test_list_checks(result, world, served):
 
 
 def test_list_metrics_with_tfidf(result, odd_dir, world, served):
+    ignored = "", "(no genres listed)"
     terms = {
-        movie: Counter(term for term in map(str.strip, text.lower().split("|")) if term not in ("", "(no genres listed)"))
+        movie: Counter(term for term in map(str.strip, text.lower().split("|")) if term not in ignored)
         for movie, _, text in rows_of(odd_dir, "movies")
     }
     frequency, vectors = Counter(term for own in terms.values() for term in own), {}
@@ -216,7 +217,7 @@ def test_one_fit_both_measures_and_answers(result, odd_dir, world):
 
 def test_the_export_from_raw_files_fills_every_template_row(prepare, inputs, odd_dir):
     export, delivery = prepare()(serving.raw_to_submission), inputs.delivery()
-    world = World(latest(delivery.ratings.collect()), {}, delivery.movies.select("movie_id", "title", "genres").collect())
+    world = World(latest(delivery.ratings.collect()), {}, [movie[:3] for movie in delivery.movies.collect()])
     template, lists = dict(rows_of(odd_dir, "target_users")), lists_by(export, "line_no")
     for line, user in template.items():
         unseen = world.titles.keys() - world.seen(user)

@@ -16,6 +16,7 @@ from matinee.sources.filesystem import create_run_folder, temporary_folder
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
+_open_workspaces: dict[SparkSession, list[str]] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _job: ContextVar[str | None] = ContextVar("scratch_job", default=None)
@@ -56,13 +57,8 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     block gets a function that works like :func:`materialize` for the results that must outlast it.
     """
     folder = scratch_path(spark, purpose)
-    previous = spark.conf.get(_SHUFFLE_CLEANUP_KEY)
-    spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
-    try:
-        with scratch_scope(spark):
-            yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", spark)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_KEY, previous)
+    with scratch_scope(spark), _removing_shuffle_files(spark):
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", spark)
 
 
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
@@ -95,6 +91,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _removing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Blocks may overlap in any order; the last one to end restores the session's own setting."""
+    with _lock:
+        _open_workspaces.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_KEY))
+        spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_KEY, _open_workspaces[spark].pop())
+
+
 def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

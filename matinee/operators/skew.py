@@ -37,15 +37,24 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: str | None = None,
 ) -> DataFrame:
-    """Join with a ``lookup`` of any size that has few rows per key; ``rows`` is read twice.
+    """Join with a ``lookup`` of any size that has few rows per key.
 
-    Each row of the lookup is copied only to the salts that its key uses.
+    Each row of the lookup is copied only to the salts that its key uses. Finding those takes a second pass
+    over ``rows``, unless the lookup brings the :func:`used_salts` along in the column ``salts``.
     """
     rows = salted(rows, spread_by)
-    copies = per_used_salt(lookup.join(rows.groupBy(*keys).agg(used_salts()), list(keys)))
-    return _join_on_salt(rows, copies, keys, how)
+    if salts is None:
+        lookup = lookup.join(rows.groupBy(*keys).agg(used_salts()), list(keys))
+    else:
+        lookup = lookup.withColumn("_salts", F.col(salts))
+    return _join_on_salt(rows, per_used_salt(lookup), keys, how)
 
 
 def with_group_stats(

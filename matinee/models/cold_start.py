@@ -106,12 +106,15 @@ class ColdStartRanker:
         a sorted set of lower-case genres.
         """
         require_choice("strategy", strategy, STRATEGIES)
+        boosted = strategy == BLENDED and "preferences" in requests.columns
         if strategy == COVERAGE:
             requests, rank = requests.drop("preferences"), self._cover_genres
         else:
-            rank = self._blend_with_boost if "preferences" in requests.columns else self._blend
+            rank = self._blend_with_boost if boosted else self._blend
         (requests, cases), _ = concurrently(
-            self.ratings.spark, lambda: self._into_cases(requests), lambda: self.movies_for(strategy)
+            self.ratings.spark,
+            lambda: self._into_cases(requests),
+            lambda: self._shelves if boosted else self.movies_for(strategy),
         )
         lists = rank(cases.select("case_id", "top_n", "depth", "case.*"))
         lists = per_used_salt(lists.join(cases.drop("top_n", "depth"), "case_id"))
@@ -196,8 +199,9 @@ class ColdStartRanker:
         among the entries found are those of all candidates.
         """
         members = self._shelves.table.select("shelf", F.explode("genre_keys").alias("genre"))
-        tastes = self._tastes(cases, members)
-        depth = tastes.agg(F.max("depth")).first()[0] or 1
+        tastes, (depth,) = concurrently(
+            self.ratings.spark, lambda: self._tastes(cases, members), cases.selectExpr("coalesce(max(depth), 1)").first
+        )
         lanes = self._movie_lanes(_shelf_lanes(tastes, members, self._shelves.memberships), depth)
         cases = cases.join(tastes.select("preferences", "taste"), "preferences")
         cases = cases.withColumn("has_preferences", F.size("preferences") > 0)

@@ -46,10 +46,11 @@ class HybridModel(Recommender):
         profiles = movies.groupBy("profile", "terms").agg(F.count("*").alias("movies"))
         profiles = profiles.select("profile", "movies", F.inline_outer("terms"))
         extent = profiles.selectExpr("count(*)", "count(DISTINCT key)", "max(octet_length(feature)) DIV 8")
-        (profile_rows, feature_count, name_words), _ = concurrently(ratings.spark, extent.first, lambda: catalog.size)
+        (profile_rows, feature_count, name_words), _ = concurrently(
+            ratings.spark, extent.first, lambda: require_rated_movie(ratings.movies, catalog)
+        )
         if feature_count == 0:
             raise DataCheckError("the movies have no genre or year feature")
-        require_rated_movie(ratings.movies, catalog)
 
         layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
         examples = lookup_join(ratings.rows, movies.drop("terms"), "movie_id", ["user_id"], catalog.size)

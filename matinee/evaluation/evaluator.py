@@ -19,7 +19,7 @@ from matinee.models.router import Router, requests_of
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.session import concurrently
-from matinee.sources.scratch import materialize, stored_property
+from matinee.sources.scratch import collected, materialize, stored_property
 from matinee.validation import require_choice, require_columns
 
 METRICS = PREDICTION_METRICS + LIST_METRICS
@@ -97,7 +97,7 @@ class Evaluator:
         predictions = materialize(predictions.select(columns), "predictions")
         errors = error_metrics(predictions, keys, rmse(F.lit(self.train.mean)).alias("mean_rmse"))
         rankings = self._rankings(predictions, keys)
-        return materialize(errors.join(rankings, list(keys)), "prediction-metrics")
+        return _computed(errors.join(rankings, list(keys)), keys)
 
     def measure_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the list metrics per key."""
@@ -105,7 +105,7 @@ class Evaluator:
 
     def _measure_stored_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
         genres = self.genre_space.metrics(lists, keys, self.train.rows)
-        return materialize(popularity_metrics(lists, keys, self.train).join(genres, list(keys)), "list-metrics")
+        return _computed(popularity_metrics(lists, keys, self.train).join(genres, list(keys)), keys)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         """Store rows, and meanwhile get the genre vectors ready."""
@@ -141,6 +141,10 @@ class Evaluator:
         return self.train.spark.range(0, len(model.variants), numPartitions=1).selectExpr("int(id) AS variant")
 
 
+def _computed(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return collected(metrics) if list(keys) == _VARIANT else materialize(metrics, "metrics")
+
+
 def with_list_metrics(rows: DataFrame, of_lists: DataFrame) -> DataFrame:
     """Add list metrics by the shared columns; without lists nothing is alike, so diversity is 1."""
     keys = [name for name in rows.columns if name in of_lists.columns]

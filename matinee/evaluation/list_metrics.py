@@ -1,6 +1,7 @@
 """Metrics beyond accuracy, of lists ``user_id, movie_ids`` with one list per user and value of the keys."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from matinee.functions import arrays
 from matinee.functions.numeric import ratio
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import PAIR, RatingSet
+from matinee.operators.skew import lookup_join
 from matinee.session import broadcast_limit, shuffled, spread
 
 LIST_METRICS = (
@@ -107,20 +109,19 @@ class GenreSpace:
         length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("movie_id")))
         units = self._catalog.genre_features.select("movie_id", "feature", (weight / length).alias("weight"))
         entries = self._catalog.restrict(lists.select(*owner, F.explode("movie_ids").alias("movie_id")))
+        with_units = partial(lookup_join, lookup=units, keys="movie_id", spread_by=["user_id"], size=units.count())
 
         # Over all ordered pairs, the products of a feature's weights add up to (sum)**2 - sum of squares.
         cosines = (
-            entries.join(units, "movie_id")
+            with_units(entries)
             .groupBy(*owner, "feature")
             .agg((F.sum(weight) * F.sum(weight) - F.sum(weight * weight)).alias("products"))
             .groupBy(owner)
             .agg(F.sum("products").alias("cosines"))
         )
-        rated = history.join(units, "movie_id").selectExpr("user_id", "feature", "movie_id AS rated", "weight AS other")
+        rated = with_units(history).selectExpr("user_id", "feature", "movie_id AS rated", "weight AS other")
         nearest = (
-            entries.select(PAIR)
-            .distinct()
-            .join(units, "movie_id")
+            with_units(entries.select(PAIR).distinct())
             .join(rated, ["user_id", "feature"])
             .groupBy(*PAIR, "rated")
             .agg(F.sum(weight * F.col("other")).alias("cosine"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ratings import RatingSet, with_history_size
-from matinee.session import broadcast_if_small, group_limit, spread
+from matinee.operators.skew import lookup_join
+from matinee.session import group_limit, spread
 from matinee.sources.scratch import materialize
 from matinee.validation import DataCheckError, require_positive
 
@@ -27,10 +28,8 @@ def fit_biases(
     parts = F.ceil(F.col("history_size") / group_limit(ratings.spark))
 
     def best_user_biases(rows: DataFrame, movies: DataFrame) -> DataFrame:
-        biases = broadcast_if_small(movies.select("movie_id", "bias"), ratings.movie_count)
-        return rows.join(biases, "movie_id").groupBy("user_id").agg(
-            F.count("*").alias("history_size"), best_bias.alias("bias")
-        )
+        biased = lookup_join(rows, movies.select("movie_id", "bias"), "movie_id", ["user_id"], ratings.movie_count)
+        return biased.groupBy("user_id").agg(F.count("*").alias("history_size"), best_bias.alias("bias"))
 
     rows = with_history_size(ratings.rows, ratings.rows).withColumn("part", F.pmod(F.xxhash64("movie_id"), parts))
     rows = spread(rows.drop("history_size"), *_SHARE).sortWithinPartitions(_SHARE).persist()

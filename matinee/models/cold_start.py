@@ -22,7 +22,7 @@ from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import number_rows, top_per_group
 from matinee.operators.ratings import PAIR, RatingSet
 from matinee.operators.skew import SALT, lookup_join, per_used_salt, salted, used_salts
-from matinee.session import broadcast_if_small, concurrently, shuffled, spread
+from matinee.session import concurrently, shuffled, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice
 
@@ -170,12 +170,13 @@ class ColdStartRanker:
             cases.selectExpr("coalesce(max(depth), 1)").first,
             lanes.selectExpr("count(*)", "coalesce(max(octet_length(lane)), 0)").first,
         )
-        lanes = broadcast_if_small(top_per_group(lanes, ["lane"], order, depth, "position"), size, 6 + name_bytes // 8)
+        lanes = top_per_group(lanes, ["lane"], order, depth, "position")
 
         lane = F.col("lane")
         # The most popular candidate is always picked, so a list of one needs no other lane.
         may_be_picked = (F.col("top_n") > 1) & ((lane == _WITHOUT_GENRE) | F.expr("position <= excluded + 1"))
-        entries = _positions(cases).join(lanes, "position").where((lane == _ALL_MOVIES) | may_be_picked)
+        entries = lookup_join(_positions(cases), lanes, "position", ["case_id"], size, 6 + name_bytes // 8)
+        entries = entries.where((lane == _ALL_MOVIES) | may_be_picked)
         leads = F.row_number().over(Window.partitionBy("case_id", "lane").orderBy("position")) == 1
         candidates = (
             self._not_excluded(entries, cases)
@@ -189,7 +190,7 @@ class ColdStartRanker:
     def _blend(self, cases: DataFrame) -> DataFrame:
         """Without preferences the overall order is the only lane."""
         lane = self.ranking.selectExpr("overall AS position", "movie_id", "combined_score AS score")
-        entries = _positions(cases).join(broadcast_if_small(lane, self.catalog.size, 3), "position")
+        entries = lookup_join(_positions(cases), lane, "position", ["case_id"], self.catalog.size, 3)
         return rank_into_lists(self._not_excluded(entries, cases), ["case_id"], ["position"])
 
     def _blend_with_boost(self, cases: DataFrame) -> DataFrame:
@@ -206,8 +207,8 @@ class ColdStartRanker:
         cases = cases.join(tastes.select("preferences", "taste"), "preferences")
         cases = cases.withColumn("has_preferences", F.size("preferences") > 0)
         entries = _positions(cases).join(shuffled(lanes), ["taste", "position"])
-        movies = broadcast_if_small(self.ranking.drop("genres"), self.catalog.size, 6)
-        candidates = self._not_excluded(entries.join(movies, "overall"), cases)
+        entries = lookup_join(entries, self.ranking.drop("genres"), "overall", ["case_id"], self.catalog.size, 6)
+        candidates = self._not_excluded(entries, cases)
 
         case, overlap, base = Window.partitionBy("case_id"), F.col("overlap"), F.col("combined_score")
         boost = min_max(overlap, F.min(overlap).over(case), F.max(overlap).over(case), constant=1.0)

@@ -21,7 +21,7 @@ from matinee.operators.catalog import Catalog, require_rated_movie
 from matinee.operators.ratings import RatingSet
 from matinee.operators.skew import lookup_join, salted_join
 from matinee.session import concurrently, fits_broadcast, spread
-from matinee.sources.scratch import materialize, stored_property
+from matinee.sources.scratch import collected, materialize, stored_property
 from matinee.validation import DataCheckError
 
 _RATINGS_PER_BLOCK = 100_000
@@ -81,7 +81,7 @@ class HybridModel(Recommender):
             steady_sum(F.col(name)) / F.sum("support") for name in HybridBlock.summary_columns
         )
         line = line_columns(score, rating, square - score * score, product - score * rating)
-        return materialize(self._fit.users.groupBy("variant").agg(*line), "calibration")
+        return collected(self._fit.users.groupBy("variant").agg(*line))
 
     def parameters(self) -> DataFrame:
         """``variant, kind, name, support, bias, factors`` of every 'user' and 'feature'."""

@@ -15,7 +15,7 @@ from matinee.functions.arrays import Batch
 from matinee.functions.numeric import NEGLIGIBLE, RatingScale, dot
 from matinee.models import selection
 from matinee.models.shards import MovieShards, in_every_shard, shard_of, shards_needed
-from matinee.session import broadcast_if_small
+from matinee.operators.skew import lookup_join
 from matinee.sources.scratch import stored_property
 
 UNBOUNDED = RatingScale(float("-inf"), float("inf"))
@@ -58,20 +58,16 @@ class LatentSpace:
             table.selectExpr("variant", f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
             for side, table in (("user", self.users), ("movie", self.movies))
         )
-        movies = broadcast_if_small(movies, self.movie_count * len(self.widths), max(self.widths))
+        extent = self.movie_count * len(self.widths), max(self.widths)
         variants = F.expr(f"if(variant IS NULL, sequence(0, {len(self.widths) - 1}), array(variant))")
         terms = [F.col("user_bias"), F.col("movie_bias"), dot("user_factors", "movie_factors")]
-        return (
-            pairs.join(users, "user_id", "left")
-            .withColumn("variant", F.explode(variants))
-            .join(movies, ["variant", "movie_id"], "left")
-            .select(
-                "variant",
-                *pairs.columns,
-                sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.offset)).alias("score"),
-                F.col("user_bias").isNotNull().alias("known_user"),
-                F.col("movie_bias").isNotNull().alias("known_movie"),
-            )
+        asked = pairs.join(users, "user_id", "left").withColumn("variant", F.explode(variants))
+        return lookup_join(asked, movies, ["variant", "movie_id"], ["user_id"], *extent, "left").select(
+            "variant",
+            *pairs.columns,
+            sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.offset)).alias("score"),
+            F.col("user_bias").isNotNull().alias("known_user"),
+            F.col("movie_bias").isNotNull().alias("known_movie"),
         )
 
     def recommend(self, users: DataFrame, tolerance: float = 0.0) -> DataFrame:

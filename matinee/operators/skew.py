@@ -19,7 +19,7 @@ _SALTS = 63
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    keys: str | Sequence[str],
     spread_by: Sequence[str],
     size: int,
     numbers_per_row: int = 2,
@@ -30,10 +30,11 @@ def lookup_join(
     The lookup is broadcast if it fits, and otherwise copied to every salt. ``how`` is an inner join or one
     of the left joins.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup.sparkSession, size, numbers_per_row):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), keys, how)
     copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return _join_on_salt(salted(rows, spread_by), copies, [key], how)
+    return _join_on_salt(salted(rows, spread_by), copies, keys, how)
 
 
 def salted_join(

@@ -71,6 +71,11 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     return _stored(rows, scratch_path(spark, purpose), spark)
 
 
+def collected(rows: DataFrame) -> DataFrame:
+    """Compute a result once that has one row per setting of a model, and so is not worth a scratch table."""
+    return rows.sparkSession.createDataFrame(rows.toArrow())
+
+
 class stored_property(cached_property):
     """A cached property that concurrent steps compute only once, and whose tables last as long as the job."""
 

@@ -27,9 +27,9 @@ from matinee.functions.numeric import draw
 from matinee.llm.components import connected_components
 from matinee.llm.documents import KEY, keep_listed, key_columns, texts
 from matinee.llm.shingles import ShingleOrder, overlap, shingle_sets
-from matinee.llm.tasks import as_bytes, map_rows, small_batches
+from matinee.llm.tasks import as_bytes, map_rows, small_batches, tasks_like
 from matinee.operators.skew import salted_join, with_group_stats
-from matinee.session import broadcast_if_small, files_for, parallelism, spread
+from matinee.session import broadcast_if_small, parallelism, spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive, require_share
 
@@ -78,8 +78,7 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
     corpus = texts(documents, *key_columns()).withColumn("text", F.col("text").cast("binary"))
     with workspace(documents.sparkSession, "near-duplicates") as keep:
         sets = materialize(_prefixes(corpus, settings).withColumn("serial", F.monotonically_increasing_id()), "sets")
-        files = files_for(sets)
-        join = _GroupJoin(corpus, settings, files)
+        join = _GroupJoin(corpus, settings, tasks_like(sets))
 
         rows = with_group_stats(sets.drop("prefix"), ["set_hash"], [F.min("serial").alias("node")], ["serial"])
         rows = join.store(rows.withColumn("node", F.expr("if(size = 0, serial, node)")), "nodes")
@@ -94,7 +93,7 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "serial")).alias("first")
         classes = with_group_stats(placed, ["component"], [first, F.count("*").alias("component_size")], ["serial"])
         return keep(
-            classes.coalesce(files).select(
+            classes.coalesce(join.tasks).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.col("first.doc_id").alias("component_id"),
@@ -169,10 +168,10 @@ class _GroupJoin:
 
     corpus: DataFrame
     settings: JaccardSettings
-    files: int
+    tasks: int
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        return materialize(rows.coalesce(self.files), purpose)
+        return materialize(rows.coalesce(self.tasks), purpose)
 
     def connect(self, nodes: DataFrame, postings: DataFrame) -> DataFrame:
         """The nodes with their final components."""
@@ -241,7 +240,7 @@ class _GroupJoin:
         n_pairs, shingles = pairs.agg(F.count("*"), F.sum("shingles")).first()
         if not n_pairs:
             return nodes
-        roots = connected_components(self._verified(pairs, nodes, n_pairs, shingles), self.files)
+        roots = connected_components(self._verified(pairs, nodes, n_pairs, shingles), self.tasks)
         merged = salted_join(nodes, roots.toDF("component", "root"), ["component"], ["node"], "left")
         return self.store(merged.withColumn("component", F.coalesce("root", "component")).drop("root"), "groups")
 

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from matinee.llm.documents import KEY, boxed, key_columns, text_or_empty, texts
 from matinee.llm.lempel_ziv import Reference, anchored_blocks
-from matinee.llm.tasks import as_bytes, map_rows, small_batches
+from matinee.llm.tasks import as_bytes, map_rows, small_batches, tasks_like
 from matinee.llm.words import Words
 from matinee.operators.skew import with_group_stats
-from matinee.session import files_for, spread
+from matinee.session import spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive
 
@@ -48,15 +48,15 @@ def duplicate_spans(
     keyed = texts(documents, *key_columns()).select(*KEY, F.col("text").cast("binary"))
     with workspace(documents.sparkSession, "duplicate-spans") as keep:
         index = materialize(_block_index(keyed, window), "block-index")
-        files = files_for(index)
-        wanted = materialize(_blocks_with_shared_anchors(index, blocks_per_task).coalesce(files), "shared-blocks")
+        tasks = tasks_like(index)
+        wanted = materialize(_blocks_with_shared_anchors(index, blocks_per_task).coalesce(tasks), "shared-blocks")
         blocks = map_rows(keyed.join(wanted, KEY), _cut_out, _BLOCK_SCHEMA)
-        parsed = materialize(_parse(blocks, window, files), "factors")
+        parsed = materialize(_parse(blocks, window, tasks), "factors")
         is_factor = F.col("text").isNull()
         passed_on = parsed.where(~is_factor).select(
             F.xxhash64("text").alias("anchor"), F.lit(0).alias("part"), F.lit(False), *KEY, "start", "text"
         )
-        return keep(parsed.where(is_factor).union(_parse(passed_on, window, files)).drop("text"))
+        return keep(parsed.where(is_factor).union(_parse(passed_on, window, tasks)).drop("text"))
 
 
 def remove_duplicate_spans(

@@ -24,6 +24,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def tasks_like(stored: DataFrame) -> int:
+    """As many tasks as wrote a table, or one per core: enough for results of its size, without tiny files."""
+    return max(len(stored._jdf.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
     """Broadcast ``data`` of a fixed size; the function returned builds an object from it once per worker."""
     shared = spark.sparkContext.broadcast({"data": data})

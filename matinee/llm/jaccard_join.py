@@ -28,8 +28,8 @@ from matinee.llm.components import connected_components
 from matinee.llm.documents import KEY, keep_listed, key_columns, texts
 from matinee.llm.shingles import ShingleOrder, overlap, shingle_sets
 from matinee.llm.tasks import as_bytes, map_rows, small_batches, tasks_like
-from matinee.operators.skew import salted_join, with_group_stats
-from matinee.session import broadcast_if_small, parallelism, spread
+from matinee.operators.skew import salted, salted_join, used_salts, with_group_stats
+from matinee.session import broadcast_if_small, group_limit, parallelism, spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive, require_share
 
@@ -40,7 +40,8 @@ _PIVOT_GROWTH = 32
 _SHINGLES_PER_TILE = 4_000_000
 _TILES_PER_TASK = 4
 
-_POSTING = ["token", "group", "size", "n_nodes", "rest", "reach"]
+_GROUP = ["group", "size", "n_nodes", "group_salts"]
+_POSTING = ["token", *_GROUP, "rest", "reach"]
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,9 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
 
         rows = with_group_stats(sets.drop("prefix"), ["set_hash"], [F.min("serial").alias("node")], ["serial"])
         rows = join.store(rows.withColumn("node", F.expr("if(size = 0, serial, node)")), "nodes")
-        stats = [F.min("node").alias("group"), F.count("*").alias("n_nodes")]
+        stats = [F.min("node").alias("group"), F.count("*").alias("n_nodes"), used_salts().alias("group_salts")]
         nodes = with_group_stats(rows.where("serial = node AND size > 0"), ["prefix_hash"], stats, ["node"])
-        nodes = join.store(nodes.select("node", "group", "n_nodes", *KEY, F.col("node").alias("component")), "groups")
+        nodes = join.store(nodes.select("node", *_GROUP, *KEY, F.col("node").alias("component")), "groups")
         linked = join.connect(nodes, join.store(_shared_postings(sets, nodes), "postings"))
 
         moved = linked.where("component != node").select("node", "component")
@@ -134,20 +135,20 @@ def _prefixes(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``token, group, size, n_nodes`` for the prefix tokens of several nodes, with two bounds on an overlap.
+    """Each group once per prefix ``token`` that several nodes have, with two bounds on an overlap.
 
     ``rest`` counts the set's shingles from the token on. ``reach`` is its size less the prefix tokens that
     it shares with nobody. Tokens of exactly the same groups give the same pairs and are merged into one.
     """
-    groups = nodes.where("node = group").select("group", "n_nodes")
+    groups = nodes.where("node = group").select(_GROUP)
     postings = (
-        sets.select(F.col("serial").alias("group"), "size", "prefix", "n_cold")
+        sets.select(F.col("serial").alias("group"), "prefix", "n_cold")
         .join(groups, "group")
         .withColumn("suffix", F.col("size") - F.size("prefix"))
-        .select("group", "size", "n_nodes", "suffix", "n_cold", F.posexplode("prefix").alias("position", "token"))
+        .select(*_GROUP, "suffix", "n_cold", F.posexplode("prefix").alias("position", "token"))
         # A hot token is taken to be shared, so its postings need not meet.
         .withColumn("apart", F.when(F.col("position") >= F.col("n_cold"), F.col("group")))
-        .select("token", "apart", "group", "size", "n_nodes", "suffix", F.expr("size - position").alias("rest"))
+        .select("token", "apart", *_GROUP, "suffix", F.expr("size - position").alias("rest"))
     )
     is_hot, own = F.col("apart").isNotNull(), F.xxhash64("group")
     return (
@@ -155,7 +156,7 @@ def _shared_postings(sets: DataFrame, nodes: DataFrame) -> DataFrame:
         .withColumn("holders", F.bit_xor(own).over(Window.partitionBy("token", "apart")))
         .where(is_hot | (F.col("holders") != own) | (F.col("n_nodes") > 1))
         .repartition("group")
-        .groupBy("group", "size", "n_nodes", "suffix", F.expr("if(apart IS NULL, holders, token)").alias("token"))
+        .groupBy(*_GROUP, "suffix", F.expr("if(apart IS NULL, holders, token)").alias("token"))
         .agg(F.max("rest").alias("rest"), F.count("*").alias("merged"))
         .withColumn("reach", F.col("suffix") + F.sum("merged").over(Window.partitionBy("group")))
         .select(_POSTING)
@@ -198,8 +199,10 @@ class _GroupJoin:
         """
         earliness = F.col("size") - F.col("rest") + _lot("group")
         tokens = (
-            postings.groupBy("token", "main")
+            salted(postings, ["group"])
+            .groupBy("token", "main")
             .agg(
+                used_salts().alias("token_salts"),
                 F.sum("n_main").alias("inside"),
                 F.sum("n_nodes").alias("total"),
                 F.min("size").alias("smallest"),
@@ -208,6 +211,7 @@ class _GroupJoin:
             )
             .groupBy("token")
             .agg(
+                F.bit_or("token_salts").alias("token_salts"),
                 F.max_by("main", F.col("inside") + _lot("main")).alias("major"),
                 F.sum("total").alias("total"),
                 (F.sum("total") - F.max("inside")).alias("outsiders"),
@@ -217,30 +221,30 @@ class _GroupJoin:
             .where("outsiders > 0")
         )
         has_chance = self.settings.links(F.col("rest"), F.col("size"), F.col("smallest"))
-        return salted_join(postings, tokens, ["token"], ["group"]).where(has_chance)
+        return _by_token(postings, tokens).where(has_chance)
 
     def _candidate_pairs(self, unsettled: DataFrame, pivots: DataFrame, nodes: DataFrame) -> DataFrame:
         """Filter the groups that share a token with a pivot, then expand them into their nodes."""
         described = ("node", "component", "size", "rest", "reach")
-        probes = pivots.select("token", *(F.col(name).alias(f"pivot_{name}") for name in described))
+        probes = pivots.select("token", "token_salts", *(F.col(name).alias(f"pivot_{name}") for name in described))
         # From their first common token on, two sets share no more than either has left. And the set whose
         # prefix ends first shares no token of that prefix unless it is in the other's prefix too.
         most_common = F.least("rest", "pivot_rest", F.greatest("reach", "pivot_reach"))
         group_pairs = (
-            salted_join(unsettled, probes, ["token"], ["group"])
+            _by_token(unsettled.drop("token_salts"), probes)
             .where(self.settings.links(most_common, F.col("size"), F.col("pivot_size")))
             .where("main != pivot_component OR n_main < n_nodes")
-            .select("group", "pivot_node", "pivot_component", F.expr("size + pivot_size").alias("shingles"))
+            .selectExpr("group", "group_salts", "pivot_node", "pivot_component", "size + pivot_size AS shingles")
             .distinct()
         )
-        expanded = salted_join(nodes.select("group", "node", "component"), group_pairs, ["group"], ["node"])
-        return expanded.where("component != pivot_component").drop("group")
+        return _expanded(group_pairs, nodes).where("component != pivot_component").drop("group", "group_salts")
 
     def _merge_linked(self, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         n_pairs, shingles = pairs.agg(F.count("*"), F.sum("shingles")).first()
         if not n_pairs:
             return nodes
-        roots = connected_components(self._verified(pairs, nodes, n_pairs, shingles), self.tasks)
+        links = self._verified(pairs, nodes, n_pairs, shingles)
+        roots = connected_components(links, tasks=1 + n_pairs // group_limit(pairs.sparkSession))
         merged = salted_join(nodes, roots.toDF("component", "root"), ["component"], ["node"], "left")
         return self.store(merged.withColumn("component", F.coalesce("root", "component")).drop("root"), "groups")
 
@@ -276,6 +280,15 @@ def _verify_tiles(settings: JaccardSettings, rows: Iterator[tuple]) -> Iterator[
         yield from edges
 
 
+def _by_token(postings: DataFrame, per_token: DataFrame) -> DataFrame:
+    return salted_join(postings, per_token, ["token"], ["group"], salts="token_salts")
+
+
+def _expanded(per_group: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows once for each ``node`` of their group, with its ``component``."""
+    return salted_join(nodes.select("group", "node", "component"), per_group, ["group"], ["node"], salts="group_salts")
+
+
 def _main_components(nodes: DataFrame) -> DataFrame:
     """Per group the ``main`` component, which holds ``n_main`` of its nodes and no fewer than any other."""
     main = F.max_by("component", F.col("count") + _lot("component")).alias("main")
@@ -285,7 +298,7 @@ def _main_components(nodes: DataFrame) -> DataFrame:
 def _sampled_outsiders(unsettled: DataFrame, nodes: DataFrame, wanted: int) -> DataFrame:
     """About ``wanted`` pivots per token. A node draws one lot for all its tokens, so their pairs coincide."""
     mixed = unsettled.where("main != major OR n_main < n_nodes")
-    return salted_join(nodes.select("group", "node", "component"), mixed, ["group"], ["node"]).where(
+    return _expanded(mixed, nodes).where(
         (F.col("component") != F.col("major")) & (_lot("node") * F.col("outsiders") < wanted)
     )
 

@@ -153,7 +153,8 @@ def _removal(text: Column, spans: Column) -> Column:
         ]
         return pa.array(rows, result)
 
-    return without_spans(text.cast("binary"), spans)
+    # Marked so only to keep Spark from running it a second time for a filter on its result.
+    return without_spans.asNondeterministic()(text.cast("binary"), spans)
 
 
 def _without(text: bytes, starts_and_lengths: np.ndarray) -> tuple[int, int, bytes]:

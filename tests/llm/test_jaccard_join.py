@@ -5,8 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from matinee.llm import components, jaccard_join
-from matinee.llm.jaccard_join import JaccardSettings, near_duplicates
+from matinee.llm import components, group_join
+from matinee.llm.jaccard_join import JaccardSettings, near_duplicates, similar_pairs
 from tests.helpers import configured, frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
 
@@ -39,13 +39,13 @@ def edited(text, seed, edits):
 @pytest.fixture
 def verified_pairs(monkeypatch):
     """The number of pairs that each pass verifies."""
-    counts, verified = [], jaccard_join._GroupJoin._verified
+    counts, verified = [], group_join.GroupJoin._verified
 
     def counting(join, pairs, *arguments):
         counts.append(pairs.count())
         return verified(join, pairs, *arguments)
 
-    monkeypatch.setattr(jaccard_join._GroupJoin, "_verified", counting)
+    monkeypatch.setattr(group_join.GroupJoin, "_verified", counting)
     return counts
 
 
@@ -67,7 +67,7 @@ def test_planted_copies_chains_and_borderline_pairs(spark):
 
 
 def test_tokens_that_one_pivot_cannot_settle_lose_no_link(spark, monkeypatch, verified_pairs):
-    monkeypatch.setattr(jaccard_join, "_PIVOT_GROWTH", 8)
+    monkeypatch.setattr(group_join, "_PIVOT_GROWTH", 8)
     rng = random.Random(7)
     rows = [(doc_id, " ".join(rng.sample("abcdefghijklmn", rng.randrange(5, 10)))) for doc_id in range(150)]
     result = near_duplicates(documents(spark, rows), JaccardSettings(width=1, percent=75)).collect()
@@ -75,6 +75,17 @@ def test_tokens_that_one_pivot_cannot_settle_lose_no_link(spark, monkeypatch, ve
     assert len(verified_pairs) >= 3
 
 
+def test_the_full_join_has_every_link_between_different_sets(spark):
+    rng = random.Random(11)
+    sets = {doc_id: frozenset(rng.sample("abcdefghij", rng.randrange(9))) for doc_id in range(200)}
+    rows = [(doc_id, " ".join(letters)) for doc_id, letters in sets.items()]
+    first = {letters: doc_id for doc_id, letters in reversed(sets.items()) if letters}
+    pairs, members = similar_pairs(documents(spark, rows), JaccardSettings(width=1))
+    assert bag(members) == bag((doc_id, first[letters]) for doc_id, letters in sets.items() if letters)
+    linked = ((a, b) for a, b in combinations(first, 2) if 5 * len(a & b) >= 4 * len(a | b))
+    assert bag(pairs) == bag(sorted((first[a], first[b])) for a, b in linked)
+
+
 def test_a_large_class_costs_a_pair_per_member(spark, verified_pairs):
     base = prose("base", 300)
     rows = list(enumerate([base] * 500 + [edited(base, seed, 1 + seed % 3) for seed in range(1000)]))

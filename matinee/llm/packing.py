@@ -24,8 +24,9 @@ from matinee.validation import require_columns, require_positive
 
 SEQUENCE_TOKENS = 2048
 
-# Pieces of one length, above all the full ones, are ranked in this many independent parts.
-_RANK_PARTS = 1024
+# Pieces of one length, above all the full ones, are ranked in independent parts of bounded size.
+_FEWEST_PARTS = 1024
+_PIECES_PER_PART = 10_000
 
 _SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence"]
 
@@ -67,17 +68,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length, or
     null, is an error. Sequences are numbered from 0 and have no gaps. Every row gets a place of its own,
     repeated rows included, and pieces of equal length are dealt out by a hash of their ids. No pieces give
-    no sequences. The driver sees at most ``capacity`` counts.
+    no sequences. At most ``capacity`` counts are collected.
     """
     require_columns(pieces.columns, ["doc_id", "piece", "length"], "pieces")
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.col("length").cast("long"),
-            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_RANK_PARTS)).alias("part"),
-            F.struct("*").alias("row"),
-        ),
-        "pieces",
-    )
+    boxed = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("row"))
+    stored = materialize(boxed, "pieces")
     is_valid = F.col("length").between(1, capacity)
     histogram = dict(stored.groupBy(F.when(is_valid, F.col("length"))).count().collect())
     if None in histogram:
@@ -85,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity)))
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
-    return _ranked_by_length(stored).join(F.broadcast(slots), in_slot).select(
+    n_parts = max(_FEWEST_PARTS, max(histogram.values(), default=0) // _PIECES_PER_PART)
+    return _ranked_by_length(stored, n_parts).join(F.broadcast(slots), in_slot).select(
         "row.*",
         F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
@@ -106,7 +102,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_length(stored: DataFrame) -> DataFrame:
+def _ranked_by_length(stored: DataFrame, n_parts: int) -> DataFrame:
+    stored = stored.withColumn("part", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(n_parts)))
     up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     base = (up_to_part - F.col("count")).alias("base")
     parts = stored.groupBy("length", "part").count().select("length", "part", base)

@@ -7,8 +7,8 @@ this unbiased risk while keeping the estimate from going negative, which would b
 best-scoring bin (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
 
 No document is left out of training. Spark sums the corpus up in the cells of a fixed grid over the
-features, within which the model is linear, and the risk is taken over the cells' counts and means. The
-driver sees at most 4 ** 9 cells, whatever the size of the corpus.
+features, within which the model is linear, and the risk is taken over the cells' counts and means. At
+most 4 ** 9 cells are collected, whatever the size of the corpus.
 """
 
 from collections.abc import Callable

@@ -5,13 +5,13 @@
 2. The blocks of an anchor meet in a task, where each is factored greedily against all of them
    (:mod:`matinee.llm.lempel_ziv`). Factors of at least a window's length are the duplicate spans.
 3. An anchor with too many blocks for one task, as in boilerplate, is split into parts. Each part passes its
-   distinct windows on to a second parse, in which they meet the equal windows of the other parts.
+   distinct windows on to a second pass, in which they meet the equal windows of the other parts.
 
 Hashes only decide where blocks meet. Factors rest on comparing the words themselves.
 """
 
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -53,10 +53,8 @@ def duplicate_spans(
         blocks = map_rows(keyed.join(wanted, KEY), _cut_out, _BLOCK_SCHEMA)
         parsed = materialize(_parse(blocks, window, tasks), "factors")
         is_factor = F.col("text").isNull()
-        passed_on = parsed.where(~is_factor).select(
-            F.xxhash64("text").alias("anchor"), F.lit(0).alias("part"), F.lit(False), *KEY, "start", "text"
-        )
-        return keep(parsed.where(is_factor).union(_parse(passed_on, window, tasks)).drop("text"))
+        across_parts = _match_windows(parsed.where(~is_factor), window, tasks)
+        return keep(parsed.where(is_factor).union(across_parts).drop("text"))
 
 
 def remove_duplicate_spans(
@@ -129,6 +127,21 @@ def _parse(blocks: DataFrame, window: int, tasks: int) -> DataFrame:
     return map_rows(ordered.coalesce(tasks), parse, _FACTOR_SCHEMA)
 
 
+def _match_windows(windows: DataFrame, window: int, tasks: int) -> DataFrame:
+    """A factor for each window that several parts have passed on. Equal windows stream by; none are held."""
+
+    def match(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, equal in groupby(rows, itemgetter(0)):
+            first, *second = islice(equal, 2)
+            pairs = chain(zip([first], second), zip(chain(second, equal), repeat(first)))
+            for (_, *place), (_, source_id, _, source_start) in pairs:
+                yield *place, window, source_id, source_start, None
+
+    hashed = windows.select("text", *KEY, "start", F.xxhash64("text").alias("hash"))
+    ordered = spread(hashed, "hash").sortWithinPartitions("hash", "text", *KEY, "start").drop("hash")
+    return map_rows(ordered.coalesce(tasks), match, _FACTOR_SCHEMA)
+
+
 def _with_removal(documents: DataFrame, window: int, blocks_per_task: int) -> DataFrame:
     """Each boxed document with ``n_words``, ``n_removed`` and, if it changes, the ``rest`` of its text."""
     factors = duplicate_spans(documents, window, blocks_per_task)

@@ -1,6 +1,5 @@
 """The Spark session, and the settings that the library reads from it."""
 
-import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -31,8 +30,6 @@ RECOMMENDED_SETTINGS = {
 # What a row of a broadcast join costs on top of its values.
 _HASH_ENTRY_BYTES = 64
 
-_FILE_BYTES = 32 * 2**20
-
 
 def build_session(app_name: str = "matinee") -> SparkSession:
     """Return the running session untouched, or start one with the :data:`RECOMMENDED_SETTINGS`."""
@@ -65,12 +62,6 @@ def file_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def files_for(table: DataFrame) -> int:
-    """How many files to write for a result no larger than a stored table: enough for all cores, yet no tiny ones."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(file_bytes(table) / _FILE_BYTES / cores))
-
-
 def shuffled(table: DataFrame) -> DataFrame:
     """Rule out a broadcast in the table's next join.
 

@@ -15,6 +15,8 @@ from matinee.functions.arrays import spans
 
 Built = TypeVar("Built")
 
+_ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8 * 2**20
 _SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -30,7 +32,13 @@ def tasks_like(stored: DataFrame) -> int:
 
 
 def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
-    """Broadcast ``data`` of a fixed size; the function returned builds an object from it once per worker."""
+    """Broadcast ``data`` of a fixed size; the function returned builds an object from it once per worker.
+
+    Such objects and their caches take much of a worker's memory, so this also makes Spark send smaller
+    Arrow batches, unless the session has a setting of its own.
+    """
+    if spark.conf.get(_ARROW_BATCH_KEY, None) is None:
+        spark.conf.set(_ARROW_BATCH_KEY, _ARROW_BATCH_BYTES)
     shared = spark.sparkContext.broadcast({"data": data})
 
     def built() -> Built:

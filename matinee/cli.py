@@ -184,7 +184,7 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_values(export_lists(router, template, options.output_dir, options.list_size, header=header).paths)
 
 
-@_command(_STUDY, ["models", "metric", "max-trials", *_MEASURING])
+@_command(_STUDY, ["models", "metric", "max-trials", "trials-at-once", *_MEASURING])
 def tune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search each model's grid of settings, continuing from any saved trials."""
     settings = _settings(SearchSettings, options)

@@ -75,7 +75,7 @@ def test_export_fills_the_template_under_its_own_header(folder, fitted_on, input
 
 
 def test_tune_saves_the_best_result(folder, fitted_on, tmp_path, capsys):
-    options = {"models": "knn", "metric": "novelty_at_k", "max_trials": 2, "output_dir": tmp_path}
+    options = {"models": "knn", "metric": "novelty_at_k", "max_trials": 2, "trials_at_once": 2, "output_dir": tmp_path}
     assert run("tune", **fitted_on, validation=folder / "validation", **options) == 0
     assert '"neighbors":60' in capsys.readouterr().out
     assert len(list(tmp_path.glob("knn/best_result/*.json"))) == 1
@@ -86,6 +86,12 @@ def test_merge_starts_a_store(folder, tmp_path, capsys):
     assert capsys.readouterr().out.count("inserted") == 2
 
 
+def test_a_delivery_updates_a_saved_neighbour_model(folder, inputs, tmp_path, capsys):
+    raw = {"movies": folder / "movies_raw", "ratings": folder / "ratings_raw"}
+    assert run("update-neighbors", **raw, train=folder / "train", store=tmp_path) == 0
+    assert capsys.readouterr().out.startswith(f"ratings: {inputs.delivery().ratings.count()}\n")
+
+
 def test_a_stream_catches_up_and_stops(inputs, world, tmp_path, capsys):
     inputs.table("ratings").write.parquet(str(tmp_path / "arrivals"))
     assert run("stream-users", arrivals=tmp_path / "arrivals", store=tmp_path / "store") == 0

@@ -48,7 +48,10 @@ class Evaluator:
         return GenreSpace(self.catalog)
 
     def evaluate(self, model: Recommender, holdout: DataFrame) -> DataFrame:
-        """Measure each ``variant`` of a model alone, on the ``list_users`` of the holdout whom it knows."""
+        """Measure each ``variant`` of a model alone, on the ``list_users`` of the holdout whom it knows.
+
+        The result is computed at once and needs no scratch table.
+        """
         holdout = self._stored(self._of_known_users(model, holdout))
         users = wanting(holdout, self.settings.list_size)
         return self._evaluate(model, holdout, lambda: model.recommend(users), "count(*) AS list_users")

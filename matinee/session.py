@@ -1,8 +1,10 @@
 """The Spark session, and the settings that the library reads from it."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import islice
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -88,5 +90,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit the Spark jobs of independent steps side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        running = [_submit(spark, pool, step) for step in steps]
         return [step.result() for step in running]
+
+
+def overlapping(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """Yield the results of independent steps in order, with up to ``at_once`` steps under way.
+
+    A failure keeps further steps from starting, and is raised after the results of those under way.
+    """
+    waiting, failure = iter(steps), None
+    with ThreadPoolExecutor(at_once) as pool:
+        running = deque(_submit(spark, pool, step) for step in islice(waiting, at_once))
+        while running:
+            oldest = running.popleft()
+            failure = failure or oldest.exception()
+            if failure is None:
+                running.extend(_submit(spark, pool, step) for step in islice(waiting, 1))
+            if oldest.exception() is None:
+                yield oldest.result()
+    if failure is not None:
+        raise failure
+
+
+def _submit(spark: SparkSession, pool: ThreadPoolExecutor, step: Callable[[], Any]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

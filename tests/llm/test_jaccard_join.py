@@ -7,6 +7,7 @@ import pytest
 
 from matinee.llm import components, group_join
 from matinee.llm.jaccard_join import JaccardSettings, near_duplicates, similar_pairs
+from matinee.session import BROADCAST_BYTES_KEY
 from tests.helpers import configured, frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
 
@@ -75,6 +76,13 @@ def test_tokens_that_one_pivot_cannot_settle_lose_no_link(spark, monkeypatch, ve
     assert len(verified_pairs) >= 3
 
 
+def test_candidates_beyond_the_broadcast_limit_fetch_their_texts_by_a_shuffle(spark):
+    rows = odd_rows() + [(100 + seed, edited(prose("base", 200), seed, seed % 7)) for seed in range(20)]
+    with configured(spark, {BROADCAST_BYTES_KEY: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = near_duplicates(documents(spark, rows)).collect()
+    assert bag(row[:4] for row in result) == brute_force(rows)
+
+
 def test_the_full_join_has_every_link_between_different_sets(spark):
     rng = random.Random(11)
     sets = {doc_id: frozenset(rng.sample("abcdefghij", rng.randrange(9))) for doc_id in range(200)}

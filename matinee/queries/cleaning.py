@@ -20,8 +20,10 @@ from matinee.plans.merging import RatingTable, merge_movies, merge_ratings, movi
 from matinee.queries.inputs import Inputs
 from matinee.session import concurrently
 from matinee.sources.csv import read_csv, read_ratings, read_raw_movies, read_raw_ratings
+from matinee.sources.scratch import job_scope, keeps_only_result
 
 
+@keeps_only_result
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw CSV field are missing, invalid and valid, before any cleaning."""
     movies_path, ratings_path = Inputs(spark, data_dir).as_csv("movies_raw", "ratings_raw")
@@ -35,10 +37,12 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw CSV files and return its one-row report."""
     inputs = Inputs(spark, data_dir)
-    saved = Delivery.from_files(spark, *inputs.as_csv("movies_raw", "ratings_raw")).save(inputs.output_dir())
+    with job_scope(spark):
+        saved = Delivery.from_files(spark, *inputs.as_csv("movies_raw", "ratings_raw")).save(inputs.output_dir())
     return spark.createDataFrame(pa.Table.from_pylist([asdict(saved.report)]))
 
 
+@keeps_only_result
 def clean_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict cleaning job does with the delivery under the standard limits and two harsher ones."""
     inputs = Inputs(spark, data_dir)

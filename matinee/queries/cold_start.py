@@ -15,7 +15,7 @@ from matinee.operators.ratings import RatingSet, current_ratings, movie_totals
 from matinee.plans.serving import new_user_list, with_genre_spread
 from matinee.queries.inputs import SERVED_LIST, Inputs
 from matinee.session import concurrently
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import keeps_only_result, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return blended_scores(_movie_totals(inputs), inputs.catalog()).drop("genres")
 
 
+@keeps_only_result
 def cold_start_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best unseen movies by blended score for every template user."""
     inputs = Inputs(spark, data_dir)
@@ -54,22 +55,26 @@ def cold_start_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_entries(lists.withColumnRenamed("request_id", "user_id"), "user_id")
 
 
+@keeps_only_result
 def cold_start_preferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended list for every request, boosted toward the genres that it names."""
     return _requested_lists(Inputs(spark, data_dir), BLENDED)
 
 
+@keeps_only_result
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity list for every request, with the movies that add a genre first."""
     return _requested_lists(Inputs(spark, data_dir), COVERAGE)
 
 
+@keeps_only_result
 def cold_start_genre_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity list of a brand-new user, with titles and the number of genres that it covers."""
     entries = new_user_list(Inputs(spark, data_dir).ranker(), COVERAGE)
     return with_genre_spread(entries.select("list_rank", "movie_id", "title", "genres", "score"))
 
 
+@keeps_only_result
 def raw_to_cold_start_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A brand-new user's list by each strategy, computed from the raw delivery alone."""
     delivery = Inputs(spark, data_dir).delivery()
@@ -93,12 +98,14 @@ def route_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions
 
 
+@keeps_only_result
 def injection_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each served list of a heavy user, the most popular new movie that would replace its last one."""
     inputs = Inputs(spark, data_dir)
     return injections(inputs.served_lists(), SERVED_LIST, inputs.ranker(), COVERAGE)
 
 
+@keeps_only_result
 def injection_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each served list of a heavy user, the best new movie for their favourite genres to end it with."""
     inputs = Inputs(spark, data_dir)

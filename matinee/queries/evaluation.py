@@ -14,7 +14,7 @@ from matinee.operators.ratings import current_ratings
 from matinee.plans.serving import evaluate_files, titled_lists
 from matinee.plans.studies import study_features, study_models, study_routing, tune_and_recommend
 from matinee.queries.inputs import Inputs
-from matinee.sources.scratch import job_scope
+from matinee.sources.scratch import job_scope, keeps_only_result
 
 
 def evaluate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,7 @@ def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluate(Inputs(spark, data_dir), "hybrid", "mean_rmse")
 
 
+@keeps_only_result
 def evaluate_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's titled list, beside the eleven metrics of the one item-neighbour fit that answered it."""
     inputs = Inputs(spark, data_dir)
@@ -43,6 +44,7 @@ def evaluate_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def evaluate_knn_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven metrics of the item-neighbour model alone, on the holdout users whom it knows."""
     inputs = Inputs(spark, data_dir)
@@ -51,6 +53,7 @@ def evaluate_knn_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("scored_rows", "list_users", *METRICS)
 
 
+@keeps_only_result
 def fallback_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list metrics of the two fallback strategies over all template users."""
     inputs = Inputs(spark, data_dir)
@@ -58,18 +61,21 @@ def fallback_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return compare_strategies(Evaluator(ranker.ratings, ranker.catalog), ranker, inputs.table("target_users"))
 
 
+@keeps_only_result
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models without routing: their eleven metrics and one overall score."""
     inputs = Inputs(spark, data_dir)
     return study_models(inputs.evaluator(), inputs.holdout(), inputs.output_dir())
 
 
+@keeps_only_result
 def routing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain against routed recommendation for two models, after a cohort of users has left training."""
     inputs = Inputs(spark, data_dir)
     return study_routing(current_ratings(inputs.table("ratings")), inputs.catalog(), inputs.output_dir())
 
 
+@keeps_only_result
 def routing_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric, what the fallback and an injection for every heavy user do to the item-neighbour model."""
     inputs = Inputs(spark, data_dir)
@@ -78,27 +84,32 @@ def routing_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing_deltas(compare_routing(evaluator, router, inputs.holdout()))
 
 
+@keeps_only_result
 def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feature-hybrid model's RMSE changes when it is refitted without each movie feature."""
     inputs = Inputs(spark, data_dir)
     return study_features(inputs.evaluator(), inputs.holdout(), inputs.output_dir())
 
 
+@keeps_only_result
 def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 18 item-neighbour settings with their metrics; the lowest RMSE is marked best."""
     return _search(Inputs(spark, data_dir), "knn").drop("scored_rows", "mean_rmse")
 
 
+@keeps_only_result
 def grid_search_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 16 matrix-factorisation settings with their metrics; the lowest RMSE is marked best."""
     return _search(Inputs(spark, data_dir), "factor").drop("scored_rows")
 
 
+@keeps_only_result
 def grid_search_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 108 feature-hybrid settings with their metrics; the lowest RMSE is marked best."""
     return _search(Inputs(spark, data_dir), "hybrid").drop("mean_rmse")
 
 
+@keeps_only_result
 def grid_search_best_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick search by NDCG over three settings of each model, read back from the saved result files."""
     inputs = Inputs(spark, data_dir)
@@ -116,6 +127,7 @@ def grid_search_best_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def grid_search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-neighbour search in two sittings: three trials first, then a new search that adds the rest."""
     inputs = Inputs(spark, data_dir)
@@ -125,6 +137,7 @@ def grid_search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.select("trial_index", "finished_in_run", "rmse_value", "mae_value", "ndcg_at_k", "is_best")
 
 
+@keeps_only_result
 def tuned_knn_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies per template user by the best item-neighbour setting, refitted on all ratings."""
     inputs = Inputs(spark, data_dir)

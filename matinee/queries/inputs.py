@@ -88,5 +88,5 @@ class Inputs:
         return arriving_files(self.spark, folder, name, files)
 
     def output_dir(self) -> str:
-        """A new folder for what a job saves."""
-        return scratch_path(self.spark, "output")
+        """A new folder for what a job saves; it outlasts the job's intermediate tables."""
+        return scratch_path(self.spark, "output", scoped=False)

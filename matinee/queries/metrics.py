@@ -10,6 +10,7 @@ from matinee.models.calibration import calibrate, fit_lines
 from matinee.operators.lists import audit_lists
 from matinee.operators.ratings import current_ratings
 from matinee.queries.inputs import MODEL, SERVED_LIST, Inputs
+from matinee.sources.scratch import keeps_only_result
 
 _DIVERSITY = ["intra_list_similarity_at_k", "diversity_at_k"]
 _SERENDIPITY = ["item_to_history_distance_at_k", "serendipity_at_k"]
@@ -40,11 +41,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def novelty_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model's lists reach beyond popular movies."""
     return _popularity(Inputs(spark, data_dir)).select(*MODEL, "entry_count", "novelty_at_k")
 
 
+@keeps_only_result
 def item_coverage_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rated movies that each model's lists reach."""
     coverage = _popularity(Inputs(spark, data_dir))
@@ -76,6 +79,7 @@ def list_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lists(inputs.served_lists(), SERVED_LIST, ratings, inputs.catalog())
 
 
+@keeps_only_result
 def evaluate_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven metrics of every model that logged a prediction or served a list."""
     inputs = Inputs(spark, data_dir)

@@ -11,40 +11,48 @@ from matinee.plans.serving import answer_requests, load_training_files, traffic_
 from matinee.queries.inputs import SERVED_LIST, Inputs
 from matinee.session import concurrently
 from matinee.sources.csv import read_csv, read_template, write_csv
+from matinee.sources.scratch import keeps_only_result
 
 
+@keeps_only_result
 def infer_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the item-neighbour model, with the popularity fallback and injection."""
     return _infer(Inputs(spark, data_dir), "knn")
 
 
+@keeps_only_result
 def infer_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the matrix-factorisation model, with the popularity fallback and injection."""
     return _infer(Inputs(spark, data_dir), "factor").drop("base_movie_id")
 
 
+@keeps_only_result
 def infer_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the feature-hybrid model, with the blended fallback and injection."""
     return _infer(Inputs(spark, data_dir), "hybrid").drop("base_movie_id")
 
 
+@keeps_only_result
 def recommendation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests, users and listed movies that each source answers when the item-neighbour model serves."""
     inputs = Inputs(spark, data_dir)
     return traffic_by_source(fit_router("knn", inputs.train(), inputs.catalog()).answer(inputs.requests()))
 
 
+@keeps_only_result
 def submission_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ten item-neighbour movies for every template user, without injection."""
     routing = RoutingSettings(injection_probability=0)
     return _export(Inputs(spark, data_dir), "knn", routing, titles=False).drop("is_fallback")
 
 
+@keeps_only_result
 def submission_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ten matrix-factorisation movies for every template user, as ids and as titles."""
     return _export(Inputs(spark, data_dir), "factor", RoutingSettings(), titles=True)
 
 
+@keeps_only_result
 def submission_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ten feature-hybrid movies for every template user."""
     return _export(Inputs(spark, data_dir), "hybrid", RoutingSettings(), titles=False)
@@ -57,6 +65,7 @@ def submission_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, write_csv(titles, f"{inputs.output_dir()}/{TITLES_OUTPUT}"), titles.schema)
 
 
+@keeps_only_result
 def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw files, fit the feature-hybrid model on the saved tables, and fill a template headed ``userId``.
 

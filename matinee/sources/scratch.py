@@ -6,13 +6,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cached_property, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.filesystem import create_run_folder, temporary_folder
 
+Analysis = Callable[[SparkSession, str], DataFrame]
+
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
@@ -22,9 +24,10 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _job: ContextVar[str | None] = ContextVar("scratch_job", default=None)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until its scope or the application ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
+    """A new path under ``spark.checkpoint.dir`` that lasts until the application or, if ``scoped``, its scope ends."""
+    scope = _scope.get() if scoped else None
+    return f"{scope or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -49,6 +52,18 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
             _job.reset(token)
 
 
+def keeps_only_result(analysis: Analysis) -> Analysis:
+    """Make an analysis store its result and free its other scratch tables; worthwhile if those are far larger."""
+
+    @wraps(analysis)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        path = scratch_path(spark, "result")
+        with job_scope(spark):
+            return _stored(analysis(spark, data_dir), path, spark)
+
+    return run
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Run the steps of one job so that only its results stay on disk.

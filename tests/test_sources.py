@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.catalog import Catalog
 from matinee.sources import csv, versions
-from matinee.sources.scratch import job_scope, materialize, scratch_path, scratch_scope, workspace
+from matinee.sources.scratch import job_scope, keeps_only_result, materialize, scratch_path, scratch_scope, workspace
 from matinee.sources.versions import KeyedTable, finished_versions
 from tests.helpers import configured, csv_records, frame
 
@@ -152,6 +152,20 @@ def test_a_scope_frees_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_an_analysis_frees_its_steps_and_keeps_its_result_and_outputs(spark, inputs):
+    made = {}
+
+    @keeps_only_result
+    def analysis(spark, data_dir):
+        made["step"] = materialize(spark.range(5), "step")
+        made["output"] = csv.write_csv(made["step"], inputs.output_dir())
+        return made["step"].where("id > 2")
+
+    assert sorted(analysis(spark, inputs.data_dir).collect()) == [(3,), (4,)]
+    assert not Path(made["step"].inputFiles()[0].removeprefix("file:")).exists()
+    assert csv.read_csv(spark, made["output"], "id bigint").count() == 5
+
+
 def test_a_workspace_keeps_only_its_results(spark):
     with workspace(spark, "job") as keep:
         step = materialize(spark.range(3), "step")

@@ -15,10 +15,11 @@ from matinee.operators.lists import audit_lists, title_lists
 from matinee.operators.ratings import current_ratings
 from matinee.operators.similarity import item_similarity
 from matinee.operators.skew import salted_join, with_group_stats
-from matinee.queries import metrics
+from matinee.queries import metrics, serving
 from matinee.queries.inputs import SERVED_LIST
 from matinee.session import BROADCAST_BYTES_KEY, broadcast_if_small
 from matinee.streaming.ratings import CleanRatingStream
+from tests.faults import losing_shuffle_outputs
 from tests.helpers import configured
 from tests.odd_tables import COMPLETIST
 
@@ -125,6 +126,14 @@ def test_losing_all_cached_blocks_does_not_change_a_fit(spark, train, monkeypatc
     assert fit() == undisturbed
 
 
+def test_losing_shuffle_outputs_does_not_change_the_served_lists(spark, odd_dir, prepare):
+    undisturbed = prepare()(serving.infer_knn).drop("score").collect()
+    with losing_shuffle_outputs(spark) as retried:
+        disturbed = serving.infer_knn(spark, odd_dir).drop("score").collect()
+    assert retried
+    assert Counter(disturbed) == Counter(undisturbed)
+
+
 def test_a_long_history_is_split_over_blocks_and_fits_like_a_whole_one(train, monkeypatch):
     """The fits are close but not equal: within an epoch, movies see their own block's copy of a split user."""
 

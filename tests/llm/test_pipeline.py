@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from matinee.sources.scratch import materialize
+from tests.faults import losing_shuffle_outputs
 from tests.llm.corpus import CLASHING, documents, odd_rows, words
 
 
@@ -60,8 +61,19 @@ def test_every_stage_takes_any_input(spark, folder, rows):
     assert sum(row.piece == 0 for row in pieces) == len(rows)
 
 
-def test_the_whole_run_packs_most_of_the_corpus(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).collect()
+@pytest.fixture(scope="module")
+def pieces(spark, folder):
+    return sorted(corpus_pipeline.run(spark, folder).collect())
+
+
+def test_losing_shuffle_outputs_throughout_the_run_changes_no_piece(spark, folder, pieces):
+    with losing_shuffle_outputs(spark) as retried:
+        disturbed = corpus_pipeline.run(spark, folder).collect()
+    assert retried
+    assert sorted(disturbed) == pieces
+
+
+def test_the_whole_run_packs_most_of_the_corpus(folder, pieces):
     total = pq.read_metadata(f"{folder}/documents.parquet").num_rows
     assert total / 2 < len({row.doc_id for row in pieces}) < total
     assert all(row.offset + row.length <= 2048 and len(row.token_ids) == 4 * row.length for row in pieces)

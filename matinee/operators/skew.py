@@ -4,17 +4,67 @@ The large side gets a *salt*, a hash of columns that vary within a key, and the
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import fits_broadcast, shuffled
+from matinee.session import broadcast_rows, fits_broadcast, group_limit, shuffled
 
 SALT = "_salt"
 
 # The salts that a key uses are recorded as the bits of one positive long.
 _SALTS = 63
 
+# Keys are weighed in a sample with this many rows per salt, which measures a salt's load to about 3%.
+_SAMPLED_PER_SALT = 1000
+
+
+@dataclass(frozen=True)
+class Salts:
+    """How many salts each key of a join gets.
+
+    Attributes:
+        usual: The number of salts of a key that ``hot`` does not list.
+        hot: ``_hot_key, _hot_salts``: the hashes of the keys that get more, within the broadcast limit.
+    """
+
+    keys: Sequence[str]
+    usual: int = 1
+    hot: DataFrame | None = None
+
+    @classmethod
+    def weighed(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> "Salts":
+        """Count the heavy hitters of ``rows``, and give each key one salt for every ``rows_per_salt`` of its rows.
+
+        If there are more hot keys than can be broadcast, all that are not listed get as many salts as the
+        heaviest of them needs.
+        """
+        spark, share = rows.sparkSession, min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+        sample = rows.select(F.xxhash64(*keys).alias("_hot_key")).sample(share, seed=0)
+        needed = F.ceil(F.count("*") / (share * rows_per_salt)).cast("int").alias("_hot_salts")
+        hot = sample.groupBy("_hot_key").agg(needed).where("_hot_salts > 1")
+        room = broadcast_rows(spark)
+        heaviest = hot.orderBy(F.desc("_hot_salts")).limit(room + 1).toArrow()
+        usual = heaviest["_hot_salts"][room].as_py() if heaviest.num_rows > room else 1
+        listed = heaviest.slice(0, room)
+        return cls(keys, usual, spark.createDataFrame(listed) if listed.num_rows else None)
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts, in the column :data:`SALT`."""
+        salt = F.pmod(F.xxhash64(*spread_by), F.col(SALT)).cast("int")
+        return self._with_counts(rows).withColumn(SALT, salt)
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row once for each of its key's salts."""
+        return self._with_counts(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALT) - 1)))
+
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn(SALT, F.lit(self.usual))
+        listed = rows.join(F.broadcast(self.hot), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        return listed.withColumn(SALT, F.coalesce("_hot_salts", F.lit(self.usual))).drop("_hot_key", "_hot_salts")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -25,16 +75,17 @@ def lookup_join(
     numbers_per_row: int = 2,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a table or a stream with a much smaller ``lookup`` of ``size`` rows, reading each only once.
+    """Join a table or a stream with a much smaller ``lookup`` of ``size`` rows, by an inner or a left join.
 
-    The lookup is broadcast if it fits, and otherwise copied to every salt. ``how`` is an inner join or one
-    of the left joins.
+    The lookup is broadcast if it fits. Otherwise one more pass over the keys of ``rows`` finds those with
+    more rows than the group limit, and only their part of the lookup is copied. The keys of a stream cannot
+    be counted ahead, so they all get the same salts.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup.sparkSession, size, numbers_per_row):
+    keys, spark = [keys] if isinstance(keys, str) else list(keys), lookup.sparkSession
+    if fits_broadcast(spark, size, numbers_per_row):
         return rows.join(F.broadcast(lookup), keys, how)
-    copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return _join_on_salt(salted(rows, spread_by), copies, keys, how)
+    salts = Salts(keys, _SALTS) if rows.isStreaming else Salts.weighed(rows, keys, group_limit(spark))
+    return _join_on_salt(salts.deal(rows, spread_by), salts.copy(lookup), keys, how)
 
 
 def salted_join(

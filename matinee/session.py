@@ -56,7 +56,12 @@ def broadcast_if_small(table: DataFrame, rows: int, numbers_per_row: int = 2) ->
 
 def fits_broadcast(spark: SparkSession, rows: int, numbers_per_row: int = 2) -> bool:
     """Whether so many rows, each the size of so many 8-byte numbers, are within the broadcast limit."""
-    return rows * (8 * numbers_per_row + _HASH_ENTRY_BYTES) <= broadcast_limit(spark)
+    return rows <= broadcast_rows(spark, numbers_per_row)
+
+
+def broadcast_rows(spark: SparkSession, numbers_per_row: int = 2) -> int:
+    """The most rows of that size that are within the broadcast limit."""
+    return broadcast_limit(spark) // (8 * numbers_per_row + _HASH_ENTRY_BYTES)
 
 
 def file_bytes(table: DataFrame) -> int:

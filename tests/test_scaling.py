@@ -17,7 +17,7 @@ from matinee.operators.similarity import item_similarity
 from matinee.operators.skew import salted_join, with_group_stats
 from matinee.queries import metrics, serving
 from matinee.queries.inputs import SERVED_LIST
-from matinee.session import BROADCAST_BYTES_KEY, broadcast_if_small
+from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, broadcast_if_small
 from matinee.streaming.ratings import CleanRatingStream
 from tests.faults import losing_shuffle_outputs
 from tests.helpers import configured
@@ -78,7 +78,7 @@ def test_a_join_on_a_movie_is_a_checked_broadcast_or_salted(spark, inputs, train
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         small = MOVIE_JOINS[name](inputs, train, catalog)
         assert "BroadcastHashJoin [movie_id" in plan_of(small)
-        with configured(spark, {BROADCAST_BYTES_KEY: 100}):
+        with configured(spark, {BROADCAST_BYTES_KEY: 10, GROUP_ROWS_KEY: 2}):
             large = MOVIE_JOINS[name](inputs, train, catalog)
         plan = plan_of(large)
     assert re.search(r"SortMergeJoin \[movie_id#\d+L, _salt", plan) and "Broadcast" not in plan

@@ -12,11 +12,13 @@ from matinee.llm import byte_bpe, chat
 from matinee.llm.documents import WHITE_SPACE, text_or_empty, texts
 from matinee.llm.exact_dedup import exact_duplicates
 from matinee.llm.html_extraction import extract_main_text
+from matinee.llm.importance_resampling import resample
 from matinee.llm.jaccard_join import near_duplicates
 from matinee.llm.packing import pack, token_pieces
 from matinee.llm.quality_classifier import KEEP_FROM_SCORE, fit_quality_model, measure_documents
 from matinee.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
 from matinee.llm.substring_dedup import remove_duplicate_spans
+from matinee.llm.suffix_dedup import remove_repeated_bytes
 from matinee.llm.tables import is_held_out, read_table, trusted_documents
 from matinee.llm.tasks import tokenizer_file
 from matinee.llm.token_counts import longest_prefix_within, prefix_token_counts
@@ -149,5 +151,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeats_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier ones, and a digest of the bytes that stay."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept").alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight and score for resembling the benchmark, and its rank if it is among the tenth drawn."""
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

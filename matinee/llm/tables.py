@@ -13,7 +13,7 @@ _FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``conversations``.
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``.
 
     Work on texts is costly per byte, so a table of a single small file is dealt out over the cores.
     """

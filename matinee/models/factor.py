@@ -16,7 +16,6 @@ from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
 from matinee.models.training import UserBlock, fit_blocks
 from matinee.operators.ratings import RatingSet
-from matinee.operators.skew import lookup_join
 from matinee.validation import require_at_least, require_positive
 
 _RATINGS_PER_BLOCK = 250_000
@@ -62,10 +61,8 @@ class FactorModel(Recommender):
     ) -> None:
         self.ratings = ratings
         self.variants = tuple(variants)
-        layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
-        rows = lookup_join(ratings.rows, ratings.movies, "movie_id", ["user_id"], ratings.movie_count).select(
-            "user_id", "movie_id", "rating_count", (F.col("rating") - ratings.mean).alias("centered")
-        )
+        layout = BlockLayout.of(ratings, _RATINGS_PER_BLOCK)
+        rows = ratings.rows.select("user_id", "movie_id", (F.col("rating") - ratings.mean).alias("centered"))
         fit = fit_blocks(_FactorBlock, layout.assign(rows), layout, ratings.movie_count, self.variants)
         self._space = LatentSpace(
             users=fit.users,
@@ -104,34 +101,35 @@ class FactorModel(Recommender):
 class _FactorBlock(UserBlock):
     """An epoch moves every user and then every movie down the gradient of the regularised squared error."""
 
-    epochs_per_pass = 1
+    epochs_per_round = 1
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        self.user_ids, starts, self.lengths = np.unique(rows["user_id"], return_index=True, return_counts=True)
-        self.user_totals = np.maximum(self.lengths, np.asarray(rows["history_size"].fill_null(0))[starts])
-        self.keys, first, movies, self.weights = np.unique(
-            rows["movie_id"], return_index=True, return_inverse=True, return_counts=True
-        )
+        self.user_ids, self.lengths = np.unique(rows["user_id"], return_counts=True)
+        self.keys, movies, self.movie_lengths = np.unique(rows["movie_id"], return_inverse=True, return_counts=True)
         self.movies, self.by_movie = movies.astype(np.int32), np.argsort(movies, kind="stable").astype(np.int32)
         self.ratings = arrays.values(rows, "centered").astype(np.float32)
-        self.movie_totals = arrays.values(rows, "rating_count")[first]
+
+    @staticmethod
+    def sum_bytes(settings: FactorSettings) -> int:
+        return 4 * (settings.width + 2)
 
     def start(self, settings: FactorSettings) -> None:
         self.users = _initial(self.user_ids, settings, stream=0)
         self.shared = _initial(self.keys, settings, stream=1)
 
-    def train(self, settings: FactorSettings, epochs: range) -> None:
+    def user_sums(self, settings: FactorSettings, epoch: int) -> np.ndarray:
+        return _sums(self.users, self.lengths, self.shared, self.movies, self.ratings)
+
+    def step_users(self, settings: FactorSettings, chosen: np.ndarray | slice, totals: np.ndarray) -> None:
+        self.users[chosen] += _descent(self.users[chosen], totals, settings)
+
+    def shared_sums(self, settings: FactorSettings, epochs: range) -> np.ndarray:
         raters = arrays.owners(self.lengths)[self.by_movie]
-        sides = [
-            (self.users, self.lengths, self.user_totals, self.shared, self.movies, self.ratings),
-            (self.shared, self.weights, self.movie_totals, self.users, raters, self.ratings[self.by_movie]),
-        ]
-        for own, lengths, totals, others, partners, ratings in sides * len(epochs):
-            edges = arrays.bounds(lengths)
-            for span in arrays.spans(lengths, _WORKING_SET // settings.width):
-                rated = slice(edges[span.start], edges[span.stop])
-                _descend(own[span], lengths[span], totals[span], others[partners[rated]], ratings[rated], settings)
+        return _sums(self.shared, self.movie_lengths, self.users, raters, self.ratings[self.by_movie])
+
+    def step_shared(self, settings: FactorSettings, totals: np.ndarray) -> None:
+        self.shared += _descent(self.shared, totals, settings)
 
 
 def _initial(ids: np.ndarray, settings: FactorSettings, stream: int) -> np.ndarray:
@@ -140,29 +138,37 @@ def _initial(ids: np.ndarray, settings: FactorSettings, stream: int) -> np.ndarr
     return parameters.astype(np.float32)
 
 
-def _descend(
-    own: np.ndarray,
-    lengths: np.ndarray,
-    totals: np.ndarray,
-    partners: np.ndarray,
-    ratings: np.ndarray,
-    settings: FactorSettings,
-) -> None:
-    """Move one side's parameters as far as one gradient step per rating would take them.
+def _sums(
+    own: np.ndarray, lengths: np.ndarray, others: np.ndarray, rated: np.ndarray, ratings: np.ndarray
+) -> np.ndarray:
+    """Per row of ``own``: its ratings, the curvature of their squared error in the factors, and its way down.
+
+    Each row has ``lengths`` consecutive ratings, which pair it with the ``rated`` rows of ``others``.
+    """
+    sums, edges = np.empty((len(own), own.shape[1] + 2), np.float32), arrays.bounds(lengths)
+    sums[:, 0] = lengths
+    sums[:, 1] = np.add.reduceat(np.einsum("ij,ij->i", others[:, 1:], others[:, 1:])[rated], edges[:-1])
+    for span in arrays.spans(lengths, _WORKING_SET // own.shape[1]):
+        chunk = slice(edges[span.start], edges[span.stop])
+        partners = others[rated[chunk]]
+        errors = ratings[chunk] - partners[:, 0]
+        partners[:, 0] = 1
+        errors -= np.einsum("ij,ij->i", np.repeat(own[span], lengths[span], axis=0), partners)
+        sums[span, 2:] = np.add.reduceat(errors[:, None] * partners, edges[span] - chunk.start)
+    return sums
+
+
+def _descent(own: np.ndarray, totals: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    """How far one gradient step per rating would move some parameters, given their :func:`_sums` over all ratings.
 
-    Each row of ``own`` has ``lengths`` consecutive ratings in this block and ``totals`` in all blocks.
     The steps are summed in closed form, which approaches the minimum along the gradient and never
     overshoots it, however many ratings a movie has.
     """
-    starts = arrays.bounds(lengths)[:-1]
-    errors = ratings - partners[:, 0]
-    partners[:, 0] = 1
-    errors -= np.einsum("ij,ij->i", np.repeat(own, lengths, axis=0), partners)
-    slope = np.add.reduceat(errors[:, None] * partners, starts) / lengths[:, None]
-    slope -= settings.regularization * own
-
-    squares = np.add.reduceat(np.einsum("ij,ij->i", partners[:, 1:], partners[:, 1:]), starts) / lengths
-    for part, curvature in ((np.s_[:, :1], 1.0), (np.s_[:, 1:], squares)):
-        curvature = curvature + settings.regularization + NEGLIGIBLE
-        reach = -np.expm1(-settings.learning_rate * totals * curvature) / curvature
-        own[part] += reach[:, None] * slope[part]
+    totals = totals.astype(np.float32, copy=False)
+    counts = totals[:, :1]
+    curvatures = totals[:, :2].astype(np.float64) / counts + settings.regularization + NEGLIGIBLE
+    reach = (-np.expm1(-settings.learning_rate * curvatures * counts) / curvatures).astype(np.float32)
+    step = totals[:, 2:] / counts - settings.regularization * own
+    step[:, :1] *= reach[:, :1]
+    step[:, 1:] *= reach[:, 1:]
+    return step

@@ -4,8 +4,10 @@ Movies have no parameters of their own, so one that nobody has rated yet is scor
 Every rating counts as a positive example, however low, and its value is the example's weight.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ from matinee.functions.numeric import PREDICTED_RATINGS, RatingScale, steady_sum
 from matinee.models.base import Recommender
 from matinee.models.calibration import calibrate, line_columns
 from matinee.models.cold_start import BLENDED
-from matinee.models.hybrid_block import HybridBlock, HybridSettings, Profiles
+from matinee.models.hybrid_block import HybridBlock, HybridSettings
 from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
+from matinee.models.negatives import Profiles, with_fetched_rows
 from matinee.models.training import fit_blocks
 from matinee.operators.catalog import Catalog, require_rated_movie
 from matinee.operators.ratings import RatingSet
-from matinee.operators.skew import lookup_join, salted_join
-from matinee.session import concurrently, fits_broadcast, spread
+from matinee.operators.skew import lookup_join
+from matinee.session import concurrently, fits_broadcast, group_limit, spread
 from matinee.sources.scratch import collected, materialize, stored_property
 from matinee.validation import DataCheckError
 
@@ -52,15 +55,16 @@ class HybridModel(Recommender):
         if feature_count == 0:
             raise DataCheckError("the movies have no genre or year feature")
 
-        layout = BlockLayout.of(ratings.size, ratings.movie_count, _RATINGS_PER_BLOCK)
-        examples = lookup_join(ratings.rows, movies.drop("terms"), "movie_id", ["user_id"], catalog.size)
-        rows, common = _with_split_histories(layout.assign(examples), layout), None
-        if fits_broadcast(ratings.spark, profile_rows, name_words):
-            common = ratings.spark.sparkContext.broadcast(tuple(Profiles.of(profiles.toArrow())))
-        else:
-            every_block = F.explode(F.sequence(F.lit(0), F.lit(layout.blocks - 1)))
-            rows = rows.unionByName(spread(profiles).withColumn("block", every_block), allowMissingColumns=True)
-        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants, common)
+        spark, offsets = ratings.spark, np.unique(np.concatenate([own.all_draw_offsets() for own in self.variants]))
+        is_small = fits_broadcast(spark, profile_rows, name_words)
+        # A block that fetches its profiles is kept so small that all its draws together stay within the limit.
+        per_block = _RATINGS_PER_BLOCK if is_small else math.ceil(group_limit(spark) / (len(offsets) + 1))
+        layout = BlockLayout.of(ratings, min(per_block, _RATINGS_PER_BLOCK))
+        movies = movies.drop("terms")
+        examples = layout.assign(lookup_join(ratings.rows, movies, "movie_id", ["user_id"], catalog.size))
+        rows = with_fetched_rows(examples, movies, None if is_small else profiles, layout, offsets, catalog.size)
+        everything = spark.sparkContext.broadcast(tuple(Profiles.of_all(profiles.toArrow()))) if is_small else None
+        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants, (everything, catalog.size))
 
     @stored_property
     def _space(self) -> LatentSpace:
@@ -133,13 +137,3 @@ def _with_profiles(movies: DataFrame, features: DataFrame) -> DataFrame:
     terms = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "feature", "weight")))
     described = movies.unionByName(features, allowMissingColumns=True).groupBy("movie_id")
     return described.agg(F.sort_array(terms).alias("terms")).withColumn("profile", F.xxhash64("terms"))
-
-
-def _with_split_histories(examples: DataFrame, layout: BlockLayout) -> DataFrame:
-    """Tell each block of a split history what its user has rated anywhere, so that none draws it as unrated."""
-    if not layout.max_split_users:
-        return examples
-    split = materialize(examples.where("user_key IS NOT NULL").select("user_id", "profile", "block"), "split-histories")
-    rated = split.groupBy("user_id", "profile").agg(F.count("*").alias("movies"))
-    copies = salted_join(rated, split.select("user_id", "block").distinct(), ["user_id"], ["profile"])
-    return examples.unionByName(copies, allowMissingColumns=True)

@@ -1,13 +1,11 @@
-"""One block's share of training the feature-hybrid model: mini-batch Adagrad under one of three losses.
+"""One block's share of training the feature-hybrid model: Adagrad on summed gradients, under one of three losses.
 
 'logistic' raises the score of every example. 'bpr' (Rendle et al., 2009) raises it above the score of
-a random movie that the user has not rated. 'warp' (Weston et al., 2011) draws such movies until one comes
+a random movie that the user has not rated. 'warp' (Weston et al., 2011) draws movies until such a one comes
 within the margin, and pulls harder the sooner that happens.
-
-A movie matters only by its features, so blocks know the catalogue as its distinct feature *profiles* and
-the number of movies of each. Negative examples are drawn from all of it, whatever its size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,14 +15,19 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from matinee.functions import arrays
+from matinee.functions.numeric import NEGLIGIBLE
+from matinee.models.negatives import Profiles, RatedMovies, draw_offsets, drawn_movies, example_keys
 from matinee.models.training import UserBlock
 from matinee.validation import require_at_least, require_choice, require_positive
 
 LOSSES = ("warp", "bpr", "logistic")
 
+_EPOCHS_PER_ROUND = 5
 _WARP_MARGIN = 1.0
-_BATCH_USERS = 512
-# Most cells of a users-by-features matrix that one mini-batch may have.
+# 'bpr' leaves an example alone for an epoch if its user has rated all of this many drawn movies.
+_BPR_DRAWS = 3
+# Most users, and most cells of a users-by-features matrix, that are worked on at once.
+_BATCH_USERS = 1024
 _BATCH_CELLS = 2**21
 
 
@@ -57,30 +60,14 @@ class HybridSettings:
         """The number of parameters per user and per feature."""
         return self.components + 1
 
+    @property
+    def draws(self) -> int:
+        """The most movies that are drawn for an example in one step."""
+        return {"logistic": 0, "bpr": _BPR_DRAWS, "warp": self.warp_draws}[self.loss]
 
-class Profiles(NamedTuple):
-    """The catalogue's distinct feature vectors, in the order of their ``ids``, as a sparse matrix."""
-
-    ids: np.ndarray
-    movie_edges: np.ndarray
-    feature_counts: np.ndarray
-    feature_ends: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-    keys: np.ndarray
-    names: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "Profiles":
-        """From one row per profile and feature; a profile without features has one with a null ``key``."""
-        rows = rows.sort_by([("profile", "ascending"), ("key", "ascending")])
-        ids, first_rows = np.unique(rows["profile"], return_index=True)
-        cells = rows.filter(pc.field("key").is_valid())
-        keys, first_cells, features = np.unique(cells["key"], return_index=True, return_inverse=True)
-        counts = np.bincount(np.searchsorted(ids, arrays.values(cells, "profile")), minlength=len(ids))
-        movie_edges = arrays.bounds(arrays.values(rows, "movies")[first_rows])
-        names = np.asarray(cells["feature"].take(first_cells))
-        return cls(ids, movie_edges, counts, counts.cumsum(), features, arrays.values(cells, "weight"), keys, names)
+    def all_draw_offsets(self) -> np.ndarray:
+        """The :func:`draw_offsets` of all steps of a fit. The features' step draws as the next epoch would."""
+        return np.concatenate([draw_offsets(self.seed, epoch, self.draws) for epoch in range(self.epochs + 1)])
 
 
 class _Terms(NamedTuple):
@@ -94,125 +81,110 @@ class _Terms(NamedTuple):
     def scores(self, affinity: np.ndarray) -> np.ndarray:
         return np.bincount(self.pairs, affinity.take(self.cells) * self.values, self.pair_count)
 
-    def gradients(self, pull: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Per user and feature, the sum of the pairs' gradients and the sum of their squares."""
+    def sums(self, pull: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Per user and feature, over the pairs: the gradients, their squares, and a measure of their curvature."""
         forces = pull.take(self.pairs) * self.values
-        sums = [np.bincount(self.cells, summand, shape[0] * shape[1]) for summand in (forces, forces * forces)]
-        return np.array(sums, dtype=np.float32).reshape(2, *shape)
-
-
-class UnratedMovies:
-    """Draws uniformly from the catalogue movies that a user has not rated, without ever rejecting a draw.
-
-    Movies are numbered profile by profile, and a user's rated ones are taken to be the first of theirs.
-
-    Args:
-        owners: With ``profiles`` and ``rated``: how many movies of a profile a user has rated, sorted by both.
-        edges: The number of each profile's first movie, followed by the number of all movies.
-    """
-
-    def __init__(self, owners: np.ndarray, profiles: np.ndarray, rated: np.ndarray, edges: np.ndarray) -> None:
-        self._edges, self._rated_before = edges, arrays.bounds(rated)
-        self._stride = self._edges[-1] + 1
-        by_owner = self._rated_before[arrays.bounds(np.bincount(owners))]
-        self._rated_by_earlier, self.counts = by_owner[:-1], self._edges[-1] - np.diff(by_owner)
-        # Per user in rising order: the number of unrated movies that precede each rated profile.
-        preceding = self._edges[profiles] - self._rated_before[:-1] + self._rated_by_earlier[owners]
-        self._gaps = owners * self._stride + preceding
-
-    def draw(self, owners: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The profile of one movie for each of the given users."""
-        ranks = (random.random(len(owners)) * self.counts[owners]).astype(np.int64)
-        skipped = self._rated_before[np.searchsorted(self._gaps, owners * self._stride + ranks, "right")]
-        return np.searchsorted(self._edges, ranks + skipped - self._rated_by_earlier[owners], "right") - 1
+        summands = forces, forces * forces, forces * self.values
+        sums = [np.bincount(self.cells, summand, shape[0] * shape[1]) for summand in summands]
+        return np.array(sums, np.float64).reshape(3, *shape)
 
 
 class _Batch(NamedTuple):
-    """A run of users with all their examples; ``owners`` numbers each example's user within the run."""
+    """A run of users with their examples; ``owners`` numbers each example's user within the run."""
 
     users: slice
     examples: slice
     owners: np.ndarray
     positives: _Terms
-    unrated: UnratedMovies
 
 
 class HybridBlock(UserBlock):
     """A block's examples.
 
-    Input rows are examples (``user_id, movie_id, rating, profile``) and, for a split history, its ``movies``
-    per ``user_id, profile`` in all blocks. The profiles (``profile, movies, key, feature, weight``) come by
-    broadcast, or else as further rows.
+    Input rows are examples (``user_id, movie_id, rating, profile``) and what :mod:`matinee.models.negatives`
+    fetches for them. The profiles come by broadcast, or else are among those rows.
     """
 
-    epochs_per_pass = 5
+    epochs_per_round = _EPOCHS_PER_ROUND
     summary_columns = ("score_sum", "rating_sum", "square_sum", "product_sum")
-    run_state = ("users", "user_squares", "shared_squares")
+    run_state = ("users", "shared", "user_squares", "shared_squares")
 
     def __init__(self, rows: pa.Table) -> None:
         is_example, has_user = pc.field("rating").is_valid(), pc.field("user_id").is_valid()
         examples = rows.filter(is_example).sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        self.number = rows["block"][0].as_py()
         self.user_ids, self.lengths = np.unique(examples["user_id"], return_counts=True)
         self.example_profiles, self.ratings = arrays.values(examples, "profile"), arrays.values(examples, "rating")
+        self.example_keys = example_keys(examples)
         self.split_histories = rows.filter(has_user & ~is_example)
         self.own_profiles = rows.filter(~has_user)
 
-    def prepare(self, common: Broadcast | None) -> None:
-        self.catalog = Profiles.of(self.own_profiles) if common is None else Profiles(*common.value)
+    @staticmethod
+    def sum_bytes(settings: HybridSettings) -> int:
+        return 8 * (2 * settings.width + 2)
+
+    def prepare(self, common: tuple[Broadcast | None, int]) -> None:
+        everything, self.movie_count = common
+        self.catalog = Profiles.of(self.own_profiles) if everything is None else Profiles(*everything.value)
         self.keys = self.catalog.keys
-        self.weights = np.full(len(self.keys), len(self.ratings) + 1)
         self.profiles = np.searchsorted(self.catalog.ids, self.example_profiles)
-        self.batches = self._batches()
+        self.batches = list(self._batches())
+        self.rated = self._rated_movies()
 
     def start(self, settings: HybridSettings) -> None:
         self.users, self.shared = _initial(self.user_ids, settings, 0), _initial(self.keys, settings, 1)
         self.user_squares, self.shared_squares = np.ones_like(self.users), np.ones_like(self.shared)
+        self.shared[self.catalog.names == settings.muted_feature] = 0
 
-    def train(self, settings: HybridSettings, epochs: range) -> None:
-        muted = self.catalog.names == settings.muted_feature
-        self.shared[muted] = 0
-        for epoch in epochs:
-            random = np.random.default_rng([settings.seed, self.number, epoch])
-            for index in random.permutation(len(self.batches)):
-                self._step(self.batches[index], settings, random)
-                self.shared[muted] = 0
+    def user_sums(self, settings: HybridSettings, epoch: int) -> np.ndarray:
+        sums, factors = np.empty((len(self.users), 2 * settings.width + 2)), self.shared[:, 1:].astype(np.float64)
+        for batch in self.batches:
+            per_feature, own_pull = self._gradients(batch, settings, epoch)
+            own = np.array([np.bincount(batch.owners, summand) for summand in (own_pull, own_pull**2, own_pull)])
+            sums[batch.users] = _sum_rows(own, per_feature, factors)
+        return sums
+
+    def step_users(self, settings: HybridSettings, chosen: np.ndarray | slice, totals: np.ndarray) -> None:
+        step, self.user_squares[chosen] = _adagrad(self.user_squares[chosen], totals, settings)
+        self.users[chosen] += step
+
+    def shared_sums(self, settings: HybridSettings, epochs: range) -> np.ndarray:
+        sums = np.zeros((len(self.keys), 2 * settings.width + 2))
+        for batch in self.batches:
+            per_user = self._gradients(batch, settings, epochs.stop)[0].transpose(0, 2, 1)
+            sums += _sum_rows(per_user.sum(axis=2), per_user, self.users[batch.users, 1:].astype(np.float64))
+        return len(epochs) * sums
+
+    def step_shared(self, settings: HybridSettings, totals: np.ndarray) -> None:
+        step, self.shared_squares = _adagrad(self.shared_squares, totals, settings)
+        self.shared += step * (self.catalog.names != settings.muted_feature)[:, None]
 
     def summarize(self) -> dict[str, np.ndarray]:
         scores = np.empty(len(self.ratings))
         for batch in self.batches:
-            own = self.users[batch.users].astype(np.float64)
-            scores[batch.examples] = batch.positives.scores(self._affinity(own)) + own[batch.owners, 0]
+            biases = self.users[batch.users, 0][batch.owners]
+            scores[batch.examples] = batch.positives.scores(self._affinity(batch)) + biases
         summands = scores, self.ratings, scores * scores, scores * self.ratings
         totals = (np.bincount(arrays.owners(self.lengths), summand).astype(np.float64) for summand in summands)
         return dict(zip(self.summary_columns, totals))
 
-    def _batches(self) -> list[_Batch]:
-        size = max(1, min(_BATCH_USERS, _BATCH_CELLS // max(len(self.keys), 1)))
-        raters, rated_profiles, rated = self._rated_per_profile()
-        edges, batches = arrays.bounds(self.lengths), []
+    def _batches(self) -> Iterator[_Batch]:
+        size, edges = max(1, min(_BATCH_USERS, _BATCH_CELLS // max(len(self.keys), 1))), arrays.bounds(self.lengths)
         for start in range(0, len(self.lengths), size):
             users = slice(start, start + size)
             owners = arrays.owners(self.lengths[users])
             examples = slice(edges[start], edges[start] + len(owners))
-            own = slice(*np.searchsorted(raters, [users.start, users.stop]))
-            unrated = UnratedMovies(raters[own] - start, rated_profiles[own], rated[own], self.catalog.movie_edges)
-            batches.append(_Batch(users, examples, owners, self._terms(owners, self.profiles[examples]), unrated))
-        return batches
-
-    def _rated_per_profile(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """User, profile and the number of its movies in the user's whole history."""
-        stride, split = len(self.catalog.ids), self.split_histories
-        owners = arrays.owners(self.lengths)
-        whole = ~np.isin(owners, self.split_users)
-        cells, counts = np.unique((owners * stride + self.profiles)[whole], return_counts=True)
+            yield _Batch(users, examples, owners, self._terms(owners, self.profiles[examples]))
+
+    def _rated_movies(self) -> RatedMovies:
+        """A whole history is among the block's examples. What matters of a split one has been fetched."""
+        owners, split = arrays.owners(self.lengths), self.split_histories
+        is_whole = ~self.is_split[owners]
+        owners, profiles, movies = owners[is_whole], self.profiles[is_whole], np.ones(is_whole.sum(), np.int64)
         if split.num_rows:
-            split_owners = np.searchsorted(self.user_ids, arrays.values(split, "user_id"))
-            split_profiles = np.searchsorted(self.catalog.ids, arrays.values(split, "profile"))
-            cells = np.concatenate([cells, split_owners * stride + split_profiles])
-            counts = np.concatenate([counts, arrays.values(split, "movies")])
-        order = np.argsort(cells)
-        return *np.divmod(cells[order], stride), counts[order]
+            owners = np.append(owners, np.searchsorted(self.user_ids, arrays.values(split, "user_id")))
+            profiles = np.append(profiles, np.searchsorted(self.catalog.ids, arrays.values(split, "profile")))
+            movies = np.append(movies, arrays.values(split, "movies"))
+        return RatedMovies(self.catalog, owners, profiles, movies)
 
     def _terms(self, owners: np.ndarray, profiles: np.ndarray) -> _Terms:
         catalog = self.catalog
@@ -222,57 +194,40 @@ class HybridBlock(UserBlock):
         cells = (owners * len(self.keys)).take(pairs) + catalog.features.take(entries)
         return _Terms(len(profiles), pairs, cells, catalog.values.take(entries))
 
-    def _affinity(self, users: np.ndarray) -> np.ndarray:
+    def _affinity(self, batch: _Batch) -> np.ndarray:
         """What one unit of each feature adds to each user's score."""
-        return users[:, 1:] @ self.shared[:, 1:].T + self.shared[:, 0]
+        return self.users[batch.users, 1:].astype(np.float64) @ self.shared[:, 1:].T + self.shared[:, 0]
 
-    def _step(self, batch: _Batch, settings: HybridSettings, random: np.random.Generator) -> None:
-        own, squares, weights = self.users[batch.users], self.user_squares[batch.users], self.ratings[batch.examples]
-        affinity = self._affinity(own)
+    def _gradients(self, batch: _Batch, settings: HybridSettings, epoch: int) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`_Terms.sums` of a batch under the loss, and how hard each example pulls its user's bias."""
+        affinity, weights = self._affinity(batch), self.ratings[batch.examples]
         scores = batch.positives.scores(affinity)
         if settings.loss == "logistic":
-            pull = weights * _sigmoid(-scores - own[batch.owners, 0])
-            force, energy = batch.positives.gradients(pull, affinity.shape)
-        else:
-            negatives, pull = self._contrast(batch, affinity, scores, settings, random)
-            up, down = (terms.gradients(weights * pull, affinity.shape) for terms in (batch.positives, negatives))
-            force, energy = up[0] - down[0], up[1] + down[1]
-            # A user's bias cancels out of a difference of scores.
-            pull = np.zeros_like(pull)
-
-        inputs, own_force, own_energy = own.copy(), force @ self.shared, energy @ self.shared**2
-        inputs[:, 0] = 1
-        own_force[:, 0], own_energy[:, 0] = np.bincount(batch.owners, pull), np.bincount(batch.owners, pull**2)
-        _adagrad(own, squares, own_force, own_energy, settings)
-        _adagrad(self.shared, self.shared_squares, force.T @ inputs, energy.T @ inputs**2, settings)
+            pull = weights * _sigmoid(-scores - self.users[batch.users, 0][batch.owners])
+            return batch.positives.sums(pull, affinity.shape), pull
+        negatives, pull = self._contrast(batch, affinity, scores, settings, epoch)
+        up, down = (terms.sums(weights * pull, affinity.shape) for terms in (batch.positives, negatives))
+        down[0] *= -1
+        # A user's bias cancels out of a difference of scores.
+        return up + down, np.zeros_like(pull)
 
     def _contrast(
-        self,
-        batch: _Batch,
-        affinity: np.ndarray,
-        scores: np.ndarray,
-        settings: HybridSettings,
-        random: np.random.Generator,
+        self, batch: _Batch, affinity: np.ndarray, scores: np.ndarray, settings: HybridSettings, epoch: int
     ) -> tuple[_Terms, np.ndarray]:
         """For each example an unrated movie, and how hard the loss pulls the two apart."""
-        owners, unrated = batch.owners, batch.unrated
-        negatives, pull = self.profiles[batch.examples].copy(), np.zeros(len(owners))
-        searching = np.flatnonzero(unrated.counts[owners] > 0)
-        if settings.loss == "bpr":
-            negatives[searching] = unrated.draw(owners[searching], random)
-            terms = self._terms(owners, negatives)
-            pull[searching] = _sigmoid(terms.scores(affinity) - scores)[searching]
-            return terms, pull
-
-        for attempt in range(1, settings.warp_draws + 1):
-            if len(searching) == 0:
+        owners, keys, is_warp = batch.owners, self.example_keys[batch.examples], settings.loss == "warp"
+        negatives, pull, searching = self.profiles[batch.examples].copy(), np.zeros(len(keys)), np.arange(len(keys))
+        for attempt, offset in enumerate(draw_offsets(settings.seed, epoch, settings.draws), start=1):
+            numbers = drawn_movies(keys[searching], offset, self.movie_count)
+            drawn, is_found = self.rated.look_up(owners[searching] + batch.users.start, numbers)
+            if is_warp:
+                is_found &= self._terms(owners[searching], drawn).scores(affinity) > scores[searching] - _WARP_MARGIN
+            negatives[searching[is_found]] = drawn[is_found]
+            pull[searching[is_found]] = np.log1p((self.movie_count - 1) // attempt) if is_warp else 1
+            if not len(searching := searching[~is_found]):
                 break
-            drawn = unrated.draw(owners[searching], random)
-            violates = self._terms(owners[searching], drawn).scores(affinity) > scores[searching] - _WARP_MARGIN
-            negatives[searching[violates]] = drawn[violates]
-            pull[searching[violates]] = np.log1p((self.catalog.movie_edges[-1] - 1) // attempt)
-            searching = searching[~violates]
-        return self._terms(owners, negatives), pull
+        terms = self._terms(owners, negatives)
+        return terms, pull if is_warp else pull * _sigmoid(terms.scores(affinity) - scores)
 
 
 def _initial(ids: np.ndarray, settings: HybridSettings, stream: int) -> np.ndarray:
@@ -285,9 +240,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _adagrad(
-    parameters: np.ndarray, squares: np.ndarray, force: np.ndarray, energy: np.ndarray, settings: HybridSettings
-) -> None:
-    """Apply the summed gradients of a batch, damped by the squared gradients of all examples so far."""
-    squares += energy
-    parameters += settings.learning_rate * force / np.sqrt(squares)
+def _sum_rows(of_bias: np.ndarray, per_partner: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Gradients and their squares for bias and factors, then the curvature in the bias and in all factors.
+
+    The first two arguments hold those three sums for the bias, and for each partner with its ``factors``.
+    """
+    squares = factors * factors
+    of_factors = per_partner[0] @ factors, per_partner[1] @ squares, per_partner[2] @ squares.sum(axis=1)
+    return np.column_stack([part for pair in zip(of_bias, of_factors) for part in pair])
+
+
+def _adagrad(squares: np.ndarray, totals: np.ndarray, settings: HybridSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The step for some totals of :func:`_sum_rows`, and the squared gradients of all examples so far.
+
+    Taken one by one, each example's step would lessen the next one's gradient. The sum is damped to the same
+    effect, so that a feature of millions of examples does not overshoot.
+    """
+    force, energy, curvature = np.split(totals.astype(np.float32), [settings.width, 2 * settings.width], axis=1)
+    squares = squares + energy
+    step = settings.learning_rate / np.sqrt(squares)
+    progress = np.column_stack([step[:, 0], step[:, 1:].max(axis=1)]).astype(np.float64) * curvature + NEGLIGIBLE
+    damping = (-np.expm1(-progress) / progress).astype(np.float32)
+    step *= force
+    step[:, :1] *= damping[:, :1]
+    step[:, 1:] *= damping[:, 1:]
+    return step, squares

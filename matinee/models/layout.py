@@ -1,12 +1,14 @@
-"""How ratings are divided into training blocks. It depends only on the data, never on the cluster."""
+"""How ratings are divided into training blocks. It chooses the plan of a fit and never its result."""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import broadcast_if_small
+from matinee.operators.ratings import RatingSet
+from matinee.operators.skew import lookup_join
+from matinee.sources.scratch import materialize
 
 # About the most ratings of one user that a block holds.
 LONGEST_HISTORY = 50_000
@@ -17,35 +19,33 @@ _BLOCK_MULTIPLE = 8
 
 @dataclass(frozen=True)
 class BlockLayout:
-    """Users are hashed into ``blocks``. A history beyond :data:`LONGEST_HISTORY` is dealt out over several.
+    """Users are hashed into ``blocks``. A history too long for one is dealt out over several.
 
     Attributes:
-        max_split_users: An upper bound on the number of histories that are split.
+        split_users: The number of such histories.
+        pieces: ``user_id, pieces`` of each of them.
     """
 
     blocks: int
-    max_split_users: int
+    split_users: int = 0
+    pieces: DataFrame | None = None
 
     @classmethod
-    def of(cls, ratings: int, movies: int, ratings_per_block: int) -> "BlockLayout":
-        """The layout for this many ratings and movies."""
-        blocks = _BLOCK_MULTIPLE * max(1, math.ceil(ratings / ratings_per_block / _BLOCK_MULTIPLE))
-        return cls(blocks, ratings // LONGEST_HISTORY if movies > LONGEST_HISTORY else 0)
+    def of(cls, ratings: RatingSet, ratings_per_block: int) -> "BlockLayout":
+        """The layout with about that many ratings in a block."""
+        blocks = _BLOCK_MULTIPLE * max(1, math.ceil(ratings.size / ratings_per_block / _BLOCK_MULTIPLE))
+        longest = min(LONGEST_HISTORY, ratings_per_block)
+        if ratings.movie_count <= longest:
+            return cls(blocks)
+        pieces = ratings.rows.groupBy("user_id").agg(F.ceil(F.count("*") / longest).alias("pieces"))
+        pieces = materialize(pieces.where("pieces > 1"), "split-users")
+        return cls(blocks, pieces.count(), pieces)
 
     def assign(self, ratings: DataFrame) -> DataFrame:
-        """Add each rating's ``block``, and ``user_key`` and ``history_size`` if its user's history is split."""
-        user = F.xxhash64("user_id")
-        home, nothing = F.pmod(user, F.lit(self.blocks)).cast("int"), F.lit(None).cast("bigint")
-        if not self.max_split_users:
-            return ratings.withColumns({"user_key": nothing, "history_size": nothing, "block": home})
-
-        sizes = ratings.groupBy("user_id").agg(user_key(), F.count("*").alias("history_size"))
-        long = broadcast_if_small(sizes.where(F.col("history_size") > LONGEST_HISTORY), self.max_split_users, 3)
-        piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("history_size") / LONGEST_HISTORY))
-        block = ((home + F.coalesce(piece, F.lit(0))) % self.blocks).cast("int")
-        return ratings.join(long, "user_id", "left").withColumn("block", block)
-
-
-def user_key() -> Column:
-    """The key under which the blocks of a split history share their user's parameters."""
-    return F.xxhash64(F.lit("split user"), "user_id").alias("user_key")
+        """Add each rating's ``block``, and whether its user's history ``is_split``."""
+        piece, is_split = F.lit(0), F.lit(False)
+        if self.split_users:
+            ratings = lookup_join(ratings, self.pieces, "user_id", ["movie_id"], self.split_users, how="left")
+            piece, is_split = F.expr("pmod(xxhash64(movie_id), coalesce(pieces, 1))"), F.col("pieces").isNotNull()
+        block = (F.pmod(F.xxhash64("user_id"), F.lit(self.blocks)) + piece) % self.blocks
+        return ratings.withColumns({"block": block.cast("int"), "is_split": is_split}).drop("pieces")

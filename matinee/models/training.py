@@ -1,9 +1,12 @@
-"""Data-parallel training by iterative parameter averaging (McDonald, Hall and Mann, 2010).
+"""Data-parallel training in which users and shared parameters, those of movies or features, take turns.
 
-Users are hashed into blocks. For the whole fit a block keeps its ratings in one cached row, and its users'
-parameters in one more row per run, so ratings are shuffled and stored once. Only the parameters that
-blocks share, those of movies or of features, move: after each pass their weighted average replaces every
-block's copy. So do the parameters of a user whose history is too long for one block.
+Every step rests on sums over all ratings of a user or of a shared parameter, so how the ratings are divided
+into blocks changes a fit only by rounding. In a *round* the users take a step per epoch, inside their blocks.
+Then the blocks report their sums for the shared parameters, and all take the same step from the totals. The
+sums of a user whose history is split over blocks are added up likewise, which takes one more pass per epoch.
+
+For the whole fit a block keeps its ratings in one cached row, and its parameters in one more row per run, so
+ratings are shuffled once and only sums move after that.
 """
 
 import copy
@@ -12,24 +15,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
-from matinee.functions.numeric import array_literal
-from matinee.models.averaging import RATINGS_ROW, REPORT_SCHEMA, Averages, BlockRow, average_blocks, report
-from matinee.models.layout import BlockLayout, user_key
+from matinee.models.layout import BlockLayout
+from matinee.models.totals import REPORT_SCHEMA, BlockRow, Totals, add_reports, report
 from matinee.session import concurrently, parallelism
 from matinee.sources.scratch import checkpoint, materialize
 
 _PARTITIONS_PER_CORE = 16
 
+# The row that holds a block's ratings has this run number, and so precedes the rows of the runs.
+_RATINGS_ROW = -1
+_NO_REPORT = np.empty(0, np.int64), np.empty(0)
+
 _STATE_SCHEMA = f"{REPORT_SCHEMA}, state binary"
-_USER_SCHEMA = "variant int, user_id bigint, is_split boolean, support bigint, bias double, factors array<float>"
+_VECTOR_SCHEMA = "variant int, bias double, factors array<float>"
 
 
 class UserBlock(ABC):
@@ -37,33 +43,34 @@ class UserBlock(ABC):
 
     Attributes:
         user_ids: The block's users, ascending.
-        lengths: The number of ratings of each user.
+        lengths: The number of ratings that each user has in the block.
+        is_split: Whether each user's history is dealt out over blocks; set by the fit.
         users: The parameters of each user.
         keys: The ids of the shared parameters that the block needs, ascending.
-        weights: The block's say in the average of each shared parameter.
         shared: The block's copy of those parameters.
-        split_users: The positions of the users who also have ratings in other blocks; set by the fit.
-        split_keys: The keys under which those users' parameters are averaged; set by the fit.
     """
 
-    epochs_per_pass: ClassVar[int]
+    epochs_per_round: ClassVar[int]
     summary_columns: ClassVar[Sequence[str]] = ()
     # The attributes that a run carries from pass to pass; all others are the same for every run.
-    run_state: ClassVar[Sequence[str]] = ("users",)
+    run_state: ClassVar[Sequence[str]] = ("users", "shared")
 
     user_ids: np.ndarray
     lengths: np.ndarray
+    is_split: np.ndarray
     users: np.ndarray
     keys: np.ndarray
-    weights: np.ndarray
     shared: np.ndarray
-    split_users: np.ndarray
-    split_keys: np.ndarray
 
     @abstractmethod
     def __init__(self, rows: pa.Table) -> None:
         """Take in all input rows with the block's number."""
 
+    @staticmethod
+    @abstractmethod
+    def sum_bytes(settings: Any) -> int:
+        """The size of one row of sums."""
+
     def prepare(self, common: Any) -> None:
         """Derive what all runs use in a pass but is not worth storing, given what the fit gives to all blocks."""
 
@@ -72,16 +79,27 @@ class UserBlock(ABC):
         """Set the initial parameters of a run."""
 
     @abstractmethod
-    def train(self, settings: Any, epochs: range) -> None:
-        """Run the given epochs on ``users`` and ``shared``."""
+    def user_sums(self, settings: Any, epoch: int) -> np.ndarray:
+        """A row per user: the sums over the block's ratings that an epoch's step rests on."""
+
+    @abstractmethod
+    def step_users(self, settings: Any, chosen: np.ndarray | slice, totals: np.ndarray) -> None:
+        """Move the chosen users, given their :meth:`user_sums` over all blocks."""
+
+    @abstractmethod
+    def shared_sums(self, settings: Any, epochs: range) -> np.ndarray:
+        """A row per key: the sums over the block's ratings that the step of a round of ``epochs`` rests on."""
+
+    @abstractmethod
+    def step_shared(self, settings: Any, totals: np.ndarray) -> None:
+        """Move the shared parameters, given their :meth:`shared_sums` over all blocks."""
 
     def summarize(self) -> dict[str, np.ndarray]:
         """The ``summary_columns`` that are saved with each user's final parameters."""
         return {}
 
 
-@dataclass(frozen=True)
-class Parameters:
+class Parameters(NamedTuple):
     """The outcome of a fit.
 
     Attributes:
@@ -93,6 +111,13 @@ class Parameters:
     shared: DataFrame
 
 
+class _Pass(NamedTuple):
+    """What blocks do between two exchanges: the users' steps of some epochs, then perhaps the end of a round."""
+
+    user_epochs: range
+    ends_round: range | None
+
+
 def fit_blocks(
     block_type: type[UserBlock],
     rows: DataFrame,
@@ -103,128 +128,155 @@ def fit_blocks(
 ) -> Parameters:
     """Fit every variant on ``rows``, which ``layout`` has assigned to blocks.
 
-    Settings need ``epochs`` and the ``width`` of a parameter row. ``key_count`` bounds the number of shared
-    parameters. Variants that differ only in their epochs are snapshots of one run. ``common``, such as a
-    broadcast, goes to :meth:`UserBlock.prepare`.
+    Settings need ``epochs``. ``key_count`` bounds the number of shared parameters. Variants that differ only in
+    their epochs are snapshots of one run. ``common``, such as a broadcast, goes to :meth:`UserBlock.prepare`.
     """
     spark = rows.sparkSession
-    runs, snapshots = _plan_runs(variants, block_type.epochs_per_pass)
-    tasks = _Tasks(block_type, runs, common)
-    size_bytes = 4 * (key_count + layout.max_split_users) * sum(run.width + 3 for run in runs)
+    runs, snapshots = _plan_runs(variants, block_type.epochs_per_round)
+    passes = _plan_passes(max(run.epochs for run in runs), block_type.epochs_per_round, layout.split_users > 0)
+    tasks = _Tasks(block_type, runs, passes, common)
+    bytes_per_key = sum(8 + block_type.sum_bytes(run) for run in runs)
     partitions = min(layout.blocks, _PARTITIONS_PER_CORE * parallelism(spark))
     by_block = rows.repartitionById(partitions, "block").groupBy("block")
     state = by_block.applyInArrow(lambda block: tasks.start(block), _STATE_SCHEMA)
 
     results, previous = [], None
     try:
-        for index in range(max(snapshots) + 1):
+        for index, (_, ends_round) in enumerate(passes):
             if previous is not None:
                 state = previous.apply(partial(tasks.resume, index=index), _STATE_SCHEMA)
             state = state.persist() if previous and index % previous.passes_per_checkpoint else checkpoint(state)
-            averages = average_blocks(state, layout.blocks, size_bytes)
+            reported = key_count if ends_round else layout.split_users
+            totals = add_reports(state, layout.blocks, bytes_per_key * reported)
             if previous is not None:
                 previous.release()
-            if index in snapshots:
-                results.append(_snapshot(spark, averages, tasks, snapshots[index]))
-            previous = averages
+            if ends_round in snapshots:
+                results.append(_snapshot(spark, totals, tasks, snapshots[ends_round]))
+            previous = totals
     finally:
         state.unpersist()
         if previous is not None:
             previous.release()
-    fit = Parameters(*(reduce(DataFrame.union, tables) for tables in zip(*results)))
-    return _rejoin_split_users(fit, block_type) if layout.max_split_users else fit
+    users, shared = (reduce(DataFrame.union, tables) for tables in zip(*results))
+    return Parameters(_rejoined(users, block_type) if layout.split_users else users, shared)
+
+
+def _rejoined(users: DataFrame, block_type: type[UserBlock]) -> DataFrame:
+    """Make one row of the equal copies of each split user."""
+    sums = [F.sum(name).alias(name) for name in ("support", *block_type.summary_columns)]
+    rejoined = users.where("is_split").groupBy("variant", "user_id").agg(*_first_copy(), *sums)
+    return users.where("NOT is_split").select(rejoined.columns).union(rejoined)
 
 
-def _rejoin_split_users(fit: Parameters, block_type: type[UserBlock]) -> Parameters:
-    """Make one row of the equal copies of each split user, and take them out of the shared parameters."""
-    split = fit.users.where("is_split")
-    rejoined = split.groupBy("variant", "user_id", "is_split").agg(
-        *[F.first(name).alias(name) for name in ("bias", "factors")],
-        *[F.sum(name).alias(name) for name in ("support", *block_type.summary_columns)],
-    )
-    shared = fit.shared.join(split.select(user_key()), F.col("key") == F.col("user_key"), "left_anti")
-    return Parameters(fit.users.where("NOT is_split").unionByName(rejoined), shared)
+def _first_copy() -> list[Column]:
+    return [F.min_by(name, "block").alias(name) for name in ("bias", "factors")]
 
 
-def _plan_runs(variants: Sequence[Any], epochs_per_pass: int) -> tuple[list, dict[int, dict[int, int]]]:
-    """The settings to train, and per pass the variants that it completes, each with its run."""
+def _plan_runs(variants: Sequence[Any], epochs_per_round: int) -> tuple[list, dict[range, dict[int, int]]]:
+    """The settings to train, and per round the variants that it completes, each with its run."""
     numbers, runs, snapshots = {}, {}, {}
     for variant, settings in enumerate(variants):
-        # A variant that stops in the middle of a pass cannot share its run with a longer one.
-        identity = settings if settings.epochs % epochs_per_pass else replace(settings, epochs=epochs_per_pass)
+        # A variant that stops in the middle of a round cannot share its run with a longer one.
+        identity = settings if settings.epochs % epochs_per_round else replace(settings, epochs=epochs_per_round)
         run = numbers.setdefault(identity, len(numbers))
         runs[run] = max(runs.get(run, settings), settings, key=lambda candidate: candidate.epochs)
-        snapshots.setdefault((settings.epochs - 1) // epochs_per_pass, {})[variant] = run
+        snapshots.setdefault(_rounds(settings.epochs, epochs_per_round)[-1], {})[variant] = run
     return list(runs.values()), snapshots
 
 
-def _snapshot(spark: SparkSession, averages: Averages, tasks: "_Tasks", run_of: dict[int, int]) -> tuple:
+def _plan_passes(epochs: int, epochs_per_round: int, has_split_users: bool) -> list[_Pass]:
+    passes = []
+    for in_round in _rounds(epochs, epochs_per_round):
+        if has_split_users:
+            passes += [*(_Pass(range(epoch, epoch + 1), None) for epoch in in_round), _Pass(range(0), in_round)]
+        else:
+            passes.append(_Pass(in_round, in_round))
+    return passes
+
+
+def _rounds(epochs: int, epochs_per_round: int) -> list[range]:
+    return [range(first, first + epochs_per_round) for first in range(0, epochs, epochs_per_round)]
+
+
+def _snapshot(spark: SparkSession, totals: Totals, tasks: "_Tasks", run_of: dict[int, int]) -> list[DataFrame]:
     """Store the user and the shared parameters of the variants that are complete."""
-    schema = ", ".join([_USER_SCHEMA, *(f"{name} double" for name in tasks.block_type.summary_columns)])
-    exported = averages.apply(partial(tasks.export, run_of=run_of), schema)
-    users, shared = concurrently(spark, lambda: materialize(exported, "user-parameters"), averages.table)
-    variants_of = [[variant for variant in run_of if run_of[variant] == run] for run in range(len(tasks.runs))]
-    shared = shared.withColumn("variant", F.explode(array_literal(variants_of, "array<int>")[F.col("run")]))
-    return users, shared.selectExpr(
-        "variant", "key", "double(vector[0]) AS bias", "slice(vector, 2, size(vector)) AS factors"
-    )
+    summary = "".join(f", {name} double" for name in tasks.block_type.summary_columns)
+    user_schema = f"{_VECTOR_SCHEMA}, block int, user_id bigint, is_split boolean, support bigint{summary}"
+    users = totals.apply(partial(tasks.export_users, run_of=run_of), user_schema)
+    copies = totals.apply(partial(tasks.export_shared, run_of=run_of), f"{_VECTOR_SCHEMA}, block int, key bigint")
+    shared = copies.groupBy("variant", "key").agg(*_first_copy())
+    return concurrently(spark, partial(materialize, users, "user-vectors"), partial(materialize, shared, "key-vectors"))
 
 
 @dataclass(frozen=True)
 class _Tasks:
-    """What tasks do with a block: start it, train it for another pass, or export its users."""
+    """What tasks do with a block: start it, take it through another pass, or export its parameters."""
 
     block_type: type[UserBlock]
     runs: Sequence[Any]
+    passes: Sequence[_Pass]
     common: Any
 
     def start(self, rows: pa.Table) -> pa.Table:
         number, ratings = rows["block"][0].as_py(), self.block_type(rows)
-        split = rows.filter(rows["user_key"].is_valid())
-        split_ids, first = np.unique(split["user_id"], return_index=True)
-        ratings.split_users = np.searchsorted(ratings.user_ids, split_ids)
-        ratings.split_keys = arrays.values(split, "user_key")[first]
-        started = [_ratings_row(number, pickle.dumps(vars(ratings), pickle.HIGHEST_PROTOCOL))]
+        ratings.is_split = np.isin(ratings.user_ids, rows["user_id"].filter(rows["is_split"]))
+        started = [_state_row(_RATINGS_ROW, number, _NO_REPORT, pickle.dumps(vars(ratings)))]
         ratings.prepare(self.common)
         for run, settings in enumerate(self.runs):
             block = copy.copy(ratings)
             block.start(settings)
-            started.append(self._train(run, number, block, 0))
+            started.append(self._work(run, number, block, self.passes[0]))
         return pa.Table.from_batches(started)
 
     def resume(self, rows: Iterator[BlockRow], index: int) -> Iterator[pa.RecordBatch]:
-        for run, number, state, shared in rows:
-            if run == RATINGS_ROW:
+        ended = self.passes[index - 1].ends_round
+        for run, number, state, totals in rows:
+            if run == _RATINGS_ROW:
                 ratings = self._load(state)
-                yield _ratings_row(number, state.to_pybytes())
-            elif index * self.block_type.epochs_per_pass < self.runs[run].epochs:
-                yield self._train(run, number, _with_parameters(ratings, state, shared), index)
-
-    def export(self, rows: Iterator[BlockRow], run_of: dict[int, int]) -> Iterator[pa.RecordBatch]:
-        for run, _, state, shared in rows:
-            if run == RATINGS_ROW:
+                yield _state_row(run, number, _NO_REPORT, state.to_pybytes())
+            elif not ended or ended.stop < self.runs[run].epochs:
+                block = self._stepped(ratings, run, state, totals, round_ended=bool(ended))
+                yield self._work(run, number, block, self.passes[index])
+
+    def export_users(self, rows: Iterator[BlockRow], run_of: dict[int, int]) -> Iterator[pa.RecordBatch]:
+        for variant, number, block in self._finished(rows, run_of):
+            own = {"user_id": block.user_ids, "is_split": block.is_split, "support": block.lengths}
+            yield pa.record_batch(_vectors(variant, number, block.users) | own | block.summarize())
+
+    def export_shared(self, rows: Iterator[BlockRow], run_of: dict[int, int]) -> Iterator[pa.RecordBatch]:
+        for variant, number, block in self._finished(rows, run_of):
+            yield pa.record_batch(_vectors(variant, number, block.shared) | {"key": block.keys})
+
+    def _work(self, run: int, number: int, block: UserBlock, plan: _Pass) -> pa.RecordBatch:
+        settings, sums = self.runs[run], _NO_REPORT
+        whole = ~block.is_split if block.is_split.any() else slice(None)
+        for epoch in range(plan.user_epochs.start, min(plan.user_epochs.stop, settings.epochs)):
+            own = block.user_sums(settings, epoch)
+            block.step_users(settings, whole, own[whole])
+            sums = block.user_ids[block.is_split], own[block.is_split]
+        if plan.ends_round:
+            epochs = range(plan.ends_round.start, min(plan.ends_round.stop, settings.epochs))
+            sums = block.keys, block.shared_sums(settings, epochs)
+        return _state_row(run, number, sums, pickle.dumps({name: getattr(block, name) for name in block.run_state}))
+
+    def _finished(self, rows: Iterator[BlockRow], run_of: dict[int, int]) -> Iterator[tuple[int, int, UserBlock]]:
+        for run, number, state, totals in rows:
+            if run == _RATINGS_ROW:
                 ratings = self._load(state)
             for variant in (variant for variant in run_of if run_of[variant] == run):
-                block = _with_parameters(ratings, state, shared)
-                columns = {
-                    "variant": np.full(len(block.users), variant, dtype=np.int32),
-                    "user_id": block.user_ids,
-                    "is_split": np.isin(np.arange(len(block.users)), block.split_users),
-                    "support": block.lengths,
-                    "bias": block.users[:, 0].astype(np.float64),
-                    "factors": arrays.matrix_column(block.users[:, 1:]),
-                }
-                yield pa.record_batch(columns | block.summarize())
-
-    def _train(self, run: int, number: int, block: UserBlock, index: int) -> pa.RecordBatch:
-        settings, step = self.runs[run], block.epochs_per_pass
-        block.train(settings, range(index * step, min((index + 1) * step, settings.epochs)))
-        weights = np.concatenate([block.weights, block.lengths[block.split_users]]).astype(np.float32)[:, None]
-        vectors = np.concatenate([block.shared, block.users[block.split_users]])
-        keys = np.concatenate([block.keys, block.split_keys])
-        row = report(run, number, keys, np.hstack([weights, weights * vectors]))
-        state = pickle.dumps({name: getattr(block, name) for name in block.run_state}, pickle.HIGHEST_PROTOCOL)
-        return row.append_column("state", pa.array([state]))
+                yield variant, number, self._stepped(ratings, run, state, totals, round_ended=True)
+
+    def _stepped(
+        self, ratings: UserBlock, run: int, state: pa.Buffer, totals: np.ndarray | None, round_ended: bool
+    ) -> UserBlock:
+        """The block of a run after the step for which it had to wait for the totals."""
+        block = copy.copy(ratings)
+        vars(block).update(pickle.loads(state))
+        if totals is not None and round_ended:
+            block.step_shared(self.runs[run], totals)
+        elif totals is not None:
+            block.step_users(self.runs[run], block.is_split, totals)
+        return block
 
     def _load(self, state: pa.Buffer) -> UserBlock:
         ratings = object.__new__(self.block_type)
@@ -233,13 +285,14 @@ class _Tasks:
         return ratings
 
 
-def _ratings_row(number: int, state: bytes) -> pa.RecordBatch:
-    return report(RATINGS_ROW, number, np.empty(0, np.int64), np.empty(0)).append_column("state", pa.array([state]))
+def _state_row(run: int, number: int, sums: tuple[np.ndarray, np.ndarray], state: bytes) -> pa.RecordBatch:
+    return report(run, number, *sums).append_column("state", pa.array([state]))
 
 
-def _with_parameters(ratings: UserBlock, state: pa.Buffer, shared: np.ndarray) -> UserBlock:
-    block = copy.copy(ratings)
-    vars(block).update(pickle.loads(state))
-    vectors = shared.reshape(-1, block.users.shape[1])
-    block.shared, block.users[block.split_users] = np.split(vectors, [len(block.keys)])
-    return block
+def _vectors(variant: int, number: int, parameters: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    return {
+        "variant": np.full(len(parameters), variant, np.int32),
+        "bias": parameters[:, 0].astype(np.float64),
+        "factors": arrays.matrix_column(parameters[:, 1:]),
+        "block": np.full(len(parameters), number, np.int32),
+    }

@@ -5,19 +5,23 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.evaluation.evaluator import Evaluator
-from matinee.models import layout
+from matinee.models import hybrid, layout
 from matinee.models.base import wanting
 from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
-from matinee.models.hybrid_block import HybridSettings, UnratedMovies
+from matinee.models.hybrid_block import LOSSES, HybridSettings
+from matinee.models.negatives import Profiles, RatedMovies, draw_offsets, drawn_movies, example_keys
+from matinee.models.training import fit_blocks
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import RatingSet
 from matinee.queries import models as queries
 from matinee.queries.inputs import Inputs
-from matinee.session import BROADCAST_BYTES_KEY
+from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
 from matinee.validation import DataCheckError
 from tests.brute_force import World, clip, mean
 from tests.helpers import assert_same_lists, configured, frame, lists_by, movies_of, rmse
@@ -106,13 +110,46 @@ def test_the_catalogues_size_chooses_the_plan_and_not_the_negatives(spark, train
         assert parameters() == by_broadcast
 
 
+def test_splitting_histories_changes_no_score(inputs, train, catalog, monkeypatch):
+    def scores():
+        variants = [HybridSettings(4, 7, 0.05, loss) for loss in LOSSES] + [HybridSettings(4, 5)]
+        return sorted(HybridModel(train, catalog, variants).predict(inputs.holdout()).collect())
+
+    whole = scores()
+    monkeypatch.setattr(layout, "LONGEST_HISTORY", 5)
+    monkeypatch.setattr(layout, "_BLOCK_MULTIPLE", 7)
+    assert layout.BlockLayout.of(train, 1000).split_users > 10
+    split = scores()
+    assert [row[:-2] for row in split] == [row[:-2] for row in whole]
+    np.testing.assert_allclose([row[-2:] for row in split], [row[-2:] for row in whole], rtol=0, atol=1e-6)
+
+
+def test_beyond_the_broadcast_limit_a_block_gets_only_the_profiles_that_it_draws(spark, monkeypatch):
+    movies = spark.range(6000).selectExpr("id AS movie_id", "concat('A', id % 70, '|B', id % 71) AS genres")
+    ratings = spark.range(200).selectExpr("if(id < 80, 0, id % 30) AS user_id", "id * 7 AS movie_id", "4D AS rating")
+    train, catalog, variants = RatingSet.of(ratings), Catalog(movies), [HybridSettings(2, 2, 0.05, "bpr")]
+    by_broadcast, fetched = sorted(HybridModel(train, catalog, variants).parameters().collect()), []
+
+    def counting(block_type, rows, *others):
+        fetched.extend(rows.where("user_id IS NULL").groupBy("block").agg(F.count_distinct("profile")).collect())
+        return fit_blocks(block_type, rows, *others)
+
+    monkeypatch.setattr(hybrid, "fit_blocks", counting)
+    with configured(spark, {BROADCAST_BYTES_KEY: 100_000, GROUP_ROWS_KEY: 300}):
+        assert sorted(HybridModel(train, catalog, variants).parameters().collect()) == by_broadcast
+    assert max(profiles for _, profiles in fetched) < 70 * 71 / 8
+
+
 def test_every_unrated_movie_and_no_other_is_drawn_equally_often():
     sizes, rated = np.array([1, 3, 1, 2, 1]), np.array([[1, 0, 0, 2, 0], [0, 2, 1, 0, 1], [1, 3, 1, 2, 1]])
-    unrated = UnratedMovies(*np.nonzero(rated), rated[rated > 0], np.append(0, sizes.cumsum()))
-    assert unrated.counts.tolist() == [5, 4, 0]
-    for user in (0, 1):
-        drawn = np.bincount(unrated.draw(np.full(20_000, user), np.random.default_rng(0)), minlength=len(sizes))
-        assert drawn == pytest.approx(20_000 * (sizes - rated[user]) / unrated.counts[user], rel=0.05)
+    rows = pa.table({"profile": range(5), "movies": sizes, "key": range(5), "feature": list("abcde"), "weight": sizes})
+    history = RatedMovies(Profiles.of_all(rows), *np.nonzero(rated), rated[rated > 0])
+    for user in range(3):
+        keys = example_keys(pa.table({"user_id": [user] * 400, "movie_id": range(400)}))
+        numbers = drawn_movies(keys[:, None], draw_offsets(42, 0, 100), sizes.sum()).ravel()
+        profiles, is_unrated = history.look_up(np.full(len(numbers), user), numbers)
+        drawn = np.bincount(profiles[is_unrated], minlength=len(sizes))
+        assert drawn == pytest.approx(len(numbers) * (sizes - rated[user]) / sizes.sum(), rel=0.05)
 
 
 @pytest.mark.parametrize("longest_history", [1000, 4], ids=["whole histories", "split histories"])

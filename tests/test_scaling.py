@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from matinee.models import averaging, layout
+from matinee.models import layout, totals
 from matinee.models.base import wanting
 from matinee.models.cold_start import COVERAGE, ColdStartRanker, favourite_genres
 from matinee.models.factor import FactorModel, FactorSettings
@@ -117,12 +118,12 @@ def test_losing_all_cached_blocks_does_not_change_a_fit(spark, train, monkeypatc
     def fit():
         return sorted(FactorModel(train, [FactorSettings(epochs=4)]).parameters().collect())
 
-    def release_and_lose_everything(averages):
-        release(averages)
+    def release_and_lose_everything(of_pass):
+        release(of_pass)
         spark.catalog.clearCache()
 
-    undisturbed, release = fit(), averaging.Averages.release
-    monkeypatch.setattr(averaging.Averages, "release", release_and_lose_everything)
+    undisturbed, release = fit(), totals.Totals.release
+    monkeypatch.setattr(totals.Totals, "release", release_and_lose_everything)
     assert fit() == undisturbed
 
 
@@ -134,23 +135,25 @@ def test_losing_shuffle_outputs_does_not_change_the_served_lists(spark, odd_dir,
     assert Counter(disturbed) == Counter(undisturbed)
 
 
-def test_a_long_history_is_split_over_blocks_and_fits_like_a_whole_one(train, monkeypatch):
-    """The fits are close but not equal: within an epoch, movies see their own block's copy of a split user."""
-
+@pytest.mark.parametrize(("longest_history", "limits"), [(20, {}), (3, {BROADCAST_BYTES_KEY: 4000})])
+def test_a_long_history_is_split_over_blocks_and_fits_like_a_whole_one(
+    spark, train, monkeypatch, longest_history, limits
+):
     def fit():
-        model = FactorModel(train, [FactorSettings(epochs=3)])
+        model = FactorModel(train, [FactorSettings(epochs=3, learning_rate=0.05)])
         assert model.recommend(wanting(model.known_users())).where(f"user_id = {COMPLETIST}").first().movie_ids == []
         return sorted(model.parameters().collect())
 
     whole = fit()
-    monkeypatch.setattr(layout, "LONGEST_HISTORY", 20)
-    blocks = layout.BlockLayout.of(train.size, train.movie_count, 1000).assign(train.rows)
-    assert blocks.where(f"user_id = {COMPLETIST}").select("block").distinct().count() == 5
+    monkeypatch.setattr(layout, "LONGEST_HISTORY", longest_history)
+    blocks = layout.BlockLayout.of(train, 1000).assign(train.rows)
+    assert blocks.where(f"user_id = {COMPLETIST}").select("block").distinct().count() >= 5
 
-    split = fit()
+    monkeypatch.setattr(layout, "_BLOCK_MULTIPLE", 11)
+    with configured(spark, limits):
+        split = fit()
     assert [row[:4] for row in split] == [row[:4] for row in whole]
-    biases = [row.bias for row in whole]
-    assert [row.bias for row in split] == pytest.approx(biases, abs=0.01 * max(map(abs, biases)))
+    assert_allclose(*([[row.bias, *row.factors] for row in rows] for rows in (split, whole)), rtol=0, atol=1e-6)
 
 
 def test_a_tree_of_sums_gives_the_same_fit_as_one_sum(spark, train, monkeypatch):
@@ -159,6 +162,6 @@ def test_a_tree_of_sums_gives_the_same_fit_as_one_sum(spark, train, monkeypatch)
         return dict(parameters.select(F.concat("kind", "id"), "bias").collect())
 
     flat = biases()
-    monkeypatch.setattr(averaging, "_FAN_IN", 2)
+    monkeypatch.setattr(totals, "_FAN_IN", 2)
     with configured(spark, {BROADCAST_BYTES_KEY: 20_000}):
         assert biases() == pytest.approx(flat, abs=1e-7)

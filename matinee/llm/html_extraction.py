@@ -2,11 +2,13 @@
 
 On its own a page can mislead: a long thread of comments outweighs a short article. But the pages of a host
 share a template. So each page scores its containers and votes for the tag-and-class path of the best one,
-Spark counts the votes per host, and every page is read again by its host's winning paths.
+Spark counts the votes per host, and every page is read again by its host's winning paths. The pages vote
+likewise on *fixtures*: insets of the article that have the same text under the same path on most of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from matinee.validation import require_columns, require_positive, require_share
 
 # What a host's row costs in a broadcast on top of its strings.
 _ROW_BYTES = 200
+# A fixture is on this share of its host's pages, and beside this many different articles.
+_FIXTURE_SHARE, _FIXTURE_ARTICLES = 0.5, 3
 
 
 def host_paths(pages: DataFrame, least_share: float = 0.2, least_votes: int = 2) -> DataFrame:
-    """Per ``host`` the winning ``paths``, most votes first and ties in alphabetical order.
+    """Per ``host`` the winning ``paths``, most votes first and ties in alphabetical order, and the ``fixtures``.
 
     A path wins with ``least_share`` of its host's votes and ``least_votes``, so a host with several
     templates has several winners. Pages without a host or without text do not vote.
@@ -33,49 +37,63 @@ def host_paths(pages: DataFrame, least_share: float = 0.2, least_votes: int = 2)
 
     def vote(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, html in rows:
-            if best := Page(html.decode(errors="replace")).best_container():
-                yield host, best.path()
+            page = Page(html.decode(errors="replace"))
+            if best := page.best_container():
+                yield host, best.path(), None, None
+                if insets := page.inset_fingerprints(best):
+                    article = xxhash.xxh32_intdigest(page.text_of(best))
+                    yield from ((host, None, inset, article) for inset in insets)
 
     voters = _hosted(pages).where("host != ''").select("host", "html")
-    ballots = map_rows(voters, vote, "host string, path string", by="html")
-    votes = materialize(ballots.groupBy("host", "path").count(), "votes")
-    winners = with_group_stats(votes, ["host"], [F.sum("count").alias("total")], ["path"]).where(
-        F.col("count") >= F.greatest(F.col("total") * least_share, F.lit(least_votes))
+    ballots = map_rows(voters, vote, "host string, path string, fixture long, article long", by="html")
+    # Copies of a page speak for a fixture only once, or their whole article would be taken for one.
+    voices = F.sum(F.expr("if(fixture IS NULL, count, 1)")).alias("count")
+    votes = materialize(ballots.groupBy(ballots.columns).count().groupBy(ballots.columns[:3]).agg(voices), "votes")
+    total = F.sum(F.expr("if(fixture IS NULL, count, 0)")).alias("total")
+    for_path, for_fixture = (
+        F.greatest(F.col("total") * share, F.lit(least))
+        for share, least in ((least_share, least_votes), (_FIXTURE_SHARE, _FIXTURE_ARTICLES))
     )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    winners = with_group_stats(votes, ["host"], [total], ["path", "fixture"]).where(
+        F.col("count") >= F.when(F.col("fixture").isNull(), for_path).otherwise(for_fixture)
+    )
+    ranked = F.sort_array(F.collect_list(F.when(F.col("fixture").isNull(), F.struct(-F.col("count"), "path"))))
+    fixtures = F.sort_array(F.collect_list("fixture"))
+    return winners.groupBy("host").agg(ranked["path"].alias("paths"), fixtures.alias("fixtures"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``), by its :func:`host_paths`.
 
-    The text is that of the first winning path that leads to any. A page on which no winning path exists
-    uses its own best container. Blocks are joined by an empty line, character references are decoded and
-    white space within a block becomes one space.
+    The text is that of the first winning path that leads to any, from the headline on and without the host's
+    fixtures. A page on which no winning path exists uses its own best container. Blocks are joined by an empty
+    line, character references are decoded and white space within a block becomes one space.
 
     Null or empty html, or a page of boilerplate only, gives the empty text; broken markup and pages of any
     size are read whole. A null or unreadable url has no host. Null ids and repeated rows pass through.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    paths = materialize(host_paths(pages) if paths is None else paths.select("host", "paths"), "host-paths")
-    size = paths.agg(F.sum(F.octet_length(F.concat_ws("", "host", "paths")) + _ROW_BYTES)).first()[0] or 0
+    paths = materialize(host_paths(pages) if paths is None else paths.select("host", "paths", "fixtures"), "host-paths")
+    row_bytes = F.octet_length(F.concat_ws("", "host", "paths")) + 8 * F.size("fixtures") + _ROW_BYTES
+    size = paths.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= broadcast_limit(pages.sparkSession):
         guided = _hosted(pages).join(F.broadcast(paths), "host", "left")
     else:
         guided = salted_join(_hosted(pages), paths, ["host"], ["page_id", "url"], "left")
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for page_id, url, html, winners in rows:
-            yield page_id, url, main_text(html.decode(errors="replace"), winners or [])
+        for page_id, url, html, winners, fixtures in rows:
+            yield page_id, url, main_text(html.decode(errors="replace"), winners or [], set(fixtures or []))
 
-    guided = guided.select("page_id", "url", "html", "paths")
+    guided = guided.select("page_id", "url", "html", "paths", "fixtures")
     return map_rows(guided, extract, "page_id long, url string, text string", by="html")
 
 
-def main_text(html: str, winners: list[str]) -> str:
-    """The main text of one page, given its host's winning paths."""
+def main_text(html: str, winners: list[str], fixtures: Collection[int] = ()) -> str:
+    """The main text of one page, given its host's winning paths and fixtures."""
     page = Page(html)
     containers = list(filter(None, map(page.find, winners))) or filter(None, [page.best_container()])
-    return next(filter(None, map(page.text_of, containers)), "")
+    return next(filter(None, (page.text_of(container, fixtures) for container in containers)), "")
 
 
 def host_of(url: Column) -> Column:

@@ -2,8 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
+
+import xxhash
+
+from matinee.llm import html_names
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -13,7 +19,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ABSOLUTE_LINK = re.compile(r"""href\s*=\s*["']?(?:[a-z]+:)?//""", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A long number in a class or id identifies a page. A short one, as in "col-8", belongs to the template.
 _NUMBER = re.compile(r"\d{3,}")
@@ -27,22 +33,19 @@ _BLOCKS = _HEADINGS | _CONTAINERS | _FURNITURE | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure form hgroup hr li ol p pre summary "
     "table th tr ul".split()
 )
-_TRACKED = _BLOCKS | _CONTROLS | {"a", "ins", "span"}
+_TRACKED = _BLOCKS | _CONTROLS | {"a", "code", "ins", "span"}
 # The open elements that a start tag ends.
 _ENDS = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# ARIA roles, and words in classes and ids, that mark what surrounds an article or the article itself.
+# The ARIA roles of what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_NOISE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Classes that begin with these words describe an element's state or topic, not what it is.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+
+# Text is prose, and no label or menu entry, from this length on or if it ends like a sentence.
+_PROSE_CHARS = 40
+_SENTENCE_ENDS = tuple(".!?…。")
+# The entries of a menu are on average shorter than this; the titles in a list of references are not.
+_MENU_ENTRY_CHARS = 16
 
 # How a container's kind multiplies its score, and how much of the score reaches the container around it.
 _BONUS = {"article": 2.5, "main": 1.2}
@@ -58,19 +61,26 @@ class Element:
     Attributes:
         step: Its part of a path: its tag and classes, with numbers generalised.
         is_furniture: By its tag or role it is no part of an article, or it is hidden.
-        is_noise: Its classes or id suggest as much.
+        is_noise: Its classes or id suggest as much, and its content does not say otherwise.
+        doubtful_id: An id that suggests it, unless it names the element's ``first_block``, a heading.
         weight: The length of its text outside links, less for text in containers further down.
         own_weight: The part of ``weight`` that lies in no container further down.
+        has_headline: An ``h1`` lies in it, in no container further down and in no boilerplate.
+        holds_headline: An ``h1`` lies anywhere in it.
     """
 
     tag: str
     parent: "Element | None"
     step: str = ""
     classes: str = ""
+    doubtful_id: str = ""
+    first_block: "Block | None" = None
     is_furniture: bool = False
     is_noise: bool = False
     is_header: bool = False
     has_headline: bool = False
+    holds_headline: bool = False
+    has_prose: bool = False
     bonus: float = 1.0
     weight: float = 0.0
     own_weight: float = 0.0
@@ -78,6 +88,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    absolute_links: int = 0
 
     def path(self) -> str:
         """The steps from the page down to here, separated by spaces."""
@@ -92,9 +103,34 @@ class Element:
         return not self.parent or self.tag in _CONTAINERS and self.step != "section"
 
     def is_boilerplate(self) -> bool:
-        """Whether it is marked as no part of an article, or is a list of links."""
-        is_menu = self.links >= 3 and self.link_chars >= 0.8 * self.chars and self.tag in ("div", "ol", "ul")
-        return self.is_furniture or self.is_noise or is_menu
+        """Whether it is marked as no part of an article, or is a list of short links within the site."""
+        return self.is_furniture or self.is_noise or (
+            self.is_link_list() and not self.absolute_links and self.link_chars < _MENU_ENTRY_CHARS * self.links
+        )
+
+    def is_link_list(self) -> bool:
+        """Whether it holds little but links, as both a menu and a list of references do."""
+        return self.links >= 3 and self.link_chars >= 0.8 * self.chars and self.tag in ("div", "ol", "ul")
+
+    def is_inset(self) -> bool:
+        """Whether it is set apart from the flow of an article, as a template's own insertions are."""
+        return self.is_link_list() or self.tag in ("center", "div", "ol", "p", "ul") and self.step != self.tag
+
+
+class Block(NamedTuple):
+    """A run of text, and the innermost block element around it."""
+
+    owner: Element
+    text: str
+
+    def fingerprint(self) -> int:
+        """A hash of the text and its path, which is the same on all pages whose template has it."""
+        return xxhash.xxh3_64_intdigest(f"{self.owner.path()}\n{self.text}") >> 1
+
+    def is_prose(self) -> bool:
+        """Whether it reads like a paragraph."""
+        is_sentence = len(self.text) >= _PROSE_CHARS or self.text.endswith(_SENTENCE_ENDS)
+        return is_sentence and self.owner.tag not in _HEADINGS
 
 
 class Page:
@@ -104,7 +140,7 @@ class Page:
         self._open = [Element("", None)]
         self._open_tags: Counter[str] = Counter()
         self._elements = self._open.copy()
-        self._blocks: list[tuple[Element, str]] = []
+        self._blocks: list[Block] = []
         self._fragments: list[str] = []
         self._link_chars = 0
         self._open_blocks = self._open.copy()
@@ -127,19 +163,62 @@ class Page:
                 depth[element] = above + 1
         return max((one for one in depth if depth[one] == len(steps)), key=lambda one: one.score, default=None)
 
-    def text_of(self, container: Element) -> str:
-        """The blocks of a container, and of siblings with the same classes, without the boilerplate inside.
+    def text_of(self, container: Element, fixtures: Collection[int] = ()) -> str:
+        """The article around a container, without the insets whose fingerprint is among the ``fixtures``."""
+        kept, precedes_kept = [], False
+        for block, is_inset in reversed(self._article(container)):
+            # A subheading that every article has, such as "Method", shares the fate of the text under it.
+            heads_kept = precedes_kept and block.owner.tag in _HEADINGS - {"h1"}
+            if precedes_kept := heads_kept or not (is_inset and block.fingerprint() in fixtures):
+                kept.append(block.text)
+        return "\n\n".join(reversed(kept))
+
+    def inset_fingerprints(self, container: Element) -> set[int]:
+        """Those of the blocks in the article that may as well be fixtures of the site's template."""
+        return {block.fingerprint() for block, is_inset in self._article(container) if is_inset}
+
+    def _article(self, container: Element) -> list[tuple[Block, bool]]:
+        """The blocks of a container and of siblings with the same classes, and whether each is an inset.
+
+        If the headline stands before the container, all from the headline on comes first.
+        """
+        siblings = (one for one in self._elements if one.parent is container.parent)
+        parts = {container, *(one for one in siblings if container.classes and one.classes == container.classes)}
+        found = self._blocks_under(parts)
+        if found and not any(part.holds_headline for part in parts):
+            found = dict.fromkeys(self._opening(container, min(found)), True) | found
+        return [(self._blocks[place], is_inset) for place, is_inset in found.items()]
+
+    def _opening(self, container: Element, start: int) -> list[int]:
+        """The places of the blocks from the last headline before ``start`` up to there, if that is the article's."""
+        headline = next((place for place in reversed(range(start)) if self._blocks[place].owner.tag == "h1"), None)
+        if headline is None or container.tag == "article" and self._blocks[start].owner.tag in _HEADINGS:
+            return []
+        while not container.holds_headline:
+            container = container.parent
+        around = self._blocks_under({container})
+        return [place for place in around if headline <= place < start] if headline in around else []
+
+    def _blocks_under(self, tops: set[Element]) -> dict[int, bool]:
+        """The places of the blocks below some elements, boilerplate aside, and whether each lies in an inset.
 
-        Of an article's own header the headings stay.
+        Of a header within them, unless it is the whole page's, the headings and the prose stay.
         """
-        inside = {container}
+        inside = dict.fromkeys(tops, (False, False))
+        has_own_headers = all(top.parent for top in tops)
         for element in self._elements:
-            parent = element.parent
-            continues = parent is container.parent and container.classes and element.classes == container.classes
-            is_title = element.tag in _HEADINGS and container.parent and parent.is_header and parent.parent in inside
-            if continues or is_title or parent in inside and not element.is_boilerplate():
-                inside.add(element)
-        return "\n\n".join(text for element, text in self._blocks if element in inside)
+            if element.parent in inside:
+                is_header, (in_inset, in_header) = element.is_header and has_own_headers, inside[element.parent]
+                if is_header or not element.is_boilerplate():
+                    is_minor = 2 * element.chars < element.parent.chars
+                    inside[element] = in_inset or is_minor and element.is_inset(), in_header or is_header
+        found = {}
+        for place, block in enumerate(self._blocks):
+            if block.owner in inside:
+                in_inset, in_header = inside[block.owner]
+                if not in_header or block.owner.tag in _HEADINGS or block.is_prose():
+                    found[place] = in_inset and block.owner.tag not in ("pre", "td", "th")
+        return found
 
     def _read(self, html: str) -> None:
         position, after_break = 0, False
@@ -175,7 +254,11 @@ class Page:
         if self._fragments:
             if text := " ".join("".join(self._fragments).split()):
                 owner = self._open_blocks[-1]
-                self._blocks.append((owner, text))
+                self._blocks.append(block := Block(owner, text))
+                owner.has_prose |= block.is_prose()
+                around = owner
+                while around and not around.first_block:
+                    around.first_block, around = block, around.parent
                 owner.chars += len(text)
                 owner.link_chars += min(self._link_chars, len(text))
                 owner.own_weight += max(len(text) - self._link_chars, 0)
@@ -197,10 +280,12 @@ class Page:
             is_noise=tag == "form",
             is_header=tag == "header",
             has_headline=tag == "h1",
+            holds_headline=tag == "h1",
             bonus=_BONUS.get(tag, 1.0),
             links=int(tag == "a"),
+            absolute_links=int(tag == "a" and bool(_ABSOLUTE_LINK.search(attributes))),
         )
-        if attributes:
+        if attributes and not (self._open_tags["pre"] or self._open_tags["code"]):
             _describe(element, attributes)
         if tag in _BLOCKS:
             self._open_blocks.append(element)
@@ -224,6 +309,8 @@ class Page:
     def _score(self) -> None:
         for element in reversed(self._elements[1:]):
             parent = element.parent
+            _overrule_names(element)
+            parent.holds_headline |= element.holds_headline
             if not element.is_boilerplate():
                 if element.is_container():
                     is_named = element.step != element.tag or element.bonus > 1
@@ -235,11 +322,13 @@ class Page:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-        # A misleading class or a form may wrap a whole page, so noise only handicaps the containers inside.
+                parent.absolute_links += element.absolute_links
+                parent.has_prose |= element.has_prose
+        # A misleading class or a form may wrap a whole page, so noise is only a handicap.
         trust = {None: 1.0}
         for element in self._elements:
             trust[element] = trust[element.parent] * (0 if element.is_furniture else _NOISE_PENALTY**element.is_noise)
-            if element.is_container() and not element.is_boilerplate():
+            if element.is_container() and (element.is_noise and element.bonus > 1 or not element.is_boilerplate()):
                 weight = element.weight + _HEADLINE_BONUS * element.has_headline * element.own_weight
                 element.score = weight * element.bonus * trust[element]
 
@@ -248,15 +337,34 @@ def _describe(element: Element, attributes: str) -> None:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if given.keys() <= {"href"}:
         return
-    classes = [name for name in given.get("class", "").split() if name.split("-")[0].lower() not in _QUALIFIERS]
-    identifiers = given.get("id", "").split()
-    words = {word.lower() for name in classes + identifiers for word in _NAME_PART.findall(name)}
+    classes, identifiers = html_names.describing_classes(given.get("class", "")), given.get("id", "").split()
+    class_words, id_words = html_names.name_words(classes), html_names.name_words(identifiers)
     role = given.get("role", "").lower()
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
 
     element.classes = " ".join(classes)
     element.step = ".".join([element.tag, *sorted({_NUMBER.sub("#", name.lower()) for name in classes or identifiers})])
     element.is_furniture |= bool(is_hidden) or role in _FURNITURE_ROLES
-    element.is_header |= words & _NOISE_WORDS == {"header"}
-    element.is_noise |= bool(words & _NOISE_WORDS) and not (element.is_header and element.tag in _HEADINGS)
-    element.bonus = max(element.bonus, _BONUS.get(role, 1.0), _HINT_BONUS if words & _CONTENT_WORDS else 1.0)
+    if (class_words | id_words) & html_names.CONTENT_WORDS:
+        element.bonus = max(element.bonus, _HINT_BONUS)
+    element.bonus = max(element.bonus, _BONUS.get(role, 1.0))
+    if element.tag not in _BLOCKS:
+        element.is_noise = bool(class_words & html_names.ADVERT_WORDS)
+    elif element.tag in _HEADINGS:
+        element.is_noise = bool(class_words & html_names.NOISE_WORDS - {"header"})
+    else:
+        is_header = element.is_header or (class_words | id_words) & html_names.NOISE_WORDS == {"header"}
+        element.is_header = is_header and not is_hidden and role not in _FURNITURE_ROLES
+        element.is_noise |= bool(class_words & html_names.NOISE_WORDS or id_words & html_names.COMMENT_WORDS)
+        element.doubtful_id = given["id"] if id_words & html_names.NOISE_WORDS else ""
+
+
+def _overrule_names(element: Element) -> None:
+    """Let the content decide: a section may be about cookies, and what holds headline and prose is the article."""
+    if element.doubtful_id and (first := element.first_block):
+        has_heading = first.owner.tag in _HEADINGS
+        is_named_for_it = has_heading and html_names.is_anchor_of(element.doubtful_id, first.text)
+        is_chapter = element.tag == "section" and element.parent.tag in ("article", "section")
+        element.is_noise |= not (element.has_prose and (is_named_for_it or is_chapter))
+    if element.holds_headline and element.has_prose and not element.is_header:
+        element.is_noise = False

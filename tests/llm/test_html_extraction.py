@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import queries
 from matinee.llm.html_extraction import extract_main_text, host_paths, main_text
+from matinee.llm.html_page import Page
 from matinee.session import BROADCAST_BYTES_KEY
 from tests.helpers import configured, frame
 from tests.llm.corpus import bag, prose
@@ -31,6 +33,47 @@ CLUTTERED = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</styl
 <aside><p>{FILLER}</p></aside></div><footer>&copy; Site</footer></form></body></html>"""
 
 
+# Per host a template and the blocks of its article. The fields t, a, b, c and x differ from page to page.
+SITES = {
+    "state": ('<article class="post comments-open"><h1>{t}</h1><p>{a}</article>', "{t}|{a}"),
+    "paid": ('<div class="sponsored"><header><h1>{t}</h1></header><p>{a}</div>', "{t}|{a}"),
+    "paper": (
+        '<article><h1>{t}</h1><p>{a}<h2 id="side-effects">Side effects</h2><p>{b}<section id="discussion">'
+        '<h2>Discussion</h2><p>{c}</section><section id="comments"><h2>Comments</h2><p>{x}</section></article>',
+        "{t}|{a}|Side effects|{b}|Discussion|{c}",
+    ),
+    "code": (
+        '<article><h1>{t}</h1><p>{a}<pre><code>n = 1 <span class="hljs-comment"># one</span></code></pre></article>',
+        "{t}|{a}|n = 1 # one",
+    ),
+    "beside": (
+        '<div class="x"><h1>{t}</h1><div class="intro">{b}</div><div class="body"><p>{a}<p>{c}<p>{a}</div>'
+        '<div class="y">{x}</div></div>',
+        "{t}|{b}|{a}|{c}|{a}",
+    ),
+    "lead": ("<article><header><h1>{t}</h1><p>{b}<p>Print</header><p>{a}</article>", "{t}|{b}|{a}"),
+    "sources": (
+        '<article><h1>{t}</h1><p>{a}<ol><li><a href="https://a.example/">A {t}</a><li><a href="//b.example/">B {t}</a>'
+        '<li><a href="/c">C {t}</a></ol><ul><li><a href="https://x.example/">Follow us</a>'
+        '<li><a href="https://y.example/">Like us</a><li><a href="https://z.example/">Mail us</a></ul></article>',
+        "{t}|{a}|A {t}|B {t}|C {t}",
+    ),
+    "joined": (
+        '<article><h1>{t}</h1><p>{a}<div class="adbox">{x}</div><p>{b}<ol class="commentlist"><li>{x}</ol></article>',
+        "{t}|{a}|{b}",
+    ),
+    "german": (
+        '<article><h1>{t}</h1><div class="werbung">{x}</div><p>{a}<div id="kommentare"><p>{x}</div></article>',
+        "{t}|{a}",
+    ),
+    "fixed": (
+        '<h1>The Site</h1><div class="k"><h2>{t}</h2><p>{a}<div class="q"><h3>Offer</h3><p>Buy our socks today.</div>'
+        '<div class="r"><h3>Method</h3><p>{b}</div><p>{c}</div>',
+        "{t}|{a}|Method|{b}|{c}",
+    ),
+}
+
+
 def templated(number, article_words, reply_words):
     article, reply = " ".join(prose(number, article_words).split()), prose(-number, reply_words)
     return f'<div class="a{1000 + number} box"><p>{article}</p></div><div class="b"><p>{reply}</p></div>', article
@@ -75,10 +118,38 @@ def test_a_hosts_consensus_corrects_a_misleading_page(spark, limits):
     pages = frame(spark, PAGES, [row[:3] for row in rows]).withColumns({c: F.lit(c) for c in ("host", "paths", "text")})
     with configured(spark, limits):
         paths = host_paths(pages)
-        assert paths.collect() == [("example.org", ["div.a#.box"])]
+        assert paths.collect() == [("example.org", ["div.a#.box"], [])]
         assert bag(extract_main_text(pages, paths)) == bag((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_articles_stay_whole_and_clean_across_hosts_and_templates(spark):
+    rows, expected = [], {}
+    for host, (template, blocks) in SITES.items():
+        for number in range(5):
+            fields = {name: " ".join(prose(f"{host}{number}{name}", 30).split()) + "." for name in "abcx"}
+            fields["t"], url = f"Title {number}", f"https://{host}.example/{number}"
+            page = f"<nav><a href=/>Home</a></nav>{template.format(**fields)}<div>All rights reserved</div>"
+            rows.append((number, url, page))
+            expected[url] = blocks.format(**fields).replace("|", "\n\n")
+    assert {row.url: row.text for row in extract_main_text(frame(spark, PAGES, rows)).collect()} == expected
+
+
+def test_copies_of_one_page_make_no_fixtures(spark):
+    page = f'<article><h1>Title</h1><p class="lead">Lead.</p><p>{FILLER}</article>'
+    pages = frame(spark, PAGES, [(number, f"https://example.org/{number}", page) for number in range(5)])
+    assert {row.text for row in extract_main_text(pages).collect()} == {f"Title\n\nLead.\n\n{FILLER.strip()}"}
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    rows = [(n, f"//host{n % 7}/", f'<div class="c{n * n % 13 % (1 + n % 7)}">{FILLER}</div>') for n in range(200)]
+    votes = Counter((url.strip("/"), Page(page).best_container().path()) for _, url, page in rows)
+    totals, expected = Counter(host for host, _ in votes.elements()), {}
+    for (host, path), count in sorted(votes.items(), key=lambda vote: (-vote[1], vote[0])):
+        if count >= max(0.2 * totals[host], 2):
+            expected.setdefault(host, []).append(path)
+    assert {row.host: row.paths for row in host_paths(frame(spark, PAGES, rows)).collect()} == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 

@@ -77,14 +77,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join a table or a stream with a much smaller ``lookup`` of ``size`` rows, by an inner or a left join.
 
-    The lookup is broadcast if it fits. Otherwise one more pass over the keys of ``rows`` finds those with
-    more rows than the group limit, and only their part of the lookup is copied. The keys of a stream cannot
-    be counted ahead, so they all get the same salts.
+    The lookup is broadcast if it fits, and beyond that this is a :func:`balanced_join`.
     """
-    keys, spark = [keys] if isinstance(keys, str) else list(keys), lookup.sparkSession
-    if fits_broadcast(spark, size, numbers_per_row):
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if fits_broadcast(lookup.sparkSession, size, numbers_per_row):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = Salts(keys, _SALTS) if rows.isStreaming else Salts.weighed(rows, keys, group_limit(spark))
+    return balanced_join(rows, lookup, keys, spread_by, how)
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle in which no key and salt has many more ``rows`` than the group limit.
+
+    One more pass over the keys of ``rows`` finds the hot ones, and only their part of the lookup is copied. The
+    keys of a stream cannot be counted ahead, so they all get the same salts.
+    """
+    salts = Salts(keys, _SALTS) if rows.isStreaming else Salts.weighed(rows, keys, group_limit(lookup.sparkSession))
     return _join_on_salt(salts.deal(rows, spread_by), salts.copy(lookup), keys, how)
 
 

@@ -22,6 +22,7 @@ from matinee.operators.splits import SplitSettings
 from matinee.plans import merging, serving, studies
 from matinee.plans.cleaning import CleaningSettings, Delivery
 from matinee.plans.export import export_lists, template_header
+from matinee.plans.intake import load_delivery
 from matinee.plans.neighbor_store import NeighborStore
 from matinee.plans.splitting import split_and_save
 from matinee.session import build_session
@@ -117,6 +118,13 @@ def _command(required: Sequence[str], optional: Sequence[str] = ()) -> Callable[
     return register
 
 
+@_command(["movies", "ratings", "output-dir"])
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save raw movie and rating files as tables that keep every record and its position."""
+    records = load_delivery(spark, options.movies, options.ratings, options.output_dir)
+    _print_table(records.groupBy("table_name").count())
+
+
 @_command(["movies", "ratings", "output-dir"], [*_CLEANING, "movies-name", "ratings-name"])
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean raw movie and rating files, add features, and report what was removed."""

@@ -1,7 +1,7 @@
 """The cleaning job: from a delivery of raw CSV files to saved movie and rating tables and a report."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from matinee.operators import cleaning
 from matinee.operators.features import genre_features, with_feature_columns
 from matinee.session import concurrently
-from matinee.sources.csv import read_raw_movies, read_raw_ratings, with_line_numbers, write_csv
+from matinee.sources.csv import read_raw_movies, read_raw_ratings, write_csv
 from matinee.sources.filesystem import require_paths
 from matinee.sources.scratch import materialize
 from matinee.validation import DataCheckError, require_positive, require_share
@@ -105,8 +105,8 @@ class Delivery:
     def from_files(cls, spark: SparkSession, movies_path: str, ratings_path: str) -> "Delivery":
         """Read two CSV inputs."""
         require_paths(spark, movies_path, ratings_path)
-        movies, ratings = read_raw_movies(spark, movies_path), read_raw_ratings(spark, ratings_path)
-        return cls(with_line_numbers(movies), ratings)
+        readers = partial(read_raw_movies, spark, movies_path), partial(read_raw_ratings, spark, ratings_path)
+        return cls(*concurrently(spark, *readers))
 
     @cached_property
     def report(self) -> CleaningReport:

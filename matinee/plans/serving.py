@@ -22,8 +22,9 @@ from matinee.validation import DataCheckError, require_choice
 def load_training_files(spark: SparkSession, train_path: str, movies_path: str) -> tuple[RatingSet, Catalog]:
     """Read the ratings and the catalogue that a model is fitted on, parsing each file only once."""
     require_paths(spark, train_path, movies_path)
-    log, movies = read_ratings(spark, train_path), read_movies(spark, movies_path)
-    train, catalog = concurrently(spark, lambda: RatingSet.from_log(log), lambda: _checked_catalog(movies))
+    train, catalog = concurrently(
+        spark, lambda: RatingSet.from_log(read_ratings(spark, train_path)), lambda: load_catalog(spark, movies_path)
+    )
     return train, catalog
 
 

@@ -69,7 +69,7 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ratings with their features, read back from their saved CSV files."""
     inputs = Inputs(spark, data_dir)
-    return read_csv(spark, *save_ratings(inputs.delivery().featured_ratings(), inputs.output_dir()), multiline=False)
+    return read_csv(spark, *save_ratings(inputs.delivery().featured_ratings(), inputs.output_dir()))
 
 
 def movies_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,6 @@ def broadcast_rows(spark: SparkSession, numbers_per_row: int = 2) -> int:
     return broadcast_limit(spark) // (8 * numbers_per_row + _HASH_ENTRY_BYTES)
 
 
-def file_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table that has just been read."""
-    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 def shuffled(table: DataFrame) -> DataFrame:
     """Rule out a broadcast in the table's next join.
 

@@ -1,17 +1,19 @@
 """CSV files with a header, read with declared types and written so that they read back equal.
 
-A path may name one file, a folder of files or a glob pattern.
+A path may name one file, a folder of files or a glob pattern. Line endings may be mixed, quoted fields may hold
+line breaks, and a large file is read by many tasks either way.
 """
 
-import logging
-from collections.abc import Collection
+import csv
+import io
+from collections import Counter
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from matinee.operators.ordering import number_rows
-from matinee.session import file_bytes
+from matinee.sources.csv_records import has_quoted_breaks, records
 from matinee.sources.filesystem import require_paths
 from matinee.sources.outputs import require_finished, save_output
 from matinee.sources.tables import SCHEMAS
@@ -31,17 +33,12 @@ _DIALECT = {
 # With a null marker made of Unicode noncharacters, an empty field reads as null and "" as empty text.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
-# Spark does not split less than this over tasks.
-_SPLIT_BYTES = 4 * 2**20
+# from_csv() takes this noncharacter for the end of a record, so two others stand in for it while parsing.
+_RECORD_END, _RECORD_END_STAND_IN = "\uffff", "\ufdd1\ufdd0"
 
 # The parser reserves room for a fixed number of fields per line.
-_HEADER_FIELDS = 2**20
 _SPARE_FIELDS = 20_480
 
-_CLOSED_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|$)'
-
-_log = logging.getLogger(__name__)
-
 
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Save ``rows`` as the CSV files of ``folder``, in place of those of an earlier run, and return it."""
@@ -49,10 +46,12 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as the files write them."""
+    """The column names as the files write them; empty and repeated ones get their position appended."""
     require_paths(spark, path)
     require_finished(spark, path)
-    return spark.read.options(**_DIALECT).csv(path, multiLine=True, maxColumns=_HEADER_FIELDS).columns
+    names = next((row for row in csv.reader(_first_lines(spark, path)) if ",".join(row).strip()), [])
+    uses = Counter(map(str.lower, names))
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)]
 
 
 def read_csv(
@@ -61,41 +60,48 @@ def read_csv(
     schema: str | StructType,
     *,
     optional: Collection[str] = (),
-    multiline: bool | None = None,
+    position: str | None = None,
     strict: bool = True,
     keep_others: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema``, wherever the header puts them. All files must have the same header.
 
+    If every line is a record and no positions are wanted, the result is a plain scan of the files. Otherwise
+    the records are first found by :mod:`matinee.sources.csv_records`. The rows are the same both ways.
+
     Args:
         optional: Columns that the files may lack; any other missing column is an error.
-        multiline: Whether there may be line breaks inside quotes, which keep Spark from splitting a file
-            over tasks. By default a distributed scan finds out.
+        position: A column for each record's number, from 1 and by file name, unless it is read from the files.
         strict: Fail on a malformed line instead of reading its absent fields as null.
         keep_others: Also return the undeclared columns, as text.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.dataType for field in declared}
-    options = {**_DIALECT, "nullValue": _UNUSED_NULL_MARKER}
-
     header = read_header(spark, path)
     names = [HEADER_ALIASES.get(name, name) for name in header]
     require_columns(names, types.keys() - set(optional), path)
 
-    fields = [StructField(written, types.get(name, StringType())) for written, name in zip(header, names)]
-    lines = spark.read.text(path)
-    rows = spark.read.options(**options).csv(
-        path,
-        schema=StructType(fields),
-        multiLine=_may_span_lines(lines, path) if multiline is None else multiline,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-        maxColumns=len(header) + _SPARE_FIELDS,
-        # Every file's header is compared with the first. A lone file needs no check, which would trip over
-        # the empty or repeated names that Spark has replaced.
-        enforceSchema=len(lines.inputFiles()) == 1,
-    )
     kept = [name for name in types if name in names]
     kept += [name for name in names if keep_others and name not in types]
+    written = StructType([StructField(own, types.get(name, StringType())) for own, name in zip(header, names)])
+    options = _DIALECT | {
+        "nullValue": _UNUSED_NULL_MARKER,
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+        "maxColumns": len(header) + _SPARE_FIELDS,
+    }
+    is_numbered = position is not None and position not in kept
+    # A strict reader of numbers alone fails on a quoted break, so it need not look for one.
+    allows_breaks = not strict or any(field.dataType == StringType() for field in written)
+    if is_numbered or (allows_breaks and has_quoted_breaks(spark, path)):
+        fields = {name: _parsed_field(field) for name, field in zip(names, written)}
+        columns = [f"{fields[name]} AS {quoted(name)}" for name in kept]
+        columns += [f"position AS {quoted(position)}"] if is_numbered else []
+        return _parsed(records(spark, path), written, options).selectExpr(columns)
+
+    # Every file's header is compared with the first. A lone file needs no check, which would trip over the
+    # empty or repeated names that have been replaced.
+    is_alone = len(spark.read.text(path).inputFiles()) == 1
+    rows = spark.read.options(**options).csv(path, schema=written, enforceSchema=is_alone)
     return rows.toDF(*names).select([quoted(name) for name in kept])
 
 
@@ -104,17 +110,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Give freshly read rows a ``line_no`` by file name and position, unless they bring their own."""
-    if "line_no" in rows.columns:
-        return rows
-    position = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return number_rows(rows.withColumn("_position", position), ["_position"], "line_no").drop("_position")
-
-
 def read_raw_movies(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered movie file with every field as text."""
-    return read_csv(spark, path, SCHEMAS["movies_raw"], optional=["line_no"], strict=False)
+    """A delivered movie file with every field as text, and a ``line_no`` that rises with the position."""
+    return read_csv(spark, path, SCHEMAS["movies_raw"], optional=["line_no"], position="line_no", strict=False)
 
 
 def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +122,7 @@ def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """A prepared rating file; without a time column all ratings count as equally new."""
-    rows = read_csv(spark, path, SCHEMAS["ratings"], optional=["rated_at"], multiline=False)
+    rows = read_csv(spark, path, SCHEMAS["ratings"], optional=["rated_at"])
     return rows if "rated_at" in rows.columns else rows.withColumn("rated_at", F.lit(0).cast("bigint"))
 
 
@@ -135,8 +133,7 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
 
 def read_template(spark: SparkSession, path: str) -> DataFrame:
     """The users who are due a list, in file order."""
-    rows = read_csv(spark, path, SCHEMAS["target_users"], optional=["line_no"], multiline=False)
-    return with_line_numbers(rows)
+    return read_csv(spark, path, SCHEMAS["target_users"], optional=["line_no"], position="line_no")
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -144,13 +141,32 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["list_requests"], optional=["requested_at"])
 
 
-def _may_span_lines(lines: DataFrame, path: str) -> bool:
-    """False if every quoted field ends on its own line. An input too small to split is not worth the scan."""
-    if file_bytes(lines) <= _SPLIT_BYTES:
-        return True
-    line = F.col("value")
-    is_open = line.contains('"') & F.regexp_replace(line, _CLOSED_QUOTED_FIELD, ",").rlike('(^|,)"')
-    if lines.where(is_open).isEmpty():
-        return False
-    _log.info("%s has line breaks inside quotes, so each of its files is read by one task", path)
-    return True
+def _first_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines at the start of one of the files, with their endings, fetched only as far as they are read."""
+    lines, known = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0"), 0
+    while len(fetched := lines.take(8 * known + 1)) > known:
+        for line in fetched[known:]:
+            yield from io.StringIO(line.value + "\n", newline="")
+        known = len(fetched)
+
+
+def _parsed(found: DataFrame, written: StructType, options: dict[str, object]) -> DataFrame:
+    """The ``position`` and the ``fields`` of the records after the headers, which must all name ``written``."""
+
+    def bare(header: Column) -> Column:
+        return F.lower(F.replace(header, F.lit('"')))
+
+    conforms = bare(F.col("text")) == bare(F.lit(",".join(written.names)))
+    checked = F.assert_true(conforms, F.concat(F.lit("CSV header does not conform to the other files' in "), "file"))
+    # An empty field in front keeps the parser from taking a record's first character for a byte-order mark.
+    text = F.concat(F.lit(","), F.replace("text", F.lit(_RECORD_END), F.lit(_RECORD_END_STAND_IN)))
+    padded = StructType([StructField(_UNUSED_NULL_MARKER, StringType()), *written])
+    fields = F.from_csv(text, padded.toDDL(), {name: str(value) for name, value in options.items()})
+    is_data = F.when(F.col("is_header"), checked.isNotNull()).otherwise(True)
+    # A generator keeps Spark from moving filters on the fields, and so the parsing, ahead to headers and part lines.
+    return found.where(is_data).select("position", F.explode(F.array(fields)).alias("fields"))
+
+
+def _parsed_field(field: StructField) -> str:
+    value = f"fields.{quoted(field.name)}"
+    return f"replace({value}, '{_RECORD_END_STAND_IN}', '{_RECORD_END}')" if field.dataType == StringType() else value

@@ -51,17 +51,17 @@ def test_a_lone_file_may_have_empty_and_clashing_names(spark, tmp_path):
     assert csv.read_ratings(spark, str(tmp_path)).collect() == [(1, 2, 3, 0)]
 
 
-@pytest.mark.parametrize(("genres", "is_split"), [('"A, ""B"""', True), ('"A\nB"', False)])
-def test_a_large_file_is_split_unless_quotes_span_lines(spark, tmp_path, monkeypatch, genres, is_split):
-    monkeypatch.setattr(csv, "_SPLIT_BYTES", 1000)
+@pytest.mark.parametrize("genres", ['"A, ""B"""', '"A\nB"'])
+def test_a_large_file_is_split_even_if_quotes_span_lines(spark, tmp_path, genres):
     lines = ["movieId,title,genres", *(f'{number},12" Single,{genres}' for number in range(300))]
     (tmp_path / "movies.csv").write_text("\n".join(lines))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        movies = csv.read_raw_movies(spark, str(tmp_path / "movies.csv"))
+    small = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 100}
+    with configured(spark, small):
+        movies = csv.read_movies(spark, str(tmp_path / "movies.csv"))
         rows = movies.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(int(row.movie_id) for row in rows) == list(range(300))
+    assert sorted(row.movie_id for row in rows) == list(range(300))
     assert {row[1:3] for row in rows} == {('12" Single', genres[1:-1].replace('""', '"'))}
-    assert (len({row.task for row in rows}) > 1) == is_split
+    assert len({row.task for row in rows}) > 1
 
 
 def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path):

@@ -4,21 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import COMPARISON_UNITS, PREDICTED_RATINGS, RatingScale, array_literal, comparable
+from matinee.functions.numeric import COMPARISON_UNITS, PREDICTED_RATINGS, RatingScale, comparable
 from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
 from matinee.models.neighbor_scoring import ESTIMATE_SCHEMA, NeighborScorer
+from matinee.models.neighbor_shards import ShardMap, admits, bars, may_pass_bar
 from matinee.models.neighbor_weights import shard_weights
-from matinee.models.shards import MovieShards, shard_of, shards_needed
-from matinee.operators.ratings import PAIR, RatingSet
+from matinee.models.selection import LIST_SCHEMA
+from matinee.models.shards import MovieShards, merged_lists, shard_of, shards_needed
+from matinee.operators.ratings import PAIR, RatingSet, of_users
 from matinee.operators.similarity import MEASURES, MOVIE_PAIR, item_similarity
 from matinee.operators.skew import lookup_join
 from matinee.session import broadcast_limit, shuffled
 from matinee.sources.scratch import materialize
-from matinee.validation import require_at_least, require_choice, require_share
+from matinee.validation import require_at_least, require_choice
+
+_ORDER = f"-rint(entry.score * {COMPARISON_UNITS}), entry.movie_id"
 
 
 @dataclass(frozen=True)
@@ -48,13 +52,13 @@ def measures_of(variants: Sequence[KnnSettings]) -> list[str]:
 class KnnModel(Recommender):
     """Similarity-weighted means of a user's own ratings. Its candidates are all rated movies.
 
-    The candidates are cut into shards by the number of co-rated pairs, and a rating goes only to the shards
-    in which its movie has a neighbour.
+    A model beyond the broadcast limit is cut into shards (:mod:`matinee.models.neighbor_shards`). A rating goes
+    only to the shards in which its movie has a neighbour, and for a list only to those that can still improve it.
 
     Args:
         pairs: A stored result of :func:`item_similarity` for these ratings, to use instead of computing it.
-        candidate_share: Make near-best lists. For each user only about this share of the movies is scored:
-            the closest neighbours of that user's own movies. Scores stay exact.
+        near_best: Score only the closest neighbours of a user's best-rated movies, going on for as long as that
+            improves the list. Scores stay exact.
     """
 
     fallback_strategy = COVERAGE
@@ -65,15 +69,14 @@ class KnnModel(Recommender):
         variants: Sequence[KnnSettings] = (KnnSettings(),),
         scale: RatingScale = PREDICTED_RATINGS,
         pairs: DataFrame | None = None,
-        candidate_share: float | None = None,
+        near_best: bool = False,
     ) -> None:
-        require_share(candidate_share=candidate_share or 0)
         self.ratings = ratings
         self.variants = tuple(variants)
-        self._scorer = NeighborScorer(self.variants, ratings.mean, scale, candidate_share)
+        self._scorer = NeighborScorer(self.variants, ratings.mean, scale, near_best)
 
         spark, measures = ratings.spark, measures_of(self.variants)
-        values = [*measures, "co_raters"] if candidate_share else measures
+        values = [*measures, "co_raters"] if near_best else measures
         pair_bytes = 8 * (len(MOVIE_PAIR) + len(values))
         surely_fits = shards_needed(spark, pair_bytes * ratings.movie_count**2) == 1
         if pairs is None:
@@ -84,24 +87,19 @@ class KnnModel(Recommender):
 
         # A movie's similarity to itself also marks it as a candidate of its shard.
         own = [F.col("rating_count") if name == "co_raters" else F.lit(1.0) for name in values]
-        shards = F.array(shard_of("movie_a", count), shard_of("movie_b", count))
         table = pairs.union(ratings.movies.select("movie_id", "movie_id", *own))
-        table = table.withColumn("shard", F.explode(F.array_distinct(shards)))
-        limits = {"most_bytes": broadcast_limit(spark), "candidate_share": candidate_share}
-        self._shards = MovieShards(table, count, partial(shard_weights, measures=measures, **limits), ratings.size)
-        if count > 1:
-            reach = table.select(F.explode(F.array(MOVIE_PAIR)).alias("movie_id"), "shard").distinct()
-            self._reach = materialize(reach, "movie-reach")
+        self._map = ShardMap.of(table, measures, count, ratings.movie_count) if count > 1 else None
+        prepare = partial(shard_weights, measures=measures, most_bytes=broadcast_limit(spark), with_closest=near_best)
+        self._shards = MovieShards(self._map.pairs if self._map else table, count, prepare, ratings.size)
 
     def known_users(self) -> DataFrame:
         return self.ratings.rows.select("user_id").distinct()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Estimate every pair and count its ``neighbors_used``; unknown ids get the overall mean."""
-        rated, count = self.ratings.movies.select("movie_id"), self.ratings.movie_count
-        asked = lookup_join(pairs.select(PAIR), rated, "movie_id", ["user_id"], count, how="left_semi")
-        targets = asked.groupBy("user_id", shard_of("movie_id", self._shards.count).alias("shard"))
-        targets = targets.agg(F.collect_set("movie_id").alias("targets"))
+        homes = self._map.homes if self._map else self.ratings.movies.select("movie_id", _only_shard())
+        asked = lookup_join(pairs.select(PAIR), homes, "movie_id", ["user_id"], self.ratings.movie_count)
+        targets = asked.groupBy("user_id", "shard").agg(F.collect_set("movie_id").alias("targets"))
         users = self._histories(pairs).join(targets, ["user_id", "shard"])
         estimates = self._shards.apply(users, self._scorer.estimate_targets, ESTIMATE_SCHEMA)
 
@@ -117,38 +115,54 @@ class KnnModel(Recommender):
 
     def recommend(self, users: DataFrame) -> DataFrame:
         """The best unseen movies by clipped estimate."""
-        rows = self._histories(users).join(users.select("user_id", "top_n"), "user_id")
-        if self._shards.count > 1:
-            rows = materialize(rows, "shard-histories")
-            rows = rows.unionByName(self._without_neighbors(rows))
-        order = f"-rint(entry.score * {COMPARISON_UNITS}), entry.movie_id"
-        return self._shards.lists(rows, self._scorer.rank_candidates, order)
+        users = users.select("user_id", "top_n")
+        if self._map:
+            return self._lists_by_waves(users).drop("top_n")
+        return self._shards.lists(self._histories(users).join(users, "user_id"), self._scorer.rank_candidates, _ORDER)
 
     def _histories(self, users: DataFrame) -> DataFrame:
         """Per user and shard the ratings that matter there, in movie order; never more than the shard has pairs."""
         rows = self.ratings.of_users(users)
-        if self._shards.count == 1:
-            rows = rows.withColumn("shard", shard_of("movie_id", 1))
-        else:
-            rows = lookup_join(rows, self._reach, "movie_id", ["user_id"], self._reach.count())
-        return (
-            rows.groupBy("user_id", "shard")
-            .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("rated"))
-            .selectExpr("user_id", "shard", "rated.movie_id AS seen", "rated.rating AS ratings")
-        )
+        rows = self._map.reached(rows) if self._map else rows.select("*", _only_shard())
+        return _as_arrays(rows.groupBy("user_id", "shard").agg(_rated()))
 
-    def _without_neighbors(self, histories: DataFrame) -> DataFrame:
-        """Empty histories for the few shards beyond a user's reach that can have a place in the list.
-
-        All their movies score the mean and rank by id, so only the ``top_n`` shards with the lowest ids can.
-        """
-        lowest = self.ratings.movies.groupBy(shard_of("movie_id", self._shards.count)).agg(F.min("movie_id")).collect()
-        in_order = array_literal([shard for shard, _ in sorted(lowest, key=lambda row: row[1])], "int")
-        wanted = F.least(F.greatest("top_n", F.lit(0)), F.lit(self._shards.count))
-        spare = F.slice(F.array_except(F.slice(in_order, 1, F.size("reached") + wanted), "reached"), 1, wanted)
-        return (
-            histories.groupBy("user_id", "top_n")
-            .agg(F.collect_list("shard").alias("reached"))
-            .select("user_id", "top_n", F.explode(spare).alias("shard"))
-            .withColumns({"seen": F.array().cast("array<bigint>"), "ratings": F.array().cast("array<double>")})
-        )
+    def _lists_by_waves(self, users: DataFrame) -> DataFrame:
+        """Everyone visits the first shard, and of the others those that may pass the end of the list so far."""
+        shard_map, scale = self._map, self._scorer.scale
+        (first, *later), mean = shard_map.waves(), min(max(self.ratings.mean, scale.low), scale.high)
+        ratings = materialize(self.ratings.of_users(users), "asking-users")
+        askers = of_users(users, ratings).withColumn("shard", F.lit(first[0]))
+        histories = shard_map.reached(ratings, first).groupBy("user_id").agg(_rated())
+        settled, lists = askers, self._visit(askers.join(histories, "user_id", "left"), self._shards.only(first))
+
+        # At the foot of the scale clipping makes even the lowest estimates tie.
+        rated = F.when(admits(scale.low) | may_pass_bar(self.variants, mean), _rated()).alias("rated")
+        is_visited = F.col("rated").isNotNull()
+        for wave in later:
+            lists = materialize(lists, "lists-so-far")
+            reached = shard_map.reached(ratings.join(shuffled(bars(lists)), "user_id"), wave)
+            judged = reached.groupBy(*askers.columns, "bar", "bar_id").agg(rated).where(is_visited | admits(mean))
+            judged = materialize(judged.select(*askers.columns, "rated"), "shard-visits")
+            settled = settled.union(judged.drop("rated"))
+            lists = merged_lists(lists.union(self._visit(judged.where(is_visited), self._shards.only(wave))), _ORDER)
+
+        lists = materialize(lists, "lists-so-far")
+        unreached = shard_map.unreached(bars(lists).where(admits(mean)), settled)
+        unreached = unreached.withColumn("rated", F.lit(None).cast(histories.schema["rated"].dataType))
+        return merged_lists(lists.union(self._visit(unreached, self._shards)), _ORDER)
+
+    def _visit(self, histories: DataFrame, shards: MovieShards) -> DataFrame:
+        return shards.apply(_as_arrays(histories), self._scorer.rank_candidates, LIST_SCHEMA)
+
+
+def _only_shard() -> Column:
+    return shard_of("movie_id", 1).alias("shard")
+
+
+def _rated() -> Column:
+    return F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("rated")
+
+
+def _as_arrays(histories: DataFrame) -> DataFrame:
+    arrays = {"seen": F.coalesce("rated.movie_id", F.array()), "ratings": F.coalesce("rated.rating", F.array())}
+    return histories.withColumns(arrays).drop("rated")

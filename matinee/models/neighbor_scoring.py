@@ -1,7 +1,7 @@
 """The part of the item-neighbour model that runs inside tasks, always on many users at once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -23,8 +23,8 @@ Sums = Callable[[list[int], bool], np.ndarray]
 _ROUNDING_NOISE = 1e-14
 # Most similarities that a task picks from the neighbour lists at once.
 _ENTRIES_PER_CHUNK = 2**18
-# A movie rated a star higher suggests this many times more candidates for a near-best list.
-_SAY_PER_STAR = 7.0
+# For each place of a near-best list: the neighbours scored in a round, and the loneliest movies scored at first.
+_NEIGHBORS_PER_PLACE = 16
 _LONELY_PER_PLACE = 2
 
 
@@ -48,7 +48,7 @@ class NeighborScorer:
     variants: Sequence[Any]
     mean: float
     scale: RatingScale
-    candidate_share: float | None = None
+    near_best: bool = False
 
     def estimate_targets(self, batches: Iterable[Batch], shard: tuple) -> Iterator[pa.RecordBatch]:
         """Rows of :data:`ESTIMATE_SCHEMA` for each user's ``targets``."""
@@ -78,9 +78,9 @@ class NeighborScorer:
         """Each user's ``top_n`` unseen candidates of the shard."""
         weights = Weights(*shard)
         if len(weights.candidates):
-            rank = self._rank_stacked if weights.cells is None or self.candidate_share else self._rank_reached
+            rank_all = self._rank_stacked if weights.cells is None else self._rank_reached
             for batch in batches:
-                yield from rank(batch, weights)
+                yield from (self._rank_near_best if self.near_best else rank_all)(batch, weights)
 
     def _rank_reached(self, batch: Batch, weights: Weights) -> Iterator[pa.RecordBatch]:
         """Score the neighbours of a user's movies. All other movies tie, so the lowest ids stand in for them."""
@@ -105,45 +105,68 @@ class NeighborScorer:
                     yield from _lists(variants, users, owners, weights.candidates[columns], estimates[unseen])
 
     def _rank_stacked(self, batch: Batch, weights: Weights) -> Iterator[pa.RecordBatch]:
-        """Score equally many candidates per user: all of a dense shard, or those that the user's movies suggest."""
+        """Score all candidates of a dense shard."""
         width = len(weights.candidates)
-        chunk_users = int(selection.SCORES_PER_CHUNK / width / (self.candidate_share or 1))
-        for users in arrays.chunks(arrays.by_length(batch, "seen"), chunk_users):
-            histories = _Histories.of(users, weights)
+        for users in arrays.chunks(arrays.by_length(batch, "seen"), selection.SCORES_PER_CHUNK // width):
+            histories, seen = _Histories.of(users, weights), selection.seen_cells(users, weights.candidates)
             for measure, values in weights.values.items():
-                if self.candidate_share:
-                    columns = self.suggested_columns(users, weights, measure)
-                    cells = (np.arange(users.num_rows)[:, None] * width + columns).ravel()
-                    is_repeat = np.diff(cells, prepend=-1) == 0
-                    barred = (_is_seen(cells, users, weights) | is_repeat).reshape(columns.shape)
-                    near = partial(_gathered, weights, measure, columns)
-                else:
-                    columns = np.broadcast_to(np.arange(width), (users.num_rows, width))
-                    barred = selection.seen_cells(users, weights.candidates)
-                    near = partial(_sliced, values.reshape(-1, width))
-                sums = partial(_stacked_sums, histories, near, columns.shape[1])
+                sums = partial(_stacked_sums, histories, partial(_sliced, values.reshape(-1, width)), width)
                 for variants, scores, _ in self._estimates(measure, histories.lengths.max(), sums):
-                    scores[barred] = -np.inf
-                    best = _contenders(scores, selection.longest_list(users))
-                    yield from _lists(variants, users, best[0], weights.candidates[columns[best]], scores[best])
-
-    def suggested_columns(self, users: Batch, weights: Weights, measure: str) -> np.ndarray:
-        """A sorted row of candidates per user, possibly with repeats.
-
-        Every rated movie suggests its closest neighbours, the more the higher it is rated. The loneliest
-        movies join them: they fill any list, and for a harsh rater a movie without neighbours scores best.
+                    scores[seen] = -np.inf
+                    rows, columns = _contenders(scores, selection.longest_list(users))
+                    yield from _lists(variants, users, rows, weights.candidates[columns], scores[rows, columns])
+
+    def _rank_near_best(self, batch: Batch, weights: Weights) -> Iterator[pa.RecordBatch]:
+        for top_n, asking in arrays.groups(arrays.by_length(batch, "seen"), "top_n"):
+            rank = min(max(top_n, 1), len(weights.candidates))
+            for users in arrays.chunks(asking, selection.SCORES_PER_CHUNK // (_NEIGHBORS_PER_PLACE * rank)):
+                for index, variant in enumerate(self.variants):
+                    columns, scores, _ = replace(self, variants=[variant]).descend(users, weights, rank)
+                    found = np.nonzero(scores > -np.inf)
+                    yield from _lists([index], users, found[0], weights.candidates[columns[found]], scores[found])
+
+    def descend(self, users: Batch, weights: Weights, rank: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The columns and scores of near-best lists for the only variant, and the number of pairs scored.
+
+        Users come in the order of their history's length. Only a neighbour of a movie rated above the end of a
+        list, its *bar*, can improve it. Each round reads on in the neighbour lists of those movies, closest
+        first and the further the higher the rating, until a round changes nothing. The loneliest movies start
+        things off: they fill any list, and for a harsh rater a movie without neighbours scores best.
         """
-        (rows, ratings, lengths), (closest, edges, loneliest) = _Histories.of(users, weights), weights.closest[measure]
-        width, raters, say = len(weights.candidates), arrays.owners(lengths), _SAY_PER_STAR**ratings
-        quota = np.ceil(self.candidate_share * width * say / np.bincount(raters, say)[raters]).astype(np.int64)
-        quota = np.minimum(quota, edges[rows + 1] - edges[rows])
-        suggested = np.diff(arrays.bounds(quota)[arrays.bounds(lengths)])
-        lonely = np.clip(_LONELY_PER_PLACE * arrays.values(users, "top_n").astype(np.int64) + lengths, 1, width)
-        columns = np.full((users.num_rows, (lonely + suggested).max()), loneliest[0])
-        columns[arrays.owners(lonely), arrays.ranges(0, lonely)] = loneliest[arrays.ranges(0, lonely)]
-        columns[arrays.owners(suggested), arrays.ranges(lonely, suggested)] = closest[arrays.ranges(edges[rows], quota)]
-        columns.sort()
-        return columns
+        rows, ratings, lengths = _Histories.of(users, weights)
+        closest, edges, loneliest = weights.closest[self.variants[0].similarity]
+        raters, cursors, scored = arrays.owners(lengths), edges[rows], 0
+        best, scores = np.full((len(lengths), rank), loneliest[0]), np.full((len(lengths), rank), -np.inf)
+        bars, is_live = np.full(len(lengths), -np.inf), np.ones(len(lengths), bool)
+        np.maximum.at(bars, raters, ratings - 1)
+        lonely = np.minimum(_LONELY_PER_PLACE * rank + lengths, len(loneliest))
+        while True:
+            say = np.maximum(ratings - bars[raters] - _ROUNDING_NOISE, 0) ** 3
+            say *= is_live[raters] & (cursors < edges[rows + 1])
+            shares = np.divide(say, np.bincount(raters, say)[raters], out=say, where=say > 0)
+            quota = np.minimum(np.ceil(_NEIGHBORS_PER_PLACE * rank * shares).astype(int), edges[rows + 1] - cursors)
+            near = np.bincount(raters, quota, len(lengths)).astype(int)
+            if not len(live := np.flatnonzero(near + lonely)):
+                return best, scores, scored
+
+            near, alone = near[live], lonely[live]
+            fresh = np.repeat(best[live, :1], (near + alone).max(), axis=1)
+            fresh[arrays.owners(alone), arrays.ranges(0, alone)] = loneliest[arrays.ranges(0, alone)]
+            fresh[arrays.owners(near), arrays.ranges(alone, near)] = closest[arrays.ranges(cursors, quota)]
+            best[live], improved = self._best_of(users.take(live), weights, np.hstack([best[live], fresh]), rank)
+            is_live[live] = (improved > scores[live] + _ROUNDING_NOISE).any(axis=1)
+            scores[live], bars[live] = improved, np.maximum(improved[:, -1], self.scale.low - 1)
+            cursors, lonely, scored = cursors + quota, 0 * lonely, scored + (near + alone).sum()
+
+    def _best_of(self, users: Batch, weights: Weights, columns: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``rank`` best unseen of a row of columns per user, which may repeat, and their scores."""
+        columns, measure, histories = np.sort(columns), self.variants[0].similarity, _Histories.of(users, weights)
+        sums = partial(_stacked_sums, histories, partial(_gathered, weights, measure, columns), columns.shape[1])
+        ((_, scores, _),) = self._estimates(measure, histories.lengths.max(), sums)
+        cells = (np.arange(users.num_rows)[:, None] * len(weights.candidates) + columns).ravel()
+        scores[(_is_seen(cells, users, weights) | (np.diff(cells, prepend=-1) == 0)).reshape(scores.shape)] = -np.inf
+        order = np.argsort(np.arange(columns.shape[1]) - np.rint(scores * COMPARISON_UNITS) * columns.shape[1])
+        return np.take_along_axis(columns, order[:, :rank], 1), np.take_along_axis(scores, order[:, :rank], 1)
 
     def _estimates(
         self, measure: str, longest: int, sums_of: Sums

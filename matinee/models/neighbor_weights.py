@@ -1,6 +1,5 @@
 """One shard of the item-neighbour model: the positive similarities from rated movies to its candidates."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -44,7 +43,7 @@ class Weights(NamedTuple):
         return np.searchsorted(self.cells, np.arange(len(self.sources) + 1) * len(self.candidates))
 
 
-def shard_weights(pairs: pa.Table, measures: Sequence[str], most_bytes: int, candidate_share: float | None) -> tuple:
+def shard_weights(pairs: pa.Table, measures: Sequence[str], most_bytes: int, with_closest: bool) -> tuple:
     """The fields of :class:`Weights` from a shard's pairs; a movie paired with itself is a candidate."""
     a, b = pairs["movie_a"], pairs["movie_b"]
     sources, candidates = np.union1d(pc.unique(a), pc.unique(b)), np.sort(a.filter(pc.equal(a, b)))
@@ -61,15 +60,14 @@ def shard_weights(pairs: pa.Table, measures: Sequence[str], most_bytes: int, can
     for measure in measures:
         similarities = np.maximum(arrays.values(pairs, measure), 0)[pair]
         values[measure] = np.bincount(cells, similarities, size) if is_dense else similarities[order]
-        if candidate_share:
+        if with_closest:
             popularity = np.bincount(rows, arrays.values(pairs, "co_raters")[pair])[rows]
-            depth = math.ceil(candidate_share * len(candidates))
-            closest[measure] = _closest_first(rows, columns, similarities, popularity, depth)
+            closest[measure] = _closest_first(rows, columns, similarities, popularity)
     return sources, candidates, None if is_dense else cells[order], values, closest
 
 
 def _closest_first(
-    rows: np.ndarray, columns: np.ndarray, similarities: np.ndarray, popularity: np.ndarray, depth: int
+    rows: np.ndarray, columns: np.ndarray, similarities: np.ndarray, popularity: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An estimate is a weighted mean, so a similarity counts relative to the candidate's usual one."""
     usual = np.bincount(columns, similarities * popularity)
@@ -78,7 +76,5 @@ def _closest_first(
     rank = (np.int32(2**31 - 1) - closeness.view(np.int32)).astype(np.int64) >> 15
     width = columns.max(initial=0) + 1
     in_order = np.sort((rows << 16 | rank) * width + columns) % width
-    degrees = np.bincount(rows)
-    kept = np.minimum(degrees, depth)
-    closest = in_order[arrays.ranges(arrays.bounds(degrees)[:-1], kept)].astype(np.int32)
-    return closest, arrays.bounds(kept), np.argsort(usual.astype(np.float32), kind="stable")
+    loneliest = np.argsort(usual.astype(np.float32), kind="stable")
+    return in_order.astype(np.int32), arrays.bounds(np.bincount(rows)), loneliest

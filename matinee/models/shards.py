@@ -5,8 +5,9 @@ limit. A single shard is broadcast. With several, a shuffle gives each task one
 users; the task keeps its best movies per user, and Spark merges those short lists.
 """
 
+import copy
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from typing import Any
 
@@ -53,7 +54,7 @@ class MovieShards:
 
     def __init__(self, table: DataFrame, count: int, prepare: Callable[[pa.Table], Any], user_rows: int) -> None:
         spark = table.sparkSession
-        self.count = count
+        self.count = self._span = count
         self._prepare = prepare
         self._blocks = math.ceil(max(parallelism(spark) / count, user_rows / (_GROUPS_PER_COPY * group_limit(spark))))
         if count == 1:
@@ -61,14 +62,22 @@ class MovieShards:
         else:
             self._pieces = materialize(table.mapInArrow(_pack, "shard int, piece binary"), "movie-shards")
 
-    def apply(self, users: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Run ``kernel`` on batches of rows with ``user_id`` and ``shard``, and on that prepared shard."""
+    def only(self, shards: Sequence[int]) -> "MovieShards":
+        """The same, for jobs whose rows go to no other than these consecutive shards."""
+        part = copy.copy(self)
+        part._pieces = self._pieces.where(F.col("shard").between(shards[0], shards[-1]))
+        part._blocks = max(self._blocks, math.ceil(parallelism(self._pieces.sparkSession) / len(shards)))
+        part._span = shards[-1] - shards[0] + 1
+        return part
+
+    def apply(self, users: DataFrame, kernel: Kernel, schema: str, key: str = "user_id") -> DataFrame:
+        """Run ``kernel`` on batches of rows with a ``key`` and a ``shard``, and on that prepared shard."""
         if self.count > 1:
-            return self._apply_to_shards(users, kernel, schema)
+            return self._apply_to_shards(users, kernel, schema, key)
         broadcast = self._broadcast
-        return spread(users, "user_id", "shard").mapInArrow(lambda batches: kernel(batches, broadcast.value), schema)
+        return spread(users, key, "shard").mapInArrow(lambda batches: kernel(batches, broadcast.value), schema)
 
-    def _apply_to_shards(self, users: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    def _apply_to_shards(self, users: DataFrame, kernel: Kernel, schema: str, key: str) -> DataFrame:
         prepare, blocks = self._prepare, self._blocks
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,28 +91,31 @@ class MovieShards:
         first_task = F.col("shard") * blocks
         copies = self._pieces.withColumn("task", F.explode(F.sequence(first_task, first_task + blocks - 1)))
         return (
-            users.withColumn("task", first_task + F.pmod(F.hash("user_id"), F.lit(blocks)))
+            users.withColumn("task", first_task + F.pmod(F.hash(key), F.lit(blocks)))
             .unionByName(copies, allowMissingColumns=True)
-            .repartitionById(self.count * blocks, "task")
+            .repartitionById(self._span * blocks, "task")
             .sortWithinPartitions(F.col("piece").isNull())
             .mapInArrow(meet, schema)
         )
 
     def lists(self, users: DataFrame, kernel: Kernel, order: str) -> DataFrame:
-        """Apply a kernel that yields :func:`best_lists`, and merge each user's lists, one from every shard.
-
-        ``order`` holds the SQL expressions over ``entry.movie_id`` and ``entry.score`` that rise along a list.
-        """
+        """Apply a kernel that yields :func:`best_lists`, and make the :func:`merged_lists` of all shards."""
         lists = self.apply(users, kernel, LIST_SCHEMA)
-        if self.count == 1:
-            return lists.drop("top_n")
-        entries = "zip_with(movie_ids, scores, (id, score) -> struct(id AS movie_id, score AS score))"
-        ranked = f"sort_array(flatten(collect_list(transform({entries}, entry -> struct({order}, entry AS entry)))))"
-        return (
-            lists.groupBy("variant", "user_id", "top_n")
-            .agg(F.expr(f"slice({ranked}, 1, greatest(top_n, 0)).entry AS best"))
-            .selectExpr("variant", "user_id", "best.movie_id AS movie_ids", "best.score AS scores")
-        )
+        return (lists if self.count == 1 else merged_lists(lists, order)).drop("top_n")
+
+
+def merged_lists(lists: DataFrame, order: str) -> DataFrame:
+    """The best ``top_n`` entries of all lists of a variant and user.
+
+    ``order`` holds the SQL expressions over ``entry.movie_id`` and ``entry.score`` that rise along a list.
+    """
+    entries = "zip_with(movie_ids, scores, (id, score) -> struct(id AS movie_id, score AS score))"
+    ranked = f"sort_array(flatten(collect_list(transform({entries}, entry -> struct({order}, entry AS entry)))))"
+    return (
+        lists.groupBy("variant", "user_id", "top_n")
+        .agg(F.expr(f"slice({ranked}, 1, greatest(top_n, 0)).entry AS best"))
+        .selectExpr("variant", "user_id", "top_n", "best.movie_id AS movie_ids", "best.score AS scores")
+    )
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

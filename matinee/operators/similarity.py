@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
-from matinee.functions.numeric import COMPARISON_UNITS, NEGLIGIBLE, draw, ratio
+from matinee.functions.numeric import COMPARISON_UNITS, NEGLIGIBLE, ratio
 from matinee.operators.ratings import PAIR, RatingSet, of_users
-from matinee.operators.skew import lookup_join, salted_join
-from matinee.session import concurrently, group_limit, parallelism
+from matinee.operators.skew import salted_join
+from matinee.session import group_limit, parallelism
 from matinee.sources.scratch import materialize
 from matinee.validation import require_choice
 
@@ -26,12 +26,9 @@ MOVIE_PAIR = ["movie_a", "movie_b"]
 
 # Each sum runs over the co-raters and adds x**p * y**q, with x and y their ratings of the two movies.
 _POWERS = {"n": (0, 0), "x": (1, 0), "y": (0, 1), "xx": (2, 0), "yy": (0, 2), "xy": (1, 1)}
+_BY_POWERS = {powers: name for name, powers in _POWERS.items()}
 _PRODUCTS = ["n", "xx", "yy", "xy"]
 
-# How many co-raters a sample aims at for its weakest pair, and the share of the pair work that it has to save.
-SAMPLED_CO_RATERS = 500
-_LEAST_SAVING = 0.2
-
 _MIN_TILES = 5
 _MAX_TILE_MOVIES = 2048
 # Most numbers that a task expands or multiplies at once.
@@ -75,38 +72,15 @@ def item_similarity(ratings: RatingSet, measures: Sequence[str]) -> DataFrame:
 
     'msd' is ``1 / (1 + mean squared difference)``. 'cosine' and 'pearson' are 0 where undefined.
     """
-    return _similarities(ratings.rows, ratings, measures)
-
-
-def estimated_similarity(ratings: RatingSet, measures: Sequence[str], min_co_raters: int) -> DataFrame:
-    """:func:`item_similarity` for the pairs with ``min_co_raters`` or more, saving work at both ends.
-
-    Movies with fewer ratings are dropped ahead of all pair work. Among the most rated movies, which make
-    up most of every long history, pairs are estimated from a share of the users; the more users there are,
-    the more movies and the smaller the share. A movie keeps its estimates only if each of them rests on
-    hundreds of co-raters. All other pairs are exact.
-    """
+    return similarity_among(ratings.rows, ratings, measures)
 
-    def of_movies(rows: DataFrame, movies: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, movies, "movie_id", ["user_id"], ratings.movie_count, how=how)
 
-    def with_at_least(count: int) -> DataFrame:
-        return ratings.movies.where(F.col("rating_count") >= count).select("movie_id")
-
-    supported, is_wanted = of_movies(ratings.rows, with_at_least(min_co_raters)), F.col("co_raters") >= min_co_raters
-    if (plan := _plan_sample(ratings)) is None:
-        return _similarities(supported, ratings, measures).where(is_wanted)
-
-    popular, share = with_at_least(plan[0]), plan[1]
-    sample = of_movies(ratings.rows.where(draw(0, "similarity", "user_id") < share), popular)
-    estimates = _similarities(sample, ratings, measures).where(F.col("co_raters") >= SAMPLED_CO_RATERS / 2)
-    estimates = materialize(estimates.withColumn("co_raters", F.ceil(F.col("co_raters") / share)), "sampled-pairs")
-    partners = estimates.select(F.explode(F.array(MOVIE_PAIR)).alias("movie_id")).groupBy("movie_id").count()
-    settled = materialize(partners.where(F.col("count") == popular.count() - 1).select("movie_id"), "settled-movies")
-    for side in MOVIE_PAIR:
-        estimates = estimates.join(settled.toDF(side), side, "left_semi")
-    marked = of_movies(supported, settled.withColumn("settled", F.lit(True)), "left")
-    return _similarities(marked, ratings, measures).unionByName(estimates).where(is_wanted)
+def similarity_among(rows: DataFrame, ratings: RatingSet, measures: Sequence[str]) -> DataFrame:
+    """:func:`item_similarity` over some rows of ``ratings``; two that are marked ``is_passive`` are not paired."""
+    for measure in measures:
+        require_choice("similarity", measure, MEASURES)
+    sums = _sums_per_pair(rows, ratings, list(_POWERS) if "pearson" in measures else _PRODUCTS)
+    return sums.select(*MOVIE_PAIR, "co_raters", *[MEASURES[measure]().alias(measure) for measure in measures])
 
 
 def squared_differences(ratings: RatingSet) -> DataFrame:
@@ -136,30 +110,6 @@ def changed_differences(merged: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _plan_sample(ratings: RatingSet) -> tuple[int, float] | None:
-    """The rating count from which to sample and the share of users that save most work, if that is much."""
-    histories = ratings.rows.groupBy("user_id").count()
-    (pairs,), bands = concurrently(
-        ratings.spark,
-        histories.selectExpr("sum(double(count) * (count - 1))").first,
-        ratings.movies.groupBy(F.floor(F.log2("rating_count"))).sum("rating_count").collect,
-    )
-    savings, covered = {None: _LEAST_SAVING}, 0
-    for band, in_band in sorted(bands, reverse=True):
-        covered += in_band
-        expected_co_raters = min(pairs * (2**band / ratings.size) ** 2, 2**band)
-        share = SAMPLED_CO_RATERS / max(expected_co_raters, SAMPLED_CO_RATERS)
-        savings[2**band, share] = (1 - share) * (covered / ratings.size) ** 2
-    return max(savings, key=savings.get)
-
-
-def _similarities(rows: DataFrame, ratings: RatingSet, measures: Sequence[str]) -> DataFrame:
-    for measure in measures:
-        require_choice("similarity", measure, MEASURES)
-    sums = _sums_per_pair(rows, ratings, list(_POWERS) if "pearson" in measures else _PRODUCTS)
-    return sums.select(*MOVIE_PAIR, "co_raters", *[MEASURES[measure]().alias(measure) for measure in measures])
-
-
 def _sums_per_pair(rows: DataFrame, ratings: RatingSet, sums: Sequence[str]) -> DataFrame:
     tiles = max(_MIN_TILES, math.ceil(ratings.movie_count / _MAX_TILE_MOVIES))
     rows_per_tile_pair = 2 * ratings.size / tiles + ratings.largest_count
@@ -169,10 +119,10 @@ def _sums_per_pair(rows: DataFrame, ratings: RatingSet, sums: Sequence[str]) ->
 
 
 def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) -> DataFrame:
-    """Movies that an optional column marks as ``settled`` get tiles of their own, which do not meet each other."""
+    """Passive ratings get tiles of their own, which do not meet each other."""
     tile, open_tiles = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)), tiles
-    if "settled" in rows.columns:
-        tile, tiles = tile + F.when(F.col("settled"), tiles).otherwise(0), 2 * tiles
+    if "is_passive" in rows.columns:
+        tile, tiles = tile + F.when(F.col("is_passive"), tiles).otherwise(0), 2 * tiles
     rows = rows.withColumn("tile", tile)
     if tiles == _MIN_TILES:
         rows = rows.withColumn("partners", F.sequence(F.lit(0), F.lit(tiles - 1)))
@@ -194,7 +144,11 @@ def _pair_sums(rows: DataFrame, sums: Sequence[str], tiles: int, blocks: int) ->
         cells = cells.withColumn("cell", F.col("cell").cast("int"))
         cells = cells.repartitionById(parallelism(rows.sparkSession), "cell")
     partial = cells.groupBy("cell").applyInArrow(lambda cell: _multiply_tiles(cell, sums), schema)
-    if blocks == 1:
+    if tiles > open_tiles:
+        # A movie now lies in two tiles, so a pair may come up both ways round.
+        mirrored = {"left": "right", "right": "left"} | {name: _BY_POWERS[_POWERS[name][::-1]] for name in sums}
+        partial = partial.selectExpr([f"if(left < right, {own}, {other}) AS {own}" for own, other in mirrored.items()])
+    elif blocks == 1:
         return partial
     return partial.groupBy("left", "right").agg(*[F.sum(name).alias(name) for name in sums])
 

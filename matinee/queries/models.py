@@ -10,8 +10,9 @@ from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.knn import KnnModel
 from matinee.operators.lists import list_entries
+from matinee.operators.rater_sketch import estimated_similarity
 from matinee.operators.ratings import PAIR, RatingSet, current_ratings
-from matinee.operators.similarity import MOVIE_PAIR, estimated_similarity, item_similarity
+from matinee.operators.similarity import MOVIE_PAIR, item_similarity
 from matinee.plans.cleaning import Delivery
 from matinee.plans.neighbor_store import NeighborStore
 from matinee.plans.splitting import split_and_save
@@ -19,8 +20,6 @@ from matinee.queries.inputs import Inputs
 from matinee.session import concurrently
 from matinee.sources.csv import read_ratings
 
-NEAR_BEST_SHARE = 0.15
-
 
 def item_similarity_msd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of every co-rated movie pair by mean squared rating difference."""
@@ -38,8 +37,9 @@ def item_similarity_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_similarity_supported(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the pairs with at least 20 co-raters; those with very many are estimated from a share of the users."""
-    return estimated_similarity(Inputs(spark, data_dir).train(), ["msd"], 20).withColumnRenamed("msd", "similarity")
+    """Only the pairs with at least 20 co-raters, estimated from a sketch of each movie's raters."""
+    estimates = estimated_similarity(Inputs(spark, data_dir).train(), ["msd"], 20)
+    return estimates.withColumnRenamed("msd", "similarity").drop("sample")
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def knn_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_top_n_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best item-neighbour lists, from the closest neighbours of each user's own movies."""
-    return _everyones_list(KnnModel(Inputs(spark, data_dir).train(), candidate_share=NEAR_BEST_SHARE))
+    return _everyones_list(KnnModel(Inputs(spark, data_dir).train(), near_best=True))
 
 
 def update_neighbor_model(spark: SparkSession, data_dir: str) -> DataFrame:

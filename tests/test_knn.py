@@ -1,19 +1,22 @@
 """Item similarity and the item-neighbour model against brute force."""
 
+import random
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
-from matinee.functions.numeric import PREDICTED_RATINGS
+from matinee.functions import arrays
+from matinee.functions.numeric import PREDICTED_RATINGS, draw
 from matinee.models import neighbor_weights
 from matinee.models.base import wanting
 from matinee.models.knn import KnnModel, KnnSettings
 from matinee.models.neighbor_scoring import NeighborScorer
 from matinee.operators import similarity
+from matinee.operators.rater_sketch import estimated_similarity
 from matinee.operators.ratings import RatingSet
 from matinee.queries.inputs import Inputs
-from matinee.queries.models import NEAR_BEST_SHARE, knn_top_n_approx
+from matinee.queries.models import knn_top_n_approx
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
 from tests.brute_force import World
 from tests.helpers import assert_same_lists, configured, frame, lists_by, movies_of
@@ -32,6 +35,11 @@ def model(request, spark, train):
         yield fitted
 
 
+@pytest.fixture(scope="module")
+def supplied_train(spark, supplied):
+    return Inputs(spark, supplied("sf0.1")).train()
+
+
 @pytest.mark.parametrize(
     ("group_rows", "dense_speedup", "tile_movies"),
     [(10**6, 0, 2048), (10**6, 10**6, 2048), (50, 10, 2048), (50, 10, 9)],
@@ -65,13 +73,37 @@ def test_well_supported_pairs_are_estimated_from_a_small_share_of_the_co_ratings
         return pairs
 
     monkeypatch.setattr(similarity, "_multiply_tiles", counting)
-    estimates = similarity.estimated_similarity(ratings, ["msd"], 20).collect()
+    estimates = estimated_similarity(ratings, ["msd"], 20).collect()
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     assert all(row.co_raters == pytest.approx(exact[row[:2]].co_raters, rel=0.25) for row in estimates)
     assert all(row.msd == pytest.approx(exact[row[:2]].msd, abs=0.05) for row in estimates)
     assert summed.value < sum(row.co_raters for row in exact.values()) / 2
 
 
+def test_a_sketch_holds_exactly_the_raters_with_the_smallest_numbers(spark, train, world):
+    numbers = dict(train.rows.select("user_id", draw(0, "rater sketch", "user_id")).collect())
+    sketches = {movie: set(sorted(raters, key=numbers.get)[:4]) for movie, raters in world.by_movie.items()}
+    expected = {}
+    for a, b in combinations(sorted(sketches), 2):
+        if sample := (sketches[a] | sketches[b]) & world.by_movie[a].keys() & world.by_movie[b].keys():
+            among = World({(user, movie): world.ratings[user, movie] for user in sample for movie in (a, b)}, {}, [])
+            expected[a, b] = pytest.approx((len(sample), *(among.similarity(a, b, by) for by in ("msd", "pearson"))))
+    estimates = estimated_similarity(train, ["msd", "pearson"], 1, sketch_size=4, min_sample=None).collect()
+    assert {row[:2]: (row.sample, row.msd, row.pearson) for row in estimates} == expected
+
+
+def test_estimated_similarities_of_the_supplied_ratings_keep_their_bounds(supplied_train):
+    exact = similarity.item_similarity(supplied_train, ["msd"]).toDF("movie_a", "movie_b", "true_count", "true_msd")
+    estimates = estimated_similarity(supplied_train, ["msd"], 20)
+    found, weakest, accurate, sampled = exact.join(estimates, ["movie_a", "movie_b"], "full").selectExpr(
+        "avg(int(msd IS NOT NULL)) FILTER (WHERE true_count >= 20)",
+        "min(coalesce(true_count, 0)) FILTER (WHERE msd IS NOT NULL)",
+        "avg(int(abs(msd - true_msd) <= 0.05 AND abs(co_raters - true_count) <= 0.25 * true_count))",
+        "count_if(sample < true_count)",
+    ).first()
+    assert found >= 0.95 and weakest >= 10 and accurate >= 0.95 and sampled >= 50
+
+
 def test_constant_ratings_have_no_correlation_even_if_inexact_in_binary(spark):
     rows = [(user, 1, 3.3) for user in range(7)] + [(user, 2, user / 3) for user in range(7)]
     ratings = RatingSet.of(frame(spark, "user_id bigint, movie_id bigint, rating double", rows))
@@ -108,32 +140,48 @@ def test_a_rating_goes_only_to_the_shards_of_its_neighbours(spark):
     assert_same_lists(lists_by(model.recommend(users)), {user: world.knn_list(user, 3) for user in world.by_user})
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_users_skip_the_shards_that_cannot_improve_their_list(spark, monkeypatch):
+    """Everyone has rated movie 0, which therefore has neighbours in every shard."""
+    rng = random.Random(0)
+    pairs = [(user, movie) for user in range(250) for movie in (0, *rng.sample(range(400), 3))]
+    ratings = {pair: rng.randint(2, 10) / 2 for pair in pairs}
+    train = RatingSet.of(frame(spark, "ratings", [(*pair, stars) for pair, stars in ratings.items()]))
+    with configured(spark, {BROADCAST_BYTES_KEY: 4000}):
+        model = KnnModel(train)
+    visits, visit = [], KnnModel._visit
+    monkeypatch.setattr(KnnModel, "_visit", lambda self, rows, to: visits.append(rows) or visit(self, rows, to))
+    users, world = wanting(model.known_users(), 3), World(ratings, {}, [])
+    assert_same_lists(lists_by(model.recommend(users)), {user: world.knn_list(user, 3) for user in world.by_user})
+    assert sum(rows.count() for rows in visits) < 0.7 * model._histories(users).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_near_best_lists_are_near_the_exact_ones(spark, supplied, scale):
     model = KnnModel(Inputs(spark, supplied(scale)).train())
-    users = wanting(model.known_users())
-    exact, near = lists_by(model.recommend(users)), lists_by(knn_top_n_approx(spark, supplied(scale)))
-    accurate = [score >= exact[user][-1][1] - 0.05 for user, entries in near.items() for _, score in entries]
-    assert len(accurate) == 10 * len(exact)
-    assert sum(accurate) >= 0.9 * len(accurate)
+    exact = model.recommend(wanting(model.known_users())).selectExpr("user_id", "scores[9] AS last")
+    entries = knn_top_n_approx(spark, supplied(scale)).join(exact, "user_id", "full")
+    listed, users, accurate, recall = entries.selectExpr(
+        "count(score)", "count(DISTINCT user_id)", "avg(int(score >= last - 0.05))", "avg(int(score >= last - 1e-9))"
+    ).first()
+    assert listed == 10 * users
+    assert accurate >= 0.9 and recall >= 0.9
 
 
 def test_near_best_lists_score_a_small_part_of_the_catalogue(spark, supplied):
     train, world = Inputs(spark, supplied("sf0.001")).train(), World.read(supplied("sf0.001"))
     selves = train.movies.selectExpr("movie_id", "movie_id", "rating_count", "1D")
     pairs = similarity.item_similarity(train, ["msd"]).union(selves).toArrow()
-    weights = neighbor_weights.Weights(*neighbor_weights.shard_weights(pairs, ["msd"], 2**30, NEAR_BEST_SHARE))
-    histories = [{"seen": list(own), "ratings": list(own.values()), "top_n": 10} for own in world.by_user.values()]
-    users = pa.Table.from_pylist(histories)
-    scorer = NeighborScorer([KnnSettings()], train.mean, PREDICTED_RATINGS, NEAR_BEST_SHARE)
-    scored = sum(len(set(columns)) for columns in scorer.suggested_columns(users, weights, "msd"))
+    weights = neighbor_weights.Weights(*neighbor_weights.shard_weights(pairs, ["msd"], 2**30, with_closest=True))
+    histories = [{"seen": list(own), "ratings": list(own.values())} for own in world.by_user.values()]
+    users = arrays.by_length(pa.Table.from_pylist(histories), "seen")
+    *_, scored = NeighborScorer([KnnSettings()], train.mean, PREDICTED_RATINGS).descend(users, weights, 10)
     assert scored < 0.2 * users.num_rows * train.movie_count
 
 
 @pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_KEY: 40_000}], ids=["broadcast", "sharded"])
 def test_near_best_lists_are_full_and_exactly_scored(spark, train, world, limits):
     with configured(spark, limits):
-        model = KnnModel(train, candidate_share=0.02)
+        model = KnnModel(train, near_best=True)
     lists = lists_by(model.recommend(wanting(model.known_users())))
     assert lists.keys() == world.by_user.keys()
     for user, entries in lists.items():

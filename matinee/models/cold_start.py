@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numeric import comparable, min_max
 from matinee.functions.text import lower_set
+from matinee.models.genre_postings import GenrePostings
 from matinee.models.popularity import BlendSettings, blended_scores
 from matinee.operators.catalog import Catalog
 from matinee.operators.lists import rank_into_lists
@@ -56,13 +57,11 @@ class _Shelves(NamedTuple):
 
     Attributes:
         table: ``genre_keys`` and ``shelf``, which numbers the shelves in the order of their best movies.
-        count: The number of shelves.
-        memberships: The number of genres of all shelves together.
+        postings: The shelves of each genre.
     """
 
     table: DataFrame
-    count: int
-    memberships: int
+    postings: GenrePostings
 
 
 class ColdStartRanker:
@@ -91,7 +90,8 @@ class ColdStartRanker:
     def _shelves(self) -> _Shelves:
         table = self.ranking.groupBy(_genre_keys("genres").alias("genre_keys")).agg(F.min("overall").alias("best"))
         table = number_rows(table, ["best"], "shelf").drop("best")
-        return _Shelves(table, *table.selectExpr("count(*)", "coalesce(sum(size(genre_keys)), 0)").first())
+        (size,) = table.selectExpr("coalesce(sum(size(genre_keys) + 1), 0)").first()
+        return _Shelves(table, GenrePostings(table, size))
 
     def movies_for(self, strategy: str) -> DataFrame:
         """The scored movies that a strategy draws on; the first call computes them."""
@@ -199,11 +199,10 @@ class ColdStartRanker:
         Every overlap that has any candidate has one within the depth, so the lowest and highest overlap
         among the entries found are those of all candidates.
         """
-        members = self._shelves.table.select("shelf", F.explode("genre_keys").alias("genre"))
         tastes, (depth,) = concurrently(
-            self.ratings.spark, lambda: self._tastes(cases, members), cases.selectExpr("coalesce(max(depth), 1)").first
+            self.ratings.spark, lambda: self._tastes(cases), cases.selectExpr("coalesce(max(depth), 1)").first
         )
-        lanes = self._movie_lanes(_shelf_lanes(tastes, members, self._shelves.memberships), depth)
+        lanes = self._movie_lanes(self._shelf_lanes(tastes), depth)
         cases = cases.join(tastes.select("preferences", "taste"), "preferences")
         cases = cases.withColumn("has_preferences", F.size("preferences") > 0)
         entries = _positions(cases).join(shuffled(lanes), ["taste", "position"])
@@ -216,6 +215,11 @@ class ColdStartRanker:
         scored = candidates.withColumn("score", F.when(F.col("has_preferences"), boosted).otherwise(base))
         return rank_into_lists(scored, ["case_id"], _blended_order("score"))
 
+    def _shelf_lanes(self, tastes: DataFrame) -> DataFrame:
+        """One lane of shelves per ``taste`` and ``overlap``, the number of the taste's genres that a shelf has."""
+        tastes = tastes.groupBy("taste", "genres").agg(F.max("depth").cast("int").alias("length"))
+        return _lanes(spread(self._shelves.postings.leading_shelves(tastes), "taste"), "shelf")
+
     def _movie_lanes(self, shelf_lanes: DataFrame, depth: int) -> DataFrame:
         """Every shelf ahead in a lane has a better movie, so a later shelf need offer ever fewer of its own."""
         movies = self.ranking.select("overall", _genre_keys("genres").alias("genre_keys"))
@@ -230,21 +234,20 @@ class ColdStartRanker:
         offers = offers.selectExpr("taste", "length", "overlap", "explode(slice(stock, 1, length - position + 1))")
         return _lanes(offers.toDF("taste", "length", "overlap", "overall"), "overall").drop("length")
 
-    def _tastes(self, cases: DataFrame, members: DataFrame) -> DataFrame:
+    def _tastes(self, cases: DataFrame) -> DataFrame:
         """The distinct ``preferences``, each with those of its ``genres`` that some movie has, keyed by ``taste``.
 
-        Cases with the same taste share their lanes, whatever unknown names they also state. The first
-        ``depth`` shelves without a preferred genre lie within the first ``reach`` of all shelves.
+        Cases with the same taste share their lanes, whatever unknown names they also state.
         """
-        known = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("genre"))))
-        reach = F.least(F.col("depth") + F.coalesce(F.sum("count"), F.lit(0)), F.lit(max(self._shelves.count, 1)))
+        stocked = self._shelves.table.select(F.explode("genre_keys").alias("stocked")).distinct()
+        known = F.sort_array(F.collect_list("stocked"))
         tastes = (
             cases.groupBy("preferences")
             .agg(F.max("depth").alias("depth"))
             .withColumn("genre", F.explode_outer(_genre_keys("preferences")))
-            .join(members.groupBy("genre").count(), "genre", "left")
+            .join(stocked, F.col("genre") == F.col("stocked"), "left")
             .groupBy("preferences", "depth")
-            .agg(known.alias("genres"), F.xxhash64(known).alias("taste"), reach.alias("reach"))
+            .agg(known.alias("genres"), F.xxhash64(known).alias("taste"))
         )
         return materialize(tastes, "tastes")
 
@@ -267,16 +270,6 @@ def _blended_order(score: str) -> list[Column | str]:
     return [comparable(score).desc(), comparable("bayesian_score").desc(), F.desc("rating_count"), "movie_id"]
 
 
-def _shelf_lanes(tastes: DataFrame, members: DataFrame, member_count: int) -> DataFrame:
-    """One lane of shelves per ``taste`` and ``overlap``, the number of the taste's genres that a shelf has."""
-    tastes = spread(tastes, "taste").groupBy("taste", "genres")
-    tastes = tastes.agg(F.max("depth").cast("int").alias("length"), F.max("reach").alias("reach"))
-    matches = lookup_join(tastes.withColumn("genre", F.explode("genres")), members, "genre", ["taste"], member_count)
-    leading = tastes.withColumn("shelf", F.explode(F.sequence(F.lit(1), "reach")))
-    overlaps = matches.unionByName(leading, allowMissingColumns=True).groupBy("taste", "length", "shelf")
-    return _lanes(overlaps.agg(F.count("genre").alias("overlap")), "shelf")
-
-
 def _lanes(rows: DataFrame, order: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("taste", "overlap").orderBy(order))
     return rows.withColumn("position", position).where("position <= length")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import comparable
 from matinee.functions.text import genre_pieces
 from matinee.operators.ordering import top_per_group
+from matinee.operators.profile_search import nearest_in
 from matinee.operators.skew import lookup_join
 from matinee.session import shuffled, spread
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least
 
-# Profiles with more genres have too many subsets; they are matched genre by genre instead.
+# Profiles with more genres have too many subsets; they are matched by a top-k join instead.
 MAX_INDEXED_GENRES = 8
 
 
@@ -33,19 +34,21 @@ def nearest_by_genre(movies: DataFrame, limit: int = 10) -> DataFrame:
     leaders = top_per_group(members, ["profile"], ["movie_id"], depth, "place")
     leaders = materialize(leaders.withColumn("size", F.size(_genres())), "profile-leaders")
 
-    profiles = spread(leaders.where("place = 1").select("profile", "size"), "profile")
+    profiles = leaders.where("place = 1").select("profile", "size")
     others = leaders.selectExpr("profile", "size AS other_size", "movie_id AS other_movie_id")
-    count, memberships, widest, name_words = profiles.selectExpr(
-        "count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)", "coalesce(max(octet_length(profile)), 0) DIV 8"
+    count, widest, name_words, index_bytes = profiles.selectExpr(
+        "count(*)",
+        "coalesce(max(size), 0)",
+        "coalesce(max(octet_length(profile)), 0) DIV 8",
+        f"sum(octet_length(profile) + 8 * ({depth} + 5 * size))",
     ).first()
-    matches = _match_by_subset(profiles, others, depth)
+    matches = _match_by_subset(spread(profiles, "profile"), others, depth)
     if widest > MAX_INDEXED_GENRES:
-        matches = matches.unionByName(_match_by_genre(profiles, others, depth, memberships, 2 + depth + name_words))
-    matches = matches.withColumn("similarity", _cosine())
+        matches = materialize(_nearest(matches, depth).drop("place"), "narrow-matches")
+        matches = matches.union(_match_wide(profiles, others, index_bytes, matches, depth))
 
-    order = [comparable("similarity").desc(), "other_movie_id"]
     nearest = (
-        top_per_group(matches, ["profile"], order, depth, "place")
+        _nearest(matches, depth)
         .groupBy("profile")
         .agg(F.sort_array(F.collect_list(F.struct("place", "other_movie_id", "similarity"))).alias("nearest"))
     )
@@ -58,7 +61,7 @@ def nearest_by_genre(movies: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _match_by_subset(profiles: DataFrame, others: DataFrame, depth: int) -> DataFrame:
-    """Candidates among narrow profiles. ``shared`` is exact for every one that can be a neighbour."""
+    """Candidates among narrow profiles. The similarity is exact for every one that can be a neighbour."""
     indexed = _with_subsets(others.where(F.col("other_size") <= MAX_INDEXED_GENRES)).drop("profile", "mask")
     index = top_per_group(indexed, ["subset", "other_size"], ["other_movie_id"], depth, "place")
     return (
@@ -66,27 +69,26 @@ def _match_by_subset(profiles: DataFrame, others: DataFrame, depth: int) -> Data
         .join(shuffled(index), "subset")
         .groupBy("profile", "size", "other_movie_id", "other_size")
         .agg(F.max(F.bit_count("mask")).alias("shared"))
+        .selectExpr("profile", "other_movie_id", "shared / sqrt(size * other_size) AS similarity")
     )
 
 
-def _match_by_genre(profiles: DataFrame, others: DataFrame, depth: int, memberships: int, words: int) -> DataFrame:
-    """The matches in which either side is too wide for the index.
-
-    Profiles are compared, and only the nearest ones are expanded into their movies.
-    """
-    mine = profiles.withColumn("genre", F.explode(_genres()))
-    theirs = others.groupBy("profile", "other_size").agg(F.sort_array(F.collect_list("other_movie_id")).alias("ids"))
-    theirs = theirs.withColumn("genre", F.explode(_genres())).drop("profile")
-    wide = F.col("size") > MAX_INDEXED_GENRES
-    sides = [(mine.where(wide), theirs), (mine.where(~wide), theirs.where(F.col("other_size") > MAX_INDEXED_GENRES))]
-    from_wide, to_wide = (lookup_join(*side, "genre", ["profile"], memberships, words) for side in sides)
-    shared = from_wide.union(to_wide).groupBy("profile", "size", "ids", "other_size").agg(F.count("*").alias("shared"))
-    nearest = top_per_group(shared, ["profile"], [comparable(_cosine()).desc(), F.col("ids")[0]], depth, "place")
-    return nearest.withColumn("other_movie_id", F.explode("ids")).drop("ids", "place")
+def _match_wide(profiles: DataFrame, others: DataFrame, size_bytes: int, narrow: DataFrame, depth: int) -> DataFrame:
+    """The matches in which either side is too wide for the index; the ``narrow`` ones set the first threshold."""
+    known = narrow.groupBy("profile").agg(F.collect_list("similarity").alias("known"))
+    searches = profiles.join(known, "profile", "left").selectExpr(
+        "profile",
+        f"if(size > {MAX_INDEXED_GENRES}, 1, {MAX_INDEXED_GENRES + 1}) AS least_size",
+        "coalesce(known, array()) AS known",
+        "sqrt(size / least_size) AS most",
+    )
+    searches = searches.where((F.size("known") < depth) | (comparable("most") >= comparable(F.array_min("known"))))
+    with_ids = others.groupBy("profile").agg(F.collect_list("other_movie_id").alias("ids"))
+    return nearest_in(with_ids, size_bytes, searches, depth)
 
 
-def _cosine() -> Column:
-    return F.col("shared") / F.sqrt(F.col("size") * F.col("other_size"))
+def _nearest(matches: DataFrame, depth: int) -> DataFrame:
+    return top_per_group(matches, ["profile"], [comparable("similarity").desc(), "other_movie_id"], depth, "place")
 
 
 def _with_subsets(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Wide feature tables and neighbours by genre."""
 
+import random
+
+import pyarrow as pa
 import pytest
 
 from matinee.operators import genre_neighbors
 from matinee.operators.features import item_features, scaled_year
+from matinee.operators.profile_search import ProfileIndex
 from matinee.queries.cleaning import movies_wide_table
-from tests.helpers import assert_same_lists, frame, lists_by
+from matinee.session import BROADCAST_BYTES_KEY
+from tests.helpers import assert_same_lists, configured, frame, lists_by
 
 
 def test_the_wide_table_holds_exactly_the_long_features(spark, inputs, odd_dir):
@@ -28,10 +33,25 @@ def test_a_constant_year_is_no_feature(spark):
     assert scaled_year(frame(spark, "movies", [(1, "A (2000)", ""), (2, "B (2000)", "")])).collect() == []
 
 
-@pytest.mark.parametrize("indexed_genres", [0, 2, 10])
-def test_neighbours_are_exact_whichever_way_they_are_found(catalog, world, monkeypatch, indexed_genres):
+def test_a_wide_profile_is_compared_with_few_others():
+    """All profiles share two genres, and each takes ten more from one of a hundred themes."""
+    rng = random.Random(0)
+    themes = [rng.sample(range(2, 300), 14) for _ in range(100)]
+    sets = list({frozenset([0, 1, *rng.sample(rng.choice(themes), 10)]) for _ in range(4000)})
+    profiles = ["|".join(map(str, genres)) for genres in sets]
+    index = ProfileIndex.of(pa.table({"profile": profiles, "ids": [[movie] for movie in range(len(sets))]}))
+    searches = [index.search(profile, 1, [], 11) for profile in profiles[:200]]
+    for own, (ids, _, _) in zip(sets, searches):
+        assert ids.tolist() == sorted(range(len(sets)), key=lambda other: -len(own & sets[other]))[:11]
+    assert sum(compared for *_, compared in searches) < 200 * len(sets) / 10
+
+
+@pytest.mark.parametrize(("indexed_genres", "limits"), [(0, {}), (2, {}), (2, {BROADCAST_BYTES_KEY: 3000}), (10, {})])
+def test_neighbours_are_exact_whichever_way_they_are_found(spark, catalog, world, monkeypatch, indexed_genres, limits):
     monkeypatch.setattr(genre_neighbors, "MAX_INDEXED_GENRES", indexed_genres)
-    found = genre_neighbors.nearest_by_genre(catalog.movies, limit=4).toDF("of_movie", "list_rank", "movie_id", "score")
+    with configured(spark, limits):
+        found = genre_neighbors.nearest_by_genre(catalog.movies, limit=4)
+    found = found.toDF("of_movie", "list_rank", "movie_id", "score")
 
     def nearest(movie):
         others = [other for other in world.pieces if other != movie and world.cosine(movie, other) > 0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import GOLDEN_GAMMA, list_column, mixed, ranges, values
 from matinee.llm.run_length_index import Strings
-from matinee.operators.skew import lookup_join
+from matinee.operators.skew import balanced_join
 from matinee.session import parallelism
 from matinee.sources.scratch import materialize
 
@@ -120,9 +120,8 @@ def homed_blocks(pieces: DataFrame, anchoring: Anchoring, windows: int) -> DataF
     blocks = materialize(by_bucket.applyInArrow(_find_homes, _HOMED_SCHEMA), "homed-blocks")
 
     homes = blocks.where(F.col("role") == _DELEGATE).select("anchor", "home").distinct()
-    homes = materialize(homes, "anchor-homes")
     deferred = blocks.where(F.col("role") == _DEFERRED).drop("home")
-    deferred = lookup_join(deferred, homes, "anchor", ["piece", "start"], homes.count())
+    deferred = balanced_join(deferred, homes, ["anchor"], ["piece", "start"])
     return blocks.where(F.col("role") != _DEFERRED).unionByName(deferred).drop("anchor", "role")
 
 

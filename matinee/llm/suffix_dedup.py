@@ -24,9 +24,9 @@ from matinee.functions.arrays import bounds, owners, spans, values
 from matinee.llm.byte_anchors import HOME_WINDOWS, Anchoring, home_of, homed_blocks
 from matinee.llm.documents import KEY, key_columns, texts
 from matinee.llm.run_length_index import RunLengthIndex, Strings
-from matinee.llm.tasks import small_batches, tasks_like
+from matinee.llm.tasks import small_arrow_batches, small_batches, tasks_like
 from matinee.operators.skew import SALT, Salts
-from matinee.session import spread
+from matinee.session import shuffled, spread
 from matinee.sources.scratch import materialize, workspace
 from matinee.validation import require_positive
 
@@ -51,8 +51,8 @@ def repeated_bytes(
     require_positive(window=window, segments_per_task=segments_per_task)
     keyed = texts(documents, *key_columns()).where("doc_id IS NOT NULL")
     pieces = keyed.select(*KEY, F.lit(0).cast("long").alias("start"), F.col("text").cast("binary"))
-    anchoring, outcomes = Anchoring.sparsest(window), []
-    with workspace(documents.sparkSession, "repeated-bytes") as keep:
+    spark, anchoring, outcomes = documents.sparkSession, Anchoring.sparsest(window), []
+    with workspace(spark, "repeated-bytes") as keep, small_arrow_batches(spark):
         windows = _count_windows(pieces, window)
         affordable_blocks = anchoring.expected_blocks(windows)
         while windows or not outcomes:
@@ -93,7 +93,7 @@ def _match_at_homes(pieces: DataFrame, anchoring: Anchoring, windows: int, segme
     with workspace(pieces.sparkSession, "matches") as keep:
         homed = homed_blocks(pieces.select("key_id", "piece", "text"), anchoring, windows)
         blocks = F.sort_array(F.collect_set(F.struct("start", "windows", "home"))).alias("blocks")
-        wanted = pieces.join(homed.groupBy("key_id", "piece").agg(blocks), ["key_id", "piece"])
+        wanted = pieces.join(shuffled(homed.groupBy("key_id", "piece").agg(blocks)), ["key_id", "piece"])
         segments = materialize(wanted.mapInArrow(partial(_cut_segments, window=window), _SEGMENT_SCHEMA), "segments")
 
         visitors, residents = segments.where("is_visitor"), segments.where("NOT is_visitor")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import numpy as np
@@ -31,6 +32,19 @@ def tasks_like(stored: DataFrame) -> int:
     return max(len(stored._jdf.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send smaller Arrow batches to the jobs run in the block, unless the session has its own setting."""
+    if spark.conf.get(_ARROW_BATCH_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(_ARROW_BATCH_KEY, _ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ARROW_BATCH_KEY)
+
+
 def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
     """Broadcast ``data`` of a fixed size; the function returned builds an object from it once per worker.
 

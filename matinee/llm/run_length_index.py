@@ -50,7 +50,8 @@ class Strings(NamedTuple):
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Ranges of ``data`` as a binary column."""
-        data, ends = self.data.data, starts + lengths
+        # Arrow never releases a memoryview that it is given, and so would keep every batch alive.
+        data, ends = self.data.tobytes(), starts + lengths
         return pa.array([data[low:high] for low, high in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 

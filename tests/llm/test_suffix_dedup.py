@@ -1,6 +1,7 @@
 """Removing the bytes that repeat an earlier document."""
 
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +127,10 @@ def test_the_report_equals_brute_force_on_the_supplied_documents(spark, supplied
     expected = by_brute_force(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
     report = queries.repeats_of_earlier_documents(spark, supplied("sf0.01"))
     assert bag(report) == bag((*row[:-1], sha256(row[-1])) for row in expected)
+
+
+def test_excerpts_do_not_keep_their_batch_alive():
+    data = np.frombuffer(b"made-up text", np.uint8).copy()
+    watched, excerpts = weakref.ref(data), Strings(data, np.array([0, 12])).excerpts(np.array([0, 8]), np.array([4, 4]))
+    del data
+    assert watched() is None and excerpts.to_pylist() == [b"made", b"text"]

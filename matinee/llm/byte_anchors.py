@@ -29,12 +29,12 @@ HOME_WINDOWS = 2**14
 _CELL_BYTES = 8
 # Windows anchored at once; small enough to stay in the processor's cache.
 _SLICE_WINDOWS = 2**15
-_PLACE_BITS = np.uint64(2**24 - 1)
 # Blocks that a task sorts at once, before the shuffle and after it.
 _BLOCKS_AT_ONCE = 2**19
 
-# Of the blocks with one anchor that a task sorts together only the earliest goes to the anchor's bucket.
-_ALONE, _DELEGATE, _DEFERRED = range(3)
+# Of the blocks with one anchor that a task sorts together only the earliest goes to the anchor's bucket. It
+# is alone, stands for repeats within its document, or is the delegate of several documents.
+_ALONE, _REPEATED, _DELEGATE, _DEFERRED = range(4)
 
 _BLOCK_COLUMNS = dict(anchor="long", key_id="long", piece="long", start="int", windows="short", role="byte")
 _BUCKET_SCHEMA = "bucket int, " + ", ".join(f"{name} array<{kind}>" for name, kind in _BLOCK_COLUMNS.items())
@@ -69,28 +69,31 @@ class Anchoring:
             chosen = self._chosen_places(cells)
             forced = np.zeros(len(chosen), bool)
             forced[home_starts[slice(*np.searchsorted(home_starts, [low, low + len(chosen)]))] - low] = True
-            heads = np.flatnonzero(forced | (np.diff(chosen, prepend=-1) != 0))
-            anchors = self._hashes(cells, chosen[heads])
+            heads = np.flatnonzero(forced | np.append(True, chosen[1:] != chosen[:-1]))
+            text, start = texts.locate(heads + low)
+            inside = heads + low <= last_starts[text]
+            heads, text, start = heads[inside], text[inside], start[inside]
+            anchors = self._hashes(cells, chosen[heads].astype(np.int64))
             # In a text that repeats itself the anchor moves on and stays the same.
-            changes = forced[heads] | np.append(True, anchors[1:] != anchors[:-1])
-            heads, anchors = heads[changes] + low, anchors[changes]
-            text, start = texts.locate(heads)
+            changes = forced[heads] | (np.diff(anchors, prepend=~anchors[:1]) != 0)
+            heads, text = heads[changes] + low, text[changes]
             windows = np.minimum(np.append(heads[1:], low + len(chosen)), last_starts[text] + 1) - heads
-            inside = windows > 0
-            yield text[inside], start[inside], windows[inside], anchors[inside].view(np.int64)
+            yield text, start[changes], windows, anchors[changes].view(np.int64)
 
     def _chosen_places(self, cells: np.ndarray) -> np.ndarray:
         """Where each window's anchor starts: where its smallest cell does, modulo the stride."""
-        starts = np.arange(len(cells) - self.window + 1)
+        # A cell's hash and its place share one number, which is as narrow as the places allow.
+        kind, half = (np.uint32, 16) if self.window <= _SLICE_WINDOWS else (np.uint64, 32)
+        places, n_windows = np.arange(len(cells), dtype=kind), len(cells) - self.window + 1
         if self.stride == 1:
-            return starts
-        smallest = (cells * GOLDEN_GAMMA & ~_PLACE_BITS) | np.arange(len(cells), dtype=np.uint64)
+            return places[:n_windows]
+        smallest = (cells * GOLDEN_GAMMA >> 64 - half).astype(kind) << half | places
         covered, per_window = 1, self.window - _CELL_BYTES + 1
         while covered < per_window:
             step = min(covered, per_window - covered)
             smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-        offsets = (smallest[: len(starts)] & _PLACE_BITS).view(np.int64) - starts
-        return starts + (np.arange(per_window) % self.stride)[offsets]
+        found = smallest[:n_windows] & kind(2**half - 1)
+        return found - (found - places[:n_windows]) // self.stride * self.stride
 
     def _hashes(self, cells: np.ndarray, places: np.ndarray) -> np.ndarray:
         length = self.window - self.stride + 1
@@ -119,7 +122,7 @@ def homed_blocks(pieces: DataFrame, anchoring: Anchoring, windows: int) -> DataF
     by_bucket = dealt.repartitionById(min(buckets, parallelism(spark)), "bucket").groupBy("bucket")
     blocks = materialize(by_bucket.applyInArrow(_find_homes, _HOMED_SCHEMA), "homed-blocks")
 
-    homes = blocks.where(F.col("role") == _DELEGATE).select("anchor", "home").distinct()
+    homes = blocks.where(F.col("role").isin(_REPEATED, _DELEGATE)).select("anchor", "home").distinct()
     deferred = blocks.where(F.col("role") == _DEFERRED).drop("home")
     deferred = balanced_join(deferred, homes, ["anchor"], ["piece", "start"])
     return blocks.where(F.col("role") != _DEFERRED).unionByName(deferred).drop("anchor", "role")
@@ -129,11 +132,12 @@ def _deal(batches: Iterable[pa.RecordBatch], anchoring: Anchoring, buckets: int)
     """The blocks of the pieces, as one row of arrays per bucket."""
     for blocks in _gathered(_blocks_of(batches, anchoring)):
         blocks = blocks.take(np.argsort(values(blocks, "anchor")))
-        _, sizes, earliest = _anchor_groups(blocks)
+        _, sizes, earliest, in_several = _anchor_groups(blocks)
         role = np.full(blocks.num_rows, _DEFERRED, np.int8)
-        role[earliest] = np.where(sizes > 1, _DELEGATE, _ALONE)
+        role[earliest] = np.select([in_several, sizes > 1], [_DELEGATE, _REPEATED], _ALONE)
         bucket = np.where(role == _DEFERRED, values(blocks, "piece"), values(blocks, "anchor")) % buckets
-        blocks = blocks.append_column("role", pa.array(role)).take(np.argsort(bucket))
+        bucket = bucket.astype(np.min_scalar_type(buckets))
+        blocks = blocks.append_column("role", pa.array(role)).take(np.argsort(bucket, kind="stable"))
         numbers, lengths = np.unique(bucket, return_counts=True)
         lists = {name: list_column(blocks[name], lengths) for name in _BLOCK_COLUMNS}
         yield pa.record_batch({"bucket": numbers.astype(np.int32)} | lists)
@@ -159,13 +163,14 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _anchor_groups(blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor of blocks in anchor order: its first row, its number of rows, and a row of its smallest id."""
+def _anchor_groups(blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """Per anchor of blocks in anchor order: first row, number of rows, a row of the smallest id, and if ids differ."""
     anchors, ids = values(blocks, "anchor"), values(blocks, "key_id")
     heads = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
     sizes = np.diff(heads, append=len(anchors))
     earliest = np.flatnonzero(ids == np.repeat(np.minimum.reduceat(ids, heads), sizes))
-    return heads, sizes, earliest[np.searchsorted(earliest, heads)]
+    earliest = earliest[np.searchsorted(earliest, heads)]
+    return heads, sizes, earliest, np.maximum.reduceat(ids, heads) > ids[earliest]
 
 
 def _find_homes(bucket: pa.Table) -> pa.Table:
@@ -175,9 +180,9 @@ def _find_homes(bucket: pa.Table) -> pa.Table:
     blocks = blocks.filter(pc.field("role") != _DEFERRED)
     blocks = blocks.take(np.argsort(values(blocks, "anchor")))
 
-    (heads, sizes, earliest), ids, roles = _anchor_groups(blocks), values(blocks, "key_id"), values(blocks, "role")
+    (heads, sizes, earliest, in_several), roles = _anchor_groups(blocks), values(blocks, "role")
     homes = home_of(values(blocks, "piece")[earliest], values(blocks, "start")[earliest])
-    is_shared = (np.maximum.reduceat(ids, heads) > ids[earliest]) | (np.maximum.reduceat(roles, heads) == _DELEGATE)
+    is_shared = in_several | (np.maximum.reduceat(roles, heads) == _DELEGATE)
     blocks = blocks.set_column(0, "anchor", pa.array(values(blocks, "anchor"), mask=roles == _ALONE))
     homed = blocks.append_column("home", pa.array(np.repeat(homes, sizes))).filter(np.repeat(is_shared, sizes))
     return pa.concat_tables([homed, deferred], promote_options="default")

@@ -21,7 +21,7 @@ _PACKED_SYMBOLS = 7
 _SYMBOL_STEPS = np.int64(1) << (_SYMBOL_BITS * np.arange(_PACKED_SYMBOLS))
 
 # A long string is streamed in lanes of this many bytes, each of which starts a little beyond its end.
-_LANE_BYTES = 256
+_LANE_BYTES = 128
 
 
 class Strings(NamedTuple):
@@ -66,12 +66,12 @@ class RunLengthIndex:
 
         transform = text[suffixes - 1]
         begins = np.diff(transform, prepend=-1) != 0
-        self._heads = np.flatnonzero(begins)
-        self._tails = np.append(self._heads[1:], len(text)) - 1
-        self._symbols = transform[self._heads]
-        self._head_samples, self._tail_samples = suffixes[self._heads], suffixes[self._tails]
+        heads = np.flatnonzero(begins)
+        self._symbols = transform[heads]
+        self._ends = np.column_stack([heads, np.append(heads[1:], len(text)) - 1]).ravel().astype(np.int32)
+        self._samples = suffixes.take(self._ends).astype(np.int32)
         # One symbol back, all rows of a run move by the same distance.
-        self._moves = row_of[self._head_samples - 1] - self._heads
+        self._moves = (row_of[self._samples[::2] - 1] - heads).astype(np.int32)
         self._head_bits = np.packbits(np.append(begins, np.zeros(-len(text) % 64, bool)), bitorder="little").view("<u8")
         self._runs_before = bounds(np.bitwise_count(self._head_bits).astype(np.int64))
         self._by_symbol = np.argsort(self._symbols, kind="stable")
@@ -80,7 +80,7 @@ class RunLengthIndex:
     @property
     def runs(self) -> int:
         """The number of runs of the transform; few if the strings repeat each other."""
-        return len(self._heads)
+        return len(self._symbols)
 
     def matching_statistics(self, strings: Strings, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """For each byte of ``strings``, the longest indexed match that starts with it, up to ``limit`` bytes.
@@ -96,11 +96,11 @@ class RunLengthIndex:
 
         lengths, pointers = np.zeros((2, len(strings.data)), np.int32)
         rows, places, matched = np.zeros((3, len(lows)), np.int64)
-        places += self._head_samples[0]
+        places += self._samples[0]
         for offset in reversed(range(sizes.max(initial=0))):
             lanes = slice(np.count_nonzero(sizes > offset))
             here = lows[lanes] + offset
-            self._extend(rows[lanes], places[lanes], matched[lanes], strings.data[here], limit)
+            self._extend(rows[lanes], places[lanes], matched[lanes], strings.data.take(here), limit)
             if offset < _LANE_BYTES:
                 lengths[here], pointers[here] = matched[lanes], places[lanes]
         return np.minimum(lengths, limit), pointers
@@ -112,46 +112,44 @@ class RunLengthIndex:
     def _extend(self, rows: np.ndarray, places: np.ndarray, matched: np.ndarray, byte: np.ndarray, limit: int) -> None:
         """Put one byte in front of each lane's match; the three arrays of the lanes' state change in place."""
         symbols, word = byte.astype(np.int16) + _FIRST_BYTE, rows >> 6
-        runs = self._runs_before[word] + np.bitwise_count(self._head_bits[word] << (~rows & 63).view(np.uint64)) - 1
-        stuck = np.flatnonzero(self._symbols[runs] != symbols)
+        heads_so_far = np.bitwise_count(self._head_bits.take(word) << (~rows & 63).view(np.uint64))
+        runs = self._runs_before.take(word) + heads_so_far - 1
+        stuck = np.flatnonzero(self._symbols.take(runs) != symbols)
         if len(stuck):
-            runs[stuck], rows[stuck], places[stuck], common = self._nearest_run_end(
-                runs[stuck], places[stuck], symbols[stuck], limit
+            runs[stuck], rows[stuck], places[stuck], matched[stuck] = self._nearest_run_end(
+                runs[stuck], places[stuck], symbols[stuck], np.minimum(matched[stuck], limit)
             )
-            matched[stuck] = np.minimum(matched[stuck], common)
-        rows += self._moves[runs]
+        rows += self._moves.take(runs)
         places -= 1
         matched += 1
 
     def _nearest_run_end(
-        self, runs: np.ndarray, places: np.ndarray, symbols: np.ndarray, limit: int
+        self, runs: np.ndarray, places: np.ndarray, symbols: np.ndarray, matched: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """Run, row, sample and common length of the most similar suffix that each symbol precedes.
+        """Run, row and sample of the most similar suffix that each symbol precedes, and how much stays matched.
 
-        It ends the symbol's last run above or heads its first run below. The common length is -1 for a symbol
+        It ends the symbol's last run above or heads its first run below. What stays matched is -1 for a symbol
         that is not in the index.
         """
         slot = np.searchsorted(self._symbol_keys, symbols.astype(np.int64) * self.runs + runs)
-        above, below = self._by_symbol.take(slot - 1, mode="clip"), self._by_symbol.take(slot, mode="clip")
-        has_above = (self._symbols[above] == symbols) & (above < runs)
-        has_below = (self._symbols[below] == symbols) & (below > runs)
-        upper, lower = self._tail_samples[above], self._head_samples[below]
-        with_upper = np.where(has_above, self._common_lengths(places, upper, limit), -1)
-        with_lower = np.where(has_below, self._common_lengths(places, lower, limit), -1)
-        choices = (above, below), (self._tails[above], self._heads[below]), (upper, lower), (with_upper, with_lower)
-        return tuple(np.where(with_upper >= with_lower, *choice) for choice in choices)
-
-    def _common_lengths(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
-        """How many symbols two suffixes share at their start, counted no further than needed for ``limit``."""
-        common = _equal_symbols(self._packed[left], self._packed[right])
-        going = np.flatnonzero(common == _PACKED_SYMBOLS)
-        for skipped in range(_PACKED_SYMBOLS, limit, _PACKED_SYMBOLS):
-            if not len(going):
-                break
-            more = _equal_symbols(*(self._packed.take(side[going] + skipped, mode="clip") for side in (left, right)))
+        nearest = self._by_symbol.take(slot + [[-1], [0]], mode="clip")
+        ends = 2 * nearest + (nearest < runs)
+        limits = np.where(self._symbols.take(nearest) == symbols, matched, -1)
+        common = self._common_lengths(np.tile(places, 2), self._samples.take(ends.ravel()), limits.ravel())
+        above, below = common.reshape(2, -1)
+        end = np.where(above >= below, *ends)
+        return end >> 1, self._ends.take(end), self._samples.take(end), np.maximum(above, below)
+
+    def _common_lengths(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many symbols two suffixes share at their start, up to a limit for each pair."""
+        common, compared = _equal_symbols(self._packed[left], self._packed[right]), _PACKED_SYMBOLS
+        going = np.flatnonzero((common == compared) & (limits > compared))
+        while len(going):
+            more = _equal_symbols(*(self._packed.take(side[going] + compared, mode="clip") for side in (left, right)))
             common[going] += more
-            going = going[more == _PACKED_SYMBOLS]
-        return common
+            compared += _PACKED_SYMBOLS
+            going = going[(more == _PACKED_SYMBOLS) & (limits[going] > compared)]
+        return np.minimum(common, limits)
 
 
 def _packed(text: np.ndarray) -> np.ndarray:

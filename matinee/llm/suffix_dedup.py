@@ -75,14 +75,29 @@ def remove_repeated_bytes(
     length is searched whole. Rows with equal ids, repeated rows among them, take nothing from each other, and
     a row with a null id neither loses bytes nor takes any.
     """
-    matches = repeated_bytes(documents, window, segments_per_task)
-    cuts = matches.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("cuts"))
-    joined = texts(documents, *key_columns()).join(cuts, KEY, "left")
-    return joined.select("doc_id", F.col("text").cast("binary"), "cuts").mapInArrow(
+    piece = F.xxhash64(*KEY)
+    cuts = repeated_bytes(documents, window, segments_per_task).withColumn("piece", piece)
+    keyed = texts(documents, *key_columns()).withColumn("piece", piece)
+    joined = keyed.join(_per_piece(cuts, "length"), "piece", "left")
+    return joined.select("doc_id", "key_id", F.col("text").cast("binary"), "entries").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
+def _per_piece(entries: DataFrame, *names: str) -> DataFrame:
+    """The ``entries`` of each ``piece``. Spark groups far faster by one number, so ids are compared afterwards."""
+    return shuffled(entries.groupBy("piece").agg(F.collect_set(F.struct("key_id", "start", *names)).alias("entries")))
+
+
+def _own_entries(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Row number, start and the other fields of the entries that have their row's id, in that order."""
+    row = owners(np.asarray(pc.list_value_length(batch["entries"]).fill_null(0)))
+    key_id, start, *others = (np.asarray(field, np.int64) for field in pc.list_flatten(batch["entries"]).flatten())
+    own = np.flatnonzero(key_id == values(batch, "key_id")[row])
+    own = own[np.argsort(row[own] << 32 | start[own])]
+    return [column[own] for column in (row, start, *others)]
+
+
 def _count_windows(pieces: DataFrame, window: int) -> int:
     return pieces.agg(F.sum(F.greatest(F.length("text") - window + 1, F.lit(0)))).first()[0] or 0
 
@@ -92,8 +107,7 @@ def _match_at_homes(pieces: DataFrame, anchoring: Anchoring, windows: int, segme
     pieces, window = pieces.withColumn("piece", F.xxhash64(*KEY, "start", F.length("text"))), anchoring.window
     with workspace(pieces.sparkSession, "matches") as keep:
         homed = homed_blocks(pieces.select("key_id", "piece", "text"), anchoring, windows)
-        blocks = F.sort_array(F.collect_set(F.struct("start", "windows", "home"))).alias("blocks")
-        wanted = pieces.join(shuffled(homed.groupBy("key_id", "piece").agg(blocks)), ["key_id", "piece"])
+        wanted = pieces.join(_per_piece(homed, "windows", "home"), "piece")
         segments = materialize(wanted.mapInArrow(partial(_cut_segments, window=window), _SEGMENT_SCHEMA), "segments")
 
         visitors, residents = segments.where("is_visitor"), segments.where("NOT is_visitor")
@@ -107,9 +121,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
     """The text of each run of blocks with one home. Repeated rows share their segments."""
     for batch in small_batches(batches):
         batch = batch.filter(_changes(values(batch, "key_id"), values(batch, "piece")))
-        strings, blocks = Strings.of(batch["text"]), pc.list_flatten(batch["blocks"])
-        row = owners(np.asarray(pc.list_value_length(batch["blocks"])))
-        start, windows, home = (np.asarray(blocks.field(name), np.int64) for name in ("start", "windows", "home"))
+        strings, (row, start, windows, home) = Strings.of(batch["text"]), _own_entries(batch)
         heads = np.flatnonzero(_changes(row, home, start // HOME_WINDOWS, start - bounds(windows)[:-1]))
         row, start, home, length = row[heads], start[heads], home[heads], np.add.reduceat(windows, heads) + window - 1
         for part in spans(length, _BYTES_AT_ONCE):
@@ -164,10 +176,9 @@ def _mark(residents: pa.RecordBatch, visitors: pa.RecordBatch, window: int) -> p
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        strings, cuts = Strings.of(batch["text"]), pc.list_flatten(batch["cuts"])
-        row = owners(np.asarray(pc.list_value_length(batch["cuts"]).fill_null(0)))
-        starts = strings.edges[row] + np.asarray(cuts.field("start"))
-        ends = np.maximum.accumulate(starts + np.asarray(cuts.field("length")))
+        strings, (row, start, length) = Strings.of(batch["text"]), _own_entries(batch)
+        starts = strings.edges[row] + start
+        ends = np.maximum.accumulate(starts + length)
         heads = np.flatnonzero(_changes(row) | (starts > np.roll(ends, 1)))
         row, starts, ends = row[heads], starts[heads], np.maximum.reduceat(ends, heads)
 

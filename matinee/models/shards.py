@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
 from matinee.models.selection import LIST_SCHEMA
-from matinee.session import broadcast_limit, group_limit, parallelism, spread
+from matinee.session import broadcast_limit, group_limit, parallelism
 from matinee.sources.scratch import materialize
 
 Kernel = Callable[[Iterable[Batch], Any], Iterator[pa.RecordBatch]]
@@ -74,8 +74,10 @@ class MovieShards:
         """Run ``kernel`` on batches of rows with a ``key`` and a ``shard``, and on that prepared shard."""
         if self.count > 1:
             return self._apply_to_shards(users, kernel, schema, key)
-        broadcast = self._broadcast
-        return spread(users, key, "shard").mapInArrow(lambda batches: kernel(batches, broadcast.value), schema)
+        broadcast, tasks = self._broadcast, parallelism(users.sparkSession)
+        # Spark would skip a plain repartition of rows already grouped by the key, and merge those into few tasks.
+        dealt = users.repartitionById(tasks, F.pmod(F.hash(key), F.lit(tasks)))
+        return dealt.mapInArrow(lambda batches: kernel(batches, broadcast.value), schema)
 
     def _apply_to_shards(self, users: DataFrame, kernel: Kernel, schema: str, key: str) -> DataFrame:
         prepare, blocks = self._prepare, self._blocks

@@ -1,6 +1,7 @@
 """All eleven metrics of a model, or of any predictions and lists, in one row."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from matinee.evaluation.prediction_metrics import (
     PREDICTION_METRICS,
     MetricSettings,
     error_metrics,
+    ideal_rankings,
     ranking_metrics,
     rmse,
 )
 from matinee.models.base import Recommender, wanting
 from matinee.models.router import Router, requests_of
 from matinee.operators.catalog import Catalog
-from matinee.operators.ratings import PAIR, RatingSet
+from matinee.operators.ratings import PAIR, RatingSet, of_users
 from matinee.session import concurrently
 from matinee.sources.scratch import collected, materialize, stored_property
 from matinee.validation import require_choice, require_columns
@@ -34,6 +36,13 @@ def predict_holdout(model: Recommender, train: RatingSet, holdout: DataFrame) ->
     return model.predict(pairs.where(F.lit(train.size > 0)))
 
 
+class PreparedHoldout(NamedTuple):
+    """The stored holdout ``rows`` of known users, and those ``users`` with their ideal rankings."""
+
+    rows: DataFrame
+    users: DataFrame
+
+
 class Evaluator:
     """Measures models against the training ratings and the catalogue that they were fitted on."""
 
@@ -47,14 +56,24 @@ class Evaluator:
         """The genre vectors by which lists are compared."""
         return GenreSpace(self.catalog)
 
-    def evaluate(self, model: Recommender, holdout: DataFrame) -> DataFrame:
+    def prepare(self, holdout: DataFrame, usable: Callable[[DataFrame], DataFrame]) -> PreparedHoldout:
+        """Do once what :meth:`evaluate` would for every model that learns from and predicts the ``usable`` ratings."""
+        rows = self._stored(of_users(holdout, usable(self.train.rows)))
+        ideals = ideal_rankings(usable(rows).withColumnRenamed("rating", "true_rating"), ["user_id"], self.settings)
+        users = wanting(rows, self.settings.list_size).join(ideals, "user_id", "left")
+        return PreparedHoldout(rows, materialize(users, "holdout-users"))
+
+    def evaluate(self, model: Recommender, holdout: DataFrame | PreparedHoldout) -> DataFrame:
         """Measure each ``variant`` of a model alone, on the ``list_users`` of the holdout whom it knows.
 
         The result is computed at once and needs no scratch table.
         """
-        holdout = self._stored(self._of_known_users(model, holdout))
-        users = wanting(holdout, self.settings.list_size)
-        return self._evaluate(model, holdout, lambda: model.recommend(users), "count(*) AS list_users")
+        if isinstance(holdout, PreparedHoldout):
+            (rows, ideals), users = holdout, holdout.users.select("user_id", "top_n")
+        else:
+            rows, ideals = self._stored(self._of_known_users(model, holdout)), None
+            users = wanting(rows, self.settings.list_size)
+        return self._evaluate(model, rows, lambda: model.recommend(users), "count(*) AS list_users", ideals=ideals)
 
     def evaluate_routed(self, router: Router, holdout: DataFrame) -> DataFrame:
         """Measure a model as it is served, with fallback and injection, on all holdout users.
@@ -94,12 +113,14 @@ class Evaluator:
         )
         return combine_metrics(names, of_predictions, of_lists)
 
-    def measure_predictions(self, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def measure_predictions(
+        self, predictions: DataFrame, keys: Sequence[str], ideals: DataFrame | None = None
+    ) -> DataFrame:
         """Store the prediction metrics per key, and ``mean_rmse``, the error of always guessing the mean."""
         columns = [*keys, *PAIR, "true_rating", "predicted_rating", "predicted_score"]
         predictions = materialize(predictions.select(columns), "predictions")
         errors = error_metrics(predictions, keys, rmse(F.lit(self.train.mean)).alias("mean_rmse"))
-        rankings = self._rankings(predictions, keys)
+        rankings = self._rankings(predictions, keys, ideals)
         return _computed(errors.join(rankings, list(keys)), keys)
 
     def measure_lists(self, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,7 +136,12 @@ class Evaluator:
         return concurrently(self.train.spark, lambda: materialize(rows, "measured"), lambda: self.genre_space)[0]
 
     def _evaluate(
-        self, model: Recommender, holdout: DataFrame, make_lists: Callable[[], DataFrame], *list_counts: str
+        self,
+        model: Recommender,
+        holdout: DataFrame,
+        make_lists: Callable[[], DataFrame],
+        *list_counts: str,
+        ideals: DataFrame | None = None,
     ) -> DataFrame:
         """Measure predictions and lists side by side; ``list_counts`` are SQL aggregates over the lists."""
 
@@ -127,15 +153,16 @@ class Evaluator:
         (of_lists, counts), of_predictions = concurrently(
             self.train.spark,
             measure_lists,
-            lambda: self.measure_predictions(predict_holdout(model, self.train, holdout), _VARIANT),
+            lambda: self.measure_predictions(predict_holdout(model, self.train, holdout), _VARIANT, ideals),
         )
         counts = {name: F.lit(count).cast("bigint") for name, count in counts.asDict().items()}
         return combine_metrics(self._variants(model).withColumns(counts), of_predictions, of_lists)
 
-    def _rankings(self, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _rankings(self, predictions: DataFrame, keys: Sequence[str], ideals: DataFrame | None = None) -> DataFrame:
         """The variants of one model predict the same pairs, so they share each user's ideal ranking."""
-        truths = predictions.where("variant = 0") if list(keys) == _VARIANT else None
-        return ranking_metrics(predictions, keys, self.settings, truths)
+        if ideals is None and list(keys) == _VARIANT:
+            ideals = ideal_rankings(predictions.where("variant = 0"), ["user_id"], self.settings)
+        return ranking_metrics(predictions, keys, self.settings, ideals)
 
     def _of_known_users(self, model: Recommender, holdout: DataFrame) -> DataFrame:
         return holdout.join(model.known_users(), "user_id", "left_semi")

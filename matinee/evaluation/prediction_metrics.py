@@ -59,29 +59,24 @@ def ranking_metrics(
     predictions: DataFrame,
     keys: Sequence[str],
     settings: MetricSettings = MetricSettings(),
-    truths: DataFrame | None = None,
+    ideals: DataFrame | None = None,
 ) -> DataFrame:
     """``user_count`` and the means over users of precision, recall and NDCG of their K best-scored rows.
 
     Precision divides by K even for users with fewer rows; a user without relevant rows scores 0. If all
-    keys predict the same ``truths`` (``user_id, true_rating``), passing them finds each ideal only once.
+    keys predict the same pairs, pass each user's :func:`ideal_rankings`, which are then found only once.
 
     A user's rows are only ever counted or cut to the first K, and both happen ahead of the shuffle, so a
     user with very many rows slows down no task.
     """
     require_columns(predictions.columns, [*PAIR, "true_rating", "predicted_score"], "the predictions")
-    k, truth = settings.list_size, F.col("true_rating")
-    relevant, grade = truth >= settings.relevance_threshold, truth - settings.relevance_threshold + 1
-    gain = F.sum((F.pow(2.0, F.greatest(grade, F.lit(0.0))) - 1) / F.log2(F.col("place") + 1))
-
-    user = [*keys, "user_id"]
-    ranked = top_per_group(predictions, user, [F.desc("predicted_score"), "movie_id", truth.desc()], k, "place")
-    achieved = ranked.groupBy(user).agg(F.count_if(relevant).alias("hits"), gain.alias("gain"))
-    truths, owner = (predictions, user) if truths is None else (truths, ["user_id"])
-    ideal = top_per_group(truths.where(grade > 0), owner, [truth.desc()], k, "place")
+    k, user = settings.list_size, [*keys, "user_id"]
+    order = [F.desc("predicted_score"), "movie_id", F.desc("true_rating")]
+    ranked = top_per_group(predictions, user, order, k, "place")
+    achieved = ranked.groupBy(user).agg(F.count_if(_is_relevant(settings)).alias("hits"), _gain(settings).alias("gain"))
+    ideals, owner = (ideal_rankings(predictions, user, settings), user) if ideals is None else (ideals, "user_id")
     return (
-        achieved.join(ideal.groupBy(owner).agg(gain.alias("ideal")), owner, "left")
-        .join(truths.where(relevant).groupBy(owner).count(), owner, "left")
+        achieved.join(ideals, owner, "left")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("user_count"),
@@ -90,3 +85,23 @@ def ranking_metrics(
             steady_mean(F.least(ratio(F.col("gain"), F.col("ideal")), F.lit(1.0))).alias("ndcg_at_k"),
         )
     )
+
+
+def ideal_rankings(truths: DataFrame, owner: Sequence[str], settings: MetricSettings) -> DataFrame:
+    """Per owner whose ``true_rating`` values gain anything: the ``ideal`` gain, and the ``count`` of relevant ones."""
+    gaining = truths.where(_grade(settings) > 0)
+    best = top_per_group(gaining, owner, [F.desc("true_rating")], settings.list_size, "place")
+    relevant = truths.where(_is_relevant(settings)).groupBy(*owner).count()
+    return best.groupBy(*owner).agg(_gain(settings).alias("ideal")).join(relevant, list(owner), "left")
+
+
+def _is_relevant(settings: MetricSettings) -> Column:
+    return F.col("true_rating") >= settings.relevance_threshold
+
+
+def _grade(settings: MetricSettings) -> Column:
+    return F.col("true_rating") - settings.relevance_threshold + 1
+
+
+def _gain(settings: MetricSettings) -> Column:
+    return F.sum((F.pow(2.0, F.greatest(_grade(settings), F.lit(0.0))) - 1) / F.log2(F.col("place") + 1))

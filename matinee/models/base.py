@@ -21,6 +21,11 @@ class Recommender(ABC):
     variants: Sequence[Any]
     fallback_strategy: str
 
+    @staticmethod
+    def groundwork(*arguments: Any) -> dict[str, Any]:
+        """Given the arguments of one fit, store what separate fits of its variants share, as their keywords."""
+        return {}
+
     @abstractmethod
     def known_users(self) -> DataFrame:
         """The ``user_id`` of every user for whom the model can make a list."""

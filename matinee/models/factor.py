@@ -14,7 +14,7 @@ from matinee.models.base import Recommender
 from matinee.models.cold_start import COVERAGE
 from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
-from matinee.models.training import UserBlock, fit_blocks
+from matinee.models.training import TrainingSet, UserBlock, fit_blocks
 from matinee.operators.ratings import RatingSet
 from matinee.validation import require_at_least, require_positive
 
@@ -58,12 +58,11 @@ class FactorModel(Recommender):
         ratings: RatingSet,
         variants: Sequence[FactorSettings] = (FactorSettings(),),
         scale: RatingScale = PREDICTED_RATINGS,
+        training: TrainingSet | None = None,
     ) -> None:
         self.ratings = ratings
         self.variants = tuple(variants)
-        layout = BlockLayout.of(ratings, _RATINGS_PER_BLOCK)
-        rows = ratings.rows.select("user_id", "movie_id", (F.col("rating") - ratings.mean).alias("centered"))
-        fit = fit_blocks(_FactorBlock, layout.assign(rows), layout, ratings.movie_count, self.variants)
+        fit = fit_blocks(training or _training_set(ratings), self.variants)
         self._space = LatentSpace(
             users=fit.users,
             movies=fit.shared.withColumnRenamed("key", "movie_id"),
@@ -75,6 +74,10 @@ class FactorModel(Recommender):
             scale=scale,
         )
 
+    @staticmethod
+    def groundwork(ratings: RatingSet, variants: Sequence[FactorSettings]) -> dict[str, TrainingSet]:
+        return {"training": _training_set(ratings).stored()}
+
     def parameters(self) -> DataFrame:
         """``variant, kind, id, rating_count, global_mean, bias, factors`` of every 'user' and 'movie'."""
         shared = [F.lit(self.ratings.mean).alias("global_mean"), "bias", F.col("factors").cast("array<double>")]
@@ -98,6 +101,12 @@ class FactorModel(Recommender):
         return self._space.recommend(users, tolerance)
 
 
+def _training_set(ratings: RatingSet) -> TrainingSet:
+    layout = BlockLayout.of(ratings, _RATINGS_PER_BLOCK)
+    rows = ratings.rows.select("user_id", "movie_id", (F.col("rating") - ratings.mean).alias("centered"))
+    return TrainingSet(_FactorBlock, layout.assign(rows), layout, ratings.movie_count)
+
+
 class _FactorBlock(UserBlock):
     """An epoch moves every user and then every movie down the gradient of the regularised squared error."""
 

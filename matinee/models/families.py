@@ -5,18 +5,18 @@ from dataclasses import dataclass
 from itertools import product
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from matinee.models.base import Recommender
 from matinee.models.cold_start import ColdStartRanker
 from matinee.models.factor import FactorModel, FactorSettings
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
-from matinee.models.knn import KnnModel, KnnSettings, measures_of
+from matinee.models.knn import KnnModel, KnnSettings
 from matinee.models.router import Router, RoutingSettings
 from matinee.operators.catalog import Catalog
 from matinee.operators.ratings import RatingSet
-from matinee.operators.similarity import item_similarity
 from matinee.session import concurrently
-from matinee.sources.scratch import materialize
 from matinee.validation import require_choice
 
 
@@ -41,11 +41,14 @@ class Family:
         inputs = (ratings, catalog) if self.needs_catalog else (ratings,)
         return self.model(*inputs, variants, **groundwork)
 
-    def groundwork(self, ratings: RatingSet, variants: Sequence[Any]) -> dict[str, Any]:
+    def groundwork(self, ratings: RatingSet, catalog: Catalog, variants: Sequence[Any]) -> dict[str, Any]:
         """Store what separate fits of these settings have in common, as arguments for :meth:`fit`."""
-        if self.model is not KnnModel:
-            return {}
-        return {"pairs": materialize(item_similarity(ratings, measures_of(variants)), "movie-pairs")}
+        inputs = (ratings, catalog) if self.needs_catalog else (ratings,)
+        return self.model.groundwork(*inputs, variants)
+
+    def usable(self, catalog: Catalog, ratings: DataFrame) -> DataFrame:
+        """The ratings whose movies the family can learn from and predict."""
+        return catalog.restrict(ratings) if self.needs_catalog else ratings
 
     def work_order(self, trial: Any) -> list[int]:
         """A sort key that brings together the trials of the grid that share their work."""

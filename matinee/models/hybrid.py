@@ -19,7 +19,7 @@ from matinee.models.hybrid_block import HybridBlock, HybridSettings
 from matinee.models.latent import LatentSpace
 from matinee.models.layout import BlockLayout
 from matinee.models.negatives import Profiles, with_fetched_rows
-from matinee.models.training import fit_blocks
+from matinee.models.training import TrainingSet, fit_blocks
 from matinee.operators.catalog import Catalog, require_rated_movie
 from matinee.operators.ratings import RatingSet
 from matinee.operators.skew import lookup_join
@@ -41,30 +41,15 @@ class HybridModel(Recommender):
         catalog: Catalog,
         variants: Sequence[HybridSettings] = (HybridSettings(),),
         scale: RatingScale = PREDICTED_RATINGS,
+        training: TrainingSet | None = None,
     ) -> None:
         self.variants = tuple(variants)
-        self._ratings, self._catalog, self._scale = ratings, catalog, scale
-        self._features = catalog.features.select("movie_id", "feature", F.xxhash64("feature").alias("key"), "weight")
-        movies = materialize(_with_profiles(catalog.ids(), self._features), "movie-profiles")
-        profiles = movies.groupBy("profile", "terms").agg(F.count("*").alias("movies"))
-        profiles = profiles.select("profile", "movies", F.inline_outer("terms"))
-        extent = profiles.selectExpr("count(*)", "count(DISTINCT key)", "max(octet_length(feature)) DIV 8")
-        (profile_rows, feature_count, name_words), _ = concurrently(
-            ratings.spark, extent.first, lambda: require_rated_movie(ratings.movies, catalog)
-        )
-        if feature_count == 0:
-            raise DataCheckError("the movies have no genre or year feature")
-
-        spark, offsets = ratings.spark, np.unique(np.concatenate([own.all_draw_offsets() for own in self.variants]))
-        is_small = fits_broadcast(spark, profile_rows, name_words)
-        # A block that fetches its profiles is kept so small that all its draws together stay within the limit.
-        per_block = _RATINGS_PER_BLOCK if is_small else math.ceil(group_limit(spark) / (len(offsets) + 1))
-        layout = BlockLayout.of(ratings, min(per_block, _RATINGS_PER_BLOCK))
-        movies = movies.drop("terms")
-        examples = layout.assign(lookup_join(ratings.rows, movies, "movie_id", ["user_id"], catalog.size))
-        rows = with_fetched_rows(examples, movies, None if is_small else profiles, layout, offsets, catalog.size)
-        everything = spark.sparkContext.broadcast(tuple(Profiles.of_all(profiles.toArrow()))) if is_small else None
-        self._fit = fit_blocks(HybridBlock, rows, layout, feature_count, self.variants, (everything, catalog.size))
+        self._ratings, self._catalog, self._scale, self._features = ratings, catalog, scale, _keyed_features(catalog)
+        self._fit = fit_blocks(training or _training_set(ratings, catalog, self.variants), self.variants)
+
+    @staticmethod
+    def groundwork(ratings: RatingSet, catalog: Catalog, variants: Sequence[HybridSettings]) -> dict[str, TrainingSet]:
+        return {"training": _training_set(ratings, catalog, variants).stored()}
 
     @stored_property
     def _space(self) -> LatentSpace:
@@ -132,6 +117,34 @@ class HybridModel(Recommender):
         )
 
 
+def _training_set(ratings: RatingSet, catalog: Catalog, variants: Sequence[HybridSettings]) -> TrainingSet:
+    """The ratings of catalogue movies, with all that is needed to judge the negatives that the variants draw."""
+    spark, movies = ratings.spark, materialize(_with_profiles(catalog.ids(), _keyed_features(catalog)), "profiles")
+    profiles = movies.groupBy("profile", "terms").agg(F.count("*").alias("movies"))
+    profiles = profiles.select("profile", "movies", F.inline_outer("terms"))
+    extent = profiles.selectExpr("count(*)", "count(DISTINCT key)", "max(octet_length(feature)) DIV 8")
+    (profile_rows, feature_count, name_words), _ = concurrently(
+        spark, extent.first, lambda: require_rated_movie(ratings.movies, catalog)
+    )
+    if feature_count == 0:
+        raise DataCheckError("the movies have no genre or year feature")
+
+    offsets = np.unique(np.concatenate([variant.all_draw_offsets() for variant in variants]))
+    is_small = fits_broadcast(spark, profile_rows, name_words)
+    # A block that fetches its profiles is kept so small that all its draws together stay within the limit.
+    per_block = _RATINGS_PER_BLOCK if is_small else math.ceil(group_limit(spark) / (len(offsets) + 1))
+    layout = BlockLayout.of(ratings, min(per_block, _RATINGS_PER_BLOCK))
+    movies = movies.drop("terms")
+    examples = layout.assign(lookup_join(ratings.rows, movies, "movie_id", ["user_id"], catalog.size))
+    rows = with_fetched_rows(examples, movies, None if is_small else profiles, layout, offsets, catalog.size)
+    everything = spark.sparkContext.broadcast(tuple(Profiles.of_all(profiles.toArrow()))) if is_small else None
+    return TrainingSet(HybridBlock, rows, layout, feature_count, (everything, catalog.size))
+
+
+def _keyed_features(catalog: Catalog) -> DataFrame:
+    return catalog.features.select("movie_id", "feature", F.xxhash64("feature").alias("key"), "weight")
+
+
 def _with_profiles(movies: DataFrame, features: DataFrame) -> DataFrame:
     """Each movie with its features as sorted ``terms``, and their hash, the ``profile``."""
     terms = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "feature", "weight")))

@@ -92,6 +92,10 @@ class KnnModel(Recommender):
         prepare = partial(shard_weights, measures=measures, most_bytes=broadcast_limit(spark), with_closest=near_best)
         self._shards = MovieShards(self._map.pairs if self._map else table, count, prepare, ratings.size)
 
+    @staticmethod
+    def groundwork(ratings: RatingSet, variants: Sequence[KnnSettings]) -> dict[str, DataFrame]:
+        return {"pairs": materialize(item_similarity(ratings, measures_of(variants)), "movie-pairs")}
+
     def known_users(self) -> DataFrame:
         return self.ratings.rows.select("user_id").distinct()
 
@@ -118,7 +122,8 @@ class KnnModel(Recommender):
         users = users.select("user_id", "top_n")
         if self._map:
             return self._lists_by_waves(users).drop("top_n")
-        return self._shards.lists(self._histories(users).join(users, "user_id"), self._scorer.rank_candidates, _ORDER)
+        histories = self.ratings.rows.join(users, "user_id").groupBy(users.columns).agg(_rated())
+        return self._shards.lists(_as_arrays(histories), self._scorer.rank_candidates, _ORDER)
 
     def _histories(self, users: DataFrame) -> DataFrame:
         """Per user and shard the ratings that matter there, in movie order; never more than the shard has pairs."""

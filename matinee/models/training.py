@@ -12,7 +12,7 @@ ratings are shuffled once and only sums move after that.
 import copy
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, ClassVar, NamedTuple
@@ -118,27 +118,47 @@ class _Pass(NamedTuple):
     ends_round: range | None
 
 
-def fit_blocks(
-    block_type: type[UserBlock],
-    rows: DataFrame,
-    layout: BlockLayout,
-    key_count: int,
-    variants: Sequence[Any],
-    common: Any = None,
-) -> Parameters:
-    """Fit every variant on ``rows``, which ``layout`` has assigned to blocks.
+class TrainingSet(NamedTuple):
+    """What a fit learns from.
 
-    Settings need ``epochs``. ``key_count`` bounds the number of shared parameters. Variants that differ only in
-    their epochs are snapshots of one run. ``common``, such as a broadcast, goes to :meth:`UserBlock.prepare`.
+    Attributes:
+        rows: The input rows, which ``layout`` has assigned to blocks; once :meth:`stored`, one row per block.
+        key_count: A bound on the number of shared parameters.
+        common: Goes to :meth:`UserBlock.prepare`; a broadcast, for example.
     """
+
+    block_type: type[UserBlock]
+    rows: DataFrame
+    layout: BlockLayout
+    key_count: int
+    common: Any = None
+    is_stored: bool = False
+
+    def stored(self) -> "TrainingSet":
+        """The same with its blocks built and checkpointed, so that any number of fits shuffle the ratings once."""
+        block_type = self.block_type
+        blocks = self.per_block(lambda rows: [_ratings_row(block_type, rows)])
+        return self._replace(rows=checkpoint(blocks), is_stored=True)
+
+    def per_block(self, work: Callable[[pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
+        """The state rows that ``work`` makes of each block's input rows."""
+        partitions = min(self.layout.blocks, _PARTITIONS_PER_CORE * parallelism(self.rows.sparkSession))
+        by_block = self.rows.repartitionById(partitions, "block").groupBy("block")
+        return by_block.applyInArrow(lambda rows: pa.Table.from_batches(work(rows)), _STATE_SCHEMA)
+
+
+def fit_blocks(training: TrainingSet, variants: Sequence[Any]) -> Parameters:
+    """Fit every variant. Settings need ``epochs``; those that differ in nothing else are snapshots of one run."""
+    block_type, rows, layout, key_count, common, is_stored = training
     spark = rows.sparkSession
     runs, snapshots = _plan_runs(variants, block_type.epochs_per_round)
     passes = _plan_passes(max(run.epochs for run in runs), block_type.epochs_per_round, layout.split_users > 0)
     tasks = _Tasks(block_type, runs, passes, common)
     bytes_per_key = sum(8 + block_type.sum_bytes(run) for run in runs)
-    partitions = min(layout.blocks, _PARTITIONS_PER_CORE * parallelism(spark))
-    by_block = rows.repartitionById(partitions, "block").groupBy("block")
-    state = by_block.applyInArrow(lambda block: tasks.start(block), _STATE_SCHEMA)
+    if is_stored:
+        state = rows.mapInArrow(lambda blocks: tasks.start(blocks), _STATE_SCHEMA)
+    else:
+        state = training.per_block(lambda block: tasks.start([_ratings_row(block_type, block)]))
 
     results, previous = [], None
     try:
@@ -217,16 +237,14 @@ class _Tasks:
     passes: Sequence[_Pass]
     common: Any
 
-    def start(self, rows: pa.Table) -> pa.Table:
-        number, ratings = rows["block"][0].as_py(), self.block_type(rows)
-        ratings.is_split = np.isin(ratings.user_ids, rows["user_id"].filter(rows["is_split"]))
-        started = [_state_row(_RATINGS_ROW, number, _NO_REPORT, pickle.dumps(vars(ratings)))]
-        ratings.prepare(self.common)
-        for run, settings in enumerate(self.runs):
-            block = copy.copy(ratings)
-            block.start(settings)
-            started.append(self._work(run, number, block, self.passes[0]))
-        return pa.Table.from_batches(started)
+    def start(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, state in (row for batch in blocks for row in zip(batch["block"].to_pylist(), batch["state"])):
+            ratings = self._load(state.as_buffer())
+            yield _state_row(_RATINGS_ROW, number, _NO_REPORT, state.as_py())
+            for run, settings in enumerate(self.runs):
+                block = copy.copy(ratings)
+                block.start(settings)
+                yield self._work(run, number, block, self.passes[0])
 
     def resume(self, rows: Iterator[BlockRow], index: int) -> Iterator[pa.RecordBatch]:
         ended = self.passes[index - 1].ends_round
@@ -285,6 +303,12 @@ class _Tasks:
         return ratings
 
 
+def _ratings_row(block_type: type[UserBlock], rows: pa.Table) -> pa.RecordBatch:
+    ratings = block_type(rows)
+    ratings.is_split = np.isin(ratings.user_ids, rows["user_id"].filter(rows["is_split"]))
+    return _state_row(_RATINGS_ROW, rows["block"][0].as_py(), _NO_REPORT, pickle.dumps(vars(ratings)))
+
+
 def _state_row(run: int, number: int, sums: tuple[np.ndarray, np.ndarray], state: bytes) -> pa.RecordBatch:
     return report(run, number, *sums).append_column("state", pa.array([state]))
 

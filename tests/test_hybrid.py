@@ -130,9 +130,10 @@ def test_beyond_the_broadcast_limit_a_block_gets_only_the_profiles_that_it_draws
     train, catalog, variants = RatingSet.of(ratings), Catalog(movies), [HybridSettings(2, 2, 0.05, "bpr")]
     by_broadcast, fetched = sorted(HybridModel(train, catalog, variants).parameters().collect()), []
 
-    def counting(block_type, rows, *others):
-        fetched.extend(rows.where("user_id IS NULL").groupBy("block").agg(F.count_distinct("profile")).collect())
-        return fit_blocks(block_type, rows, *others)
+    def counting(training, *others):
+        per_block = training.rows.where("user_id IS NULL").groupBy("block")
+        fetched.extend(per_block.agg(F.count_distinct("profile")).collect())
+        return fit_blocks(training, *others)
 
     monkeypatch.setattr(hybrid, "fit_blocks", counting)
     with configured(spark, {BROADCAST_BYTES_KEY: 100_000, GROUP_ROWS_KEY: 300}):

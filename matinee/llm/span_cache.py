@@ -5,49 +5,69 @@ from collections.abc import Callable
 import numpy as np
 
 from matinee.functions.arrays import bounds, ranges
+from matinee.llm.words import Spans
 
 _SLOT_BITS = 22
 _POOL_BYTES = 32 * 2**20
-_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
+_ENTRY = np.dtype([("size", np.int32), ("first_cell", np.int32), ("start", np.int32), ("length", np.int32)])
 
 
 class SpanCache:
-    """Maps the 64-bit hash of a piece of text to a run of numbers, in about 100 MB.
+    """Maps a piece of text to a run of numbers, in about 130 MB.
 
-    Each hash has one slot, which a later hash may take over. The runs lie end to end in a pool, and the
-    cache starts afresh when that is full. Look-ups cost a fraction of those in a large ``dict``.
+    A hash gives each piece one slot, which a later piece may take over, and a hit rests on comparing the bytes.
+    Pieces and runs lie end to end in two pools, and the cache starts afresh when one is full. Look-ups cost a
+    fraction of those in a large ``dict``.
     """
 
     def __init__(self, dtype: np.dtype | str) -> None:
         self._entries = np.zeros(2**_SLOT_BITS, _ENTRY)
-        self._pool = np.empty(_POOL_BYTES // np.dtype(dtype).itemsize, dtype)
-        self._used = 0
+        self._pieces, self._runs = _Pool(np.uint64), _Pool(dtype)
 
-    def runs(
-        self, hashes: np.ndarray, compute: Callable[[np.ndarray], list[bytes]]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, pieces: Spans, compute: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The runs of all pieces end to end, and their lengths.
 
         ``compute`` gets the places of the pieces that are new, each once, and returns their runs as bytes.
         """
-        if self._used * self._pool.itemsize > 0.9 * _POOL_BYTES:
-            self._entries["hash"], self._used = 0, 0
-        slots = (hashes >> (64 - _SLOT_BITS)).astype(np.int64)
+        if self._pieces.is_full or self._runs.is_full:
+            self._entries["size"] = self._pieces.used = self._runs.used = 0
+        slots = (pieces.hashes() >> (64 - _SLOT_BITS)).astype(np.int64)
         found = self._entries.take(slots)
-        missing = np.flatnonzero(found["hash"] != hashes)
-        distinct, first, again = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        added = self._store(distinct, compute(missing[first]))
-        self._entries[slots[missing[first]]] = added
-        found[missing] = added[again]
+        missing = np.flatnonzero(self._differ(found, pieces))
+        while len(missing):
+            claimed, first, again = np.unique(slots[missing], return_index=True, return_inverse=True)
+            self._entries[claimed] = added = self._store(pieces.take(missing[first]), compute(missing[first]))
+            found[missing] = added[again]
+            missing = missing[self._differ(added[again], pieces.take(missing))]
         lengths = found["length"].astype(np.int64)
-        return self._pool.take(ranges(found["start"], lengths)), lengths
-
-    def _store(self, hashes: np.ndarray, runs: list[bytes]) -> np.ndarray:
-        numbers, added = np.frombuffer(b"".join(runs), self._pool.dtype), np.empty(len(runs), _ENTRY)
-        added["hash"], added["length"] = hashes, np.fromiter(map(len, runs), np.int64) // self._pool.itemsize
-        added["start"] = self._used + bounds(added["length"])[:-1]
-        start, self._used = self._used, self._used + len(numbers)
-        if self._used > len(self._pool):
-            self._pool = np.resize(self._pool, self._used)
-        self._pool[start : self._used] = numbers
+        return self._runs.numbers.take(ranges(found["start"], lengths)), lengths
+
+    def _differ(self, entries: np.ndarray, pieces: Spans) -> np.ndarray:
+        stored = self._pieces.numbers.take(entries["first_cell"].take(pieces.owners) + pieces.places, mode="clip")
+        differ = entries["size"] != pieces.sizes
+        differ[pieces.owners[stored != pieces.cells]] = True
+        return differ
+
+    def _store(self, pieces: Spans, runs: list[bytes]) -> np.ndarray:
+        added, numbers = np.empty(len(runs), _ENTRY), np.frombuffer(b"".join(runs), self._runs.numbers.dtype)
+        added["size"], added["length"] = pieces.sizes, np.fromiter(map(len, runs), np.int64) // numbers.itemsize
+        added["first_cell"] = self._pieces.append(pieces.cells) + pieces.first_cells
+        added["start"] = self._runs.append(numbers) + bounds(added["length"])[:-1]
         return added
+
+
+class _Pool:
+    def __init__(self, dtype: np.dtype | str) -> None:
+        self.numbers, self.used = np.zeros(_POOL_BYTES // np.dtype(dtype).itemsize, dtype), 0
+
+    @property
+    def is_full(self) -> bool:
+        return self.used * self.numbers.itemsize > 0.9 * _POOL_BYTES
+
+    def append(self, numbers: np.ndarray) -> int:
+        """Add numbers, growing if need be, and tell where they start."""
+        start, self.used = self.used, self.used + len(numbers)
+        if self.used > len(self.numbers):
+            self.numbers = np.resize(self.numbers, self.used)
+        self.numbers[start : self.used] = numbers
+        return start

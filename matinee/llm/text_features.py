@@ -52,7 +52,7 @@ def measure(texts: list[bytes]) -> np.ndarray:
 
     n_words, n_bytes = np.maximum(words.counts, 1), np.maximum(total(words.lengths), 1)
     is_symbol = _among(words.data, _SYMBOLS)
-    hashes, owner = words.hashes(), owners(words.counts)
+    hashes, owner = words.hashes, owners(words.counts)
     doubled = np.zeros(len(hashes), bool)
     doubled[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     raw = {

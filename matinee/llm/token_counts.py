@@ -21,7 +21,7 @@ from matinee.functions.arrays import bounds
 from matinee.llm.documents import texts
 from matinee.llm.span_cache import SpanCache
 from matinee.llm.tasks import Memo, as_bytes, per_worker, small_batches
-from matinee.llm.words import span_hashes
+from matinee.llm.words import Spans
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
@@ -35,7 +35,8 @@ def prefix_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_tokens`` and ``steps`` for every input row, repeated rows and null
     ids included. ``steps`` has one signed byte per code point: by how much that character changes the
     count. :func:`tokens_in_prefix` and :func:`longest_prefix_within` read it. A null or empty text has no
-    tokens, and texts of any length are counted whole. Nothing is shuffled.
+    tokens, and texts of any length are counted whole. Other columns are ignored, an empty table gives no rows,
+    and nothing is shuffled.
 
     The model must keep text unnormalised, fall back to bytes and not merge across words or lines.
     """
@@ -126,7 +127,7 @@ class PrefixCounter:
             spans = zip(edges[new].tolist(), edges[new + 1].tolist())
             return [self._solve(joined[start:end].decode(errors="replace")) for start, end in spans]
 
-        steps, lengths = self._segment_steps.runs(span_hashes(data, edges[:-1], np.diff(edges)), solve_new)
+        steps, lengths = self._segment_steps.runs(Spans(data, edges[:-1], np.diff(edges)), solve_new)
         firsts = bounds(lengths)[np.searchsorted(edges, bounds(list(map(len, spaced)))[:-1])]
         # The space that the model puts before a text counts towards its first character.
         steps[firsts + 1] += steps[firsts]

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from matinee.functions.arrays import bounds, ranges
 from matinee.llm.span_cache import SpanCache
 from matinee.llm.token_ids import ID_TYPE, packed
-from matinee.llm.words import Words, span_hashes
+from matinee.llm.words import Spans, Words
 
 # From UTF-8 texts to their ids end to end, and the number of ids of each text.
 Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -84,7 +84,7 @@ class _WordEncoder:
         def encode_new(new: np.ndarray) -> list[bytes]:
             return list(map(encode, starts[new].tolist(), ends[new].tolist(), kinds[starts[new]].tolist()))
 
-        ids, lengths = self._cache.runs(span_hashes(data, starts, ends - starts), encode_new)
+        ids, lengths = self._cache.runs(Spans(data, starts, ends - starts), encode_new)
         return ids, np.diff(bounds(lengths)[np.searchsorted(starts, words.text_starts)], append=len(ids))
 
     def _prepared(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

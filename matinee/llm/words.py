@@ -1,8 +1,10 @@
 """The words of a batch of texts as numpy arrays, and hashes of word sequences."""
 
+from functools import cached_property
+
 import numpy as np
 
-from matinee.functions.arrays import GOLDEN_GAMMA, bounds, mixed, ranges
+from matinee.functions.arrays import GOLDEN_GAMMA, bounds, mixed, owners, ranges
 
 _CELL_BYTES = 8
 
@@ -23,9 +25,10 @@ class Words:
         self.text_starts = text_bounds[:-1]
         self.counts = np.diff(np.searchsorted(self.starts, text_bounds))
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return span_hashes(self.data, self.starts, self.lengths)
+        return Spans(self.data, self.starts, self.lengths).hashes()
 
     def gram_hashes(self, width: int, per_text: np.ndarray) -> np.ndarray:
         """Hashes of the first ``per_text`` sequences of ``width`` words of each text, end to end.
@@ -34,7 +37,7 @@ class Words:
         """
         padded_bounds = bounds(self.counts + width)
         padded = np.zeros(padded_bounds[-1] + width, np.uint64)
-        padded[ranges(padded_bounds[:-1], self.counts)] = self.hashes()
+        padded[ranges(padded_bounds[:-1], self.counts)] = self.hashes
         grams = padded[:-width].copy()
         for shift in range(1, width):
             grams *= GOLDEN_GAMMA
@@ -46,14 +49,27 @@ class Words:
         return np.maximum(self.counts - width + 1, 0)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span, read eight bytes at a time; ``data`` must go on for eight more."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    cells = (lengths + _CELL_BYTES - 1) // _CELL_BYTES
-    skipped = ranges(0, cells) * _CELL_BYTES
-    remaining = (np.repeat(lengths, cells) - skipped).astype(np.uint64)
-    at_every_byte = np.ndarray(len(data) - _CELL_BYTES + 1, "<u8", data, strides=1)
-    foreign_bits = 8 * (_CELL_BYTES - np.minimum(remaining, _CELL_BYTES))
-    content = at_every_byte[np.repeat(starts, cells) + skipped] << foreign_bits
-    return np.add.reduceat(mixed(mixed(content) + remaining * GOLDEN_GAMMA), bounds(cells)[:-1])
+class Spans:
+    """Non-empty spans of bytes, read in ``cells`` of eight; ``data`` must go on for eight bytes after them.
+
+    ``owners`` tells each cell's span, ``places`` its number within that, and ``first_cells`` where spans start.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        self._data, self._starts, self.sizes = data, starts, sizes
+        n_cells = (sizes + _CELL_BYTES - 1) // _CELL_BYTES
+        self.owners, self.first_cells = owners(n_cells), bounds(n_cells)[:-1]
+        self.places = np.arange(len(self.owners)) - self.first_cells.take(self.owners)
+        skipped = self.places * _CELL_BYTES
+        self._remaining = (sizes.take(self.owners) - skipped).astype(np.uint64)
+        at_every_byte = np.ndarray(len(data) - _CELL_BYTES + 1, "<u8", data, strides=1)
+        foreign_bits = 8 * (_CELL_BYTES - np.minimum(self._remaining, _CELL_BYTES))
+        self.cells = at_every_byte[starts.take(self.owners) + skipped] << foreign_bits
+
+    def take(self, chosen: np.ndarray) -> "Spans":
+        """The spans with the given numbers."""
+        return Spans(self._data, self._starts[chosen], self.sizes[chosen])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each span."""
+        return np.add.reduceat(mixed(mixed(self.cells) + self._remaining * GOLDEN_GAMMA), self.first_cells)

@@ -12,13 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from matinee.functions.arrays import mixed
 from matinee.llm import queries, span_cache
 from matinee.llm.bin_plan import Bins, best_fit_decreasing, plan_bins, reduce_by_dominance
 from matinee.llm.packing import assemble_sequences, pack, token_pieces
 from matinee.llm.tasks import tokenizer_file
 from matinee.llm.token_ids import packed, unpacked
 from matinee.llm.word_encoder import text_encoder
+from matinee.llm.words import Spans, Words
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows
 
@@ -63,13 +63,18 @@ def test_encoding_equals_the_library(name):
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
-def test_a_crowded_cache_still_gives_every_piece_its_own_run(monkeypatch):
+@pytest.mark.parametrize("all_collide", [False, True])
+def test_a_crowded_cache_still_gives_every_piece_its_own_run(monkeypatch, all_collide):
     monkeypatch.setattr(span_cache, "_SLOT_BITS", 3)
-    monkeypatch.setattr(span_cache, "_POOL_BYTES", 64)
+    monkeypatch.setattr(span_cache, "_POOL_BYTES", 512)
+    if all_collide:
+        monkeypatch.setattr(Spans, "hashes", lambda spans: np.zeros(len(spans.sizes), np.uint64))
     cache, rng = span_cache.SpanCache(np.uint8), np.random.default_rng(0)
     for size in rng.integers(0, 40, 50):
-        keys = rng.integers(1, 30, size).astype(np.uint64)
-        runs, lengths = cache.runs(mixed(keys), lambda new: [bytes([key] * (key % 7)) for key in keys[new].tolist()])
+        keys = rng.integers(1, 30, size)
+        found = Words([b"\x00" * (key // 2) + b"ab"[key % 2 :] for key in keys.tolist()])
+        pieces = Spans(found.data, found.starts, found.lengths)
+        runs, lengths = cache.runs(pieces, lambda new: [bytes([key] * (key % 7)) for key in keys[new].tolist()])
         assert (runs.tolist(), lengths.tolist()) == (np.repeat(keys, lengths).tolist(), (keys % 7).tolist())
 
 

@@ -94,7 +94,7 @@ def test_equal_words_and_only_those_hash_alike():
     texts = [text or "" for text in ODD_TEXTS] + ["abcdefgh abcdefgh\x00 abcdefghabcdefgh abcdefgh \x00 \x00\x00"]
     found, expected = Words([text.encode() for text in texts]), [word for text in texts for word in words(text)]
     assert found.counts.tolist() == [len(words(text)) for text in texts]
-    assert len(set(zip(found.hashes(), expected))) == len(set(found.hashes())) == len(set(expected))
+    assert len(set(zip(found.hashes, expected))) == len(set(found.hashes)) == len(set(expected))
 
 
 def test_the_report_equals_its_statement(spark, supplied):

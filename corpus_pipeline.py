@@ -24,11 +24,12 @@ from matinee.sources.scratch import materialize, workspace
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the documents and labels in ``sf_dir``.
 
-    A null text is judged as the empty text, and repeated rows alike. Without good labels all rows stay.
+    A null text is judged as the empty text, a very long one whole, and repeated rows alike. Without good labels
+    all rows stay. Other columns are carried along whatever their names, and an empty table stays empty.
     """
     with workspace(spark, "quality-model"):
-        measured = measure_documents(read_table(spark, sf_dir, "documents"))
-        model = fit_quality_model(measured, trusted_documents(spark, sf_dir))
+        measured = measure_documents(read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+        model = fit_quality_model(measured)
     return model.keep_good(docs)
 
 

@@ -1,152 +1,164 @@
 """A quality classifier learnt from trusted good documents and the unlabelled corpus, with no bad examples.
 
-The corpus is a mixture of good text, with share ``prior``, and bad text. The loss on bad text can thus be
-estimated as the loss on the corpus less ``prior`` times that on the trusted documents. Training minimises
-this unbiased risk while keeping the estimate from going negative, which would be overfitting (Kiryo et al.,
-"Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017). The prior is estimated from the
-best-scoring bin (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
-
-No document is left out of training. Spark sums the corpus up in the cells of a fixed grid over the
-features, within which the model is linear, and the risk is taken over the cells' counts and means. At
-most 4 ** 9 cells are collected, whatever the size of the corpus.
+A text is judged in two views, by its form and by its wording, and scores as the worse of them. In one joint
+model a tidy form would make up for gibberish, of which a corpus may have no examples. Each view is a logistic
+model, piecewise linear in its features, that minimises the non-negative unbiased risk under an estimated class
+prior (:mod:`matinee.llm.unlabelled_risk`).
+
+The texts are read twice and never shuffled. The steps of training read a dozen numbers per document, sum
+loss, gradient and curvature over all of them, and collect only the sums.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import matrix, values
 from matinee.llm.documents import texts
-from matinee.llm.text_features import INTERVALS, KNOTS, text_features
-from matinee.sources.scratch import materialize
+from matinee.llm.tasks import tasks_like
+from matinee.llm.text_features import INTERVALS, KNOTS, VIEWS, text_features
+from matinee.llm.text_profile import trusted_profile
+from matinee.llm.unlabelled_risk import estimate_prior, loss_sums, minimise, ranking_branches, risk_branches, sigmoid
+from matinee.session import concurrently
+from matinee.sources.scratch import materialize, scratch_scope
+from matinee.validation import require_positive
 
 KEEP_FROM_SCORE = 0.3
+MOST_TRUSTED = 250_000
 
-_N_WEIGHTS = 1 + INTERVALS * len(KNOTS)
-_STEPS = 600
-_LEARNING_RATE = 0.15
-_LEAST_PENALTY, _PENALTY_PER_EXAMPLE = 1e-3, 0.2
+_LEAST_PENALTY, _PENALTY_PER_EXAMPLE, _INTERCEPT_PENALTY = 1e-3, 0.2, 1e-6
+_RANKING_TOLERANCE, _RISK_TOLERANCE = 1e-2, 1e-4
+_SCORE_BINS = 4096
+_EXAMPLES_PER_TASK = 40_000
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A logistic model that is piecewise linear in each feature, and the estimated share of good text."""
+class MeasuredCorpus(NamedTuple):
+    """The stored ``doc_id, is_trusted, features`` of all documents, and the profile that they were measured by."""
+
+    rows: DataFrame
+    profile: Broadcast
 
-    weights: tuple[float, ...]
+
+class ViewModel(NamedTuple):
+    """The weights of a view's :func:`basis`, and the share of the corpus that looks good in that view."""
+
+    weights: np.ndarray
     prior: float
 
-    def score(self, features: Column) -> Column:
-        """The chance, from 0 to 1, that a text with these features is good."""
-        weights = np.array(self.weights)
 
-        @F.arrow_udf("double")
-        def quality(column: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_basis(np.asarray(column.flatten()).reshape(-1, len(KNOTS))) @ weights))
+@dataclass(frozen=True)
+class QualityModel:
+    """A model for each of the views, and the profile of the trusted texts."""
+
+    views: Mapping[str, ViewModel]
+    profile: Broadcast
 
-        return quality(features)
+    def score(self, features: Column) -> Column:
+        """How likely, from 0 to 1, a text with these features is good."""
+        return _least_chance({view: model.weights for view, model in self.views.items()}, features)
 
     def keep_good(self, documents: DataFrame, from_score: float = KEEP_FROM_SCORE) -> DataFrame:
         """The rows, with all their columns, whose ``text`` scores ``from_score`` or more. Nothing is shuffled."""
-        return documents.where(self.score(text_features(F.col("text"))) >= from_score)
+        return documents.where(self.score(text_features(F.col("text"), self.profile)) >= from_score)
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
-    """Store ``doc_id`` and ``features`` of every row, for :func:`fit_quality_model` and for scoring.
+def measure_documents(documents: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> MeasuredCorpus:
+    """Measure every document, given the ``doc_id`` values of those that are trusted to be good.
 
-    Features come from the whole text and nothing else; a null text is the empty text.
+    Of more than ``most_trusted`` ids a hash picks that many, which bounds what is broadcast; the others count as
+    unlabelled. Trusted ids that are null, repeated or not in the corpus do no harm. Features come from the
+    whole text, however long, and other columns are ignored. A null text is the empty text. Every input row
+    gives one row, so an empty table gives none.
     """
-    return materialize(texts(documents).select("doc_id", text_features(F.col("text")).alias("features")), "features")
-
+    require_positive(most_trusted=most_trusted)
+    ids = trusted.select(F.col("doc_id").cast("long")).dropna().distinct()
+    ids = F.broadcast(materialize(ids.orderBy(F.xxhash64("doc_id")).limit(most_trusted), "trusted"))
+    profile = trusted_profile(texts(documents).join(ids, "doc_id", "left_semi"))
+    profile = documents.sparkSession.sparkContext.broadcast(profile)
+    marked = texts(documents).join(ids.withColumn("mark", F.lit(True)), "doc_id", "left")
+    features = text_features(F.col("text"), profile).alias("features")
+    rows = marked.select("doc_id", F.col("mark").isNotNull().alias("is_trusted"), features)
+    return MeasuredCorpus(materialize(rows, "features"), profile)
+
+
+def fit_quality_model(measured: MeasuredCorpus) -> QualityModel:
+    """Learn from all documents of a measured corpus.
+
+    Copies of a text count once, so that a much-copied document cannot sway the weights. With no trusted
+    document, as in an empty corpus, there is nothing to learn, and every text scores 0.5.
+    """
+    spark = measured.rows.sparkSession
+    with scratch_scope(spark):
+        examples = Examples(measured.rows)
+        models = concurrently(spark, *(partial(examples.fit, view) for view in VIEWS))
+    return QualityModel(dict(zip(VIEWS, models)), measured.profile)
 
-def fit_quality_model(measured: DataFrame, trusted: DataFrame) -> QualityModel:
-    """Learn from a measured corpus and the ``doc_id`` values of its documents that are trusted to be good.
 
-    Copies of a text count once, so that a much-copied document cannot sway the model. Trusted ids that are
-    null, repeated or not in the corpus do no harm. With no trusted document there is nothing to learn, and
-    every text scores 0.5.
-    """
-    cells = _cells(measured, trusted)
-    if not cells.num_rows or not values(cells, "trusted").any():
-        return QualityModel((0.0,) * _N_WEIGHTS, 0.5)
-    return fit_to_cells(matrix(cells, "mean").round(9), values(cells, "trusted"), values(cells, "documents"))
-
-
-def fit_to_cells(features: np.ndarray, n_trusted: np.ndarray, n_documents: np.ndarray) -> QualityModel:
-    """Estimate the prior and minimise the non-negative risk, given each cell's mean features and counts."""
-    basis = _basis(features)
-    good, corpus = n_trusted / n_trusted.sum(), n_documents / n_documents.sum()
-    penalty = _LEAST_PENALTY + _PENALTY_PER_EXAMPLE / n_trusted.sum()
-
-    def slope(weights: np.ndarray, as_good: np.ndarray, as_bad: np.ndarray | float) -> np.ndarray:
-        chance = _sigmoid(basis @ weights)
-        return (as_good * (chance - 1) + as_bad * chance) @ basis
-
-    ranking = basis @ _minimise(lambda weights: slope(weights, good, corpus), penalty)
-    prior = _estimate_prior(ranking, n_trusted, n_documents)
-    bad = corpus - prior * good
-
-    def risk_slope(weights: np.ndarray) -> np.ndarray:
-        loss_on_bad = bad @ np.logaddexp(0, basis @ weights)
-        return slope(weights, prior * good, bad if loss_on_bad >= 0 else 0)
-
-    return QualityModel(tuple(_minimise(risk_slope, penalty).tolist()), prior)
-
-
-def _cells(measured: DataFrame, trusted: DataFrame) -> pa.Table:
-    marks = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("trusted", F.lit(1))
-    has_id = F.col("doc_id").isNotNull()
-    marked = measured.where(has_id).join(marks, "doc_id", "left")
-    marked = marked.unionByName(measured.where(~has_id), allowMissingColumns=True)
-    features = [F.col("features")[index] for index in range(len(KNOTS))]
-    cell = sum(F.least(F.floor(place), F.lit(INTERVALS - 1)) * INTERVALS**index for index, place in enumerate(features))
-    return (
-        marked.groupBy("features")
-        .agg(F.max("trusted").alias("trusted"))
-        .groupBy(cell.alias("cell"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.count("trusted").alias("trusted"),
-            F.array(*map(F.avg, features)).alias("mean"),
-        )
-        .toArrow()
-        .sort_by("cell")
-    )
-
-
-def _estimate_prior(ranking: np.ndarray, n_trusted: np.ndarray, n_documents: np.ndarray) -> float:
-    """In top cells with good text only, the corpus has ``prior`` times the share that trusted documents have.
-
-    The estimate is lowered by its sampling error: too high a prior forces bad text to pass as good, while
-    too low a one only lowers all scores a little.
-    """
-    best_first = np.argsort(-ranking)
-    of_trusted, of_corpus = (np.cumsum(counts[best_first]) / counts.sum() for counts in (n_trusted, n_documents))
-    of_trusted, of_corpus = of_trusted[of_trusted > 0], of_corpus[of_trusted > 0]
-    error = n_trusted.sum() ** -0.5 + n_documents.sum() ** -0.5
-    best = np.argmin((of_corpus + 2 * error) / of_trusted)
-    return float(np.clip((of_corpus[best] - error / 4) / of_trusted[best], 0.01, 0.99))
-
-
-def _minimise(gradient: Callable[[np.ndarray], np.ndarray], penalty: float) -> np.ndarray:
-    """Full-batch Adam with a falling rate, and an L2 penalty on all weights but the intercept."""
-    weights, mean, square = np.zeros((3, _N_WEIGHTS))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + penalty * np.append(0, weights[1:])
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        weights = weights - rate * mean / (np.sqrt(square) + 1e-9)
-    return weights
-
-
-def _basis(features: np.ndarray) -> np.ndarray:
-    """A constant, then for each feature and interval how much of the interval the feature has passed."""
-    ramps = np.clip(features[:, :, None] - np.arange(INTERVALS), 0, 1).reshape(len(features), _N_WEIGHTS - 1)
+def basis(view: str, features: np.ndarray) -> np.ndarray:
+    """A constant, then for each feature of a view and each interval how much of it the feature has passed."""
+    chosen = features[:, [list(KNOTS).index(name) for name in VIEWS[view]]]
+    ramps = np.clip(chosen[:, :, None] - np.arange(INTERVALS), 0, 1).reshape(-1, _n_weights(view) - 1)
     return np.column_stack([np.ones(len(features)), ramps])
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+class Examples:
+    """The distinct ``features`` of a corpus, stored for the passes of training."""
+
+    def __init__(self, measured: DataFrame) -> None:
+        rows = materialize(measured.groupBy("features").agg(F.max("is_trusted").alias("is_trusted")), "examples")
+        self.n_trusted, self.n_documents = rows.agg(F.count_if("is_trusted"), F.count("*")).first()
+        self._rows = rows.coalesce(min(tasks_like(measured), 1 + self.n_documents // _EXAMPLES_PER_TASK))
+
+    def fit(self, view: str) -> ViewModel:
+        """Rank the documents, estimate the prior from the best of them, and minimise the risk under it."""
+        start = np.zeros(_n_weights(view))
+        if not self.n_trusted:
+            return ViewModel(start, 0.5)
+        penalty = _LEAST_PENALTY + _PENALTY_PER_EXAMPLE / self.n_trusted
+        penalties, losses = np.append(_INTERCEPT_PENALTY, start[1:] + penalty), partial(self.mean_losses, view)
+        ranking = minimise(lambda weights: ranking_branches(losses(weights)), start, penalties, _RANKING_TOLERANCE)
+        prior = estimate_prior(*self._histogram(view, ranking))
+        best = minimise(lambda weights: risk_branches(losses(weights), prior), ranking, penalties, _RISK_TOLERANCE)
+        return ViewModel(best, prior)
+
+    def mean_losses(self, view: str, weights: np.ndarray) -> np.ndarray:
+        """The :func:`loss_sums` of all examples, divided by their numbers."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (
+                loss_sums(basis(view, matrix(batch, "features")), values(batch, "is_trusted"), weights)
+                for batch in filter(len, batches)
+            )
+            sums = np.ravel(sum(parts, 0.0))
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+        parts = self._rows.mapInArrow(add_up, "place long, part double")
+        totals = parts.groupBy("place").agg(F.sum("part").alias("total")).coalesce(1).toArrow().sort_by("place")
+        return values(totals, "total").reshape(3, -1) / [[self.n_trusted], [self.n_trusted], [self.n_documents]]
+
+    def _histogram(self, view: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of trusted and of all examples in bins of falling score."""
+        bins = self._rows.groupBy(F.floor(_SCORE_BINS * _least_chance({view: weights}, F.col("features"))).alias("bin"))
+        counts = bins.agg(F.count_if("is_trusted").alias("trusted"), F.count("*").alias("documents")).coalesce(1)
+        counts = counts.toArrow().sort_by([("bin", "descending")])
+        return values(counts, "trusted"), values(counts, "documents")
+
+
+def _n_weights(view: str) -> int:
+    return 1 + INTERVALS * len(VIEWS[view])
+
+
+def _least_chance(weights: Mapping[str, np.ndarray], features: Column) -> Column:
+    @F.arrow_udf("double")
+    def chance(column: pa.Array) -> pa.Array:
+        rows = np.asarray(column.flatten()).reshape(-1, len(KNOTS))
+        return pa.array(sigmoid(np.min([basis(view, rows) @ weights[view] for view in weights], axis=0)))
+
+    return chance(features)

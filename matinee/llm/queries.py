@@ -45,9 +45,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of the held-out documents."""
-    measured = measure_documents(read_table(spark, data_dir, "documents"))
-    model = fit_quality_model(measured, trusted_documents(spark, data_dir))
-    scored = measured.select(
+    measured = measure_documents(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+    model = fit_quality_model(measured)
+    scored = measured.rows.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("features")).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM_SCORE).cast("int"))

@@ -1,16 +1,18 @@
-"""Language-neutral measurements of how much a text looks like prose."""
+"""Measurements of how much a text looks like prose, and of how much it reads like the trusted texts."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import bounds, matrix_column, owners
 from matinee.llm.tasks import as_bytes, small_slices
+from matinee.llm.text_profile import GRAMS, strangeness
 from matinee.llm.words import Words
 
-# Each feature is reported as its place, from 0 to 4, along these five knots.
-KNOTS = {
+# Each feature is reported as its place, from 0 to 4, along five knots.
+_SHAPE = {
     "n_words": (0, 10, 40, 150, 1000),
     "bytes_per_word": (1, 3.5, 5.5, 8, 16),
     "capitals_per_byte": (0, 0.05, 0.2, 0.4, 0.8),
@@ -18,28 +20,39 @@ KNOTS = {
     "symbols_per_word": (0, 0.05, 0.2, 0.5, 2),
     "share_of_short_words": (0, 0.1, 0.2, 0.5, 1),
     "share_before_punctuation": (0, 0.03, 0.1, 0.3, 1),
+    "strange_word_pairs": (0, 0.4, 0.6, 0.8, 1),
+}
+_REPETITION = {
     "share_of_doubled_words": (0, 0.05, 0.2, 0.5, 1),
     "share_of_repeated_trigrams": (0, 0.1, 0.35, 0.7, 1),
 }
+_VOCABULARY = {
+    "strange_byte_trigrams": (0, 0.05, 0.15, 0.35, 0.8),
+    "strange_words": (0, 0.3, 0.5, 0.7, 1),
+}
+KNOTS = _SHAPE | _REPETITION | _VOCABULARY
 INTERVALS = 4
 
+VIEWS = {"form": (*_SHAPE, *_REPETITION), "wording": (*_REPETITION, *_VOCABULARY)}
+
 _PUNCTUATION = b".,;:?"
 _SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 _TEXT_BITS = 20
 
 
-def text_features(text: Column) -> Column:
+def text_features(text: Column, profile: Broadcast) -> Column:
     """The features of :data:`KNOTS` for a whole text, as an array; null is the empty text."""
 
     @F.arrow_udf("array<double>")
     def features(column: pa.Array) -> pa.Array:
-        return matrix_column(np.vstack([measure(as_bytes(column[part])) for part in small_slices(column)]))
+        parts = [measure(as_bytes(column[part]), profile.value) for part in small_slices(column)]
+        return matrix_column(np.vstack(parts))
 
     return features(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def measure(texts: list[bytes]) -> np.ndarray:
-    """One row of features per UTF-8 text."""
+def measure(texts: list[bytes], profile: np.ndarray) -> np.ndarray:
+    """One row of features per UTF-8 text, given the profile of the trusted texts."""
     words = Words(texts)
     word_bounds = bounds(words.counts)
 
@@ -66,6 +79,7 @@ def measure(texts: list[bytes]) -> np.ndarray:
         "share_of_doubled_words": total(doubled) / n_words,
         "share_of_repeated_trigrams": _repeated_grams(words, 3) / n_words,
     }
+    raw |= {f"strange_{gram}": means for gram, means in zip(GRAMS, strangeness(texts, words, profile))}
     return np.column_stack([np.interp(raw[name], knots, range(INTERVALS + 1)) for name, knots in KNOTS.items()])
 
 

@@ -1,5 +1,8 @@
 """The positive-unlabelled classifier: held-out accuracy, the prior, and what it may not learn from."""
 
+import math
+import random
+import re
 import zlib
 
 import numpy as np
@@ -9,10 +12,48 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
-from matinee.llm.quality_classifier import fit_quality_model, fit_to_cells, measure_documents
-from matinee.llm.text_features import KNOTS, measure
+from matinee.llm.quality_classifier import Examples, basis, fit_quality_model, measure_documents
+from matinee.llm.tables import read_table, trusted_documents
+from matinee.llm.text_features import KNOTS, VIEWS, measure
+from matinee.llm.text_profile import PROFILE_CELLS, gram_cells, profile_of, strangeness
+from matinee.llm.unlabelled_risk import loss_sums, minimise, risk_branches
+from matinee.llm.words import Words
 from tests.helpers import frame
-from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows
+from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose
+
+N_WEIGHTS = 1 + 4 * len(VIEWS["wording"])
+
+
+def profile_from(texts):
+    return profile_of(np.bincount(gram_cells(texts), minlength=PROFILE_CELLS))
+
+
+def mixture(size, prior, overlap=0):
+    """Made-up features of good and of bad documents, and which tenth of the good ones is trusted."""
+    rng = np.random.default_rng(0)
+    is_good = np.arange(size) < prior * size
+    features = rng.uniform(0, 2 + overlap, (size, len(KNOTS))) + (2 - overlap) * ~is_good[:, None]
+    return features, is_good & (rng.random(size) < 0.1)
+
+
+def examples(spark, features, is_trusted):
+    rows = spark.createDataFrame(pa.table({"features": features.tolist(), "is_trusted": is_trusted}))
+    return Examples(rows.repartition(5))
+
+
+def plain_risk(features, is_trusted, prior, weights):
+    """The non-negative risk of the wording view, document by document, and whether its estimate was cut at zero."""
+    as_good, trusted_as_bad, as_bad = [], [], []
+    for row, trusted in zip(features.tolist(), is_trusted):
+        named = dict(zip(KNOTS, row))
+        ramps = [min(max(named[name] - interval, 0), 1) for name in VIEWS["wording"] for interval in range(4)]
+        logit = weights[0] + sum(weight * ramp for weight, ramp in zip(weights[1:], ramps))
+        as_bad.append(math.log1p(math.exp(logit)))
+        if trusted:
+            as_good.append(math.log1p(math.exp(-logit)))
+            trusted_as_bad.append(as_bad[-1])
+    on_bad_text = np.mean(as_bad) - prior * np.mean(trusted_as_bad)
+    return prior * np.mean(as_good) + max(on_bad_text, 0), on_bad_text < 0
 
 
 @pytest.fixture(scope="module")
@@ -42,25 +83,78 @@ def test_held_out_labels_bad_labels_and_other_columns_have_no_effect(spark, scor
     assert [row.score for row in again] == pytest.approx([row.score for row in scores], abs=1e-9)
 
 
+def test_gibberish_in_the_form_of_good_text_and_texts_without_words_are_rejected(spark, supplied):
+    folder, rng = supplied("sf0.01"), random.Random(0)
+    corpus, trusted = read_table(spark, folder, "documents"), trusted_documents(spark, folder)
+    model = fit_quality_model(measure_documents(corpus, trusted))
+    good = [row.text for row in corpus.join(trusted, "doc_id").orderBy("doc_id").collect()]
+    # Made up for the test: the good texts with a random consonant for every small letter.
+    gibberish = [re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    kept = model.keep_good(documents(spark, list(enumerate([*good, *gibberish, None, "", " \n"]))))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(good)))
+
+
+@pytest.mark.parametrize("prior, is_cut", [(0.3, False), (0.9, True)])
+def test_risk_and_gradient_equal_those_over_single_documents(spark, prior, is_cut):
+    features, is_trusted = mixture(300, 0.6, overlap=0.5)
+    weights = np.append(4, np.random.default_rng(1).uniform(-1, 0, N_WEIGHTS - 1))
+    with_copies = examples(spark, np.vstack([features, features[:50]]), np.append(is_trusted, is_trusted[:50]))
+    value, *gradient = max(risk_branches(with_copies.mean_losses("wording", weights), prior).tolist())[: 1 + N_WEIGHTS]
+
+    def risk(at):
+        return plain_risk(features, is_trusted, prior, at)[0]
+
+    assert plain_risk(features, is_trusted, prior, weights) == (pytest.approx(value), is_cut)
+    slopes = [(risk(weights + nudge) - risk(weights - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(len(weights))]
+    assert gradient == pytest.approx(slopes, abs=1e-7)
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.9], ids=["estimate above zero", "estimate at zero"])
+def test_no_nudge_of_the_fitted_weights_lowers_the_risk(prior):
+    features, is_trusted = mixture(300, 0.6, overlap=0.5)
+    rows, sizes = basis("wording", features), [[is_trusted.sum()], [is_trusted.sum()], [len(features)]]
+    start, penalties, nudges = np.zeros(N_WEIGHTS), np.full(N_WEIGHTS, 0.01), 0.01 * np.eye(N_WEIGHTS)
+    best = minimise(lambda at: risk_branches(loss_sums(rows, is_trusted, at) / sizes, prior), start, penalties, 1e-9)
+
+    def penalised(at):
+        return plain_risk(features, is_trusted, prior, at)[0] + penalties @ at**2 / 2
+
+    assert all(penalised(best + nudge) > penalised(best) for nudge in np.vstack([nudges, -nudges]))
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
-def test_the_share_of_good_text_is_estimated_closely_and_from_below(prior):
-    rng = np.random.default_rng(0)
-    features = np.vstack([rng.uniform(0, 2, (40, len(KNOTS))), rng.uniform(2, 4, (40, len(KNOTS)))])
-    n_documents = rng.multinomial(100_000, np.repeat([prior / 40, (1 - prior) / 40], 40))
-    n_trusted = rng.binomial(n_documents, np.repeat([0.1, 0], 40))
-    assert 0.9 * prior <= fit_to_cells(features, n_trusted, n_documents).prior <= prior
+def test_the_share_of_good_text_is_estimated_closely_and_from_below(spark, prior):
+    assert 0.9 * prior <= examples(spark, *mixture(100_000, prior)).fit("form").prior <= prior
 
 
 def test_a_texts_features_do_not_depend_on_its_batch():
-    texts = [(text or "").encode() for text in [*ODD_TEXTS, "go go", "go go go go"]]
-    assert np.array_equal(measure(texts), np.vstack([measure([text]) for text in texts]))
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, "go go", "go go go go", ""]]
+    profile = profile_from(texts)
+    assert np.array_equal(measure(texts, profile), np.vstack([measure([text], profile) for text in texts]))
+
+
+def test_a_text_is_vouched_for_by_others_and_never_by_itself_or_its_copies():
+    text, others = prose(0, 300, 50).encode(), [prose(seed, 300, 50).encode() for seed in range(1, 40)]
+    assert np.all(np.array(strangeness([text], Words([text]), profile_from([text] * 40))) == 1)
+    assert np.all(np.array(strangeness([text], Words([text]), profile_from(others))) < 0.2)
+
+
+def test_trusted_documents_beyond_the_bound_count_as_unlabelled(spark):
+    corpus = documents(spark, [(doc_id, prose(doc_id, 20)) for doc_id in range(30)])
+    measured = measure_documents(corpus, corpus, most_trusted=7)
+    assert bag(measured.rows.select("is_trusted")) == {(True,): 7, (False,): 23}
 
 
 @pytest.mark.parametrize("trusted", [[5, 5, None, 13, 12345], []], ids=["odd trusted ids", "nothing trusted"])
 def test_every_odd_row_gets_a_score(spark, trusted):
     rows = odd_rows()
-    measured = measure_documents(documents(spark, rows))
-    model = fit_quality_model(measured, frame(spark, "doc_id bigint", zip(trusted)))
-    scored = measured.select("doc_id", model.score(F.col("features"))).collect()
+    measured = measure_documents(documents(spark, rows), frame(spark, "doc_id bigint", zip(trusted)))
+    scored = measured.rows.select("doc_id", fit_quality_model(measured).score(F.col("features"))).collect()
     assert bag(row[:1] for row in scored) == bag(row[:1] for row in rows)
     assert all(0 <= score <= 1 if trusted else score == 0.5 for _, score in scored)
+
+
+def test_a_model_of_an_empty_corpus_keeps_everything(spark):
+    measured = measure_documents(documents(spark, []), frame(spark, "doc_id bigint", [(1,)]))
+    assert measured.rows.isEmpty()
+    assert fit_quality_model(measured).keep_good(documents(spark, odd_rows())).count() == len(odd_rows())

@@ -1,65 +1,82 @@
 """Exact duplicates by progressive refinement: equal length, then equal beginning, then equal content.
 
-Each step looks only at the documents that still share a group with another one, and only those that
-survive both cheap steps are hashed in full. The surviving groups reach the next scan as a bit filter of
-fixed size, so no text is shuffled to be compared. A false hit of the filter costs a needless hash and
-never changes a result. Everything here is built from DataFrame functions.
+One scan stores the length of each text and a hash of its beginning. Each step then looks only at the
+documents that still share a group with another one, and only those that survive both cheap steps are hashed
+in full. The surviving groups reach the next step as a Bloom filter sized by their number; a false hit costs
+a needless hash and never changes a result. Everything here is built from DataFrame functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import keep_listed, key_columns, text_or_empty, texts
+from matinee.llm.documents import text_or_empty
+from matinee.llm.key_filter import KeyFilter
 from matinee.operators.skew import with_group_stats
 from matinee.sources.scratch import materialize
 from matinee.validation import require_columns, require_positive
 
+PREFIX_CHARS = 64
 
-def exact_duplicates(documents: DataFrame, prefix_chars: int = 64, filter_words: int = 2**20) -> DataFrame:
+
+def exact_duplicates(documents: DataFrame, prefix_chars: int = PREFIX_CHARS, digest_as: str | None = None) -> DataFrame:
     """Group identical texts: every input row without its ``text``, plus ``keep_id, group_size, kept``.
 
     Null and empty texts are equal, and texts of any length are compared whole, by SHA-256. In each group
     exactly one row is ``kept``: that with the largest ``doc_id``, a null id counting as the smallest, and
-    one of them if rows repeat. Input columns named like the three new ones are replaced.
+    one of them if rows repeat. Input columns named like the new ones are replaced, and an empty table gives
+    no rows. The texts are scanned twice and never shuffled.
 
-    ``filter_words`` bounds what is broadcast, in 64-bit words. Give it about one word for every eight
-    groups of copies expected; the fuller the filter, the more single documents are hashed as well.
+    ``digest_as`` names a column for the SHA-256 of every text in hex, which the second scan then adds.
     """
-    require_columns(documents.columns, ["doc_id", "text"], "documents")
-    require_positive(prefix_chars=prefix_chars, filter_words=filter_words)
-    rows = documents.drop("keep_id", "group_size", "kept").select(
-        text_or_empty().alias("text"), F.struct("*").dropFields("text").alias("row"), F.lit(True).alias("survives")
-    )
-    length = F.octet_length("text")
-    rows = _refine(rows, F.xxhash64(length), filter_words)
-    rows = _refine(rows, F.xxhash64(length, F.substring("text", 1, prefix_chars)), filter_words)
-    digest = F.when(F.col("survives"), F.unhex(F.sha2("text", 256)))
-    hashed = materialize(
-        rows.select("row", digest.alias("digest"), F.monotonically_increasing_id().alias("serial")), "digests"
+    rows = _signed(documents.drop("keep_id", "group_size", "kept"), prefix_chars)
+    rows = _surviving_groups(rows).flag(rows, "survives")
+    is_hashed = F.col("survives") | F.lit(digest_as is not None)
+    hashed = rows.select(
+        F.col("row").dropFields("text").alias("row"),
+        "survives",
+        F.when(is_hashed, F.unhex(F.sha2(text_or_empty("row.text"), 256))).alias("digest"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    hashed = materialize(hashed, "digests")
+    if digest_as is not None:
+        hashed = hashed.withColumn("row", F.col("row").withField(digest_as, F.lower(F.hex("digest"))))
 
     rank = F.struct("row.doc_id", "serial")
     stats = [F.max(rank).alias("winner"), F.count("*").alias("group_size")]
-    grouped = with_group_stats(hashed.where("digest IS NOT NULL"), ["digest"], stats, spread_by=["serial"]).select(
+    grouped = with_group_stats(hashed.where("survives"), ["digest"], stats, spread_by=["serial"]).select(
         "row.*", F.col("winner.doc_id").alias("keep_id"), "group_size", F.expr("serial = winner.serial").alias("kept")
     )
-    alone = hashed.where("digest IS NULL").select("row.*", "row.doc_id", F.lit(1).cast("long"), F.lit(True))
+    alone = hashed.where("NOT survives").select("row.*", "row.doc_id", F.lit(1).cast("long"), F.lit(True))
     return grouped.union(alone)
 
 
-def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return keep_listed(documents, exact_duplicates(texts(documents, *key_columns())).where("kept"))
+def drop_exact_duplicates(documents: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged.
 
+    Only the surviving groups are shuffled, and of the copies that one task reads only the best.
+    """
+    rows = _signed(documents, prefix_chars)
+    survivors = _surviving_groups(rows)
+    hashed = survivors.hits(rows).select("row", F.sha2(text_or_empty("row.text"), 256).alias("digest"))
+    hashed = hashed.withColumn("doc_id", F.col("row.doc_id"))
+    ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("doc_id"))))
+    return survivors.misses(rows).select("row.*").union(ranked.where("rank = 1").select("row.*"))
 
-def _refine(rows: DataFrame, signature: Column, filter_words: int) -> DataFrame:
-    """Let only those survivors go on whose 64-bit ``signature`` may be that of another survivor."""
-    signed = rows.withColumn("signature", F.when(F.col("survives"), signature))
-    word = F.pmod(F.col("signature"), F.lit(filter_words))
-    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(signature, 58)))")
-    shared = signed.where("survives").groupBy("signature").count().where("count > 1")
-    bit_filter = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    hit = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    return signed.join(F.broadcast(bit_filter), word == F.col("word"), "left").select(
-        "text", "row", hit.alias("survives")
-    )
+
+def _signed(documents: DataFrame, prefix_chars: int) -> DataFrame:
+    """Each document as the struct ``row``, with its ``length`` and a ``signature`` of length and beginning."""
+    require_columns(documents.columns, ["doc_id", "text"], "documents")
+    require_positive(prefix_chars=prefix_chars)
+    length = F.octet_length(text_or_empty())
+    signature = F.xxhash64(length, F.substring(text_or_empty(), 1, prefix_chars))
+    return documents.select(F.struct("*").alias("row"), length.alias("length"), signature.alias("signature"))
+
+
+def _surviving_groups(signed: DataFrame) -> KeyFilter:
+    """The signatures that are shared, sought only among the documents whose length is."""
+    measures = materialize(signed.drop("row"), "signatures")
+    return _shared(_shared(measures, "length").hits(measures), "signature")
+
+
+def _shared(rows: DataFrame, key: str) -> KeyFilter:
+    return KeyFilter(materialize(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys"), key)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import byte_bpe, chat
-from matinee.llm.documents import WHITE_SPACE, text_or_empty, texts
+from matinee.llm.documents import WHITE_SPACE, texts
 from matinee.llm.exact_dedup import exact_duplicates
 from matinee.llm.html_extraction import extract_main_text
 from matinee.llm.importance_resampling import resample
@@ -113,8 +113,8 @@ FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the one that stays of those with the same text."""
-    documents = texts(read_table(spark, data_dir, "documents"), _sha256(text_or_empty()).alias("text_sha256"))
-    return exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    groups = exact_duplicates(texts(read_table(spark, data_dir, "documents")), digest_as="text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

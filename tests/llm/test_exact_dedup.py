@@ -4,12 +4,14 @@ import pytest
 
 from matinee.llm import queries
 from matinee.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.helpers import assert_same_table
+from matinee.llm.key_filter import KeyFilter
+from matinee.session import BROADCAST_BYTES_KEY
+from tests.helpers import assert_same_table, configured
 from tests.llm.corpus import CLASHING, bag, documents, odd_rows, prose, run_sql
 
 LONG = prose("long", 30_000)
 ROWS = odd_rows() + list(enumerate([LONG, LONG[:-1] + "?", "?" + LONG[1:], "a", "A", "a ", *["hot"] * 200], start=100))
-ROWS += [(None, "hot")]
+ROWS += [(None, "hot"), *((1000 + number, f"text {number % 700}") for number in range(1200))]
 
 
 def groups():
@@ -19,9 +21,14 @@ def groups():
     return {text: sorted(members, key=lambda one: (one is not None, one)) for text, members in ids.items()}
 
 
-@pytest.mark.parametrize("filter_words", [2**20, 1], ids=["roomy filter", "full filter"])
-def test_one_row_of_each_text_stays(spark, filter_words):
-    result = exact_duplicates(documents(spark, ROWS), filter_words=filter_words)
+@pytest.fixture(params=[2**20, 1], ids=["roomy filter", "full filter"])
+def any_filter(spark, request):
+    with configured(spark, {BROADCAST_BYTES_KEY: request.param}):
+        yield
+
+
+def test_one_row_of_each_text_stays(spark, any_filter):
+    result = exact_duplicates(documents(spark, ROWS))
     assert bag(result.select("doc_id", "keep_id", "group_size", "kept", "row")) == bag(
         (doc_id, ids[-1], len(ids), place == len(ids) - 1, "row")
         for ids in groups().values()
@@ -29,12 +36,21 @@ def test_one_row_of_each_text_stays(spark, filter_words):
     )
 
 
-def test_dropping_copies_keeps_all_columns(spark):
+def test_dropping_copies_keeps_all_columns(spark, any_filter):
     kept = drop_exact_duplicates(documents(spark, ROWS))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert bag(kept) == bag((ids[-1], text, *CLASHING) for text, ids in groups().items())
 
 
+@pytest.mark.parametrize("size", [0, 1000, 100_000])
+def test_a_filter_hits_all_its_keys_and_few_others_at_any_size(spark, size):
+    keys, rows = KeyFilter(spark.range(size), "id"), spark.range(size + 100_000)
+    assert keys.misses(rows).where(f"id < {size}").isEmpty()
+    hits = keys.hits(rows).count()
+    assert hits == keys.flag(rows, "hit").where("hit").count() == rows.count() - keys.misses(rows).count()
+    assert size <= hits < size + 1000
+
+
 def test_the_report_equals_its_statement(spark, supplied):
     folder = supplied("sf0.01")
     assert_same_table(queries.exact_copies(spark, folder).toArrow(), run_sql(queries.EXACT_COPIES_SQL, folder))

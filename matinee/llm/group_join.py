@@ -8,12 +8,15 @@ A token of thousands of near copies must not yield all their pairs. So each toke
 *pivot* with its other nodes. It is settled once all its nodes are in one component. Otherwise more and
 more of the nodes outside its largest component become pivots, and in the end all of them. A pair is thus
 skipped only if it cannot link or is connected already, and the components are those of the full join.
+
+Texts from one template share tokens without linking. From the second pass on, bitmaps of the sets therefore
+rule out pairs inside the join itself, first of groups and then of nodes. No pair is verified twice.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,11 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_column
+from matinee.functions.arrays import list_column, matrix_column
 from matinee.functions.numeric import draw
 from matinee.llm.components import connected_components
 from matinee.llm.documents import KEY, key_columns, texts
-from matinee.llm.shingles import ShingleOrder, overlap, shingle_sets
+from matinee.llm.shingles import BITMAP_WORDS, ShingleOrder, differing_bits, overlaps, parity_bitmaps, shingle_sets
 from matinee.llm.tasks import as_bytes, map_rows, small_batches, tasks_like
 from matinee.operators.skew import salted, salted_join, used_salts, with_group_stats
 from matinee.session import broadcast_if_small, group_limit, parallelism, spread
@@ -42,6 +45,7 @@ _TILES_PER_TASK = 4
 
 _GROUP = ["group", "size", "n_nodes", "group_salts"]
 _POSTING = ["token", *_GROUP, "rest", "reach"]
+_ENDS = ["low_node", "high_node"]
 
 
 @dataclass(frozen=True)
@@ -82,13 +86,14 @@ def _prefixes(corpus: DataFrame, settings: JaccardSettings) -> DataFrame:
                 "prefix_hash": [xxhash.xxh3_128_digest(np.append(*both)) for both in zip(prefixes, sizes)],
                 "prefix": list_column(np.concatenate(prefixes), np.array(list(map(len, prefixes)))),
                 "n_cold": list(n_cold),
+                "bitmap": matrix_column(parity_bitmaps(sets)),
             }
             yield pa.record_batch({name: batch[name] for name in ["doc_id", *KEY]} | described)
 
     return corpus.mapInArrow(
         describe,
         "doc_id long, key_id long, key_hash long, size long, set_hash binary, prefix_hash binary, "
-        "prefix array<long>, n_cold long",
+        "prefix array<long>, n_cold long, bitmap array<long>",
     )
 
 
@@ -135,16 +140,16 @@ class GroupJoin:
         sets = _prefixes(self.corpus, settings).withColumn("serial", F.monotonically_increasing_id())
         sets = materialize(sets, "sets")
         self.tasks = tasks_like(sets)
+        self._bitmaps = sets.select(F.col("serial").alias("node"), "bitmap")
 
         per_set = [F.min("serial").alias("node"), F.min("doc_id").alias("representative_id")]
-        rows = with_group_stats(sets.drop("prefix"), ["set_hash"], per_set, ["serial"])
+        rows = with_group_stats(sets.drop("prefix", "bitmap"), ["set_hash"], per_set, ["serial"])
         self.rows = self.store(rows.withColumn("node", F.expr("if(size = 0, serial, node)")), "nodes")
 
         per_group = [F.min("node").alias("group"), F.count("*").alias("n_nodes"), used_salts().alias("group_salts")]
         nodes = with_group_stats(self.rows.where("serial = node AND size > 0"), ["prefix_hash"], per_group, ["node"])
         self.nodes = self.store(nodes.select("node", *_GROUP, *KEY, F.col("node").alias("component")), "groups")
-        postings = self.store(_shared_postings(sets, self.nodes), "postings")
-        self._postings = postings.withColumns({"main": F.col("group"), "n_main": F.lit(1)})
+        self._postings = self.store(_shared_postings(sets, self.nodes), "postings")
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute a narrow table once, into no more files than the corpus has parts."""
@@ -152,27 +157,36 @@ class GroupJoin:
 
     def links(self) -> DataFrame:
         """All linked nodes, ``one`` and ``other``: every node is a pivot."""
-        unsettled = self.store(self._unsettled(self._postings), "unsettled")
-        pairs = self._candidate_pairs(unsettled, _expanded(unsettled, self.nodes), self.nodes)
-        pairs = self.store(pairs.where("pivot_node < node"), "pairs")
+        postings, members = self._with_bitmaps(self._postings, self.nodes)
+        unsettled = self.store(self._unsettled(postings), "unsettled")
+        pairs = self._new_pairs(unsettled, _expanded(unsettled, members), members, [])
         return self._verified(pairs, self.nodes, *_extent(pairs))
 
     def components(self) -> DataFrame:
         """The nodes with their final components."""
-        nodes, postings, wanted = self.nodes, self._postings, 1
+        postings = self._postings.withColumns({"main": F.col("group"), "n_main": F.lit(1)})
+        nodes, members, wanted, tried = self.nodes, self.nodes.select("group", "node", "component"), 1, []
         while not (unsettled := self.store(self._unsettled(postings), "unsettled")).isEmpty():
             if wanted == 1:
                 pivots = unsettled.where("group = head").selectExpr("*", "group AS node", "group AS component")
                 exhausted = F.col("total") <= 2
             else:
-                pivots, exhausted = _sampled_outsiders(unsettled, nodes, wanted), F.col("outsiders") <= wanted
-            nodes = self._merge_linked(nodes, self.store(self._candidate_pairs(unsettled, pivots, nodes), "pairs"))
+                pivots, exhausted = _sampled_outsiders(unsettled, members, wanted), F.col("outsiders") <= wanted
+            tried.append(self._new_pairs(unsettled, pivots, members, tried))
+            nodes = self._merge_linked(nodes, tried[-1])
             if (left := unsettled.where(~exhausted).select(_POSTING)).isEmpty():
                 break
-            postings = self.store(left.join(_main_components(nodes), "group"), "postings")
+            postings, members = self._with_bitmaps(left, nodes)
             wanted *= _PIVOT_GROWTH
         return nodes
 
+    def _with_bitmaps(self, postings: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The postings with their :func:`_group_summaries`, and the nodes of those groups with their ``bitmap``."""
+        groups = postings.select("group", "group_salts").distinct()
+        members = _expanded(groups, nodes.select("group", "node", "component")).drop("group_salts")
+        members = self.store(members.join(self._bitmaps, "node"), "members")
+        return self.store(postings.join(_group_summaries(members), "group"), "postings"), members
+
     def _unsettled(self, postings: DataFrame) -> DataFrame:
         """The postings that can still link, of the tokens whose nodes lie in several components.
 
@@ -205,21 +219,41 @@ class GroupJoin:
         has_chance = self.settings.links(F.col("rest"), F.col("size"), F.col("smallest"))
         return _by_token(postings, tokens).where(has_chance)
 
-    def _candidate_pairs(self, unsettled: DataFrame, pivots: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Filter the groups that share a token with a pivot, then expand them into their nodes."""
-        described = ("node", "component", "size", "rest", "reach")
+    def _new_pairs(
+        self, unsettled: DataFrame, pivots: DataFrame, members: DataFrame, tried: list[DataFrame]
+    ) -> DataFrame:
+        """Filter the groups that share a token with a pivot, expand them, and store each pair not yet ``tried``."""
+        bitmaps = ["bitmap"] if "bitmap" in members.columns else []
+        described = ("node", "component", "size", "rest", "reach", *bitmaps)
         probes = pivots.select("token", "token_salts", *(F.col(name).alias(f"pivot_{name}") for name in described))
+
+        def may_link(differing: Column) -> Column:
+            total = F.col("shingles")
+            return self.settings.links(F.floor((total - differing) / 2), total, 0) if bitmaps else F.lit(True)
+
         # From their first common token on, two sets share no more than either has left. And the set whose
         # prefix ends first shares no token of that prefix unless it is in the other's prefix too.
         most_common = F.least("rest", "pivot_rest", F.greatest("reach", "pivot_reach"))
         group_pairs = (
             _by_token(unsettled.drop("token_salts"), probes)
+            .withColumn("shingles", F.col("size") + F.col("pivot_size"))
             .where(self.settings.links(most_common, F.col("size"), F.col("pivot_size")))
             .where("main != pivot_component OR n_main < n_nodes")
-            .selectExpr("group", "group_salts", "pivot_node", "pivot_component", "size + pivot_size AS shingles")
+            .where(may_link(differing_bits("bits_of_any", "pivot_bitmap") - F.col("varying_bits")))
+            .select("group", "group_salts", "shingles", *(f"pivot_{name}" for name in ("node", "component", *bitmaps)))
             .distinct()
         )
-        return _expanded(group_pairs, nodes).where("component != pivot_component").drop("group", "group_salts")
+        pairs = (
+            _expanded(group_pairs, members)
+            .where("component != pivot_component")
+            .where(may_link(differing_bits("bitmap", "pivot_bitmap")))
+            .select("node", "pivot_node", "component", "pivot_component", "shingles")
+            .withColumns(dict(zip(_ENDS, (F.least("node", "pivot_node"), F.greatest("node", "pivot_node")))))
+            .dropDuplicates(_ENDS)
+        )
+        if tried:
+            pairs = pairs.join(reduce(DataFrame.unionByName, tried), _ENDS, "left_anti")
+        return self.store(pairs, "pairs")
 
     def _merge_linked(self, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         n_pairs, shingles = _extent(pairs)
@@ -233,7 +267,7 @@ class GroupJoin:
     def _verified(self, pairs: DataFrame, nodes: DataFrame, n_pairs: int, shingles: int) -> DataFrame:
         """The components of the pairs that link. Pairs are dealt into tiles, and a text goes to a tile once."""
         tiles = max(shingles // _SHINGLES_PER_TILE, _TILES_PER_TASK * parallelism(pairs.sparkSession))
-        tiled = pairs.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles))).drop("shingles")
+        tiled = pairs.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles))).drop("shingles", *_ENDS)
         needed = (
             tiled.select("tile", F.explode(F.array("node", "pivot_node")).alias("node"))
             .groupBy("node")
@@ -257,13 +291,17 @@ def _extent(pairs: DataFrame) -> tuple[int, int]:
 def _verify_tiles(settings: JaccardSettings, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
     for _, of_tile in groupby(rows, itemgetter(0)):
         sets, edges = {}, set()
-        for _, pivot, node, text, *components in of_tile:
+        for pivot, of_pivot in groupby(of_tile, itemgetter(1)):
             if pivot is None:
-                if node not in sets:
-                    (sets[node],) = shingle_sets([text], settings.width)
-            elif (edge := tuple(components)) not in edges:
-                if settings.links(overlap(sets[pivot], sets[node]), len(sets[pivot]), len(sets[node])):
-                    edges.add(edge)
+                for _, _, node, text, *_ in of_pivot:
+                    if node not in sets:
+                        (sets[node],) = shingle_sets([text], settings.width)
+            else:
+                _, _, nodes, _, *components = zip(*of_pivot)
+                others = [sets[node] for node in nodes]
+                sizes = np.fromiter(map(len, others), np.int64)
+                linked = settings.links(overlaps(sets[pivot], others), len(sets[pivot]), sizes)
+                edges.update(compress(zip(*components), linked))
         yield from edges
 
 
@@ -271,21 +309,39 @@ def _by_token(postings: DataFrame, per_token: DataFrame) -> DataFrame:
     return salted_join(postings, per_token, ["token"], ["group"], salts="token_salts")
 
 
-def _expanded(per_group: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows once for each ``node`` of their group, with its ``component``."""
-    return salted_join(nodes.select("group", "node", "component"), per_group, ["group"], ["node"], salts="group_salts")
+def _expanded(per_group: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows once for each ``node`` of their group, with its other columns in ``members``."""
+    return salted_join(members, per_group, ["group"], ["node"], salts="group_salts")
+
 
+def _group_summaries(members: DataFrame) -> DataFrame:
+    """Per group the ``main`` component, which holds ``n_main`` of its nodes and no fewer than any other.
 
-def _main_components(nodes: DataFrame) -> DataFrame:
-    """Per group the ``main`` component, which holds ``n_main`` of its nodes and no fewer than any other."""
-    main = F.max_by("component", F.col("count") + _lot("component")).alias("main")
-    return nodes.groupBy("group", "component").count().groupBy("group").agg(main, F.max("count").alias("n_main"))
+    The bitmap of each node differs from the group's ``bits_of_any`` in no more than its ``varying_bits``.
+    """
+
+    def per_word(aggregate: str, bitmap: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate}({bitmap}[{word}])' for word in range(BITMAP_WORDS))}) AS {name}")
+
+    return (
+        members.groupBy("group", "component")
+        .agg(F.count("*").alias("count"), per_word("bit_or", "bitmap", "ored"), per_word("bit_and", "bitmap", "anded"))
+        .groupBy("group")
+        .agg(
+            F.max_by("component", F.col("count") + _lot("component")).alias("main"),
+            F.max("count").alias("n_main"),
+            per_word("bit_or", "ored", "bits_of_any"),
+            per_word("bit_and", "anded", "bits_of_all"),
+        )
+        .withColumn("varying_bits", differing_bits("bits_of_any", "bits_of_all"))
+        .drop("bits_of_all")
+    )
 
 
-def _sampled_outsiders(unsettled: DataFrame, nodes: DataFrame, wanted: int) -> DataFrame:
+def _sampled_outsiders(unsettled: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
     """About ``wanted`` pivots per token. A node draws one lot for all its tokens, so their pairs coincide."""
     mixed = unsettled.where("main != major OR n_main < n_nodes")
-    return _expanded(mixed, nodes).where(
+    return _expanded(mixed, members).where(
         (F.col("component") != F.col("major")) & (_lot("node") * F.col("outsiders") < wanted)
     )
 

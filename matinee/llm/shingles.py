@@ -1,20 +1,21 @@
 """Sets of word shingles, and one order of all shingles that puts the rare ones first."""
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matinee.functions.arrays import bounds, distinct, matrix, matrix_column, values
-from matinee.llm.tasks import as_bytes, small_batches
+from matinee.functions.arrays import bounds, distinct, owners
+from matinee.llm.counters import SEGMENT_COUNTERS, count_hits
 from matinee.llm.words import Words
 
-# Shingles are counted in a sketch of fixed size, which tasks add up segment by segment.
+BITMAP_WORDS = 16
+
 _SEGMENTS = 1024
-_COUNTERS = 2048 * _SEGMENTS
+_COUNTERS = SEGMENT_COUNTERS * _SEGMENTS
 _TOP_LEVEL = 2**16 - 1
-_SKETCH_SCHEMA = "segment long, counts array<long>"
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -27,9 +28,30 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return list(map(distinct, np.split(words.gram_hashes(width, counts).view(np.int64), bounds(counts)[1:-1])))
 
 
-def overlap(left: np.ndarray, right: np.ndarray) -> int:
-    """The size of the intersection of two sets that are not empty."""
-    return int(np.count_nonzero(left.take(np.searchsorted(left, right), mode="clip") == right))
+def overlaps(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """The size of a set's intersection with each of some others; none of them is empty."""
+    joined = np.concatenate(others)
+    is_common = shingles.take(np.searchsorted(shingles, joined), mode="clip") == joined
+    return np.add.reduceat(is_common, bounds(list(map(len, others)))[:-1], dtype=np.int64)
+
+
+def parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of :data:`BITMAP_WORDS` numbers per set, in which each shingle flips the bit that its hash begins with."""
+    bits = 64 * BITMAP_WORDS
+    places = owners(list(map(len, sets))) * bits + np.concatenate(sets) // (2**64 // bits) + bits // 2
+    heads = np.flatnonzero(np.diff(places >> 6, prepend=-1))
+    bitmaps = np.zeros((len(sets), BITMAP_WORDS), np.int64)
+    bitmaps.ravel()[places[heads] >> 6] = np.bitwise_xor.reduceat(1 << (places & 63), heads)
+    return bitmaps
+
+
+def differing_bits(left: str, right: str) -> Column:
+    """The bits in which two columns of bitmaps differ; null if one is.
+
+    Shared shingles flip the same bits, so at least this many are in only one of the two sets (Sandes, Teodoro
+    and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
+    """
+    return reduce(add, (F.expr(f"bit_count({left}[{word}] ^ {right}[{word}])") for word in range(BITMAP_WORDS)))
 
 
 class ShingleOrder:
@@ -40,7 +62,7 @@ class ShingleOrder:
     """
 
     def __init__(self, corpus: DataFrame, width: int) -> None:
-        counts = _count_shingles(corpus, width)
+        counts = count_hits(corpus, lambda texts: np.concatenate(shingle_sets(texts, width)) % _COUNTERS, _SEGMENTS)
         levels = np.minimum(counts - counts.min(), _TOP_LEVEL).astype(np.uint16)
         self._levels = corpus.sparkSession.sparkContext.broadcast(levels)
         self._usual_level = int(np.median(levels))
@@ -54,26 +76,3 @@ class ShingleOrder:
         first = np.argsort(levels, kind="stable")[:length]
         hot_level = min(self._usual_level + hot_from, _TOP_LEVEL)
         return shingles[first], int(np.count_nonzero(levels[first] < hot_level))
-
-
-def _count_shingles(corpus: DataFrame, width: int) -> np.ndarray:
-    def as_batch(sketch: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(sketch.any(axis=1))
-        return pa.record_batch({"segment": used, "counts": matrix_column(sketch[used])})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros(_COUNTERS, np.int64)
-        for batch in small_batches(batches):
-            np.add.at(sketch, np.concatenate(shingle_sets(as_bytes(batch["text"]), width)) % _COUNTERS, 1)
-        yield as_batch(sketch.reshape(_SEGMENTS, -1))
-
-    def added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sketch = np.zeros((_SEGMENTS, _COUNTERS // _SEGMENTS), np.int64)
-        for batch in filter(len, batches):
-            for segment, counts in zip(values(batch, "segment"), matrix(batch, "counts")):
-                sketch[segment] += counts
-        return sketch
-
-    partial = corpus.select("text").mapInArrow(count, _SKETCH_SCHEMA).repartition("segment")
-    totals = partial.mapInArrow(lambda batches: iter([as_batch(added_up(batches))]), _SKETCH_SCHEMA)
-    return added_up(totals.toArrow().to_batches()).ravel()

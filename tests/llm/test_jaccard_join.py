@@ -1,12 +1,17 @@
 """The grouped prefix join against comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from matinee.llm import components, group_join
 from matinee.llm.jaccard_join import JaccardSettings, near_duplicates, similar_pairs
+from matinee.llm.shingles import parity_bitmaps, shingle_sets
 from matinee.session import BROADCAST_BYTES_KEY
 from tests.helpers import configured, frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
@@ -19,9 +24,11 @@ def shingles(text, width):
 
 def brute_force(rows, width=5, percent=80):
     sets = [shingles(text, width) for _, text in rows]
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets))}
+    bits = [sum(1 << numbers[shingle] for shingle in one) for one in sets]
     classes = [{index} for index in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
+        common = (bits[a] & bits[b]).bit_count()
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             merged = classes[a] | classes[b]
             for member in merged:
@@ -39,15 +46,15 @@ def edited(text, seed, edits):
 
 @pytest.fixture
 def verified_pairs(monkeypatch):
-    """The number of pairs that each pass verifies."""
-    counts, verified = [], group_join.GroupJoin._verified
+    """The pairs of nodes that each pass verifies."""
+    passes, verified = [], group_join.GroupJoin._verified
 
-    def counting(join, pairs, *arguments):
-        counts.append(pairs.count())
+    def recording(join, pairs, *arguments):
+        passes.append([frozenset(pair) for pair in pairs.select("node", "pivot_node").collect()])
         return verified(join, pairs, *arguments)
 
-    monkeypatch.setattr(group_join.GroupJoin, "_verified", counting)
-    return counts
+    monkeypatch.setattr(group_join.GroupJoin, "_verified", recording)
+    return passes
 
 
 def test_planted_copies_chains_and_borderline_pairs(spark):
@@ -99,7 +106,26 @@ def test_a_large_class_costs_a_pair_per_member(spark, verified_pairs):
     rows = list(enumerate([base] * 500 + [edited(base, seed, 1 + seed % 3) for seed in range(1000)]))
     result = near_duplicates(documents(spark, rows))
     assert bag(result.select("component_id", "kept")) == {(0, True): 1, (0, False): 1499}
-    assert sum(verified_pairs) < 2000
+    assert sum(map(len, verified_pairs)) < 2000
+
+
+def test_texts_from_one_template_send_few_pairs_to_verification_and_none_twice(spark, verified_pairs):
+    rng, template = random.Random(3), list(enumerate(words(prose("template", 200))))
+    filled = [[f"slot{rng.randrange(8)}" if at % 20 == 10 else word for at, word in template] for _ in range(2000)]
+    rows = list(enumerate(map(" ".join, filled)))
+    result = near_duplicates(documents(spark, rows)).collect()
+    assert bag(row[:4] for row in result) == brute_force(rows)
+    pairs = [pair for of_pass in verified_pairs for pair in of_pass]
+    assert len(set(pairs)) == len(pairs) < math.comb(len(rows), 2) / 50
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sets(st.integers(0, 3000), max_size=400), min_size=2, max_size=4))
+def test_bitmaps_differ_in_no_more_bits_than_their_sets_in_shingles(sets):
+    bitmaps = parity_bitmaps(shingle_sets([" ".join(map(str, one)).encode() for one in sets], 1)).view(np.uint64)
+    for (one, bitmap), (other, other_bitmap) in combinations(zip(sets, bitmaps), 2):
+        cancelled = len(one ^ other) - int(np.bitwise_count(bitmap ^ other_bitmap).sum())
+        assert cancelled >= 0 and cancelled % 2 == 0
 
 
 def test_components_of_long_paths_span_many_tasks(spark, monkeypatch):

@@ -30,15 +30,23 @@ CONTROL_STRINGS = (*chain(*TURN_MARKS.values()), _ROLE_OPEN, _ROLE_TEXT, _ROLE_C
 ESCAPE = "␛"
 
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def events_from_turns(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """Read finished conversations (``conv_id, turn, role, text``) as a log with one ``message`` per row.
 
-    Every row stays a message of its own. Rows with equal turns are ordered by role and text, and rows
-    without a turn come last.
+    Every row stays a message of its own, and other columns are ignored. Rows with equal turns are ordered by
+    role and text, and rows without a turn come last. With ``turns_per_part`` no task numbers more than that
+    many turns of a conversation; the log is the same.
     """
     require_columns(turns.columns, ["conv_id", "turn", "role", "text"], "turns")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), text_or_empty("role"), text_or_empty())
-    placed = turns.select("conv_id", "role", "text", (F.row_number().over(order) - 1).cast("long").alias("seq"))
+    rows, owner, earlier = turns.select("conv_id", "turn", "role", "text"), ["conv_id"], F.lit(0)
+    if turns_per_part is not None:
+        require_positive(turns_per_part=turns_per_part)
+        rows = rows.withColumn("part", F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("number")))
+        parts_so_far = Window.partitionBy("part.conv_id").orderBy(F.asc_nulls_last("part.number"))
+        sizes = rows.groupBy("part").count().withColumn("so_far", F.sum("count").over(parts_so_far))
+        rows, owner, earlier = rows.join(sizes, "part"), ["part"], F.col("so_far") - F.col("count")
+    order = Window.partitionBy(owner).orderBy(F.asc_nulls_last("turn"), text_or_empty("role"), text_or_empty())
+    placed = rows.withColumn("seq", (earlier + F.row_number().over(order) - 1).cast("long"))
     return placed.select("conv_id", "seq", F.col("seq").alias("turn"), F.lit("message").alias("kind"), "role", "text")
 
 
@@ -53,7 +61,8 @@ def format_conversations(events: DataFrame, turns_per_part: int | None = None) -
     Events delivered twice count once, and equal sequence numbers are ordered by kind, role and text. A null
     sequence number comes first, a null turn last, and null conversation ids form one conversation. Null
     texts are empty; a message has the last role that its events name, or the empty role. Events of a null
-    or unknown kind are ignored, and a conversation without messages gives no row.
+    or unknown kind are ignored, and a conversation without messages gives no row, nor does an empty log.
+    Texts of any length are kept whole, and other columns are ignored whatever their names.
     """
     messages = final_messages(events, turns_per_part)
     opening, closing = _marks(F.col("role"))

@@ -81,5 +81,12 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, capsys):
     assert bag(digests.drop("formatted_chars")) == bag(expected)
 
 
+def test_numbering_turns_in_parts_gives_the_same_log(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 2, None]), rng.choice([*range(-3, 20), None]), "user", str(at % 150)) for at in range(200)]
+    turns = frame(spark, TURNS, rows).withColumns({"part": F.lit(0), "count": F.lit(0)})
+    assert bag(chat.events_from_turns(turns, turns_per_part=4)) == bag(chat.events_from_turns(turns))
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert queries.conversation_digests(frame(spark, EVENTS, [])).collect() == []

@@ -8,6 +8,8 @@ whatever their names.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.llm.key_filter import KeyFilter
+from matinee.sources.scratch import materialize
 from matinee.validation import require_columns
 
 # The six ASCII white-space characters, which separate words, as the inside of a regex character class.
@@ -43,7 +45,14 @@ def boxed(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), F.struct("*").alias("row"))
 
 
-def keep_listed(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each :data:`KEY` that ``keys`` lists."""
-    numbered = boxed(documents).withColumn("repeat", F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)))
-    return numbered.where("repeat = 1").join(keys.select(*KEY), KEY, "left_semi").select("row.*")
+def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each :data:`KEY` that one of the rows' ``verdicts`` marks as ``kept``.
+
+    Only the rows that may have to go are shuffled.
+    """
+    per_key = verdicts.groupBy(*KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
+    affected = materialize(per_key.where("repeats > 1 OR NOT kept"), "verdicts")
+    rows, suspects = boxed(documents), KeyFilter(affected, "key_id")
+    numbered = suspects.hits(rows).withColumn("repeat", F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)))
+    cleared = numbered.where("repeat = 1").join(affected.where("NOT kept"), KEY, "left_anti")
+    return suspects.misses(rows).select("row.*").union(cleared.select("row.*"))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import KEY, keep_listed
+from matinee.llm.documents import KEY, apply_verdicts
 from matinee.llm.group_join import GroupJoin, JaccardSettings
 from matinee.operators.skew import salted_join, with_group_stats
 from matinee.sources.scratch import workspace
@@ -32,7 +32,7 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
     ``component_id`` is the smallest ``doc_id`` that links lead to, and exactly one row with that id is
     ``kept``. A null or empty text, or one of white space, has no shingles and links with nothing. Rows with
     equal ids are separate documents; a null id counts as the largest. Texts of any length are read whole,
-    and shingles are compared by 64-bit hashes.
+    and shingles are compared by 64-bit hashes. Other columns are ignored, and an empty table gives no rows.
     """
     with workspace(documents.sparkSession, "near-duplicates") as keep:
         join = GroupJoin(documents, settings)
@@ -55,7 +55,7 @@ def near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSet
 
 def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged; a repeated row stays once."""
-    return keep_listed(documents, near_duplicates(documents, settings).where("kept"))
+    return apply_verdicts(documents, near_duplicates(documents, settings))
 
 
 def similar_pairs(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> SimilarPairs:

@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from matinee.llm.documents import KEY, boxed, key_columns, text_or_empty, texts
+from matinee.llm.key_filter import KeyFilter
 from matinee.llm.lempel_ziv import Reference, anchored_blocks
 from matinee.llm.tasks import as_bytes, map_rows, small_batches, tasks_like
 from matinee.llm.words import Words
@@ -43,6 +45,7 @@ def duplicate_spans(
     One row per factor: the document's key columns, ``start`` (from 0) and ``length`` in words, and the
     ``source_id`` and ``source_start`` of another occurrence; -1 stands for a null id. Factors may overlap.
     ``blocks_per_task`` is about the most blocks that are parsed together and does not change what is covered.
+    An empty table has no factors.
     """
     require_positive(window=window, blocks_per_task=blocks_per_task)
     keyed = texts(documents, *key_columns()).select(*KEY, F.col("text").cast("binary"))
@@ -50,7 +53,7 @@ def duplicate_spans(
         index = materialize(_block_index(keyed, window), "block-index")
         tasks = tasks_like(index)
         wanted = materialize(_blocks_with_shared_anchors(index, blocks_per_task).coalesce(tasks), "shared-blocks")
-        blocks = map_rows(keyed.join(wanted, KEY), _cut_out, _BLOCK_SCHEMA)
+        blocks = map_rows(KeyFilter(wanted, "key_id").hits(keyed).join(wanted, KEY), _cut_out, _BLOCK_SCHEMA)
         parsed = materialize(_parse(blocks, window, tasks), "factors")
         is_factor = F.col("text").isNull()
         across_parts = _match_windows(parsed.where(~is_factor), window, tasks)
@@ -62,11 +65,13 @@ def remove_duplicate_spans(
 ) -> DataFrame:
     """Cut all occurrences of the :func:`duplicate_spans` out: ``doc_id, n_words, n_removed, text``.
 
-    Every input row gives one row. Windows are judged on the input, and what is left keeps its white space.
-    A null text is empty, and a text shorter than a window stays as it is. Rows with null or equal ids are
-    separate documents, so a row that is repeated loses all its windows like any other copy.
+    Every input row gives one row, so an empty table gives none, and other columns are ignored. Windows are judged
+    on the input, and what is left keeps its white space. A null text is empty, a text shorter than a window
+    stays as it is, and a text of any length is searched whole. Rows with null or equal ids are separate
+    documents, so a row that is repeated loses all its windows like any other copy.
     """
-    return _with_removal(texts(documents), window, blocks_per_task).select(
+    suspects, untouched = _with_spans(texts(documents), window, blocks_per_task)
+    return _with_removal(suspects.unionByName(untouched, allowMissingColumns=True)).select(
         "row.doc_id", "n_words", "n_removed", F.coalesce("rest", "row.text").alias("text")
     )
 
@@ -74,14 +79,15 @@ def remove_duplicate_spans(
 def strip_duplicate_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents, with all their columns, after :func:`remove_duplicate_spans`.
 
-    Documents without duplicate spans are untouched, and those that lose every word are dropped. A column
-    ``n_chars`` follows the shortened text.
+    Documents without duplicate spans are untouched, and those that lose every word are dropped. A numeric
+    column ``n_chars`` follows the shortened text.
     """
-    rows = _with_removal(documents, window, BLOCKS_PER_TASK).where("n_removed = 0 OR n_removed < n_words")
+    suspects, untouched = _with_spans(documents, window, BLOCKS_PER_TASK)
+    rows = _with_removal(suspects).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
-    if size_type := dict(documents.dtypes).get("n_chars"):
-        row = row.withField("n_chars", F.coalesce(F.length("rest").cast(size_type), "row.n_chars"))
-    return rows.select(row.alias("row")).select("row.*")
+    if "n_chars" in documents.columns and isinstance(size_type := documents.schema["n_chars"].dataType, NumericType):
+        row = row.withField("n_chars", F.coalesce(F.length("rest").try_cast(size_type), "row.n_chars"))
+    return untouched.select("row.*").union(rows.select(row.alias("row")).select("row.*"))
 
 
 def _block_index(keyed: DataFrame, window: int) -> DataFrame:
@@ -142,17 +148,18 @@ def _match_windows(windows: DataFrame, window: int, tasks: int) -> DataFrame:
     return map_rows(ordered.coalesce(tasks), match, _FACTOR_SCHEMA)
 
 
-def _with_removal(documents: DataFrame, window: int, blocks_per_task: int) -> DataFrame:
-    """Each boxed document with ``n_words``, ``n_removed`` and, if it changes, the ``rest`` of its text."""
+def _with_spans(documents: DataFrame, window: int, blocks_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The boxed documents that may change, with their ``spans`` if any, and the others, which are not shuffled."""
     factors = duplicate_spans(documents, window, blocks_per_task)
     spans = factors.groupBy(*KEY).agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("spans"))
-    removal = _removal(text_or_empty("row.text"), F.col("spans"))
-    return (
-        boxed(documents)
-        .join(spans, KEY, "left")
-        .select("row", removal.alias("cut"))
-        .select("row", "cut.n_words", "cut.n_removed", F.col("cut.rest").cast("string").alias("rest"))
-    )
+    rows, suspects = boxed(documents), KeyFilter(factors, "key_id")
+    return suspects.hits(rows).join(spans, KEY, "left"), suspects.misses(rows)
+
+
+def _with_removal(rows: DataFrame) -> DataFrame:
+    """Each boxed document with ``n_words``, ``n_removed`` and, if it changes, the ``rest`` of its text."""
+    cut = rows.select("row", _removal(text_or_empty("row.text"), F.col("spans")).alias("cut"))
+    return cut.select("row", "cut.n_words", "cut.n_removed", F.col("cut.rest").cast("string").alias("rest"))
 
 
 def _removal(text: Column, spans: Column) -> Column:

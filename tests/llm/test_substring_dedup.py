@@ -90,6 +90,12 @@ def test_stripping_keeps_columns_and_the_layout_of_what_stays(spark):
     assert bag(stripped) == bag((doc_id, text, *CLASHING, size) for doc_id, text, size in expected)
 
 
+def test_a_size_column_that_holds_no_number_is_left_alone(spark):
+    rows = [(doc_id, f"{prose('passage', 40)} end{doc_id}") for doc_id in (1, 2)]
+    stripped = strip_duplicate_spans(documents(spark, rows).withColumn("n_chars", F.struct(F.lit(7))))
+    assert bag(stripped) == bag((doc_id, f"end{doc_id}", *CLASHING, (7,)) for doc_id in (1, 2))
+
+
 def test_equal_words_and_only_those_hash_alike():
     texts = [text or "" for text in ODD_TEXTS] + ["abcdefgh abcdefgh\x00 abcdefghabcdefgh abcdefgh \x00 \x00\x00"]
     found, expected = Words([text.encode() for text in texts]), [word for text in texts for word in words(text)]

@@ -16,7 +16,7 @@ from matinee.llm.quality_classifier import fit_quality_model, measure_documents
 from matinee.llm.queries import PACKING_TOKENIZER
 from matinee.llm.substring_dedup import strip_duplicate_spans
 from matinee.llm.tables import read_table, trusted_documents
-from matinee.llm.tasks import tokenizer_file
+from matinee.llm.tasks import small_arrow_batches, tokenizer_file
 from matinee.session import build_session
 from matinee.sources.scratch import materialize, workspace
 
@@ -34,19 +34,28 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null and empty texts are copies of each other."""
+    """Keep one row of each text: that with the largest id, a null id counting as the smallest.
+
+    Null and empty texts are copies of each other, and very long texts are compared whole. Other columns are
+    carried along whatever their names, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates, that with the smallest id. Texts without words stay."""
+    """Keep one row of each class of near duplicates: that with the smallest id, a null id counting as the largest.
+
+    Null texts and those without words stay, very long texts are compared whole, and a repeated row stays once.
+    Other columns are carried along whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 35 or more words that occur twice, and drop the rows that hold nothing else.
 
-    Null, empty and short texts stay as they are.
+    Null, empty and short texts stay as they are, very long texts are searched whole, and a repeated row repeats
+    all its passages. Other columns are carried along whatever their names, and an empty table stays empty.
     """
     return strip_duplicate_spans(docs)
 
@@ -54,12 +63,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and place its pieces, with their ids, in sequences of 2,048 tokens.
 
-    A null or empty text is one end token.
+    A null or empty text is one end token, a very long text becomes many pieces, and a repeated row is packed
+    each time. Other columns are ignored, and an empty table gives no pieces.
     """
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids"))).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
-    )
+    with small_arrow_batches(spark):
+        packed = pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
 STAGES = [

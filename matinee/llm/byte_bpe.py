@@ -51,6 +51,8 @@ def encode(
     """Encode each text by a tiktoken rank file, without special tokens: ``doc_id, n_tokens, token_ids``.
 
     Every input row gives one row, repeated rows and null ids included; a null or empty text has no tokens.
+    Other columns are ignored, and an empty table gives no rows.
+
     The chunks of a long text are pre-tokenised by different tasks, while a text of one chunk is not
     shuffled. Chunk and overlap sizes never change the result. ``pattern`` must match every character, not
     look behind, and look ahead by no more than one pre-token.

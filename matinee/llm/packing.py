@@ -37,7 +37,8 @@ def token_pieces(
     """Encode each text by a ``tokenizers`` file, append ``end_id`` and cut what exceeds ``capacity``.
 
     Returns ``doc_id, piece, start, length, token_ids``; only a document's last piece may be shorter than
-    ``capacity``. A null or empty text is the end id alone. Repeated rows and null ids are documents too.
+    ``capacity``. A null or empty text is the end id alone. Repeated rows and null ids are documents too. Other
+    columns are ignored, and an empty table gives no rows.
     """
     require_positive(capacity=capacity)
     encoder = per_worker(documents.sparkSession, Path(tokenizer_path).read_text("utf-8"), text_encoder)

@@ -67,7 +67,8 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     to an earlier one) and ``n_repeat_words`` (words in five-word windows that occur twice or more).
 
     Every input row gives one row, repeated rows and null ids included. A null or empty text measures 0
-    throughout and has too few words. A text of n words costs n log n, and nothing is shuffled.
+    throughout and has too few words. A text of n words costs n log n, and nothing is shuffled. Other columns
+    are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     measurements = _bind(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0), partial(_measure, text))

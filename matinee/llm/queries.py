@@ -16,12 +16,14 @@ from matinee.llm.importance_resampling import resample
 from matinee.llm.jaccard_join import near_duplicates
 from matinee.llm.packing import pack, token_pieces
 from matinee.llm.quality_classifier import KEEP_FROM_SCORE, fit_quality_model, measure_documents
-from matinee.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from matinee.llm.quality_rules import BASE_POLICY, ablations, apply_policy, rule_ledger
+from matinee.llm.spelling_variants import spelling_variants, word_occurrences
 from matinee.llm.substring_dedup import remove_duplicate_spans
 from matinee.llm.suffix_dedup import remove_repeated_bytes
 from matinee.llm.tables import is_held_out, read_table, trusted_documents
-from matinee.llm.tasks import tokenizer_file
+from matinee.llm.tasks import small_arrow_batches, tokenizer_file
 from matinee.llm.token_counts import longest_prefix_within, prefix_token_counts
+from matinee.sources.scratch import materialize
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,13 +36,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = prefix_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_MODEL))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     cut_at = longest_prefix_within(F.when(over_limit, F.col("steps")), F.lit(CONTEXT_TOKENS))
-    return counts.select(
+    report = counts.select(
         "doc_id",
         "n_bytes",
         "n_tokens",
         over_limit.alias("over_limit"),
         F.coalesce(cut_at, F.length("steps")).alias("chars_within_limit"),
     )
+    with small_arrow_batches(spark):
+        return materialize(report, "token-counts")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +61,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_file(BYTE_RANKS)
     decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    report = decoded.select(
         "doc_id", "n_tokens", _sha256("token_ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
     )
+    with small_arrow_batches(spark):
+        return materialize(report, "round-trips")
 
 
 REPEATED_PASSAGES_SQL = r"""
@@ -133,10 +139,16 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each policy would regain without each of its rules."""
+    return ablations(rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    with small_arrow_batches(spark):
+        return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +175,10 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual form of each of the documents' longer words."""
+    return spelling_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

@@ -48,11 +48,9 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
 def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
     """Broadcast ``data`` of a fixed size; the function returned builds an object from it once per worker.
 
-    Such objects and their caches take much of a worker's memory, so this also makes Spark send smaller
-    Arrow batches, unless the session has a setting of its own.
+    Such objects and their caches take much of a worker's memory. On small executors, run the jobs that use
+    them with :func:`small_arrow_batches`.
     """
-    if spark.conf.get(_ARROW_BATCH_KEY, None) is None:
-        spark.conf.set(_ARROW_BATCH_KEY, _ARROW_BATCH_BYTES)
     shared = spark.sparkContext.broadcast({"data": data})
 
     def built() -> Built:

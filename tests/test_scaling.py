@@ -2,15 +2,20 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from matinee.evaluation.evaluator import Evaluator
 from matinee.models import layout, totals
 from matinee.models.base import wanting
 from matinee.models.cold_start import COVERAGE, ColdStartRanker, favourite_genres
 from matinee.models.factor import FactorModel, FactorSettings
+from matinee.models.families import FAMILIES
+from matinee.models.knn import KnnModel
 from matinee.operators.cleaning import clean_ratings
 from matinee.operators.lists import audit_lists, title_lists
 from matinee.operators.ratings import current_ratings
@@ -18,7 +23,7 @@ from matinee.operators.similarity import item_similarity
 from matinee.operators.skew import salted_join, with_group_stats
 from matinee.queries import metrics, serving
 from matinee.queries.inputs import SERVED_LIST
-from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, broadcast_if_small
+from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, broadcast_if_small, parallelism
 from matinee.streaming.ratings import CleanRatingStream
 from tests.faults import losing_shuffle_outputs
 from tests.helpers import configured
@@ -165,3 +170,18 @@ def test_a_tree_of_sums_gives_the_same_fit_as_one_sum(spark, train, monkeypatch)
     monkeypatch.setattr(totals, "_FAN_IN", 2)
     with configured(spark, {BROADCAST_BYTES_KEY: 20_000}):
         assert biases() == pytest.approx(flat, abs=1e-7)
+
+
+def test_a_few_histories_are_still_scored_by_many_tasks(spark, train):
+    lists = KnnModel(train).recommend(wanting(train.rows))
+    assert len(set(lists.select(F.spark_partition_id()).collect())) > min(parallelism(spark), 8) / 2
+
+
+@pytest.mark.parametrize("name", FAMILIES)
+def test_shared_groundwork_and_a_prepared_holdout_change_no_metric(inputs, train, catalog, name):
+    family, evaluator = FAMILIES[name], Evaluator(train, catalog)
+    trials = [replace(trial, epochs=2) if hasattr(trial, "epochs") else trial for trial in family.trials()[:2]]
+    alone = evaluator.evaluate(family.fit(train, catalog, trials[1:]), inputs.holdout())
+    model = family.fit(train, catalog, trials[1:], **family.groundwork(train, catalog, trials))
+    shared = evaluator.evaluate(model, evaluator.prepare(inputs.holdout(), partial(family.usable, catalog)))
+    assert shared.first().asDict() == pytest.approx(alone.first().asDict(), abs=1e-12)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.llm.exact_dedup import drop_exact_duplicates
 from matinee.llm.jaccard_join import drop_near_duplicates
 from matinee.llm.packing import pack, token_pieces
-from matinee.llm.quality_classifier import fit_quality_model, measure_documents
+from matinee.llm.quality_classifier import drop_poor_documents
 from matinee.llm.queries import PACKING_TOKENIZER
 from matinee.llm.substring_dedup import strip_duplicate_spans
 from matinee.llm.tables import read_table, trusted_documents
@@ -27,10 +27,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is judged as the empty text, a very long one whole, and repeated rows alike. Without good labels
     all rows stay. Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    with workspace(spark, "quality-model"):
-        measured = measure_documents(read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
-        model = fit_quality_model(measured)
-    return model.keep_good(docs)
+    with small_arrow_batches(spark):
+        return drop_poor_documents(docs, read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts and those without words stay, very long texts are compared whole, and a repeated row stays once.
     Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    return drop_near_duplicates(docs)
+    with small_arrow_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null, empty and short texts stay as they are, very long texts are searched whole, and a repeated row repeats
     all its passages. Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    return strip_duplicate_spans(docs)
+    with small_arrow_batches(spark):
+        return strip_duplicate_spans(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``; each result is saved as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark, "corpus-pipeline") as keep:
+    with workspace(spark, "corpus-pipeline") as keep, small_arrow_batches(spark):
         for name, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return keep(STAGES[-1][1](spark, docs, sf_dir))

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import matrix, values
 from matinee.llm.documents import texts
+from matinee.llm.key_filter import KeyFilter
 from matinee.llm.tasks import tasks_like
 from matinee.llm.text_features import INTERVALS, KNOTS, VIEWS, text_features
 from matinee.llm.text_profile import trusted_profile
 from matinee.llm.unlabelled_risk import estimate_prior, loss_sums, minimise, ranking_branches, risk_branches, sigmoid
 from matinee.session import concurrently
-from matinee.sources.scratch import materialize, scratch_scope
+from matinee.sources.scratch import materialize, scratch_scope, workspace
 from matinee.validation import require_positive
 
 KEEP_FROM_SCORE = 0.3
@@ -66,7 +67,9 @@ class QualityModel:
 
     def keep_good(self, documents: DataFrame, from_score: float = KEEP_FROM_SCORE) -> DataFrame:
         """The rows, with all their columns, whose ``text`` scores ``from_score`` or more. Nothing is shuffled."""
-        return documents.where(self.score(text_features(F.col("text"), self.profile)) >= from_score)
+        # A generator keeps Spark from moving the costly scoring ahead of joins that leave fewer rows to score.
+        rows = documents.select(F.explode(F.array(F.struct("*"))).alias("row"))
+        return rows.where(self.score(text_features(F.col("row.text"), self.profile)) >= from_score).select("row.*")
 
 
 def measure_documents(documents: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> MeasuredCorpus:
@@ -101,6 +104,22 @@ def fit_quality_model(measured: MeasuredCorpus) -> QualityModel:
     return QualityModel(dict(zip(VIEWS, models)), measured.profile)
 
 
+def drop_poor_documents(documents: DataFrame, corpus: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows that a model of ``corpus`` and its ``trusted`` ids keeps, with all their columns unchanged.
+
+    If the documents are that corpus, training has scored them already. Only the rows that may have a rejected
+    id are then measured again.
+    """
+    with workspace(documents.sparkSession, "quality-model") as keep:
+        measured = measure_documents(corpus, trusted)
+        model = fit_quality_model(measured)
+        if not documents.sameSemantics(corpus):
+            return model.keep_good(documents)
+        rejected = keep(measured.rows.where(model.score(F.col("features")) < KEEP_FROM_SCORE).select("doc_id"))
+    rows, suspects = texts(documents, F.struct("*").alias("row")), KeyFilter(rejected, "doc_id")
+    return suspects.misses(rows).select("row.*").union(model.keep_good(suspects.hits(rows)).select("row.*"))
+
+
 def basis(view: str, features: np.ndarray) -> np.ndarray:
     """A constant, then for each feature of a view and each interval how much of it the feature has passed."""
     chosen = features[:, [list(KNOTS).index(name) for name in VIEWS[view]]]

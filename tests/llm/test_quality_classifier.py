@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
-from matinee.llm.quality_classifier import Examples, basis, fit_quality_model, measure_documents
+from matinee.llm.quality_classifier import Examples, basis, drop_poor_documents, fit_quality_model, measure_documents
 from matinee.llm.tables import read_table, trusted_documents
 from matinee.llm.text_features import KNOTS, VIEWS, measure
 from matinee.llm.text_profile import PROFILE_CELLS, gram_cells, profile_of, strangeness
@@ -154,6 +154,15 @@ def test_every_odd_row_gets_a_score(spark, trusted):
     assert all(0 <= score <= 1 if trusted else score == 0.5 for _, score in scored)
 
 
+def test_filtering_the_training_corpus_equals_scoring_every_row(spark, supplied):
+    folder = supplied("sf0.001")
+    rows = [(row.doc_id, row.text) for row in read_table(spark, folder, "documents").collect()]
+    corpus, trusted = documents(spark, rows + rows[:9] + odd_rows()), trusted_documents(spark, folder)
+    expected = bag(fit_quality_model(measure_documents(corpus, trusted)).keep_good(corpus))
+    assert bag(drop_poor_documents(corpus, corpus, trusted)) == expected
+    assert len(rows) / 2 < expected.total() < len(rows)
+
+
 def test_a_model_of_an_empty_corpus_keeps_everything(spark):
     measured = measure_documents(documents(spark, []), frame(spark, "doc_id bigint", [(1,)]))
     assert measured.rows.isEmpty()

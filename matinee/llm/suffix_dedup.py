@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import bounds, owners, spans, values
+from matinee.functions.arrays import bounds, owners, ranges, spans, values
 from matinee.llm.byte_anchors import HOME_WINDOWS, Anchoring, home_of, homed_blocks
 from matinee.llm.documents import KEY, key_columns, texts
 from matinee.llm.run_length_index import RunLengthIndex, Strings
@@ -148,8 +148,12 @@ def _stream_visitors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
 
 
 def _mark(residents: pa.RecordBatch, visitors: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """A row for each run of the visitors' windows that match one place of the index, or that match nothing."""
-    indexed, streamed = Strings.of(residents["text"]), Strings.of(visitors["text"])
+    """A row for each run of the visitors' windows that match one place of the index, or that match nothing.
+
+    Equal visitors are streamed once.
+    """
+    encoded = visitors["text"].dictionary_encode()
+    indexed, streamed = Strings.of(residents["text"]), Strings.of(encoded.dictionary)
     index = RunLengthIndex(indexed)
     lengths, pointers = index.matching_statistics(streamed, window)
 
@@ -161,6 +165,9 @@ def _mark(residents: pa.RecordBatch, visitors: pa.RecordBatch, window: int) -> p
     length = np.minimum(np.append(heads[1:], len(begins)) + window - 1, streamed.edges[row + 1]) - heads
     heads, row, start, length = (column[length >= window] for column in (heads, row, start, length))
 
+    per_text, text = np.bincount(row, minlength=len(encoded.dictionary)), np.asarray(encoded.indices)
+    copies, row = ranges(bounds(per_text)[text], per_text[text]), owners(per_text[text])
+    heads, start, length = heads[copies], start[copies], length[copies]
     found = is_long[heads]
     source = _origins(residents, *indexed.locate(index.places(pointers[heads] * found)))
     return pa.record_batch(

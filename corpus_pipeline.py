@@ -20,6 +20,9 @@ from matinee.llm.tasks import small_arrow_batches, tokenizer_file
 from matinee.session import build_session
 from matinee.sources.scratch import materialize, workspace
 
+# Executors hold on to the buffers of one stage through all later ones, so the buffers are kept small.
+_BATCH_MEGABYTES = 2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the documents and labels in ``sf_dir``.
@@ -27,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is judged as the empty text, a very long one whole, and repeated rows alike. Without good labels
     all rows stay. Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    with small_arrow_batches(spark):
+    with small_arrow_batches(spark, _BATCH_MEGABYTES):
         return drop_poor_documents(docs, read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
 
 
@@ -46,7 +49,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts and those without words stay, very long texts are compared whole, and a repeated row stays once.
     Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    with small_arrow_batches(spark):
+    with small_arrow_batches(spark, _BATCH_MEGABYTES):
         return drop_near_duplicates(docs)
 
 
@@ -56,7 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null, empty and short texts stay as they are, very long texts are searched whole, and a repeated row repeats
     all its passages. Other columns are carried along whatever their names, and an empty table stays empty.
     """
-    with small_arrow_batches(spark):
+    with small_arrow_batches(spark, _BATCH_MEGABYTES):
         return strip_duplicate_spans(docs)
 
 
@@ -67,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     each time. Other columns are ignored, and an empty table gives no pieces.
     """
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    with small_arrow_batches(spark):
+    with small_arrow_batches(spark, _BATCH_MEGABYTES):
         packed = pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
@@ -84,7 +87,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``; each result is saved as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark, "corpus-pipeline") as keep, small_arrow_batches(spark):
+    with workspace(spark, "corpus-pipeline") as keep, small_arrow_batches(spark, _BATCH_MEGABYTES):
         for name, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return keep(STAGES[-1][1](spark, docs, sf_dir))

@@ -11,6 +11,7 @@ from matinee.llm.tasks import as_bytes, small_batches
 
 SEGMENT_COUNTERS = 2048
 
+_SEGMENTS_PER_BATCH = 64
 _SEGMENT_SCHEMA = "segment long, counts array<long>"
 
 
@@ -21,15 +22,16 @@ def count_hits(corpus: DataFrame, hits: Callable[[list[bytes]], np.ndarray], seg
     only one of them is collected.
     """
 
-    def as_batch(counters: np.ndarray) -> pa.RecordBatch:
+    def as_batches(counters: np.ndarray) -> Iterator[pa.RecordBatch]:
         used = np.flatnonzero(counters.any(axis=1))
-        return pa.record_batch({"segment": used, "counts": matrix_column(counters[used])})
+        for some in np.array_split(used, 1 + len(used) // _SEGMENTS_PER_BATCH):
+            yield pa.record_batch({"segment": some, "counts": matrix_column(counters[some])})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros((segments, SEGMENT_COUNTERS), np.int64)
         for batch in small_batches(batches):
             np.add.at(counters.ravel(), hits(as_bytes(batch["text"])), 1)
-        yield as_batch(counters)
+        yield from as_batches(counters)
 
     def added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counters = np.zeros((segments, SEGMENT_COUNTERS), np.int64)
@@ -39,5 +41,5 @@ def count_hits(corpus: DataFrame, hits: Callable[[list[bytes]], np.ndarray], seg
         return counters
 
     partial = corpus.select("text").mapInArrow(count, _SEGMENT_SCHEMA).repartition("segment")
-    totals = partial.mapInArrow(lambda batches: iter([as_batch(added_up(batches))]), _SEGMENT_SCHEMA)
+    totals = partial.mapInArrow(lambda batches: as_batches(added_up(batches)), _SEGMENT_SCHEMA)
     return added_up(totals.toArrow().to_batches()).ravel()

@@ -7,22 +7,21 @@ import numpy as np
 from matinee.functions.arrays import bounds, ranges
 from matinee.llm.words import Spans
 
-_SLOT_BITS = 22
-_POOL_BYTES = 32 * 2**20
+_POOL_BYTES_PER_SLOT = 8
 _ENTRY = np.dtype([("size", np.int32), ("first_cell", np.int32), ("start", np.int32), ("length", np.int32)])
 
 
 class SpanCache:
-    """Maps a piece of text to a run of numbers, in about 130 MB.
+    """Maps a piece of text to a run of numbers, in 32 bytes for each of ``2 ** slot_bits`` slots.
 
     A hash gives each piece one slot, which a later piece may take over, and a hit rests on comparing the bytes.
     Pieces and runs lie end to end in two pools, and the cache starts afresh when one is full. Look-ups cost a
     fraction of those in a large ``dict``.
     """
 
-    def __init__(self, dtype: np.dtype | str) -> None:
-        self._entries = np.zeros(2**_SLOT_BITS, _ENTRY)
-        self._pieces, self._runs = _Pool(np.uint64), _Pool(dtype)
+    def __init__(self, dtype: np.dtype | str, slot_bits: int = 22) -> None:
+        self._entries, self._slot_bits = np.zeros(2**slot_bits, _ENTRY), slot_bits
+        self._pieces, self._runs = (_Pool(kind, _POOL_BYTES_PER_SLOT << slot_bits) for kind in (np.uint64, dtype))
 
     def runs(self, pieces: Spans, compute: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The runs of all pieces end to end, and their lengths.
@@ -31,7 +30,7 @@ class SpanCache:
         """
         if self._pieces.is_full or self._runs.is_full:
             self._entries["size"] = self._pieces.used = self._runs.used = 0
-        slots = (pieces.hashes() >> (64 - _SLOT_BITS)).astype(np.int64)
+        slots = (pieces.hashes() >> (64 - self._slot_bits)).astype(np.int64)
         found = self._entries.take(slots)
         missing = np.flatnonzero(self._differ(found, pieces))
         while len(missing):
@@ -57,12 +56,13 @@ class SpanCache:
 
 
 class _Pool:
-    def __init__(self, dtype: np.dtype | str) -> None:
-        self.numbers, self.used = np.zeros(_POOL_BYTES // np.dtype(dtype).itemsize, dtype), 0
+    def __init__(self, dtype: np.dtype | str, size_bytes: int) -> None:
+        self._room = size_bytes // np.dtype(dtype).itemsize
+        self.numbers, self.used = np.zeros(self._room, dtype), 0
 
     @property
     def is_full(self) -> bool:
-        return self.used * self.numbers.itemsize > 0.9 * _POOL_BYTES
+        return self.used > 0.9 * self._room
 
     def append(self, numbers: np.ndarray) -> int:
         """Add numbers, growing if need be, and tell where they start."""

@@ -17,7 +17,6 @@ from matinee.functions.arrays import spans
 Built = TypeVar("Built")
 
 _ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 8 * 2**20
 _SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -33,12 +32,12 @@ def tasks_like(stored: DataFrame) -> int:
 
 
 @contextmanager
-def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+def small_arrow_batches(spark: SparkSession, megabytes: int = 8) -> Iterator[None]:
     """Have Spark send smaller Arrow batches to the jobs run in the block, unless the session has its own setting."""
     if spark.conf.get(_ARROW_BATCH_KEY, None) is not None:
         yield
         return
-    spark.conf.set(_ARROW_BATCH_KEY, _ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_KEY, megabytes * 2**20)
     try:
         yield
     finally:

@@ -60,7 +60,7 @@ class _WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, added_tokens: list[str]) -> None:
-        self._tokenizer, self._cache = tokenizer, SpanCache(ID_TYPE)
+        self._tokenizer, self._cache = tokenizer, SpanCache(ID_TYPE, slot_bits=20)
         self._added = [re.compile(re.escape(token.encode())) for token in added_tokens]
         self._kinds = bytes(_ascii_kind(chr(byte)) for byte in range(256))
         latin = [bytes([_LATIN_LEAD, byte]).decode(errors="ignore") * (byte >= 0x80) for byte in range(256)]

@@ -63,13 +63,12 @@ def test_encoding_equals_the_library(name):
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
+@pytest.mark.parametrize("slot_bits", [3, 6])
 @pytest.mark.parametrize("all_collide", [False, True])
-def test_a_crowded_cache_still_gives_every_piece_its_own_run(monkeypatch, all_collide):
-    monkeypatch.setattr(span_cache, "_SLOT_BITS", 3)
-    monkeypatch.setattr(span_cache, "_POOL_BYTES", 512)
+def test_a_crowded_cache_still_gives_every_piece_its_own_run(monkeypatch, all_collide, slot_bits):
     if all_collide:
         monkeypatch.setattr(Spans, "hashes", lambda spans: np.zeros(len(spans.sizes), np.uint64))
-    cache, rng = span_cache.SpanCache(np.uint8), np.random.default_rng(0)
+    cache, rng = span_cache.SpanCache(np.uint8, slot_bits), np.random.default_rng(0)
     for size in rng.integers(0, 40, 50):
         keys = rng.integers(1, 30, size)
         found = Words([b"\x00" * (key // 2) + b"ab"[key % 2 :] for key in keys.tolist()])

@@ -79,7 +79,7 @@ def min_max(value: Column, low: Column, high: Column, constant: float) -> Column
     return F.when(high - low > NEGLIGIBLE, (value - low) / (high - low)).otherwise(constant)
 
 
-def dot(left: str, right: str) -> Column:
+def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two array columns; null if either is null."""
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -14,7 +14,7 @@ from matinee.models.neighbor_scoring import ESTIMATE_SCHEMA, NeighborScorer
 from matinee.models.neighbor_shards import ShardMap, admits, bars, may_pass_bar
 from matinee.models.neighbor_weights import shard_weights
 from matinee.models.selection import LIST_SCHEMA
-from matinee.models.shards import MovieShards, merged_lists, shard_of, shards_needed
+from matinee.models.shards import MovieShards, merged_lists, shard_of, shards_needed, waves
 from matinee.operators.ratings import PAIR, RatingSet, of_users
 from matinee.operators.similarity import MEASURES, MOVIE_PAIR, item_similarity
 from matinee.operators.skew import lookup_join
@@ -123,7 +123,7 @@ class KnnModel(Recommender):
         if self._map:
             return self._lists_by_waves(users).drop("top_n")
         histories = self.ratings.rows.join(users, "user_id").groupBy(users.columns).agg(_rated())
-        return self._shards.lists(_as_arrays(histories), self._scorer.rank_candidates, _ORDER)
+        return self._visit(histories, self._shards).drop("top_n")
 
     def _histories(self, users: DataFrame) -> DataFrame:
         """Per user and shard the ratings that matter there, in movie order; never more than the shard has pairs."""
@@ -134,7 +134,7 @@ class KnnModel(Recommender):
     def _lists_by_waves(self, users: DataFrame) -> DataFrame:
         """Everyone visits the first shard, and of the others those that may pass the end of the list so far."""
         shard_map, scale = self._map, self._scorer.scale
-        (first, *later), mean = shard_map.waves(), min(max(self.ratings.mean, scale.low), scale.high)
+        (first, *later), mean = waves(sorted(shard_map.first_ids)), min(max(self.ratings.mean, scale.low), scale.high)
         ratings = materialize(self.ratings.of_users(users), "asking-users")
         askers = of_users(users, ratings).withColumn("shard", F.lit(first[0]))
         histories = shard_map.reached(ratings, first).groupBy("user_id").agg(_rated())

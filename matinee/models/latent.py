@@ -7,22 +7,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
 from matinee.functions.numeric import NEGLIGIBLE, RatingScale, dot
 from matinee.models import selection
-from matinee.models.shards import MovieShards, in_every_shard, shard_of, shards_needed
+from matinee.models.latent_shards import AppealMap
+from matinee.models.shards import Kernel, MovieShards, merged_lists, shards_needed, waves
+from matinee.operators.ratings import PAIR, of_users
 from matinee.operators.skew import lookup_join
-from matinee.sources.scratch import stored_property
+from matinee.session import shuffled
+from matinee.sources.scratch import materialize, stored_property
 
 UNBOUNDED = RatingScale(float("-inf"), float("inf"))
 
 # This many movies of highest bias are scored first, to learn what any other movie has to beat.
 _PROBE_MOVIES = 64
 
+_LIST = ["variant", "user_id", "top_n"]
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -74,33 +79,69 @@ class LatentSpace:
         """The best unseen movies for ``user_id, top_n``.
 
         A movie is not scored if, by the Cauchy-Schwarz bound, it cannot beat the end of a list by more
-        than ``tolerance``. The lists are exact for a tolerance of 0.
+        than ``tolerance``. The lists are exact for a tolerance of 0. Beyond the broadcast limit users skip
+        whole shards by the same rule (:mod:`matinee.models.latent_shards`).
         """
-        count = self._shards.count
-        seen = (
-            self.seen.join(users, "user_id", "left_semi")
-            .groupBy("user_id", shard_of("movie_id", count).alias("shard"))
-            .agg(F.collect_list("movie_id").alias("seen"))
-        )
-        asked = in_every_shard(users, count).join(seen, ["user_id", "shard"], "left")
-        rows = self.users.join(asked, "user_id").selectExpr(
-            "variant", "user_id", "shard", "top_n", "bias", "factors", "coalesce(seen, array()) AS seen"
-        )
+        users, vectors = users.select("user_id", "top_n"), self.users.select("variant", "user_id", "bias", "factors")
         kernel = partial(_rank_candidates, offset=self.offset, scale=self.scale, tolerance=tolerance)
-        tie = "string(entry.movie_id)" if self.text_ties else "entry.movie_id"
-        return self._shards.lists(rows, kernel, f"-entry.score, {tie}")
+        if self._shard_count > 1:
+            return self._lists_by_waves(vectors.join(users, "user_id"), kernel, tolerance).drop("top_n")
+        asked = _with_seen(users, of_users(self.seen, users), ["user_id"])
+        return self._shards.apply(vectors.join(asked, "user_id"), kernel, selection.LIST_SCHEMA).drop("top_n")
+
+    def _lists_by_waves(self, askers: DataFrame, kernel: Kernel, tolerance: float) -> DataFrame:
+        """Everyone visits the first shard, and of the others those that may pass the end of the list so far."""
+        first, *later = waves(range(self._shard_count))
+        order = "-entry.score, " + ("string(entry.movie_id)" if self.text_ties else "entry.movie_id")
+        askers = materialize(askers, "asking-users")
+        lists = self._visit(askers.withColumn("shard", F.lit(first[0])), first, kernel)
+        for wave in later:
+            lists = materialize(lists, "lists-so-far")
+            waiting = askers.join(shuffled(lists.where("top_n > 0")), _LIST)
+            waiting = waiting.select(*askers.columns, self._bar(tolerance).alias("bar"))
+            visits = materialize(self._map.visits(waiting, wave).drop("bar"), "shard-visits")
+            last = visits.agg(F.max("shard")).first()[0]
+            if last is not None:
+                lists = merged_lists(lists.union(self._visit(visits, range(wave[0], last + 1), kernel)), order)
+        return lists
+
+    def _bar(self, tolerance: float) -> Column:
+        """What a movie's bias and factor product must reach to enter a user's list of ``scores``.
+
+        Any movie may enter a list that is not full, or that ends at the foot of the scale, where all scores tie.
+        """
+        last = F.try_element_at("scores", F.lit(-1))
+        is_open = (F.size("scores") < F.col("top_n")) | (last <= self.scale.low)
+        return F.when(is_open, float("-inf")).otherwise(last + tolerance - self.offset - F.col("bias"))
+
+    def _visit(self, visits: DataFrame, wave: Sequence[int], kernel: Kernel) -> DataFrame:
+        seen = self._map.located(of_users(self.seen.select(PAIR), visits), wave)
+        rows = _with_seen(visits, seen, ["variant", "user_id", "shard"])
+        return self._shards.only(wave).apply(rows, kernel, selection.LIST_SCHEMA)
 
     @stored_property
-    def _shards(self) -> MovieShards:
+    def _shard_count(self) -> int:
         size_bytes = 12 * self.movie_count * sum(width + 2 for width in self.widths)
-        count = shards_needed(self.movies.sparkSession, size_bytes)
-        table = self.movies.select(
-            "variant", "movie_id", "bias", "factors", shard_of("movie_id", count).alias("shard")
-        )
+        return min(shards_needed(self.movies.sparkSession, size_bytes), max(self.movie_count, 1))
+
+    @stored_property
+    def _map(self) -> AppealMap:
+        return AppealMap.of(self.users, self.movies, self.movie_count, self.widths, self._shard_count)
+
+    @stored_property
+    def _shards(self) -> MovieShards:
+        count = self._shard_count
+        table = self._map.movies if count > 1 else self.movies.select("variant", "movie_id", "bias", "factors")
         prepare = partial(_candidates, text_ties=self.text_ties)
         return MovieShards(table, count, prepare, self.seen_count * len(self.widths))
 
 
+def _with_seen(rows: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the array of ``seen`` movies that share the keys; it is no longer than a shard."""
+    grouped = seen.groupBy(keys).agg(F.collect_list("movie_id").alias("seen"))
+    return rows.join(grouped, keys, "left").withColumn("seen", F.coalesce("seen", F.array()))
+
+
 def _candidates(table: pa.Table, text_ties: bool) -> dict[int, dict[str, np.ndarray]]:
     """Per variant, the arrays of one shard's movies in id order; a vector is the bias and the factors."""
     result = {}

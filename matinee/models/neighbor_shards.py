@@ -19,9 +19,6 @@ from matinee.operators.skew import lookup_join
 from matinee.session import broadcast_if_small
 from matinee.sources.scratch import materialize
 
-# Each wave ends at this many times the number of shards visited before it.
-_WAVE_GROWTH = 4
-
 
 @dataclass(frozen=True)
 class ShardMap:
@@ -71,14 +68,6 @@ class ShardMap:
         copies = pairs.withColumn("shard", F.explode(F.array_distinct(F.array(own_shards)))).drop(*own_shards)
         return cls(homes, copies, reach, reach.count(), dict(shards.select("shard", "first").collect()))
 
-    def waves(self) -> list[list[int]]:
-        """The shards in groups of growing size, the loneliest movies first."""
-        shards, waves, visited = sorted(self.first_ids), [], 0
-        while visited < len(shards):
-            waves.append(shards[visited : max(_WAVE_GROWTH * visited, 1)])
-            visited += len(waves[-1])
-        return waves
-
     def reached(self, ratings: DataFrame, wave: Sequence[int] | None = None) -> DataFrame:
         """Each rating with the :attr:`reach` of its movie, in all shards or those of a wave."""
         reach = self.reach if wave is None else self.reach.where(F.col("shard").between(wave[0], wave[-1]))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.arrays import Batch
-from matinee.models.selection import LIST_SCHEMA
 from matinee.session import broadcast_limit, group_limit, parallelism
 from matinee.sources.scratch import materialize
 
@@ -26,6 +25,9 @@ Kernel = Callable[[Iterable[Batch], Any], Iterator[pa.RecordBatch]]
 # Users are streamed, so one copy of a shard can serve this many times the rows that a task may hold.
 _GROUPS_PER_COPY = 100
 
+# Each wave ends at this many times the number of shards visited before it.
+_WAVE_GROWTH = 4
+
 
 def shards_needed(spark: SparkSession, size_bytes: int) -> int:
     """The number of shards that keeps each within the broadcast limit."""
@@ -42,6 +44,15 @@ def in_every_shard(rows: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
 
+def waves(shards: Sequence[int]) -> list[Sequence[int]]:
+    """The shards in groups of growing size, beginning with the first alone."""
+    groups, visited = [], 0
+    while visited < len(shards):
+        groups.append(shards[visited : max(_WAVE_GROWTH * visited, 1)])
+        visited += len(groups[-1])
+    return groups
+
+
 class MovieShards:
     """The movie side of a model, ready to be put next to user rows.
 
@@ -100,11 +111,6 @@ class MovieShards:
             .mapInArrow(meet, schema)
         )
 
-    def lists(self, users: DataFrame, kernel: Kernel, order: str) -> DataFrame:
-        """Apply a kernel that yields :func:`best_lists`, and make the :func:`merged_lists` of all shards."""
-        lists = self.apply(users, kernel, LIST_SCHEMA)
-        return (lists if self.count == 1 else merged_lists(lists, order)).drop("top_n")
-
 
 def merged_lists(lists: DataFrame, order: str) -> DataFrame:
     """The best ``top_n`` entries of all lists of a variant and user.

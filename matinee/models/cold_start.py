@@ -22,7 +22,7 @@ from matinee.operators.catalog import Catalog
 from matinee.operators.lists import rank_into_lists
 from matinee.operators.ordering import number_rows, top_per_group
 from matinee.operators.ratings import PAIR, RatingSet
-from matinee.operators.skew import SALT, lookup_join, per_used_salt, salted, used_salts
+from matinee.operators.skew import lookup_join, salted, salted_join, used_salts
 from matinee.session import concurrently, shuffled, spread
 from matinee.sources.scratch import materialize, stored_property
 from matinee.validation import require_choice
@@ -117,8 +117,8 @@ class ColdStartRanker:
             lambda: self._shelves if boosted else self.movies_for(strategy),
         )
         lists = rank(cases.select("case_id", "top_n", "depth", "case.*"))
-        lists = per_used_salt(lists.join(cases.drop("top_n", "depth"), "case_id"))
-        return requests.join(shuffled(lists), ["case", SALT]).selectExpr(
+        lists = lists.join(cases.drop("top_n", "depth"), "case_id")
+        return salted_join(requests, lists, ["case"], ["request_id"], salts="case_salts").selectExpr(
             "request_id", "slice(movie_ids, 1, top_n) AS movie_ids", "slice(scores, 1, top_n) AS scores"
         )
 
@@ -148,7 +148,8 @@ class ColdStartRanker:
         requests = materialize(requests, "fallback-requests")
 
         depth = F.least(F.col("case.excluded") + F.max("top_n"), F.lit(max(self.catalog.size, 1)))
-        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"), depth.alias("depth"), used_salts())
+        salts = used_salts().alias("case_salts")
+        cases = requests.groupBy("case").agg(F.max("top_n").alias("top_n"), depth.alias("depth"), salts)
         return requests, materialize(cases.withColumn("case_id", F.monotonically_increasing_id()), "fallback-cases")
 
     def _cover_genres(self, cases: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import broadcast_rows, fits_broadcast, group_limit, shuffled
+from matinee.session import broadcast_rows, fits_broadcast, group_limit, parallelism, shuffled
 
 SALT = "_salt"
+_USED_SALT = "_used_salt"
 
 # The salts that a key uses are recorded as the bits of one positive long.
 _SALTS = 63
@@ -108,14 +109,15 @@ def salted_join(
     """Join with a ``lookup`` of any size that has few rows per key.
 
     Each row of the lookup is copied only to the salts that its key uses. Finding those takes a second pass
-    over ``rows``, unless the lookup brings the :func:`used_salts` along in the column ``salts``.
+    over ``rows``, unless the lookup brings the :func:`used_salts` along in the column ``salts``. If a shuffle
+    has more tasks than there are such salts, one more pass weighs them and splits them down to the group limit.
     """
     rows = salted(rows, spread_by)
     if salts is None:
         lookup = lookup.join(rows.groupBy(*keys).agg(used_salts()), list(keys))
     else:
         lookup = lookup.withColumn("_salts", F.col(salts))
-    return _join_on_salt(rows, per_used_salt(lookup), keys, how)
+    return _join_on_used_salts(rows, lookup, keys, spread_by, how)
 
 
 def with_group_stats(
@@ -127,11 +129,11 @@ def with_group_stats(
 ) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` that never gathers a group in one task.
 
-    Groups with a null key or that fail ``having`` are left out. ``rows`` is read twice.
+    Groups with a null key or that fail ``having`` are left out. ``rows`` is read as in :func:`salted_join`.
     """
     rows = salted(rows, spread_by)
     groups = rows.groupBy(*keys).agg(used_salts(), *stats)
-    return _join_on_salt(rows, per_used_salt(groups if having is None else groups.where(having)), keys, "inner")
+    return _join_on_used_salts(rows, groups if having is None else groups.where(having), keys, spread_by, "inner")
 
 
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -144,10 +146,16 @@ def used_salts() -> Column:
     return F.bit_or(F.expr(f"shiftleft(1L, {SALT})")).alias("_salts")
 
 
-def per_used_salt(groups: DataFrame) -> DataFrame:
-    """Repeat each group once for each of its :func:`used_salts`."""
+def _join_on_used_salts(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Repeat each group for its :func:`used_salts`; key and salt together then act as the key of a balanced join."""
     possible = F.expr(f"if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), sequence(0, {_SALTS - 1}))")
-    return groups.withColumn(SALT, F.explode(possible)).where(F.getbit("_salts", SALT) == 1).drop("_salts")
+    copies = groups.withColumn(SALT, F.explode(possible)).where(F.getbit("_salts", SALT) == 1).drop("_salts")
+    if parallelism(rows.sparkSession) <= _SALTS:
+        return _join_on_salt(rows, copies, keys, how)
+    rows, copies = (side.withColumnRenamed(SALT, _USED_SALT) for side in (rows, copies))
+    return balanced_join(rows, copies, [*keys, _USED_SALT], [*spread_by, _USED_SALT], how).drop(_USED_SALT)
 
 
 def _join_on_salt(rows: DataFrame, copies: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

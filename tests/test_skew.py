@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from matinee.operators.skew import SALT, Salts, lookup_join
+from matinee.operators.skew import SALT, Salts, lookup_join, salted_join, with_group_stats
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
 from tests.helpers import configured
 
+MANY_TASKS = {"spark.sql.shuffle.partitions": 150, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def skewed(spark, size):
     """Half of the rows have the key -1, a tenth -2 and a tenth none; the other keys have ten rows each."""
@@ -48,3 +51,23 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how, size):
     plain = rows.join(lookup, "key", how)
     assert joined.columns == plain.columns
     assert Counter(joined.collect()) == Counter(plain.collect())
+
+
+def test_a_hot_group_is_spread_over_all_tasks_of_a_wide_shuffle(spark):
+    with configured(spark, MANY_TASKS | {GROUP_ROWS_KEY: 20}):
+        joined = with_group_stats(skewed(spark, 60_000), ["key"], [F.count("*").alias("size")], ["id"])
+        result = joined.select("size", F.spark_partition_id().alias("task")).collect()
+    assert joined.columns == ["key", "id", "size"]
+    assert Counter(row.size for row in result) == {30_000: 30_000, 6000: 6000, 10: 18_000}
+    hottest = Counter(row.task for row in result if row.size == 30_000)
+    assert len(hottest) == 150
+    assert max(hottest.values()) < 30_000 / 63
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_splitting_hot_salts_changes_no_row(spark, how):
+    rows = skewed(spark, 3000)
+    lookup = spark.range(400).selectExpr("if(id = 9, NULL, id DIV 2 - 1) AS key", "id AS value")
+    with configured(spark, MANY_TASKS | {GROUP_ROWS_KEY: 5}):
+        joined = salted_join(rows, lookup, ["key"], ["id"], how)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())

@@ -58,7 +58,7 @@ class Evaluator:
 
     def prepare(self, holdout: DataFrame, usable: Callable[[DataFrame], DataFrame]) -> PreparedHoldout:
         """Do once what :meth:`evaluate` would for every model that learns from and predicts the ``usable`` ratings."""
-        rows = self._stored(of_users(holdout, usable(self.train.rows)))
+        rows = materialize(of_users(holdout, usable(self.train.rows)), "holdout")
         ideals = ideal_rankings(usable(rows).withColumnRenamed("rating", "true_rating"), ["user_id"], self.settings)
         users = wanting(rows, self.settings.list_size).join(ideals, "user_id", "left")
         return PreparedHoldout(rows, materialize(users, "holdout-users"))

@@ -18,7 +18,7 @@ from matinee.models.shards import MovieShards, merged_lists, shard_of, shards_ne
 from matinee.operators.ratings import PAIR, RatingSet, of_users
 from matinee.operators.similarity import MEASURES, MOVIE_PAIR, item_similarity
 from matinee.operators.skew import lookup_join
-from matinee.session import broadcast_limit, shuffled
+from matinee.session import broadcast_limit, concurrently, fits_broadcast, shuffled
 from matinee.sources.scratch import materialize
 from matinee.validation import require_at_least, require_choice
 
@@ -57,6 +57,7 @@ class KnnModel(Recommender):
 
     Args:
         pairs: A stored result of :func:`item_similarity` for these ratings, to use instead of computing it.
+        histories: The ratings grouped by user, as :meth:`groundwork` stores them; a sharded model groups its own.
         near_best: Score only the closest neighbours of a user's best-rated movies, going on for as long as that
             improves the list. Scores stay exact.
     """
@@ -70,9 +71,11 @@ class KnnModel(Recommender):
         scale: RatingScale = PREDICTED_RATINGS,
         pairs: DataFrame | None = None,
         near_best: bool = False,
+        histories: DataFrame | None = None,
     ) -> None:
         self.ratings = ratings
         self.variants = tuple(variants)
+        self._stored_histories = histories
         self._scorer = NeighborScorer(self.variants, ratings.mean, scale, near_best)
 
         spark, measures = ratings.spark, measures_of(self.variants)
@@ -94,7 +97,12 @@ class KnnModel(Recommender):
 
     @staticmethod
     def groundwork(ratings: RatingSet, variants: Sequence[KnnSettings]) -> dict[str, DataFrame]:
-        return {"pairs": materialize(item_similarity(ratings, measures_of(variants)), "movie-pairs")}
+        """The similarities and, if the number of movies bounds their length, the histories."""
+        tables = {"pairs": item_similarity(ratings, measures_of(variants))}
+        if fits_broadcast(ratings.spark, ratings.movie_count):
+            tables["histories"] = _grouped(ratings.rows, ["user_id"])
+        steps = [partial(materialize, table, name) for name, table in tables.items()]
+        return dict(zip(tables, concurrently(ratings.spark, *steps)))
 
     def known_users(self) -> DataFrame:
         return self.ratings.rows.select("user_id").distinct()
@@ -122,14 +130,19 @@ class KnnModel(Recommender):
         users = users.select("user_id", "top_n")
         if self._map:
             return self._lists_by_waves(users).drop("top_n")
-        histories = self.ratings.rows.join(users, "user_id").groupBy(users.columns).agg(_rated())
-        return self._visit(histories, self._shards).drop("top_n")
+        if self._stored_histories is None:
+            histories = _grouped(self.ratings.rows.join(users, "user_id"), users.columns)
+        else:
+            histories = self._stored_histories.join(users, "user_id")
+        return self._shards.apply(histories, self._scorer.rank_candidates, LIST_SCHEMA).drop("top_n")
 
     def _histories(self, users: DataFrame) -> DataFrame:
         """Per user and shard the ratings that matter there, in movie order; never more than the shard has pairs."""
-        rows = self.ratings.of_users(users)
-        rows = self._map.reached(rows) if self._map else rows.select("*", _only_shard())
-        return _as_arrays(rows.groupBy("user_id", "shard").agg(_rated()))
+        if self._map:
+            return _grouped(self._map.reached(self.ratings.of_users(users)), ["user_id", "shard"])
+        if self._stored_histories is None:
+            return _grouped(self.ratings.of_users(users).select("*", _only_shard()), ["user_id", "shard"])
+        return self._stored_histories.withColumn("shard", F.lit(0))
 
     def _lists_by_waves(self, users: DataFrame) -> DataFrame:
         """Everyone visits the first shard, and of the others those that may pass the end of the list so far."""
@@ -168,6 +181,10 @@ def _rated() -> Column:
     return F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("rated")
 
 
+def _grouped(ratings: DataFrame, keys: list[str]) -> DataFrame:
+    return _as_arrays(ratings.groupBy(keys).agg(_rated()))
+
+
 def _as_arrays(histories: DataFrame) -> DataFrame:
     arrays = {"seen": F.coalesce("rated.movie_id", F.array()), "ratings": F.coalesce("rated.rating", F.array())}
     return histories.withColumns(arrays).drop("rated")

@@ -7,7 +7,9 @@ import pytest
 
 from matinee.evaluation.evaluator import Evaluator
 from matinee.evaluation.tuning import GridSearch, SearchSettings
-from matinee.models import knn
+from matinee.models import knn, training
+from matinee.models.hybrid import HybridModel
+from matinee.models.hybrid_block import HybridSettings
 from matinee.models.shards import MovieShards
 from matinee.session import BROADCAST_BYTES_KEY
 from tests.helpers import configured
@@ -30,3 +32,19 @@ def test_a_broadcast_model_is_stored_compressed(spark):
     shards = MovieShards(spark.range(1), 1, lambda _: (np.eye(500), np.empty(0), None), 0)
     assert os.path.getsize(shards._broadcast._path) < np.eye(500).nbytes / 10
     np.testing.assert_equal(shards._broadcast.value, (np.eye(500), np.empty(0), None))
+
+
+def test_runs_that_are_too_large_together_take_turns_and_fit_alike(train, catalog, monkeypatch):
+    def parameters():
+        variants = [HybridSettings(4, 10, loss="bpr"), HybridSettings(3, 4), HybridSettings(4, 5, loss="bpr")]
+        return sorted(HybridModel(train, catalog, variants).parameters().collect())
+
+    def counting(state, *others):
+        cached_runs.append(state.where("run >= 0").select("run").distinct().count())
+        return add_reports(state, *others)
+
+    together, cached_runs, add_reports = parameters(), [], training.add_reports
+    monkeypatch.setattr(training, "_STATE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(training, "add_reports", counting)
+    assert parameters() == together
+    assert cached_runs == [1, 1, 1]

@@ -3,15 +3,17 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.evaluation.evaluator import Evaluator
 from matinee.evaluation.tuning import GridSearch, SearchSettings
 from matinee.models import knn, training
+from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
-from matinee.models.shards import MovieShards
-from matinee.session import BROADCAST_BYTES_KEY
+from matinee.models.shards import MovieShards, in_every_shard
+from matinee.session import BROADCAST_BYTES_KEY, cores
 from tests.helpers import configured
 
 
@@ -48,3 +50,22 @@ def test_runs_that_are_too_large_together_take_turns_and_fit_alike(train, catalo
     monkeypatch.setattr(training, "add_reports", counting)
     assert parameters() == together
     assert cached_runs == [1, 1, 1]
+
+
+def test_a_resumed_search_holds_one_measure_at_a_time():
+    family = FAMILIES["knn"]
+    batches = family.batches(dict(enumerate(family.trials()[3:], start=4)), family.trials_at_once)
+    assert [list(batch) for batch in batches] == [list(range(first, 19, 3)) for first in (4, 5, 6)]
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_a_shard(spark):
+    def count_users(batches, shard):
+        yield pa.record_batch({"users": [sum(batch.num_rows for batch in batches)]})
+
+    spark = spark.newSession()
+    users = in_every_shard(spark.range(1000).toDF("user_id"), 2)
+    with configured(spark, {"spark.sql.shuffle.partitions": 8 * cores(spark)}):
+        shards = MovieShards(spark.range(2).selectExpr("int(id) AS shard"), 2, len, 1000)
+        copies = shards.only([0, 1]).apply(users, count_users, "users bigint").collect()
+    assert sum(row.users for row in copies) == 2000
+    assert len(copies) <= cores(spark) + 1

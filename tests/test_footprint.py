@@ -13,7 +13,7 @@ from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.shards import MovieShards, in_every_shard
-from matinee.session import BROADCAST_BYTES_KEY, cores
+from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, cores
 from tests.helpers import configured
 
 
@@ -69,3 +69,12 @@ def test_more_shuffle_partitions_make_no_more_copies_of_a_shard(spark):
         copies = shards.only([0, 1]).apply(users, count_users, "users bigint").collect()
     assert sum(row.users for row in copies) == 2000
     assert len(copies) <= cores(spark) + 1
+
+
+def test_a_search_over_very_many_users_stores_one_run_at_a_time(spark, train):
+    family = FAMILIES["hybrid"]
+    assert family.batch_size(train) == 27
+    with configured(spark, {GROUP_ROWS_KEY: 1}):
+        batches = family.batches(dict(enumerate(family.trials())), family.batch_size(train))
+    assert sorted(index for batch in batches for index in batch) == list(range(108))
+    assert [[trial.epochs for trial in batch.values()] for batch in batches] == [[15, 30, 45]] * 36

@@ -8,11 +8,13 @@ import pytest
 
 from matinee.evaluation.evaluator import Evaluator
 from matinee.evaluation.tuning import GridSearch, SearchSettings
-from matinee.models import knn, training
+from matinee.models import knn, layout, totals, training
+from matinee.models.factor import FactorModel, FactorSettings
 from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.shards import MovieShards, in_every_shard
+from matinee.operators.ratings import RatingSet
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, cores
 from tests.helpers import configured
 
@@ -78,3 +80,27 @@ def test_a_search_over_very_many_users_stores_one_run_at_a_time(spark, train):
         batches = family.batches(dict(enumerate(family.trials())), family.batch_size(train))
     assert sorted(index for batch in batches for index in batch) == list(range(108))
     assert [[trial.epochs for trial in batch.values()] for batch in batches] == [[15, 30, 45]] * 36
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of the reports that reach the driver, pass by pass."""
+    sizes, collect = [], totals.BroadcastTotals
+
+    def measuring(blocks, reports):
+        sizes.append(reports.toArrow().nbytes)
+        return collect(blocks, reports)
+
+    monkeypatch.setattr(totals, "BroadcastTotals", measuring)
+    return sizes
+
+
+def test_the_driver_gets_the_totals_and_not_the_report_of_every_block(spark, monkeypatch, collected_bytes):
+    rows = spark.range(40_000).selectExpr("id DIV 100 AS user_id", "id % 1000 AS movie_id", "hash(id) & 3 AS rating")
+    ratings, fits = RatingSet.of(rows), []
+    for blocks in (8, 72):
+        monkeypatch.setattr(layout, "_BLOCK_MULTIPLE", blocks)
+        parameters = FactorModel(ratings, [FactorSettings(epochs=1)]).parameters()
+        fits.append([[row.bias, *row.factors] for row in sorted(parameters.collect())])
+    assert collected_bytes[-1] < 250 * ratings.movie_count
+    np.testing.assert_allclose(*fits, rtol=0, atol=1e-6)

@@ -8,7 +8,8 @@ import pytest
 
 from matinee.evaluation.evaluator import Evaluator
 from matinee.evaluation.tuning import GridSearch, SearchSettings
-from matinee.models import knn, layout, totals, training
+from matinee.models import knn, latent, layout, totals, training
+from matinee.models.base import wanting
 from matinee.models.factor import FactorModel, FactorSettings
 from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
@@ -104,3 +105,18 @@ def test_the_driver_gets_the_totals_and_not_the_report_of_every_block(spark, mon
         fits.append([[row.bias, *row.factors] for row in sorted(parameters.collect())])
     assert collected_bytes[-1] < 250 * ratings.movie_count
     np.testing.assert_allclose(*fits, rtol=0, atol=1e-6)
+
+
+def test_a_task_holds_only_a_part_of_a_large_catalogue(spark, monkeypatch):
+    def bounded(table, text_ties):
+        if table.num_rows > 2**16:
+            raise MemoryError("a task got the whole catalogue")
+        return candidates(table, text_ties)
+
+    candidates = latent._candidates
+    monkeypatch.setattr(latent, "_candidates", bounded)
+    users = spark.range(2).selectExpr("0 AS variant", "id AS user_id", "0D AS bias", "array(3D * id - 1) AS factors")
+    movies = spark.range(70_000).selectExpr("0 AS variant", "id AS movie_id", "0D AS bias", "array(id / 8) AS factors")
+    seen = users.selectExpr("user_id", "1L AS movie_id")
+    lists = latent.LatentSpace(users, movies, seen, 2, 70_000, [2]).recommend(wanting(users, 2))
+    assert dict(lists.select("user_id", "movie_ids").collect()) == {0: [0, 2], 1: [69_999, 69_998]}

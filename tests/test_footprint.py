@@ -16,8 +16,9 @@ from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.shards import MovieShards, in_every_shard
 from matinee.operators.ratings import RatingSet
+from matinee.plans.neighbor_store import NeighborStore
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, cores
-from tests.helpers import configured
+from tests.helpers import configured, frame
 
 
 @pytest.fixture
@@ -120,3 +121,16 @@ def test_a_task_holds_only_a_part_of_a_large_catalogue(spark, monkeypatch):
     seen = users.selectExpr("user_id", "1L AS movie_id")
     lists = latent.LatentSpace(users, movies, seen, 2, 70_000, [2]).recommend(wanting(users, 2))
     assert dict(lists.select("user_id", "movie_ids").collect()) == {0: [0, 2], 1: [69_999, 69_998]}
+
+
+def test_an_update_saves_the_previous_similarities_with_the_pairs_that_it_touches(spark, tmp_path):
+    def after(*delivered):
+        store.update(frame(spark, "ratings", delivered))
+        return sorted(NeighborStore(spark, str(tmp_path)).similarities(with_previous=True).collect())
+
+    store = NeighborStore(spark, str(tmp_path))
+    store.fit(frame(spark, "ratings", [(1, 10, 4, 5), (1, 20, 2, 5), (2, 30, 3, 5), (2, 40, 3, 5)]))
+    untouched = (30, 40, 1, 1.0, 1, 1.0)
+    first = after((1, 20, 3, 6), (3, 10, 5, 6), (3, 50, 3, 6))
+    assert first == [(10, 20, 1, 0.5, 1, 0.2), (10, 50, 1, 0.2, 0, None), untouched]
+    assert after((4, 10, 1, 7), (4, 50, 1, 7)) == [(10, 20, 1, 0.5, 1, 0.5), (10, 50, 2, 1 / 3, 1, 0.2), untouched]

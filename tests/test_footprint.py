@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.evaluation.evaluator import Evaluator
-from matinee.evaluation.tuning import GridSearch, SearchSettings
+from matinee.evaluation.tuning import GridSearch, SearchSettings, choose_settings
 from matinee.models import knn, latent, layout, totals, training
 from matinee.models.base import wanting
 from matinee.models.factor import FactorModel, FactorSettings
@@ -134,3 +134,8 @@ def test_an_update_saves_the_previous_similarities_with_the_pairs_that_it_touche
     first = after((1, 20, 3, 6), (3, 10, 5, 6), (3, 50, 3, 6))
     assert first == [(10, 20, 1, 0.5, 1, 0.2), (10, 50, 1, 0.2, 0, None), untouched]
     assert after((4, 10, 1, 7), (4, 50, 1, 7)) == [(10, 20, 1, 0.5, 1, 0.5), (10, 50, 2, 1 / 3, 1, 0.2), untouched]
+
+
+def test_choosing_a_setting_holds_one_measure_at_a_time(inputs, train, catalog, room_for_one_measure):
+    index, settings = choose_settings(Evaluator(train, catalog), inputs.holdout(), "knn", "rmse_value")
+    assert settings == FAMILIES["knn"].trials()[index - 1]

@@ -139,3 +139,14 @@ def test_an_update_saves_the_previous_similarities_with_the_pairs_that_it_touche
 def test_choosing_a_setting_holds_one_measure_at_a_time(inputs, train, catalog, room_for_one_measure):
     index, settings = choose_settings(Evaluator(train, catalog), inputs.holdout(), "knn", "rmse_value")
     assert settings == FAMILIES["knn"].trials()[index - 1]
+
+
+def test_all_passes_together_send_the_driver_no_more_than_the_broadcast_limit(spark, train, collected_bytes):
+    def parameters():
+        return sorted(FactorModel(train, [FactorSettings(epochs=3)]).parameters().collect())
+
+    limit = 200 * train.movie_count
+    with configured(spark, {BROADCAST_BYTES_KEY: limit}):
+        limited = parameters()
+    assert sum(collected_bytes) <= limit
+    assert limited == parameters()

@@ -1,6 +1,7 @@
 """What fits and searches keep in memory, put on disk and send to the driver."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from matinee.models.families import FAMILIES
 from matinee.models.hybrid import HybridModel
 from matinee.models.hybrid_block import HybridSettings
 from matinee.models.shards import MovieShards, in_every_shard
+from matinee.operators import similarity
 from matinee.operators.ratings import RatingSet
 from matinee.plans.neighbor_store import NeighborStore
 from matinee.session import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY, cores
@@ -150,3 +152,18 @@ def test_all_passes_together_send_the_driver_no_more_than_the_broadcast_limit(sp
         limited = parameters()
     assert sum(collected_bytes) <= limit
     assert limited == parameters()
+
+
+def test_multiplying_two_tiles_takes_less_than_twice_the_memory_of_their_ratings():
+    users, places = np.divmod(np.random.default_rng(0).permutation(1_000_000), 10)
+    side = np.where(places < 5, -1, 1).astype(np.int8)
+    cell = pa.table({"user_id": users, "movie_id": places * 50 + users % 50, "rating": places / 2, "side": side})
+    tracemalloc.start()
+    try:
+        pairs = similarity._multiply_tiles(cell, ["n", "xy"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * cell.nbytes
+    assert pairs["n"].to_pylist() == [2000] * (50 * 25)
+    assert all(row["xy"] == 500 * (row["left"] // 50) * (row["right"] // 50) for row in pairs.to_pylist())

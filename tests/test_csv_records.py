@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.plans.cleaning import Delivery
 from matinee.plans.intake import load_delivery
-from matinee.sources import csv
+from matinee.sources import csv, csv_records
 from matinee.sources.csv_records import records
 from matinee.validation import DataCheckError
 from tests.helpers import configured
@@ -45,6 +45,26 @@ def test_records_and_positions_do_not_depend_on_endings_or_splits(spark, tmp_pat
     assert sorted(numbered.collect(), key=lambda row: row.place) == [(*row, n) for n, row in enumerate(rows, start=1)]
 
 
+def test_one_large_split_is_scanned_in_small_parts(spark, tmp_path):
+    path = write(tmp_path / "long.csv", [(str(number),) for number in range(300_000)], ["\n"])
+    found = records(spark, path)
+    lines_per_task = [pq.read_metadata(name.removeprefix("file://")).num_rows for name in found.inputFiles()]
+    assert max(lines_per_task) < sum(lines_per_task) == 300_000
+    assert found.where("text = string(position)").count() == 300_000
+
+
+def test_larger_files_get_more_tasks_and_records_may_span_sections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_SECTION_LINES", 7)
+    monkeypatch.setattr(csv_records, "_BYTES_PER_TASK", 1000)
+    rows = [(first, last) for first in WITH_BREAKS for last in WITH_BREAKS]
+    for name in ("a.csv", "b.csv"):
+        write(tmp_path / name, [("first", "last"), *rows], ENDINGS["mixed"])
+    numbered = csv.read_csv(spark, f"{tmp_path}/*.csv", "first string, last string", position="place")
+    assert len(numbered.inputFiles()) > 50
+    expected = [(*row, number) for number, row in enumerate(2 * rows, start=1)]
+    assert sorted(numbered.collect(), key=lambda row: row.place) == expected
+
+
 def test_stray_quotes_end_records_where_a_sequential_parser_ends_them(spark, tmp_path):
     content = "h\n" + "".join(random.Random(0).choices(['"', '"', ",", "a", "\n", "\r\n", "\r"], k=4000)) + 'a"a\n'
     (tmp_path / "noise.csv").write_bytes(content.encode())
